@@ -1,0 +1,70 @@
+"""A folder of input tables, and the grants in it at each level of preparation."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from almoner.operators.adequacy import adequacy_index
+from almoner.operators.cleaning import clean_grants, filter_grants
+from almoner.operators.enrichment import map_country_iso3
+from almoner.operators.tagging import GoalMaps, assign_goals
+from almoner.sources.deliveries import unpack_deliveries
+from almoner.sources.lookups import Lookups, read_lookup
+from almoner.sources.scratch import scratch_folder
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The tables `<name>.parquet` in a folder. All is lazy, so a query reads only the columns it uses."""
+
+    spark: SparkSession
+    folder: str
+
+    def table(self, name: str) -> DataFrame:
+        """A table with whatever columns it has."""
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+
+    def lookup(self, name: str) -> DataFrame:
+        """One of the lookups."""
+        return read_lookup(self.spark, self.folder, name)
+
+    def lookups(self) -> Lookups:
+        """All five lookups."""
+        return Lookups.read(self.spark, self.folder)
+
+    def goal_maps(self) -> GoalMaps:
+        """The subsector and sector maps, in the order in which they are consulted."""
+        return {level: self.lookup(f"{level}_goals") for level in ("subsector", "sector")}
+
+    def raw(self) -> DataFrame:
+        """The grants as they were landed."""
+        return self.table("grants_raw")
+
+    def with_goals(self) -> DataFrame:
+        """The raw grants with `sdg_goals`."""
+        return assign_goals(self.raw(), self.goal_maps())
+
+    def cleaned(self, *, codes: bool = False, goals: bool = False, **filters: Collection | None) -> DataFrame:
+        """The cleaned grants that pass the filters of `filter_grants`, with `country_iso3` and `sdg_goals` if asked."""
+        grants = filter_grants(clean_grants(self.raw()), **filters)
+        if codes:
+            grants = map_country_iso3(grants, self.lookup("country_codes"))
+        return assign_goals(grants, self.goal_maps()) if goals else grants
+
+    def index(self) -> DataFrame:
+        """The adequacy index."""
+        return adequacy_index(self.cleaned(codes=True))
+
+    def workbook_folder(self) -> str:
+        """A scratch folder with the deliveries of `grant_workbooks` as .xlsx files."""
+        return self._unpacked("grant_workbooks", "xlsx")
+
+    def csv_folder(self) -> str:
+        """A scratch folder with the deliveries of `grant_csv_files` as .csv files."""
+        return self._unpacked("grant_csv_files", "csv")
+
+    def _unpacked(self, name: str, extension: str) -> str:
+        folder = scratch_folder(self.spark, name)
+        unpack_deliveries(self.table(name), folder, extension)
+        return folder

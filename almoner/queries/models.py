@@ -1,0 +1,67 @@
+"""Predictions, segments, suggestions and forecasts. Models and their test reports go to `output`."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from almoner.dataset import Dataset
+from almoner.models import TEST_YEAR, donors, forecast, labels, themes
+from almoner.sources.workspace import Workspace
+
+
+def predict_goals(spark: SparkSession, folder: str, output: str | None = None, test_year: int = TEST_YEAR) -> DataFrame:
+    """Learn goals from the grants that declare them, and tag the others."""
+    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "predict_goals", output)
+    return labels.predict_goals(data.cleaned(), data.goal_maps(), workspace, test_year)
+
+
+def predict_sector(
+    spark: SparkSession, folder: str, output: str | None = None, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """Suggest a sector from the title and description, for grants that lack one."""
+    workspace = Workspace.for_job(spark, "predict_sector", output)
+    return labels.predict_sector(Dataset(spark, folder).cleaned(), workspace, test_year)
+
+
+def predict_markers(
+    spark: SparkSession, folder: str, output: str | None = None, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """Estimate how likely unscreened grants are to aim at each of the seven themes."""
+    workspace = Workspace.for_job(spark, "predict_markers", output)
+    return labels.predict_markers(Dataset(spark, folder).cleaned(goals=True), workspace, test_year)
+
+
+def under_delivery_risk(
+    spark: SparkSession, folder: str, output: str | None = None, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """Predict which grants will be paid less than was promised."""
+    workspace = Workspace.for_job(spark, "under_delivery_risk", output)
+    return labels.under_delivery_risk(Dataset(spark, folder).cleaned(), workspace, test_year)
+
+
+def donor_segments(spark: SparkSession, folder: str, output: str | None = None, segments: int = 8) -> DataFrame:
+    """Group donors by how they spread their money over sectors."""
+    workspace = Workspace.for_job(spark, "donor_segments", output)
+    return donors.donor_segments(Dataset(spark, folder).cleaned(), workspace, segments)
+
+
+def recommend_countries(
+    spark: SparkSession, folder: str, output: str | None = None, count: int = 5, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """Suggest countries that each donor has not funded yet, from donors with similar histories."""
+    workspace = Workspace.for_job(spark, "recommend_countries", output)
+    return donors.recommend_countries(Dataset(spark, folder).cleaned(codes=True), workspace, count, test_year)
+
+
+def forecast_funding(
+    spark: SparkSession, folder: str, output: str | None = None, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """Forecast each country's funding per sector for the test year and the year after."""
+    workspace = Workspace.for_job(spark, "forecast_funding", output)
+    grants = Dataset(spark, folder).cleaned(codes=True)
+    forecasts = workspace.store("forecasts", forecast.forecast_funding(grants, test_year))
+    workspace.report("forecast_errors", forecast.forecast_errors(forecasts))
+    return forecasts
+
+
+def untagged_grant_themes(spark: SparkSession, folder: str, count: int = 12) -> DataFrame:
+    """The recurring themes of the grants that get no goal, each with the goal that its words point to."""
+    return themes.untagged_grant_themes(Dataset(spark, folder).cleaned(goals=True), count)

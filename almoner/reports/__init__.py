@@ -1,0 +1,6 @@
+"""The figures behind the dashboard and the checks on its data.
+
+Reports take prepared grants, so they run alike on raw files that are cleaned on the fly, on the stored
+main table, and on the result of `filter_grants`. Funding always means the amount paid, negatives
+included, added exactly. Repeated rows count each time.
+"""

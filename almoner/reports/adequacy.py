@@ -1,0 +1,191 @@
+"""Reading the adequacy index, and turning it into shortfalls and spending advice.
+
+Windows here run over the cells of one year, of which there are at most coded countries times sectors.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from almoner.functions.money import ONE_DOLLAR
+from almoner.functions.numbers import ratio
+from almoner.operators.adequacy import (
+    OVER_SERVED_ABOVE,
+    UNDER_SERVED_UP_TO,
+    cell_funding,
+    eligible_rows,
+    location_quotient,
+    window_margins,
+)
+from almoner.operators.cleaning import complete_rows
+from almoner.operators.ordering import top_per_group
+from almoner.operators.tagging import explode_goals
+from almoner.operators.totals import add_up, as_doubles, funding_totals
+from almoner.schema import COUNTRY, GOAL, ISO3, SECTOR, YEAR
+
+
+def score_band(score: str = "fai_score") -> Column:
+    """'under_served', 'between' or 'over_served'; null for a null score."""
+    value = F.col(score)
+    return (
+        F.when(value <= UNDER_SERVED_UP_TO, "under_served")
+        .when(value > OVER_SERVED_ABOVE, "over_served")
+        .when(value.isNotNull(), "between")
+    )
+
+
+def adequacy_summary(index: DataFrame) -> DataFrame:
+    """The index in one row: cells per band, the median score, and the cell with the highest burden."""
+    burden = F.col("burden_score")
+    heaviest = F.min(F.when(burden.isNotNull(), F.struct(-burden, YEAR, COUNTRY, SECTOR)))
+    return index.agg(
+        F.count("*").alias("cell_count"),
+        F.count_if(F.col("fai_score").isNull()).alias("null_cells"),
+        F.count_if(score_band() == "under_served").alias("under_served"),
+        F.count_if(score_band() == "over_served").alias("over_served"),
+        F.median("fai_score").alias("median_fai"),
+        F.max(burden).alias("max_burden"),
+        heaviest[YEAR].alias("max_year"),
+        heaviest[COUNTRY].alias("max_country"),
+        heaviest[SECTOR].alias("max_sector"),
+    )
+
+
+def adequacy_view(index: DataFrame, year: int | None = None, sector: str | None = None) -> DataFrame:
+    """The scored cells with their band. Choosing a year or sector never alters the totals behind a score."""
+    cells = complete_rows(index, ["fai_score"])
+    for name, wanted in ((YEAR, year), (SECTOR, sector)):
+        if wanted is not None:
+            cells = cells.where(F.col(name) == wanted)
+    measures = ("fai_score", "burden_score", "cs_funding", "grant_count")
+    return cells.select(YEAR, COUNTRY, ISO3, SECTOR, *measures, score_band().alias("band"))
+
+
+def adequacy_totals(grants: DataFrame) -> DataFrame:
+    """The 'country', 'sector' and 'year' totals of the eligible grants, countries without a code included."""
+    cells = funding_totals(eligible_rows(grants), YEAR, COUNTRY, SECTOR)
+    level = F.when(F.grouping(COUNTRY) == 0, "country").when(F.grouping(SECTOR) == 0, "sector").otherwise("year")
+    margins = cells.groupingSets([(YEAR, COUNTRY), (YEAR, SECTOR), (YEAR,)], YEAR, COUNTRY, SECTOR)
+    return as_doubles(add_up(margins, level=level).select("level", YEAR, COUNTRY, SECTOR, "funding", "grant_count"))
+
+
+def highest_burden(index: DataFrame, count: int = 10) -> DataFrame:
+    """The most under-served cells of each year; ties go by country, then sector."""
+    order = [F.desc("burden_score"), COUNTRY, SECTOR]
+    ranked = top_per_group(complete_rows(index, ["burden_score"]), [YEAR], order, count)
+    measures = ("burden_score", "fai_score", "cs_funding", "grant_count")
+    return ranked.select(YEAR, "position", COUNTRY, ISO3, SECTOR, *measures)
+
+
+def goal_adequacy_index(grants: DataFrame) -> DataFrame:
+    """The unrounded index with goals in place of sectors; a grant counts in full under each of its goals."""
+    cells = window_margins(cell_funding(explode_goals(grants), GOAL), COUNTRY, GOAL)
+    report = complete_rows(cells, [ISO3]).select(
+        YEAR,
+        COUNTRY,
+        ISO3,
+        GOAL,
+        F.col("funding").alias("cell_funding"),
+        F.col("entity_total").alias("country_funding"),
+        F.col("category_total").alias("goal_funding"),
+        F.col("period_total").alias("year_funding"),
+        location_quotient().alias("adequacy"),
+        "grant_count",
+    )
+    return as_doubles(report)
+
+
+def expected_funding(grants: DataFrame) -> DataFrame:
+    """What each coded country would get in each sector at a score of 1, also where it got nothing.
+
+    Covers the years, countries and sectors whose totals are positive.
+    """
+    sector_total = F.when(F.col("category_total") > 0, F.struct(SECTOR, "category_total"))
+    countries = (
+        window_margins(cell_funding(grants), COUNTRY, SECTOR)
+        .withColumn("sectors", F.collect_set(sector_total).over(Window.partitionBy(YEAR)))
+        .where(F.col(ISO3).isNotNull() & (F.least("entity_total", "period_total") > 0))
+        .groupBy(YEAR, COUNTRY, ISO3, "entity_total", "period_total")
+        .agg(
+            F.first("sectors").alias("sectors"),
+            F.map_from_entries(F.collect_list(F.struct(SECTOR, "funding"))).alias("received"),
+        )
+    )
+    received = F.try_element_at("received", F.col(SECTOR)).cast("double")
+    return as_doubles(countries.select("*", F.inline("sectors"))).select(
+        YEAR,
+        COUNTRY,
+        ISO3,
+        SECTOR,
+        ratio(F.col("entity_total") * F.col("category_total"), "period_total").alias("expected_funding"),
+        F.coalesce(received, F.lit(0.0)).alias("cs_funding"),
+        received.isNull().alias("unfunded"),
+        F.col("period_total").alias("g_funding"),
+    )
+
+
+def funding_shortfalls(grants: DataFrame) -> DataFrame:
+    """The cells that get less than expected, and by how much. `unfunded` ones have no row in the index."""
+    cells = expected_funding(grants).withColumn("shortfall", F.col("expected_funding") - F.col("cs_funding"))
+    measures = ("expected_funding", "cs_funding", "shortfall", "unfunded")
+    return cells.where(F.col("shortfall") > ONE_DOLLAR).select(YEAR, COUNTRY, ISO3, SECTOR, *measures)
+
+
+def next_dollar_allocation(grants: DataFrame, budget_share: float = 0.1) -> DataFrame:
+    """Spread a budget, given as a share of each year's funding, so that the worst-served cells rise together.
+
+    Spent on the k worst cells alone, the budget lifts them to (budget + their funding) / their expected
+    funding. The floor that it really reaches is the least of these levels over all k.
+    """
+    funding, expected = F.col("cs_funding"), F.col("expected_funding")
+    year = Window.partitionBy(YEAR)
+    worst_first = year.orderBy(ratio(funding, expected), COUNTRY, SECTOR)
+    level = ratio(budget_share * F.col("g_funding") + F.sum(funding).over(worst_first), F.sum(expected).over(worst_first))
+    return (
+        expected_funding(grants)
+        .withColumn("level", level)
+        .withColumn("floor_level", F.min("level").over(year))
+        .withColumn("top_up", F.col("floor_level") * expected - funding)
+        .where(F.col("top_up") > ONE_DOLLAR)
+        .select(YEAR, COUNTRY, SECTOR, "cs_funding", "expected_funding", "floor_level", "top_up")
+    )
+
+
+def underserved_spells(index: DataFrame) -> DataFrame:
+    """Each unbroken run of years in which a country is under-served in a sector, and the score that follows."""
+    by_year = Window.partitionBy(COUNTRY, SECTOR).orderBy(YEAR)
+    year = F.col(YEAR).cast("bigint")
+    next_score = F.when(F.lead(YEAR).over(by_year) == year + 1, F.lead("fai_score").over(by_year))
+    return (
+        index.withColumn("next_fai", next_score)
+        .where(F.col("fai_score") <= UNDER_SERVED_UP_TO)
+        .withColumn("spell", year - F.row_number().over(by_year))
+        .groupBy(COUNTRY, SECTOR, "spell")
+        .agg(
+            F.min(YEAR).alias("first_year"),
+            F.max(YEAR).alias("last_year"),
+            F.count("*").cast("int").alias("year_count"),
+            F.min("fai_score").alias("lowest_fai"),
+            F.max_by("next_fai", YEAR).alias("next_fai"),
+        )
+        .drop("spell")
+    )
+
+
+def balanced_adequacy(index: DataFrame, sweeps: int = 20) -> DataFrame:
+    """Rescore the funded cells against a fair spread over only the sectors that each country is active in.
+
+    The spread comes from iterative proportional fitting: cells start equal, and each sweep scales them
+    to the country totals and then to the sector totals. All sweeps share one partitioning by year.
+    """
+    margins = {"country_target": Window.partitionBy(YEAR, COUNTRY), "sector_target": Window.partitionBy(YEAR, SECTOR)}
+    cells = (
+        index.where(F.col("cs_funding") > 0)
+        .select(YEAR, COUNTRY, SECTOR, "cs_funding", F.lit(1.0).alias("expected_funding"))
+        .repartition(YEAR)
+        .withColumns({target: F.sum("cs_funding").over(margin) for target, margin in margins.items()})
+    )
+    expected = F.col("expected_funding")
+    scalings = [expected * F.try_divide(target, F.sum(expected).over(margin)) for target, margin in margins.items()]
+    for scaled in scalings * sweeps:
+        cells = cells.withColumn("expected_funding", scaled)
+    return cells.drop(*margins).withColumn("balanced_score", ratio("cs_funding", expected))

@@ -1,0 +1,82 @@
+"""Checks that point at grants, and at names, that someone should look at."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.money import exact, exact_sum
+from almoner.functions.numbers import finite
+from almoner.functions.rows import fingerprint
+from almoner.functions.text import comparison_form
+from almoner.operators.cleaning import complete_rows, paid_rows
+from almoner.operators.graph import connected_components
+from almoner.operators.joins import attach
+from almoner.operators.ordering import exact_quantiles, top_per_group
+from almoner.operators.sampling import stratified_sample
+from almoner.operators.spelling import close_matches, one_edit_links
+from almoner.operators.totals import as_doubles
+from almoner.reports.quality import unmatched_labels
+from almoner.schema import AMOUNT, COUNTRY, DONOR, ISO3, MACRO_REGION, SECTOR, TARGETS, YEAR
+from almoner.sources.scratch import materialize
+
+
+def repeated_grant_audit(raw: DataFrame) -> DataFrame:
+    """The ids with several raw rows: how many differ, their funding, and the part that exact copies add.
+
+    A pass over the ids alone finds the repeated ones, and only their rows are compared.
+    """
+    repeated_ids = complete_rows(raw, ["row_id"]).groupBy("row_id").count().where(F.col("count") > 1)
+    amount = finite(AMOUNT)
+    rows = raw.select("row_id", fingerprint(raw.schema).alias("variant"), amount.alias(AMOUNT))
+    variants = (
+        attach(rows, repeated_ids, ["row_id"], "left_semi")
+        .groupBy("row_id", "variant", AMOUNT)
+        .agg(F.count("*").alias("copies"), exact_sum().alias("paid"))
+    )
+    report = variants.groupBy("row_id").agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.sum("paid").alias("funding"),
+        exact_sum(exact("paid") - exact(AMOUNT)).alias("surplus_funding"),
+    )
+    return as_doubles(report)
+
+
+def amount_outliers(grants: DataFrame, spread: float = 1.5) -> DataFrame:
+    """Positive amounts that are 'high' or 'low' for their sector, by quartile fences on a logarithmic scale."""
+    paid = paid_rows(grants, [SECTOR]).select("row_id", DONOR, SECTOR, AMOUNT)
+    quartiles = exact_quantiles(paid, [SECTOR], AMOUNT, {"q1": 0.25, "q3": 0.75})
+    factor = F.pow(F.col("q3") / F.col("q1"), spread)
+    fences = quartiles.withColumns({"lowest": F.col("q1") / factor, "highest": F.col("q3") * factor})
+    side = F.when(F.col(AMOUNT) > F.col("highest"), "high").when(F.col(AMOUNT) < F.col("lowest"), "low")
+    flagged = attach(paid, fences, [SECTOR]).withColumn("side", side)
+    return complete_rows(flagged, ["side"]).drop("lowest", "highest")
+
+
+def audit_sample(grants: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
+    """A repeatable random sample of grants from every year and macro-region, for checking by hand."""
+    strata = [YEAR, MACRO_REGION]
+    return stratified_sample(grants.select(*strata, "row_id", DONOR, TARGETS, AMOUNT), strata, size, seed)
+
+
+def suggest_country_aliases(grants: DataFrame, country_codes: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For each unlisted recipient, the closest listed label within a few edits, ignoring case, or nulls."""
+    unmatched = materialize(unmatched_labels(grants, country_codes))
+    names = unmatched.select(COUNTRY, F.lower(COUNTRY).alias("written"))
+    labels = country_codes.select(F.col(COUNTRY).alias("suggestion"), ISO3, F.lower(COUNTRY).alias("listed"))
+    matches = close_matches(names, "written", labels, "listed", max_distance)
+    closest = top_per_group(matches, [COUNTRY], ["distance", "suggestion"], 1)
+    return unmatched.join(closest.select(COUNTRY, "suggestion", ISO3, "distance"), COUNTRY, "left")
+
+
+def donor_name_clusters(grants: DataFrame) -> DataFrame:
+    """Group donor names that differ by case, spacing or chains of single typos, under the most used one."""
+    counts = complete_rows(grants, [DONOR]).groupBy(DONOR).agg(F.count("*").alias("grant_count"))
+    names = materialize(counts.withColumn("node", comparison_form(DONOR)))
+    components = connected_components(one_edit_links(names.select("node").distinct(), "node"))
+    clustered = materialize(
+        attach(names, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    )
+    clusters = clustered.groupBy("component").agg(
+        F.min(F.struct(-F.col("grant_count"), DONOR))[DONOR].alias("canonical_name"), F.count("*").alias("cluster_size")
+    )
+    return attach(clustered, clusters, ["component"]).drop("node", "component")

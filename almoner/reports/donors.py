@@ -1,0 +1,181 @@
+"""Who gives what, where and how reliably.
+
+Donors grow with the data and one of them may hold a large part of all grants, so every report reduces
+the grants to totals before it looks within a donor. Spellings of a name are not merged.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from almoner.functions.goals import declared_goals
+from almoner.functions.money import exact, exact_sum
+from almoner.functions.numbers import ratio
+from almoner.operators.adequacy import joined_margins, location_quotient
+from almoner.operators.cleaning import coerce_numeric, complete_rows, paid_rows
+from almoner.operators.joins import attach
+from almoner.operators.neighbours import nearest_neighbours
+from almoner.operators.ordering import exact_quantiles, running_total
+from almoner.operators.totals import add_up, as_doubles, funding_totals, share_within
+from almoner.schema import AMOUNT, CHANNEL, COMMITMENT, COUNTRY, DONOR, ISO3, MARKERS, SECTOR, SUBSECTOR, YEAR
+from almoner.sources.scratch import materialize
+
+
+def top_donors(grants: DataFrame, count: int = 10) -> DataFrame:
+    """The donors that paid most, ties by name, with their share of all funding, that of unnamed donors included."""
+    totals = funding_totals(complete_rows(grants, [DONOR]), DONOR)
+    leaders = totals.orderBy(F.desc("funding"), DONOR).limit(count)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("funding"), DONOR, "funding", "grant_count")))
+    numbered = leaders.agg(in_order.alias("donors")).select(F.posexplode("donors").alias("offset", "donor"))
+    return numbered.select(
+        (F.col("offset") + 1).alias("position"),
+        f"donor.{DONOR}",
+        "donor.funding",
+        "donor.grant_count",
+        ratio(F.col("donor.funding"), grants.agg(exact_sum()).scalar()).alias("funding_share"),
+    ).transform(as_doubles)
+
+
+def donor_profile(grants: DataFrame) -> DataFrame:
+    """Per donor: funding, reach, active years, median grant, usual home country and best-funded sector."""
+    named = complete_rows(grants, [DONOR])
+
+    def leading(name: str, measure: str) -> Column:
+        """The non-null name with the greatest measure, ties going to the lesser."""
+        return F.min(F.when(F.col(name).isNotNull(), F.struct(-F.col(measure), name)))[name]
+
+    by_sector = funding_totals(named, DONOR, SECTOR, first_year=F.min(YEAR), last_year=F.max(YEAR))
+    giving = add_up(
+        by_sector.groupBy(DONOR),
+        sector_count=F.count(SECTOR),
+        first_year=F.min("first_year"),
+        last_year=F.max("last_year"),
+        top_sector=leading(SECTOR, "funding"),
+    )
+    reach = named.groupBy(DONOR).agg(F.count_distinct(ISO3).alias("country_count"))
+    homes = named.groupBy(DONOR, "donor_country").count()
+    home = homes.groupBy(DONOR).agg(leading("donor_country", "count").alias("donor_country"))
+    median = exact_quantiles(named, [DONOR], AMOUNT, {"median_grant": 0.5})
+    profile = giving.join(reach, DONOR).join(home, DONOR).join(median, DONOR, "left")
+    return as_doubles(profile).select(
+        DONOR,
+        "funding",
+        "grant_count",
+        "country_count",
+        "sector_count",
+        "first_year",
+        "last_year",
+        "median_grant",
+        "donor_country",
+        "top_sector",
+    )
+
+
+def donor_search(grants: DataFrame, text: str) -> DataFrame:
+    """The donors whose name holds the text in any case, with their rank among all donors; ties share a rank."""
+    totals = materialize(funding_totals(complete_rows(grants, [DONOR]), DONOR))
+    levels = running_total(totals.groupBy("funding").count(), [F.desc("funding")], "count")
+    ranks = levels.select("funding", (F.col("weight_before") + 1).alias("overall_rank"))
+    found = totals.where(F.lower(DONOR).contains(text.lower()))
+    return as_doubles(attach(found, ranks, ["funding"]))
+
+
+def donor_sector_mix(grants: DataFrame) -> DataFrame:
+    """Each donor's funding by sector, with the sector's share of its giving."""
+    totals = funding_totals(complete_rows(grants, [DONOR]), DONOR, SECTOR)
+    return as_doubles(totals.withColumn("donor_share", share_within(DONOR)))
+
+
+def donor_trend(grants: DataFrame) -> DataFrame:
+    """Each donor's yearly funding, its change on the calendar year before, and a running total."""
+    by_year = Window.partitionBy(DONOR).orderBy(YEAR)
+    follows_on = F.lag(YEAR).over(by_year) + 1 == F.col(YEAR)
+    trend = {
+        "funding_change": F.when(follows_on, exact("funding") - exact(F.lag("funding").over(by_year))),
+        "cumulative_funding": F.sum("funding").over(by_year),
+    }
+    return as_doubles(funding_totals(complete_rows(grants, [DONOR, YEAR]), DONOR, YEAR).withColumns(trend))
+
+
+def donor_flows(grants: DataFrame) -> DataFrame:
+    """Funding and grants from each donor to each recipient label."""
+    return as_doubles(funding_totals(complete_rows(grants, [DONOR, COUNTRY]), DONOR, COUNTRY))
+
+
+def donor_delivery(grants: DataFrame) -> DataFrame:
+    """What each donor promised and paid where both are known. Overpayments do not offset `outstanding`."""
+    short = F.col(COMMITMENT) > F.col(AMOUNT)
+    totals = (
+        complete_rows(grants, [DONOR, COMMITMENT, AMOUNT])
+        .groupBy(DONOR)
+        .agg(
+            F.count("*").alias("grant_count"),
+            F.count_if(short).alias("under_delivered"),
+            exact_sum(COMMITMENT).alias("committed"),
+            exact_sum(AMOUNT).alias("disbursed"),
+            exact_sum(F.when(short, exact(COMMITMENT) - exact(AMOUNT))).alias("outstanding"),
+        )
+    )
+    delivery_rate = F.when(F.col("committed") > 0, ratio("disbursed", "committed"))
+    return as_doubles(totals.withColumn("delivery_rate", delivery_rate))
+
+
+def donor_concentration(grants: DataFrame) -> DataFrame:
+    """How far each country's yearly funding rests on a few donors, among those whose funding is positive.
+
+    `concentration` is the sum of the squared donor shares, and `donors_for_half` the fewest donors
+    that together give half.
+    """
+    place = (YEAR, ISO3)
+    givers = funding_totals(complete_rows(grants, [*place, DONOR]), *place, DONOR).where(F.col("funding") > 0)
+    ranked = running_total(givers.drop("grant_count"), [F.desc("funding"), DONOR], exact("funding"), place)
+    share, ahead = ratio("funding", "weight_total"), exact("weight_before")
+    report = ranked.groupBy(*place).agg(
+        F.count("*").alias("donor_count"),
+        F.sum("funding").alias("funding"),
+        F.sum(share * share).alias("concentration"),
+        F.max(F.when(ahead == 0, F.col(DONOR))).alias("top_donor"),
+        F.max(share).alias("top_share"),
+        F.count_if(ahead + ahead < F.col("weight_total")).alias("donors_for_half"),
+    )
+    return as_doubles(report)
+
+
+def donor_specialization(grants: DataFrame) -> DataFrame:
+    """A donor's share of a subsector over its share of all funding, per year; above 1 marks a speciality."""
+    keys = (YEAR, DONOR, SUBSECTOR)
+    cells = funding_totals(complete_rows(grants, [*keys, AMOUNT]), *keys)
+    report = joined_margins(cells, DONOR, SUBSECTOR).select(
+        *keys,
+        F.col("funding").alias("cell_funding"),
+        F.col("entity_total").alias("donor_funding"),
+        F.col("category_total").alias("subsector_funding"),
+        F.col("period_total").alias("year_funding"),
+        location_quotient().alias("specialization"),
+    )
+    return as_doubles(report)
+
+
+def donor_reporting_quality(grants: DataFrame) -> DataFrame:
+    """Per donor and year, how many grants came with goals, a commitment, a duration, a channel and markers."""
+    return (
+        coerce_numeric(complete_rows(grants, [DONOR]), MARKERS)
+        .groupBy(DONOR, YEAR)
+        .agg(
+            F.count("*").alias("grant_count"),
+            F.count_if(F.size(declared_goals()) > 0).alias("with_goals"),
+            F.count(COMMITMENT).alias("with_commitment"),
+            F.count("duration_years").alias("with_duration"),
+            F.count(CHANNEL).alias("with_channel"),
+            F.count(F.coalesce(*MARKERS)).alias("screened"),
+            F.max("reported_at").alias("last_reported"),
+        )
+    )
+
+
+def similar_donors(grants: DataFrame, count: int = 5) -> DataFrame:
+    """Each donor's closest peers, by the cosine between their giving per country and sector."""
+    portfolios = funding_totals(paid_rows(grants, [DONOR, ISO3, SECTOR]), DONOR, ISO3, SECTOR, paid=F.sum(AMOUNT))
+    entries = portfolios.select(
+        F.col(DONOR).alias("item"), F.xxhash64(ISO3, SECTOR).alias("feature"), F.col("paid").alias("weight")
+    )
+    return nearest_neighbours(entries, count).select(F.col("item").alias(DONOR), "peer", "position", "similarity")

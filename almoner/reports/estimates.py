@@ -1,0 +1,138 @@
+"""Estimates from summaries of bounded size, and the sampling error of the adequacy scores."""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.numbers import ratio
+from almoner.operators.adequacy import eligible_rows, indexed_country, score_cells
+from almoner.operators.cleaning import complete_rows
+from almoner.operators.joins import attach
+from almoner.operators.ordering import size_band
+from almoner.operators.totals import add_up, funding_totals
+from almoner.schema import AMOUNT, CHANNEL, COUNTRY, DONOR, ISO3, SECTOR, YEAR
+from almoner.sources.scratch import materialize
+
+# A sketch keeps the 2**13 least hashes: 64 kB at most, exact below that, and about 1.1% off above.
+SKETCH_SIZE_LOG2 = 13
+
+# Amounts within 9% of each other are resampled as one, which hides under 0.1% of the variance.
+RESAMPLING_BANDS_PER_DOUBLING = 8
+
+
+def reach_sketches(grants: DataFrame) -> DataFrame:
+    """Per country code and year, the grant count and theta sketches of the `donors` and `channels`.
+
+    A theta sketch depends on the set of names alone, not on their order or repetition.
+    """
+    return (
+        complete_rows(grants, [ISO3, YEAR])
+        .groupBy(ISO3, YEAR)
+        .agg(
+            F.count("*").alias("grant_count"),
+            F.theta_sketch_agg(DONOR, SKETCH_SIZE_LOG2).alias("donors"),
+            F.theta_sketch_agg(CHANNEL, SKETCH_SIZE_LOG2).alias("channels"),
+        )
+    )
+
+
+def reach_estimates(sketches: DataFrame) -> DataFrame:
+    """From `reach_sketches` alone, the different donors and channels per code, for each year and for 'all'."""
+    periods = sketches.withColumn("period", F.explode(F.array(F.col(YEAR).cast("string"), F.lit("all"))))
+    return periods.groupBy(ISO3, "period").agg(
+        F.sum("grant_count").alias("grant_count"),
+        F.theta_sketch_estimate(F.theta_union_agg("donors", SKETCH_SIZE_LOG2)).alias("donor_estimate"),
+        F.theta_sketch_estimate(F.theta_union_agg("channels", SKETCH_SIZE_LOG2)).alias("channel_estimate"),
+    )
+
+
+def grant_size_quantiles(grants: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """The median, 90th and 99th percentile amount per year and sector, to 1 / `accuracy` in rank."""
+    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    estimates = F.percentile_approx(AMOUNT, list(quantiles.values()), accuracy)
+    return (
+        complete_rows(grants, [YEAR, SECTOR, AMOUNT])
+        .groupBy(YEAR, SECTOR)
+        .agg(F.count("*").alias("grant_count"), *(estimates[at].alias(name) for at, name in enumerate(quantiles)))
+    )
+
+
+def busiest_channels(grants: DataFrame, one_in: int = 200) -> DataFrame:
+    """The channels that handle at least one in `one_in` of the grants that name a channel.
+
+    A frequent-items summary of `2 * one_in` counters finds every such channel, and some others. A second
+    pass counts just these, so the many small channels are never shuffled.
+    """
+    channels = complete_rows(grants, [CHANNEL]).select(CHANNEL)
+    candidates = channels.freqItems([CHANNEL], support=0.5 / one_in).toDF("names")
+    listed = candidates.select(F.explode("names").alias("candidate")).limit(2 * one_in)
+    counts = channels.join(listed, F.col(CHANNEL) == F.col("candidate"), "left").groupBy("candidate").count()
+    entries = F.collect_list(F.struct(F.col("candidate").alias(CHANNEL), F.col("count").alias("grant_estimate")))
+    return (
+        counts.agg(entries.alias("entries"), F.sum("count").alias("total_grants"))
+        .select(F.inline("entries"), "total_grants")
+        .where(F.col(CHANNEL).isNotNull() & (F.col("grant_estimate") * one_in >= F.col("total_grants")))
+    )
+
+
+def adequacy_uncertainty(grants: DataFrame, coverage: float = 0.9, resamples: int = 200, seed: int = 0) -> DataFrame:
+    """An interval, `fai_low` to `fai_high`, around each adequacy score, by the Poisson bootstrap.
+
+    In a resample every eligible grant counts a Poisson(1) number of times, so n grants of about one size
+    together count Poisson(n) times. The draws are therefore made on each cell's histogram of amounts,
+    and their cost does not grow with the number of grants.
+    """
+    cell = (YEAR, COUNTRY, ISO3, SECTOR)
+    band = size_band(AMOUNT, RESAMPLING_BANDS_PER_DOUBLING).alias("band")
+    bars = funding_totals(eligible_rows(grants), YEAR, indexed_country(), ISO3, SECTOR, band)
+    bar = F.struct("band", "grant_count", ratio("funding", "grant_count").alias("amount"))
+    histograms = add_up(bars.groupBy(*cell), histogram=F.sort_array(F.collect_list(bar)))
+    draws = _resampled_sums(F.xxhash64(F.lit(seed), *cell), F.col("histogram"), resamples)
+    cells = materialize(histograms.withColumn("cs", draws).drop("histogram"))
+
+    countries = cells.groupBy(YEAR, COUNTRY).agg(_added_in_order("cs", SECTOR).alias("c"))
+    sectors = cells.groupBy(YEAR, SECTOR).agg(_added_in_order("cs", COUNTRY).alias("s"))
+    years = countries.groupBy(YEAR).agg(_added_in_order("c", COUNTRY).alias("g"))
+    total_shares = F.zip_with("c", "g", lambda c, g: F.when(c > 0, F.try_divide(c, g)))
+    countries = attach(countries, years, [YEAR]).select(YEAR, COUNTRY, total_shares.alias("total_shares"))
+
+    sector_shares = F.zip_with("cs", "s", lambda cs, s: F.when(s > 0, cs / s))
+    scores = F.sort_array(F.array_compact(F.zip_with(sector_shares, "total_shares", F.try_divide)))
+    tail = F.floor(F.size("scores") * round((1 - coverage) / 2, 12)).cast("int")
+    intervals = (
+        attach(attach(cells, countries, [YEAR, COUNTRY]), sectors, [YEAR, SECTOR])
+        .withColumn("scores", scores)
+        .select(*cell, F.get("scores", tail).alias("low"), F.get(F.reverse("scores"), tail).alias("high"))
+    )
+    return (
+        complete_rows(score_cells(cells), ["fai_score"])
+        .join(intervals, list(cell))
+        .select(
+            YEAR,
+            COUNTRY,
+            SECTOR,
+            "fai_score",
+            "grant_count",
+            F.coalesce("low", "fai_score").alias("fai_low"),
+            F.coalesce("high", "fai_score").alias("fai_high"),
+        )
+    )
+
+
+def _resampled_sums(seed: Column, histogram: Column, resamples: int) -> Column:
+    @F.pandas_udf("array<double>")
+    def draw(seeds: pd.Series, counts: pd.Series, amounts: pd.Series) -> pd.Series:
+        return pd.Series(
+            (np.random.default_rng(int(key) % 2**64).poisson(count, (resamples, len(count))) * amount).sum(axis=1)
+            for key, count, amount in zip(seeds, counts, amounts, strict=True)
+        )
+
+    return draw(seed, histogram["grant_count"], histogram["amount"])
+
+
+def _added_in_order(vector: str, order: str) -> Column:
+    """Aggregate: the sum of a few arrays, place by place. A fixed order makes it repeatable to the last bit."""
+    vectors = F.sort_array(F.collect_list(F.struct(order, vector)))[vector]
+    rest = F.slice(vectors, 2, F.size(vectors))
+    return F.aggregate(rest, vectors[0], lambda total, more: F.zip_with(total, more, lambda a, b: a + b))

@@ -1,0 +1,93 @@
+"""Upkeep of goal tagging: what parsing drops, what the code-to-goal maps lack, and where they are wrong."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.goals import declared_goals, goal_set, goal_text, is_goal
+from almoner.functions.numbers import parse_number, ratio, whole_part
+from almoner.functions.text import is_blank, pieces
+from almoner.operators.joins import look_up
+from almoner.operators.tagging import GoalMaps, all_goals, explode_goals, infer_goals, parse_goals
+from almoner.schema import GOAL, GOALS, TARGETS, present_columns
+
+
+def goal_map_agreement(grants: DataFrame, goal_maps: GoalMaps) -> DataFrame:
+    """Precision and recall of the maps for each goal, judged on the grants that declare goals."""
+    both_ways = infer_goals(parse_goals(grants), goal_maps)
+    either = F.when(F.size("declared_goals") > 0, F.array_union("declared_goals", "inferred_goals"))
+    declared = F.array_contains("declared_goals", F.col(GOAL))
+    inferred = F.array_contains("inferred_goals", F.col(GOAL))
+    counts = (
+        explode_goals(both_ways.withColumn(GOALS, either))
+        .groupBy(GOAL)
+        .agg(
+            F.count_if(declared & inferred).alias("both_count"),
+            F.count_if(~inferred).alias("declared_only"),
+            F.count_if(~declared).alias("inferred_only"),
+        )
+    )
+    both = F.col("both_count")
+    scores = {
+        "map_precision": ratio(both, both + F.col("inferred_only")),
+        "map_recall": ratio(both, both + F.col("declared_only")),
+    }
+    return all_goals(grants.sparkSession).join(counts, GOAL, "left").fillna(0).withColumns(scores)
+
+
+def dropped_target_tokens(grants: DataFrame) -> DataFrame:
+    """Each declared target that gives no goal, the grants that hold it, and those left with no goal at all."""
+    goalless = (F.size(declared_goals()) == 0).alias("goalless")
+    dropped = F.filter(pieces(TARGETS), lambda token: ~is_goal(parse_number(token)).eqNullSafe(True))
+    reason = F.when(parse_number("token").isNull(), "not_a_number").otherwise("out_of_range")
+    return (
+        grants.select(F.explode(dropped).alias("token"), goalless)
+        .groupBy("token")
+        .agg(reason.alias("reason"), F.count("*").alias("grant_count"), F.count_if("goalless").alias("goalless_count"))
+    )
+
+
+def unmapped_codes(grants: DataFrame, goal_maps: GoalMaps) -> DataFrame:
+    """The codes in use that their map lacks: their grants, those that declare nothing, and those left goalless."""
+    levels = present_columns(grants, goal_maps)
+    combinations = grants.groupBy(*levels, is_blank(TARGETS).alias("undeclared")).count()
+    combinations = infer_goals(combinations, goal_maps)
+    codes = []
+    for level in levels:
+        listed = goal_maps[level].select("code", F.lit(True).alias(f"{level}_listed"))
+        combinations = look_up(combinations, whole_part(level), listed)
+        codes += [F.lit(level), F.when(F.col(f"{level}_listed").isNull(), whole_part(level))]
+    undeclared = F.when(F.col("undeclared"), F.col("count")).otherwise(0)
+    return (
+        combinations.select("*", F.explode(F.create_map(*codes)).alias("level", "code"))
+        .where(F.col("code").isNotNull())
+        .groupBy("level", "code")
+        .agg(
+            F.sum("count").alias("grant_count"),
+            F.sum(undeclared).alias("undeclared_count"),
+            F.sum(F.when(F.size("inferred_goals") == 0, undeclared).otherwise(0)).alias("goalless_count"),
+        )
+    )
+
+
+def learn_goal_map(grants: DataFrame, level: str = "subsector") -> DataFrame:
+    """A map of `code` and `goals` learned from declarations, with the `grant_count` behind each entry.
+
+    A code gets its most declared goal, and the next two if at least half of its grants declare them.
+    """
+    declarations = grants.select(whole_part(level).alias("code"), F.posexplode(declared_goals()).alias("place", GOAL))
+    votes = (
+        declarations.where(F.col("code").isNotNull())
+        .groupBy("code", GOAL)
+        .agg(F.count("*").alias("votes"), F.count_if(F.col("place") == 0).alias("grants_led"))
+    )
+    ranking = F.sort_array(F.collect_list(F.struct(-F.col("votes"), GOAL, "votes")))
+    codes = votes.groupBy("code").agg(F.sum("grants_led").alias("grant_count"), F.slice(ranking, 1, 3).alias("top"))
+    kept = F.filter("top", lambda entry, place: (place == 0) | (entry["votes"] * 2 >= F.col("grant_count")))
+    return codes.select("code", F.sort_array(kept[GOAL]).alias("goals"), "grant_count")
+
+
+def compare_goal_maps(learned: DataFrame, hand_made: DataFrame) -> DataFrame:
+    """Each learned entry beside the hand-made one, which is null for an unlisted code."""
+    mapped = hand_made.select("code", goal_text(goal_set("goals")).alias("mapped_goals"))
+    entries = learned.select("code", "grant_count", goal_text("goals").alias("learned_goals"))
+    return look_up(entries, F.col("code"), mapped).withColumn("agrees", F.equal_null("learned_goals", "mapped_goals"))

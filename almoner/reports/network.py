@@ -1,0 +1,63 @@
+"""The network of donors and the organizations that deliver their grants.
+
+A name is one organization whether it gives or delivers, so money can be followed through several hands.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.operators.cleaning import complete_rows, paid_rows
+from almoner.operators.communities import bipartite_communities
+from almoner.operators.graph import connected_components, page_rank
+from almoner.operators.joins import attach
+from almoner.operators.totals import add_up, as_doubles, funding_totals
+from almoner.schema import AMOUNT, CHANNEL, DONOR
+from almoner.sources.scratch import materialize
+
+
+def funding_network_rank(grants: DataFrame) -> DataFrame:
+    """PageRank along the money paid from donors to channels, with each organization's funders and fundees."""
+    payments = paid_rows(grants, [DONOR, CHANNEL]).where(F.col(DONOR) != F.col(CHANNEL))
+    links = payments.groupBy(DONOR, CHANNEL).agg(F.sum(AMOUNT)).toDF("source", "target", "weight")
+    return page_rank(links).toDF("organization", "score", "funder_count", "fundee_count")
+
+
+def cofunding_components(grants: DataFrame) -> DataFrame:
+    """The groups of organizations that chains of grants connect, each named after its least member."""
+    links = materialize(complete_rows(grants, [DONOR, CHANNEL]).select(DONOR, CHANNEL).distinct().toDF("a", "b"))
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labelled = nodes.join(connected_components(links), "node", "left")
+    members = materialize(labelled.select(F.col("node").alias("organization"), F.coalesce("component", "node").alias("id")))
+    groups = members.groupBy("id").agg(F.min("organization").alias("component"), F.count("*").alias("component_size"))
+    return attach(members, groups, ["id"]).drop("id")
+
+
+def cofunding_communities(grants: DataFrame) -> DataFrame:
+    """Communities of donors that back the same channels more often than chance would have it.
+
+    One row per donor with a channel. `community` is the name of its member with the most grants.
+    `shared_channels` counts the donor's channels that another member backs too, and `meeting_point` is
+    the one of them that most members back. A donor that shares no channel is a community of its own.
+    """
+    links = materialize(funding_totals(complete_rows(grants, [DONOR, CHANNEL]), DONOR, CHANNEL))
+    shared = attach(links, links.groupBy(CHANNEL).count().where(F.col("count") > 1), [CHANNEL], "left_semi")
+    labels = bipartite_communities(shared.select(DONOR, CHANNEL, "grant_count").toDF("member", "venue", "weight"))
+    placed = attach(links, labels.toDF(DONOR, "label"), [DONOR], "left")
+    placed = placed.withColumn("loner", F.when(F.col("label").isNull(), F.col(DONOR)))
+
+    group = ["label", "loner"]
+    backers = placed.groupBy(*group, CHANNEL).agg(F.count("*").alias("backers"))
+    is_shared = F.col("backers") > 1
+    donors = materialize(
+        add_up(
+            attach(placed, backers, [*group, CHANNEL]).groupBy(*group, DONOR),
+            channel_count=F.count("*"),
+            shared_channels=F.count_if(is_shared),
+            meeting_point=F.min(F.when(is_shared, F.struct(-F.col("backers"), CHANNEL)))[CHANNEL],
+        )
+    )
+    communities = donors.groupBy(*group).agg(
+        F.min(F.struct(-F.col("grant_count"), DONOR))[DONOR].alias("community"), F.count("*").alias("community_size")
+    )
+    measures = ("funding", "grant_count", "channel_count", "shared_channels", "meeting_point")
+    return as_doubles(attach(donors, communities, group).select(DONOR, "community", "community_size", *measures))

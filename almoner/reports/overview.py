@@ -1,0 +1,125 @@
+"""Where the money goes: headline figures, the map, trends and the totals behind the filters."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.numbers import ratio
+from almoner.functions.text import pieces
+from almoner.operators.cleaning import coerce_numeric, complete_rows
+from almoner.operators.enrichment import map_country_iso3
+from almoner.operators.totals import add_up, as_doubles, funding_totals, share_within
+from almoner.schema import AMOUNT, COUNTRY, DONOR, GOALS, ISO3, MACRO_REGION, MARKERS, SECTOR, YEAR
+
+# The dashboard's filters, by the letter that stands for each in `grouped_by`.
+CUBE_DIMENSIONS = {"y": YEAR, "r": MACRO_REGION, "s": SECTOR, "d": DONOR}
+
+
+def funding_kpis(grants: DataFrame) -> DataFrame:
+    """Total funding and grants; the numbers of donors, recipient labels, country codes and goals; the years."""
+    goal_bits = F.aggregate(GOALS, F.lit(0), lambda bits, goal: bits + F.call_function("shiftleft", F.lit(1), goal))
+    figures = funding_totals(
+        grants.withColumn("goal_bits", goal_bits),
+        donor_count=F.count_distinct(DONOR),
+        country_label_count=F.count_distinct(COUNTRY),
+        country_code_count=F.count_distinct(ISO3),
+        goal_count=F.coalesce(F.bit_count(F.bit_or("goal_bits")), F.lit(0)).cast("bigint"),
+        first_year=F.min(YEAR),
+        last_year=F.max(YEAR),
+    )
+    return as_doubles(figures)
+
+
+def funding_by_geography(grants: DataFrame, level: str = ISO3) -> DataFrame:
+    """Funding, grants and donors for each value of a geographic column; grants without one are left off."""
+    return as_doubles(funding_totals(complete_rows(grants, [level]), level, donor_count=F.count_distinct(DONOR)))
+
+
+def geography_drilldown(grants: DataFrame) -> DataFrame:
+    """Subtotals at the levels 'world', 'macro', 'region' and 'country'. Each level covers every grant."""
+    places = (MACRO_REGION, "region", COUNTRY)
+    level = F.get(F.lit(["country", "region", "macro", "world"]), F.bit_count(F.grouping_id()))
+    subtotals = add_up(_with_zero_row(funding_totals(grants, *places)).rollup(*places), level=level)
+    occurring = subtotals.where((F.col("grant_count") > 0) | (F.col("level") == "world"))
+    return as_doubles(occurring.select("level", *places, "funding", "grant_count"))
+
+
+def sector_trend(grants: DataFrame) -> DataFrame:
+    """Funding by year and sector, with the sector's share of the year."""
+    totals = funding_totals(complete_rows(grants, [YEAR]), YEAR, SECTOR)
+    return as_doubles(totals.withColumn("year_share", share_within(YEAR)))
+
+
+def yearly_funding(grants: DataFrame) -> DataFrame:
+    """Funding and grants per year; pooled rows and unreadable years are left out."""
+    return as_doubles(funding_totals(complete_rows(grants, [YEAR]), YEAR))
+
+
+def annotate_timeline(series: DataFrame, events: DataFrame) -> DataFrame:
+    """Add each year's events to any yearly series, as two lists, so that its rows are never multiplied."""
+    in_order = F.sort_array(F.collect_list(F.struct("event_label", "event_category")))
+    yearly_events = events.groupBy(F.col("year").alias(YEAR)).agg(
+        F.array_join(in_order["event_label"], " | ").alias("event_labels"),
+        F.array_join(in_order["event_category"], " | ").alias("event_categories"),
+    )
+    return series.join(yearly_events, YEAR, "left")
+
+
+def explorer_cube(grants: DataFrame) -> DataFrame:
+    """Funding, grants and countries reached for all 16 combinations of the dashboard's filters.
+
+    `grouped_by` has a letter for each filter that is set and '-' for each that is not. The grants are
+    reduced to the finest cells first, so only those are multiplied by the cube.
+    """
+    dimensions = CUBE_DIMENSIONS.values()
+    letters = (F.when(F.grouping(name) == 0, letter).otherwise("-") for letter, name in CUBE_DIMENSIONS.items())
+    cells = _with_zero_row(funding_totals(grants, *dimensions, ISO3))
+    cube = add_up(cells.cube(*dimensions), grouped_by=F.concat(*letters), country_count=F.count_distinct(ISO3))
+    occurring = cube.where((F.col("grant_count") > 0) | (F.col("grouped_by") == "----"))
+    return as_doubles(occurring.select("grouped_by", *dimensions, "funding", "grant_count", "country_count"))
+
+
+def multi_country_allocation(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Funding per country code once each grant is shared equally among the countries that it lists.
+
+    Unknown recipients are gathered under a null code, so the rows add up to the total paid. Each
+    different list is split once, however many grants carry it.
+    """
+    per_list = funding_totals(complete_rows(grants, [AMOUNT]), COUNTRY).withColumn("listed", pieces(COUNTRY))
+    recipients = per_list.select(
+        "funding",
+        "grant_count",
+        F.greatest(F.size("listed"), F.lit(1)).alias("recipients"),
+        F.explode_outer("listed").alias(COUNTRY),
+    )
+    by_list_length = add_up(map_country_iso3(recipients, country_codes).groupBy(ISO3, "recipients"))
+    shared, share = F.col("recipients") > 1, ratio("funding", "recipients")
+    return by_list_length.groupBy(ISO3).agg(
+        F.sum(F.when(shared, 0).otherwise(share)).alias("direct_funding"),
+        F.sum(F.when(shared, share).otherwise(0)).alias("shared_funding"),
+        F.sum(F.when(shared, F.col("grant_count")).otherwise(0)).alias("shared_count"),
+    )
+
+
+def thematic_funding(grants: DataFrame) -> DataFrame:
+    """Yearly grants and funding by marker and aim. 'not_screened' is kept apart from 'none'."""
+
+    def aim(marker: Column) -> Column:
+        return (
+            F.when(marker.isNull(), "not_screened")
+            .when(marker == 0, "none")
+            .when(marker == 1, "significant")
+            .when(marker == 2, "principal")
+            .otherwise("out_of_range")
+        )
+
+    dated = coerce_numeric(complete_rows(grants, [YEAR]), MARKERS)
+    by_combination = funding_totals(dated, YEAR, *(aim(F.col(marker)).alias(marker) for marker in MARKERS))
+    by_marker = by_combination.unpivot([YEAR, "funding", "grant_count"], list(MARKERS), "marker", "aim")
+    totals = add_up(by_marker.groupBy(YEAR, "marker", "aim"))
+    return as_doubles(totals.select(YEAR, "marker", "aim", "grant_count", "funding"))
+
+
+def _with_zero_row(totals: DataFrame) -> DataFrame:
+    """Spark's rollup and cube of no rows have no grand total; a row of zeros makes sure of one."""
+    zero = totals.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("funding"), F.lit(0).alias("grant_count"))
+    return totals.unionByName(zero, allowMissingColumns=True)

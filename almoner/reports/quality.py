@@ -1,0 +1,189 @@
+"""What each preparation stage found in the grants."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.money import exact, exact_sum
+from almoner.functions.numbers import percent, ratio
+from almoner.functions.text import contains_any, label
+from almoner.operators.adequacy import NOT_A_COUNTRY
+from almoner.operators.cleaning import coerce_numeric
+from almoner.operators.ordering import number_rows
+from almoner.operators.tagging import all_goals, name_goals
+from almoner.operators.totals import as_doubles, funding_totals
+from almoner.schema import (
+    AMOUNT,
+    COMMITMENT,
+    COUNTRY,
+    GOAL,
+    GOAL_NUMBERS,
+    GOALS,
+    ISO3,
+    LABELS,
+    POOLED,
+    SECTOR,
+    TARGETS,
+    YEAR,
+    present_columns,
+)
+
+TRACKED_COLUMNS = (TARGETS, AMOUNT, COMMITMENT, "duration_years", ISO3, "thematic_score", "commitment_gap")
+
+
+def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, columns and funding of each named table; funding is null for a table without money."""
+
+    def shape(name: str, table: DataFrame) -> DataFrame:
+        money = present_columns(table, (AMOUNT, "cs_funding"))
+        funding = exact_sum(money[0]) if money else F.lit(None)
+        return coerce_numeric(table, money).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(table.columns)).alias("column_count"),
+            funding.cast("double").alias("funding"),
+        )
+
+    return reduce(DataFrame.union, (shape(name, table) for name, table in tables.items()))
+
+
+def completeness(table: DataFrame, columns: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+    """For each column, how many rows have a value and how many lack one."""
+    rows = F.count("*")
+    figures = []
+    for name in columns:
+        filled = F.count(name)
+        figures.append(F.struct(F.lit(name), filled, rows - filled, percent(filled, rows), percent(rows - filled, rows)))
+    report = table.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return report.toDF("column_name", "filled_count", "null_count", "filled_pct", "null_pct")
+
+
+def assignment_summary(grants: DataFrame) -> DataFrame:
+    """How the grants came by their goals.
+
+    Any target text counts as declared and covered, even if it yields nothing; `no_goal_rows` is the
+    true number of grants left without a goal.
+    """
+    declared, has_goal = F.col(TARGETS).isNotNull(), F.size(GOALS) > 0
+    return grants.agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(declared).alias("declared_rows"),
+        F.count_if(~declared & has_goal).alias("inferred_rows"),
+        F.count_if(~declared & ~has_goal).alias("unassignable_rows"),
+        F.count_if(declared | has_goal).alias("covered_rows"),
+        F.count_if(~has_goal).alias("no_goal_rows"),
+    )
+
+
+def goal_distribution(grants: DataFrame, goal_names: DataFrame | None = None) -> DataFrame:
+    """The grants under each of the 17 goals, and their percentage of all grants."""
+    counts = F.array(*(F.count_if(F.array_contains(GOALS, goal)) for goal in GOAL_NUMBERS))
+    report = (
+        grants.agg(F.count("*").alias("rows"), counts.alias("counts"))
+        .select("rows", F.posexplode("counts").alias("offset", "grant_count"))
+        .select(
+            (F.col("offset") + GOAL_NUMBERS.start).alias(GOAL),
+            "grant_count",
+            percent("grant_count", "rows").alias("grant_pct"),
+        )
+    )
+    return report if goal_names is None else name_goals(report, goal_names)
+
+
+def long_goal_counts(long_table: DataFrame, goal_names: DataFrame) -> DataFrame:
+    """The long table's rows under each of the 17 named goals, zeros included."""
+    counts = long_table.groupBy(GOAL).agg(F.count("*").alias("row_count"))
+    return name_goals(all_goals(long_table.sparkSession).join(counts, GOAL, "left").fillna(0), goal_names)
+
+
+def duration_histogram(grants: DataFrame, count: int = 15) -> DataFrame:
+    """The number of grants for each of the shortest durations that occur."""
+    known = grants.where(F.col("duration_years").isNotNull())
+    return known.groupBy("duration_years").agg(F.count("*").alias("grant_count")).orderBy("duration_years").limit(count)
+
+
+def period_summary(grants: DataFrame) -> DataFrame:
+    """Pooled rows, regular rows, regular rows without a readable year, and the span of years."""
+    pooled = F.col(POOLED)
+    return grants.agg(
+        F.count_if(pooled).alias("pooled_rows"),
+        F.count_if(~pooled).alias("regular_rows"),
+        F.count_if(~pooled & F.col(YEAR).isNull()).alias("no_year_rows"),
+        F.min(YEAR).alias("first_year"),
+        F.max(YEAR).alias("last_year"),
+    )
+
+
+def label_cardinality(raw: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
+    """The exact number of different values of each label before and after cleaning.
+
+    Only the different raw values are cleaned, not every row.
+    """
+    columns = present_columns(raw, columns)
+    counts = (
+        raw.unpivot([], columns, "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count("*").alias("distinct_before"), F.count_distinct(label("value")).alias("distinct_after"))
+    )
+    names = raw.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(columns)).alias("column_name"))
+    return names.join(counts, "column_name", "left").fillna(0)
+
+
+def unmatched_labels(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """The single recipients that the lookup lacks, with their grants. A label listed without a code is known."""
+    singles = grants.where(~F.col(COUNTRY).contains(";")).groupBy(COUNTRY).agg(F.count("*").alias("grant_count"))
+    return singles.join(country_codes, COUNTRY, "left_anti")
+
+
+def unmatched_countries(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """`unmatched_labels`, numbered in code point order as a work list."""
+    numbered = number_rows(unmatched_labels(grants, country_codes), [COUNTRY])
+    return numbered.withColumn("position", F.col("position").cast("int"))
+
+
+def thematic_summary(grants: DataFrame) -> DataFrame:
+    """How many grants were screened, how many score exactly 0 or 1, and the mean score."""
+    score = F.col("thematic_score")
+    scored = F.count(score)
+    return grants.agg(
+        scored.alias("scored_rows"),
+        F.count_if(score.isNull()).alias("unscored_rows"),
+        F.count_if(score == 0).alias("zero_rows"),
+        F.count_if(score == 1).alias("perfect_rows"),
+        percent(scored, F.count("*")).alias("scored_pct"),
+        ratio(F.sum(exact(score)), scored).alias("mean_score"),
+    )
+
+
+def gap_summary(grants: DataFrame) -> DataFrame:
+    """How many grants were paid less than, more than and exactly what was promised."""
+    gap = F.col("commitment_gap")
+    return grants.agg(
+        F.count(gap).alias("gap_rows"),
+        F.count_if(gap > 0).alias("under_delivered"),
+        F.count_if(gap < 0).alias("over_delivered"),
+        F.count_if(gap == 0).alias("exact_match"),
+        percent(F.count(gap), F.count("*")).alias("gap_pct"),
+    )
+
+
+def index_eligibility(grants: DataFrame) -> DataFrame:
+    """Grants and funding by the first reason that keeps them out of the index, or 'indexed'.
+
+    'no_code' grants count in the index's totals but get no row in it.
+    """
+    outcome = (
+        F.when(F.col(POOLED), "pooled")
+        .when(F.col(YEAR).isNull(), "no_year")
+        .when(F.col(COUNTRY).isNull(), "no_country")
+        .when(F.col(SECTOR).isNull(), "no_sector")
+        .when(F.col(AMOUNT).isNull(), "no_amount")
+        .when(contains_any(COUNTRY, NOT_A_COUNTRY), "excluded_label")
+        .when(F.col(ISO3).isNull(), "no_code")
+        .otherwise("indexed")
+    )
+    return as_doubles(funding_totals(grants, outcome.alias("outcome"))).select("outcome", "grant_count", "funding")
