@@ -1,5 +1,9 @@
 """Column expressions. All are built from Spark's own functions and run inside the JVM."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +15,16 @@ def as_column(value: ColumnOrName) -> Column:
     if isinstance(value, str):
         return F.col("`" + value.replace("`", "``") + "`")
     return value
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep the expressions that are built from column names, since every operator in one is a call to the JVM."""
+    remembered = lru_cache(maxsize=256)(lambda _context, *names: build(*names))
+
+    @wraps(build)
+    def expression(*arguments: object, **options: object) -> Column:
+        if options or not all(isinstance(argument, str) for argument in arguments):
+            return build(*arguments, **options)
+        return remembered(SparkContext._active_spark_context, *arguments)
+
+    return expression

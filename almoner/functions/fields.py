@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almoner.functions.numbers import parse_integer, parse_number
-from almoner.functions.text import trim
+from almoner.functions.text import spells, trim
 
 # The words that spreadsheets and data-frame tools write for a missing value.
 NULL_WORDS = (
@@ -29,7 +29,7 @@ NULL_WORDS = (
     "-1.#QNAN",
 )
 
-TIMESTAMP_PATTERN = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?\z"
+TIMESTAMP_PATTERN = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?"
 BOOLEAN_PATTERN = r"\A(?i:true|false)\z"
 
 _INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8
@@ -50,8 +50,7 @@ def typed_field(text: Column, data_type: T.DataType) -> Column:
         case T.IntegralType():
             return parse_integer(text).try_cast(data_type)
         case T.TimestampNTZType():
-            trimmed = trim(text)
-            return F.when(trimmed.rlike(TIMESTAMP_PATTERN), trimmed.try_cast(data_type))
+            return F.when(spells(text, TIMESTAMP_PATTERN), trim(text).try_cast(data_type))
         case _:
             return field_value(text).try_cast(data_type)
 

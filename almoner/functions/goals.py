@@ -6,20 +6,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from almoner.functions import ColumnOrName, as_column
+from almoner.functions import ColumnOrName, as_column, built_once
 from almoner.functions.numbers import NUMBER_PATTERN
-from almoner.functions.text import trim
+from almoner.functions.text import SPACE_PATTERN
 from almoner.schema import GOAL_NUMBERS, INDICATORS, TARGETS
 
 
-def is_goal(number: Column, domain: range = GOAL_NUMBERS) -> Column:
+def is_goal(number: Column) -> Column:
     """Whether the number, rounded down, is a goal."""
-    return (number >= domain.start) & (number < domain.stop)
+    return (number >= GOAL_NUMBERS.start) & (number < GOAL_NUMBERS.stop)
 
 
-def goal_set(numbers: ColumnOrName, domain: range = GOAL_NUMBERS) -> Column:
+@built_once
+def goal_set(numbers: ColumnOrName) -> Column:
     """The different valid goals among an array of integers, in rising order."""
-    return F.sort_array(F.array_distinct(F.filter(numbers, lambda number: is_goal(number, domain))))
+    return F.sort_array(F.array_distinct(F.filter(numbers, is_goal)))
 
 
 def no_goals() -> Column:
@@ -27,17 +28,16 @@ def no_goals() -> Column:
     return F.array().cast("array<int>")
 
 
+@built_once
 def declared_goals(targets: ColumnOrName = TARGETS, separator: str = ";", domain: range = GOAL_NUMBERS) -> Column:
     """The goals of a target list: '4.2; 13.1; 4.5' gives [4, 13]. Never null.
 
     Only numeric targets count, so a lettered one such as '3.a' is skipped.
     """
-
-    def goal_of(target: Column) -> Column:
-        return F.when(target.rlike(NUMBER_PATTERN), target.try_cast("double").try_cast("int"))
-
-    listed = F.transform(F.split(targets, re.escape(separator)), trim)
-    return F.coalesce(goal_set(F.transform(listed, goal_of), domain), no_goals())
+    gap, space = re.escape(separator), f"{SPACE_PATTERN}*+"
+    numbers = F.regexp_extract_all(targets, F.lit(rf"(?:\A|{gap}){space}({NUMBER_PATTERN}){space}(?={gap}|\z)"))
+    goals = F.array_intersect(F.lit(list(domain)), numbers.try_cast("array<double>").try_cast("array<int>"))
+    return F.coalesce(F.sort_array(goals), no_goals())
 
 
 def indicated_goals(indicators: Sequence[str] = INDICATORS) -> Column:

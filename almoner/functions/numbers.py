@@ -5,37 +5,39 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from almoner.functions import ColumnOrName, as_column
-from almoner.functions.text import trim
+from almoner.functions import ColumnOrName, as_column, built_once
+from almoner.functions.text import spells, trim
 
 # A plain decimal number. Spark's cast alone would also accept '3.d', '0x1p3', 'NaN' and 'inf'.
-NUMBER_PATTERN = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-INTEGER_PATTERN = r"\A[+-]?\d++\z"
+NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+INTEGER_PATTERN = r"[+-]?\d++"
 
 
+@built_once
 def finite(number: ColumnOrName) -> Column:
     """The number, or null for NaN and infinities."""
     number = as_column(number)
     return F.when(F.abs(number) < math.inf, number)
 
 
+@built_once
 def parse_number(text: ColumnOrName) -> Column:
     """The double that the trimmed text plainly spells, else null."""
-    trimmed = trim(text)
-    return F.when(trimmed.rlike(NUMBER_PATTERN), finite(trimmed.try_cast("double")))
+    return F.when(spells(text, NUMBER_PATTERN), finite(trim(text).try_cast("double")))
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """The 64-bit integer that the trimmed text spells in digits, else null."""
-    trimmed = trim(text)
-    return F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast("bigint"))
+    return F.when(spells(text, INTEGER_PATTERN), trim(text).try_cast("bigint"))
 
 
+@built_once
 def whole_part(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """The text's number truncated toward zero, so '54711.0' is 54711; null if it does not fit the type."""
-    trimmed = trim(text)
-    number = trimmed.try_cast("double")
-    return F.when(trimmed.rlike(NUMBER_PATTERN) & (number < 2.0**63), number.try_cast(data_type))
+    number = trim(text).try_cast("double")
+    if data_type == "bigint":
+        number = F.when(number < 2.0**63, number)  # Spark would cast 2**63 to the largest bigint.
+    return F.when(spells(text, NUMBER_PATTERN), number.try_cast(data_type))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

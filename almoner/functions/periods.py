@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from almoner.functions import ColumnOrName
+from almoner.functions import ColumnOrName, built_once
 from almoner.functions.text import SPACE_PATTERN, trim
 
 # The three ways of writing a duration: '2021-2024' (hyphen or en dash), '3 years' and '2021'.
@@ -12,6 +12,7 @@ YEAR_COUNT = rf"\A(\d++){SPACE_PATTERN}*(?i:year)"
 SINGLE_YEAR = r"\A\d{4}\z"
 
 
+@built_once
 def whole_years(duration: ColumnOrName) -> Column:
     """Years that a duration spans: end minus start, the stated count, or 1 for a single year.
 

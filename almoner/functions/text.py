@@ -2,11 +2,12 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from almoner.functions import ColumnOrName, as_column
+from almoner.functions import ColumnOrName, as_column, built_once
 
 # Every character with the Unicode White_Space property.
 WHITESPACE = (
@@ -16,9 +17,17 @@ WHITESPACE = (
 SPACE_PATTERN = r"\p{IsWhite_Space}"
 
 
+def _is_tight(text: Column) -> Column:
+    """Whether the text starts and ends with visible ASCII. Most do, and this test is far cheaper than trimming."""
+    last = F.substring(text, -1, 1)
+    return (text >= "!") & (text < "\x7f") & (last >= "!") & (last < "\x7f")
+
+
+@built_once
 def trim(text: ColumnOrName) -> Column:
     """Remove Unicode white space at both ends; Spark's own `trim` removes plain spaces only."""
-    return F.btrim(as_column(text), F.lit(WHITESPACE))
+    text = as_column(text)
+    return F.when(_is_tight(text), text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -26,10 +35,17 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.coalesce(trim(text) == "", F.lit(True))
 
 
+@built_once
 def label(text: ColumnOrName) -> Column:
     """A trimmed name, or null where it is empty or the placeholder `nan`."""
-    trimmed = trim(text)
-    return F.when(~trimmed.isin("", "nan"), trimmed)
+    text = as_column(text)
+    trimmed = F.btrim(text, F.lit(WHITESPACE))
+    return F.when(_is_tight(text) & (text != "nan"), text).when(~trimmed.isin("", "nan"), trimmed)
+
+
+def spells(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the pattern matches the whole text, apart from white space at its ends."""
+    return as_column(text).rlike(rf"\A{SPACE_PATTERN}*+{pattern}{SPACE_PATTERN}*+\z")
 
 
 def pieces(text: ColumnOrName, separator: str = ";") -> Column:
@@ -42,7 +58,9 @@ def contains_any(text: ColumnOrName, terms: Sequence[str]) -> Column:
     """Whether the text holds any of the literal terms, ignoring case."""
     if not terms:
         return F.lit(False)
-    return as_column(text).rlike("(?iu)" + "|".join(map(re.escape, terms)))
+    # Turning every term into the last one reads the text once, and is several times faster than a pattern.
+    *others, last = (F.lit(term.lower()) for term in terms)
+    return reduce(lambda folded, term: F.replace(folded, term, last), others, F.lower(text)).contains(last)
 
 
 def comparison_form(name: ColumnOrName) -> Column:

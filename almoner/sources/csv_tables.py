@@ -1,7 +1,6 @@
 """CSV folders whose files share one header, such as the tables that the jobs export."""
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,22 +44,24 @@ def write_csv(table: DataFrame, path: str, order_by: Sequence[str] = ()) -> None
     replace_folder(table.sparkSession, path, writer.csv)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True, line_ending: str | None = "\n") -> DataFrame:
-    """Read CSV files that share a header, with every column as text.
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read CSV files that share a header and a line ending, with every column as text.
 
-    Turn `multi_line` off if no value holds a line break, so that Spark can split large files. Set
-    `line_ending` to None to have it detected, at the price of line breaks inside values becoming line feeds.
+    Turn `multi_line` off if no value holds a line break, so that Spark can split large files.
     """
-    return spark.read.options(**DIALECT).csv(path, multiLine=multi_line, lineSep=line_ending)
+    # Left to detect the line ending itself, Spark would also rewrite the line breaks inside values.
+    first_line = spark.read.text(path, lineSep="\n").first()
+    ending = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    return spark.read.options(**DIALECT).csv(path, multiLine=multi_line, lineSep=ending)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **layout: Any) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Like `read_csv_text`, but typed. Empty fields, words for null and unreadable values are null.
 
     Declared columns are matched to the header by name, and are null if it lacks them. Without a schema,
     the types are inferred from every row.
     """
-    texts = read_csv_text(spark, path, **layout)
+    texts = read_csv_text(spark, path, multi_line)
     schema = schema or infer_schema(texts)
     absent = F.lit(None).cast("string")
     fields = {name: as_column(name) if name in texts.columns else absent for name in schema.names}

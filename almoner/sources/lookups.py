@@ -11,7 +11,7 @@ from almoner.functions.numbers import parse_integer
 from almoner.functions.text import pieces
 from almoner.schema import GOAL, ISO3, LOOKUP_SCHEMAS, InputError, require_columns
 from almoner.session import run_together
-from almoner.sources.csv_tables import DIALECT
+from almoner.sources.csv_tables import read_csv_text
 from almoner.sources.files import exists, write_parquet
 
 _CONFLICTS_SHOWN = 10
@@ -24,7 +24,7 @@ def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
     if not exists(spark, f"{folder}/{name}.csv"):
         raise InputError(f"{folder} holds neither {name}.parquet nor {name}.csv")
-    texts = spark.read.options(**DIALECT).csv(f"{folder}/{name}.csv", multiLine=True)
+    texts = read_csv_text(spark, f"{folder}/{name}.csv")
     require_columns(texts, schema.names, f"The lookup {name}")
     if "goals" in schema.names:
         texts = texts.withColumn("goals", F.transform(pieces(F.coalesce("goals", F.lit(""))), parse_integer))
