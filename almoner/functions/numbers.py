@@ -16,8 +16,8 @@ INTEGER_PATTERN = r"[+-]?\d++"
 @built_once
 def finite(number: ColumnOrName) -> Column:
     """The number, or null for NaN and infinities."""
-    number = as_column(number)
-    return F.when(F.abs(number) < math.inf, number)
+    # Modulo infinity changes no finite number and turns the others into NaN, and it reads the number once.
+    return F.nanvl(as_column(number) % math.inf, F.lit(None))
 
 
 @built_once

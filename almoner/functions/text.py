@@ -17,17 +17,13 @@ WHITESPACE = (
 SPACE_PATTERN = r"\p{IsWhite_Space}"
 
 
-def _is_tight(text: Column) -> Column:
-    """Whether the text starts and ends with visible ASCII. Most do, and this test is far cheaper than trimming."""
-    last = F.substring(text, -1, 1)
-    return (text >= "!") & (text < "\x7f") & (last >= "!") & (last < "\x7f")
-
-
 @built_once
 def trim(text: ColumnOrName) -> Column:
     """Remove Unicode white space at both ends; Spark's own `trim` removes plain spaces only."""
     text = as_column(text)
-    return F.when(_is_tight(text), text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
+    # The cost grows with the characters to look for, and ASCII text can hold only the first six.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.call_function("if", is_ascii, F.lit(WHITESPACE[:6]), F.lit(WHITESPACE)))
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -39,8 +35,10 @@ def is_blank(text: ColumnOrName) -> Column:
 def label(text: ColumnOrName) -> Column:
     """A trimmed name, or null where it is empty or the placeholder `nan`."""
     text = as_column(text)
-    trimmed = F.btrim(text, F.lit(WHITESPACE))
-    return F.when(_is_tight(text) & (text != "nan"), text).when(~trimmed.isin("", "nan"), trimmed)
+    last, trimmed = F.substring(text, -1, 1), F.btrim(text, F.lit(WHITESPACE))
+    # Most names start and end with visible ASCII, and testing for that is far cheaper than trimming.
+    is_tight = (text >= "!") & (text < "\x7f") & (last >= "!") & (last < "\x7f")
+    return F.when(is_tight & (text != "nan"), text).when(~trimmed.isin("", "nan"), trimmed)
 
 
 def spells(text: ColumnOrName, pattern: str) -> Column:

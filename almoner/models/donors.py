@@ -2,23 +2,26 @@
 
 from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import ratio
 from almoner.models import TEST_YEAR
 from almoner.operators.cleaning import paid_rows
 from almoner.operators.joins import attach
-from almoner.operators.profiles import category_list, share_profiles
-from almoner.operators.totals import funding_totals
-from almoner.schema import DONOR, ISO3, SECTOR, YEAR
+from almoner.operators.profiles import category_list, profile_overlaps, share_profiles
+from almoner.schema import AMOUNT, DONOR, ISO3, SECTOR, YEAR
 from almoner.session import run_together
 from almoner.sources.scratch import materialize
 from almoner.sources.workspace import Workspace
 
+MAX_COUNTRIES = 2000
+
 
 def donor_segments(grants: DataFrame, workspace: Workspace, segments: int = 8, starts: int = 3) -> DataFrame:
     """Group donors by the share of their money that each sector gets, by the best of several runs of k-means.
@@ -26,7 +29,7 @@ def donor_segments(grants: DataFrame, workspace: Workspace, segments: int = 8, s
     `distance` is that from a donor's shares to its segment's mean. The stored table `segment_profiles`
     has each segment's size and mean share per sector.
     """
-    cells = materialize(funding_totals(paid_rows(grants, [DONOR, SECTOR]), DONOR, SECTOR))
+    cells = materialize(paid_rows(grants, [DONOR, SECTOR]).groupBy(DONOR, SECTOR).agg(F.sum(AMOUNT).alias("funding")))
     sectors = category_list(cells, SECTOR)
     donors = materialize(share_profiles(cells, DONOR, SECTOR, "funding", sectors))
     if sectors:
@@ -37,7 +40,8 @@ def donor_segments(grants: DataFrame, workspace: Workspace, segments: int = 8, s
     else:
         donors = donors.withColumn("segment", F.lit(0))
 
-    means = donors.groupBy("segment").agg(F.count("*").alias("donor_count"), _mean_profile(F.lit(1.0)).alias("mean"))
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile"))))
+    means = donors.groupBy("segment").agg(F.count("*").alias("donor_count"), mean.alias("mean"))
     by_sector = F.map_from_arrays(F.lit(sectors).cast("array<string>"), "mean").alias("mean_shares")
     means = workspace.store("segment_profiles", means.select("segment", "donor_count", by_sector))
     gaps = F.zip_with("profile", F.map_values("mean_shares"), lambda own, mean: own - mean)
@@ -51,31 +55,29 @@ def recommend_countries(grants: DataFrame, workspace: Workspace, count: int = 5,
     """Suggest countries that each donor did not fund before `test_year`, best first.
 
     A country's score is the chance of ending there on a walk from the donor to one of its countries, on
-    to another donor of that country, and on to one of theirs. Both hops are weighted means of profiles,
-    so neither donors nor countries are paired up. The report sets the hits beside those of random picks.
+    to another donor of that country, and on to one of theirs. The last two hops form one small matrix of
+    countries, so donors are never paired up. The report sets the hits beside those of random picks.
     """
     is_history = (F.col(YEAR) < test_year).alias("is_history")
     links = materialize(paid_rows(grants, [DONOR, ISO3, YEAR]).groupBy(DONOR, ISO3, is_history).count())
     history = links.where("is_history")
-    countries = category_list(history, ISO3)
-    codes = F.lit(countries).cast("array<string>")
-    funded = (
-        share_profiles(history, DONOR, ISO3, "count", countries)
-        .select(DONOR, "profile", F.explode(F.map_from_arrays(codes, "profile")).alias(ISO3, "share"))
-        .where(F.col("share") > 0)
-    )
-    neighbourhoods = funded.groupBy(ISO3).agg(_mean_profile(F.col("share")).alias("profile"))
-    walks = (
-        attach(funded.drop("profile"), neighbourhoods, [ISO3])
-        .groupBy(DONOR)
-        .agg(_mean_profile(F.col("share")).alias("scores"), F.collect_set(ISO3).alias("known"))
-    )
-    options = F.zip_with("scores", codes, lambda score, code: F.struct(score.alias("score"), code.alias(ISO3)))
-    new_ones = F.filter(options, lambda option: ~F.array_contains("known", option[ISO3]))
-    picks = walks.select(DONOR, F.posexplode(F.slice(F.sort_array(new_ones, asc=False), 1, count)).alias("offset", "pick"))
-    suggestions = workspace.store(
-        "recommendations", picks.select(DONOR, (F.col("offset") + 1).alias("position"), f"pick.{ISO3}", "pick.score")
+    countries = category_list(history, ISO3, MAX_COUNTRIES)
+    profiles = materialize(share_profiles(history, DONOR, ISO3, "count", countries))
+    overlaps = profile_overlaps(profiles, len(countries))
+    hops = overlaps / overlaps.sum(axis=1, keepdims=True)
+
+    @F.pandas_udf("array<double>")
+    def walk(shares: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(shares) @ hops))
+
+    options = F.arrays_zip("score", ISO3, "profile")
+    new_ones = F.sort_array(F.filter(options, lambda option: option["profile"] == 0), asc=False)
+    picks = (
+        profiles.withColumns({"score": walk("profile"), ISO3: F.lit(countries).cast("array<string>")})
+        .select(DONOR, F.posexplode(F.slice(new_ones, 1, count)).alias("offset", "pick"))
+        .select(DONOR, (F.col("offset") + 1).alias("position"), f"pick.{ISO3}", "pick.score")
     )
+    suggestions = workspace.store("recommendations", picks)
     workspace.report("recommendation_hits", _hits(suggestions, links, countries, count))
     return suggestions
 
@@ -94,7 +96,3 @@ def _hits(suggestions: DataFrame, links: DataFrame, countries: list[str], count:
         F.sum("hits").alias("hits"),
         F.sum(F.col("new") * ratio(F.least(candidates, F.lit(count)), candidates)).alias("hits_at_random"),
     )
-
-
-def _mean_profile(weight: Column) -> Column:
-    return vector_to_array(Summarizer.mean(array_to_vector(F.col("profile")), weight))

@@ -4,23 +4,27 @@ No step gathers the neighbours of a node, so a hub costs no more than its links.
 the shared folder, which keeps plans short and survives the loss of executors.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.joins import attach
 from almoner.sources.scratch import materialize
 
+_ARROW_BATCHES_JOINED_AT_ONCE = 50
 _RANK_STEPS_PER_WRITE = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends `a` and `b` of undirected links: `node` and `component`, one of the component's nodes.
 
-    Nodes that are linked only to themselves are left out. At each step every node joins the best
-    connected node next to it, and the links are redrawn between these leaders. Stars collapse at once
-    and chains halve, so the steps are few and each works on a smaller graph.
+    Nodes that are linked only to themselves are left out. At each step the nodes draw lots, every node
+    joins the node with the lowest lot that the links of its task lead to, and the links are redrawn
+    between these leaders. Even a chain at least halves, so the steps are few and ever smaller.
     """
     edges = materialize(_simple_edges(links))
     levels = []
@@ -44,15 +48,32 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    """For each node, itself or the neighbour with the most links; a hash that changes each step breaks ties."""
-    arcs = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("neighbour", "leader"))
-    standing = F.struct("count", F.xxhash64(F.lit(salt), "leader"), "leader")
-    return (
-        attach(arcs, arcs.groupBy("leader").count(), ["leader"])
-        .withColumn("node", F.explode(F.array("neighbour", "leader")))
-        .groupBy("node")
-        .agg(F.max(standing)["leader"].alias("leader"))
+    """For each `node`, a `leader` in its component whose lot is no higher than its own or any neighbour's."""
+
+    def lead_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in batched(batches, _ARROW_BATCHES_JOINED_AT_ONCE):
+            held = pd.concat(chunk)
+            ends, nodes = pd.factorize(np.concatenate([held["node"], held["leader"]]))
+            lots = np.empty(len(nodes), np.int64)
+            lots[ends] = np.concatenate([held["node_lot"], held["lot"]])
+            by_lot = np.argsort(lots)
+            nodes, lots, (own, other) = nodes[by_lot], lots[by_lot], np.argsort(by_lot)[ends].reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[own] != root[other]).any():
+                np.minimum.at(root, np.maximum(root[own], root[other]), np.minimum(root[own], root[other]))
+                while (root != root[root]).any():
+                    root = root[root]
+            own = np.unique(own)
+            yield pd.DataFrame({"node": nodes[own], "leader": nodes[root[own]], "lot": lots[root[own]]})
+
+    # Rebalancing brings the links of a node together, but splits those of a hub over several tasks.
+    arcs = (
+        edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "leader"))
+        .hint("rebalance", "node")
+        .withColumns({"lot": F.xxhash64(F.lit(salt), "leader"), "node_lot": F.xxhash64(F.lit(salt), "node")})
     )
+    offers = arcs.mapInPandas(lead_locally, arcs.drop("node_lot").schema)
+    return offers.groupBy("node").agg(F.min(F.struct("lot", "leader"))["leader"].alias("leader"))
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:

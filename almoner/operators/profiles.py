@@ -1,19 +1,21 @@
 """Profiles: how an entity spreads a weight over a fixed list of categories, as a dense vector."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import ratio
 from almoner.schema import InputError
 
-MAX_CATEGORIES = 50_000
-
 
-def category_list(table: DataFrame, column: str) -> list[str]:
-    """The different values of a column such as the sector, in order; refuses one that is no short list."""
-    values = table.select(column).distinct().take(MAX_CATEGORIES + 1)
-    if len(values) > MAX_CATEGORIES:
-        raise InputError(f"{column} has over {MAX_CATEGORIES} different values, so it is no list of categories")
+def category_list(table: DataFrame, column: str, limit: int = 50_000) -> list[str]:
+    """The different values of a column such as the sector, in order; refuses one with more than `limit`."""
+    values = table.select(column).distinct().take(limit + 1)
+    if len(values) > limit:
+        raise InputError(f"{column} has over {limit} different values, so it is no list of categories")
     return sorted(row[0] for row in values)
 
 
@@ -27,3 +29,20 @@ def share_profiles(cells: DataFrame, entity: str, category: str, weight: str, ca
         lambda name: F.coalesce(ratio(F.try_element_at("weights", name), "total"), F.lit(0.0)),
     )
     return gathered.select(entity, "total", shares.alias("profile"))
+
+
+def profile_overlaps(profiles: DataFrame, size: int) -> np.ndarray:
+    """The sum of the profiles' outer products. Each task adds up its own, so only square matrices travel."""
+
+    def task_sum(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            shares = np.stack(batch["profile"])
+            total += shares.T @ shares
+        yield pd.DataFrame({"place": np.flatnonzero(total), "overlap": total[total != 0]})
+
+    parts = profiles.select("profile").mapInPandas(task_sum, "place bigint, overlap double")
+    places, sums = parts.groupBy("place").sum("overlap").toArrow().columns
+    overlaps = np.zeros(size * size)
+    overlaps[places.to_numpy()] = sums.to_numpy()
+    return overlaps.reshape(size, size)

@@ -51,7 +51,8 @@ def annotate_timeline(spark: SparkSession, folder: str, **filters: Collection) -
 
 def explorer_cube(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the totals for every combination of the year, region, sector and donor filters."""
-    cube = overview.explorer_cube(Dataset(spark, folder).cleaned(codes=True))
+    data = Dataset(spark, folder)
+    cube = overview.explorer_cube(data.cleaned(), data.lookup("country_codes"))
     return Workspace.for_job(spark, "explorer_cube", output).store("explorer_cube", cube)
 
 

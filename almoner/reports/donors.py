@@ -11,7 +11,7 @@ from almoner.functions.goals import declared_goals
 from almoner.functions.money import exact, exact_sum
 from almoner.functions.numbers import ratio
 from almoner.operators.adequacy import joined_margins, location_quotient
-from almoner.operators.cleaning import coerce_numeric, complete_rows, paid_rows
+from almoner.operators.cleaning import complete_rows, paid_rows
 from almoner.operators.joins import attach
 from almoner.operators.neighbours import nearest_neighbours
 from almoner.operators.ordering import exact_quantiles, running_total
@@ -157,8 +157,9 @@ def donor_specialization(grants: DataFrame) -> DataFrame:
 
 def donor_reporting_quality(grants: DataFrame) -> DataFrame:
     """Per donor and year, how many grants came with goals, a commitment, a duration, a channel and markers."""
+    screened = F.exists(F.array(*MARKERS).cast("array<string>"), lambda marker: parse_number(marker).isNotNull())
     return (
-        coerce_numeric(complete_rows(grants, [DONOR]), MARKERS)
+        complete_rows(grants, [DONOR])
         .groupBy(DONOR, YEAR)
         .agg(
             F.count("*").alias("grant_count"),
@@ -166,7 +167,7 @@ def donor_reporting_quality(grants: DataFrame) -> DataFrame:
             F.count(COMMITMENT).alias("with_commitment"),
             F.count("duration_years").alias("with_duration"),
             F.count(CHANNEL).alias("with_channel"),
-            F.count(F.coalesce(*MARKERS)).alias("screened"),
+            F.count_if(screened).alias("screened"),
             F.max("reported_at").alias("last_reported"),
         )
     )

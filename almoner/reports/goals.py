@@ -73,10 +73,11 @@ def goal_bundles(grants: DataFrame, one_in: int = 200) -> DataFrame:
         subsets = subsets.withColumn("bundle", F.explode(choices))
     counts = subsets.groupBy("bundle").agg(F.sum(F.when(F.size(GOALS) > 0, F.col("count"))).alias("grant_count"))
 
-    # The empty bundle counts all grants with goals, and is filed under 0.
+    # There are at most 834 bundles. The empty one counts all grants with goals, and is filed under 0.
     key = F.coalesce(F.get("bundle", 0), F.lit(0))
     singles = F.map_from_entries(F.collect_list(F.when(F.size("bundle") <= 1, F.struct(key, "grant_count"))))
-    counts = counts.withColumn("singles", counts.agg(singles).scalar())
+    gathered = counts.agg(singles.alias("singles"), F.collect_list(F.struct("bundle", "grant_count")).alias("all"))
+    counts = gathered.select("singles", F.inline("all"))
     single, total = F.col("singles"), F.col("singles")[0]
     by_chance = F.aggregate("bundle", F.lit(1.0), lambda chance, goal: chance * ratio(single[goal], total))
     support = ratio("grant_count", total)

@@ -7,6 +7,8 @@ from almoner.functions.numbers import ratio
 from almoner.functions.text import pieces
 from almoner.operators.cleaning import coerce_numeric, complete_rows
 from almoner.operators.enrichment import map_country_iso3
+from almoner.operators.joins import look_up
+from almoner.operators.profiles import category_list
 from almoner.operators.totals import add_up, as_doubles, funding_totals, share_within
 from almoner.schema import AMOUNT, COUNTRY, DONOR, GOALS, ISO3, MACRO_REGION, MARKERS, SECTOR, YEAR
 
@@ -64,16 +66,27 @@ def annotate_timeline(series: DataFrame, events: DataFrame) -> DataFrame:
     return series.join(yearly_events, YEAR, "left")
 
 
-def explorer_cube(grants: DataFrame) -> DataFrame:
+def explorer_cube(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Funding, grants and countries reached for all 16 combinations of the dashboard's filters.
 
-    `grouped_by` has a letter for each filter that is set and '-' for each that is not. The grants are
-    reduced to the finest cells first, so only those are multiplied by the cube.
+    `grouped_by` has a letter for each filter that is set and '-' for each that is not. The countries of a
+    cell are one bit per listed code, so they roll up exactly, like a sum. The grants are reduced to the
+    finest cells first, and only those are multiplied by the cube.
     """
+    codes = category_list(complete_rows(country_codes, [ISO3]), ISO3)
+    words = {}
+    for start in range(0, len(codes), 64):
+        place = F.array_position(F.lit(codes[start : start + 64]), F.col(ISO3)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
+        words[f"countries_{start}"] = F.when(place > 0, bit)
+    with_bits = look_up(grants, F.col(COUNTRY), country_codes.withColumns(words).select(COUNTRY, *words))
+
     dimensions = CUBE_DIMENSIONS.values()
+    cells = _with_zero_row(funding_totals(with_bits, *dimensions, **{word: F.bit_or(word) for word in words}))
     letters = (F.when(F.grouping(name) == 0, letter).otherwise("-") for letter, name in CUBE_DIMENSIONS.items())
-    cells = _with_zero_row(funding_totals(grants, *dimensions, ISO3))
-    cube = add_up(cells.cube(*dimensions), grouped_by=F.concat(*letters), country_count=F.count_distinct(ISO3))
+    zero = F.lit(0).cast("bigint")
+    reached = sum((F.coalesce(F.bit_count(F.bit_or(word)), zero) for word in words), zero)
+    cube = add_up(cells.cube(*dimensions), grouped_by=F.concat(*letters), country_count=reached)
     occurring = cube.where((F.col("grant_count") > 0) | (F.col("grouped_by") == "----"))
     return as_doubles(occurring.select("grouped_by", *dimensions, "funding", "grant_count", "country_count"))
 

@@ -8,8 +8,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark fuses the work on a row into one method, but the JVM compiles none of over 8000 bytes. With this
+# limit Spark splits such a method instead, which makes wide tables several times faster to prepare.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Results never depend on these; they only make the jobs faster.
-TUNING = {
+TUNING = WIDE_ROWS | {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -25,10 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply session settings for the length of a block. Only what it changed is put back, so blocks may overlap."""
+    before = {key: old for key, new in settings.items() if (old := spark.conf.get(key, None)) != new}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

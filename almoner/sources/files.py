@@ -4,11 +4,14 @@ import json
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.session import WIDE_ROWS, temporary_settings
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -89,9 +92,15 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     move(spark, draft, path)
 
 
+def fill_parquet(table: DataFrame, path: str) -> None:
+    """Write Parquet files into a new or empty folder."""
+    with temporary_settings(table.sparkSession, WIDE_ROWS):
+        table.write.mode("append").parquet(path)
+
+
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
     """Write a Parquet folder in place of any earlier one, and return the written rows."""
-    replace_folder(table.sparkSession, path, table.write.parquet)
+    replace_folder(table.sparkSession, path, partial(fill_parquet, table))
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.sources.files import OwnFolder, unique_name
+from almoner.sources.files import OwnFolder, fill_parquet, unique_name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,5 +37,5 @@ def materialize(table: DataFrame) -> DataFrame:
     The rows survive the loss of any executor, and later joins are planned on their real size.
     """
     path = scratch_folder(table.sparkSession, "table")
-    table.write.mode("append").parquet(path)
+    fill_parquet(table, path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

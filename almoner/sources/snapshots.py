@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almoner.sources.files import Journal, OwnFolder
+from almoner.sources.files import Journal, OwnFolder, fill_parquet
 
 WHOLE_TABLE = "all"
 READABLE_VERSIONS = 10
@@ -53,7 +53,7 @@ class SnapshotTable:
     def draft(self, rows: DataFrame) -> str:
         """Write rows that stay invisible until `commit` names the returned folder."""
         folder = self._new_folder()
-        rows.write.mode("append").parquet(folder.path)
+        fill_parquet(rows, folder.path)
         return folder.name
 
     def commit(self, schema: T.StructType, parts: Mapping[str, str], **notes: Any) -> None:

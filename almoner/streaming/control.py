@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from almoner.schema import InputError
-from almoner.session import temporary_settings
+from almoner.session import WIDE_ROWS, temporary_settings
 from almoner.sources.deliveries import unpack_deliveries, watch_deliveries
 from almoner.sources.files import Journal, exists, make_folder, move
 from almoner.sources.scratch import scratch_folder
@@ -34,7 +34,7 @@ def start(
     writer: DataStreamWriter, workspace: Workspace, name: str, settings: Mapping[str, str] | None = None
 ) -> StreamingQuery:
     """Start or resume a query. It takes a copy of the session's settings, so `settings` affect it alone."""
-    with temporary_settings(workspace.spark, settings or {}):
+    with temporary_settings(workspace.spark, {**WIDE_ROWS, **(settings or {})}):
         return writer.option("checkpointLocation", workspace.path("checkpoints", name)).start()
 
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from almoner.dataset import Dataset
-from almoner.session import build_session
+from almoner.session import build_session, temporary_settings
 from almoner.sources.workspace import Workspace
 from tests import builders
 
@@ -57,3 +57,10 @@ def odd(spark, odd_folder) -> Dataset:
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep Spark from merging the partitions of a small table into one."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -36,7 +36,7 @@ def grants_of(data):
     return expected(data.folder, "coded_grants", ", ".join([DONOR, CHANNEL, ISO3, SECTOR, AMOUNT])).to_pandas()
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, many_tasks):
     chance = random.Random(0)
     links = [(node, node + 1) for node in range(300)] + [(1000, leaf) for leaf in range(1001, 1300)]
     links += [(chance.randrange(2000, 2200), chance.randrange(2200, 2400)) for _ in range(200)] + [(1, 0), (0, 1)]
