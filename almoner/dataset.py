@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.operators.adequacy import adequacy_index
+from almoner.operators.adequacy import index_of_raw_grants
 from almoner.operators.cleaning import clean_grants, filter_grants
 from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.tagging import GoalMaps, assign_goals
@@ -54,7 +54,7 @@ class Dataset:
 
     def index(self) -> DataFrame:
         """The adequacy index."""
-        return adequacy_index(self.cleaned(codes=True))
+        return index_of_raw_grants(self.raw(), self.lookup("country_codes"))
 
     def workbook_folder(self) -> str:
         """A scratch folder with the deliveries of `grant_workbooks` as .xlsx files."""

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions import ColumnOrName, as_column
+from almoner.functions import ColumnOrName
 from almoner.functions.text import words
 from almoner.schema import YEAR
 from almoner.sources.files import replace_folder
@@ -30,10 +30,10 @@ def text_tokens() -> Column:
     return F.array_distinct(words("project_title", "project_description"))
 
 
-def value_tokens(columns: Iterable[str] = (), **derived: ColumnOrName) -> Column:
-    """A token `name=value` for each column; a null value has a token too."""
-    values = {name: name for name in columns} | derived
-    return F.array(*(F.concat_ws("=", F.lit(f"#{name}"), as_column(value).cast("string")) for name, value in values.items()))
+def value_tokens(columns: Iterable[str] = (), **derived: Column) -> Column:
+    """A token `#name=value` for each column; a null value has a token too."""
+    values = {name: F.col(name) for name in columns} | derived
+    return F.array(*(F.concat_ws("=", F.lit(f"#{name}"), value.cast("string")) for name, value in values.items()))
 
 
 def prefixed(prefix: Column, values: ColumnOrName) -> Column:

@@ -51,7 +51,9 @@ def donor_segments(grants: DataFrame, workspace: Workspace, segments: int = 8, s
     )
 
 
-def recommend_countries(grants: DataFrame, workspace: Workspace, count: int = 5, test_year: int = TEST_YEAR) -> DataFrame:
+def recommend_countries(
+    grants: DataFrame, workspace: Workspace, count: int = 5, test_year: int = TEST_YEAR
+) -> DataFrame:
     """Suggest countries that each donor did not fund before `test_year`, best first.
 
     A country's score is the chance of ending there on a walk from the donor to one of its countries, on
@@ -88,7 +90,11 @@ def _hits(suggestions: DataFrame, links: DataFrame, countries: list[str], count:
     donors = (
         pairs.join(suggestions, [DONOR, ISO3], "left")
         .groupBy(DONOR)
-        .agg(F.count_if("known").alias("known"), F.count_if(~F.col("known")).alias("new"), F.count("position").alias("hits"))
+        .agg(
+            F.count_if("known").alias("known"),
+            F.count_if(~F.col("known")).alias("new"),
+            F.count("position").alias("hits"),
+        )
     )
     candidates = len(countries) - F.col("known")
     return donors.where(F.col("known") > 0).agg(

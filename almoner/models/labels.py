@@ -125,7 +125,9 @@ def under_delivery_risk(
     grants: DataFrame, workspace: Workspace, test_year: int = TEST_YEAR, features: int = 2**15
 ) -> DataFrame:
     """For each test grant with both amounts, the chance that it is paid less than was promised."""
-    known = (DONOR, "donor_country", MACRO_REGION, SECTOR, "channel_code", "instrument", "support_kind", "duration_years")
+    known = (
+        DONOR, "donor_country", MACRO_REGION, SECTOR, "channel_code", "instrument", "support_kind", "duration_years"
+    )
     examples = complete_rows(grants, [YEAR, COMMITMENT, AMOUNT]).select(
         "row_id",
         DONOR,

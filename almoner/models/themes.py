@@ -10,11 +10,15 @@ from almoner.functions.numbers import ratio, whole_part
 from almoner.functions.text import words
 from almoner.operators.joins import attach
 from almoner.operators.tagging import explode_goals
-from almoner.operators.totals import add_up, as_doubles, funding_totals
+from almoner.operators.totals import add_up, as_doubles, funding_totals, leading
 from almoner.schema import AMOUNT, GOAL, GOAL_NUMBERS, GOALS
+from almoner.session import run_together
 from almoner.sources.scratch import materialize
 
 VOCABULARY_SIZE = 20_000
+
+# A step learns from about this many texts, or more if the steps would otherwise not add up to one pass.
+STEPS = 20
 TEXTS_PER_STEP = 50_000
 
 # A word is telling if the goals of the grants that use it differ this much from those of all grants,
@@ -29,38 +33,47 @@ def untagged_grant_themes(grants: DataFrame, themes: int = 12, words_shown: int
     stock phrases in any language. `suggested_goal` is the goal that a theme's `top_words` point to, and
     `top_subsector` the commonest code among its grants. Grants without a telling word have a null theme.
     """
-    texts = materialize(
-        grants.select(GOALS, AMOUNT, whole_part("subsector").alias("code"), F.array_distinct(words("project_description")).alias("words"))
+    spark = grants.sparkSession
+    used = F.array_distinct(words("project_description"))
+    texts = materialize(grants.select(GOALS, AMOUNT, whole_part("subsector").alias("code"), used.alias("words")))
+    pointers, untagged = run_together(
+        spark, lambda: materialize(_telling_words(texts)), lambda: materialize(texts.where(F.size(GOALS) == 0))
     )
-    pointers = materialize(_telling_words(texts))
-    untagged = texts.where(F.size(GOALS) == 0)
-    uses = untagged.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
-    commonest = uses.join(pointers, "word", "left_semi").orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    vocabulary = [row["word"] for row in commonest]
-
+    vocabulary = _vocabulary(untagged, pointers)
     if len(vocabulary) > 1:
-        counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(untagged)
-        step_share = min(1.0, TEXTS_PER_STEP / untagged.count())
-        model = LDA(k=themes, seed=seed, maxIter=20, subsamplingRate=step_share, learningOffset=1.0).fit(counted)
-        mix = vector_to_array(F.col("topicDistribution"))
-        themed = model.transform(counted).withColumn("mix", mix)
-        theme = F.when(F.array_max("mix") > 0, F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-        topics = model.describeTopics(words_shown).collect()
-        theme_words = [
-            (topic, vocabulary[index], weight)
-            for topic, indices, weights in topics
-            for index, weight in zip(indices, weights, strict=True)
-        ]
+        themed, theme_words = _fit_themes(untagged, vocabulary, themes, words_shown, seed)
     else:
-        themed, theme, theme_words = untagged, F.lit(None).cast("int"), []
-
-    by_code = funding_totals(themed, theme.alias("theme"), "code")
-    commonest_code = F.min(F.when(F.col("code").isNotNull(), F.struct(-F.col("grant_count"), "code")))["code"]
-    sizes = as_doubles(add_up(by_code.groupBy("theme"), top_subsector=commonest_code))
-    described = _describe(grants.sparkSession.createDataFrame(theme_words, "theme int, word string, weight double"), pointers)
-    return sizes.join(described, "theme", "left").select(
-        "theme", "top_words", "suggested_goal", "top_subsector", "grant_count", "funding"
-    )
+        themed = untagged.withColumn("theme", F.lit(None).cast("int"))
+        theme_words = spark.createDataFrame([], "theme int, word string, weight double")
+
+    by_code = funding_totals(themed, "theme", "code")
+    sizes = as_doubles(add_up(by_code.groupBy("theme"), top_subsector=leading("code", "grant_count")))
+    report = sizes.join(_describe(theme_words, pointers), "theme", "left")
+    return report.select("theme", "top_words", "suggested_goal", "top_subsector", "grant_count", "funding")
+
+
+def _vocabulary(untagged: DataFrame, pointers: DataFrame) -> list[str]:
+    """The telling words that recur most among the grants without a goal; their number bounds the model."""
+    uses = untagged.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
+    commonest = uses.join(pointers, "word", "left_semi").orderBy(F.desc("count"), "word")
+    return [row["word"] for row in commonest.take(VOCABULARY_SIZE)]
+
+
+def _fit_themes(
+    untagged: DataFrame, vocabulary: list[str], themes: int, words_shown: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The grants with their main `theme`, and each theme's heaviest words with their `weight`."""
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(untagged)
+    step_share = max(1 / STEPS, min(1.0, TEXTS_PER_STEP / untagged.count()))
+    model = LDA(k=themes, seed=seed, maxIter=STEPS, subsamplingRate=step_share, learningOffset=1.0).fit(counted)
+
+    mix = F.col("mix")
+    main_theme = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)) - 1).cast("int")
+    mixed = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+    terms = model.describeTopics(words_shown).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
+    word = F.get(F.split(F.lit(" ".join(vocabulary)), " "), F.col("termIndices"))
+    theme_words = terms.select("topic", word, "termWeights").toDF("theme", "word", "weight")
+    return mixed.withColumn("theme", main_theme), theme_words
 
 
 def _telling_words(texts: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ Below 1, a country gets less of a sector's money than its overall share predicts
 once and reduced to cells before the first shuffle; all totals are then taken from the cells.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import ratio, round_half_even
-from almoner.operators.cleaning import complete_rows, exclude_labels, single_year_rows
+from almoner.operators.cleaning import clean_grants, complete_rows, exclude_labels, filter_grants, single_year_rows
+from almoner.operators.enrichment import SCORE_DECIMALS, map_country_iso3
 from almoner.operators.joins import attach
 from almoner.operators.totals import as_doubles, funding_totals
 from almoner.schema import AMOUNT, COUNTRY, ISO3, POOLED, SECTOR, YEAR, require_columns
@@ -20,7 +23,6 @@ NOT_A_COUNTRY = ("regional", "unspecified", "global", "bilateral", "ex-yugoslavi
 
 UNDER_SERVED_UP_TO = 0.5
 OVER_SERVED_ABOVE = 1.0
-SCORE_DECIMALS = 4
 
 
 def eligible_rows(grants: DataFrame) -> DataFrame:
@@ -110,3 +112,8 @@ def adequacy_index(grants: DataFrame) -> DataFrame:
     its reciprocal, is null unless the score is positive.
     """
     return score_cells(cell_funding(grants))
+
+
+def index_of_raw_grants(raw: DataFrame, country_codes: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+    """Clean and code raw grants, and score all of their years or only some."""
+    return adequacy_index(map_country_iso3(filter_grants(clean_grants(raw), years=years), country_codes))

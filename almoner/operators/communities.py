@@ -34,8 +34,8 @@ def bipartite_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame
             return members
         reached = modularity
         mergers = _mergers(attach(by_venue.withColumnRenamed("label", "other"), members, ["member"]), total)
-        merged = attach(members, mergers, ["label"], "left").select("member", F.coalesce("other", "label").alias("label"))
-        labelled = attach(links, materialize(merged), ["member"])
+        merged = attach(members, mergers, ["label"], "left").withColumn("label", F.coalesce("other", "label"))
+        labelled = attach(links, materialize(merged.drop("other")), ["member"])
 
 
 def _best_labels(labelled: DataFrame, side: str, total: int) -> DataFrame:

@@ -100,7 +100,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     visits = core.groupBy("target").agg(F.sum("share").alias("inflow"), F.sum("share").alias("change"))
     for step in count(1):
-        visits = flows(core, visits).groupBy("target").agg(F.sum("inflow").alias("inflow"), F.sum("change").alias("change"))
+        visits = flows(core, visits).groupBy("target").sum("inflow", "change").toDF(*visits.columns)
         if step % _RANK_STEPS_PER_WRITE == 0:
             visits = materialize(visits)
             if visits.where(F.col("change") > tolerance * (1 + F.col("inflow"))).isEmpty():

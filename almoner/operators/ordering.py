@@ -50,9 +50,9 @@ def running_total(
     within_slice = _sum_before("_weight", Window.partitionBy(*group, "_slice").orderBy(*order))
     weight_type = sliced.schema["_weight"].dataType
     return (
-        attach(sliced, offsets, [*group, "_slice"])
-        .withColumn("weight_before", F.col("_offset").cast(weight_type) + within_slice.cast(weight_type))
-        .drop("_weight", "_slice", "_all", "_offset")
+        attach(sliced.withColumn("_within", within_slice), offsets, [*group, "_slice"])
+        .withColumn("weight_before", F.col("_offset").cast(weight_type) + F.col("_within").cast(weight_type))
+        .drop("_weight", "_slice", "_all", "_offset", "_within")
     )
 
 
@@ -73,7 +73,8 @@ def exact_quantiles(table: DataFrame, group: Sequence[str], column: str, quantil
     """Exact, linearly interpolated quantiles of the finite values: a row per group, a column per quantile.
 
     A histogram on a logarithmic scale, aggregated before its shuffle, shows which narrow bands hold
-    the wanted ranks. Only the different values inside those bands are ever sorted.
+    the wanted ranks. Only the different values inside those bands are ever sorted. The bands are
+    stored, so that Spark sees how few they are and does not shuffle all values to join them.
     """
     values = table.where(F.col(column).isNotNull()).select(
         *group, F.col(column).alias("value"), size_band(column, QUANTILE_BANDS_PER_DOUBLING).alias("band")
@@ -95,7 +96,7 @@ def exact_quantiles(table: DataFrame, group: Sequence[str], column: str, quantil
     )
     within_band = Window.partitionBy(*group, "band").orderBy("value")
     candidates = (
-        attach(values, wanted_bands, [*group, "band"])
+        attach(values, materialize(wanted_bands), [*group, "band"])
         .groupBy(*group, "group_size", "band", "before", "value")
         .count()
         .withColumn("before", F.col("before") + _sum_before("count", within_band))

@@ -11,9 +11,9 @@ from almoner.functions.numbers import ratio
 from almoner.schema import InputError
 
 
-def category_list(table: DataFrame, column: str, limit: int = 50_000) -> list[str]:
-    """The different values of a column such as the sector, in order; refuses one with more than `limit`."""
-    values = table.select(column).distinct().take(limit + 1)
+def category_list(table: DataFrame, column: str, limit: int = 50_000) -> list:
+    """The different non-null values of a column such as the sector, in order; refuses one with more than `limit`."""
+    values = table.select(column).dropna().distinct().take(limit + 1)
     if len(values) > limit:
         raise InputError(f"{column} has over {limit} different values, so it is no list of categories")
     return sorted(row[0] for row in values)

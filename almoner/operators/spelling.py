@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
-    """Links `a`, `b` whose chains connect exactly the different texts that chains of single edits connect.
+def one_edit_links(texts: DataFrame, column: str, identity: str) -> DataFrame:
+    """Links `a`, `b` between identities, whose chains connect exactly the texts that single edits connect.
 
     A text gets a key for every way of reading it as head, at most one code point, and tail. Two texts
     share a key exactly when they are one edit apart, so each is linked only to the least with that key.
@@ -17,8 +17,8 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     text, length, cut = F.col(column), F.length(column), F.col("cut")
     head_length, skipped = (cut / 2).cast("int"), cut % 2
     remainder = F.overlay(text, F.lit(""), head_length + 1, skipped)
-    keyed = texts.select(text, F.explode(F.sequence(F.lit(0), 2 * length)).alias("cut")).select(
-        text.alias("a"), head_length.alias("head_length"), F.unhex(F.md5(remainder)).alias("remainder")
+    keyed = texts.select("*", F.explode(F.sequence(F.lit(0), 2 * length)).alias("cut")).select(
+        F.col(identity).alias("a"), head_length.alias("head_length"), F.unhex(F.md5(remainder)).alias("remainder")
     )
     least = F.min("a").over(Window.partitionBy("remainder", "head_length"))
     return keyed.select("a", least.alias("b")).where(F.col("a") != F.col("b"))

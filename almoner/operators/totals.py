@@ -1,12 +1,10 @@
 """Funding totals, kept as exact decimals until a result is returned."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almoner.functions import ColumnOrName
+from almoner.functions import ColumnOrName, as_column
 from almoner.functions.money import exact_sum
 from almoner.functions.numbers import ratio
 
@@ -29,6 +27,12 @@ def add_up(totals: GroupedData, **measures: Column) -> DataFrame:
     )
 
 
+def leading(name: ColumnOrName, measure: str) -> Column:
+    """Aggregate: the non-null name with the greatest measure, ties going to the lesser name."""
+    name = as_column(name)
+    return F.min(F.when(name.isNotNull(), F.struct(-F.col(measure), name.alias("name"))))["name"]
+
+
 def share_within(*keys: str) -> Column:
     """A row's fraction of the `funding` of all rows with the same keys.
 

@@ -3,25 +3,45 @@
 from pyspark.sql import DataFrame
 
 from almoner.session import run_together
-from almoner.sources.csv_deliveries import accepted_records, overlong_records, parse_records
-from almoner.sources.deliveries import read_deliveries
+from almoner.sources.csv_deliveries import (
+    accepted_records,
+    overlong_records,
+    parse_records,
+    records_of_files,
+    records_of_lines,
+)
+from almoner.sources.deliveries import read_delivered_lines, read_deliveries
 from almoner.sources.scratch import materialize
 from almoner.sources.workbooks import GRANT_SHEET, SheetLayout, accepted_rows, refused_workbooks, scan_workbooks
 from almoner.sources.workspace import Workspace
 
 LANDED = "landed"
 
+WHOLE_FILE_BYTES = 64 * 2**20
 
-def land_workbooks(workspace: Workspace, folder: str, layout: SheetLayout = GRANT_SHEET) -> DataFrame:
-    """Store the grants of all acceptable workbooks in a folder, and set the others aside with the reason."""
-    scan = materialize(scan_workbooks(read_deliveries(workspace.spark, folder, "xlsx"), layout))
+
+def land_workbooks(workspace: Workspace, deliveries: DataFrame, layout: SheetLayout = GRANT_SHEET) -> DataFrame:
+    """Store the grants of all acceptable workbooks, and set the others aside with the reason.
+
+    `deliveries` comes from `read_deliveries`, or is a table of files if there are too many to list.
+    """
+    scan = materialize(scan_workbooks(deliveries, layout))
     return _land(workspace, accepted_rows(scan, layout), "workbooks", refused_workbooks(scan))
 
 
-def land_csv_files(workspace: Workspace, folder: str) -> DataFrame:
-    """Store the grants of all CSV files in a folder, and set aside the records longer than their header."""
-    records = materialize(parse_records(read_deliveries(workspace.spark, folder, "csv")))
-    return _land(workspace, accepted_records(records), "csv_records", overlong_records(records))
+def land_csv_files(workspace: Workspace, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Store the grants of all CSV files in a folder, and set aside the records longer than their header.
+
+    A file of up to `whole_file_bytes` is parsed by one task; a larger one is split over many.
+    """
+    files = read_deliveries(workspace.spark, folder, "csv")
+    is_small = files["length"] <= whole_file_bytes
+    records = records_of_files(files.where(is_small))
+    if files.where(~is_small).count():
+        lines = read_delivered_lines(workspace.spark, folder, "csv", whole_file_bytes)
+        records = records.unionByName(records_of_lines(lines))
+    parsed = materialize(parse_records(records))
+    return _land(workspace, accepted_records(parsed), "csv_records", overlong_records(parsed))
 
 
 def _land(workspace: Workspace, accepted: DataFrame, kind: str, refused: DataFrame) -> DataFrame:

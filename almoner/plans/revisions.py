@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import whole_part
-from almoner.operators.adequacy import adequacy_index
-from almoner.operators.cleaning import clean_grants, filter_grants
-from almoner.operators.enrichment import map_country_iso3
+from almoner.operators.adequacy import index_of_raw_grants
+from almoner.operators.profiles import category_list
 from almoner.operators.revisions import (
     apply_revisions,
     invalid_revisions,
@@ -93,7 +92,7 @@ def merge_revisions(workspace: Workspace, revisions: DataFrame) -> DataFrame:
 
 def store_index_by_year(workspace: Workspace, raw: DataFrame, country_codes: DataFrame) -> None:
     """Store the index of the raw grants so that single years can be replaced."""
-    index = adequacy_index(map_country_iso3(clean_grants(raw), country_codes))
+    index = index_of_raw_grants(raw, country_codes)
     workspace.table(INDEX_BY_YEAR).replace_parts(index.withColumn("refreshed", F.lit(False)), YEAR)
 
 
@@ -107,9 +106,8 @@ def refresh_revised_years(
     """
     winners = materialize(winning_revisions(revisions))
     changed = superseded_rows(raw, winners).select("year").union(replacement_rows(winners).select("year"))
-    years = [row[0] for row in changed.select(whole_part("year", "int").alias(YEAR)).dropna().distinct().collect()]
-    revised = filter_grants(clean_grants(apply_revisions(raw, winners)), years=years)
-    index = adequacy_index(map_country_iso3(revised, country_codes))
+    years = category_list(changed.select(whole_part("year", "int").alias(YEAR)), YEAR)
+    index = index_of_raw_grants(apply_revisions(raw, winners), country_codes, years)
     table = workspace.table(INDEX_BY_YEAR)
     table.replace_parts(index.withColumn("refreshed", F.lit(True)), YEAR, years)
     return table.read()

@@ -5,11 +5,12 @@
     3  enrich   main              -> main, timeline
     4  index    main              -> adequacy
 
-Each stage stores a typed table for the next, exports CSV, and saves reports on what it found.
+Each stage stores a typed table for the next. Publishing it exports CSV and saves reports on what it found.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -38,76 +39,89 @@ INDEX_ORDER = (YEAR, COUNTRY, SECTOR)
 _NAMES_IN_WARNING = 20
 
 
-def tag(workspace: Workspace, raw: DataFrame, goal_maps: GoalMaps) -> DataFrame:
+@dataclass(frozen=True)
+class StoredStage:
+    """A stage whose table is stored, so that the next can start, and whose exports are still to be written."""
+
+    table: DataFrame
+    exports: Sequence[Callable[[], None]]
+
+    def publish(self) -> DataFrame:
+        """Write the CSV tables and reports, and return the stored table."""
+        run_together(self.table.sparkSession, *self.exports)
+        return self.table
+
+
+def tag(workspace: Workspace, raw: DataFrame, goal_maps: GoalMaps) -> StoredStage:
     """Stage 1: give each grant its goal indicators."""
     tagged = workspace.store(TAGGED, tag_grants(raw, goal_maps))
     with_goals = gather_goals(tagged)
-    _publish(
+    reports = _reports(
         workspace,
-        partial(workspace.export, TAGGED, tagged),
-        assignment_summary=quality.assignment_summary(with_goals),
-        goal_distribution=quality.goal_distribution(with_goals),
+        assignment_summary=partial(quality.assignment_summary, with_goals),
+        goal_distribution=partial(quality.goal_distribution, with_goals),
     )
-    return tagged
+    return StoredStage(tagged, [partial(workspace.export, TAGGED, tagged), *reports])
 
 
-def prepare_main(workspace: Workspace, export: bool = True) -> DataFrame:
+def prepare_main(workspace: Workspace, export: bool = True) -> StoredStage:
     """Stage 2: clean the stored tagged table into the main table. Skip the export if stage 3 follows."""
     tagged = workspace.table(TAGGED).read()
     main = workspace.store(MAIN, drop_columns(clean_grants(tagged)))
-    _publish(
+    reports = _reports(
         workspace,
-        *([partial(workspace.export, MAIN, main)] if export else []),
-        usable_values=quality.completeness(main, (AMOUNT, COMMITMENT, "duration_years")),
-        duration_histogram=quality.duration_histogram(main),
-        period_summary=quality.period_summary(main),
-        label_cardinality=quality.label_cardinality(tagged),
+        usable_values=partial(quality.completeness, main, (AMOUNT, COMMITMENT, "duration_years")),
+        duration_histogram=partial(quality.duration_histogram, main),
+        period_summary=partial(quality.period_summary, main),
+        label_cardinality=partial(quality.label_cardinality, tagged),
     )
-    return main
+    return StoredStage(main, [partial(workspace.export, MAIN, main), *reports] if export else reports)
 
 
-def prepare_goal_long(workspace: Workspace, goal_names: DataFrame) -> DataFrame:
+def prepare_goal_long(workspace: Workspace, goal_names: DataFrame) -> StoredStage:
     """Stage 2, second output: reshape the stored tagged table into one row per grant and goal."""
     tagged = workspace.table(TAGGED).read()
     require_columns(tagged, [MACRO_REGION], "The long table")
     long_table = workspace.store(GOAL_LONG, goal_long(clean_grants(gather_goals(tagged)), goal_names))
-    _publish(
-        workspace,
-        partial(workspace.export, GOAL_LONG, long_table, LONG_TABLE_ORDER),
-        long_goal_counts=quality.long_goal_counts(long_table, goal_names),
-    )
-    return long_table
+    reports = _reports(workspace, long_goal_counts=partial(quality.long_goal_counts, long_table, goal_names))
+    # Rows that tie on the sort keys go to one task; their place in the stored files lets Spark cut between them.
+    order = (*LONG_TABLE_ORDER, long_table.metadataColumn("_metadata")["row_index"])
+    return StoredStage(long_table, [partial(workspace.export, GOAL_LONG, long_table, order), *reports])
 
 
-def enrich(workspace: Workspace, country_codes: DataFrame, timeline_events: DataFrame) -> DataFrame:
+def enrich(workspace: Workspace, country_codes: DataFrame, timeline_events: DataFrame) -> StoredStage:
     """Stage 3: replace the stored main table by its enriched form, and export the timeline."""
     main = workspace.store(MAIN, enrich_grants(workspace.table(MAIN).read(), country_codes))
-    _publish(
+    reports = _reports(
         workspace,
+        enrichment_coverage=partial(quality.completeness, main, (ISO3, "thematic_score", "commitment_gap")),
+        thematic_summary=partial(quality.thematic_summary, main),
+        gap_summary=partial(quality.gap_summary, main),
+    )
+    exports = [
         partial(workspace.export, MAIN, main),
         partial(workspace.export, TIMELINE, timeline_events, timeline_events.columns),
         partial(_report_unlisted_countries, workspace, main, country_codes),
-        enrichment_coverage=quality.completeness(main, (ISO3, "thematic_score", "commitment_gap")),
-        thematic_summary=quality.thematic_summary(main),
-        gap_summary=quality.gap_summary(main),
-    )
-    return main
+    ]
+    return StoredStage(main, [*exports, *reports])
 
 
-def build_index(workspace: Workspace, grants: DataFrame) -> DataFrame:
+def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
     """Stage 4: score cleaned grants that have country codes, such as the enriched main table."""
     index = workspace.store(ADEQUACY, adequacy_index(grants))
-    _publish(
+    reports = _reports(
         workspace,
-        partial(workspace.export, ADEQUACY, index, INDEX_ORDER),
-        index_eligibility=quality.index_eligibility(grants),
-        adequacy_summary=adequacy_summary(index),
+        index_eligibility=partial(quality.index_eligibility, grants),
+        adequacy_summary=partial(adequacy_summary, index),
     )
-    return index
+    return StoredStage(index, [partial(workspace.export, ADEQUACY, index, INDEX_ORDER), *reports])
+
 
+def _reports(workspace: Workspace, **reports: Callable[[], DataFrame]) -> list[Callable[[], None]]:
+    def save(name: str) -> None:
+        workspace.report(name, reports[name]())
 
-def _publish(workspace: Workspace, *actions: Callable[[], None], **reports: DataFrame) -> None:
-    run_together(workspace.spark, *actions, *(partial(workspace.report, *report) for report in reports.items()))
+    return [partial(save, name) for name in reports]
 
 
 def _report_unlisted_countries(workspace: Workspace, main: DataFrame, country_codes: DataFrame) -> None:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.dataset import Dataset
+from almoner.operators.adequacy import index_of_raw_grants
+from almoner.operators.revisions import apply_revisions
 from almoner.reports import adequacy, estimates
 
 
@@ -56,3 +58,15 @@ def balanced_adequacy(spark: SparkSession, folder: str, sweeps: int = 20) -> Dat
 def adequacy_uncertainty(spark: SparkSession, folder: str, coverage: float = 0.9, resamples: int = 200) -> DataFrame:
     """An interval around each score, to show which findings rest on only a few grants."""
     return estimates.adequacy_uncertainty(Dataset(spark, folder).cleaned(codes=True), coverage, resamples)
+
+
+def donor_exit_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Which cells would become under-served if their largest donor left."""
+    return adequacy.donor_exit_impact(Dataset(spark, folder).cleaned(codes=True))
+
+
+def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Before the revisions are applied: the cells whose band they would change."""
+    data = Dataset(spark, folder)
+    revised = apply_revisions(data.raw(), data.table("grant_revisions"))
+    return adequacy.band_changes(data.index(), index_of_raw_grants(revised, data.lookup("country_codes")))

@@ -33,6 +33,11 @@ def donor_trend(spark: SparkSession, folder: str, **filters: Collection) -> Data
     return donors.donor_trend(Dataset(spark, folder).cleaned(**filters))
 
 
+def donor_retention(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
+    """The donors that each country gains, keeps, wins back and is about to lose, per year."""
+    return donors.donor_retention(Dataset(spark, folder).cleaned(codes=True, **filters))
+
+
 def donor_flows(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """Funding from each donor to each recipient, for the flow diagram."""
     return donors.donor_flows(Dataset(spark, folder).cleaned(**filters))

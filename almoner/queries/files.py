@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.dataset import Dataset
 from almoner.plans.landing import land_csv_files, land_workbooks
-from almoner.sources.csv_deliveries import column_types
+from almoner.sources.csv_deliveries import column_types, records_of_files
 from almoner.sources.csv_tables import read_csv
+from almoner.sources.deliveries import read_deliveries
 from almoner.sources.workbooks import mark_copies, refused_workbooks, scan_workbooks, verdicts
 from almoner.sources.workspace import Workspace
 
 
 def read_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the grant sheets of all acceptable workbooks into one typed table."""
-    return land_workbooks(Workspace.for_job(spark, "read_workbooks", output), Dataset(spark, folder).workbook_folder())
+    deliveries = read_deliveries(spark, Dataset(spark, folder).workbook_folder(), "xlsx")
+    return land_workbooks(Workspace.for_job(spark, "read_workbooks", output), deliveries)
 
 
 def validate_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -31,7 +33,7 @@ def read_grant_csv(spark: SparkSession, folder: str, output: str | None = None)
 
 def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each delivered CSV file's column types, to show where the files disagree."""
-    return column_types(Dataset(spark, folder).table("grant_csv_files"))
+    return column_types(records_of_files(Dataset(spark, folder).table("grant_csv_files")))
 
 
 def csv_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -83,6 +83,21 @@ def audit_sample(spark: SparkSession, folder: str, size: int = 25, seed: int = 0
     return audits.audit_sample(Dataset(spark, folder).cleaned(), size, seed)
 
 
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that differ from a more used one only in case or spacing."""
+    return audits.label_variants(Dataset(spark, folder).cleaned())
+
+
+def region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The funding that is filed under another macro-region than its country usually is."""
+    return audits.region_conflicts(Dataset(spark, folder).cleaned(codes=True))
+
+
+def reporting_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each year's grants took to be reported."""
+    return audits.reporting_lag(Dataset(spark, folder).cleaned())
+
+
 def goal_map_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How well the code-to-goal maps agree with the goals that donors declare."""
     data = Dataset(spark, folder)

@@ -13,8 +13,8 @@ SELECT
         parsed.commitment AS usd_commitment_defl
     ),
     CASE
-        WHEN regexp_matches(parsed.duration, '^\d{4}[\t-\r\x{85}\p{Z}]*[-–][\t-\r\x{85}\p{Z}]*\d{4}') THEN nullif(greatest(
-            regexp_extract(parsed.duration[5:], '\d{4}')::INT - parsed.duration[:4]::INT, -1), -1)
+        WHEN regexp_matches(parsed.duration, '^\d{4}[\t-\r\x{85}\p{Z}]*[-–][\t-\r\x{85}\p{Z}]*\d{4}')
+            THEN nullif(greatest(regexp_extract(parsed.duration[5:], '\d{4}')::INT - parsed.duration[:4]::INT, -1), -1)
         WHEN regexp_matches(parsed.duration, '^\d+[\t-\r\x{85}\p{Z}]*year', 'i')
             THEN TRY_CAST(regexp_extract(parsed.duration, '\d+') AS INT)
         WHEN regexp_full_match(parsed.duration, '\d{4}') THEN 1

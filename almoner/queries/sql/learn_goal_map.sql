@@ -9,7 +9,8 @@ WITH declaring AS (
     GROUP BY code, grant_count, goal
     QUALIFY place = 1 OR (place <= 3 AND 2 * votes >= grant_count)
 ), mapped AS (
-    SELECT code, coalesce(array_to_string(list_sort(list_intersect(goals, range(1, 18)::INT[])), ';'), '') AS mapped_goals
+    SELECT code,
+        coalesce(array_to_string(list_sort(list_intersect(goals, range(1, 18)::INT[])), ';'), '') AS mapped_goals
     FROM subsector_goals
 )
 SELECT code, grant_count, string_agg(goal, ';' ORDER BY goal) AS learned_goals, mapped_goals,

@@ -6,7 +6,8 @@ WITH lists AS (
     ]) AS listed
     FROM cleaned_grants WHERE money IS NOT NULL
 ), shares AS (
-    SELECT amount, greatest(len(listed), 1) AS sharers, unnest(if(len(listed) > 0, listed, [NULL])) AS country FROM lists
+    SELECT amount, greatest(len(listed), 1) AS sharers, unnest(if(len(listed) > 0, listed, [NULL])) AS country
+    FROM lists
 )
 SELECT country_iso3, coalesce(fsum(amount) FILTER (sharers = 1), 0) AS direct_funding,
     coalesce(fsum(amount / sharers) FILTER (sharers > 1), 0) AS shared_funding,

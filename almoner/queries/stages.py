@@ -7,46 +7,48 @@ from almoner.operators import tagging
 from almoner.operators.cleaning import clean_grants, drop_columns
 from almoner.plans import full_run, revisions, stages
 from almoner.plans.landing import land_workbooks
+from almoner.sources.deliveries import read_deliveries
 from almoner.sources.workspace import Workspace
 
 
 def tag_grants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 1: add 17 goal indicators to the raw grants, from their targets or else their sector codes."""
     data = Dataset(spark, folder)
-    return stages.tag(Workspace.for_job(spark, "tag_grants", output), data.raw(), data.goal_maps())
+    return stages.tag(Workspace.for_job(spark, "tag_grants", output), data.raw(), data.goal_maps()).publish()
 
 
 def tag_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 1 on the grants of the delivered workbooks."""
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "tag_workbooks", output)
-    return stages.tag(workspace, land_workbooks(workspace, data.workbook_folder()), data.goal_maps())
+    landed = land_workbooks(workspace, read_deliveries(spark, data.workbook_folder(), "xlsx"))
+    return stages.tag(workspace, landed, data.goal_maps()).publish()
 
 
 def prepare_main_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 2: store the tagged grants, then type and tidy them into the main table."""
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "prepare_main_table", output)
     workspace.store(stages.TAGGED, tagging.tag_grants(data.raw(), data.goal_maps()))
-    return stages.prepare_main(workspace)
+    return stages.prepare_main(workspace).publish()
 
 
 def build_goal_long(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 2: store the tagged grants, then reshape them into one row per grant and goal."""
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "build_goal_long", output)
     workspace.store(stages.TAGGED, tagging.tag_grants(data.raw(), data.goal_maps()))
-    return stages.prepare_goal_long(workspace, data.lookup("goal_names"))
+    return stages.prepare_goal_long(workspace, data.lookup("goal_names")).publish()
 
 
 def enrich_main_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 3: store the main table, then update it with country codes, thematic scores and commitment gaps."""
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "enrich_main_table", output)
     workspace.store(stages.MAIN, drop_columns(clean_grants(tagging.tag_grants(data.raw(), data.goal_maps()))))
-    return stages.enrich(workspace, data.lookup("country_codes"), data.lookup("timeline_events"))
+    return stages.enrich(workspace, data.lookup("country_codes"), data.lookup("timeline_events")).publish()
 
 
 def build_adequacy_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 4: score each country's share of a sector against its share of all funding, per year."""
     grants = Dataset(spark, folder).cleaned(codes=True)
-    return stages.build_index(Workspace.for_job(spark, "build_adequacy_index", output), grants)
+    return stages.build_index(Workspace.for_job(spark, "build_adequacy_index", output), grants).publish()
 
 
 def run_all_stages(spark: SparkSession, folder: str, output: str | None = None, resume: bool = False) -> DataFrame:

@@ -6,21 +6,22 @@ Windows here run over the cells of one year, of which there are at most coded co
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.money import ONE_DOLLAR
+from almoner.functions.money import ONE_DOLLAR, exact
 from almoner.functions.numbers import ratio
 from almoner.operators.adequacy import (
     OVER_SERVED_ABOVE,
     UNDER_SERVED_UP_TO,
     cell_funding,
     eligible_rows,
+    indexed_country,
     location_quotient,
     window_margins,
 )
 from almoner.operators.cleaning import complete_rows
 from almoner.operators.ordering import top_per_group
 from almoner.operators.tagging import explode_goals
-from almoner.operators.totals import add_up, as_doubles, funding_totals
-from almoner.schema import COUNTRY, GOAL, ISO3, SECTOR, YEAR
+from almoner.operators.totals import add_up, as_doubles, funding_totals, leading
+from almoner.schema import COUNTRY, DONOR, GOAL, ISO3, SECTOR, YEAR
 
 
 def score_band(score: str = "fai_score") -> Column:
@@ -139,7 +140,8 @@ def next_dollar_allocation(grants: DataFrame, budget_share: float = 0.1) -> Data
     funding, expected = F.col("cs_funding"), F.col("expected_funding")
     year = Window.partitionBy(YEAR)
     worst_first = year.orderBy(ratio(funding, expected), COUNTRY, SECTOR)
-    level = ratio(budget_share * F.col("g_funding") + F.sum(funding).over(worst_first), F.sum(expected).over(worst_first))
+    budget = budget_share * F.col("g_funding")
+    level = ratio(budget + F.sum(funding).over(worst_first), F.sum(expected).over(worst_first))
     return (
         expected_funding(grants)
         .withColumn("level", level)
@@ -189,3 +191,39 @@ def balanced_adequacy(index: DataFrame, sweeps: int = 20) -> DataFrame:
     for scaled in scalings * sweeps:
         cells = cells.withColumn("expected_funding", scaled)
     return cells.drop(*margins).withColumn("balanced_score", ratio("cs_funding", expected))
+
+
+def band_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The cells whose band differs between two versions of the index, also by gaining or losing a score."""
+    cell = [YEAR, COUNTRY, SECTOR]
+    old, new = (
+        index.select(*cell, F.col("fai_score").alias(f"fai_{when}"), score_band().alias(f"band_{when}"))
+        for index, when in ((before, "before"), (after, "after"))
+    )
+    return old.join(new, cell, "full").where(~F.equal_null("band_before", "band_after"))
+
+
+def donor_exit_impact(grants: DataFrame) -> DataFrame:
+    """Each cell's unrounded score, and what it would be had the cell's largest donor given nothing to it.
+
+    `at_risk` marks the cells that only this donor keeps from being under-served. Cells without a score,
+    or without a named donor whose funding is positive, have no row.
+    """
+    cell = [YEAR, COUNTRY, ISO3, SECTOR]
+    gifts = funding_totals(eligible_rows(grants), YEAR, indexed_country(), ISO3, SECTOR, DONOR)
+    cells = add_up(
+        gifts.groupBy(*cell),
+        top_donor=leading(DONOR, "funding"),
+        donor_funding=F.max(F.when(F.col(DONOR).isNotNull(), F.col("funding"))),
+    )
+    totals = ("funding", "entity_total", "category_total", "period_total")
+    score, without = F.col("adequacy"), F.col("adequacy_without")
+    report = (
+        window_margins(cells, COUNTRY, SECTOR)
+        .withColumns({"cs_funding": F.col("funding"), "adequacy": location_quotient()})
+        .where(F.col(ISO3).isNotNull() & score.isNotNull() & (F.col("donor_funding") > 0))
+        .withColumns({total: exact(total) - exact("donor_funding") for total in totals})
+        .withColumn("adequacy_without", location_quotient())
+        .withColumn("at_risk", (score > UNDER_SERVED_UP_TO) & ~(without > UNDER_SERVED_UP_TO).eqNullSafe(True))
+    )
+    return as_doubles(report.select(*cell, "top_donor", "donor_funding", "cs_funding", score, without, "at_risk"))

@@ -1,10 +1,12 @@
 """Checks that point at grants, and at names, that someone should look at."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.money import exact, exact_sum
-from almoner.functions.numbers import finite
+from almoner.functions.numbers import finite, ratio
 from almoner.functions.rows import fingerprint
 from almoner.functions.text import comparison_form
 from almoner.operators.cleaning import complete_rows, paid_rows
@@ -13,22 +15,20 @@ from almoner.operators.joins import attach
 from almoner.operators.ordering import exact_quantiles, top_per_group
 from almoner.operators.sampling import stratified_sample
 from almoner.operators.spelling import close_matches, one_edit_links
-from almoner.operators.totals import as_doubles
+from almoner.operators.totals import as_doubles, funding_totals, leading
 from almoner.reports.quality import unmatched_labels
-from almoner.schema import AMOUNT, COUNTRY, DONOR, ISO3, MACRO_REGION, SECTOR, TARGETS, YEAR
+from almoner.schema import AMOUNT, COUNTRY, DONOR, ISO3, LABELS, MACRO_REGION, SECTOR, TARGETS, YEAR, present_columns
 from almoner.sources.scratch import materialize
 
 
 def repeated_grant_audit(raw: DataFrame) -> DataFrame:
     """The ids with several raw rows: how many differ, their funding, and the part that exact copies add.
 
-    A pass over the ids alone finds the repeated ones, and only their rows are compared.
+    Rows are compared by fingerprint, so their texts are never shuffled.
     """
-    repeated_ids = complete_rows(raw, ["row_id"]).groupBy("row_id").count().where(F.col("count") > 1)
-    amount = finite(AMOUNT)
-    rows = raw.select("row_id", fingerprint(raw.schema).alias("variant"), amount.alias(AMOUNT))
     variants = (
-        attach(rows, repeated_ids, ["row_id"], "left_semi")
+        complete_rows(raw, ["row_id"])
+        .select("row_id", fingerprint(raw.schema).alias("variant"), finite(AMOUNT).alias(AMOUNT))
         .groupBy("row_id", "variant", AMOUNT)
         .agg(F.count("*").alias("copies"), exact_sum().alias("paid"))
     )
@@ -38,13 +38,13 @@ def repeated_grant_audit(raw: DataFrame) -> DataFrame:
         F.sum("paid").alias("funding"),
         exact_sum(exact("paid") - exact(AMOUNT)).alias("surplus_funding"),
     )
-    return as_doubles(report)
+    return as_doubles(report.where(F.col("row_count") > 1))
 
 
 def amount_outliers(grants: DataFrame, spread: float = 1.5) -> DataFrame:
     """Positive amounts that are 'high' or 'low' for their sector, by quartile fences on a logarithmic scale."""
     paid = paid_rows(grants, [SECTOR]).select("row_id", DONOR, SECTOR, AMOUNT)
-    quartiles = exact_quantiles(paid, [SECTOR], AMOUNT, {"q1": 0.25, "q3": 0.75})
+    quartiles = materialize(exact_quantiles(paid, [SECTOR], AMOUNT, {"q1": 0.25, "q3": 0.75}))
     factor = F.pow(F.col("q3") / F.col("q1"), spread)
     fences = quartiles.withColumns({"lowest": F.col("q1") / factor, "highest": F.col("q3") * factor})
     side = F.when(F.col(AMOUNT) > F.col("highest"), "high").when(F.col(AMOUNT) < F.col("lowest"), "low")
@@ -71,12 +71,47 @@ def suggest_country_aliases(grants: DataFrame, country_codes: DataFrame, max_dis
 def donor_name_clusters(grants: DataFrame) -> DataFrame:
     """Group donor names that differ by case, spacing or chains of single typos, under the most used one."""
     counts = complete_rows(grants, [DONOR]).groupBy(DONOR).agg(F.count("*").alias("grant_count"))
-    names = materialize(counts.withColumn("node", comparison_form(DONOR)))
-    components = connected_components(one_edit_links(names.select("node").distinct(), "node"))
+    names = materialize(counts.withColumn("form", comparison_form(DONOR)).withColumn("node", F.md5("form")))
+    components = connected_components(one_edit_links(names.select("form", "node").distinct(), "form", "node"))
     clustered = materialize(
         attach(names, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
     )
     clusters = clustered.groupBy("component").agg(
-        F.min(F.struct(-F.col("grant_count"), DONOR))[DONOR].alias("canonical_name"), F.count("*").alias("cluster_size")
+        leading(DONOR, "grant_count").alias("canonical_name"), F.count("*").alias("cluster_size")
     )
-    return attach(clustered, clusters, ["component"]).drop("node", "component")
+    return attach(clustered, clusters, ["component"]).drop("form", "node", "component")
+
+
+def label_variants(grants: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
+    """Cleaned labels that differ from a more used one only in case or spacing, and so split its totals."""
+    spellings = (
+        grants.unpivot([], present_columns(grants, columns), "column_name", "label")
+        .where(F.col("label").isNotNull())
+        .groupBy("column_name", "label")
+        .agg(F.count("*").alias("grant_count"))
+        .withColumn("form", comparison_form("label"))
+    )
+    usual = spellings.groupBy("column_name", "form").agg(leading("label", "grant_count").alias("usual_label"))
+    variants = attach(spellings, usual, ["column_name", "form"]).where(F.col("label") != F.col("usual_label"))
+    return variants.select("column_name", "label", "usual_label", "grant_count")
+
+
+def region_conflicts(grants: DataFrame) -> DataFrame:
+    """The grants and funding that are filed under another macro-region than most of their country's grants."""
+    totals = funding_totals(complete_rows(grants, [ISO3, MACRO_REGION]), ISO3, MACRO_REGION)
+    usual = F.first(MACRO_REGION).over(Window.partitionBy(ISO3).orderBy(F.desc("grant_count"), MACRO_REGION))
+    placed = totals.select(ISO3, MACRO_REGION, usual.alias("usual_region"), "grant_count", "funding")
+    return as_doubles(placed.where(F.col(MACRO_REGION) != F.col("usual_region")))
+
+
+def reporting_lag(grants: DataFrame) -> DataFrame:
+    """How each year's grants came in, by months since that year began, with the share known by then.
+
+    Earlier years show how much of the latest one is still missing.
+    """
+    reported = F.col("reported_at")
+    months = (F.year(reported) - F.col(YEAR).cast("bigint")) * 12 + F.month(reported) - 1
+    totals = funding_totals(complete_rows(grants, [YEAR, "reported_at"]), YEAR, months.alias("months_in"))
+    year = Window.partitionBy(YEAR)
+    known = ratio(F.sum("grant_count").over(year.orderBy("months_in")), F.sum("grant_count").over(year))
+    return as_doubles(totals.withColumn("share_known", known))

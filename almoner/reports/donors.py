@@ -4,18 +4,18 @@ Donors grow with the data and one of them may hold a large part of all grants, s
 the grants to totals before it looks within a donor. Spellings of a name are not merged.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.goals import declared_goals
 from almoner.functions.money import exact, exact_sum
-from almoner.functions.numbers import ratio
+from almoner.functions.numbers import parse_number, ratio
 from almoner.operators.adequacy import joined_margins, location_quotient
 from almoner.operators.cleaning import complete_rows, paid_rows
 from almoner.operators.joins import attach
 from almoner.operators.neighbours import nearest_neighbours
 from almoner.operators.ordering import exact_quantiles, running_total
-from almoner.operators.totals import add_up, as_doubles, funding_totals, share_within
+from almoner.operators.totals import add_up, as_doubles, funding_totals, leading, share_within
 from almoner.schema import AMOUNT, CHANNEL, COMMITMENT, COUNTRY, DONOR, ISO3, MARKERS, SECTOR, SUBSECTOR, YEAR
 from almoner.sources.scratch import materialize
 
@@ -38,11 +38,6 @@ def top_donors(grants: DataFrame, count: int = 10) -> DataFrame:
 def donor_profile(grants: DataFrame) -> DataFrame:
     """Per donor: funding, reach, active years, median grant, usual home country and best-funded sector."""
     named = complete_rows(grants, [DONOR])
-
-    def leading(name: str, measure: str) -> Column:
-        """The non-null name with the greatest measure, ties going to the lesser."""
-        return F.min(F.when(F.col(name).isNotNull(), F.struct(-F.col(measure), name)))[name]
-
     by_sector = funding_totals(named, DONOR, SECTOR, first_year=F.min(YEAR), last_year=F.max(YEAR))
     giving = add_up(
         by_sector.groupBy(DONOR),
@@ -96,6 +91,29 @@ def donor_trend(grants: DataFrame) -> DataFrame:
     return as_doubles(funding_totals(complete_rows(grants, [DONOR, YEAR]), DONOR, YEAR).withColumns(trend))
 
 
+def donor_retention(grants: DataFrame) -> DataFrame:
+    """Per country code and year, its donors that are new, that stayed on, and that came back after a break.
+
+    `leaving_donors` have no grant there in the next year; in the latest year of all, that is every donor.
+    """
+    keys = (ISO3, DONOR, YEAR)
+    by_year = Window.partitionBy(ISO3, DONOR).orderBy(YEAR)
+    year, since, until = F.col(YEAR).cast("bigint"), F.col("since"), F.col("until")
+    ties = funding_totals(complete_rows(grants, keys), *keys).withColumns(
+        {"since": year - F.lag(YEAR).over(by_year), "until": F.lead(YEAR).over(by_year) - year}
+    )
+    leaves = ~until.eqNullSafe(1)
+    report = ties.groupBy(ISO3, YEAR).agg(
+        F.count_if(since.isNull()).alias("new_donors"),
+        F.count_if(since == 1).alias("staying_donors"),
+        F.count_if(since > 1).alias("returning_donors"),
+        F.count_if(leaves).alias("leaving_donors"),
+        F.sum("funding").alias("funding"),
+        exact_sum(F.when(leaves, F.col("funding"))).alias("leaving_funding"),
+    )
+    return as_doubles(report)
+
+
 def donor_flows(grants: DataFrame) -> DataFrame:
     """Funding and grants from each donor to each recipient label."""
     return as_doubles(funding_totals(complete_rows(grants, [DONOR, COUNTRY]), DONOR, COUNTRY))
@@ -175,8 +193,6 @@ def donor_reporting_quality(grants: DataFrame) -> DataFrame:
 
 def similar_donors(grants: DataFrame, count: int = 5) -> DataFrame:
     """Each donor's closest peers, by the cosine between their giving per country and sector."""
-    portfolios = funding_totals(paid_rows(grants, [DONOR, ISO3, SECTOR]), DONOR, ISO3, SECTOR, paid=F.sum(AMOUNT))
-    entries = portfolios.select(
-        F.col(DONOR).alias("item"), F.xxhash64(ISO3, SECTOR).alias("feature"), F.col("paid").alias("weight")
-    )
+    portfolios = paid_rows(grants, [DONOR, ISO3, SECTOR]).groupBy(DONOR, F.xxhash64(ISO3, SECTOR)).agg(F.sum(AMOUNT))
+    entries = portfolios.toDF("item", "feature", "weight")
     return nearest_neighbours(entries, count).select(F.col("item").alias(DONOR), "peer", "position", "similarity")

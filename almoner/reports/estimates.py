@@ -66,7 +66,7 @@ def busiest_channels(grants: DataFrame, one_in: int = 200) -> DataFrame:
     """
     channels = complete_rows(grants, [CHANNEL]).select(CHANNEL)
     candidates = channels.freqItems([CHANNEL], support=0.5 / one_in).toDF("names")
-    listed = candidates.select(F.explode("names").alias("candidate")).limit(2 * one_in)
+    listed = candidates.select(F.explode("names").alias("candidate"))
     counts = channels.join(listed, F.col(CHANNEL) == F.col("candidate"), "left").groupBy("candidate").count()
     entries = F.collect_list(F.struct(F.col("candidate").alias(CHANNEL), F.col("count").alias("grant_estimate")))
     return (

@@ -10,7 +10,7 @@ from almoner.operators.cleaning import complete_rows, paid_rows
 from almoner.operators.communities import bipartite_communities
 from almoner.operators.graph import connected_components, page_rank
 from almoner.operators.joins import attach
-from almoner.operators.totals import add_up, as_doubles, funding_totals
+from almoner.operators.totals import add_up, as_doubles, funding_totals, leading
 from almoner.schema import AMOUNT, CHANNEL, DONOR
 from almoner.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def cofunding_components(grants: DataFrame) -> DataFrame:
     links = materialize(complete_rows(grants, [DONOR, CHANNEL]).select(DONOR, CHANNEL).distinct().toDF("a", "b"))
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labelled = nodes.join(connected_components(links), "node", "left")
-    members = materialize(labelled.select(F.col("node").alias("organization"), F.coalesce("component", "node").alias("id")))
+    members = materialize(labelled.select("node", F.coalesce("component", "node")).toDF("organization", "id"))
     groups = members.groupBy("id").agg(F.min("organization").alias("component"), F.count("*").alias("component_size"))
     return attach(members, groups, ["id"]).drop("id")
 
@@ -53,11 +53,11 @@ def cofunding_communities(grants: DataFrame) -> DataFrame:
             attach(placed, backers, [*group, CHANNEL]).groupBy(*group, DONOR),
             channel_count=F.count("*"),
             shared_channels=F.count_if(is_shared),
-            meeting_point=F.min(F.when(is_shared, F.struct(-F.col("backers"), CHANNEL)))[CHANNEL],
+            meeting_point=leading(F.when(is_shared, F.col(CHANNEL)), "backers"),
         )
     )
     communities = donors.groupBy(*group).agg(
-        F.min(F.struct(-F.col("grant_count"), DONOR))[DONOR].alias("community"), F.count("*").alias("community_size")
+        leading(DONOR, "grant_count").alias("community"), F.count("*").alias("community_size")
     )
     measures = ("funding", "grant_count", "channel_count", "shared_channels", "meeting_point")
     return as_doubles(attach(donors, communities, group).select(DONOR, "community", "community_size", *measures))

@@ -73,7 +73,7 @@ def explorer_cube(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
     cell are one bit per listed code, so they roll up exactly, like a sum. The grants are reduced to the
     finest cells first, and only those are multiplied by the cube.
     """
-    codes = category_list(complete_rows(country_codes, [ISO3]), ISO3)
+    codes = category_list(country_codes, ISO3)
     words = {}
     for start in range(0, len(codes), 64):
         place = F.array_position(F.lit(codes[start : start + 64]), F.col(ISO3)).cast("int")

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.money import exact, exact_sum
-from almoner.functions.numbers import percent, ratio
+from almoner.functions.money import exact_sum
+from almoner.functions.numbers import percent
 from almoner.functions.text import contains_any, label
 from almoner.operators.adequacy import NOT_A_COUNTRY
 from almoner.operators.cleaning import coerce_numeric
@@ -55,7 +55,8 @@ def completeness(table: DataFrame, columns: Sequence[str] = TRACKED_COLUMNS) ->
     figures = []
     for name in columns:
         filled = F.count(name)
-        figures.append(F.struct(F.lit(name), filled, rows - filled, percent(filled, rows), percent(rows - filled, rows)))
+        nulls = rows - filled
+        figures.append(F.struct(F.lit(name), filled, nulls, percent(filled, rows), percent(nulls, rows)))
     report = table.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
     return report.toDF("column_name", "filled_count", "null_count", "filled_pct", "null_pct")
 
@@ -155,7 +156,7 @@ def thematic_summary(grants: DataFrame) -> DataFrame:
         F.count_if(score == 0).alias("zero_rows"),
         F.count_if(score == 1).alias("perfect_rows"),
         percent(scored, F.count("*")).alias("scored_pct"),
-        ratio(F.sum(exact(score)), scored).alias("mean_score"),
+        F.avg(score).alias("mean_score"),
     )
 
 

@@ -1,7 +1,8 @@
 """CSV files as donors deliver them, where every file has a header of its own.
 
 Spark's CSV source applies one header to a whole folder and cannot tell a short record from a long one.
-So each delivery is cut into records and fields by two patterns, in the JVM and without a shuffle.
+So each delivery is cut into records and fields by two patterns, in the JVM. Records are rows of
+`file_id`, `header`, `record_number`, which is 0 for the header itself, and the text `record`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almoner.functions.fields import field_value, narrowest_type, typed_field
+from almoner.operators.joins import attach
+from almoner.operators.ordering import running_total
 from almoner.schema import GRANT_SCHEMA
 
 # The quantifiers are possessive, so matching takes linear time and no stack on values of any length.
@@ -18,47 +21,66 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
-
-def _files(deliveries: DataFrame) -> DataFrame:
-    """Each delivery's `records`, of which the first is its header, and the names in that `header`."""
+def records_of_files(deliveries: DataFrame) -> DataFrame:
+    """The records of files that are small enough to be held whole as `content`. Needs no shuffle."""
     text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
-    files = deliveries.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
-    return files.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+    return (
+        deliveries.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
+        .withColumn("header", _fields(F.get("records", 0)))
+        .select("file_id", "header", F.posexplode_outer("records").alias("record_number", "record"))
+    )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per record, numbered from 0 for the header, with its unquoted `fields`."""
-    return (
-        files.select("*", F.posexplode_outer("records").alias("record_number", "record"))
-        .drop("records")
-        .withColumn("fields", F.transform(_fields(F.col("record")), _unquoted))
-        .withColumn("overlong", F.size("fields") > F.size("header"))
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """The records of files of any size, from their `file_id`, `place` and `line`, spread over many tasks.
+
+    A line continues a quoted value if an odd number of quotes comes before it in its file.
+    """
+    line, starts = F.col("line"), F.col("starts")
+    quotes = (F.length(line) - F.length(F.replace(line, F.lit('"')))).cast("bigint")
+    marked = (
+        running_total(lines, ["place"], quotes, ["file_id"])
+        .select(*lines.columns, (1 - F.col("weight_before") % 2).alias("starts"))
+        .where((starts == 0) | ~line.isin("", "\r"))
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    records = (
+        running_total(marked, ["place"], starts, ["file_id"])
+        .groupBy("file_id", (F.col("weight_before") + starts - 1).alias("record_number"))
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
     )
+    headers = records.where(F.col("record_number") == 0).select("file_id", _fields(F.col("record")).alias("header"))
+    return attach(records, headers, ["file_id"])
 
 
-def parse_records(deliveries: DataFrame, schema: T.StructType = GRANT_SCHEMA) -> DataFrame:
+def parse_records(records: DataFrame, schema: T.StructType = GRANT_SCHEMA) -> DataFrame:
     """One row per data record: `file_id`, `record_number`, `overlong_record` and the declared columns.
 
     Columns are matched by exact name; absent ones, and those that a short record lacks, are null.
     `overlong_record` is the text of a record with more fields than its header, and null for the others.
     """
-    header = F.col("header")
-    places = F.transform(F.lit(schema.names), lambda name: F.array_position(header, name).cast("int") - 1)
-    records = _records(_files(deliveries).withColumn("places", places)).where(F.col("record_number") > 0)
-    aligned = records.withColumn("fields", F.transform("places", lambda place: F.get("fields", place)))
-    fields = F.col("fields")
-    return aligned.select(
-        "file_id",
-        "record_number",
-        F.when(F.col("overlong"), F.col("record")).alias("overlong_record"),
-        *(typed_field(fields[index], field.dataType).alias(field.name) for index, field in enumerate(schema)),
+    header, fields, aligned = F.col("header"), F.col("fields"), F.col("aligned")
+
+    def field_named(name: Column) -> Column:
+        return F.get(fields, F.array_position(header, name).cast("int") - 1)
+
+    return (
+        records.where(F.col("record_number") > 0)
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("aligned", F.transform(F.lit(schema.names), field_named))
+        .select(
+            "file_id",
+            F.col("record_number").cast("bigint"),
+            F.when(F.size(fields) > F.size(header), F.col("record")).alias("overlong_record"),
+            *(typed_field(aligned[index], field.dataType).alias(field.name) for index, field in enumerate(schema)),
+        )
     )
 
 
@@ -72,15 +94,15 @@ def overlong_records(records: DataFrame) -> DataFrame:
     return records.select("file_id", "record_number", "overlong_record").where(F.col("overlong_record").isNotNull())
 
 
-def column_types(deliveries: DataFrame) -> DataFrame:
+def column_types(records: DataFrame) -> DataFrame:
     """For each header name and inferred type, the number of files and of non-null values.
 
     A name with several rows is one on whose type the files disagree.
     """
-    is_data = (F.col("record_number") > 0) & ~F.col("overlong")
+    is_data = (F.col("record_number") > 0) & (F.size("fields") <= F.size("header"))
     values = (
-        _records(_files(deliveries))
-        .select("file_id", F.when(is_data, F.col("fields")).alias("fields"), "header")
+        records.withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", F.when(is_data, F.col("fields")))
         .select("file_id", "fields", F.posexplode_outer("header").alias("place", "column_name"))
         .where(F.col("place").isNotNull())
         .withColumn("value", field_value(F.get("fields", F.col("place"))))

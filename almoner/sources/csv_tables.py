@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almoner.functions import as_column
+from almoner.functions import ColumnOrName, as_column
 from almoner.functions.fields import field_value, narrowest_type, typed_field
 from almoner.functions.numbers import finite
 from almoner.sources.files import replace_folder
@@ -24,16 +24,14 @@ DIALECT = {
 _INFERRED_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
 
-def write_csv(table: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+def write_csv(table: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()) -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier one.
 
     Nulls, NaN and infinities are empty fields. With `order_by`, the files taken in name order hold the
     rows in rising order, nulls last.
     """
     if order_by:
-        # Rows that tie on the sort keys would all go to one task; a row number lets Spark cut between them.
-        keys = [as_column(name).asc_nulls_last() for name in order_by]
-        table = table.withColumn("_row", F.monotonically_increasing_id()).orderBy(*keys, "_row").drop("_row")
+        table = table.orderBy(*(as_column(key).asc_nulls_last() for key in order_by))
     rendered = {}
     for field in table.schema:
         if isinstance(field.dataType, T.DoubleType | T.FloatType):

@@ -13,7 +13,7 @@ from functools import partial
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -28,7 +28,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_deliveries(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The files with the extension in a folder and its subfolders."""
+    """The files with the extension in a folder and its subfolders. A filter on `length` skips files unread."""
     return _load(spark.read, folder, extension)
 
 
@@ -38,17 +38,38 @@ def watch_deliveries(spark: SparkSession, folder: str, extension: str, files_per
     return _load(spark.readStream.options(**limit), folder, extension)
 
 
+def read_delivered_lines(spark: SparkSession, folder: str, extension: str, longer_than: int) -> DataFrame:
+    """Each `line` of the large files, which Spark splits over tasks, with a `place` that sorts it in its file."""
+    lines = spark.read.options(**_listing(extension)).text(folder, lineSep="\n")
+    return lines.where(F.col("_metadata.file_size") > longer_than).select(
+        _file_id(F.col("_metadata.file_path")).alias("file_id"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("line"),
+    )
+
+
+def _listing(extension: str) -> dict[str, object]:
+    return {"pathGlobFilter": f"*.{{{extension},{extension.upper()}}}", "recursiveFileLookup": True}
+
+
+def _name_part(path: Column, group: int) -> Column:
+    return F.nullif(F.regexp_extract(F.substring_index(path, "/", -1), _NAME_PATTERN, group), F.lit(""))
+
+
+def _file_id(path: Column) -> Column:
+    return F.coalesce(_name_part(path, 1).try_cast("bigint"), F.xxhash64(path))
+
+
 def _load(reader: DataFrameReader | DataStreamReader, folder: str, extension: str) -> DataFrame:
-    options = {"pathGlobFilter": f"*.{{{extension},{extension.upper()}}}", "recursiveFileLookup": True}
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(folder)
-    name = F.substring_index("path", "/", -1)
-    file_id, time, empty = (F.nullif(F.regexp_extract(name, _NAME_PATTERN, group), F.lit("")) for group in (1, 2, 3))
-    received = F.to_timestamp_ntz(time, F.lit(_TIME_FORMAT))
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**_listing(extension)).load(folder)
+    path = F.col("path")
+    received = F.to_timestamp_ntz(_name_part(path, 2), F.lit(_TIME_FORMAT))
     return files.select(
-        F.coalesce(file_id.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
-        name.alias("file_name"),
+        _file_id(path).alias("file_id"),
+        F.substring_index(path, "/", -1).alias("file_name"),
         F.coalesce(received, F.col("modificationTime").cast("timestamp_ntz")).alias("received_at"),
-        F.when(empty.isNull(), F.col("content")).otherwise(F.lit(b"")).alias("content"),
+        F.when(_name_part(path, 3).isNull(), F.col("content")).otherwise(F.lit(b"")).alias("content"),
+        "length",
     )
 
 

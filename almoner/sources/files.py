@@ -29,12 +29,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files at or under the path."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is not there, and return its full URI."""
     file_system, location = _locate(spark, path)
@@ -63,7 +57,8 @@ class OwnFolder:
 
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside it."""
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location) if entry.isDirectory()]
+        entries = self._file_system.listStatus(self._location)
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def remove(self) -> None:
         """Remove the folder now."""

@@ -73,7 +73,9 @@ class Lookups:
     def publish(self, folder: str) -> "Lookups":
         """Check the lookups and store them without exact repeats, in the form that `read` expects."""
         self.check()
-        writes = (partial(write_parquet, table.distinct(), f"{folder}/{name}.parquet") for name, table in self.tables.items())
+        writes = (
+            partial(write_parquet, table.distinct(), f"{folder}/{name}.parquet") for name, table in self.tables.items()
+        )
         return Lookups(*run_together(self.goal_names.sparkSession, *writes))
 
     def summary(self) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.functions import ColumnOrName
 from almoner.sources.csv_tables import read_csv_text, write_csv
 from almoner.sources.files import write_parquet
 from almoner.sources.scratch import output_folder
@@ -53,7 +54,7 @@ class Workspace:
         self._on_step(f"stored {name}")
         return table.read()
 
-    def export(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
+    def export(self, name: str, rows: DataFrame, order_by: Sequence[ColumnOrName] = ()) -> None:
         """Replace a CSV table."""
         write_csv(rows, self.path(name), order_by)
         self._on_step(f"exported {name}")

@@ -1,5 +1,9 @@
 """Jobs on a stream of raw grants."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +14,7 @@ from almoner.functions.text import label
 from almoner.operators.adequacy import cell_funding, score_cells
 from almoner.operators.cleaning import clean_grants, drop_columns
 from almoner.operators.enrichment import enrich_grants, map_country_iso3
+from almoner.operators.profiles import category_list
 from almoner.operators.tagging import GoalMaps, assign_goals, explode_goals, goal_long, tag_grants
 from almoner.operators.totals import add_up, as_doubles, funding_totals
 from almoner.reports.goals import yearly_goal_funding
@@ -63,18 +68,15 @@ def track_monthly_intake(
     of reporting are set aside.
     """
     reported = F.col("reported_at")
-    first_sendings = (
-        grants.where(reported.isNotNull())
-        .select(
-            fingerprint(grants.schema).alias("fingerprint"),
-            F.trunc(reported.cast("date"), "month").alias("month_start"),
-            label(MACRO_REGION).alias(MACRO_REGION),
-            finite(AMOUNT).alias(AMOUNT),
-        )
-        .dropDuplicates(["fingerprint"])
+    sendings = grants.where(reported.isNotNull()).select(
+        fingerprint(grants.schema).alias("fingerprint"),
+        F.trunc(reported.cast("date"), "month").alias("month_start"),
+        label(MACRO_REGION).alias(MACRO_REGION),
+        finite(AMOUNT).alias(AMOUNT),
     )
     keys = ("month_start", MACRO_REGION)
-    totals = as_doubles(funding_totals(first_sendings, *keys)).select(*keys, "grant_count", "funding")
+    totals = funding_totals(_first_sendings(sendings, "fingerprint"), *keys)
+    totals = as_doubles(totals).select(*keys, "grant_count", "funding")
     partitions = state_partitions or workspace.spark.sparkContext.defaultParallelism
     undated = grants.where(reported.isNull()).withColumn("reason", F.lit("no_reported_at"))
     settings = _LARGE_STATE | {"spark.sql.shuffle.partitions": str(partitions)}
@@ -100,7 +102,7 @@ def track_adequacy_index(grants: DataFrame, workspace: Workspace, country_codes:
         if number > cells.notes().get("batch", -1):
             added = cell_funding(batch).persist()
             try:
-                years = [row[0] for row in added.select(YEAR).distinct().collect()]
+                years = category_list(added, YEAR)
                 merged = add_up(cells.read(years).unionByName(added).groupBy(YEAR, COUNTRY, ISO3, SECTOR))
                 cells.replace_parts(merged, YEAR, years, batch=number, years=years)
             finally:
@@ -111,6 +113,16 @@ def track_adequacy_index(grants: DataFrame, workspace: Workspace, country_codes:
     return [start(prepared.writeStream.foreachBatch(add_batch), workspace, LIVE_INDEX)]
 
 
+def _first_sendings(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key. Spark shuffles a stream before it drops repeats, so tasks first drop those they hold."""
+
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(drop_nearby_repeats, rows.schema).dropDuplicates([key])
+
+
 def _keep_current(totals: DataFrame, workspace: Workspace, name: str, settings: dict[str, str]) -> StreamingQuery:
     """Replace a small stored table by the whole of a streaming aggregate after every batch."""
     table = workspace.table(name)

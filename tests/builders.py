@@ -45,7 +45,11 @@ LOOKUPS = {
         ("North, regional", None),
         ("Disputed Isles", None),
     ],
-    "timeline_events": [(2001, "Long ago", "Treaty"), (2021, "Flood", "Weather"), (2021, 'Big "Drought", II', "Weather")],
+    "timeline_events": [
+        (2001, "Long ago", "Treaty"),
+        (2021, "Flood", "Weather"),
+        (2021, 'Big "Drought", II', "Weather"),
+    ],
 }
 
 # New York skips this hour.
@@ -55,22 +59,54 @@ _ODD_VALUES = {
     "year": ["2020", "2021", "2021", "2022", "2023", "2023", "2021.0", " 2022\xa0", "2.019e3", "2020-2023"]
     + [" 2020-2023\n", "2020–2023", "FY2021", "", "3e9", "2147483647", None],
     "organization_name": ["Big Fund"] * 5
-    + ["big  FUND", "Big Fnd", "Fundación Sol", " FUNDACIÓN LUNA ", "Fundacion Mar", "Zeta", "😀 Trust", "￮ Trust"]
+    + ["big  FUND", "Big Fnd", "Fundación Sol", "\u2003FUNDACIÓN LUNA ", "Fundacion Mar", "Zeta", "😀 Trust", "￮ Trust"]
     + ["nan", " ", "NA", None],
     "donor_country": ["Ardia", "Borea", " Borea\t", "nan", None],
     "region_macro": ["Kessamar", "Thalune", " Veldara\n", "", None],
     "region": ["Upper", "Lower", " nan ", None],
     "country": ["Ardia", "Borea", "Corva", "Dünmark"] * 3
-    + ["D?nmark", "Dünmark", " Ardia\x85", "ardia", "Atlantis", "Globalia", "North, regional", "Disputed Isles"]
+    + ["D?nmark", "Du\u0308nmark", " Ardia\x85", "ardia", "Atlantis", "Globalia", "North, regional", "Disputed Isles"]
     + ["Ardia; Borea", "Ardia;Ardia ; ", "Corva;Atlantis;D?nmark;Dünmark", ";", "", None],
     "sector": ["110", "120", "430.0", " 720 ", "998", "555", "110;120", "1e30", "x", None],
-    "sector_description": ["Clinics and Care", "Clinics and Care", "Schooling", " Schooling ", "SCHOOLING", "Water", None],
-    "subsector": ["11250", "11250.9", "12262", "1.302e4", "99810", "40000", "55555", "-0.5", "9223372036854775808", None],
-    "subsector_description": ["Clinics", "Books", "Wells　", "nan", None],
+    "sector_description": [
+        "Clinics and Care",
+        "Clinics and Care",
+        "Schooling",
+        " Schooling ",
+        "SCHOOLING",
+        "Water",
+        None,
+    ],
+    "subsector": [
+        "11250",
+        "11250.9",
+        "12262",
+        "1.302e4",
+        "99810",
+        "40000",
+        "55555",
+        "-0.5",
+        "9223372036854775808",
+        None,
+    ],
+    "subsector_description": ["Clinics", "Books", "Wells\u3000", "nan", None],
     "sdg_focus": ["4.2;13.1;6.4", "3.1; 3.9;;", "0.9;18;17.19;-1", "3.a;3.d;5;3.a", "3.1,5.6", "1e1;.5;5.", "３;17.f"]
     + ["inf;nan;1e999", "3;5;10;1", "3.3;5.1", "  ", "", None, None, None],
     AMOUNT: [0.1, 0.2, 0.25, 0.25, 0.3, 0.5, 1.5, 2.0, 0.0, -0.0, -0.3, 1e-6, 12345.678901, math.nan, math.inf, None],
-    "usd_commitment_defl": ["0.25", " 1.5\xa0", "1500e-6", "+.5", "2.", "-1", "0,25", "pending", "3d", "0x1p3", "NaN", None],
+    "usd_commitment_defl": [
+        "0.25",
+        " 1.5\xa0",
+        "1500e-6",
+        "+.5",
+        "2.",
+        "-1",
+        "0,25",
+        "pending",
+        "3d",
+        "0x1p3",
+        "NaN",
+        None,
+    ],
     "expected_duration": ["2020-2025", " 2019\xa0– 2022 ", "2021-2021", "2024-2021", "2021-20245 x", "4 YEARS", "1year"]
     + ["2021", "2021-24", "1.5 years", "99999999999 years", "about 3 years", "2021\n", None],
     "type_of_flow": ["Abroad", "abroad ", None],
@@ -122,7 +158,9 @@ def odd_grants(count: int, seed: int) -> list[dict]:
     """Random combinations of edge cases, with repeated and null ids."""
     choose = random.Random(seed).choice
     ids = [None, *range(count)]
-    return [{"row_id": choose(ids)} | {name: choose(values) for name, values in _ODD_VALUES.items()} for _ in range(count)]
+    return [
+        {"row_id": choose(ids)} | {name: choose(values) for name, values in _ODD_VALUES.items()} for _ in range(count)
+    ]
 
 
 def odd_revisions(count: int, seed: int) -> list[dict]:
@@ -132,7 +170,12 @@ def odd_revisions(count: int, seed: int) -> list[dict]:
     times = [SKIPPED_HOUR + timedelta(microseconds=step) for step in range(3)]
     ids = [None, -1, -2, *range(count // 3)]
     revisions = [
-        row | {"revision_id": number, "change_type": choose(changes), "revised_at": choose(times), "row_id": choose(ids)}
+        row | {
+            "revision_id": number,
+            "change_type": choose(changes),
+            "revised_at": choose(times),
+            "row_id": choose(ids),
+        }
         for number, row in enumerate(odd_grants(count, seed))
     ]
     return revisions + revisions[:5]
@@ -146,10 +189,22 @@ def odd_tables() -> dict[str, list]:
     lacking = workbook({GRANT_SHEET.sheet: [["country", "sdg_focus"], ["Ardia", 3]]})
     texts = [csv_text(sheet) for sheet in sheets]
     return {
-        "grants_raw": [*grants, *grants[:40], *grants[:3], grants[0] | {"reported_at": SKIPPED_HOUR}, one_microsecond_later, {}, {}],
+        "grants_raw": [
+            *grants,
+            *grants[:40],
+            *grants[:3],
+            grants[0] | {"reported_at": SKIPPED_HOUR},
+            one_microsecond_later,
+            {},
+            {},
+        ],
         "grant_revisions": odd_revisions(90, seed=5),
-        "grant_workbooks": deliveries([*books, books[0], books[0], books[1][:-40], b"", workbook({"Notes": []}), lacking]),
-        "grant_csv_files": deliveries([*texts, texts[0], "", "year\n", "﻿year,checked\r\n2021,TRUE\r\n\r\n1,2,3\r\n7"]),
+        "grant_workbooks": deliveries(
+            [*books, books[0], books[0], books[1][:-40], b"", workbook({"Notes": []}), lacking]
+        ),
+        "grant_csv_files": deliveries(
+            [*texts, texts[0], "", "year\n", "\ufeffyear,checked\r\n2021,TRUE\r\n\r\n1,2,3\r\n7"]
+        ),
     }
 
 
@@ -195,7 +250,9 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]]) -> bytes:
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{at}" Type="{kinds}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{at}" Type="{kinds}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     names = [f"worksheets/sheet{len(sheets) - at}.xml" for at in range(len(sheets))]

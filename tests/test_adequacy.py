@@ -73,7 +73,9 @@ def test_a_year_that_adds_up_to_zero_has_no_scores(spark):
 def test_scores_depend_on_neither_currency_unit_nor_partitioning(sample):
     grants = sample.cleaned(codes=True)
     rescaled = grants.withColumn(AMOUNT, F.col(AMOUNT) * 1024).repartition(7)
-    assert_same_rows(*(adequacy_index(table).select(*CELL, "fai_score", "burden_score") for table in (grants, rescaled)))
+    assert_same_rows(
+        *(adequacy_index(table).select(*CELL, "fai_score", "burden_score") for table in (grants, rescaled))
+    )
 
 
 def test_allocation_spends_the_budget_and_leaves_no_cell_below_the_floor(grants):
@@ -115,5 +117,7 @@ def test_intervals_agree_with_resampling_every_grant(sample):
 
 def test_intervals_are_repeatable_to_the_last_bit(odd):
     grants = odd.cleaned(codes=True)
-    first, second = (sorted(estimates.adequacy_uncertainty(table).collect()) for table in (grants, grants.repartition(5)))
+    first, second = (
+        sorted(estimates.adequacy_uncertainty(table).collect()) for table in (grants, grants.repartition(5))
+    )
     assert first == second

@@ -20,7 +20,8 @@ from almoner.functions.fields import NULL_WORDS
 from almoner.plans.landing import land_csv_files
 from almoner.queries import files
 from almoner.schema import AMOUNT, GRANT_COLUMNS
-from almoner.sources.csv_deliveries import accepted_records, parse_records
+from almoner.session import temporary_settings
+from almoner.sources.csv_deliveries import accepted_records, parse_records, records_of_files
 from almoner.sources.csv_tables import read_csv, write_csv
 from tests.builders import csv_text, deliveries, frame, read_rows
 from tests.comparing import assert_same_rows
@@ -31,7 +32,8 @@ AWKWARD_CHARACTERS = 'a"\\,\n\r \x00#\ufeff'
 
 def records_of(content):
     """The header and the fitting records of a file, as mappings without their null fields."""
-    header, *records = [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row] or [[]]
+    rows = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+    header, *records = [row for row in rows if row] or [[]]
     fitting = [zip(header, record) for record in records if len(record) <= len(header)]
     return header, [{name: text for name, text in record if text not in ("", *NULL_WORDS)} for record in fitting]
 
@@ -43,12 +45,16 @@ def typed(record):
         "reported_at": (r"[\d-]{10} [\d:.]{8,}", datetime.fromisoformat),
     }
     values = {name: record.get(name, "").strip() for name in readers}
-    return record | {name: read(values[name]) if re.fullmatch(form, values[name]) else None for name, (form, read) in readers.items()}
+    return record | {
+        name: read(values[name]) if re.fullmatch(form, values[name]) else None for name, (form, read) in readers.items()
+    }
 
 
 def written_records(folder):
     """The header and records of each file of an export, in name order."""
-    return [list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in sorted(folder.glob("*.csv"))]
+    return [
+        list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in sorted(folder.glob("*.csv"))
+    ]
 
 
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])
@@ -67,7 +73,12 @@ def test_deliveries_are_read_as_python_reads_them(request, spark, tables):
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])
 def test_inferred_types_equal_a_direct_count(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    forms = {"empty": "(?!)", "bigint": r"\s*[+-]?[0-9]{1,18}\s*", "double": rf"\s*{NUMBER}\s*", "boolean": "(?i)true|false"}
+    forms = {
+        "empty": "(?!)",
+        "bigint": r"\s*[+-]?[0-9]{1,18}\s*",
+        "double": rf"\s*{NUMBER}\s*",
+        "boolean": "(?i)true|false",
+    }
     file_counts, value_counts = Counter(), Counter()
     for file in read_rows(folder, "grant_csv_files"):
         header, records = records_of(file["content"])
@@ -94,9 +105,12 @@ def test_inferred_types_equal_a_direct_count(request, spark, tables):
     )
 )
 def test_any_well_formed_file_is_read_faithfully(spark, tables):
-    texts = [csv_text([header, *rows], lineterminator=ending, quoting=quoting) for rows, header, ending, quoting in tables]
+    texts = [
+        csv_text([header, *rows], lineterminator=ending, quoting=quoting) for rows, header, ending, quoting in tables
+    ]
     schema = T.StructType.fromDDL("x string, y string, absent string")
-    actual = accepted_records(parse_records(frame(spark, "grant_csv_files", deliveries(texts)), schema)).toArrow()
+    records = records_of_files(frame(spark, "grant_csv_files", deliveries(texts)))
+    actual = accepted_records(parse_records(records, schema)).toArrow()
     rows = [record | {"file_id": number} for number, text in enumerate(texts, 1) for record in records_of(text)[1]]
     assert_same_rows(actual, pa.Table.from_pylist(rows, actual.schema))
 
@@ -104,7 +118,20 @@ def test_any_well_formed_file_is_read_faithfully(spark, tables):
 def test_a_huge_field_full_of_quotes_is_read_whole(spark):
     text = 'a "b",\n' * 200_000
     delivered = frame(spark, "grant_csv_files", deliveries([csv_text([["project_title"], [text]])]))
-    assert accepted_records(parse_records(delivered)).first().project_title == text
+    assert accepted_records(parse_records(records_of_files(delivered))).first().project_title == text
+
+
+def test_files_split_over_many_tasks_give_the_same_rows(spark, odd, workspace, many_tasks):
+    def land(**limit):
+        landed = land_csv_files(workspace, folder, **limit)
+        return landed.toArrow(), spark.read.parquet(workspace.path("quarantine", "csv_records")).toArrow()
+
+    folder = odd.csv_folder()
+    whole = land()
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        split = land(whole_file_bytes=10)
+    for tables in zip(split, whole, strict=True):
+        assert_same_rows(*tables)
 
 
 def test_overlong_records_are_set_aside(spark, workspace, tmp_path):
@@ -115,7 +142,9 @@ def test_overlong_records_are_set_aside(spark, workspace, tmp_path):
     landed = land_csv_files(workspace, str(inbox)).collect()
     refused = spark.read.parquet(workspace.path("quarantine", "csv_records")).collect()
     assert sorted((row.year, row.country) for row in landed) == [("2021", "Ardia"), ("2023", '5" pipe')]
-    assert [(row.file_id, row.record_number, row.overlong_record) for row in refused] == [(landed[0].file_id, 2, "2022,Borea,")]
+    assert [(row.file_id, row.record_number, row.overlong_record) for row in refused] == [
+        (landed[0].file_id, 2, "2022,Borea,")
+    ]
 
 
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])

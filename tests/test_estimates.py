@@ -39,7 +39,8 @@ def test_reach_of_large_groups_is_close_bounded_and_blind_to_repeats(spark):
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])
 def test_grant_size_quantiles_are_amounts_of_nearly_the_right_rank(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    groups = expected(folder, "cleaned_grants", f"{YEAR}, {SECTOR}, {AMOUNT}").to_pandas().dropna().groupby([YEAR, SECTOR])
+    rows = expected(folder, "cleaned_grants", f"{YEAR}, {SECTOR}, {AMOUNT}").to_pandas()
+    groups = rows.dropna().groupby([YEAR, SECTOR])
     found = overview.approx_grant_size_quantiles(spark, folder).collect()
     assert len(found) == groups.ngroups
     for year, sector, count, *quantiles in found:

@@ -108,7 +108,11 @@ def test_money_adds_up_exactly(spark):
 def test_fields_are_typed_or_null(check):
     check(lambda text: typed_field(text, T.StringType()), dict.fromkeys(["", *NULL_WORDS]) | {" NA": " NA", "na": "na"})
     check(lambda text: typed_field(text, T.LongType()), {" -7 ": -7, "9007199254740993": 2**53 + 1, "1e30": None})
-    times = {"2021-03-14 02:30:00.5": datetime(2021, 3, 14, 2, 30, 0, 500000), "2021-02-30 00:00:00": None, "2021": None}
+    times = {
+        "2021-03-14 02:30:00.5": datetime(2021, 3, 14, 2, 30, 0, 500000),
+        "2021-02-30 00:00:00": None,
+        "2021": None,
+    }
     check(lambda text: typed_field(text, T.TimestampNTZType()), times)
 
 
@@ -120,7 +124,9 @@ def test_narrowest_type(spark):
         "boolean": ["TRUE", "false"],
         "string": ["true", "1"],
     }
-    values = spark.createDataFrame([(kind, v) for kind, texts in columns.items() for v in texts], "kind string, v string")
+    values = spark.createDataFrame(
+        [(kind, v) for kind, texts in columns.items() for v in texts], "kind string, v string"
+    )
     assert all(kind == found for kind, found in values.groupBy("kind").agg(narrowest_type(F.col("v"))).collect())
 
 

@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,7 +35,10 @@ def test_goal_model_beats_the_hand_made_maps(spark, sample_folder, workspace):
     tested = found[found.split == "test"]
     by_model = list(zip(tested.declared_goals.str.split(";"), tested.predicted_goals.str.split(";")))
 
-    assert found.split.value_counts().to_dict() == {"test": len(by_map), "unlabelled": sum(not row["declared"] for row in grants)}
+    assert found.split.value_counts().to_dict() == {
+        "test": len(by_map),
+        "unlabelled": sum(not row["declared"] for row in grants),
+    }
     assert found.predicted_goals.str.fullmatch(r"\d+(;\d+)*").all()
     assert f1_score(by_model) > f1_score(by_map)
     assert report(workspace, "goal_model") == pytest.approx((len(by_map), f1_score(by_model), f1_score(by_map)))
@@ -80,7 +82,9 @@ def test_delivery_model_ranks_short_payments_first(spark, sample_folder, workspa
 @pytest.mark.parametrize("first_year", ["2022", "2023"], ids=["one training row", "no training row"])
 def test_models_answer_with_little_or_nothing_to_learn_from(spark, odd, workspace, first_year):
     columns = ["year", "sdg_focus", SECTOR, "nutrition", AMOUNT, "usd_commitment_defl"]
-    grants = prepared(spark, columns, [(first_year, "1.1", "Water", "0", 1.0, "2"), ("2023", "5.1", "Care", "1", 1.0, "1")])
+    grants = prepared(
+        spark, columns, [(first_year, "1.1", "Water", "0", 1.0, "2"), ("2023", "5.1", "Care", "1", 1.0, "1")]
+    )
     sectors = {row.predicted_sector for row in labels.predict_sector(grants, workspace).collect()}
     assert sectors == ({"Water"} if first_year == "2022" else {None})
     assert all(row.predicted_goals for row in labels.predict_goals(grants, odd.goal_maps(), workspace).collect())
@@ -90,8 +94,8 @@ def test_models_answer_with_little_or_nothing_to_learn_from(spark, odd, workspac
 
 
 def test_segments_are_tight_and_their_means_are_stored(spark, sample_folder, workspace):
-    grants = expected(sample_folder, "cleaned_grants", f"{DONOR}, {SECTOR}, {AMOUNT}").to_pandas().query(f"{AMOUNT} > 0")
-    paid = grants.pivot_table(AMOUNT, DONOR, SECTOR, "sum", fill_value=0)
+    grants = expected(sample_folder, "cleaned_grants", f"{DONOR}, {SECTOR}, {AMOUNT}").to_pandas()
+    paid = grants.query(f"{AMOUNT} > 0").pivot_table(AMOUNT, DONOR, SECTOR, "sum", fill_value=0)
     profiles = paid.div(paid.sum(axis=1), axis=0)
     found = models.donor_segments(spark, sample_folder, workspace.folder).toPandas().set_index(DONOR).sort_index()
     means = profiles.groupby(found.segment).mean()
@@ -134,7 +138,8 @@ def test_recommendations_are_new_countries_and_beat_chance(spark, sample_folder,
 def test_forecasts_beat_repeating_the_year_before(spark, sample_folder, workspace):
     grants = expected(sample_folder, "coded_grants", f"{ISO3}, {SECTOR}, {YEAR}, {AMOUNT}").to_pandas()
     yearly = grants.groupby([ISO3, SECTOR, YEAR])[AMOUNT].sum().unstack()
-    found = models.forecast_funding(spark, sample_folder, workspace.folder).toPandas().set_index([ISO3, SECTOR]).sort_index()
+    found = models.forecast_funding(spark, sample_folder, workspace.folder).toPandas()
+    found = found.set_index([ISO3, SECTOR]).sort_index()
     for target in (2023, 2024):
         known = yearly[yearly.loc[:, yearly.columns < target].notna().any(axis=1)].fillna(0)
         rows = found[found.target_year == target]
@@ -143,7 +148,9 @@ def test_forecasts_beat_repeating_the_year_before(spark, sample_folder, workspac
         np.testing.assert_allclose(rows.actual_funding, known[2023] if target == 2023 else np.nan, atol=1e-9)
 
     tested = found[found.target_year == 2023]
-    error, naive_error = ((tested[guess] - tested.actual_funding).abs().mean() for guess in ("forecast", "previous_funding"))
+    error, naive_error = (
+        (tested[guess] - tested.actual_funding).abs().mean() for guess in ("forecast", "previous_funding")
+    )
     assert (found.forecast >= 0).all()
     assert error <= 0.97 * naive_error
     assert 0.5 <= tested.forecast.sum() / tested.actual_funding.sum() <= 2

@@ -29,7 +29,9 @@ def solved_ranks(links):
     nodes = sorted({*links.source, *links.target})
     weights = links.pivot_table("weight", "source", "target", "sum").reindex(index=nodes, columns=nodes).fillna(0)
     steps = weights.div(weights.sum(axis=1), axis=0).fillna(1 / len(nodes)).to_numpy()
-    return pd.Series(np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps.T, np.full(len(nodes), 0.15 / len(nodes))), nodes)
+    return pd.Series(
+        np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps.T, np.full(len(nodes), 0.15 / len(nodes))), nodes
+    )
 
 
 def grants_of(data):
@@ -99,7 +101,9 @@ def assert_near_best(found, weights, count, quality):
     cosines = (unit @ unit.T).mask(np.eye(len(unit), dtype=bool), 0)
     item, peer = found.columns[:2]
     assert (found.similarity > 0).all() and not found.duplicated([item, peer]).any()
-    np.testing.assert_allclose(found.similarity, [cosines.at[pair] for pair in zip(found[item], found[peer])], rtol=1e-9)
+    np.testing.assert_allclose(
+        found.similarity, [cosines.at[pair] for pair in zip(found[item], found[peer])], rtol=1e-9
+    )
     for _, peers in found.sort_values("position").groupby(item):
         assert list(peers.position) == list(range(1, len(peers) + 1)) and len(peers) <= count
         assert peers.similarity.is_monotonic_decreasing
@@ -116,4 +120,6 @@ def test_similar_donors(request, tables):
 def test_the_search_widens_until_it_is_good_enough(spark):
     weights = pd.DataFrame(np.random.default_rng(0).uniform(0.1, 1, (100, 12)))
     entries = weights.stack().reset_index().set_axis(["item", "feature", "weight"], axis=1)
-    assert_near_best(nearest_neighbours(spark.createDataFrame(entries), 2, quality=0.9999).toPandas(), weights, 2, 0.9999)
+    assert_near_best(
+        nearest_neighbours(spark.createDataFrame(entries), 2, quality=0.9999).toPandas(), weights, 2, 0.9999
+    )

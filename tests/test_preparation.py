@@ -55,11 +55,22 @@ def test_unpivoting_indicators_equals_exploding_goals(odd):
 
 def test_only_an_indicator_of_exactly_one_counts(spark):
     wide = spark.createDataFrame([(7, 1, 2, None, 1)], "id int, goal_1 int, goal_2 int, goal_3 int, goal_12 int")
-    assert [tuple(row) for row in tagging.unpivot_indicators(wide, ["id"], wide.columns[1:]).collect()] == [(7, 1), (7, 12)]
+    assert [tuple(row) for row in tagging.unpivot_indicators(wide, ["id"], wide.columns[1:]).collect()] == [
+        (7, 1),
+        (7, 12),
+    ]
 
 
 def test_thematic_score_counts_only_screened_markers(spark):
-    cases = {(): None, (0,): 0.0, (2, 2): 1.0, (1, 0, 0): 0.1667, (2, 1, 0, 0, 1, 0, 1): 0.3571, (3,): 1.5, ("yes",): None}
+    cases = {
+        (): None,
+        (0,): 0.0,
+        (2, 2): 1.0,
+        (1, 0, 0): 0.1667,
+        (2, 1, 0, 0, 1, 0, 1): 0.3571,
+        (3,): 1.5,
+        ("yes",): None,
+    }
     grants = frame(spark, "grants_raw", [dict(zip(MARKERS, map(str, markers))) for markers in cases])
     assert [row.thematic_score for row in enrichment.thematic_score(grants).collect()] == list(cases.values())
 
@@ -71,7 +82,14 @@ def test_absent_marker_columns_are_not_screened(spark):
 
 
 def test_country_codes_match_exactly_and_never_multiply_rows(spark):
-    codes = {" Dünmark": "DUN", "D?nmark": "DUN", "ardia": None, "North, regional": None, "Ardia; Borea": None, None: None}
+    codes = {
+        " Dünmark": "DUN",
+        "D?nmark": "DUN",
+        "ardia": None,
+        "North, regional": None,
+        "Ardia; Borea": None,
+        None: None,
+    }
     coded = prepared(spark, ["row_id", "country"], enumerate(codes)).orderBy("row_id")
     assert [row.country_iso3 for row in coded.collect()] == list(codes.values())
 
@@ -82,7 +100,9 @@ def test_enriching_twice_changes_nothing(odd):
 
 
 def test_a_null_passes_only_unset_filters(spark):
-    grants = prepared(spark, ["row_id", "year", "organization_name"], [(1, "2021", " A "), (2, None, "A"), (3, "2021", None)])
+    grants = prepared(
+        spark, ["row_id", "year", "organization_name"], [(1, "2021", " A "), (2, None, "A"), (3, "2021", None)]
+    )
 
     def passing(**filters):
         return sorted(row.row_id for row in cleaning.filter_grants(grants, **filters).collect())

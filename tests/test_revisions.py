@@ -9,11 +9,21 @@ import pytest
 from almoner.plans import revisions
 from almoner.plans.revisions import GrantStore
 from almoner.queries import stages
+from almoner.queries.adequacy import revision_impact
 from almoner.schema import AMOUNT, COUNTRY, SECTOR, YEAR
 from tests.builders import frame, read_rows, write_tables
 from tests.comparing import assert_same_rows, expected
 
 
+def bands(index):
+    names = ("under_served", "between", "over_served")
+    return {
+        (row[YEAR], row[COUNTRY], row[SECTOR]): names[(score > 0.5) + (score > 1)]
+        for row in index.to_pylist()
+        if (score := row["fai_score"]) is not None
+    }
+
+
 def test_any_split_order_and_repetition_of_the_log_gives_the_same_table(spark, odd, workspace):
     log = read_rows(odd.folder, "grant_revisions") * 2
     random.Random(0).shuffle(log)
@@ -41,11 +51,16 @@ def test_invalid_revisions_are_set_aside_with_the_reason(spark, odd_folder, work
 
 
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])
-def test_a_refreshed_index_equals_that_of_the_merged_grants(request, spark, tmp_path, tables):
+def test_refresh_and_impact_agree_with_the_index_of_the_merged_grants(request, spark, tmp_path, tables):
     folder = request.getfixturevalue(tables)
     merged = expected(folder, "merge_revisions").to_pylist()
     rebuilt = write_tables(tmp_path, grants_raw=merged, country_codes=read_rows(folder, "country_codes"))
-    assert_same_rows(stages.refresh_revised_years(spark, folder).drop("refreshed"), expected(rebuilt, "build_adequacy_index"))
+    before, after = (expected(tables, "build_adequacy_index") for tables in (folder, rebuilt))
+    assert_same_rows(stages.refresh_revised_years(spark, folder).drop("refreshed"), after)
+
+    old, new = bands(before), bands(after)
+    changed = {cell: (old.get(cell), new.get(cell)) for cell in old | new if old.get(cell) != new.get(cell)}
+    assert {row[:3]: (row.band_before, row.band_after) for row in revision_impact(spark, folder).collect()} == changed
 
 
 def test_only_touched_years_are_rewritten(spark, workspace):
@@ -67,5 +82,9 @@ def test_only_touched_years_are_rewritten(spark, workspace):
     untouched = table.read([2018]).inputFiles()
     for _ in range(2):
         index = revisions.refresh_revised_years(workspace, raw, frame(spark, "grant_revisions", log), codes)
-        assert sorted(map(tuple, index.select(YEAR, "refreshed").collect())) == [(2018, False), (2021, True), (2022, True)]
+        assert sorted(map(tuple, index.select(YEAR, "refreshed").collect())) == [
+            (2018, False),
+            (2021, True),
+            (2022, True),
+        ]
     assert table.read([2018]).inputFiles() == untouched

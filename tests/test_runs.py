@@ -30,7 +30,12 @@ def stopping_at(workspace, wanted):
 
 
 def test_stored_tables_equal_those_of_the_single_stages(finished, odd_folder):
-    tables = {"tagged": "tag_grants", "main": "enrich_main_table", "goal_long": "build_goal_long", "adequacy": "build_adequacy_index"}
+    tables = {
+        "tagged": "tag_grants",
+        "main": "enrich_main_table",
+        "goal_long": "build_goal_long",
+        "adequacy": "build_adequacy_index",
+    }
     assert full_run.is_complete(finished)
     for table, query in tables.items():
         assert_same_rows(finished.table(table).read(), expected(odd_folder, query))
@@ -48,8 +53,16 @@ def test_exports_are_in_their_stated_order(finished):
 
 @pytest.mark.parametrize(
     "name",
-    ["assignment_summary", "duration_histogram", "period_summary", "label_cardinality", "thematic_summary", "gap_summary"]
-    + ["index_eligibility", "adequacy_summary"],
+    [
+        "assignment_summary",
+        "duration_histogram",
+        "period_summary",
+        "label_cardinality",
+        "thematic_summary",
+        "gap_summary",
+        "index_eligibility",
+        "adequacy_summary",
+    ],
 )
 def test_reports_are_saved_beside_the_tables(spark, finished, odd_folder, name):
     wanted = spark.createDataFrame(expected(odd_folder, name))
@@ -57,12 +70,14 @@ def test_reports_are_saved_beside_the_tables(spark, finished, odd_folder, name):
 
 
 def test_the_long_table_report_lists_every_goal(spark, finished, odd_folder):
-    wanted = expected(odd_folder, "goal_distribution", "sdg_goal::BIGINT AS sdg_goal, sdg_goal_name, grant_count AS row_count")
+    wanted = expected(
+        odd_folder, "goal_distribution", "sdg_goal::BIGINT AS sdg_goal, sdg_goal_name, grant_count AS row_count"
+    )
     assert_same_rows(read_csv(spark, finished.path("reports", "long_goal_counts")), wanted)
 
 
 def test_enriching_again_changes_nothing_and_warns_of_unlisted_countries(finished, odd, caplog):
-    again = stages.enrich(finished, odd.lookup("country_codes"), odd.lookup("timeline_events"))
+    again = stages.enrich(finished, odd.lookup("country_codes"), odd.lookup("timeline_events")).publish()
     assert_same_rows(again, expected(odd.folder, "enrich_main_table"))
     assert "Atlantis" in caplog.text
 
@@ -85,7 +100,9 @@ def test_a_run_is_not_resumed_on_other_input(finished, odd, sample):
 
 
 def test_bad_input_is_refused_before_anything_is_written(spark, odd, workspace):
-    conflicting = dataclasses.replace(odd.lookups(), sector_goals=frame(spark, "sector_goals", [(110, [4]), (110, [5])]))
+    conflicting = dataclasses.replace(
+        odd.lookups(), sector_goals=frame(spark, "sector_goals", [(110, [4]), (110, [5])])
+    )
     with pytest.raises(InputError, match="sector_description"):
         full_run.run_stages(workspace, odd.raw().drop("sector_description"), odd.lookups())
     with pytest.raises(InputError, match=r"sector_goals\[110\]"):

@@ -32,7 +32,7 @@ def random_texts(count, seed):
 
 def test_links_connect_exactly_what_single_edits_connect(spark):
     texts = random_texts(250, seed=0)
-    links = one_edit_links(spark.createDataFrame([(text,) for text in texts], ["text"]), "text").collect()
+    links = one_edit_links(spark.createDataFrame([(text,) for text in texts], ["text"]), "text", "text").collect()
     assert all(distance(*link) == 1 for link in links)
     assert groups_of(links) == groups_of(pair for pair in combinations(texts, 2) if distance(*pair) == 1)
 
@@ -40,7 +40,9 @@ def test_links_connect_exactly_what_single_edits_connect(spark):
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
 def test_close_matches_miss_no_pair(spark, limit):
     texts, known = random_texts(120, seed=1), random_texts(80, seed=2)
-    sought, offered = (spark.createDataFrame([(text,) for text in side], [name]) for side, name in ((texts, "x"), (known, "y")))
+    sought, offered = (
+        spark.createDataFrame([(text,) for text in side], [name]) for side, name in ((texts, "x"), (known, "y"))
+    )
     pairs = [(x, y, edits) for x in texts for y in known if (edits := distance(x, y)) <= limit]
     assert sorted(map(tuple, close_matches(sought, "x", offered, "y", limit).collect())) == pairs
 

@@ -46,7 +46,13 @@ def feed(spark, odd, workspace, tmp_path):
 
 
 def test_main_and_long_tables(odd, workspace, feed):
-    feed("grants_raw", grants.append_enriched_grants, odd.goal_maps(), odd.lookup("goal_names"), odd.lookup("country_codes"))
+    feed(
+        "grants_raw",
+        grants.append_enriched_grants,
+        odd.goal_maps(),
+        odd.lookup("goal_names"),
+        odd.lookup("country_codes"),
+    )
     assert_same_rows(read_appended(workspace, grants.LIVE_MAIN), expected(odd.folder, "enrich_main_table"))
     assert_same_rows(read_appended(workspace, grants.LIVE_GOAL_LONG), expected(odd.folder, "build_goal_long"))
 

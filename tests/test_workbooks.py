@@ -14,6 +14,7 @@ from almoner.plans.landing import land_workbooks
 from almoner.queries import files, stages
 from almoner.schema import GRANT_COLUMNS, LOOKUP_SCHEMAS, REQUIRED_COLUMNS
 from almoner.sources import xlsx
+from almoner.sources.deliveries import read_deliveries
 from almoner.sources.workbooks import GRANT_SHEET, SheetLayout, read_workbooks
 from tests.builders import Cell, as_cells, odd_grants, read_rows, workbook, write_tables
 from tests.comparing import assert_same_rows, expected
@@ -34,7 +35,16 @@ def test_cells_of_every_kind():
         "a\r\nb & <c>",
     ]
     content = workbook({"Notes": [["ignored"]], "Grants": [[], row, [None, ""], [None] * 27 + [5]]})
-    texts = {1: " padded ", 2: "bold ", 4: "2021", 5: "10000000001", 6: "4.10", 7: "result", 8: "true", 10: "a\r\nb & <c>"}
+    texts = {
+        1: " padded ",
+        2: "bold ",
+        4: "2021",
+        5: "10000000001",
+        6: "4.10",
+        7: "result",
+        8: "true",
+        10: "a\r\nb & <c>",
+    }
     assert list(xlsx.sheet_rows(content, "Grants")) == [(2, texts), (4, {28: "5"})]
 
 
@@ -64,7 +74,8 @@ def test_verdicts_and_quarantine(spark, odd_folder, tmp_path):
         (8, "no_sheet", None, None, None),
         (9, "missing_columns", lacking, 1, None),
     ]
-    assert sorted(row.file_id for row in spark.read.parquet(f"{tmp_path}/quarantine/workbooks").collect()) == [6, 7, 8, 9]
+    refused = spark.read.parquet(f"{tmp_path}/quarantine/workbooks")
+    assert sorted(row.file_id for row in refused.collect()) == [6, 7, 8, 9]
 
 
 def test_odd_grants_come_back_as_they_were_written(spark, odd_folder, tmp_path):
@@ -116,7 +127,9 @@ def test_generated_workbooks_from_reading_to_the_index(spark, sample_folder, tmp
     read = tagged.select("file_id", "sheet_row", *GRANT_COLUMNS).toArrow()
     assert_same_rows(read, pa.Table.from_pylist(rows, read.schema))
 
-    landed = write_tables(tmp_path, grants_raw=rows, **{name: read_rows(sample_folder, name) for name in LOOKUP_SCHEMAS})
+    landed = write_tables(
+        tmp_path, grants_raw=rows, **{name: read_rows(sample_folder, name) for name in LOOKUP_SCHEMAS}
+    )
     assert_same_rows(tagged.drop("file_id", "sheet_row"), expected(landed, "tag_grants"))
     assert_same_rows(stages.workbooks_to_index(spark, sample_folder), expected(landed, "build_adequacy_index"))
 
@@ -133,6 +146,7 @@ def inbox(tmp_path):
 
 def test_any_file_names_sheet_and_headers(spark, workspace, inbox):
     layout = SheetLayout("Data", aliases={"Sector": "sector"})
-    for rows in (read_workbooks(spark, inbox, layout), land_workbooks(workspace, inbox, layout)):
+    landed = land_workbooks(workspace, read_deliveries(spark, inbox, "xlsx"), layout)
+    for rows in (read_workbooks(spark, inbox, layout), landed):
         assert [(row.sector, row.country, row.row_id) for row in rows.collect()] == [("120", "Ardia", None)]
     assert spark.read.parquet(workspace.path("quarantine", "workbooks")).isEmpty()
