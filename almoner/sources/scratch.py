@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +28,7 @@ def output_folder(spark: SparkSession, job: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts until the application ends."""
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/almoner/scratch", purpose)
+    folder = _new_folder(spark, purpose)
     folder.remove_at_exit()
     return folder.path
 
@@ -36,6 +38,23 @@ def materialize(table: DataFrame) -> DataFrame:
 
     The rows survive the loss of any executor, and later joins are planned on their real size.
     """
-    path = scratch_folder(table.sparkSession, "table")
+    return _written(table, scratch_folder(table.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(table: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block, so that a job that never ends leaves nothing behind."""
+    folder = _new_folder(table.sparkSession, "table")
+    try:
+        yield _written(table, folder.path)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/almoner/scratch", purpose)
+
+
+def _written(table: DataFrame, path: str) -> DataFrame:
     fill_parquet(table, path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -19,6 +19,7 @@ from almoner.operators.tagging import GoalMaps, assign_goals, explode_goals, goa
 from almoner.operators.totals import add_up, as_doubles, funding_totals
 from almoner.reports.goals import yearly_goal_funding
 from almoner.schema import AMOUNT, COUNTRY, ISO3, MACRO_REGION, POOLED, SECTOR, YEAR
+from almoner.sources.scratch import materialized
 from almoner.sources.workspace import Workspace
 from almoner.streaming.control import start, start_appending
 
@@ -100,13 +101,10 @@ def track_adequacy_index(grants: DataFrame, workspace: Workspace, country_codes:
 
     def add_batch(batch: DataFrame, number: int) -> None:
         if number > cells.notes().get("batch", -1):
-            added = cell_funding(batch).persist()
-            try:
+            with materialized(cell_funding(batch)) as added:
                 years = category_list(added, YEAR)
                 merged = add_up(cells.read(years).unionByName(added).groupBy(YEAR, COUNTRY, ISO3, SECTOR))
                 cells.replace_parts(merged, YEAR, years, batch=number, years=years)
-            finally:
-                added.unpersist()
         years = cells.notes()["years"]
         index.replace_parts(score_cells(cells.read(years)), YEAR, years)
 

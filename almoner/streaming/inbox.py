@@ -8,6 +8,7 @@ from almoner.operators.joins import attach
 from almoner.operators.ordering import top_per_group
 from almoner.operators.totals import as_doubles, funding_totals
 from almoner.sources.files import make_folder, write_parquet
+from almoner.sources.scratch import materialized
 from almoner.sources.workbooks import (
     GRANT_SHEET,
     SheetLayout,
@@ -45,8 +46,7 @@ def load_workbook_stream(
         arrivals = batch.withColumn("digest", content_digest())
         seen = _receipts(workspace).where((F.col("batch") < number) & F.col("status").isNotNull()).select("digest")
         unseen = attach(top_per_group(arrivals, ["digest"], ["file_id"], 1), seen, ["digest"], "left_anti")
-        scan = scan_workbooks(unseen, layout).persist()
-        try:
+        with materialized(scan_workbooks(unseen, layout)) as scan:
             rows = write_parquet(accepted_rows(scan, layout), workspace.path(INBOX_ROWS, part))
             workspace.quarantine(f"streamed_workbooks/{part}", refused_workbooks(scan))
             outcomes = verdicts(scan).join(as_doubles(funding_totals(rows, "file_id")), "file_id", "left").fillna(0)
@@ -57,8 +57,6 @@ def load_workbook_stream(
             )
             outcomes = outcomes.select("digest", "status", "grant_count", "funding")
             write_parquet(receipts.join(outcomes, "digest", "left"), workspace.path(_RECEIPTS, part))
-        finally:
-            scan.unpersist()
 
     return [start(deliveries.writeStream.foreachBatch(load_batch), workspace, "inbox")]
 

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Lets the sessions of the entry point tests share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with daylight saving exposes any timestamp that is wrongly taken through it.
         "spark.sql.session.timeZone": "America/New_York",
     }
