@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almoner.dataset import Dataset
 from almoner.plans import full_run
+from almoner.plans.revisions import GrantStore
 from almoner.queries import catalog
 from almoner.schema import GRANT_SCHEMA, REVISION_SCHEMA, InputError
 from almoner.session import build_session
@@ -75,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files or workbooks arrive")
     stream.add_argument("--lookups", help="folder with the lookups, for the jobs that use them")
+    stream.add_argument("--parquet", help="raw grants that the revisions job starts from, if none are stored yet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--drain", action="store_true", help="stop once all files that have arrived are processed")
 
@@ -144,6 +146,8 @@ def _start_stream(spark: SparkSession, options: argparse.Namespace) -> list[Stre
         deliveries = watch_deliveries(spark, options.inbox, "xlsx", options.files_per_batch)
         return load_workbook_stream(deliveries, workspace, _layout(options))
     if options.job == "revisions":
+        if options.parquet and not (store := GrantStore(workspace)).exists():
+            store.load(spark.read.parquet(options.parquet))
         revisions = watch_parquet(spark, options.inbox, REVISION_SCHEMA, options.files_per_batch)
         return apply_revision_stream(revisions, workspace)
 

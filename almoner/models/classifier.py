@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -52,10 +52,10 @@ def class_probabilities(
     if training.isEmpty():
         return rows.withColumn("chances", F.lit(None).cast("array<double>")).drop("tokens")
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
-    model: Model = estimator.fit(hasher.transform(training))
+    model = Pipeline(stages=[hasher, estimator]).fit(training)
     path = workspace.path("models", name)
     replace_folder(workspace.spark, path, model.save)
-    scored = type(model).load(path).transform(hasher.transform(rows))
+    scored = PipelineModel.load(path).transform(rows)
     return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances")).drop("tokens")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import ratio
-from almoner.models import TEST_YEAR
+from almoner.models import MAX_CATEGORIES, TEST_YEAR
 from almoner.operators.cleaning import paid_rows
 from almoner.operators.joins import attach
 from almoner.operators.profiles import category_list, profile_overlaps, share_profiles
@@ -20,8 +20,6 @@ from almoner.session import run_together
 from almoner.sources.scratch import materialize
 from almoner.sources.workspace import Workspace
 
-MAX_COUNTRIES = 2000
-
 
 def donor_segments(grants: DataFrame, workspace: Workspace, segments: int = 8, starts: int = 3) -> DataFrame:
     """Group donors by the share of their money that each sector gets, by the best of several runs of k-means.
@@ -30,7 +28,7 @@ def donor_segments(grants: DataFrame, workspace: Workspace, segments: int = 8, s
     has each segment's size and mean share per sector.
     """
     cells = materialize(paid_rows(grants, [DONOR, SECTOR]).groupBy(DONOR, SECTOR).agg(F.sum(AMOUNT).alias("funding")))
-    sectors = category_list(cells, SECTOR)
+    sectors = category_list(cells, SECTOR, MAX_CATEGORIES)
     donors = materialize(share_profiles(cells, DONOR, SECTOR, "funding", sectors))
     if sectors:
         points = donors.withColumn("features", array_to_vector(F.col("profile")))
@@ -47,7 +45,7 @@ def donor_segments(grants: DataFrame, workspace: Workspace, segments: int = 8, s
     gaps = F.zip_with("profile", F.map_values("mean_shares"), lambda own, mean: own - mean)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     return attach(donors, means, ["segment"]).select(
-        DONOR, F.col("total").cast("double").alias("funding"), "segment", distance.alias("distance")
+        DONOR, F.col("total").alias("funding"), "segment", distance.alias("distance")
     )
 
 
@@ -63,7 +61,7 @@ def recommend_countries(
     is_history = (F.col(YEAR) < test_year).alias("is_history")
     links = materialize(paid_rows(grants, [DONOR, ISO3, YEAR]).groupBy(DONOR, ISO3, is_history).count())
     history = links.where("is_history")
-    countries = category_list(history, ISO3, MAX_COUNTRIES)
+    countries = category_list(history, ISO3, MAX_CATEGORIES)
     profiles = materialize(share_profiles(history, DONOR, ISO3, "count", countries))
     overlaps = profile_overlaps(profiles, len(countries))
     hops = overlaps / overlaps.sum(axis=1, keepdims=True)

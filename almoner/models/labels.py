@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.goals import goal_text
 from almoner.functions.numbers import ratio, whole_part
-from almoner.models import TEST_YEAR
+from almoner.models import MAX_CATEGORIES, TEST_YEAR
 from almoner.models.classifier import (
     TEST,
     TRAIN,
@@ -85,7 +85,7 @@ def predict_sector(
     """Predict the sector of the test grants and of those that lack one, by naive Bayes on their words alone."""
     split = split_by_year(F.col(SECTOR).isNotNull(), test_year)
     training, others = _split(materialize(grants.select("row_id", split, SECTOR, text_tokens().alias("tokens"))))
-    sectors = F.lit(category_list(training, SECTOR)).cast("array<string>")
+    sectors = F.lit(category_list(training, SECTOR, MAX_CATEGORIES)).cast("array<string>")
     labels = workspace.spark.range(0, 1, 1, 1).select(F.posexplode(sectors).alias("label", SECTOR))
     workspace.store("sector_labels", labels)
     training = training.withColumn("label", F.array_position(sectors, F.col(SECTOR)) - 1)

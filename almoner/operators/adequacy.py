@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import ratio, round_half_even
+from almoner.functions.text import contains_any
 from almoner.operators.cleaning import clean_grants, complete_rows, exclude_labels, filter_grants, single_year_rows
 from almoner.operators.enrichment import SCORE_DECIMALS, map_country_iso3
 from almoner.operators.joins import attach
@@ -41,10 +42,37 @@ def indexed_country() -> Column:
     return F.when(F.col(ISO3).isNotNull(), F.col(COUNTRY)).alias(COUNTRY)
 
 
-def cell_funding(grants: DataFrame, category: str = SECTOR) -> DataFrame:
-    """Exact funding and count of the eligible grants by year, country and category."""
-    require_columns(grants, [ISO3], "The adequacy index")
-    return funding_totals(eligible_rows(grants), YEAR, indexed_country(), ISO3, category)
+def index_outcome() -> Column:
+    """The first reason that keeps a grant out of the index, or 'indexed'. 'no_code' grants count in its totals."""
+    return (
+        F.when(F.col(POOLED), "pooled")
+        .when(F.col(YEAR).isNull(), "no_year")
+        .when(F.col(COUNTRY).isNull(), "no_country")
+        .when(F.col(SECTOR).isNull(), "no_sector")
+        .when(F.col(AMOUNT).isNull(), "no_amount")
+        .when(contains_any(COUNTRY, NOT_A_COUNTRY), "excluded_label")
+        .when(F.col(ISO3).isNull(), "no_code")
+        .otherwise("indexed")
+    )
+
+
+def classified_cells(grants: DataFrame, category: str = SECTOR) -> DataFrame:
+    """Exact funding and count by `outcome`, and for eligible grants also by year, country and category.
+
+    The other grants are gathered under a null year, where they touch no year's totals. One pass thus
+    yields both the cells of the index and the account of what it leaves out.
+    """
+    require_columns(grants, (POOLED, YEAR, COUNTRY, ISO3, SECTOR, AMOUNT), "The adequacy index")
+    indexed = F.col("outcome") == "indexed"
+    eligible = indexed | (F.col("outcome") == "no_code")
+    kept = {YEAR: eligible, COUNTRY: indexed, ISO3: indexed, category: eligible}
+    keys = (F.when(condition, F.col(name)).alias(name) for name, condition in kept.items())
+    return funding_totals(grants.withColumn("outcome", index_outcome()), "outcome", *keys)
+
+
+def cell_funding(grants: DataFrame) -> DataFrame:
+    """Exact funding and count of the eligible grants by year, country and sector."""
+    return funding_totals(eligible_rows(grants), YEAR, indexed_country(), ISO3, SECTOR)
 
 
 def window_margins(cells: DataFrame, entity: str, category: str, period: str = YEAR) -> DataFrame:
@@ -78,7 +106,7 @@ def location_quotient() -> Column:
 
 
 def score_cells(cells: DataFrame) -> DataFrame:
-    """Turn the complete `cell_funding` of some years into their rows of the index."""
+    """Turn all the cells of some years into their rows of the index."""
     sector_share = ratio("funding", "category_total")
     total_share = ratio("entity_total", "period_total")
     score = F.when(F.least("entity_total", "category_total") > 0, ratio(sector_share, total_share))
@@ -111,7 +139,7 @@ def adequacy_index(grants: DataFrame) -> DataFrame:
     `fai_score` is null unless the country's and the sector's totals are positive, and `burden_score`,
     its reciprocal, is null unless the score is positive.
     """
-    return score_cells(cell_funding(grants))
+    return score_cells(classified_cells(grants))
 
 
 def index_of_raw_grants(raw: DataFrame, country_codes: DataFrame, years: Collection[int] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from almoner.operators.adequacy import adequacy_index
+from almoner.operators.adequacy import classified_cells, score_cells
 from almoner.operators.cleaning import clean_grants, drop_columns
 from almoner.operators.enrichment import enrich_grants
 from almoner.operators.tagging import GoalMaps, gather_goals, goal_long, tag_grants
@@ -23,6 +23,7 @@ from almoner.reports import quality
 from almoner.reports.adequacy import adequacy_summary
 from almoner.schema import AMOUNT, COMMITMENT, COUNTRY, GOAL, ISO3, MACRO_REGION, SECTOR, YEAR, require_columns
 from almoner.session import run_together
+from almoner.sources.scratch import materialize
 from almoner.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -108,10 +109,11 @@ def enrich(workspace: Workspace, country_codes: DataFrame, timeline_events: Data
 
 def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
     """Stage 4: score cleaned grants that have country codes, such as the enriched main table."""
-    index = workspace.store(ADEQUACY, adequacy_index(grants))
+    cells = materialize(classified_cells(grants))
+    index = workspace.store(ADEQUACY, score_cells(cells))
     reports = _reports(
         workspace,
-        index_eligibility=partial(quality.index_eligibility, grants),
+        index_eligibility=partial(quality.index_eligibility, cells),
         adequacy_summary=partial(adequacy_summary, index),
     )
     return StoredStage(index, [partial(workspace.export, ADEQUACY, index, INDEX_ORDER), *reports])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.dataset import Dataset
 from almoner.operators import cleaning, enrichment
+from almoner.operators.adequacy import classified_cells
 from almoner.reports import audits, goal_maps, quality
 from almoner.sources.files import write_parquet
 from almoner.sources.workspace import Workspace
@@ -65,7 +66,7 @@ def gap_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """Every grant and dollar, by whether it enters the adequacy index or why it does not."""
-    return quality.index_eligibility(Dataset(spark, folder).cleaned(codes=True))
+    return quality.index_eligibility(classified_cells(Dataset(spark, folder).cleaned(codes=True)))
 
 
 def repeated_grant_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from almoner.functions.numbers import ratio
 from almoner.operators.adequacy import (
     OVER_SERVED_ABOVE,
     UNDER_SERVED_UP_TO,
-    cell_funding,
+    classified_cells,
     eligible_rows,
     indexed_country,
     location_quotient,
@@ -79,7 +79,7 @@ def highest_burden(index: DataFrame, count: int = 10) -> DataFrame:
 
 def goal_adequacy_index(grants: DataFrame) -> DataFrame:
     """The unrounded index with goals in place of sectors; a grant counts in full under each of its goals."""
-    cells = window_margins(cell_funding(explode_goals(grants), GOAL), COUNTRY, GOAL)
+    cells = window_margins(classified_cells(explode_goals(grants), GOAL), COUNTRY, GOAL)
     report = complete_rows(cells, [ISO3]).select(
         YEAR,
         COUNTRY,
@@ -102,7 +102,7 @@ def expected_funding(grants: DataFrame) -> DataFrame:
     """
     sector_total = F.when(F.col("category_total") > 0, F.struct(SECTOR, "category_total"))
     countries = (
-        window_margins(cell_funding(grants), COUNTRY, SECTOR)
+        window_margins(classified_cells(grants), COUNTRY, SECTOR)
         .withColumn("sectors", F.collect_set(sector_total).over(Window.partitionBy(YEAR)))
         .where(F.col(ISO3).isNotNull() & (F.least("entity_total", "period_total") > 0))
         .groupBy(YEAR, COUNTRY, ISO3, "entity_total", "period_total")

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from almoner.functions.money import exact_sum
 from almoner.functions.numbers import percent
-from almoner.functions.text import contains_any, label
-from almoner.operators.adequacy import NOT_A_COUNTRY
+from almoner.functions.text import label
 from almoner.operators.cleaning import coerce_numeric
 from almoner.operators.ordering import number_rows
 from almoner.operators.tagging import all_goals, name_goals
-from almoner.operators.totals import as_doubles, funding_totals
+from almoner.operators.totals import add_up, as_doubles
 from almoner.schema import (
     AMOUNT,
     COMMITMENT,
@@ -24,7 +23,6 @@ from almoner.schema import (
     ISO3,
     LABELS,
     POOLED,
-    SECTOR,
     TARGETS,
     YEAR,
     present_columns,
@@ -172,19 +170,6 @@ def gap_summary(grants: DataFrame) -> DataFrame:
     )
 
 
-def index_eligibility(grants: DataFrame) -> DataFrame:
-    """Grants and funding by the first reason that keeps them out of the index, or 'indexed'.
-
-    'no_code' grants count in the index's totals but get no row in it.
-    """
-    outcome = (
-        F.when(F.col(POOLED), "pooled")
-        .when(F.col(YEAR).isNull(), "no_year")
-        .when(F.col(COUNTRY).isNull(), "no_country")
-        .when(F.col(SECTOR).isNull(), "no_sector")
-        .when(F.col(AMOUNT).isNull(), "no_amount")
-        .when(contains_any(COUNTRY, NOT_A_COUNTRY), "excluded_label")
-        .when(F.col(ISO3).isNull(), "no_code")
-        .otherwise("indexed")
-    )
-    return as_doubles(funding_totals(grants, outcome.alias("outcome"))).select("outcome", "grant_count", "funding")
+def index_eligibility(cells: DataFrame) -> DataFrame:
+    """From `classified_cells`, the grants and funding that enter the index or are left out, by outcome."""
+    return as_doubles(add_up(cells.groupBy("outcome"))).select("outcome", "grant_count", "funding")

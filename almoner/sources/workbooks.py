@@ -38,6 +38,7 @@ _SCAN_SCHEMA = pa.schema(
         "status": pa.string(),
         "missing_columns": pa.string(),
         "data_rows": pa.int64(),
+        "content": pa.binary(),
         "sheet_row": pa.int32(),
         "cells": pa.list_(pa.string()),
     }
@@ -74,7 +75,7 @@ def verdicts(scan: DataFrame) -> DataFrame:
 
 
 def refused_workbooks(scan: DataFrame) -> DataFrame:
-    """The verdicts on the workbooks that give no rows."""
+    """The verdicts on the workbooks that give no rows. Only these keep the file's `content`."""
     return verdicts(scan).where(F.col("status") != OK)
 
 
@@ -108,6 +109,7 @@ def _scan_file(
 ) -> list[dict]:
     """A verdict, then the rows. They are held back until the sheet is known to be intact to its end."""
     verdict = {"file_id": file_id, "file_name": file_name, "digest": digest}
+    refusal = verdict | {"content": content}
     missing, places, rows, data_rows = layout.required, [None] * len(layout.schema), [], 0
     try:
         for number, cells in xlsx.sheet_rows(content, layout.sheet):
@@ -120,9 +122,9 @@ def _scan_file(
             if with_rows and not missing:
                 rows.append({"file_id": file_id, "sheet_row": number, "cells": list(map(cells.get, places))})
     except xlsx.NoSuchSheet:
-        return [verdict | {"status": "no_sheet"}]
+        return [refusal | {"status": "no_sheet"}]
     except xlsx.DAMAGE:
-        return [verdict | {"status": "unreadable"}]
+        return [refusal | {"status": "unreadable"}]
     if missing:
-        return [verdict | {"status": "missing_columns", "missing_columns": ",".join(missing), "data_rows": data_rows}]
+        return [refusal | {"status": "missing_columns", "missing_columns": ",".join(missing), "data_rows": data_rows}]
     return [verdict | {"status": OK, "data_rows": data_rows}, *rows]

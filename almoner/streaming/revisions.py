@@ -17,7 +17,7 @@ def apply_revision_stream(revisions: DataFrame, workspace: Workspace) -> list[St
     """
     store = GrantStore(workspace)
     if not store.exists():
-        raise InputError(f"{workspace.folder} holds no grants to revise; load them with GrantStore.load")
+        raise InputError(f"{workspace.folder} holds no grants to revise; load them first")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         workspace.quarantine(f"streamed_revisions/batch={number}", invalid_revisions(batch))

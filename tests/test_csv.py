@@ -5,7 +5,6 @@ import io
 import math
 import re
 from collections import Counter
-from datetime import datetime
 from itertools import product
 from pathlib import Path
 
@@ -19,14 +18,14 @@ from pyspark.sql import types as T
 from almoner.functions.fields import NULL_WORDS
 from almoner.plans.landing import land_csv_files
 from almoner.queries import files
-from almoner.schema import AMOUNT, GRANT_COLUMNS
+from almoner.schema import GRANT_COLUMNS
 from almoner.session import temporary_settings
 from almoner.sources.csv_deliveries import accepted_records, parse_records, records_of_files
 from almoner.sources.csv_tables import read_csv, write_csv
 from tests.builders import csv_text, deliveries, frame, read_rows
 from tests.comparing import assert_same_rows
+from tests.direct import NUMBER, typed, written_records
 
-NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 AWKWARD_CHARACTERS = 'a"\\,\n\r \x00#\ufeff'
 
 
@@ -38,25 +37,6 @@ def records_of(content):
     return header, [{name: text for name, text in record if text not in ("", *NULL_WORDS)} for record in fitting]
 
 
-def typed(record):
-    readers = {
-        "row_id": (r"-?\d+", int),
-        AMOUNT: (NUMBER, float),
-        "reported_at": (r"[\d-]{10} [\d:.]{8,}", datetime.fromisoformat),
-    }
-    values = {name: record.get(name, "").strip() for name in readers}
-    return record | {
-        name: read(values[name]) if re.fullmatch(form, values[name]) else None for name, (form, read) in readers.items()
-    }
-
-
-def written_records(folder):
-    """The header and records of each file of an export, in name order."""
-    return [
-        list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in sorted(folder.glob("*.csv"))
-    ]
-
-
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])
 def test_deliveries_are_read_as_python_reads_them(request, spark, tables):
     folder = request.getfixturevalue(tables)

@@ -13,15 +13,7 @@ from almoner.reports import donors, network
 from almoner.schema import AMOUNT, CHANNEL, DONOR, ISO3, SECTOR
 from tests.builders import prepared
 from tests.comparing import expected
-
-
-def groups_of(links):
-    """The connected sets of nodes."""
-    groups = {}
-    for a, b in links:
-        merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
-        groups.update(dict.fromkeys(merged, merged))
-    return set(groups.values())
+from tests.direct import groups_of
 
 
 def solved_ranks(links):

@@ -11,7 +11,7 @@ from almoner.sources.csv_tables import read_csv
 from almoner.sources.workspace import Workspace
 from tests.builders import frame
 from tests.comparing import assert_same_rows, expected
-from tests.test_csv import written_records
+from tests.direct import written_records
 
 
 @pytest.fixture(scope="module")

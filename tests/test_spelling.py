@@ -12,7 +12,7 @@ from almoner.reports import audits
 from almoner.schema import DONOR
 from tests.builders import read_rows
 from tests.comparing import expected
-from tests.test_network import groups_of
+from tests.direct import groups_of
 
 
 def distance(first, second):

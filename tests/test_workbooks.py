@@ -18,7 +18,7 @@ from almoner.sources.deliveries import read_deliveries
 from almoner.sources.workbooks import GRANT_SHEET, SheetLayout, read_workbooks
 from tests.builders import Cell, as_cells, odd_grants, read_rows, workbook, write_tables
 from tests.comparing import assert_same_rows, expected
-from tests.test_csv import typed
+from tests.direct import typed
 
 
 def test_cells_of_every_kind():
@@ -75,7 +75,8 @@ def test_verdicts_and_quarantine(spark, odd_folder, tmp_path):
         (9, "missing_columns", lacking, 1, None),
     ]
     refused = spark.read.parquet(f"{tmp_path}/quarantine/workbooks")
-    assert sorted(row.file_id for row in refused.collect()) == [6, 7, 8, 9]
+    sent = {file["file_id"]: file["content"] for file in read_rows(odd_folder, "grant_workbooks")}
+    assert sorted((row.file_id, row.content) for row in refused.collect()) == [(n, sent[n]) for n in (6, 7, 8, 9)]
 
 
 def test_odd_grants_come_back_as_they_were_written(spark, odd_folder, tmp_path):
