@@ -125,15 +125,14 @@ def under_delivery_risk(
     grants: DataFrame, workspace: Workspace, test_year: int = TEST_YEAR, features: int = 2**15
 ) -> DataFrame:
     """For each test grant with both amounts, the chance that it is paid less than was promised."""
-    known = (
-        DONOR, "donor_country", MACRO_REGION, SECTOR, "channel_code", "instrument", "support_kind", "duration_years"
-    )
+    parties = (DONOR, "donor_country", MACRO_REGION, "channel_code")
+    terms = (SECTOR, "instrument", "support_kind", "duration_years")
     examples = complete_rows(grants, [YEAR, COMMITMENT, AMOUNT]).select(
         "row_id",
         DONOR,
         split_by_year(F.lit(True), test_year),
         (F.col(COMMITMENT) > F.col(AMOUNT)).alias("under_delivered"),
-        value_tokens(known, size=size_band(COMMITMENT, 1)).alias("tokens"),
+        value_tokens(parties + terms, size=size_band(COMMITMENT, 1)).alias("tokens"),
     )
     predictions = _predict_outcome(materialize(examples), "under_delivered", "risk", workspace, "delivery", features)
     return predictions.drop("split")

@@ -60,7 +60,8 @@ def classified_cells(grants: DataFrame, category: str = SECTOR) -> DataFrame:
     """Exact funding and count by `outcome`, and for eligible grants also by year, country and category.
 
     The other grants are gathered under a null year, where they touch no year's totals. One pass thus
-    yields both the cells of the index and the account of what it leaves out.
+    yields both the cells of the index and the account of what it leaves out. Countries without a code
+    are pooled as in `indexed_country`.
     """
     require_columns(grants, (POOLED, YEAR, COUNTRY, ISO3, SECTOR, AMOUNT), "The adequacy index")
     indexed = F.col("outcome") == "indexed"

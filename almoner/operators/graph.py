@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
-No step gathers the neighbours of a node, so a hub costs no more than its links. Each step is stored in
-the shared folder, which keeps plans short and survives the loss of executors.
+No step needs all neighbours of a node in one task, so a hub costs no more than its links. Each step
+is stored in the shared folder, which keeps plans short and survives the loss of executors.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are linked only to themselves are left out. At each step the nodes draw lots, every node
     joins the node with the lowest lot that the links of its task lead to, and the links are redrawn
-    between these leaders. Even a chain at least halves, so the steps are few and ever smaller.
+    between these leaders. Even a chain halves on average, so the steps are few and ever smaller.
     """
     edges = materialize(_simple_edges(links))
     levels = []

@@ -64,7 +64,7 @@ def track_monthly_intake(
 ) -> list[StreamingQuery]:
     """Keep `monthly_intake` current: grants and funding by month of reporting and macro-region.
 
-    A row that is sent again counts once, however much later, so 32 bytes of state are kept per row.
+    A row that is sent again counts once, however much later, so every row's fingerprint is kept as state.
     `state_partitions`, by default the cluster's cores, is fixed at the first start. Rows without a time
     of reporting are set aside.
     """

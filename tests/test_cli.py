@@ -1,11 +1,13 @@
 """The command line."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
 from almoner.cli import main
 from almoner.plans.full_run import is_complete
+from almoner.plans.revisions import GrantStore
 from almoner.queries import catalog
 from almoner.sources.csv_tables import read_csv
 from tests.comparing import assert_same_rows, expected
@@ -26,12 +28,17 @@ def test_query_with_parameters(spark, odd_folder, tmp_path):
 
 
 def test_run_on_csv_files_and_resume_it(odd, workspace):
-    command = ["run", "--csv-files", odd.csv_folder(), "--lookups", odd.folder, "--output", workspace.folder]
+    inbox = odd.csv_folder()
+    command = ["run", "--csv-files", inbox, "--lookups", odd.folder, "--output", workspace.folder]
     assert main(command) == main([*command, "--resume"]) == 0
     assert is_complete(workspace)
     assert workspace.table("tagged").version() == 1
     assert workspace.exported("main").count() == 122
 
+    Path(inbox.removeprefix("file:"), "late.csv").write_text("year\n2021\n")
+    assert main([*command, "--resume"]) == 0
+    assert workspace.exported("main").count() == 123
+
 
 def test_stream_until_drained(odd_folder, workspace, tmp_path):
     (tmp_path / "inbox").mkdir()
@@ -41,6 +48,15 @@ def test_stream_until_drained(odd_folder, workspace, tmp_path):
     assert_same_rows(workspace.table("goal_funding").read(), expected(odd_folder, "stream_goal_funding"))
 
 
+def test_revision_stream_starts_from_the_given_grants(odd_folder, workspace, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{odd_folder}/grant_revisions.parquet", tmp_path / "inbox")
+    command = ["stream", "revisions", "--inbox", str(tmp_path / "inbox"), "--output", workspace.folder, "--drain"]
+    assert main(command) == 2
+    assert main([*command, "--parquet", f"{odd_folder}/grants_raw.parquet"]) == 0
+    assert_same_rows(GrantStore(workspace).read(), expected(odd_folder, "merge_revisions"))
+
+
 def test_faulty_input_gives_a_message_and_status_2(odd_folder, tmp_path, capsys):
     grants = f"{odd_folder}/grants_raw.parquet"
     assert main(["run", "--parquet", grants, "--lookups", str(tmp_path), "--output", str(tmp_path / "out")]) == 2

@@ -56,7 +56,14 @@ def test_refresh_and_impact_agree_with_the_index_of_the_merged_grants(request, s
     merged = expected(folder, "merge_revisions").to_pylist()
     rebuilt = write_tables(tmp_path, grants_raw=merged, country_codes=read_rows(folder, "country_codes"))
     before, after = (expected(tables, "build_adequacy_index") for tables in (folder, rebuilt))
-    assert_same_rows(stages.refresh_revised_years(spark, folder).drop("refreshed"), after)
+    index = stages.refresh_revised_years(spark, folder)
+    assert_same_rows(index.drop("refreshed"), after)
+
+    log = read_rows(folder, "grant_revisions")
+    revised = {row["row_id"] for row in log if row["change_type"] in ("upsert", "delete")} - {None}
+    years = (row for tables in (folder, rebuilt) for row in expected(tables, "flag_pooled_period").to_pylist())
+    touched = {row[YEAR] for row in years if row["row_id"] in revised}
+    assert all(row.refreshed == (row[YEAR] in touched) for row in index.collect())
 
     old, new = bands(before), bands(after)
     changed = {cell: (old.get(cell), new.get(cell)) for cell in old | new if old.get(cell) != new.get(cell)}
