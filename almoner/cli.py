@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.dataset import Dataset
+from almoner.operators.cleaning import filter_grants
 from almoner.plans import full_run
 from almoner.plans.revisions import GrantStore
 from almoner.queries import catalog
@@ -115,7 +116,13 @@ def _layout(options: argparse.Namespace) -> SheetLayout:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = {name: _parameter(value) for name, value in options.set}
-    result = catalog()[options.name](spark, options.data, **parameters)
+    query = catalog()[options.name]
+    known = list(inspect.signature(query).parameters)[2:]
+    if "filters" in known:
+        known[-1:] = list(inspect.signature(filter_grants).parameters)[1:]
+    if unknown := parameters.keys() - known:
+        raise InputError(f"{options.name} has no parameter {min(unknown)}; it takes {', '.join(known) or 'none'}")
+    result = query(spark, options.data, **parameters)
     if options.csv:
         write_csv(result, options.csv)
     else:

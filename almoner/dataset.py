@@ -9,7 +9,9 @@ from almoner.operators.adequacy import index_of_raw_grants
 from almoner.operators.cleaning import clean_grants, filter_grants
 from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.tagging import GoalMaps, assign_goals
+from almoner.schema import InputError
 from almoner.sources.deliveries import unpack_deliveries
+from almoner.sources.files import exists
 from almoner.sources.lookups import Lookups, read_lookup
 from almoner.sources.scratch import scratch_folder
 
@@ -23,7 +25,9 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A table with whatever columns it has."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        if not exists(self.spark, path := f"{self.folder}/{name}.parquet"):
+            raise InputError(f"{self.folder} holds no {name}.parquet")
+        return self.spark.read.parquet(path)
 
     def lookup(self, name: str) -> DataFrame:
         """One of the lookups."""

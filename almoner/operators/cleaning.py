@@ -96,13 +96,17 @@ def exclude_labels(table: DataFrame, column: str, terms: Sequence[str]) -> DataF
 
 def filter_grants(
     grants: DataFrame,
-    years: Collection[int] | None = None,
+    years: Collection[int] | int | None = None,
     regions: Collection[str] | None = None,
     sectors: Collection[str] | None = None,
     donors: Collection[str] | None = None,
 ) -> DataFrame:
-    """Apply the dashboard's four filters to cleaned grants. A null value passes only an unset filter."""
+    """Apply the dashboard's four filters to cleaned grants. A null value passes only an unset filter.
+
+    A filter is a collection of allowed values, or just one.
+    """
     for name, allowed in ((YEAR, years), (MACRO_REGION, regions), (SECTOR, sectors), (DONOR, donors)):
         if allowed is not None:
-            grants = grants.where(F.col(name).isin(list(allowed)))
+            values = [allowed] if isinstance(allowed, str | int) else list(allowed)
+            grants = grants.where(F.col(name).isin(values))
     return grants

@@ -27,6 +27,13 @@ def test_query_with_parameters(spark, odd_folder, tmp_path):
     assert (row.organization_name, row.funding_share) == ("Zeta", 1)
 
 
+def test_query_names_an_unknown_parameter_or_a_missing_table(odd_folder, tmp_path, capsys):
+    assert main(["query", "top_donors", "--data", odd_folder, "--set", "limit=3"]) == 2
+    assert "no parameter limit; it takes count, years, regions, sectors, donors" in capsys.readouterr().err
+    assert main(["query", "top_donors", "--data", str(tmp_path)]) == 2
+    assert "grants_raw.parquet" in capsys.readouterr().err
+
+
 def test_run_on_csv_files_and_resume_it(odd, workspace):
     inbox = odd.csv_folder()
     command = ["run", "--csv-files", inbox, "--lookups", odd.folder, "--output", workspace.folder]

@@ -111,6 +111,8 @@ def test_a_null_passes_only_unset_filters(spark):
     assert passing(years=[2021]) == [1, 3]
     assert passing(years=[2021], donors={"A"}) == [1]
     assert passing(donors=[]) == []
+    assert passing(years=2021) == [1, 3]
+    assert passing(donors="AB") == []
 
 
 def test_excluding_labels_keeps_nulls(spark):
