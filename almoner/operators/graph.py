@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.joins import attach
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import Scratch, materialize
 
 _ARROW_BATCHES_JOINED_AT_ONCE = 50
 _RANK_STEPS_PER_WRITE = 4
@@ -26,16 +26,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     joins the node with the lowest lot that the links of its task lead to, and the links are redrawn
     between these leaders. Even a chain halves on average, so the steps are few and ever smaller.
     """
-    edges = materialize(_simple_edges(links))
     levels = []
-    while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, salt=len(levels)))
-        levels.append(leaders)
-        for end in ("a", "b"):
-            edges = attach(edges, leaders.toDF(end, "leader"), [end]).withColumn(end, F.col("leader")).drop("leader")
-        edges = materialize(_simple_edges(edges))
-
-    labels = edges.toDF("node", "component")
+    with Scratch() as scratch:
+        edges = scratch.store(_simple_edges(links))
+        while not edges.isEmpty():
+            levels.append(materialize(_choose_leaders(edges, salt=len(levels))))
+            redrawn = edges
+            for end in ("a", "b"):
+                redrawn = attach(redrawn, levels[-1].toDF(end, "leader"), [end])
+                redrawn = redrawn.withColumn(end, F.col("leader")).drop("leader")
+            edges = scratch.store(_simple_edges(redrawn), replacing=edges)
+
+    labels = (levels.pop() if levels else links.select("a", "b").limit(0)).toDF("node", "component")
     for leaders in reversed(levels):
         resolved = attach(leaders, labels.toDF("leader", "component"), ["leader"], "left")
         labels = resolved.select("node", F.coalesce("component", "leader").alias("component"))
@@ -63,8 +65,7 @@ def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
                 np.minimum.at(root, np.maximum(root[own], root[other]), np.minimum(root[own], root[other]))
                 while (root != root[root]).any():
                     root = root[root]
-            own = np.unique(own)
-            yield pd.DataFrame({"node": nodes[own], "leader": nodes[root[own]], "lot": lots[root[own]]})
+            yield pd.DataFrame({"node": nodes, "leader": nodes[root], "lot": lots[root]})
 
     # Rebalancing brings the links of a node together, but splits those of a hub over several tasks.
     arcs = (
@@ -99,12 +100,15 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         return sent.withColumns({"inflow": share * (1 + F.col("inflow")), "change": share * F.col("change")})
 
     visits = core.groupBy("target").agg(F.sum("share").alias("inflow"), F.sum("share").alias("change"))
-    for step in count(1):
-        visits = flows(core, visits).groupBy("target").sum("inflow", "change").toDF(*visits.columns)
-        if step % _RANK_STEPS_PER_WRITE == 0:
-            visits = materialize(visits)
-            if visits.where(F.col("change") > tolerance * (1 + F.col("inflow"))).isEmpty():
-                break
+    with Scratch() as scratch:
+        stored = None
+        for step in count(1):
+            visits = flows(core, visits).groupBy("target").sum("inflow", "change").toDF(*visits.columns)
+            if step % _RANK_STEPS_PER_WRITE == 0:
+                visits = stored = scratch.store(visits, replacing=stored)
+                if visits.where(F.col("change") > tolerance * (1 + F.col("inflow"))).isEmpty():
+                    break
+        scratch.keep(visits)
 
     ends = F.stack(F.lit(2), "target", "inflow", "source", F.lit(None)).alias("node", "inflow")
     nodes = materialize(

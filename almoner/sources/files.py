@@ -33,6 +33,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is not there, and return its full URI."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+    return full_uri(spark, path)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelt out, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 

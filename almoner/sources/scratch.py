@@ -4,11 +4,16 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.session import temporary_settings
 from almoner.sources.files import OwnFolder, fill_parquet, unique_name
 
+# Nothing reads the shuffle files behind a stored table again, but Spark would keep them until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -44,11 +49,45 @@ def materialize(table: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(table: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for the length of a block, so that a job that never ends leaves nothing behind."""
-    folder = _new_folder(table.sparkSession, "table")
-    try:
-        yield _written(table, folder.path)
-    finally:
-        folder.remove()
+    with Scratch() as scratch:
+        yield scratch.store(table)
+
+
+class Scratch:
+    """The tables that a computation stores on its way. What it has not freed by the end of the block is freed then."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.free(*self._folders)
+
+    def store(self, table: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like `materialize`. Once the rows are safe, the stored table that they are `replacing` is freed."""
+        folder = _new_folder(table.sparkSession, "table")
+        try:
+            with temporary_settings(table.sparkSession, _FREE_SHUFFLES):
+                stored = _written(table, folder.path)
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[stored] = folder
+        self.free(replacing)
+        return stored
+
+    def free(self, *tables: DataFrame | None) -> None:
+        """Remove the files of tables that nothing will read again. Those not stored here are left alone."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                folder.remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlast the block, until the application ends."""
+        self._folders.pop(table).remove_at_exit()
+        return table
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
