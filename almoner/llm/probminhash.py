@@ -1,0 +1,90 @@
+"""Weighted word shingles, their probability Jaccard similarity, and ProbMinHash signatures (Ertl, 2020)."""
+
+from collections.abc import Sequence
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import xxhash
+
+from almoner.llm.arrays import GOLDEN, mix, offsets_of, owners_of, run_offsets
+from almoner.llm.words import split_words
+
+
+class Shingles(NamedTuple):
+    """The different shingles of each text, by ascending hash and laid end to end, and how often each occurs."""
+
+    hashes: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    def of_text(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and weights of one text."""
+        own = slice(self.offsets[text], self.offsets[text + 1])
+        return self.hashes[own], self.weights[own]
+
+
+def weighted_shingles(texts: Sequence[str], length: int) -> Shingles:
+    """The runs of `length` words. A shorter text is one shingle: its words, or its characters if it has none."""
+    words = split_words(texts)
+    hashes, places = words.ngrams(length)
+    parts = []
+    for text, (first, end) in enumerate(pairwise(np.searchsorted(places, words.offsets).tolist())):
+        if first < end:
+            parts.append(np.sort(hashes[first:end]))
+        else:
+            content = words.of_text(text).tobytes() or texts[text].encode()
+            parts.append(np.array([xxhash.xxh64_intdigest(content)], np.uint64))
+    offsets, hashes = offsets_of([len(part) for part in parts]), np.concatenate(parts)
+    runs = run_offsets(owners_of(offsets), hashes)
+    return Shingles(hashes[runs[:-1]], np.diff(runs), np.searchsorted(runs, offsets))
+
+
+def probability_jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
+    """The sum, over shared shingles i, of 1 / (the sum over all j of max(x[j] / x[i], y[j] / y[i])).
+
+    It is the plain Jaccard similarity if no shingle repeats (Moulton and Jiang, 2018). In the order of
+    x / y, the maximum is the second term up to i and the first one after it, so running sums give it.
+    """
+    (left_hashes, left_weights), (right_hashes, right_weights) = left, right
+    places = np.searchsorted(right_hashes, left_hashes)
+    shared = right_hashes.take(places, mode="clip") == left_hashes
+    x, y = left_weights[shared], right_weights[places[shared]]
+    order = np.argsort(x / y)
+    x, y = x[order], y[order]
+    return float(np.sum(1 / ((left_weights.sum() - x.cumsum()) / x + (right_weights.sum() - y.sum() + y.cumsum()) / y)))
+
+
+def signatures(shingles: Shingles, registers: int) -> np.ndarray:
+    """Per text and register, the shingle that arrives there first. Two texts agree as often as they are similar.
+
+    Each shingle seeds a Poisson process whose rate is its weight, and each arrival goes to a random
+    register. A shingle stops as soon as its clock passes the latest of its text's registers, since it
+    can win no more. That makes the work shingles + registers * log(registers), not their product.
+    """
+    hashes, weights, owners = shingles.hashes, shingles.weights, owners_of(shingles.offsets)
+    texts = len(shingles.offsets) - 1
+    earliest, winners = np.full(texts * registers, np.inf), np.zeros(texts * registers, np.uint64)
+    clocks, drawn = np.zeros(len(hashes)), 0
+    while len(hashes):
+        # The few shingles of short texts need many arrivals, and draw ever more of them at once.
+        numbers = np.arange(drawn, drawn + max(1, drawn // 3), dtype=np.uint64)
+        bits = mix(hashes + GOLDEN * numbers[:, None])
+        gaps = -np.log(((bits >> 24).view(np.int64) + 0.5) * 2.0**-40)
+        times = clocks + (gaps.cumsum(axis=0) if len(numbers) > 1 else gaps) / weights
+        targets = owners * registers + ((bits.view(np.int64) & 0xFFFFFF) * registers >> 24)
+        np.minimum.at(earliest, targets.ravel(), times.ravel())
+        won = np.flatnonzero(times == earliest[targets])
+        winners[targets.ravel()[won]] = hashes[won % len(hashes)]
+        running = np.flatnonzero(times[-1] < earliest.reshape(texts, registers).max(axis=1)[owners])
+        hashes, weights, owners, clocks = hashes[running], weights[running], owners[running], times[-1, running]
+        drawn += len(numbers)
+    return winners.reshape(texts, registers)
+
+
+def band_keys(shingles: Shingles, bands: int, rows: int) -> np.ndarray:
+    """Per text and band, a signed 64-bit hash of the band's number and its `rows` registers."""
+    keys = np.arange(bands, dtype=np.uint64)
+    for register in np.split(signatures(shingles, bands * rows), rows, axis=1):
+        keys = mix(keys * GOLDEN + register)
+    return keys.view(np.int64)
