@@ -1,0 +1,139 @@
+"""A vantage-point tree (Yianilos, 1993) over one shard's vectors, searched for many queries at once.
+
+The inner product is no metric. So the vectors are scaled into the unit ball and lifted onto the sphere
+by one more coordinate, where a unit query is the nearer to a point the larger their inner product is
+(Bachrach et al., 2014).
+
+The tree is an order of the points. A node is a range of them, split in the middle into those inside and
+those outside a radius around its vantage point. Both are noted at the place of that split.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+# Covers the rounding of distances, which the square root magnifies near zero.
+_SLACK = 1e-6
+
+
+def build_tree(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the vectors and, at each place in it, the place of a vantage point (or -1) and its radius."""
+    points, _ = _lift(vectors)
+    order, vantages, radii = np.arange(len(points)), np.full(len(points), -1), np.zeros(len(points))
+    nodes = [(0, len(points))]
+    while nodes:
+        first, end = nodes.pop()
+        if end - first > leaf_size:
+            middle, members = (first + end) // 2, points[order[first:end]]
+            # Distances spread the most when they are taken from the rim.
+            rim = (members @ members.mean(axis=0)).argmin()
+            distances = _distances(members @ members[rim])
+            by_distance = np.argsort(distances, kind="stable")
+            vantages[middle], radii[middle] = order[first + rim], distances[by_distance[middle - first]]
+            order[first:end] = order[first:end][by_distance]
+            nodes += [(first, middle), (middle, end)]
+    return order, np.where(vantages >= 0, np.argsort(order)[vantages], -1), radii
+
+
+class TreeSearch:
+    """The `count` best points for each query, given the vectors in tree order and their ids.
+
+    The far side of a split is skipped if `factor` times the least distance that the triangle inequality
+    allows there exceeds that of the worst point kept. At a factor of 1 nothing better is ever skipped.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, vantages: np.ndarray, radii: np.ndarray):
+        self._ids, self._vectors, self._vantages, self._radii = ids, vectors, vantages, radii
+        self._points, self._scale = _lift(vectors)
+
+    def run(
+        self, queries: np.ndarray, factors: np.ndarray, count: int, own_ids: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the query, the id and the inner product of each result. No query gets its `own_ids`."""
+        norms = _norms(queries)
+        units = np.column_stack([queries / norms[:, None], np.zeros(len(queries))])
+        scores, ids = np.full((len(queries), count), -np.inf), np.zeros((len(queries), count), np.int64)
+        worst = np.full(len(queries), -np.inf)
+        reach = np.zeros(len(queries))
+
+        def scan(leaf: slice, asking: np.ndarray) -> None:
+            cosines = units[asking] @ self._points[leaf].T
+            if own_ids is not None:
+                cosines[own_ids[asking, None] == self._ids[leaf]] = -np.inf
+            floor = worst[asking]
+            if cosines.shape[1] > count and len(empty := np.flatnonzero(np.isinf(floor))):
+                floor[empty] = np.partition(cosines[empty], -count, axis=1)[:, -count]
+            rows, places = np.nonzero(cosines > floor[:, None] - _SLACK**2)
+            if len(rows):
+                products = _inner_products(queries, asking[rows], self._vectors, leaf.start + places)
+                changed = _merge(scores, ids, asking[rows], products, self._ids[leaf][places])
+                worst[changed] = scores[changed, -1] / norms[changed] / self._scale
+
+        # A first descent without detours gives each query a tight bound for the second, full one.
+        home = np.full(len(queries), -1)
+        for leaf, asking in self._leaves(units, reach):
+            asking = asking[home[asking] < 0]
+            home[asking] = leaf.start
+            scan(leaf, asking)
+        reach[:] = _distances(worst) / factors + _SLACK
+        for leaf, asking in self._leaves(units, reach):
+            scan(leaf, asking[home[asking] != leaf.start])
+            reach[asking] = _distances(worst[asking]) / factors[asking] + _SLACK
+        found = np.nonzero(scores > -np.inf)
+        return found[0], ids[found], scores[found]
+
+    def _leaves(self, units: np.ndarray, reach: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each leaf and the queries that may have a point within `reach` there. The reach may shrink meanwhile."""
+        nodes = [(0, len(self._ids), np.arange(len(units)), np.zeros(len(units)))]
+        while nodes:
+            first, end, asking, bounds = nodes.pop()
+            near = bounds <= reach[asking]
+            asking, bounds, middle = asking[near], bounds[near], (first + end) // 2
+            if not len(asking):
+                continue
+            if middle == first or self._vantages[middle] < 0:
+                yield slice(first, end), asking
+            else:
+                beyond = _distances(units[asking] @ self._points[self._vantages[middle]]) - self._radii[middle]
+                nodes.append((middle, end, asking, np.maximum(bounds, -beyond)))
+                nodes.append((first, middle, asking, np.maximum(bounds, beyond)))
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths of vectors that are not zero, without squaring very small or very large numbers."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+
+
+def _lift(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    norms = _norms(vectors)
+    scale = norms.max()
+    return np.column_stack([vectors / scale, np.sqrt(1 - (norms / scale) ** 2)]), scale
+
+
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+
+def _inner_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """Summed in the order of the components, so that equal vectors tie wherever they are stored."""
+    step = max(1, (1 << 16) // left.shape[1])
+    products = np.empty(len(left_rows))
+    for part in (slice(first, first + step) for first in range(0, len(left_rows), step)):
+        products[part] = (left[left_rows[part]] * right[right_rows[part]]).cumsum(axis=1)[:, -1]
+    return products
+
+
+def _merge(
+    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
+) -> np.ndarray:
+    """Sort new results, given by ascending row, into the rows of the best so far. Returns those rows."""
+    changed, first, which = np.unique(rows, return_index=True, return_inverse=True)
+    count = scores.shape[1]
+    columns = count + np.arange(len(rows)) - first[which]
+    more = (0, 0), (0, columns.max() + 1 - count)
+    all_scores, all_ids = np.pad(scores[changed], more, constant_values=-np.inf), np.pad(ids[changed], more)
+    all_scores[which, columns], all_ids[which, columns] = new_scores, new_ids
+    best = np.lexsort((all_ids, -all_scores))[:, :count]
+    scores[changed], ids[changed] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
+    return changed
