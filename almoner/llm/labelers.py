@@ -1,0 +1,182 @@
+"""Weak labelers of candidate spans. Each votes 1 for personal data, -1 against it, or 0 to abstain."""
+
+import ipaddress
+import re
+from typing import NamedTuple
+
+from almoner.llm.span_candidates import KINDS, Candidate, digits_of, is_card, is_ip, is_phone
+
+_CONTEXT_CHARACTERS, _CONTEXT_WORDS = 48, 3
+
+# Gazetteers: common names in English, German, French and Spanish, and words that name no person.
+_GIVEN_NAMES = frozenset(
+    """alice ana andreas anna antonio barbara carlos carmen catherine charles claire daniel david elizabeth emily emma
+    francisco françois hans helen isabel jacques james jane javier jean jennifer jessica john jorge josé joseph juan
+    julia jürgen karen klaus laura linda lucía luis manuel margaret maria maría marie mary matthew michael michel
+    miguel monika nathalie nicolas olivia patricia paul pedro peter petra philippe pierre richard robert sabine sarah
+    sophie stefan susan sylvie thomas ursula william wolfgang""".split()
+)
+_FAMILY_NAMES = frozenset(
+    """anderson becker bernard brown davis dubois dupont durand fernández fischer garcia garcía gómez gonzález
+    hoffmann jackson johnson jones laurent lefebvre leroy lópez martin martínez meyer miller moore moreau müller
+    pérez petit rodríguez sánchez schmidt schneider schulz smith taylor thompson wagner weber williams wilson""".split()
+)
+_TITLES = frozenset("dr frau herr madame mme monsieur mr mrs ms prof señor señora sr sra".split())
+_NOT_NAMES = _TITLES | frozenset(
+    """agency and apache avenue bank city college commons company contact corporation council dear der die el foundation
+    fund general gmbh group inc institute international la le les license limited ltd ministry national new north of
+    public republic road saint san school software south street the trust united university version""".split()
+)
+
+# Gazetteers: common top-level domains, mailboxes of a role, and how well-known kinds of keys begin.
+_DOMAINS = frozenset("at be ca ch co com de edu es eu fr gov info io it net nl org uk us".split())
+_ROLE_MAILBOXES = frozenset("admin contact help info noreply office postmaster sales support webmaster".split())
+_KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-", "xoxp-")
+
+# Words that announce each kind, and words that announce a number or code of no person.
+_CUES = {
+    "email": "contact correo courriel email mail write",
+    "ip": "address client host ip login",
+    "card": "amex card carte credit karte kreditkarte mastercard tarjeta visa",
+    "phone": "call cell fax handy mobile móvil phone tel telefon teléfono téléphone",
+    "iban": "account bank compte cuenta iban konto",
+    "national_id": "security social ssn taxpayer",
+    "secret": "apikey bearer contraseña key passe passwd password passwort secret token",
+    "birth_date": "birth birthday born dob geboren geburtsdatum nacida nacido nacimiento naissance né née",
+    "address": "address adresse dirección home lives resides ship",
+    "name": " ".join(_TITLES) + " dear name named patient regards signed sincerely",
+}
+_COUNTER_CUES = frozenset(
+    "build checksum commit digest doi hash invoice isbn md order part release revision serial sha sku version".split()
+)
+
+# How each kind is written when it is meant as such.
+_USUAL_FORMS = {
+    "email": r"[\w.+-]+ ?(@|[\[(](?i:at)[\])]).*[A-Za-z]{2}",
+    "ip": r"(0|[1-9][0-9]{0,2})(\.(0|[1-9][0-9]{0,2})){3}|[0-9a-f:]{12,}",
+    "card": r"[0-9]{4}([ -])([0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})",
+    "phone": r"(\+[0-9]{1,3} )?(\([0-9]{2,4}\) ?[0-9]{3,4}[ .-][0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4})|\+[0-9 ]{9,18}",
+    "iban": r"[A-Z]{2}[0-9]{2}( [A-Z0-9]{4}){3,7}( [0-9]{1,3})?",
+    "address": r"[1-9][0-9]{0,3} .+",
+}
+
+
+class Span(NamedTuple):
+    """What labelers see of a candidate: its `value`, and a little of the text on either side."""
+
+    kind: str
+    value: str
+    before: str
+    after: str
+
+
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W\d_]+", text.lower())
+
+
+def _either(condition: object) -> int:
+    return 1 if condition else -1
+
+
+def usual_form(span: Span) -> int:
+    """For values that are grouped and punctuated as their kind usually is."""
+    return int(span.kind in _USUAL_FORMS and bool(re.fullmatch(_USUAL_FORMS[span.kind], span.value)))
+
+
+def valid_number(span: Span) -> int:
+    """For numbers whose check digits, length or ranges are right, and against the others."""
+    match span.kind:
+        case "card":
+            return _either(is_card(span.value))
+        case "phone":
+            return 0 if is_phone(span.value) else -1
+        case "ip" if ":" not in span.value:
+            return _either(is_ip(span.value))
+        case "iban":
+            compact = span.value.replace(" ", "")
+            return _either(int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97 == 1)
+        case "national_id":
+            return _either(re.fullmatch(r"(?!000|666|9)...-(?!00)..-(?!0000)....", span.value))
+    return 0
+
+
+def part_of_a_code(span: Span) -> int:
+    """Against values that run on into letters or digits, such as a piece of a hash or the decimals of a number."""
+    return -bool(re.search(r"(\w|[0-9][.,/-])\Z", span.before) or re.match(r"\w|[.,/-][0-9]", span.after))
+
+
+def filler(span: Span) -> int:
+    """Against one word said twice, and values made of hardly any different characters."""
+    if span.kind == "name":
+        return -(len(set(_words(span.value))) == 1)
+    return -(len(set(filter(str.isalnum, span.value))) <= 2)
+
+
+def listed_beginning(span: Span) -> int:
+    """For known given names and key prefixes, and against card numbers that no bank issues."""
+    match span.kind:
+        case "name":
+            return int(_words(span.value)[0] in _GIVEN_NAMES)
+        case "secret":
+            return int(span.value.startswith(_KEY_PREFIXES))
+        case "card":
+            return -(digits_of(span.value)[0] not in "23456")
+    return 0
+
+
+def listed_ending(span: Span) -> int:
+    """For known family names and top-level domains."""
+    listed = {"name": _FAMILY_NAMES, "email": _DOMAINS}.get(span.kind, frozenset())
+    return int(not listed.isdisjoint(_words(span.value)[-1:]))
+
+
+def listed_as_impersonal(span: Span) -> int:
+    """Against organisations and places, mailboxes of a role, and addresses that are not on the internet."""
+    match span.kind:
+        case "name":
+            return -(not _NOT_NAMES.isdisjoint(_words(span.value)))
+        case "email":
+            return -(not _ROLE_MAILBOXES.isdisjoint(_words(span.value)[:1]))
+        case "ip":
+            try:
+                return -(not ipaddress.ip_address(span.value).is_global)
+            except ValueError:
+                return -1
+    return 0
+
+
+def announced(span: Span) -> int:
+    """For values that follow a word which announces their kind. A name must follow it directly."""
+    reach = 1 if span.kind == "name" else _CONTEXT_WORDS
+    return int(not set(_CUES[span.kind].split()).isdisjoint(_words(span.before)[-reach:]))
+
+
+def announced_otherwise(span: Span) -> int:
+    """Against values that follow a word such as "version" or "invoice"."""
+    return -(span.kind != "name" and not _COUNTER_CUES.isdisjoint(_words(span.before)[-2:]))
+
+
+LABELERS = (
+    usual_form,
+    valid_number,
+    part_of_a_code,
+    filler,
+    listed_beginning,
+    listed_ending,
+    listed_as_impersonal,
+    announced,
+    announced_otherwise,
+)
+
+# How many values each trait of `describe` can take.
+TRAIT_SIZES = (len(KINDS), 3, 3, 2)
+
+
+def describe(text: str, candidate: Candidate) -> tuple[int, ...]:
+    """A candidate's profile: the votes, then its kind, length, share of digits, and whether it is assigned."""
+    kind, start, end, _ = candidate
+    span = Span(kind, text[start:end], text[max(0, start - _CONTEXT_CHARACTERS) : start], text[end : end + 2])
+    digits = len(digits_of(span.value)) / len(span.value)
+    length, assigned = min(2, len(span.value) // 16), span.before.rstrip("\"' ").endswith((":", "="))
+    votes = [labeler(span) for labeler in LABELERS]
+    return *votes, KINDS.index(kind), length, (digits > 0) + (digits > 0.6), int(assigned)

@@ -1,0 +1,100 @@
+"""The stretches of a text that might be personal data, and the four base rules that settle some of them."""
+
+import re
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*BASE_KINDS, "iban", "national_id", "secret", "birth_date", "address", "name")
+
+
+class Candidate(NamedTuple):
+    """A stretch in code points. If it is `base`, it is personal data whatever the labelers say."""
+
+    kind: str
+    start: int
+    end: int
+    base: bool
+
+
+def digits_of(value: str) -> str:
+    """The ASCII digits in a value."""
+    return re.sub(r"[^0-9]+", "", value)
+
+
+def is_ip(value: str) -> bool:
+    """Whether no part between the dots exceeds 255. Leading zeros are allowed, in any number."""
+    return all(len(part := padded.lstrip("0")) <= 3 and int(part or 0) <= 255 for padded in value.split("."))
+
+
+def is_card(value: str) -> bool:
+    """Whether there are 14 to 19 digits that pass the Luhn check."""
+    digits = digits_of(value)
+    if not 14 <= len(digits) <= 19:
+        return False
+    return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
+
+
+def is_phone(value: str) -> bool:
+    """Whether there are 10 to 15 digits."""
+    return 10 <= len(digits_of(value)) <= 15
+
+
+class _Finder(NamedTuple):
+    """Group 1 of `pattern` is a candidate. Only texts with the `clue`, which RE2 finds quickly, are searched."""
+
+    kind: str
+    clue: str
+    pattern: str
+    is_base: Callable[[str], bool] | None = None
+
+
+_CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}"
+_STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Square|Way)"
+_AT, _DOT = r" ?[\[(](?i:at)[\])] ?", r"(?: ?[\[(](?i:dot)[\])] ?|\.)"
+_DATE = r"[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_NATIONAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}"
+_PASSWORD = r"(?i:password|passwd|passwort|mot de passe|contraseña) ?[:=] ?"
+
+# In the first two patterns, the second branch steps over a run in which no match can begin. The matches
+# are the same without it, but a long run would be tried from each of its characters.
+_FINDERS = (
+    _Finder("email", "@", r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|[A-Za-z0-9._%+-]+", bool),
+    _Finder("ip", r"[0-9]\.[0-9]+\.[0-9]", r"([0-9]++(?:\.[0-9]++){3})|[0-9]+", is_ip),
+    _Finder("card", r"[0-9](?:[ -]?[0-9]){12}", r"([0-9](?:[ -]?[0-9]){12,}+)", is_card),
+    _Finder("phone", r"\+[0-9]", r"(\+[0-9][ ().0-9-]+[0-9])", is_phone),
+    _Finder("email", _AT, rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++)+)"),
+    _Finder("ip", r":[0-9A-Fa-f]{0,4}:[0-9A-Fa-f]", r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])"),
+    _Finder("phone", r"[0-9]{3}[ .-][0-9]{4}", rf"(?<![\w+])({_NATIONAL_PHONE})\b"),
+    _Finder("iban", r"[A-Z]{2}[0-9]{2}", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
+    _Finder("national_id", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", r"\b([0-9]{3}-[0-9]{2}-[0-9]{4})\b"),
+    _Finder("secret", r"[0-9][A-Za-z]|[A-Za-z][0-9]", r"(?a)(?<![\w-])(?=[A-Za-z_-]*+[0-9])([\w-]{20,})"),
+    _Finder("secret", _PASSWORD, rf"""{_PASSWORD}["']?([^\s"']{{6,}})"""),
+    _Finder("birth_date", _DATE, rf"\b({_DATE})\b"),
+    _Finder("address", rf"[0-9] {_CAPITALISED} ", rf"\b([0-9]{{1,5}}(?: {_CAPITALISED}){{1,3}} {_STREET})\b"),
+    _Finder("name", f"{_CAPITALISED} {_CAPITALISED}", rf"\b(?=({_CAPITALISED} {_CAPITALISED})\b)"),
+)
+
+
+def find_candidates(texts: list[str]) -> list[list[Candidate]]:
+    """The candidates of each text. One that overlaps a base span would add nothing, and is left out."""
+    found: list[list[Candidate]] = [[] for _ in texts]
+    column = pa.array(texts, pa.large_string())
+    rows = np.flatnonzero(pc.match_substring_regex(column, "|".join(finder.clue for finder in _FINDERS)))
+    column = column.take(rows)
+    for kind, clue, pattern, is_base in _FINDERS:
+        for row in rows[np.flatnonzero(pc.match_substring_regex(column, clue))].tolist():
+            matches = (match for match in re.finditer(pattern, texts[row]) if match.lastindex)
+            found[row] += [Candidate(kind, *match.span(1), bool(is_base and is_base(match[1]))) for match in matches]
+    for row in rows.tolist():
+        settled = bytearray(len(texts[row]))
+        for _, start, end, base in found[row]:
+            if base:
+                settled[start:end] = b"\1" * (end - start)
+        different = dict.fromkeys(found[row])
+        found[row] = [span for span in different if span.base or 1 not in settled[span.start : span.end]]
+    return found
