@@ -1,0 +1,109 @@
+"""Ready-made entry points. Each takes a session and a folder with `documents`, `embeddings` or `benchmark`.
+
+Vocabulary files are looked for in `tokenizers`, by default the folder that TOKENIZER_DIR names.
+"""
+
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almoner.dataset import Dataset
+from almoner.llm.backoff import backoff_scores
+from almoner.llm.contamination import find_contamination
+from almoner.llm.language import identify_languages, train_language_model
+from almoner.llm.licenses import scan_licenses
+from almoner.llm.near_duplicates import duplicate_classes
+from almoner.llm.nearest import build_index, nearest_neighbours, tune_factor
+from almoner.llm.packing import pack_documents, with_checksums
+from almoner.llm.personal_data import find_personal_data, train_span_model
+from almoner.llm.span_candidates import BASE_KINDS
+from almoner.llm.token_counts import count_tokens
+from almoner.llm.token_files import read_token_files, write_token_files
+from almoner.llm.tokens import BYTE_BPE, MULTILINGUAL_RANKS, WORD_BPE, vocabulary_path
+from almoner.sources.scratch import scratch_folder
+
+# The result of `language_model_scores`, stated a second time in DuckDB SQL so that it can be checked.
+LANGUAGE_MODEL_SCORES_SQL = (files(__package__) / "sql" / "language_model_scores.sql").read_text(encoding="utf-8")
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return Dataset(spark, folder).table("documents")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the word trigrams of all other documents predict each document. Junk stands out at both ends."""
+    return backoff_scores(_documents(spark, folder))
+
+
+def license_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The texts and notices of common licences in the documents, with their coverage and spans."""
+    return scan_licenses(_documents(spark, folder))
+
+
+def token_counts(spark: SparkSession, folder: str, limit: int = 1024, tokenizers: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of `limit` tokens."""
+    counts = count_tokens(_documents(spark, folder), vocabulary_path(BYTE_BPE, tokenizers))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def token_file_digests(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, and give the place, length and checksum of each as read back from them.
+
+    Without an `output` folder, the files last until the application ends.
+    """
+    output = output or scratch_folder(spark, "tokens")
+    write_token_files(_documents(spark, folder), output, vocabulary_path(BYTE_BPE, tokenizers), end_id=0)
+    written = read_token_files(spark, output)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, count: int = 20, every: int = 20) -> DataFrame:
+    """The `count` nearest of all other vectors, for each vector whose id is divisible by `every`."""
+    vectors = Dataset(spark, folder).table("embeddings")
+    index, queries = build_index(vectors), vectors.where(F.col("vec_id") % every == 0)
+    return nearest_neighbours(index, queries, count, tune_factor(index, queries, count))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number of base spans of each kind, their digest, and all spans as `kind:start:end`."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, base = _documents(spark, folder), F.filter("spans", lambda span: span.base)
+    return find_personal_data(docs, train_span_model(docs)).select(
+        "doc_id",
+        *map(number, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_predictions(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's predicted language. A quarter of them is `held_out` of the training, to measure accuracy on."""
+    docs = _documents(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out), vocabulary_path(MULTILINGUAL_RANKS, tokenizers))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that occur in documents, with up to a fifth of their words changed."""
+    return find_contamination(_documents(spark, folder), Dataset(spark, folder).table("benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return duplicate_classes(_documents(spark, folder))
+
+
+def packed_piece_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(_documents(spark, folder), vocabulary_path(WORD_BPE, tokenizers), end_id=1)
+    return with_checksums(pieces).drop("token_ids")
