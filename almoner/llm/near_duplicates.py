@@ -169,13 +169,12 @@ def _link_the_rest(texts: DataFrame, labels: DataFrame, similarity: Similarity,
     """
     limit = 1 + 1 / (similarity.threshold - 2 * _ROUNDING)
     entries = stored = scratch.store(_rare_shingles(texts, similarity))
-    width = _FIRST_PIVOTS
+    entry, width = F.struct(*stored.columns), _FIRST_PIVOTS
+    partners = F.filter("pivots", lambda pivot: _may_link(entry, pivot, limit))
     while not (stored := scratch.store(_promising(entries, limit), replacing=stored)).isEmpty():
         pivots = top_per_group(stored, ["shingle"], [F.col("weight") / F.col("open_weight"), "node"], width)
-        pivots = pivots.groupBy("shingle").agg(F.collect_list(F.struct(*stored.columns)).alias("pivots"))
+        pivots = pivots.groupBy("shingle").agg(F.collect_list(entry).alias("pivots"))
         met = attach(stored, pivots, ["shingle"])
-        own = F.struct(*stored.columns)
-        partners = F.filter("pivots", lambda pivot, own=own: _may_link(own, pivot, limit))
         pairs = met.select("node", F.explode(partners["node"]).alias("pivot")).distinct()
         merges = connected_components(_verified(pairs, texts, similarity, ends="component"))
         labels = scratch.store(_merged(labels, merges).union(merges).distinct(), replacing=labels)
