@@ -76,7 +76,8 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = scratch.store(_rows_of(docs, candidates).select("node", "row.text"))
 
         members = scratch.store(_with_pivots(members), replacing=members)
-        labels = connected_components(_verified(members.select("node", "pivot").distinct(), texts, similarity))
+        pairs = members.select("node", "pivot").distinct().withColumns({"a": F.col("node"), "b": F.col("pivot")})
+        labels = connected_components(_verified(pairs, texts, similarity))
         unsettled = _unsettled_nodes(_labelled(members, labels))
         texts = scratch.store(texts.join(unsettled, "node"), replacing=texts)
         labels = _link_the_rest(texts, labels, similarity, scratch)
@@ -124,8 +125,8 @@ def _with_pivots(members: DataFrame) -> DataFrame:
     return attach(members.drop("count"), pivots, ["bucket"]).where(F.col("node") != F.col("pivot"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, ends: str = "node") -> DataFrame:
-    """The pairs of `node` and `pivot` whose exact similarity suffices, as links between the texts' `ends`."""
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The link from `a` to `b` of each pair whose `node` and `pivot` have texts of sufficient exact similarity."""
 
     def verify(blocks: Blocks) -> Iterator[list]:
         for block in blocks:
@@ -136,8 +137,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, ends:
             yield block.select(["a", "b"]).filter(scores >= similarity.threshold - _ROUNDING).columns
 
     # The pivots come last: by then the rows weigh what they cost, so Spark splits those of a hot pivot.
-    paired = attach(pairs, texts.select("node", F.col(ends).alias("a"), "text"), ["node"])
-    paired = attach(paired, texts.select("node", ends, "text").toDF("pivot", "b", "pivot_text"), ["pivot"])
+    texts = texts.select("node", "text")
+    paired = attach(attach(pairs, texts, ["node"]), texts.toDF("pivot", "pivot_text"), ["pivot"])
     return map_blocks(paired, verify, "a long, b long", measured=["text", "pivot_text"])
 
 
@@ -175,8 +176,8 @@ def _link_the_rest(texts: DataFrame, labels: DataFrame, similarity: Similarity,
         pivots = top_per_group(stored, ["shingle"], [F.col("weight") / F.col("open_weight"), "node"], width)
         pivots = pivots.groupBy("shingle").agg(F.collect_list(entry).alias("pivots"))
         met = attach(stored, pivots, ["shingle"])
-        pairs = met.select("node", F.explode(partners["node"]).alias("pivot")).distinct()
-        merges = connected_components(_verified(pairs, texts, similarity, ends="component"))
+        pairs = met.withColumn("other", F.explode(partners)).select("node", "other.node", "component", "other.component")
+        merges = connected_components(_verified(pairs.toDF("node", "pivot", "a", "b").distinct(), texts, similarity))
         labels = scratch.store(_merged(labels, merges).union(merges).distinct(), replacing=labels)
         entries = _merged(met.where(~F.array_contains("pivots.node", F.col("node"))).drop("pivots"), merges)
         width = min(8 * width, _MOST_PIVOTS)
