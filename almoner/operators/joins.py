@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 def look_up(rows: DataFrame, key: Column, entries: DataFrame) -> DataFrame:
     """Add the values that `entries`, keyed by its first column, lists for `key`; null if it lists none.
 
-    A key that is listed twice never multiplies rows.
+    A key that is listed twice never multiplies rows, and is refused as in `unique_entries`.
     """
-    listed = F.col("_listed")
-    entries = entries.toDF("_listed", *entries.columns[1:]).where(listed.isNotNull()).dropDuplicates(["_listed"])
-    return rows.join(entries, key == listed, "left").drop("_listed")
+    entries = unique_entries(entries).toDF("_listed", *entries.columns[1:])
+    return rows.join(entries, key == F.col("_listed"), "left").drop("_listed")
+
+
+def unique_entries(entries: DataFrame) -> DataFrame:
+    """One entry for each non-null value of the first column. A key with two different values stops the job."""
+    key, *values = entries.columns
+    found = entries.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*values)).alias("_found"))
+    conflict = F.raise_error(F.format_string(f"The lookup key {key}[%s] has two different values", key))
+    only = F.when(F.size("_found") > 1, conflict).otherwise(F.col("_found")[0])
+    return found.select(key, *(only[name].alias(name) for name in values))
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,7 +5,7 @@ Goals travel as one array column, `sdg_goals`; the 17 indicator columns are made
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.goals import declared_goals, goal_set, indicated_goals, no_goals
@@ -30,6 +30,7 @@ from almoner.schema import (
     YEAR,
     present_columns,
     require_columns,
+    unused_name,
 )
 
 # Maps a code column of the grants to its (code, goals) lookup, most specific level first.
@@ -64,20 +65,24 @@ def infer_goals(grants: DataFrame, goal_maps: GoalMaps, output: str = "inferred_
     """
     found = []
     for level in present_columns(grants, goal_maps):
-        found.append(f"_goals_of_{level}")
+        found.append(unused_name(grants, f"goals_of_{level}"))
         entries = goal_maps[level].select("code", goal_set("goals").alias(found[-1]))
         grants = look_up(grants, whole_part(level), entries)
     return grants.withColumn(output, F.coalesce(*found, no_goals())).drop(*found)
 
 
-def assign_goals(grants: DataFrame, goal_maps: GoalMaps, column: str = TARGETS) -> DataFrame:
-    """Add `sdg_goals`: the declared goals if the donor wrote anything at all, else the inferred ones.
+def assign_goals(grants: DataFrame, goal_maps: GoalMaps, column: str = TARGETS, output: str = GOALS) -> DataFrame:
+    """Add each grant's goals, as `chosen_goals` chooses them."""
+    require_columns(grants, [column], "Goal tagging")
+    return infer_goals(grants, goal_maps, output).withColumn(output, chosen_goals(output, column))
+
+
+def chosen_goals(inferred: str, column: str = TARGETS) -> Column:
+    """The declared goals if the donor wrote anything at all, else the inferred ones.
 
     A declaration that yields no goal is not replaced by inference.
     """
-    require_columns(grants, [column], "Goal tagging")
-    inferred = infer_goals(grants, goal_maps, GOALS)
-    return inferred.withColumn(GOALS, F.when(is_blank(column), F.col(GOALS)).otherwise(declared_goals(column)))
+    return F.when(is_blank(column), F.col(inferred)).otherwise(declared_goals(column))
 
 
 def multi_hot(
@@ -91,7 +96,8 @@ def multi_hot(
 
 def tag_grants(grants: DataFrame, goal_maps: GoalMaps) -> DataFrame:
     """The grants as they are, plus the indicators `sdg_goal_1` to `sdg_goal_17`."""
-    return multi_hot(assign_goals(grants, goal_maps))
+    goals = unused_name(grants, GOALS)
+    return multi_hot(assign_goals(grants, goal_maps, output=goals), goals)
 
 
 def gather_goals(tagged: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:

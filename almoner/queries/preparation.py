@@ -32,8 +32,8 @@ def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
 def assign_goals(spark: SparkSession, folder: str) -> DataFrame:
     """Each grant's targets and codes beside the goals that either route gives, and those that it ends with."""
     data = Dataset(spark, folder)
-    goal_maps = data.goal_maps()
-    grants = tagging.infer_goals(tagging.parse_goals(tagging.assign_goals(data.raw(), goal_maps)), goal_maps)
+    both_ways = tagging.infer_goals(tagging.parse_goals(data.raw()), data.goal_maps())
+    grants = both_ways.withColumn(GOALS, tagging.chosen_goals("inferred_goals"))
     goal_lists = (goal_text(name).alias(name) for name in ("declared_goals", "inferred_goals", GOALS))
     return grants.select("row_id", TARGETS, "subsector", "sector", *goal_lists)
 

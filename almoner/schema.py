@@ -68,6 +68,9 @@ GRANT_COLUMNS = (
     "reported_at",
 )
 
+# The columns that the stages add to the main table.
+ADDED_COLUMNS = (*INDICATORS, "duration_years", POOLED, YEAR, ISO3, "thematic_score", "commitment_gap")
+
 # The columns without which the four stages cannot run.
 REQUIRED_COLUMNS = (COUNTRY, "expected_duration", MACRO_REGION, TARGETS, SECTOR, COMMITMENT, AMOUNT, "year")
 
@@ -108,6 +111,13 @@ def present_columns(table: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in names if name.lower() in columns]
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """A name for a working column that replaces none of the table's own."""
+    while present_columns(table, [name]):
+        name = f"_{name}"
+    return name
+
+
 def require_columns(table: DataFrame, names: Iterable[str], purpose: str) -> None:
     """Raise `InputError` naming every column that `purpose` needs and the table lacks."""
     columns = {column.lower() for column in table.columns}

@@ -27,8 +27,8 @@ _INFERRED_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean":
 def write_csv(table: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()) -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier one.
 
-    Nulls, NaN and infinities are empty fields. With `order_by`, the files taken in name order hold the
-    rows in rising order, nulls last.
+    Nulls, NaN and infinities are empty fields, and nested values are JSON. With `order_by`, the files
+    taken in name order hold the rows in rising order, nulls last.
     """
     if order_by:
         table = table.orderBy(*(as_column(key).asc_nulls_last() for key in order_by))
@@ -38,6 +38,8 @@ def write_csv(table: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()
             rendered[field.name] = finite(field.name)
         elif isinstance(field.dataType, T.TimestampNTZType):
             rendered[field.name] = as_column(field.name).cast("string")
+        elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+            rendered[field.name] = F.to_json(as_column(field.name))
     writer = table.withColumns(rendered).write.options(**DIALECT, lineSep="\n", emptyValue="")
     replace_folder(table.sparkSession, path, writer.csv)
 

@@ -1,14 +1,19 @@
 """Delivered files as rows of `file_id`, `file_name`, `received_at` and `content`.
 
 A file named `<id>@<yyyyMMddTHHmmss.SSSSSS>.<extension>` keeps that id and time of delivery. Any other
-file gets an id from its path and a time from the file system.
+file gets an id from its path and a time from the file system. Rows that are read from a folder also have
+the file's `length`, `uri` and `modified_at`.
 """
 
+import io
 import re
+import string
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import BinaryIO
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TIME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _NAME_PATTERN = r"\A(-?\d+)@(\d{8}T\d{6}\.\d{6})(\.empty)?\.\w+\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_READ_BYTES = 2**20
 
 
 def read_deliveries(spark: SparkSession, folder: str, extension: str) -> DataFrame:
@@ -38,14 +44,33 @@ def watch_deliveries(spark: SparkSession, folder: str, extension: str, files_per
     return _load(spark.readStream.options(**limit), folder, extension)
 
 
-def read_delivered_lines(spark: SparkSession, folder: str, extension: str, longer_than: int) -> DataFrame:
-    """Each `line` of the large files, which Spark splits over tasks, with a `place` that sorts it in its file."""
-    lines = spark.read.options(**_listing(extension)).text(folder, lineSep="\n")
-    return lines.where(F.col("_metadata.file_size") > longer_than).select(
-        _file_id(F.col("_metadata.file_path")).alias("file_id"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("line"),
-    )
+def opened(files: Iterable[dict]) -> Iterator[tuple[dict, BinaryIO]]:
+    """Inside a task: each row with the file that its `uri` names, which stays open until the next row is asked for."""
+    folders = {}
+    for file in files:
+        parent, _, name = file["uri"].rpartition("/")
+        if parent not in folders:
+            folders[parent] = arrow_file_system(parent)
+        file_system, folder = folders[parent]
+        with io.BufferedReader(file_system.open_input_file(f"{folder}/{unquote(name)}"), _READ_BYTES) as stream:
+            yield file, stream
+
+
+def load_contents(files: DataFrame) -> DataFrame:
+    """Add `content` to chosen deliveries from their `uri`, so that choosing them need not carry their bytes along."""
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (_, stream) in enumerate(opened(batch.select(["uri"]).to_pylist())):
+                yield batch.slice(row, 1).append_column("content", pa.array([stream.read()], pa.binary()))
+
+    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
+    return files.mapInArrow(load, schema).withColumn("content", _content(F.col("uri")))
+
+
+def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a URI of Spark's."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
 def _listing(extension: str) -> dict[str, object]:
@@ -60,6 +85,10 @@ def _file_id(path: Column) -> Column:
     return F.coalesce(_name_part(path, 1).try_cast("bigint"), F.xxhash64(path))
 
 
+def _content(path: Column) -> Column:
+    return F.when(_name_part(path, 3).isNull(), F.col("content")).otherwise(F.lit(b""))
+
+
 def _load(reader: DataFrameReader | DataStreamReader, folder: str, extension: str) -> DataFrame:
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**_listing(extension)).load(folder)
     path = F.col("path")
@@ -68,8 +97,10 @@ def _load(reader: DataFrameReader | DataStreamReader, folder: str, extension: st
         _file_id(path).alias("file_id"),
         F.substring_index(path, "/", -1).alias("file_name"),
         F.coalesce(received, F.col("modificationTime").cast("timestamp_ntz")).alias("received_at"),
-        F.when(_name_part(path, 3).isNull(), F.col("content")).otherwise(F.lit(b"")).alias("content"),
+        _content(path).alias("content"),
         "length",
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("modificationTime").alias("modified_at"),
     )
 
 
@@ -93,7 +124,7 @@ def unpack_deliveries(deliveries: DataFrame, folder: str, extension: str, subfol
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name first, so that a lost or repeated task leaves no partial file."""
-    file_system, folder = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
+    file_system, folder = arrow_file_system(folder_uri)
     for batch in batches:
         for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
             parent = f"{folder}/{name}".rpartition("/")[0]

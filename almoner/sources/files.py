@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
@@ -81,22 +81,33 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     The earlier folder stays in place until the new one is complete, so it survives a failed write and
     may be that write's input. It is then kept under `_replaced`, beside the new one.
     """
-    if not exists(spark, path):
-        write(path)
-        return
-    file_system, location = _locate(spark, path)
-    parent, name = file_system.makeQualified(location).getParent().toString(), location.getName()
-    name = name.replace("=", "-")  # Spark would take a hidden folder with '=' in its name for a partition.
+    finish_replacing(spark, path)
+    parent, name = _parent_and_name(spark, path)
     draft = f"{parent}/_{unique_name(name)}"
     write(draft)
-    move(spark, path, f"{parent}/_replaced/{unique_name(name)}")
-    move(spark, draft, path)
+    move(spark, draft, f"{parent}/_next-{name}")
+    finish_replacing(spark, path)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Put a complete new folder in place, if one is waiting. A writer that stopped among its renames leaves one."""
+    parent, name = _parent_and_name(spark, path)
+    if exists(spark, complete := f"{parent}/_next-{name}"):
+        if exists(spark, path):
+            move(spark, path, f"{parent}/_replaced/{unique_name(name)}")
+        move(spark, complete, path)
+
+
+def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    file_system, location = _locate(spark, path)
+    # Spark would take a hidden folder with '=' in its name for a partition.
+    return file_system.makeQualified(location).getParent().toString(), location.getName().replace("=", "-")
 
 
-def fill_parquet(table: DataFrame, path: str) -> None:
+def fill_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet files into a new or empty folder."""
     with temporary_settings(table.sparkSession, WIDE_ROWS):
-        table.write.mode("append").parquet(path)
+        table.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Parquet tables that can be updated while they are being read."""
 
 from collections import deque
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from almoner.functions import ColumnOrName, as_column
 from almoner.sources.files import Journal, OwnFolder, fill_parquet
 
 WHOLE_TABLE = "all"
@@ -48,12 +48,15 @@ class SnapshotTable:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         names = entry["parts"].keys() if parts is None else entry["parts"].keys() & map(str, parts)
         folders = [f"{self.path}/data/{entry['parts'][name]}" for name in sorted(names)]
-        return self.spark.read.schema(T.StructType.fromJson(entry["schema"])).parquet(*folders)
+        schema = T.StructType.fromJson(entry["schema"])
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        # Spark moves the columns that name subfolders to the end.
+        return rows if rows.columns == schema.names else rows.select(*map(as_column, schema.names))
 
-    def draft(self, rows: DataFrame) -> str:
+    def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows that stay invisible until `commit` names the returned folder."""
         folder = self._new_folder()
-        fill_parquet(rows, folder.path)
+        fill_parquet(rows, folder.path, partition_by)
         return folder.name
 
     def commit(self, schema: T.StructType, parts: Mapping[str, str], **notes: Any) -> None:
@@ -74,13 +77,15 @@ class SnapshotTable:
         """Replace the whole table. `rows` may be derived from the table itself."""
         self.commit(rows.schema, {WHOLE_TABLE: self.draft(rows)})
 
-    def replace_parts(self, rows: DataFrame, column: str, values: Iterable[int] | None = None, **notes: Any) -> None:
+    def replace_parts(
+        self, rows: DataFrame, column: ColumnOrName, values: Iterable[int] | None = None, **notes: Any
+    ) -> None:
         """Store rows as one part per value of an integer column, in place of the parts for `values`.
 
         The files of other parts are left alone. Without `values`, all parts are replaced.
         """
         folder = self._new_folder()
-        by_part = rows.withColumn("part", F.col(column)).hint("rebalance", "part")
+        by_part = rows.withColumn("part", as_column(column)).hint("rebalance", "part")
         by_part.write.mode("append").partitionBy("part").parquet(folder.path)
         parts = {} if values is None else self.parts()
         for value in values or ():

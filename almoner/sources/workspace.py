@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.functions import ColumnOrName
 from almoner.sources.csv_tables import read_csv_text, write_csv
-from almoner.sources.files import write_parquet
+from almoner.sources.files import exists, finish_replacing, write_parquet
 from almoner.sources.scratch import output_folder
 from almoner.sources.snapshots import WHOLE_TABLE, SnapshotTable
 
@@ -45,10 +45,10 @@ class Workspace:
         """A typed table of the store."""
         return SnapshotTable(self.spark, self.path("store", name))
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a typed table, and return it as stored."""
+    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a typed table, and return it as stored. Filters on the `partition_by` columns skip whole files."""
         table = self.table(name)
-        draft = table.draft(rows)
+        draft = table.draft(rows, partition_by)
         self._on_step(f"wrote {name}")
         table.commit(rows.schema, {WHOLE_TABLE: draft})
         self._on_step(f"stored {name}")
@@ -61,6 +61,8 @@ class Workspace:
 
     def exported(self, name: str) -> DataFrame:
         """A CSV table as it was written, with every column as text."""
+        if not exists(self.spark, self.path(name)):
+            finish_replacing(self.spark, self.path(name))
         return read_csv_text(self.spark, self.path(name))
 
     def report(self, name: str, rows: DataFrame) -> None:

@@ -34,6 +34,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
         assert got == want or all(map(_close, got, want)), f"{got} != {want}"
 
 
+def final_plan(table: DataFrame) -> str:
+    """The plan as it was really run, after adaptive execution."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 
