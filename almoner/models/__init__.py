@@ -4,6 +4,3 @@ Each learns from the years before `TEST_YEAR`, and reports how well it does on t
 """
 
 TEST_YEAR = 2023
-
-# Models grow with the number of sectors or countries, and refuse input that has more than this.
-MAX_CATEGORIES = 2000

@@ -1,52 +1,64 @@
 """Segmenting donors by their sectors, and suggesting countries that they might fund next."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import ratio
-from almoner.models import MAX_CATEGORIES, TEST_YEAR
+from almoner.models import TEST_YEAR
+from almoner.models.clustering import cluster
 from almoner.operators.cleaning import paid_rows
 from almoner.operators.joins import attach
+from almoner.operators.ordering import number_rows
 from almoner.operators.profiles import category_list, profile_overlaps, share_profiles
 from almoner.schema import AMOUNT, DONOR, ISO3, SECTOR, YEAR
-from almoner.session import run_together
 from almoner.sources.scratch import materialize
 from almoner.sources.workspace import Workspace
 
 
-def donor_segments(grants: DataFrame, workspace: Workspace, segments: int = 8, starts: int = 3) -> DataFrame:
+def donor_segments(
+    grants: DataFrame, workspace: Workspace, segments: int = 8, starts: int = 3, dimensions: int = 512
+) -> DataFrame:
     """Group donors by the share of their money that each sector gets, by the best of several runs of k-means.
 
     `distance` is that from a donor's shares to its segment's mean. The stored table `segment_profiles`
-    has each segment's size and mean share per sector.
+    has each segment's size and mean share per sector. Both are exact for any number of sectors. For k-means
+    itself, the sectors are dealt out over `dimensions` axes, the most used first.
     """
-    cells = materialize(paid_rows(grants, [DONOR, SECTOR]).groupBy(DONOR, SECTOR).agg(F.sum(AMOUNT).alias("funding")))
-    sectors = category_list(cells, SECTOR, MAX_CATEGORIES)
-    donors = materialize(share_profiles(cells, DONOR, SECTOR, "funding", sectors))
-    if sectors:
-        points = donors.withColumn("features", array_to_vector(F.col("profile")))
-        learners = [KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment") for seed in range(starts)]
-        models = run_together(workspace.spark, *(partial(learner.fit, points) for learner in learners))
-        donors = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    else:
-        donors = donors.withColumn("segment", F.lit(0))
-
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile"))))
-    means = donors.groupBy("segment").agg(F.count("*").alias("donor_count"), mean.alias("mean"))
-    by_sector = F.map_from_arrays(F.lit(sectors).cast("array<string>"), "mean").alias("mean_shares")
-    means = workspace.store("segment_profiles", means.select("segment", "donor_count", by_sector))
-    gaps = F.zip_with("profile", F.map_values("mean_shares"), lambda own, mean: own - mean)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    return attach(donors, means, ["segment"]).select(
-        DONOR, F.col("total").alias("funding"), "segment", distance.alias("distance")
-    )
+    cells = paid_rows(grants, [DONOR, SECTOR]).groupBy(DONOR, SECTOR).agg(F.sum(AMOUNT).alias("paid"))
+    cells = cells.withColumn("funding", F.sum("paid").over(Window.partitionBy(DONOR)))
+    cells = materialize(cells.select(DONOR, SECTOR, "funding", ratio("paid", "funding").alias("share")))
+    assigned = materialize(_assign_segments(cells, segments, starts, dimensions))
+    cells = cells.join(assigned, DONOR)
+
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("donor_count"))
+    means = attach(cells.groupBy("segment", SECTOR).agg(F.sum("share").alias("shares")), sizes, ["segment"])
+    mean_share = ratio("shares", "donor_count").alias("mean_share")
+    means = workspace.store("segment_profiles", means.select("segment", "donor_count", SECTOR, mean_share))
+
+    def extent(prefix: str) -> list[Column]:
+        return [F.sum(F.pow("mean_share", 2)).alias(f"{prefix}_squares"), F.count("*").alias(f"{prefix}_sectors")]
+
+    gaps = F.sum(F.pow(F.col("share") - F.col("mean_share"), 2)).alias("gaps")
+    donors = attach(cells, means, ["segment", SECTOR]).groupBy(DONOR, "funding", "segment").agg(gaps, *extent("own"))
+    lacking = F.when(F.col("own_sectors") < F.col("all_sectors"), F.col("all_squares") - F.col("own_squares"))
+    distance = F.sqrt(F.col("gaps") + F.greatest(lacking, F.lit(0.0))).alias("distance")
+    whole = means.groupBy("segment").agg(*extent("all"))
+    return attach(donors, whole, ["segment"]).select(DONOR, "funding", "segment", distance)
+
+
+def _assign_segments(cells: DataFrame, segments: int, starts: int, dimensions: int) -> DataFrame:
+    sectors = number_rows(cells.groupBy(SECTOR).count(), [F.desc("count"), SECTOR])
+    axes = list(range(min(sectors.count(), dimensions)))
+    if not axes:
+        return cells.select(DONOR, F.lit(0).alias("segment"))
+    placed = attach(cells, sectors.select(SECTOR, ((F.col("position") - 1) % dimensions).alias("axis")), [SECTOR])
+    on_axes = placed.groupBy(DONOR, "axis").agg(F.sum("share").alias("share"))
+    points = materialize(share_profiles(on_axes, DONOR, "axis", "share", axes).sortWithinPartitions(DONOR))
+    points = points.withColumn("features", array_to_vector(F.col("profile")))
+    return cluster(points, segments, "segment", starts).select(DONOR, "segment")
 
 
 def recommend_countries(
@@ -61,7 +73,7 @@ def recommend_countries(
     is_history = (F.col(YEAR) < test_year).alias("is_history")
     links = materialize(paid_rows(grants, [DONOR, ISO3, YEAR]).groupBy(DONOR, ISO3, is_history).count())
     history = links.where("is_history")
-    countries = category_list(history, ISO3, MAX_CATEGORIES)
+    countries = category_list(history, ISO3)
     profiles = materialize(share_profiles(history, DONOR, ISO3, "count", countries))
     overlaps = profile_overlaps(profiles, len(countries))
     hops = overlaps / overlaps.sum(axis=1, keepdims=True)

@@ -1,12 +1,12 @@
 """Predicting what donors left out of their reports, and which promises they will not keep."""
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.goals import goal_text
 from almoner.functions.numbers import ratio, whole_part
-from almoner.models import MAX_CATEGORIES, TEST_YEAR
+from almoner.models import TEST_YEAR
 from almoner.models.classifier import (
     TEST,
     TRAIN,
@@ -17,9 +17,9 @@ from almoner.models.classifier import (
     text_tokens,
     value_tokens,
 )
+from almoner.models.naive_bayes import classify, train_naive_bayes
 from almoner.operators.cleaning import coerce_numeric, complete_rows
 from almoner.operators.ordering import size_band
-from almoner.operators.profiles import category_list
 from almoner.operators.tagging import GoalMaps, explode_goals, infer_goals, parse_goals
 from almoner.schema import (
     AMOUNT,
@@ -85,14 +85,8 @@ def predict_sector(
     """Predict the sector of the test grants and of those that lack one, by naive Bayes on their words alone."""
     split = split_by_year(F.col(SECTOR).isNotNull(), test_year)
     training, others = _split(materialize(grants.select("row_id", split, SECTOR, text_tokens().alias("tokens"))))
-    sectors = F.lit(category_list(training, SECTOR, MAX_CATEGORIES)).cast("array<string>")
-    labels = workspace.spark.range(0, 1, 1, 1).select(F.posexplode(sectors).alias("label", SECTOR))
-    workspace.store("sector_labels", labels)
-    training = training.withColumn("label", F.array_position(sectors, F.col(SECTOR)) - 1)
-    scored = class_probabilities(NaiveBayes(smoothing=0.1), training, others, workspace, "sector", features)
-
-    likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
-    named = scored.withColumn("predicted_sector", F.try_element_at(sectors, likeliest)).drop("chances")
+    model = workspace.store("sector_model", train_naive_bayes(training.withColumnRenamed(SECTOR, "label"), features))
+    named = classify(model, others, features).withColumnRenamed("label", "predicted_sector")
     predictions = workspace.store("predicted_sectors", named)
     errors = F.count_if(~F.equal_null(SECTOR, "predicted_sector"))
     figures = (F.count("*").alias("test_rows"), errors.alias("errors"), ratio(errors, F.count("*")).alias("error_rate"))

@@ -1,79 +1,73 @@
 """Finding what the grants without a goal are about, to guide additions to the code-to-goal maps."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import ratio, whole_part
 from almoner.functions.text import words
+from almoner.models.clustering import cluster
 from almoner.operators.joins import attach
+from almoner.operators.ordering import top_per_group
 from almoner.operators.tagging import explode_goals
 from almoner.operators.totals import add_up, as_doubles, funding_totals, leading
 from almoner.schema import AMOUNT, GOAL, GOAL_NUMBERS, GOALS
 from almoner.session import run_together
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import Scratch, materialize
 
-VOCABULARY_SIZE = 20_000
-
-# A step learns from about this many texts, or more if the steps would otherwise not add up to one pass.
 STEPS = 20
-TEXTS_PER_STEP = 50_000
 
 # A word is telling if the goals of the grants that use it differ this much from those of all grants,
 # in nats of Kullback-Leibler divergence beyond what a small sample shows by chance.
 MIN_DIVERGENCE = 0.05
 
 
-def untagged_grant_themes(grants: DataFrame, themes: int = 12, words_shown: int = 8, seed: int = 0) -> DataFrame:
-    """One row per theme in the descriptions of the grants that have no goal, by latent Dirichlet allocation.
+def untagged_grant_themes(
+    grants: DataFrame, themes: int = 12, words_shown: int = 8, features: int = 2**16
+) -> DataFrame:
+    """One row per theme in the descriptions of the grants that have no goal, by k-means on cosines.
 
     Only words that say something about goals among the tagged grants are used, which removes filler and
-    stock phrases in any language. `suggested_goal` is the goal that a theme's `top_words` point to, and
-    `top_subsector` the commonest code among its grants. Grants without a telling word have a null theme.
+    stock phrases in any language. All of them are hashed into `features` values, and every step learns from
+    every text. `top_words` are those that most of a theme's grants use, `suggested_goal` is the goal that
+    they point to, and `top_subsector` the code most over-represented among its grants. Grants without a
+    telling word have a null theme.
     """
-    spark = grants.sparkSession
     used = F.array_distinct(words("project_description"))
-    texts = materialize(grants.select(GOALS, AMOUNT, whole_part("subsector").alias("code"), used.alias("words")))
-    pointers, untagged = run_together(
-        spark, lambda: materialize(_telling_words(texts)), lambda: materialize(texts.where(F.size(GOALS) == 0))
-    )
-    vocabulary = _vocabulary(untagged, pointers)
-    if len(vocabulary) > 1:
-        themed, theme_words = _fit_themes(untagged, vocabulary, themes, words_shown, seed)
-    else:
-        themed = untagged.withColumn("theme", F.lit(None).cast("int"))
-        theme_words = spark.createDataFrame([], "theme int, word string, weight double")
-
-    by_code = funding_totals(themed, "theme", "code")
-    sizes = as_doubles(add_up(by_code.groupBy("theme"), top_subsector=leading("code", "grant_count")))
-    report = sizes.join(_describe(theme_words, pointers), "theme", "left")
+    with Scratch() as scratch:
+        texts = scratch.store(grants.select(GOALS, AMOUNT, whole_part("subsector").alias("code"), used.alias("words")))
+        numbered = texts.where(F.size(GOALS) == 0).withColumn("text", F.monotonically_increasing_id())
+        pointers, untagged = run_together(
+            grants.sparkSession, lambda: materialize(_telling_words(texts)), lambda: scratch.store(numbered)
+        )
+        uses = untagged.select("text", F.explode("words").alias("word"))
+        uses = attach(uses, pointers.select("word").distinct(), ["word"], "left_semi")
+        telling = scratch.store(uses.groupBy("text").agg(F.collect_list("word").alias("words")))
+        themed = materialize(untagged.drop("words").join(_main_themes(telling, themes, features), "text", "left"))
+
+    uses = themed.select("theme", F.explode("words").alias("word"))
+    weights = uses.groupBy("theme", "word").agg(F.count("*").alias("weight"))
+    theme_words = top_per_group(weights, ["theme"], [F.desc("weight"), "word"], words_shown)
+    report = _sizes(themed).join(_describe(theme_words, pointers), "theme", "left")
     return report.select("theme", "top_words", "suggested_goal", "top_subsector", "grant_count", "funding")
 
 
-def _vocabulary(untagged: DataFrame, pointers: DataFrame) -> list[str]:
-    """The telling words that recur most among the grants without a goal; their number bounds the model."""
-    uses = untagged.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
-    commonest = uses.join(pointers, "word", "left_semi").orderBy(F.desc("count"), "word")
-    return [row["word"] for row in commonest.take(VOCABULARY_SIZE)]
-
-
-def _fit_themes(
-    untagged: DataFrame, vocabulary: list[str], themes: int, words_shown: int, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """The grants with their main `theme`, and each theme's heaviest words with their `weight`."""
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(untagged)
-    step_share = max(1 / STEPS, min(1.0, TEXTS_PER_STEP / untagged.count()))
-    model = LDA(k=themes, seed=seed, maxIter=STEPS, subsamplingRate=step_share, learningOffset=1.0).fit(counted)
-
-    mix = F.col("mix")
-    main_theme = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)) - 1).cast("int")
-    mixed = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    terms = model.describeTopics(words_shown).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-    word = F.get(F.split(F.lit(" ".join(vocabulary)), " "), F.col("termIndices"))
-    theme_words = terms.select("topic", word, "termWeights").toDF("theme", "word", "weight")
-    return mixed.withColumn("theme", main_theme), theme_words
+def _main_themes(texts: DataFrame, themes: int, features: int) -> DataFrame:
+    if texts.isEmpty():
+        return texts.withColumn("theme", F.lit(None).cast("int"))
+    counted = HashingTF(numFeatures=features, inputCol="words", outputCol="features").transform(texts)
+    return cluster(counted, themes, "theme", distanceMeasure="cosine", maxIter=STEPS).drop("features")
+
+
+def _sizes(themed: DataFrame) -> DataFrame:
+    """Each theme's grants, funding and code of the highest lift. Weighing lift by grants keeps out single cases."""
+    cells = funding_totals(themed, "theme", "code")
+    count, total = F.col("grant_count"), themed.groupBy().count().scalar()
+    for key in ("theme", "code"):
+        cells = attach(cells, themed.groupBy(key).agg(F.count("*").alias(f"{key}_count")), [key])
+    lift = ratio(count, "theme_count") / ratio("code_count", total)
+    weighed = cells.withColumn("evidence", count * F.log(lift))
+    return as_doubles(add_up(weighed.groupBy("theme"), top_subsector=leading("code", "evidence")))
 
 
 def _telling_words(texts: DataFrame) -> DataFrame:

@@ -6,26 +6,23 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from almoner.functions.numbers import ratio
-from almoner.schema import InputError
 
 
-def category_list(table: DataFrame, column: str, limit: int = 50_000) -> list:
-    """The different non-null values of a column such as the sector, in order; refuses one with more than `limit`."""
-    values = table.select(column).dropna().distinct().take(limit + 1)
-    if len(values) > limit:
-        raise InputError(f"{column} has over {limit} different values, so it is no list of categories")
-    return sorted(row[0] for row in values)
+def category_list(table: DataFrame, column: str) -> list:
+    """The different non-null values, in order, of a column that cannot grow with the grants, such as a lookup code."""
+    return sorted(row[0] for row in table.select(column).dropna().distinct().collect())
 
 
-def share_profiles(cells: DataFrame, entity: str, category: str, weight: str, categories: list[str]) -> DataFrame:
+def share_profiles(cells: DataFrame, entity: str, category: str, weight: str, categories: list) -> DataFrame:
     """From one positive weight per entity and category: each entity's `total`, and its `profile` of shares."""
     gathered = cells.groupBy(entity).agg(
         F.sum(weight).alias("total"), F.map_from_entries(F.collect_list(F.struct(category, weight))).alias("weights")
     )
     shares = F.transform(
-        F.lit(categories).cast("array<string>"),
+        F.lit(categories).cast(T.ArrayType(cells.schema[category].dataType)),
         lambda name: F.coalesce(ratio(F.try_element_at("weights", name), "total"), F.lit(0.0)),
     )
     return gathered.select(entity, "total", shares.alias("profile"))

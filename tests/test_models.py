@@ -106,9 +106,26 @@ def test_segments_are_tight_and_their_means_are_stored(spark, sample_folder, wor
     np.testing.assert_allclose(found.distance, distances[np.arange(len(found)), found.segment], atol=1e-9)
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.95
     assert (found.distance**2).sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    for segment, size, shares in workspace.table("segment_profiles").read().collect():
-        assert size == (found.segment == segment).sum()
-        assert shares == pytest.approx(means.loc[segment].to_dict())
+    stored = workspace.table("segment_profiles").read().toPandas()
+    assert stored.groupby("segment").donor_count.first().to_dict() == found.segment.value_counts().to_dict()
+    np.testing.assert_allclose(stored.pivot_table("mean_share", "segment", SECTOR, fill_value=0), means)
+
+
+def test_three_thousand_sectors(spark, workspace):
+    rows = [
+        (f"donor {number % 40}", f"sector {number}", f"a{number} b{number}", year, 1.0)
+        for number in range(3000)
+        for year in ("2022", "2023")
+    ]
+    grants = prepared(spark, [DONOR, SECTOR, "project_title", "year", AMOUNT], rows)
+    predictions = labels.predict_sector(grants, workspace).collect()
+    assert len(predictions) == 3000 and all(row.predicted_sector == row[SECTOR] for row in predictions)
+
+    # Each donor has 75 sectors of its own, so its distance follows from the size of its segment.
+    found = donors.donor_segments(grants, workspace).toPandas()
+    sizes = found.groupby("segment")[DONOR].transform("count")
+    assert len(found) == 40
+    np.testing.assert_allclose(found.distance, np.sqrt((1 - 1 / sizes) / 75), atol=1e-9)
 
 
 def test_fewer_profiles_than_segments(spark, workspace):
@@ -179,3 +196,12 @@ def test_themes_of_goalless_grants_point_to_the_right_goals(spark, odd):
         if row.theme is not None:
             assert set(row.top_words.split(", ")) == set(topics[row.suggested_goal].split())
             assert row.top_subsector == 70000 + row.suggested_goal
+
+
+def test_a_theme_of_rare_words_is_found_among_many_commoner_ones(spark, odd):
+    common = " ".join(f"w{number}" for number in range(20_500))
+    rows = [("3.1", common)] * 30 + [("6.1", "well pump")] * 30 + [(None, common)] * 6 + [(None, "well pump")] * 5
+    grants = assign_goals(prepared(spark, ["sdg_focus", "project_description"], rows), odd.goal_maps())
+    found = themes.untagged_grant_themes(grants, themes=4).collect()
+    assert sorted((row.suggested_goal, row.grant_count) for row in found) == [(3, 6), (6, 5)]
+    assert "well, pump" in [row.top_words for row in found]
