@@ -9,33 +9,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.joins import attach
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import Scratch, materialized
 
 
 def bipartite_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """From different links `member`, `venue` with integer `weight`, give each `member` a numeric `label`.
 
-    Stops when a sweep raises the modularity, which is at most 1, by less than `min_gain`.
+    Stops when a sweep raises the modularity, which is at most 1, by less than `min_gain`, and returns the best one.
     """
-    links = materialize(links)
-    total = links.agg(F.sum("weight")).first()[0]
-    labelled = links.withColumn("label", F.xxhash64("member"))
-    if total is None:
-        return labelled.select("member", "label")
+    with Scratch() as scratch:
+        stored = scratch.store(links)
+        total = stored.agg(F.sum("weight")).first()[0]
+        if total is None:
+            return links.select("member", F.xxhash64("member").alias("label"))
 
-    reached = 0.0
-    while True:
-        venues = materialize(_best_labels(labelled, "venue", total))
-        by_venue = attach(links, venues.drop("gain"), ["venue"])
-        members = materialize(_best_labels(by_venue, "member", total))
-        modularity = members.agg(F.sum("gain")).first()[0] / total
-        members = members.drop("gain")
-        if modularity - reached < min_gain:
-            return members
-        reached = modularity
-        mergers = _mergers(attach(by_venue.withColumnRenamed("label", "other"), members, ["member"]), total)
-        merged = attach(members, mergers, ["label"], "left").withColumn("label", F.coalesce("other", "label"))
-        labelled = attach(links, materialize(merged.drop("other")), ["member"])
+        labelled = stored.withColumn("label", F.xxhash64("member"))
+        reached, best, venues, merged = 0.0, None, None, None
+        while True:
+            venues = scratch.store(_best_labels(labelled, "venue", total), replacing=venues)
+            by_venue = attach(stored, venues.drop("gain"), ["venue"])
+            members = scratch.store(_best_labels(by_venue, "member", total))
+            modularity = members.agg(F.sum("gain")).first()[0] / total
+            if best is None or modularity >= reached:
+                scratch.free(best)
+                best = members
+            if modularity - reached < min_gain:
+                return scratch.keep(best).drop("gain")
+            reached, members = modularity, members.drop("gain")
+            crossing = attach(by_venue.withColumnRenamed("label", "other"), members, ["member"])
+            with materialized(crossing.groupBy("label", "other").agg(F.sum("weight").alias("weight"))) as flows:
+                renamed = attach(members, _mergers(flows, total), ["label"], "left")
+                merged = scratch.store(renamed.select("member", F.coalesce("other", "label").alias("label")), merged)
+            labelled = attach(stored, merged, ["member"])
 
 
 def _best_labels(labelled: DataFrame, side: str, total: int) -> DataFrame:
@@ -49,12 +54,11 @@ def _best_labels(labelled: DataFrame, side: str, total: int) -> DataFrame:
     return scored.groupBy(side).agg(best["label"].alias("label"), best["gain"].alias("gain"))
 
 
-def _mergers(links: DataFrame, total: int) -> DataFrame:
-    """From links with the member's `label` and the venue's, `other`, the label that each community should take.
+def _mergers(flows: DataFrame, total: int) -> DataFrame:
+    """From the weight between each members' `label` and venues' label `other`, the label that each should take.
 
     A community joins its best partner if that is the larger of the two and stays where it is.
     """
-    flows = materialize(links.groupBy("label", "other").agg(F.sum("weight").alias("weight")))
     zero = F.lit(0).cast("bigint")
     both_ways = F.stack(F.lit(2), "label", "other", "weight", zero, "other", "label", zero, "weight")
     ends = flows.select(both_ways.alias("label", "other", "sent", "received"))

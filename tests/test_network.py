@@ -115,3 +115,14 @@ def test_the_search_widens_until_it_is_good_enough(spark):
     assert_near_best(
         nearest_neighbours(spark.createDataFrame(entries), 2, quality=0.9999).toPandas(), weights, 2, 0.9999
     )
+
+
+def test_the_few_items_that_the_first_search_fails_are_searched_deeper(spark):
+    weights = np.zeros((420, 12))
+    weights[np.arange(400), np.arange(400) % 12] = 1
+    weights[400:] = np.random.default_rng(0).uniform(0.5, 1, (20, 12))
+    weights = pd.DataFrame(weights)
+    entries = weights.stack().reset_index().set_axis(["item", "feature", "weight"], axis=1).query("weight > 0")
+    found = nearest_neighbours(spark.createDataFrame(entries), 3, quality=0.999).toPandas()
+    assert_near_best(found, weights, 3, 0.999)
+    assert (found[found["item"] >= 400].peer >= 400).all()
