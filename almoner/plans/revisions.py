@@ -1,37 +1,44 @@
 """Keeping the stored grants, and the stored index, up to date with a log of revisions."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.numbers import whole_part
-from almoner.operators.adequacy import index_of_raw_grants
+from almoner.functions import as_column
+from almoner.functions.money import exact_sum
+from almoner.operators.adequacy import cell_funding, eligible_rows, indexed_country, score_cells
+from almoner.operators.cleaning import clean_grants
+from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.profiles import category_list
 from almoner.operators.revisions import (
-    apply_revisions,
+    DELETE,
     invalid_revisions,
+    later_revisions,
     replacement_rows,
     superseded_rows,
+    untouched_rows,
     winning_revisions,
 )
-from almoner.schema import YEAR
+from almoner.operators.totals import add_up
+from almoner.schema import AMOUNT, COUNTRY, ISO3, POOLED, SECTOR, YEAR
 from almoner.session import run_together
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import Scratch, materialized
 from almoner.sources.workspace import Workspace
 
 INDEX_BY_YEAR = "adequacy_by_year"
+_UNREVISED_CELLS = "unrevised_cells"
 
 
 class GrantStore:
-    """The stored raw grants, with the revisions that they have had. Every update is all or nothing.
+    """The stored raw grants, in parts by range of `row_id`. Every update is all or nothing.
 
-    `revise` stores only the winners of a log, so its cost follows the log and not the table; `read`
-    applies them. `compact` works them into the grants' own files, after which reading is a plain scan.
-    The winners are kept for good, withdrawals too, so an older revision that arrives late changes nothing.
+    A log is joined to the parts that it names, and only those are rewritten, so reading is always a
+    plain scan. A revised row keeps the time of its revision, and a withdrawal stays as a hidden row,
+    so an older revision that arrives late changes nothing.
     """
 
-    _GRANTS = "grants"
-    _SETTLED = "settled"
-    _MAX_PENDING = 16
+    _NULL_IDS = -1
 
     def __init__(self, workspace: Workspace):
         self._table = workspace.table("grants")
@@ -40,42 +47,37 @@ class GrantStore:
         """Whether grants have been loaded."""
         return self._table.version() > 0
 
-    def load(self, grants: DataFrame) -> None:
+    def load(self, grants: DataFrame, rows_per_part: int = 2_000_000) -> None:
         """Start afresh from the given grants."""
-        schema = grants.withColumns(
-            {
-                "revision_id": F.lit(None).cast("bigint"),
-                "change_type": F.lit(None).cast("string"),
-                "revised_at": F.lit(None).cast("timestamp_ntz"),
-            }
-        ).schema
-        self._table.commit(schema, {self._GRANTS: self._table.draft(grants)})
+        # Quantiles, unlike the least and greatest id, do not let one stray id widen every range.
+        count, ends = grants.agg(F.count("row_id"), F.approx_percentile("row_id", [0.01, 0.99], 1000)).first()
+        parts = max(1, ceil(count / rows_per_part))
+        width = min((ends[1] - ends[0]) * 11 // (10 * parts) + 1, 2**62) if count else rows_per_part
+        ranges = {"width": width, "cycle": 64 * parts}
+        stamps = {"revision_id": "bigint", "change_type": "string", "revised_at": "timestamp_ntz"}
+        stamped = grants.withColumns({name: F.lit(None).cast(kind) for name, kind in stamps.items()})
+        self._table.replace_parts(stamped, self._part(**ranges), **ranges)
 
     def read(self) -> DataFrame:
         """The current grants and their `revision_id`, which is null for those never revised."""
-        version = self._table.version()
-        logs = self._table.parts(version).keys() - {self._GRANTS}
-        grants = self._table.read([self._GRANTS], version).drop("change_type", "revised_at")
-        return grants if logs <= {self._SETTLED} else apply_revisions(grants, self._table.read(logs, version))
+        return self._table.read().where(~F.col("change_type").eqNullSafe(DELETE)).drop("change_type", "revised_at")
 
     def revise(self, revisions: DataFrame) -> None:
-        """Apply the valid revisions of a log. Applying any of them again changes nothing."""
-        parts = self._table.parts()
-        pending = parts.keys() - {self._GRANTS, self._SETTLED}
-        earlier = self._table.read(pending)
-        if len(pending) >= self._MAX_PENDING:
-            revisions = earlier.unionByName(revisions, allowMissingColumns=True)
-            parts = {name: folder for name, folder in parts.items() if name not in pending}
-        folder = self._table.draft(winning_revisions(revisions))
-        self._table.commit(earlier.schema, parts | {folder: folder})
-
-    def compact(self) -> None:
-        """Rewrite the grants with all revisions so far worked in."""
-        log = self._table.read(self._table.parts().keys() - {self._GRANTS})
-        grants, settled = run_together(
-            self._table.spark, lambda: self._table.draft(self.read()), lambda: self._table.draft(winning_revisions(log))
-        )
-        self._table.commit(log.schema, {self._GRANTS: grants, self._SETTLED: settled})
+        """Apply the valid revisions of a log. Applying any of them again changes nothing, and writes nothing."""
+        ranges = self._table.notes()
+        part = self._part(**ranges).alias("part")
+        with Scratch() as scratch:
+            winners = scratch.store(winning_revisions(revisions))
+            named = self._table.read(category_list(winners.select(part), "part"))
+            winners = scratch.store(later_revisions(winners, named))
+            if changed := category_list(winners.select(part), "part"):
+                kept = untouched_rows(self._table.read(changed), winners)
+                rows = kept.unionByName(winners, allowMissingColumns=True).select(*map(as_column, kept.columns))
+                self._table.replace_parts(rows, part, changed, **ranges)
+
+    def _part(self, width: int, cycle: int) -> Column:
+        """Ranges far from the first ids start over at part 0, so no ids can make more than `cycle` parts."""
+        return F.coalesce(F.pmod(F.expr(f"row_id div {width}"), cycle), F.lit(self._NULL_IDS))
 
 
 def merge_revisions(workspace: Workspace, revisions: DataFrame) -> DataFrame:
@@ -86,14 +88,14 @@ def merge_revisions(workspace: Workspace, revisions: DataFrame) -> DataFrame:
         lambda: workspace.quarantine("revisions", invalid_revisions(revisions)),
         lambda: store.revise(revisions),
     )
-    store.compact()
     return store.read()
 
 
 def store_index_by_year(workspace: Workspace, raw: DataFrame, country_codes: DataFrame) -> None:
-    """Store the index of the raw grants so that single years can be replaced."""
-    index = index_of_raw_grants(raw, country_codes)
-    workspace.table(INDEX_BY_YEAR).replace_parts(index.withColumn("refreshed", F.lit(False)), YEAR)
+    """Store the index of the raw grants, and the exact cells behind it, so that single years can be replaced."""
+    cells = workspace.table(_UNREVISED_CELLS)
+    cells.replace_parts(cell_funding(map_country_iso3(clean_grants(raw), country_codes)), YEAR)
+    workspace.table(INDEX_BY_YEAR).replace_parts(score_cells(cells.read()).withColumn("refreshed", F.lit(False)), YEAR)
 
 
 def refresh_revised_years(
@@ -101,13 +103,24 @@ def refresh_revised_years(
 ) -> DataFrame:
     """Rescore the years of the stored index that the revisions touch, mark them `refreshed`, and return it all.
 
-    A year is touched if a grant leaves it, enters it or changes within it. The years are worked out from
-    the raw grants and the log alone, so a repeated or restarted refresh gives the same table.
+    A year is touched if a grant leaves it, enters it or changes within it. Only those grants are cleaned:
+    the ones that go are subtracted from the stored cells, and the ones that come are added. The stored cells
+    stay those of the raw grants, so `revisions` is the whole log, and a repeated refresh gives the same table.
     """
-    winners = materialize(winning_revisions(revisions))
-    changed = superseded_rows(raw, winners).select("year").union(replacement_rows(winners).select("year"))
-    years = category_list(changed.select(whole_part("year", "int").alias(YEAR)), YEAR)
-    index = index_of_raw_grants(apply_revisions(raw, winners), country_codes, years)
-    table = workspace.table(INDEX_BY_YEAR)
-    table.replace_parts(index.withColumn("refreshed", F.lit(True)), YEAR, years)
+    with materialized(winning_revisions(revisions)) as winners:
+        low, high = winners.agg(F.min("row_id"), F.max("row_id")).first()
+        going = superseded_rows(raw.where(F.col("row_id").between(low, high)), winners).withColumn("sign", F.lit(-1))
+        both = going.unionByName(replacement_rows(winners).withColumn("sign", F.lit(1)), allowMissingColumns=True)
+        prepared = map_country_iso3(clean_grants(both), country_codes)
+        with materialized(prepared.select(POOLED, YEAR, COUNTRY, ISO3, SECTOR, AMOUNT, "sign")) as changes:
+            years = category_list(changes, YEAR)
+            cells = _with_changes(workspace.table(_UNREVISED_CELLS).read(years), changes)
+            table = workspace.table(INDEX_BY_YEAR)
+            table.replace_parts(score_cells(cells).withColumn("refreshed", F.lit(True)), YEAR, years)
     return table.read()
+
+
+def _with_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
+    by_cell = eligible_rows(changes).groupBy(YEAR, indexed_country(), ISO3, SECTOR)
+    moved = by_cell.agg(exact_sum(F.col(AMOUNT) * F.col("sign")).alias("funding"), F.sum("sign").alias("grant_count"))
+    return add_up(cells.unionByName(moved).groupBy(YEAR, COUNTRY, ISO3, SECTOR)).where(F.col("grant_count") > 0)

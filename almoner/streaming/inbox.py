@@ -1,14 +1,18 @@
 """Loading workbooks as they are delivered, each different one exactly once."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from almoner.operators.joins import attach
-from almoner.operators.ordering import top_per_group
 from almoner.operators.totals import as_doubles, funding_totals
-from almoner.sources.files import make_folder, write_parquet
-from almoner.sources.scratch import materialized
+from almoner.session import run_together
+from almoner.sources.deliveries import load_contents
+from almoner.sources.files import write_parquet
+from almoner.sources.scratch import Scratch
+from almoner.sources.snapshots import SnapshotTable
 from almoner.sources.workbooks import (
     GRANT_SHEET,
     SheetLayout,
@@ -24,10 +28,10 @@ from almoner.streaming.control import start
 INBOX_ROWS = "inbox_rows"
 _RECEIPTS = "inbox_receipts"
 
-# One receipt per batch and content. Only the batch that first saw the content fills the last three.
+# One receipt per content and run of batches. Only the run that first saw the content fills the last three.
 _RECEIPT_SCHEMA = (
-    "batch bigint, digest string, file_id bigint, deliveries bigint, first_received timestamp_ntz, "
-    "status string, grant_count bigint, funding double"
+    "digest string, file_id bigint, deliveries bigint, first_received timestamp_ntz, "
+    "status string, rows_loaded bigint, funding double"
 )
 
 
@@ -36,43 +40,62 @@ def load_workbook_stream(
 ) -> list[StreamingQuery]:
     """Add the rows of each new, acceptable workbook to the Parquet folder `inbox_rows`; set the others aside.
 
-    A batch writes only to folders named after it and consults only the receipts of earlier batches, so
-    redoing it gives the same result.
+    `deliveries` comes from `watch_deliveries`. New workbooks are chosen by their digests and only then
+    opened, so no file's bytes are ever shuffled. A batch writes to folders named after it, and its receipts
+    come last, so redoing it gives the same result.
     """
-    make_folder(workspace.spark, workspace.path(_RECEIPTS))
+    spark, receipts = workspace.spark, workspace.table(_RECEIPTS)
+    receipts.create(T.StructType.fromDDL(_RECEIPT_SCHEMA))
 
     def load_batch(batch: DataFrame, number: int) -> None:
-        part = f"batch={number}"
-        arrivals = batch.withColumn("digest", content_digest())
-        seen = _receipts(workspace).where((F.col("batch") < number) & F.col("status").isNotNull()).select("digest")
-        unseen = attach(top_per_group(arrivals, ["digest"], ["file_id"], 1), seen, ["digest"], "left_anti")
-        with materialized(scan_workbooks(unseen, layout)) as scan:
-            rows = write_parquet(accepted_rows(scan, layout), workspace.path(INBOX_ROWS, part))
-            workspace.quarantine(f"streamed_workbooks/{part}", refused_workbooks(scan))
-            outcomes = verdicts(scan).join(as_doubles(funding_totals(rows, "file_id")), "file_id", "left").fillna(0)
-            receipts = arrivals.groupBy("digest").agg(
-                F.min("file_id").alias("file_id"),
-                F.count("*").alias("deliveries"),
-                F.min("received_at").alias("first_received"),
+        if number <= receipts.notes().get("batch", -1):
+            return
+        with Scratch() as scratch:
+            arrivals = scratch.store(_different_files(batch))
+            unseen = arrivals.join(receipts.read().select("digest"), "digest", "left_anti")
+            files = load_contents(unseen.repartition(spark.sparkContext.defaultParallelism))
+            scan = scratch.store(scan_workbooks(files, layout))
+            rows, _ = run_together(
+                spark,
+                lambda: write_parquet(accepted_rows(scan, layout), workspace.path(INBOX_ROWS, f"batch={number}")),
+                lambda: workspace.quarantine(f"streamed_workbooks/batch={number}", refused_workbooks(scan)),
             )
-            outcomes = outcomes.select("digest", "status", "grant_count", "funding")
-            write_parquet(receipts.join(outcomes, "digest", "left"), workspace.path(_RECEIPTS, part))
+            outcomes = verdicts(scan).join(as_doubles(funding_totals(rows, "file_id")), "file_id", "left").fillna(0)
+            outcomes = outcomes.select("digest", "status", F.col("grant_count").alias("rows_loaded"), "funding")
+            _add_receipts(receipts, arrivals.drop("file_name", "uri").join(outcomes, "digest", "left"), number)
 
     return [start(deliveries.writeStream.foreachBatch(load_batch), workspace, "inbox")]
 
 
 def workbook_ledger(workspace: Workspace) -> DataFrame:
     """One row per different workbook: how often and since when it was delivered, and what it loaded."""
-    ledger = _receipts(workspace).groupBy("digest")
-    return ledger.agg(
+    return _merged(workspace.table(_RECEIPTS).read()).drop("digest")
+
+
+def _different_files(deliveries: DataFrame) -> DataFrame:
+    first = F.min(F.struct("file_id", "file_name", "uri"))
+    return deliveries.groupBy(content_digest().alias("digest")).agg(
+        *(first[name].alias(name) for name in ("file_id", "file_name", "uri")),
+        F.count("*").alias("deliveries"),
+        F.min("received_at").alias("first_received"),
+    )
+
+
+def _merged(receipts: DataFrame) -> DataFrame:
+    return receipts.groupBy("digest").agg(
         F.min("file_id").alias("file_id"),
         F.sum("deliveries").alias("deliveries"),
         F.min("first_received").alias("first_received"),
         F.max("status").alias("status"),
-        F.sum("grant_count").alias("rows_loaded"),
+        F.sum("rows_loaded").alias("rows_loaded"),
         F.sum("funding").alias("funding"),
-    ).drop("digest")
+    )
 
 
-def _receipts(workspace: Workspace) -> DataFrame:
-    return workspace.spark.read.schema(_RECEIPT_SCHEMA).parquet(workspace.path(_RECEIPTS))
+def _add_receipts(table: SnapshotTable, added: DataFrame, batch: int) -> None:
+    """Part k holds 2 ** k batches, like a digit of a binary counter: the parts stay few, and are seldom rewritten."""
+    parts = table.parts()
+    free = next(level for level in count() if str(level) not in parts)
+    merged = _merged(table.read(range(free)).unionByName(added))
+    higher = {level: folder for level, folder in parts.items() if int(level) > free}
+    table.commit(merged.schema, higher | {str(free): table.draft(merged)}, batch=batch)

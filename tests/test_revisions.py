@@ -1,6 +1,7 @@
 """Applying revisions to the stored grants and to the stored index."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -12,7 +13,7 @@ from almoner.queries import stages
 from almoner.queries.adequacy import revision_impact
 from almoner.schema import AMOUNT, COUNTRY, SECTOR, YEAR
 from tests.builders import frame, read_rows, write_tables
-from tests.comparing import assert_same_rows, expected
+from tests.comparing import assert_same_rows, expected, final_plan
 
 
 def bands(index):
@@ -28,15 +29,24 @@ def test_any_split_order_and_repetition_of_the_log_gives_the_same_table(spark, o
     log = read_rows(odd.folder, "grant_revisions") * 2
     random.Random(0).shuffle(log)
     store, pieces = GrantStore(workspace), 24
-    store.load(odd.raw())
+    store.load(odd.raw(), rows_per_part=40)
     for piece in range(pieces):
         store.revise(frame(spark, "grant_revisions", log[piece::pieces]))
-        if piece == 3:
-            store.compact()
-    wanted = expected(odd.folder, "merge_revisions")
-    assert_same_rows(store.read(), wanted)
-    store.compact()
-    assert_same_rows(store.read(), wanted)
+    assert_same_rows(store.read(), expected(odd.folder, "merge_revisions"))
+
+
+def test_a_one_row_log_rewrites_one_part_and_reading_stays_a_plain_scan(spark, workspace):
+    ids = [*range(1000), None, None, -(2**63), 2**63 - 1]
+    store = GrantStore(workspace)
+    store.load(frame(spark, "grants_raw", [{"row_id": row_id} for row_id in ids]), rows_per_part=100)
+    withdrawal = {"revision_id": 1, "change_type": "delete", "revised_at": datetime(2024, 1, 1), "row_id": 500}
+    files = [set(store.read().inputFiles())]
+    for _ in range(2):
+        store.revise(frame(spark, "grant_revisions", [withdrawal]))
+        files.append(set(store.read().inputFiles()))
+    assert len(files[0]) > 10 and len(files[0] - files[1]) == len(files[1] - files[0]) == 1 and files[2] == files[1]
+    assert Counter(row.row_id for row in store.read().collect()) == Counter(ids) - Counter([500])
+    assert not re.search("Join|Exchange", final_plan(store.read()))
 
 
 def test_invalid_revisions_are_set_aside_with_the_reason(spark, odd_folder, workspace):
