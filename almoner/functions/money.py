@@ -1,5 +1,8 @@
 """Money is added as decimals, so that a total does not depend on row order or partitioning."""
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ MONEY = "decimal(36,10)"
 # Amounts are in millions.
 ONE_DOLLAR = 1e-6
 
+_EXACT_BELOW = 1e12
+
 
 def exact(amount: ColumnOrName = AMOUNT) -> Column:
     """The amount as a decimal with ten places."""
@@ -21,3 +26,15 @@ def exact(amount: ColumnOrName = AMOUNT) -> Column:
 def exact_sum(amount: ColumnOrName = AMOUNT) -> Column:
     """The decimal sum of the amounts, 0 where there are none."""
     return F.coalesce(F.sum(exact(amount)), F.lit(0))
+
+
+def unbounded_sum(*amounts: ColumnOrName) -> Column:
+    """The sum of some columns of amounts as a double, for amounts of any size.
+
+    Those that no real grant reaches are added apart as doubles, so that no number of the others can
+    overflow their exact sum.
+    """
+    columns = list(map(as_column, amounts))
+    usual = (exact(exact_sum(F.when(F.abs(amount) < _EXACT_BELOW, amount))) for amount in columns)
+    huge = (F.coalesce(F.sum(F.when(F.abs(amount) >= _EXACT_BELOW, amount)), F.lit(0.0)) for amount in columns)
+    return reduce(add, usual).cast("double") + reduce(add, huge)

@@ -62,6 +62,15 @@ def number_rows(table: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return counted.withColumn("position", F.col("weight_before") + 1).drop("weight_before", "weight_total")
 
 
+def median_of_counts(table: DataFrame, group: Sequence[str], column: str, count: str) -> DataFrame:
+    """Per group, the exact median of the non-null values of a column, each of which occurs `count` times."""
+    values = table.where(F.col(column).isNotNull()).select(*group, column, count)
+    before, total = F.col("weight_before"), F.col("weight_total")
+    in_the_middle = (2 * before <= total) & (total <= 2 * (before + F.col(count)))
+    middle = running_total(values, [column], count, group).where(in_the_middle)
+    return middle.groupBy(*group).agg(F.avg(column).alias(column))
+
+
 def size_band(number: ColumnOrName, per_doubling: int) -> Column:
     """An integer that never falls as the number rises, with `per_doubling` steps for each factor of two."""
     number = as_column(number)

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.dataset import Dataset
+from almoner.operators.cleaning import filter_grants
 from almoner.reports import audits, donors, network
 
 
@@ -35,7 +36,8 @@ def donor_trend(spark: SparkSession, folder: str, **filters: Collection) -> Data
 
 def donor_retention(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """The donors that each country gains, keeps, wins back and is about to lose, per year."""
-    return donors.donor_retention(Dataset(spark, folder).cleaned(codes=True, **filters))
+    years = filters.pop("years", None)
+    return filter_grants(donors.donor_retention(Dataset(spark, folder).cleaned(codes=True, **filters)), years)
 
 
 def donor_flows(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:

@@ -94,9 +94,9 @@ def region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.region_conflicts(Dataset(spark, folder).cleaned(codes=True))
 
 
-def reporting_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each year's grants took to be reported."""
-    return audits.reporting_lag(Dataset(spark, folder).cleaned())
+def reporting_lag(spark: SparkSession, folder: str, mature_months: int = 48) -> DataFrame:
+    """How long each year's grants took to be reported, and how many of the latest years' are still missing."""
+    return audits.reporting_lag(Dataset(spark, folder).cleaned(), mature_months)
 
 
 def goal_map_agreement(spark: SparkSession, folder: str) -> DataFrame:

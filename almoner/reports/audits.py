@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.money import exact, exact_sum
@@ -11,7 +11,7 @@ from almoner.functions.rows import fingerprint
 from almoner.functions.text import comparison_form
 from almoner.operators.cleaning import complete_rows, paid_rows
 from almoner.operators.graph import connected_components
-from almoner.operators.joins import attach
+from almoner.operators.joins import attach, unique_entries
 from almoner.operators.ordering import exact_quantiles, top_per_group
 from almoner.operators.sampling import stratified_sample
 from almoner.operators.spelling import close_matches, one_edit_links
@@ -62,12 +62,19 @@ def suggest_country_aliases(grants: DataFrame, country_codes: DataFrame, max_dis
     """For each unlisted recipient, the closest listed label within a few edits, ignoring case, or nulls."""
     unmatched = materialize(unmatched_labels(grants, country_codes))
     names = unmatched.select(COUNTRY, F.lower(COUNTRY).alias("written"))
-    labels = country_codes.select(F.col(COUNTRY).alias("suggestion"), ISO3, F.lower(COUNTRY).alias("listed"))
+    entries = unique_entries(country_codes.select(COUNTRY, ISO3))
+    labels = entries.select(F.col(COUNTRY).alias("suggestion"), ISO3, F.lower(COUNTRY).alias("listed"))
     matches = close_matches(names, "written", labels, "listed", max_distance)
     closest = top_per_group(matches, [COUNTRY], ["distance", "suggestion"], 1)
     return unmatched.join(closest.select(COUNTRY, "suggestion", ISO3, "distance"), COUNTRY, "left")
 
 
+def with_suggested_aliases(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """The country lookup, plus an entry for each unlisted recipient that `suggest_country_aliases` can place."""
+    suggested = complete_rows(suggest_country_aliases(grants, country_codes), ["suggestion"])
+    return country_codes.select(COUNTRY, ISO3).union(suggested.select(COUNTRY, ISO3))
+
+
 def donor_name_clusters(grants: DataFrame) -> DataFrame:
     """Group donor names that differ by case, spacing or chains of single typos, under the most used one."""
     counts = complete_rows(grants, [DONOR]).groupBy(DONOR).agg(F.count("*").alias("grant_count"))
@@ -104,14 +111,38 @@ def region_conflicts(grants: DataFrame) -> DataFrame:
     return as_doubles(placed.where(F.col(MACRO_REGION) != F.col("usual_region")))
 
 
-def reporting_lag(grants: DataFrame) -> DataFrame:
-    """How each year's grants came in, by months since that year began, with the share known by then.
+def reporting_lag(grants: DataFrame, mature_months: int = 48) -> DataFrame:
+    """How each year's grants came in, by months since that year began, and how many are still to come.
 
-    Earlier years show how much of the latest one is still missing.
+    A year is mature once it began `mature_months` before the latest report of all. `usual_share` is the part
+    of their grants that the mature years had by the same month. A younger year is taken to be as complete as
+    they were at its present age, which gives its `completeness`, its `missing_grants`, and the `share_known`
+    by each month. Those are null if no mature year had a grant at that age.
     """
-    reported = F.col("reported_at")
-    months = (F.year(reported) - F.col(YEAR).cast("bigint")) * 12 + F.month(reported) - 1
-    totals = funding_totals(complete_rows(grants, [YEAR, "reported_at"]), YEAR, months.alias("months_in"))
-    year = Window.partitionBy(YEAR)
-    known = ratio(F.sum("grant_count").over(year.orderBy("months_in")), F.sum("grant_count").over(year))
-    return as_doubles(totals.withColumn("share_known", known))
+    reported, count = F.col("reported_at"), F.col("grant_count")
+    began = F.col(YEAR).cast("bigint") * 12
+    months = (F.year(reported) * 12 + F.month(reported) - 1 - began).alias("months_in")
+    totals = funding_totals(complete_rows(grants, [YEAR, "reported_at"]), YEAR, months)
+
+    # These windows span the totals, which have a row per year and month.
+    everything, year = Window.partitionBy(), Window.partitionBy(YEAR)
+    is_mature = F.col("age") >= mature_months
+    history = F.collect_list(F.when(is_mature, F.struct("months_in", "grant_count"))).over(everything)
+
+    def usual_share(age: Column) -> Column:
+        def grants_in(entries: Column) -> Column:
+            return F.aggregate(entries["grant_count"], F.lit(0.0), lambda total, more: total + more)
+
+        early = F.filter("history", lambda entry: entry["months_in"] <= age)
+        return ratio(grants_in(early), grants_in(F.col("history")))
+
+    completeness, so_far = F.col("completeness"), F.sum(count).over(year)
+    return as_doubles(
+        totals.withColumn("age", F.max(began + F.col("months_in")).over(everything) - began)
+        .withColumn("history", history)
+        .withColumn("usual_share", usual_share(F.col("months_in")))
+        .withColumn("completeness", F.when(is_mature, 1.0).otherwise(F.nullif(usual_share(F.col("age")), F.lit(0.0))))
+        .withColumn("missing_grants", so_far / completeness - so_far)
+        .withColumn("share_known", completeness * ratio(F.sum(count).over(year.orderBy("months_in")), so_far))
+        .drop("age", "history")
+    )

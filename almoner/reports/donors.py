@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.goals import declared_goals
-from almoner.functions.money import exact, exact_sum
+from almoner.functions.money import exact, exact_sum, unbounded_sum
 from almoner.functions.numbers import parse_number, ratio
 from almoner.operators.adequacy import joined_margins, location_quotient
 from almoner.operators.cleaning import complete_rows, paid_rows
 from almoner.operators.joins import attach
 from almoner.operators.neighbours import nearest_neighbours
-from almoner.operators.ordering import exact_quantiles, running_total
+from almoner.operators.ordering import median_of_counts, running_total
 from almoner.operators.totals import add_up, as_doubles, funding_totals, leading, share_within
 from almoner.schema import AMOUNT, CHANNEL, COMMITMENT, COUNTRY, DONOR, ISO3, MARKERS, SECTOR, SUBSECTOR, YEAR
 from almoner.sources.scratch import materialize
@@ -22,35 +22,50 @@ from almoner.sources.scratch import materialize
 
 def top_donors(grants: DataFrame, count: int = 10) -> DataFrame:
     """The donors that paid most, ties by name, with their share of all funding, that of unnamed donors included."""
-    totals = funding_totals(complete_rows(grants, [DONOR]), DONOR)
-    leaders = totals.orderBy(F.desc("funding"), DONOR).limit(count)
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("funding"), DONOR, "funding", "grant_count")))
-    numbered = leaders.agg(in_order.alias("donors")).select(F.posexplode("donors").alias("offset", "donor"))
+    # The grand total sorts first and travels with the leaders, so one scan gives both.
+    is_total = F.col("is_total")
+    totals = add_up(funding_totals(grants, DONOR).rollup(DONOR), is_total=F.grouping(DONOR) == 1)
+    leaders = totals.where(is_total | F.col(DONOR).isNotNull()).orderBy(~is_total, F.desc("funding"), DONOR)
+    in_order = F.sort_array(F.collect_list(F.struct(~is_total, -F.col("funding"), DONOR, "funding", "grant_count")))
+    gathered = leaders.limit(count + 1).agg(in_order.alias("rows"))
+    numbered = gathered.select("rows", F.posexplode("rows").alias("position", "donor")).where(F.col("position") > 0)
     return numbered.select(
-        (F.col("offset") + 1).alias("position"),
+        "position",
         f"donor.{DONOR}",
         "donor.funding",
         "donor.grant_count",
-        ratio(F.col("donor.funding"), grants.agg(exact_sum()).scalar()).alias("funding_share"),
+        ratio(F.col("donor.funding"), F.col("rows")[0]["funding"]).alias("funding_share"),
     ).transform(as_doubles)
 
 
 def donor_profile(grants: DataFrame) -> DataFrame:
-    """Per donor: funding, reach, active years, median grant, usual home country and best-funded sector."""
-    named = complete_rows(grants, [DONOR])
-    by_sector = funding_totals(named, DONOR, SECTOR, first_year=F.min(YEAR), last_year=F.max(YEAR))
-    giving = add_up(
-        by_sector.groupBy(DONOR),
-        sector_count=F.count(SECTOR),
-        first_year=F.min("first_year"),
-        last_year=F.max("last_year"),
-        top_sector=leading(SECTOR, "funding"),
+    """Per donor: funding, reach, active years, median grant, usual home country and best-funded sector.
+
+    The grants are read once, into counts per donor and value of each of four columns.
+    """
+    facets = (SECTOR, ISO3, "donor_country", AMOUNT)
+    named = complete_rows(grants, [DONOR]).select(DONOR, YEAR, *facets, exact().alias("money"))
+    counts = materialize(
+        named.groupingSets([(DONOR, facet) for facet in facets], DONOR, *facets).agg(
+            F.coalesce(F.sum("money"), F.lit(0)).alias("funding"),
+            F.count("*").alias("grant_count"),
+            F.min(YEAR).alias("first_year"),
+            F.max(YEAR).alias("last_year"),
+            (F.grouping(SECTOR) == 0).alias("by_sector"),
+        )
+    )
+    # Each facet covers all of a donor's grants, and is null in the rows of the other three.
+    giving = counts.groupBy(DONOR).agg(
+        *(F.sum(F.when(F.col("by_sector"), F.col(name))).alias(name) for name in ("funding", "grant_count")),
+        F.count(ISO3).alias("country_count"),
+        F.count(SECTOR).alias("sector_count"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        leading("donor_country", "grant_count").alias("donor_country"),
+        leading(SECTOR, "funding").alias("top_sector"),
     )
-    reach = named.groupBy(DONOR).agg(F.count_distinct(ISO3).alias("country_count"))
-    homes = named.groupBy(DONOR, "donor_country").count()
-    home = homes.groupBy(DONOR).agg(leading("donor_country", "count").alias("donor_country"))
-    median = exact_quantiles(named, [DONOR], AMOUNT, {"median_grant": 0.5})
-    profile = giving.join(reach, DONOR).join(home, DONOR).join(median, DONOR, "left")
+    median = median_of_counts(counts, [DONOR], AMOUNT, "grant_count").withColumnRenamed(AMOUNT, "median_grant")
+    profile = giving.join(median, DONOR, "left")
     return as_doubles(profile).select(
         DONOR,
         "funding",
@@ -94,7 +109,9 @@ def donor_trend(grants: DataFrame) -> DataFrame:
 def donor_retention(grants: DataFrame) -> DataFrame:
     """Per country code and year, its donors that are new, that stayed on, and that came back after a break.
 
-    `leaving_donors` have no grant there in the next year; in the latest year of all, that is every donor.
+    `leaving_donors` have no grant there in the next year. Where the grants cannot tell, a figure is null:
+    who is new in the first year of all, and who leaves after a year that no year with grants follows.
+    So choose years from the result, not from the grants.
     """
     keys = (ISO3, DONOR, YEAR)
     by_year = Window.partitionBy(ISO3, DONOR).orderBy(YEAR)
@@ -111,7 +128,11 @@ def donor_retention(grants: DataFrame) -> DataFrame:
         F.sum("funding").alias("funding"),
         exact_sum(F.when(leaves, F.col("funding"))).alias("leaving_funding"),
     )
-    return as_doubles(report)
+    # These windows span the report, which has a row per listed code and year at most.
+    in_order = Window.orderBy(year)
+    has_past, has_future = F.rank().over(in_order) > 1, F.count("*").over(in_order.rangeBetween(1, 1)) > 0
+    knowable = {"new_donors": has_past, "leaving_donors": has_future, "leaving_funding": has_future}
+    return as_doubles(report.withColumns({name: F.when(known, F.col(name)) for name, known in knowable.items()}))
 
 
 def donor_flows(grants: DataFrame) -> DataFrame:
@@ -128,9 +149,9 @@ def donor_delivery(grants: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("grant_count"),
             F.count_if(short).alias("under_delivered"),
-            exact_sum(COMMITMENT).alias("committed"),
-            exact_sum(AMOUNT).alias("disbursed"),
-            exact_sum(F.when(short, exact(COMMITMENT) - exact(AMOUNT))).alias("outstanding"),
+            unbounded_sum(COMMITMENT).alias("committed"),
+            unbounded_sum(AMOUNT).alias("disbursed"),
+            unbounded_sum(F.when(short, F.col(COMMITMENT)), F.when(short, -F.col(AMOUNT))).alias("outstanding"),
         )
     )
     delivery_rate = F.when(F.col("committed") > 0, ratio("disbursed", "committed"))
