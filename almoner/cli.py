@@ -1,4 +1,4 @@
-"""The command line: run the four stages, a streaming job, or any single entry point."""
+"""The command line: run or rerun the four stages, read views, or start a streaming job or any single entry point."""
 
 import argparse
 import inspect
@@ -8,12 +8,14 @@ import sys
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.dataset import Dataset
 from almoner.operators.cleaning import filter_grants
-from almoner.plans import full_run
+from almoner.plans import dashboard, full_run
+from almoner.plans.landing import CsvLayout
 from almoner.plans.revisions import GrantStore
 from almoner.queries import catalog
 from almoner.schema import GRANT_SCHEMA, REVISION_SCHEMA, InputError
@@ -30,6 +32,8 @@ from almoner.streaming.revisions import apply_revision_stream
 
 STREAMS = ("enrich", "goal-funding", "adequacy", "intake", "revisions", "workbooks")
 
+_FILTERS = {"years": int, "regions": str, "sectors": str, "donors": str}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out a command, and return the exit status: 2 if the input has to be corrected."""
@@ -46,6 +50,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except InputError as error:
         print(f"almoner: {error}", file=sys.stderr)
         return 2
+    except PySparkException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        print(f"almoner: {error.getMessageParameters()['errorMessage']}", file=sys.stderr)
+        return 2
     return 0
 
 
@@ -71,6 +80,22 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--csv-files", help="a folder of .csv files")
     run.add_argument("--lookups", required=True, help="folder with the five lookups")
     run.add_argument("--resume", action="store_true", help="keep the stages that the last attempt finished")
+    run.add_argument("--keep-extras", action="store_true", help="keep the CSV files' other columns, and their file_id")
+
+    rerun = commands.add_parser("rerun", help="run some stages again on a published folder, after editing a lookup")
+    rerun.set_defaults(action=_rerun)
+    rerun.add_argument("--output", required=True, help="the folder of a finished run")
+    rerun.add_argument("--lookups", required=True, help="folder with the five lookups")
+    rerun.add_argument("--stages", type=int, nargs="+", default=[3, 4], metavar="NUMBER", help="by default 3 and 4")
+
+    view = commands.add_parser("view", help="show or store dashboard views of a published folder")
+    view.set_defaults(action=_view)
+    view.add_argument("names", nargs="*", metavar="VIEW", help=f"by default all of {', '.join(dashboard.VIEWS)}")
+    view.add_argument("--published", required=True, help="the folder of a finished run")
+    view.add_argument("--output", help="store and export the whole views in this folder instead of showing them")
+    view.add_argument("--rows", type=int, default=20, help="rows to show")
+    for name, kind in _FILTERS.items():
+        view.add_argument(f"--{name}", type=kind, nargs="+", help=f"only these {name}")
 
     stream = commands.add_parser("stream", help="keep a table current as files arrive")
     stream.set_defaults(action=_stream)
@@ -90,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
             action="append",
             default=[],
             metavar="HEADER=COLUMN",
-            help="read a workbook column of another name as a declared one",
+            help="read a column of the delivered files under another name",
         )
     return parser
 
@@ -131,14 +156,36 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace, lookups = Workspace(spark, options.output), Lookups.read(spark, options.lookups)
+    if options.parquet and options.alias:
+        raise InputError("--alias applies to --workbooks and --csv-files")
+    if options.workbooks and options.keep_extras:
+        raise InputError("--keep-extras applies to --csv-files; Parquet input keeps all its columns anyway")
     if options.workbooks:
         full_run.run_from_workbooks(workspace, options.workbooks, lookups, _layout(options), options.resume)
     elif options.csv_files:
-        full_run.run_from_csv_files(workspace, options.csv_files, lookups, options.resume)
+        layout = CsvLayout(dict(options.alias), options.keep_extras)
+        full_run.run_from_csv_files(workspace, options.csv_files, lookups, layout, options.resume)
     else:
         full_run.run_stages(workspace, spark.read.parquet(options.parquet), lookups, options.resume)
 
 
+def _rerun(spark: SparkSession, options: argparse.Namespace) -> None:
+    full_run.rerun_stages(Workspace(spark, options.output), Lookups.read(spark, options.lookups), options.stages)
+
+
+def _view(spark: SparkSession, options: argparse.Namespace) -> None:
+    published, filters = Workspace(spark, options.published), {name: getattr(options, name) for name in _FILTERS}
+    if options.output:
+        output = Workspace(spark, options.output)
+        for name, rows in dashboard.store_views(published, output, options.names, **filters).items():
+            output.export(name, rows, dashboard.VIEWS[name].key)
+        return
+    for name in options.names or dashboard.VIEWS:
+        rows = dashboard.read_view(published, name, **filters)
+        print(name)
+        rows.orderBy(*dashboard.VIEWS[name].key or rows.columns).show(options.rows, truncate=60)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     queries = _start_stream(spark, options)
     if options.drain:

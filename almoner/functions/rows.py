@@ -1,4 +1,6 @@
-"""Comparing whole rows without shuffling their long texts."""
+"""Many columns of a row as one value."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +9,12 @@ from pyspark.sql import types as T
 from almoner.functions import as_column
 
 
+def listed_values(columns: Iterable[str]) -> Column:
+    """The non-null values of text columns as `name=value;name=value`, or null if there are none."""
+    entries = (F.concat(F.lit(f"{name}="), as_column(name)) for name in columns)
+    return F.nullif(F.concat_ws(";", *entries), F.lit(""))
+
+
 def fingerprint(schema: T.StructType) -> Column:
     """The SHA-256 of a row of plain columns: equal exactly for equal rows, with null equal to null."""
     parts = []

@@ -1,0 +1,28 @@
+"""Digests that tell whether a run's input is still the same. Spark reduces them, so no list of files is gathered."""
+
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def content_digest(*tables: DataFrame) -> str:
+    """A digest of the tables' rows, in any order. All rows are read, so this is for lookups and listings."""
+    # A hash of the columns themselves would skip nulls, and miss a value that moves to another column.
+    hashes = (table.select(F.xxhash64(F.lit(at), F.to_json(F.struct("*")))) for at, table in enumerate(tables))
+    rows, total = reduce(DataFrame.union, hashes).toDF("hash").selectExpr("count(*)", "sum(hash::decimal(20))").first()
+    return f"{rows}:{total}"
+
+
+def source_digest(table: DataFrame) -> str:
+    """A digest of a table's schema and of each file behind it: its name, size, time of change and rows.
+
+    No column is read, unless the table is not a plain view of files; then its content decides.
+    """
+    try:
+        file = table.metadataColumn("_metadata")
+        described = table.groupBy(file["file_path"], file["file_size"], file["file_modification_time"]).count()
+    except AnalysisException:
+        described = table
+    return f"{content_digest(described)} of {table.schema.toDDL()}"

@@ -1,23 +1,35 @@
 """Landing folders of delivered files as typed tables. Every file is parsed once."""
 
+import logging
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from almoner.schema import ADDED_COLUMNS, GRANT_COLUMNS
 from almoner.session import run_together
-from almoner.sources.csv_deliveries import (
-    accepted_records,
-    overlong_records,
-    parse_records,
-    records_of_files,
-    records_of_lines,
-)
-from almoner.sources.deliveries import read_delivered_lines, read_deliveries
-from almoner.sources.scratch import materialize
+from almoner.sources.csv_blocks import BLOCK_BYTES, cut_headers, cut_records
+from almoner.sources.csv_deliveries import RECORD_COLUMNS, accepted_records, overlong_records, parse_records, with_names
+from almoner.sources.deliveries import read_deliveries
+from almoner.sources.scratch import materialized
 from almoner.sources.workbooks import GRANT_SHEET, SheetLayout, accepted_rows, refused_workbooks, scan_workbooks
 from almoner.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 LANDED = "landed"
 
-WHOLE_FILE_BYTES = 64 * 2**20
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """`aliases` renames header names. With `keep_extras`, columns that are then no grant columns stay, as text."""
+
+    aliases: Mapping[str, str] = field(default_factory=dict)
+    keep_extras: bool = False
+
+
+GRANT_CSV = CsvLayout()
 
 
 def land_workbooks(workspace: Workspace, deliveries: DataFrame, layout: SheetLayout = GRANT_SHEET) -> DataFrame:
@@ -25,27 +37,56 @@ def land_workbooks(workspace: Workspace, deliveries: DataFrame, layout: SheetLay
 
     `deliveries` comes from `read_deliveries`, or is a table of files if there are too many to list.
     """
-    scan = materialize(scan_workbooks(deliveries, layout))
-    return _land(workspace, accepted_rows(scan, layout), "workbooks", refused_workbooks(scan))
+    with materialized(scan_workbooks(deliveries, layout)) as scan:
+        landed, _ = run_together(
+            workspace.spark,
+            lambda: workspace.store(LANDED, accepted_rows(scan, layout)),
+            lambda: workspace.quarantine("workbooks", refused_workbooks(scan)),
+        )
+    return landed
 
 
-def land_csv_files(workspace: Workspace, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def land_csv_files(
+    workspace: Workspace, folder: str, layout: CsvLayout = GRANT_CSV, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Store the grants of all CSV files in a folder, and set aside the records longer than their header.
 
-    A file of up to `whole_file_bytes` is parsed by one task; a larger one is split over many.
+    Files are read in blocks of `block_bytes`, which changes no result. Grant columns that some files lack
+    are null there, with a warning.
     """
     files = read_deliveries(workspace.spark, folder, "csv")
-    is_small = files["length"] <= whole_file_bytes
-    records = records_of_files(files.where(is_small))
-    if files.where(~is_small).count():
-        lines = read_delivered_lines(workspace.spark, folder, "csv", whole_file_bytes)
-        records = records.unionByName(records_of_lines(lines))
-    parsed = materialize(parse_records(records))
-    return _land(workspace, accepted_records(parsed), "csv_records", overlong_records(parsed))
-
-
-def _land(workspace: Workspace, accepted: DataFrame, kind: str, refused: DataFrame) -> DataFrame:
-    landed, _ = run_together(
-        workspace.spark, lambda: workspace.store(LANDED, accepted), lambda: workspace.quarantine(kind, refused)
-    )
-    return landed
+    headers = with_names(cut_headers(files), layout.aliases)
+
+    def land() -> None:
+        names = headers.select(F.explode("header")).distinct().collect() if layout.keep_extras else []
+        records = with_names(cut_records(files, block_bytes), layout.aliases)
+        parsed = workspace.store(LANDED, parse_records(records, extras=_extra_columns(name for (name,) in names)))
+        workspace.quarantine("csv_records", overlong_records(parsed))
+
+    run_together(workspace.spark, land, lambda: _warn_of_lacking_columns(headers))
+    return landed_grants(workspace)
+
+
+def landed_grants(workspace: Workspace) -> DataFrame:
+    """The grants of the last landing, of either kind."""
+    landed = workspace.table(LANDED).read()
+    return accepted_records(landed) if "overlong_record" in landed.columns else landed
+
+
+def _extra_columns(header_names: Iterable[str]) -> dict[str, str]:
+    """The column for each extra header name: the name itself, with 'extra_' before it for as long as that is taken."""
+    taken = {name.lower() for name in ("", *RECORD_COLUMNS, *GRANT_COLUMNS, *ADDED_COLUMNS)}
+    columns = {}
+    for name in sorted(set(header_names) - set(GRANT_COLUMNS)):
+        columns[name] = name
+        while columns[name].lower() in taken:
+            columns[name] = f"extra_{columns[name]}"
+        taken.add(columns[name].lower())
+    return columns
+
+
+def _warn_of_lacking_columns(headers: DataFrame) -> None:
+    lacking = headers.select(F.explode(F.array_except(F.lit(list(GRANT_COLUMNS)), "header")).alias("name"))
+    if files := dict(lacking.groupBy("name").count().collect()):
+        counts = ", ".join(f"{name} ({files[name]})" for name in GRANT_COLUMNS if name in files)
+        log.warning("These columns are null for so many CSV files, whose headers lack them: %s", counts)

@@ -14,14 +14,26 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from almoner.operators.adequacy import classified_cells, score_cells
 from almoner.operators.cleaning import clean_grants, drop_columns
 from almoner.operators.enrichment import enrich_grants
 from almoner.operators.tagging import GoalMaps, gather_goals, goal_long, tag_grants
-from almoner.reports import quality
+from almoner.reports import figures, quality
 from almoner.reports.adequacy import adequacy_summary
-from almoner.schema import AMOUNT, COMMITMENT, COUNTRY, GOAL, ISO3, MACRO_REGION, SECTOR, YEAR, require_columns
+from almoner.schema import (
+    AMOUNT,
+    COMMITMENT,
+    COUNTRY,
+    GOAL,
+    INDICATORS,
+    ISO3,
+    MACRO_REGION,
+    SECTOR,
+    YEAR,
+    require_columns,
+)
 from almoner.session import run_together
 from almoner.sources.scratch import materialize
 from almoner.sources.workspace import Workspace
@@ -34,6 +46,9 @@ GOAL_LONG = "goal_long"
 ADEQUACY = "adequacy"
 TIMELINE = "timeline"
 
+# Stored beside the long table, so that views can name the goals that no grant has.
+GOAL_NAMES = "goal_names"
+
 LONG_TABLE_ORDER = (GOAL, MACRO_REGION)
 INDEX_ORDER = (YEAR, COUNTRY, SECTOR)
 
@@ -45,7 +60,7 @@ class StoredStage:
     """A stage whose table is stored, so that the next can start, and whose exports are still to be written."""
 
     table: DataFrame
-    exports: Sequence[Callable[[], None]]
+    exports: Sequence[Callable[[], object]]
 
     def publish(self) -> DataFrame:
         """Write the CSV tables and reports, and return the stored table."""
@@ -55,25 +70,28 @@ class StoredStage:
 
 def tag(workspace: Workspace, raw: DataFrame, goal_maps: GoalMaps) -> StoredStage:
     """Stage 1: give each grant its goal indicators."""
-    tagged = workspace.store(TAGGED, tag_grants(raw, goal_maps))
-    with_goals = gather_goals(tagged)
-    reports = _reports(
-        workspace,
-        assignment_summary=partial(quality.assignment_summary, with_goals),
-        goal_distribution=partial(quality.goal_distribution, with_goals),
+    observed = figures.ObservedReports(
+        tag_grants(raw, goal_maps),
+        assignment_summary=figures.assignment(F.greatest(*INDICATORS) == 1),
+        goal_distribution=figures.goal_counts([F.col(indicator) == 1 for indicator in INDICATORS]),
     )
-    return StoredStage(tagged, [partial(workspace.export, TAGGED, tagged), *reports])
+    tagged = workspace.store(TAGGED, observed.table)
+    return StoredStage(tagged, [partial(workspace.export, TAGGED, tagged), *_reports(workspace, observed)])
 
 
 def prepare_main(workspace: Workspace, export: bool = True) -> StoredStage:
     """Stage 2: clean the stored tagged table into the main table. Skip the export if stage 3 follows."""
     tagged = workspace.table(TAGGED).read()
-    main = workspace.store(MAIN, drop_columns(clean_grants(tagged)))
+    observed = figures.ObservedReports(
+        drop_columns(clean_grants(tagged)),
+        usable_values=figures.completeness((AMOUNT, COMMITMENT, "duration_years")),
+        period_summary=figures.periods(),
+    )
+    main = workspace.store(MAIN, observed.table)
     reports = _reports(
         workspace,
-        usable_values=partial(quality.completeness, main, (AMOUNT, COMMITMENT, "duration_years")),
+        observed,
         duration_histogram=partial(quality.duration_histogram, main),
-        period_summary=partial(quality.period_summary, main),
         label_cardinality=partial(quality.label_cardinality, tagged),
     )
     return StoredStage(main, [partial(workspace.export, MAIN, main), *reports] if export else reports)
@@ -87,24 +105,26 @@ def prepare_goal_long(workspace: Workspace, goal_names: DataFrame) -> StoredStag
     reports = _reports(workspace, long_goal_counts=partial(quality.long_goal_counts, long_table, goal_names))
     # Rows that tie on the sort keys go to one task; their place in the stored files lets Spark cut between them.
     order = (*LONG_TABLE_ORDER, long_table.metadataColumn("_metadata")["row_index"])
-    return StoredStage(long_table, [partial(workspace.export, GOAL_LONG, long_table, order), *reports])
+    export = partial(workspace.export, GOAL_LONG, long_table, order)
+    return StoredStage(long_table, [export, partial(workspace.store, GOAL_NAMES, goal_names), *reports])
 
 
 def enrich(workspace: Workspace, country_codes: DataFrame, timeline_events: DataFrame) -> StoredStage:
-    """Stage 3: replace the stored main table by its enriched form, and export the timeline."""
-    main = workspace.store(MAIN, enrich_grants(workspace.table(MAIN).read(), country_codes))
-    reports = _reports(
-        workspace,
-        enrichment_coverage=partial(quality.completeness, main, (ISO3, "thematic_score", "commitment_gap")),
-        thematic_summary=partial(quality.thematic_summary, main),
-        gap_summary=partial(quality.gap_summary, main),
+    """Stage 3: replace the stored main table by its enriched form, stored by year, and publish the timeline."""
+    observed = figures.ObservedReports(
+        enrich_grants(workspace.table(MAIN).read(), country_codes),
+        enrichment_coverage=figures.completeness((ISO3, "thematic_score", "commitment_gap")),
+        thematic_summary=figures.thematic_scores(),
+        gap_summary=figures.commitment_gaps(),
     )
+    main = workspace.store(MAIN, observed.table, partition_by=[YEAR])
     exports = [
         partial(workspace.export, MAIN, main),
+        partial(workspace.store, TIMELINE, timeline_events),
         partial(workspace.export, TIMELINE, timeline_events, timeline_events.columns),
         partial(_report_unlisted_countries, workspace, main, country_codes),
     ]
-    return StoredStage(main, [*exports, *reports])
+    return StoredStage(main, [*exports, *_reports(workspace, observed)])
 
 
 def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
@@ -119,7 +139,12 @@ def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
     return StoredStage(index, [partial(workspace.export, ADEQUACY, index, INDEX_ORDER), *reports])
 
 
-def _reports(workspace: Workspace, **reports: Callable[[], DataFrame]) -> list[Callable[[], None]]:
+def _reports(
+    workspace: Workspace, observed: figures.ObservedReports | None = None, **reports: Callable[[], DataFrame]
+) -> list[Callable[[], None]]:
+    if observed:
+        reports |= {name: partial(observed.report, name) for name in observed.names}
+
     def save(name: str) -> None:
         workspace.report(name, reports[name]())
 

@@ -9,13 +9,18 @@ from almoner.reports import estimates, overview
 from almoner.schema import AMOUNT, COUNTRY, DONOR, ISO3, MACRO_REGION, SECTOR, YEAR
 from almoner.sources.workspace import Workspace
 
+# The selection that the dashboard opens with.
+USUAL_YEARS = (2021, 2022, 2023)
+USUAL_REGIONS = ("Kessamar", "Thalune", "Veldara")
+USUAL_SECTORS = ("Clinics and Care", "Schooling", "Civic Life")
+
 
 def filter_grants(
     spark: SparkSession,
     folder: str,
-    years: Collection[int] | None = (2021, 2022, 2023),
-    regions: Collection[str] | None = ("Kessamar", "Thalune", "Veldara"),
-    sectors: Collection[str] | None = ("Clinics and Care", "Schooling", "Civic Life"),
+    years: Collection[int] | None = USUAL_YEARS,
+    regions: Collection[str] | None = USUAL_REGIONS,
+    sectors: Collection[str] | None = USUAL_SECTORS,
     donors: Collection[str] | None = None,
 ) -> DataFrame:
     """The grants behind a dashboard view. Pass None to unset a filter."""

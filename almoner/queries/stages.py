@@ -1,15 +1,32 @@
-"""The four stages, alone and as one run, and the jobs that apply revisions."""
+"""The four stages, alone and as one run, and the jobs that read or update what they publish."""
+
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.dataset import Dataset
+from almoner.functions.rows import listed_values
 from almoner.operators import tagging
 from almoner.operators.cleaning import clean_grants, drop_columns
-from almoner.plans import full_run, revisions, stages
-from almoner.plans.landing import land_workbooks
+from almoner.plans import dashboard, full_run, lookup_edits, revisions, stages
+from almoner.plans.landing import CsvLayout, land_workbooks
+from almoner.queries.overview import USUAL_REGIONS, USUAL_SECTORS, USUAL_YEARS
+from almoner.reports.audits import with_suggested_aliases
+from almoner.reports.goal_maps import learn_goal_map, revise_goal_map
+from almoner.schema import ADDED_COLUMNS, GRANT_COLUMNS
 from almoner.sources.deliveries import read_deliveries
+from almoner.sources.lookups import Lookups
 from almoner.sources.workspace import Workspace
 
+# Other header spellings that senders are known to use.
+USUAL_ALIASES = {"Sector": "sector", "Donor_country": "donor_country", "checked_by": "reviewer"}
+
+
+def _publish(spark: SparkSession, folder: str, job: str, output: str | None) -> tuple[Workspace, Lookups]:
+    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, job, output)
+    full_run.run_stages(workspace, data.raw(), lookups := data.lookups())
+    return workspace, lookups
+
 
 def tag_grants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 1: add 17 goal indicators to the raw grants, from their targets or else their sector codes."""
@@ -70,6 +87,47 @@ def workbooks_to_index(spark: SparkSession, folder: str, output: str | None = No
     return full_run.run_from_workbooks(workspace, data.workbook_folder(), data.lookups())
 
 
+def csv_files_to_main(
+    spark: SparkSession, folder: str, output: str | None = None, aliases: Mapping[str, str] = USUAL_ALIASES
+) -> DataFrame:
+    """Take the delivered CSV files through all four stages, and return their main table with its extra values."""
+    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "csv_files_to_main", output)
+    full_run.run_from_csv_files(workspace, data.csv_folder(), data.lookups(), CsvLayout(aliases, keep_extras=True))
+    main = full_run.published_table(workspace, stages.MAIN)
+    usual = ["file_id", *(name for name in main.columns if name in (*GRANT_COLUMNS, *ADDED_COLUMNS))]
+    return main.select(*usual, listed_values(sorted(set(main.columns) - set(usual))).alias("extra_values"))
+
+
+def dashboard_from_published(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    years: Collection[int] | None = USUAL_YEARS,
+    regions: Collection[str] | None = USUAL_REGIONS,
+    sectors: Collection[str] | None = USUAL_SECTORS,
+    donors: Collection[str] | None = None,
+) -> DataFrame:
+    """Publish the tables once, then feed all thirteen dashboard views from them under one set of filters."""
+    workspace, _ = _publish(spark, folder, "dashboard_from_published", output)
+    filters = {"years": years, "regions": regions, "sectors": sectors, "donors": donors}
+    return dashboard.stack_views(dashboard.store_views(workspace, Workspace(spark, workspace.path("views")), **filters))
+
+
+def rerun_after_map_edit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the tables, add the suggested spellings to the country lookup, and rerun only stages 3 and 4."""
+    workspace, lookups = _publish(spark, folder, "rerun_after_map_edit", output)
+    edited = with_suggested_aliases(full_run.published_table(workspace, stages.MAIN), lookups.country_codes)
+    return lookup_edits.adopt_country_codes(workspace, lookups, workspace.store("edited_country_codes", edited))
+
+
+def retag_with_learned_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the tables, adopt the subsector map learned from them, and show what each goal gains and loses."""
+    workspace, lookups = _publish(spark, folder, "retag_with_learned_map", output)
+    learned = learn_goal_map(full_run.published_table(workspace, stages.TAGGED))
+    revised = workspace.store("revised_subsector_goals", revise_goal_map(lookups.subsector_goals, learned))
+    return lookup_edits.adopt_subsector_goals(workspace, lookups, revised)
+
+
 def merge_revisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the raw grants, then update that table with the log of corrections, withdrawals and additions."""
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "merge_revisions", output)

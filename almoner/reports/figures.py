@@ -1,0 +1,116 @@
+"""Reports that need no grouping, each as one aggregate that holds its rows.
+
+In this form a report can be gathered while its table is being written, without a pass of its own.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from almoner.functions.numbers import percent
+from almoner.schema import GOAL, GOAL_NUMBERS, POOLED, TARGETS, YEAR
+
+
+def report_of(table: DataFrame, figures: Column) -> DataFrame:
+    """The rows of a report on the table."""
+    return table.agg(figures.alias("rows")).select(F.inline("rows"))
+
+
+class ObservedReports:
+    """Reports that are gathered by the first action on `table`, and can be had after it."""
+
+    def __init__(self, table: DataFrame, **reports: Column):
+        named = [figures.alias(name) for name, figures in reports.items()]
+        self._observation = Observation()
+        self._schema = table.agg(*named).schema
+        self.names = list(reports)
+        self.table = table.observe(self._observation, F.to_json(F.struct(*named)).alias("reports"))
+
+    def report(self, name: str) -> DataFrame:
+        """The rows of one of them."""
+        reports = F.from_json(F.lit(self._observation.get["reports"]), self._schema)
+        return self.table.sparkSession.range(0, 1, 1, 1).select(F.inline(reports[name]))
+
+
+def completeness(columns: Sequence[str]) -> Column:
+    """For each column, how many rows have a value and how many lack one."""
+
+    def row(name: Column, filled: Column) -> Column:
+        nulls = rows - filled
+        shares = {"filled_pct": percent(filled, rows), "null_pct": percent(nulls, rows)}
+        return _row(column_name=name, filled_count=filled, null_count=nulls, **shares)
+
+    rows = F.count("*")
+    return F.array(*(row(F.lit(name), F.count(name)) for name in columns))
+
+
+def assignment(has_goal: Column) -> Column:
+    """How the grants came by their goals.
+
+    Any target text counts as declared and covered, even if it yields nothing; `no_goal_rows` is the
+    true number of grants left without a goal.
+    """
+    declared = F.col(TARGETS).isNotNull()
+    return _one_row(
+        total_rows=F.count("*"),
+        declared_rows=F.count_if(declared),
+        inferred_rows=F.count_if(~declared & has_goal),
+        unassignable_rows=F.count_if(~declared & ~has_goal),
+        covered_rows=F.count_if(declared | has_goal),
+        no_goal_rows=F.count_if(~has_goal),
+    )
+
+
+def goal_counts(has_goals: Sequence[Column]) -> Column:
+    """From a condition per goal, in their order: the grants under each, and their percentage of all grants."""
+
+    def row(count: Column, place: Column) -> Column:
+        return _row(**{GOAL: place + GOAL_NUMBERS.start}, grant_count=count, grant_pct=percent(count, F.count("*")))
+
+    return F.transform(F.array(*map(F.count_if, has_goals)), row)
+
+
+def periods() -> Column:
+    """Pooled rows, regular rows, regular rows without a readable year, and the span of years."""
+    pooled = F.col(POOLED)
+    return _one_row(
+        pooled_rows=F.count_if(pooled),
+        regular_rows=F.count_if(~pooled),
+        no_year_rows=F.count_if(~pooled & F.col(YEAR).isNull()),
+        first_year=F.min(YEAR),
+        last_year=F.max(YEAR),
+    )
+
+
+def thematic_scores() -> Column:
+    """How many grants were screened, how many score exactly 0 or 1, and the mean score."""
+    score = F.col("thematic_score")
+    return _one_row(
+        scored_rows=F.count(score),
+        unscored_rows=F.count_if(score.isNull()),
+        zero_rows=F.count_if(score == 0),
+        perfect_rows=F.count_if(score == 1),
+        scored_pct=percent(F.count(score), F.count("*")),
+        mean_score=F.avg(score),
+    )
+
+
+def commitment_gaps() -> Column:
+    """How many grants were paid less than, more than and exactly what was promised."""
+    gap = F.col("commitment_gap")
+    return _one_row(
+        gap_rows=F.count(gap),
+        under_delivered=F.count_if(gap > 0),
+        over_delivered=F.count_if(gap < 0),
+        exact_match=F.count_if(gap == 0),
+        gap_pct=percent(F.count(gap), F.count("*")),
+    )
+
+
+def _row(**columns: Column) -> Column:
+    return F.struct(*(column.alias(name) for name, column in columns.items()))
+
+
+def _one_row(**columns: Column) -> Column:
+    return F.array(_row(**columns))

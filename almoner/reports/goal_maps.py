@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.goals import declared_goals, goal_set, goal_text, is_goal
+from almoner.functions.money import exact_sum
 from almoner.functions.numbers import parse_number, ratio, whole_part
 from almoner.functions.text import is_blank, pieces
 from almoner.operators.joins import look_up
-from almoner.operators.tagging import GoalMaps, all_goals, explode_goals, infer_goals, parse_goals
-from almoner.schema import GOAL, GOALS, TARGETS, present_columns
+from almoner.operators.tagging import (
+    GoalMaps,
+    all_goals,
+    assign_goals,
+    explode_goals,
+    gather_goals,
+    infer_goals,
+    parse_goals,
+)
+from almoner.schema import AMOUNT, GOAL, GOALS, TARGETS, present_columns
 
 
 def goal_map_agreement(grants: DataFrame, goal_maps: GoalMaps) -> DataFrame:
@@ -86,6 +95,24 @@ def learn_goal_map(grants: DataFrame, level: str = "subsector") -> DataFrame:
     return codes.select("code", F.sort_array(kept[GOAL]).alias("goals"), "grant_count")
 
 
+def revise_goal_map(hand_made: DataFrame, learned: DataFrame) -> DataFrame:
+    """The hand-made map with the learned entries added or put in place. An empty list is meant so, and stays."""
+    adopted = learned.select("code", "goals").join(hand_made.where(F.size("goals") == 0), "code", "left_anti")
+    return hand_made.select("code", "goals").join(adopted, "code", "left_anti").union(adopted)
+
+
+def retagging_moves(tagged: DataFrame, goal_maps: GoalMaps) -> DataFrame:
+    """Per goal, the grants and funding that it gains and loses if tagged grants are tagged anew with these maps."""
+    both = assign_goals(gather_goals(tagged), goal_maps, output="new_goals")
+    moved = F.concat(F.array_except("new_goals", GOALS), F.array_except(GOALS, "new_goals"))
+    gained = F.array_contains("new_goals", F.col(GOAL))
+    figures = []
+    for name, side in (("gained", gained), ("lost", ~gained)):
+        funding = exact_sum(F.when(side, F.col(AMOUNT))).cast("double")
+        figures += [F.count_if(side).alias(f"{name}_count"), funding.alias(f"{name}_funding")]
+    return explode_goals(both.withColumn(GOALS, moved)).groupBy(GOAL).agg(*figures)
+
+
 def compare_goal_maps(learned: DataFrame, hand_made: DataFrame) -> DataFrame:
     """Each learned entry beside the hand-made one, which is null for an unlisted code."""
     mapped = hand_made.select("code", goal_text(goal_set("goals")).alias("mapped_goals"))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.money import exact_sum
-from almoner.functions.numbers import percent
 from almoner.functions.text import label
 from almoner.operators.cleaning import coerce_numeric
 from almoner.operators.ordering import number_rows
 from almoner.operators.tagging import all_goals, name_goals
 from almoner.operators.totals import add_up, as_doubles
+from almoner.reports import figures
 from almoner.schema import (
     AMOUNT,
     COMMITMENT,
@@ -22,9 +22,7 @@ from almoner.schema import (
     GOALS,
     ISO3,
     LABELS,
-    POOLED,
     TARGETS,
-    YEAR,
     present_columns,
 )
 
@@ -49,46 +47,18 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def completeness(table: DataFrame, columns: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """For each column, how many rows have a value and how many lack one."""
-    rows = F.count("*")
-    figures = []
-    for name in columns:
-        filled = F.count(name)
-        nulls = rows - filled
-        figures.append(F.struct(F.lit(name), filled, nulls, percent(filled, rows), percent(nulls, rows)))
-    report = table.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-    return report.toDF("column_name", "filled_count", "null_count", "filled_pct", "null_pct")
+    return figures.report_of(table, figures.completeness(columns))
 
 
 def assignment_summary(grants: DataFrame) -> DataFrame:
-    """How the grants came by their goals.
+    """How the grants came by their goals."""
+    return figures.report_of(grants, figures.assignment(F.size(GOALS) > 0))
 
-    Any target text counts as declared and covered, even if it yields nothing; `no_goal_rows` is the
-    true number of grants left without a goal.
-    """
-    declared, has_goal = F.col(TARGETS).isNotNull(), F.size(GOALS) > 0
-    return grants.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(declared).alias("declared_rows"),
-        F.count_if(~declared & has_goal).alias("inferred_rows"),
-        F.count_if(~declared & ~has_goal).alias("unassignable_rows"),
-        F.count_if(declared | has_goal).alias("covered_rows"),
-        F.count_if(~has_goal).alias("no_goal_rows"),
-    )
 
-
-def goal_distribution(grants: DataFrame, goal_names: DataFrame | None = None) -> DataFrame:
-    """The grants under each of the 17 goals, and their percentage of all grants."""
-    counts = F.array(*(F.count_if(F.array_contains(GOALS, goal)) for goal in GOAL_NUMBERS))
-    report = (
-        grants.agg(F.count("*").alias("rows"), counts.alias("counts"))
-        .select("rows", F.posexplode("counts").alias("offset", "grant_count"))
-        .select(
-            (F.col("offset") + GOAL_NUMBERS.start).alias(GOAL),
-            "grant_count",
-            percent("grant_count", "rows").alias("grant_pct"),
-        )
-    )
-    return report if goal_names is None else name_goals(report, goal_names)
+def goal_distribution(grants: DataFrame, goal_names: DataFrame) -> DataFrame:
+    """The grants under each of the 17 named goals, and their percentage of all grants."""
+    has_goals = [F.array_contains(GOALS, goal) for goal in GOAL_NUMBERS]
+    return name_goals(figures.report_of(grants, figures.goal_counts(has_goals)), goal_names)
 
 
 def long_goal_counts(long_table: DataFrame, goal_names: DataFrame) -> DataFrame:
@@ -105,14 +75,7 @@ def duration_histogram(grants: DataFrame, count: int = 15) -> DataFrame:
 
 def period_summary(grants: DataFrame) -> DataFrame:
     """Pooled rows, regular rows, regular rows without a readable year, and the span of years."""
-    pooled = F.col(POOLED)
-    return grants.agg(
-        F.count_if(pooled).alias("pooled_rows"),
-        F.count_if(~pooled).alias("regular_rows"),
-        F.count_if(~pooled & F.col(YEAR).isNull()).alias("no_year_rows"),
-        F.min(YEAR).alias("first_year"),
-        F.max(YEAR).alias("last_year"),
-    )
+    return figures.report_of(grants, figures.periods())
 
 
 def label_cardinality(raw: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
@@ -146,28 +109,12 @@ def unmatched_countries(grants: DataFrame, country_codes: DataFrame) -> DataFram
 
 def thematic_summary(grants: DataFrame) -> DataFrame:
     """How many grants were screened, how many score exactly 0 or 1, and the mean score."""
-    score = F.col("thematic_score")
-    scored = F.count(score)
-    return grants.agg(
-        scored.alias("scored_rows"),
-        F.count_if(score.isNull()).alias("unscored_rows"),
-        F.count_if(score == 0).alias("zero_rows"),
-        F.count_if(score == 1).alias("perfect_rows"),
-        percent(scored, F.count("*")).alias("scored_pct"),
-        F.avg(score).alias("mean_score"),
-    )
+    return figures.report_of(grants, figures.thematic_scores())
 
 
 def gap_summary(grants: DataFrame) -> DataFrame:
     """How many grants were paid less than, more than and exactly what was promised."""
-    gap = F.col("commitment_gap")
-    return grants.agg(
-        F.count(gap).alias("gap_rows"),
-        F.count_if(gap > 0).alias("under_delivered"),
-        F.count_if(gap < 0).alias("over_delivered"),
-        F.count_if(gap == 0).alias("exact_match"),
-        percent(F.count(gap), F.count("*")).alias("gap_pct"),
-    )
+    return figures.report_of(grants, figures.commitment_gaps())
 
 
 def index_eligibility(cells: DataFrame) -> DataFrame:

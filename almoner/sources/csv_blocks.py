@@ -1,0 +1,154 @@
+"""Cutting CSV files of any size into records, block by block, without shuffling their text.
+
+A quote opens a value only at the start of a field, and a line break inside such a value ends no record.
+So a line starts either inside a value or outside. A first pass works out, for both cases, where each block
+would leave off; a window over those summaries settles which case holds; and a second pass reads the
+records that start in each block. A file of one block needs only the second pass.
+"""
+
+import re
+import sys
+from collections.abc import Iterator
+from itertools import batched
+from math import ceil
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from almoner.sources.deliveries import opened
+
+# Tasks receive this module's functions whole, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_BYTES = 64 * 2**20
+
+# A quote that is not closed within so many bytes, or by the end of its file, is taken for a mistake:
+# each line that it would have swallowed is then a record of its own.
+LONGEST_QUOTE = 16 * 2**20
+
+_ENDS_INSIDE = re.compile(rb'(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+')
+_BYTE_ORDER_MARK = "\ufeff".encode()
+_EMPTY_LINES = (b"", b"\n", b"\r\n")
+_RECORDS_PER_BATCH = 2000
+
+_SUMMARY = pa.schema({"ends_inside": pa.list_(pa.bool_()), "records": pa.list_(pa.int64())})
+_RECORDS = pa.schema({"file_id": pa.int64(), "header": pa.binary(), "record_number": pa.int64(), "record": pa.binary()})
+
+
+def cut_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """From `file_id`, `uri` and `length`: each record's `file_id`, `header`, `record_number` and text `record`."""
+    spark, length = files.sparkSession, F.col("length")
+    total, longest = files.agg(F.sum(length), F.max(length)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, ceil((total or 0) / max(block_bytes, BLOCK_BYTES)))
+    starts = F.explode(F.sequence(F.lit(0), length - 1, F.lit(block_bytes))).alias("start")
+    blocks = files.select("file_id", "uri", length, starts).withColumn("end", F.col("start") + block_bytes)
+    if (longest or 0) > block_bytes:
+        summarized = StructType([*blocks.schema, *from_arrow_schema(_SUMMARY)])
+        blocks = _settle(blocks.repartition(tasks).mapInArrow(_summarize, summarized))
+    records = blocks.repartition(tasks).mapInArrow(_read_blocks, from_arrow_schema(_RECORDS))
+    return records.withColumns({name: F.col(name).cast("string") for name in ("header", "record")})
+
+
+def cut_headers(files: DataFrame) -> DataFrame:
+    """The `file_id` and the text of the `header` of each file that has one. Nothing after it is read."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            headers = pa.array([_header(stream) for _, stream in opened(batch.to_pylist())], pa.binary())
+            yield batch.select(["file_id"]).append_column("header", headers)
+
+    headers = files.select("file_id", "uri").mapInArrow(read, "file_id bigint, header binary")
+    return headers.withColumn("header", F.col("header").cast("string")).dropna()
+
+
+def _ends_inside(line: bytes, starts_inside: bool) -> bool:
+    return bool(_ENDS_INSIDE.fullmatch(b'"' * starts_inside + line)) if b'"' in line else starts_inside
+
+
+def _lines(stream: BinaryIO, start: int) -> Iterator[tuple[int, bytes]]:
+    """The offset and bytes of each line that begins at `start` or later."""
+    stream.seek(max(0, start - 1))
+    offset = start - 1 + len(stream.readline()) if start else 0
+    for line in stream:
+        yield offset, line if offset else line.removeprefix(_BYTE_ORDER_MARK)
+        offset += len(line)
+
+
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add whether a block ends inside a value and how many records it starts: if it begins outside, and inside."""
+    for batch in batches:
+        summaries = []
+        for block, stream in opened(batch.to_pylist()):
+            inside, records = [False, True], [0, 0]
+            for offset, line in _lines(stream, block["start"]) if block["end"] < block["length"] else ():
+                if offset >= block["end"]:
+                    break
+                for case in (0, 1):
+                    records[case] += not inside[case] and line not in _EMPTY_LINES
+                    inside[case] = _ends_inside(line, inside[case])
+            summaries.append({"ends_inside": inside, "records": records})
+        added = pa.RecordBatch.from_pylist(summaries, _SUMMARY)
+        yield pa.record_batch(batch.columns + added.columns, batch.column_names + added.column_names)
+
+
+def _settle(blocks: DataFrame) -> DataFrame:
+    """Add whether each block begins `inside` a value, and the number of `records_before` it.
+
+    A block either ends the same way however it begins, or keeps the state, or flips it. The state is
+    therefore the parity of the blocks that turn outside to inside, counted from the last of the first kind.
+    """
+    earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ends, turns = F.col("ends_inside"), F.col("turns")
+    since_reset = turns - F.coalesce(F.max(F.when(ends[0] == ends[1], turns)).over(earlier), F.lit(0))
+    started = F.get("records", F.col("inside").cast("int"))
+    return (
+        blocks.withColumn("turns", F.count_if(ends[0]).over(earlier))
+        .withColumn("inside", since_reset % 2 == 1)
+        .withColumn("records_before", F.coalesce(F.sum(started).over(earlier), F.lit(0)))
+    )
+
+
+def _records(stream: BinaryIO, start: int, end: float, inside: bool, number: int) -> Iterator[tuple[int, bytes]]:
+    """The numbers and texts of the records that begin between two offsets. The last may reach beyond."""
+    lines = _lines(stream, start)
+    for offset, line in lines:
+        if offset >= end:
+            return
+        if inside:
+            inside = _ends_inside(line, True)
+        elif line not in _EMPTY_LINES:
+            for part, text in enumerate(_record_from(line, (line for _, line in lines))):
+                yield max(number, min(part, 1)), text[:-2] if text.endswith(b"\r\n") else text.removesuffix(b"\n")
+            number += 1
+
+
+def _record_from(first: bytes, following: Iterator[bytes]) -> Iterator[bytes]:
+    """The record that begins with a line, or its single lines if it has a quote that is not closed in time."""
+    held, size, inside = [first], len(first), _ends_inside(first, False)
+    while inside and (line := next(following, None)):
+        held.append(line)
+        size, inside = size + len(line), _ends_inside(line, True)
+        if size > LONGEST_QUOTE:
+            yield from (line for line in held if line not in _EMPTY_LINES)
+            held = []
+    yield from (text for text in (held if inside else [b"".join(held)]) if text not in _EMPTY_LINES)
+
+
+def _header(stream: BinaryIO) -> bytes | None:
+    return next((text for _, text in _records(stream, 0, float("inf"), False, 0)), None)
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for block, stream in opened(row for batch in batches for row in batch.to_pylist()):
+            header, state = _header(stream), (block.get("inside", False), block.get("records_before", 0))
+            for number, text in _records(stream, block["start"], block["end"], *state):
+                yield block["file_id"], header, number, text
+
+    for chunk in batched(rows(), _RECORDS_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), _RECORDS)

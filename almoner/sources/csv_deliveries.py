@@ -1,19 +1,21 @@
 """CSV files as donors deliver them, where every file has a header of its own.
 
 Spark's CSV source applies one header to a whole folder and cannot tell a short record from a long one.
-So each delivery is cut into records and fields by two patterns, in the JVM. Records are rows of
-`file_id`, `header`, `record_number`, which is 0 for the header itself, and the text `record`.
+So deliveries are first cut into records: rows of `file_id`, `header`, `record_number`, which is 0 for the
+header itself, and the text `record`. A pattern then cuts those into fields, in the JVM.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almoner.functions.fields import field_value, narrowest_type, typed_field
-from almoner.operators.joins import attach
-from almoner.operators.ordering import running_total
 from almoner.schema import GRANT_SCHEMA
 
+RECORD_COLUMNS = ("file_id", "record_number", "overlong_record")
+
 # The quantifiers are possessive, so matching takes linear time and no stack on values of any length.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
@@ -29,7 +31,7 @@ def _fields(record: Column) -> Column:
 
 
 def records_of_files(deliveries: DataFrame) -> DataFrame:
-    """The records of files that are small enough to be held whole as `content`. Needs no shuffle."""
+    """The records of a table that holds whole files as `content`. For a folder of files, see `csv_blocks`."""
     text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
     return (
         deliveries.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
@@ -38,34 +40,24 @@ def records_of_files(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records of files of any size, from their `file_id`, `place` and `line`, spread over many tasks.
-
-    A line continues a quoted value if an odd number of quotes comes before it in its file.
-    """
-    line, starts = F.col("line"), F.col("starts")
-    quotes = (F.length(line) - F.length(F.replace(line, F.lit('"')))).cast("bigint")
-    marked = (
-        running_total(lines, ["place"], quotes, ["file_id"])
-        .select(*lines.columns, (1 - F.col("weight_before") % 2).alias("starts"))
-        .where((starts == 0) | ~line.isin("", "\r"))
-    )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
-    records = (
-        running_total(marked, ["place"], starts, ["file_id"])
-        .groupBy("file_id", (F.col("weight_before") + starts - 1).alias("record_number"))
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
-    )
-    headers = records.where(F.col("record_number") == 0).select("file_id", _fields(F.col("record")).alias("header"))
-    return attach(records, headers, ["file_id"])
+def with_names(rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Turn the text `header` into its list of names, and rename those that have an alias."""
+    targets = F.create_map(*(F.lit(name) for pair in aliases.items() for name in pair)).cast("map<string, string>")
+    names = F.transform(_fields(F.col("header")), lambda name: F.coalesce(F.try_element_at(targets, name), name))
+    return rows.withColumn("header", names)
 
 
-def parse_records(records: DataFrame, schema: T.StructType = GRANT_SCHEMA) -> DataFrame:
+def parse_records(
+    records: DataFrame, schema: T.StructType = GRANT_SCHEMA, extras: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row per data record: `file_id`, `record_number`, `overlong_record` and the declared columns.
 
     Columns are matched by exact name; absent ones, and those that a short record lacks, are null.
     `overlong_record` is the text of a record with more fields than its header, and null for the others.
+    `extras` maps further header names to the text columns that keep them.
     """
+    sources = [*schema.names, *(extras or {})]
+    schema = T.StructType([*schema, *(T.StructField(name, T.StringType()) for name in (extras or {}).values())])
     header, fields, aligned = F.col("header"), F.col("fields"), F.col("aligned")
 
     def field_named(name: Column) -> Column:
@@ -74,7 +66,7 @@ def parse_records(records: DataFrame, schema: T.StructType = GRANT_SCHEMA) -> Da
     return (
         records.where(F.col("record_number") > 0)
         .withColumn("fields", _fields(F.col("record")))
-        .withColumn("aligned", F.transform(F.lit(schema.names), field_named))
+        .withColumn("aligned", F.transform(F.lit(sources), field_named))
         .select(
             "file_id",
             F.col("record_number").cast("bigint"),

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 import re
 from collections import Counter
 from itertools import product
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almoner.functions.fields import NULL_WORDS
-from almoner.plans.landing import land_csv_files
+from almoner.plans.landing import CsvLayout, land_csv_files
 from almoner.queries import files
 from almoner.schema import GRANT_COLUMNS
-from almoner.session import temporary_settings
+from almoner.sources.csv_blocks import cut_records
 from almoner.sources.csv_deliveries import accepted_records, parse_records, records_of_files
 from almoner.sources.csv_tables import read_csv, write_csv
+from almoner.sources.deliveries import read_deliveries
 from tests.builders import csv_text, deliveries, frame, read_rows
 from tests.comparing import assert_same_rows
 from tests.direct import NUMBER, typed, written_records
@@ -101,19 +103,62 @@ def test_a_huge_field_full_of_quotes_is_read_whole(spark):
     assert accepted_records(parse_records(records_of_files(delivered))).first().project_title == text
 
 
-def test_files_split_over_many_tasks_give_the_same_rows(spark, odd, workspace, many_tasks):
-    def land(**limit):
-        landed = land_csv_files(workspace, folder, **limit)
-        return landed.toArrow(), spark.read.parquet(workspace.path("quarantine", "csv_records")).toArrow()
+def land(workspace, folder, **options):
+    landed = land_csv_files(workspace, str(folder), **options)
+    return landed.toArrow(), workspace.spark.read.parquet(workspace.path("quarantine", "csv_records")).toArrow()
 
+
+def test_files_split_over_many_tasks_give_the_same_rows(odd, workspace, many_tasks):
     folder = odd.csv_folder()
-    whole = land()
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        split = land(whole_file_bytes=10)
-    for tables in zip(split, whole, strict=True):
+    for tables in zip(land(workspace, folder, block_bytes=3000), land(workspace, folder), strict=True):
         assert_same_rows(*tables)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7, 10**6])
+def test_blocks_cut_even_malformed_files_as_python_does(spark, tmp_path, block_bytes):
+    # The files are made-up noise, in which quotes open, close and stray at random.
+    chance = random.Random(0)
+    noise = ("".join(chance.choices(['"', '"', ",", "\n", "\r\n", "a", "é"], k=40)) for _ in range(40))
+    texts = {number: f'\ufeff\n"x\ny",z\n{text}a"\n' for number, text in enumerate(noise)}
+    for number, text in texts.items():
+        (tmp_path / f"{number}@20240101T000000.000000.csv").write_bytes(text.encode())
+    records = sorted(cut_records(read_deliveries(spark, str(tmp_path), "csv"), block_bytes).collect())
+    assert {row.header for row in records} == {'"x\ny",z'}
+    assert [(row.file_id, row.record_number, *csv.reader([row.record])) for row in records] == [
+        (number, *record)
+        for number, text in texts.items()
+        for record in enumerate(filter(None, csv.reader(io.StringIO(text[1:], newline=""))))
+    ]
+
+
+@pytest.mark.parametrize("title", ['a 5" pipe', '"never closed'])
+@pytest.mark.parametrize("block_bytes", [50, 10**6])
+def test_a_stray_quote_costs_no_row_at_any_block_size(workspace, tmp_path, title, block_bytes):
+    titles = ["plain", title, *["plain"] * 98]
+    lines = [f"{number},{text}" for number, text in enumerate(titles)]
+    (tmp_path / "one.csv").write_text("\n".join(["row_id,project_title", *lines]))
+    landed, refused = land(workspace, tmp_path, block_bytes=block_bytes)
+    assert landed.sort_by("row_id")["project_title"].to_pylist() == titles and not len(refused)
+
+
+def test_aliases_extras_and_the_warning_of_lacking_columns(workspace, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text("row_id,Sector,note.1,Year\n1,110, kept ,x\n2,120,NA\n")
+    (tmp_path / "b 100%.csv").write_text("row_id,sector,by\n3,130,me\n")
+    landed, _ = land(workspace, tmp_path, layout=CsvLayout({"Sector": "sector", "by": "reviewer"}, keep_extras=True))
+    assert landed.column_names == ["file_id", *GRANT_COLUMNS, "extra_Year", "note.1", "reviewer"]
+    assert landed.sort_by("row_id").select(["sector", "note.1", "reviewer"]).to_pydict() == {
+        "sector": ["110", "120", "130"],
+        "note.1": [" kept ", None, None],
+        "reviewer": [None, None, "me"],
+    }
+    assert "year (2)" in caplog.text and " sector (" not in caplog.text
+
+
+def test_nested_columns_are_exported_as_json(spark, tmp_path):
+    write_csv(spark.sql("SELECT array(1, 2) AS list, named_struct('a', 'b') AS pair"), str(tmp_path / "out"))
+    assert written_records(tmp_path / "out") == [[["list", "pair"], ["[1,2]", '{"a":"b"}']]]
+
+
 def test_overlong_records_are_set_aside(spark, workspace, tmp_path):
     inbox = tmp_path / "in box"
     inbox.mkdir()

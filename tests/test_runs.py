@@ -3,13 +3,16 @@
 import dataclasses
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from almoner.dataset import Dataset
 from almoner.plans import full_run, stages
-from almoner.schema import InputError
+from almoner.schema import AMOUNT, COMMITMENT, GRANT_COLUMNS, ISO3, InputError
 from almoner.sources.csv_tables import read_csv
+from almoner.sources.workbooks import GRANT_SHEET
 from almoner.sources.workspace import Workspace
-from tests.builders import frame
+from tests.builders import arrow_table, frame, workbook, write_tables
 from tests.comparing import assert_same_rows, expected
 from tests.direct import written_records
 
@@ -69,6 +72,27 @@ def test_reports_are_saved_beside_the_tables(spark, finished, odd_folder, name):
     assert_same_rows(read_csv(spark, finished.path("reports", name), wanted.schema), wanted)
 
 
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("usable_values", [AMOUNT, COMMITMENT, "duration_years"]),
+        ("enrichment_coverage", [ISO3, "thematic_score", "commitment_gap"]),
+    ],
+)
+def test_completeness_is_reported_by_the_stage_that_fills_a_column(spark, finished, odd_folder, name, columns):
+    wanted = spark.createDataFrame(expected(odd_folder, "column_completeness"))
+    saved = read_csv(spark, finished.path("reports", name), wanted.schema)
+    assert_same_rows(saved, wanted.where(wanted.column_name.isin(columns)))
+
+
+def test_tagging_keeps_unknown_columns_of_any_name_and_type(spark, odd, workspace):
+    raw = frame(spark, "grants_raw", [{"sector": "110"}]).selectExpr("*", "'mine' AS sdg_goals", "array(7) AS list")
+    (row,) = stages.tag(workspace, raw, odd.goal_maps()).publish().collect()
+    assert (row.sdg_goals, row.list, row.sdg_goal_4) == ("mine", [7], 1)
+    assert workspace.exported("tagged").select("sdg_goals", "list").first() == ("mine", "[7]")
+    assert workspace.exported("reports/goal_distribution").where("grant_count > 0").collect() == [("4", "1", "100.0")]
+
+
 def test_the_long_table_report_lists_every_goal(spark, finished, odd_folder):
     wanted = expected(
         odd_folder, "goal_distribution", "sdg_goal::BIGINT AS sdg_goal, sdg_goal_name, grant_count AS row_count"
@@ -99,6 +123,28 @@ def test_a_run_is_not_resumed_on_other_input(finished, odd, sample):
         full_run.run_stages(finished, sample.raw(), odd.lookups(), resume=True)
 
 
+@pytest.mark.parametrize(
+    "edit", [{"grants_raw": [{"year": "2022"}]}, {"country_codes": [("Ardia", "ARX")]}], ids=["grants", "lookup"]
+)
+def test_a_run_is_not_resumed_on_input_that_was_edited_in_place(spark, workspace, tmp_path, edit):
+    data = Dataset(spark, write_tables(tmp_path / "tables", grants_raw=[{"year": "2021"}]))
+    with pytest.raises(full_run.RunStopped):
+        full_run.run_stages(stopping_at(workspace, "wrote tagged"), data.raw(), data.lookups())
+    for name, rows in edit.items():
+        pq.write_table(arrow_table(name, rows), f"{data.folder}/{name}.parquet")
+    with pytest.raises(InputError, match="other input"):
+        full_run.run_stages(workspace, data.raw(), data.lookups(), resume=True)
+
+
+def test_a_workbook_that_was_edited_in_place_is_landed_again(odd, workspace, tmp_path):
+    for year in ("2021", "2022"):
+        (tmp_path / "one.xlsx").write_bytes(workbook({GRANT_SHEET.sheet: [GRANT_COLUMNS, [1, year]]}))
+        with pytest.raises(full_run.RunStopped):
+            stopping = stopping_at(workspace, "stored tagged")
+            full_run.run_from_workbooks(stopping, str(tmp_path), odd.lookups(), resume=True)
+        assert workspace.table("tagged").read().first().year == year
+
+
 def test_bad_input_is_refused_before_anything_is_written(spark, odd, workspace):
     conflicting = dataclasses.replace(
         odd.lookups(), sector_goals=frame(spark, "sector_goals", [(110, [4]), (110, [5])])

@@ -8,18 +8,38 @@ from pyspark.sql import functions as F
 from almoner.operators.cleaning import filter_grants
 from almoner.operators.joins import attach
 from almoner.operators.ordering import top_per_group
+from almoner.plans.landing import land_csv_files
 from almoner.queries import catalog
 from almoner.reports.overview import sector_trend
 from almoner.session import temporary_settings
-from tests.comparing import assert_same_rows, expected
+from almoner.sources.deliveries import watch_deliveries
+from almoner.streaming.control import drain
+from almoner.streaming.inbox import load_workbook_stream
+from tests.comparing import assert_same_rows, expected, final_plan
 
 QUERIES = catalog()
 
 
-def final_plan(table):
-    """The plan as it was really run, after adaptive execution."""
-    table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plans_of(spark, action):
+    """The plan of each query that an action runs, as Spark's own record of its executions has them."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).collect()
+    earlier = executions().last().executionId()
+    action()
+    newest_first, plans = executions().reverseIterator(), []
+    while (execution := newest_first.next()).executionId() > earlier:
+        plans.append(execution.physicalPlanDescription())
+    return plans
+
+
+def shuffled_columns(plans):
+    """The names of all columns that pass through a shuffle."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "\n".join(plans))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
 def grant_scans(plan):
@@ -52,6 +72,7 @@ def test_the_index_reads_four_columns_once_and_shuffles_only_cells(sample):
         "donor_specialization",
         "label_cardinality",
         "label_variants",
+        "top_donors",
         "unmapped_codes",
     ],
 )
@@ -61,6 +82,26 @@ def test_reports_scan_the_grants_once_without_python_or_cross_joins(spark, odd_f
     assert not re.search("EvalPython|MapIn|Cartesian|NestedLoop", plan)
 
 
+def test_donor_profiles_come_from_one_pass_over_the_grants(spark, odd_folder):
+    plans = plans_of(spark, lambda: QUERIES["donor_profile"](spark, odd_folder).collect())
+    (plan,) = (plan for plan in plans if "grants_raw" in plan)
+    scans = re.findall(r"(\(\d+\)) Scan parquet.*\n(?:.+\n)*?Location: .*grants_raw", plan)
+    assert sum(scan in plan.split("== Initial Plan ==")[0] for scan in scans) == 1
+
+
+def test_the_text_of_split_csv_files_is_never_shuffled(spark, odd, workspace):
+    folder = odd.csv_folder()
+    shuffled = shuffled_columns(plans_of(spark, lambda: land_csv_files(workspace, folder, block_bytes=5000)))
+    assert "uri" in shuffled and not shuffled & {"content", "record", "header", "project_title"}
+
+
+def test_the_workbook_inbox_shuffles_no_file_content(spark, odd, workspace):
+    deliveries = watch_deliveries(spark, odd.workbook_folder(), "xlsx", files_per_batch=5)
+    shuffled = shuffled_columns(plans_of(spark, lambda: drain(load_workbook_stream(deliveries, workspace))))
+    assert "digest" in shuffled and "content" not in shuffled
+    assert len(workspace.table("inbox_receipts").parts()) == 1
+
+
 def test_dashboard_filters_reach_the_scan_of_a_stored_table(odd, workspace):
     main = workspace.store("main", odd.cleaned())
     plan = final_plan(sector_trend(filter_grants(main, years=[2021], regions=["Thalune", "Veldara"])))
