@@ -1,12 +1,17 @@
-"""Money is added as decimals, so that a total does not depend on row order or partitioning."""
+"""Adding money so that a total depends neither on row order nor on partitioning, and no amount is too large.
+
+Amounts and totals are doubles. They are added as decimals with ten places, and the sum is the nearest
+double; up to 15 digits, that reads back as the same decimal when totals are added in turn. Amounts that no
+real grant reaches are added apart as doubles, so they can neither overflow the decimals nor get lost.
+"""
 
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from almoner.functions import ColumnOrName, as_column
+from almoner.functions import ColumnOrName, as_column, built_once
 from almoner.schema import AMOUNT
 
 # Two digits short of Spark's widest decimal, so that adding or subtracting keeps all ten decimals.
@@ -15,26 +20,33 @@ MONEY = "decimal(36,10)"
 # Amounts are in millions.
 ONE_DOLLAR = 1e-6
 
-_EXACT_BELOW = 1e12
+_HUGE = 1e14
+
+
+@built_once
+def exact_part(amount: ColumnOrName) -> Column:
+    """The amount as a decimal with ten places; 0 if it is null or huge."""
+    return F.when(F.abs(as_column(amount)) < _HUGE, as_column(amount)).otherwise(0.0).cast(MONEY)
+
 
+@built_once
+def huge_part(amount: ColumnOrName) -> Column:
+    """The amount if it is huge, else 0."""
+    return F.when(F.abs(as_column(amount)) >= _HUGE, as_column(amount)).otherwise(0.0)
 
-def exact(amount: ColumnOrName = AMOUNT) -> Column:
-    """The amount as a decimal with ten places."""
-    return as_column(amount).cast(MONEY)
 
+def exact_plus(*amounts: ColumnOrName) -> Column:
+    """The sum of a few amounts of one row, with nulls as 0."""
+    exact, huge = _parts(amounts)
+    return exact.cast("double") + huge
 
-def exact_sum(amount: ColumnOrName = AMOUNT) -> Column:
-    """The decimal sum of the amounts, 0 where there are none."""
-    return F.coalesce(F.sum(exact(amount)), F.lit(0))
 
+@built_once
+def exact_sum(*amounts: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The sum of some columns of amounts, by default those paid, over a group or a window; 0 where there are none."""
+    exact, huge = (F.sum(part) if over is None else F.sum(part).over(over) for part in _parts(amounts or (AMOUNT,)))
+    return F.coalesce(exact.cast("double") + huge, F.lit(0.0))
 
-def unbounded_sum(*amounts: ColumnOrName) -> Column:
-    """The sum of some columns of amounts as a double, for amounts of any size.
 
-    Those that no real grant reaches are added apart as doubles, so that no number of the others can
-    overflow their exact sum.
-    """
-    columns = list(map(as_column, amounts))
-    usual = (exact(exact_sum(F.when(F.abs(amount) < _EXACT_BELOW, amount))) for amount in columns)
-    huge = (F.coalesce(F.sum(F.when(F.abs(amount) >= _EXACT_BELOW, amount)), F.lit(0.0)) for amount in columns)
-    return reduce(add, usual).cast("double") + reduce(add, huge)
+def _parts(amounts: tuple[ColumnOrName, ...]) -> list[Column]:
+    return [reduce(add, map(part, amounts)) for part in (exact_part, huge_part)]

@@ -7,7 +7,7 @@ from almoner.functions.money import exact_sum
 from almoner.functions.numbers import ratio
 from almoner.models import TEST_YEAR
 from almoner.operators.cleaning import complete_rows
-from almoner.operators.totals import as_doubles, funding_totals
+from almoner.operators.totals import funding_totals
 from almoner.schema import ISO3, SECTOR, YEAR
 
 # A pair's own mean grant gets as much weight as its sector's once it rests on this many grants.
@@ -45,7 +45,7 @@ def forecast_funding(grants: DataFrame, test_year: int = TEST_YEAR) -> DataFrame
     sector_mean = F.sum("funding").over(sector) / F.sum("grants").over(sector)
     mean_grant = (F.col("funding") + CREDIBLE_GRANTS * sector_mean) / (own_grants + CREDIBLE_GRANTS)
     forecast = F.greatest(expected_grants * mean_grant, F.lit(0.0))
-    return as_doubles(histories).select(*pair, target, "previous_funding", "actual_funding", forecast.alias("forecast"))
+    return histories.select(*pair, target, "previous_funding", "actual_funding", forecast.alias("forecast"))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

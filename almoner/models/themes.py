@@ -10,7 +10,7 @@ from almoner.models.clustering import cluster
 from almoner.operators.joins import attach
 from almoner.operators.ordering import top_per_group
 from almoner.operators.tagging import explode_goals
-from almoner.operators.totals import add_up, as_doubles, funding_totals, leading
+from almoner.operators.totals import add_up, funding_totals, leading
 from almoner.schema import AMOUNT, GOAL, GOAL_NUMBERS, GOALS
 from almoner.session import run_together
 from almoner.sources.scratch import Scratch, materialize
@@ -67,7 +67,7 @@ def _sizes(themed: DataFrame) -> DataFrame:
         cells = attach(cells, themed.groupBy(key).agg(F.count("*").alias(f"{key}_count")), [key])
     lift = ratio(count, "theme_count") / ratio("code_count", total)
     weighed = cells.withColumn("evidence", count * F.log(lift))
-    return as_doubles(add_up(weighed.groupBy("theme"), top_subsector=leading("code", "evidence")))
+    return add_up(weighed.groupBy("theme"), top_subsector=leading("code", "evidence"))
 
 
 def _telling_words(texts: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.functions.money import exact_sum
 from almoner.functions.numbers import ratio, round_half_even
 from almoner.functions.text import contains_any
 from almoner.operators.cleaning import clean_grants, complete_rows, exclude_labels, filter_grants, single_year_rows
 from almoner.operators.enrichment import SCORE_DECIMALS, map_country_iso3
 from almoner.operators.joins import attach
-from almoner.operators.totals import as_doubles, funding_totals
+from almoner.operators.totals import funding_totals
 from almoner.schema import AMOUNT, COUNTRY, ISO3, POOLED, SECTOR, YEAR, require_columns
 
 # A recipient label that holds one of these is not a single country.
@@ -83,7 +84,7 @@ def window_margins(cells: DataFrame, entity: str, category: str, period: str = Y
     """
     totals = {"entity_total": (period, entity), "category_total": (period, category), "period_total": (period,)}
     return cells.repartition(period).withColumns(
-        {name: F.sum("funding").over(Window.partitionBy(*keys)) for name, keys in totals.items()}
+        {name: exact_sum("funding", over=Window.partitionBy(*keys)) for name, keys in totals.items()}
     )
 
 
@@ -91,10 +92,10 @@ def joined_margins(cells: DataFrame, entity: str, category: str, period: str = Y
     """Like `window_margins`, for entities such as donors whose number grows with the data."""
     by_category = (
         cells.groupBy(period, category)
-        .agg(F.sum("funding").alias("category_total"))
-        .withColumn("period_total", F.sum("category_total").over(Window.partitionBy(period)))
+        .agg(exact_sum("funding").alias("category_total"))
+        .withColumn("period_total", exact_sum("category_total", over=Window.partitionBy(period)))
     )
-    cells = cells.withColumn("entity_total", F.sum("funding").over(Window.partitionBy(period, entity)))
+    cells = cells.withColumn("entity_total", exact_sum("funding", over=Window.partitionBy(period, entity)))
     return attach(cells, by_category, [period, category])
 
 
@@ -130,7 +131,6 @@ def score_cells(cells: DataFrame) -> DataFrame:
             round_half_even(burden, SCORE_DECIMALS).alias("burden_score"),
             "grant_count",
         )
-        .transform(as_doubles)
     )
 
 

@@ -4,8 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from almoner.functions import ColumnOrName, as_column
+from almoner.functions.money import exact_plus, exact_sum
 from almoner.operators.joins import attach
 from almoner.sources.scratch import materialize
 
@@ -28,7 +30,8 @@ def running_total(
 
     The rows are cut into sorted slices of even size, however large a group is. Each slice is summed
     on its own, and only one subtotal per slice is brought together. The slices are stored because
-    their bounds come from a sample, and both readers must see the same ones.
+    their bounds come from a sample, and both readers must see the same ones. Weights are counts or,
+    if they are doubles, amounts of money.
     """
     sliced = materialize(
         table.withColumn("_weight", as_column(weight))
@@ -36,24 +39,19 @@ def running_total(
         .withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(0)})
     )
     group = list(group) or ["_all"]
-    whole_group = Window.partitionBy(*group)
-    offsets = (
-        sliced.groupBy(*group, "_slice")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            *group,
-            "_slice",
-            _sum_before("_weight", whole_group.orderBy("_slice")).alias("_offset"),
-            F.sum("_weight").over(whole_group).alias("weight_total"),
-        )
-    )
-    within_slice = _sum_before("_weight", Window.partitionBy(*group, "_slice").orderBy(*order))
-    weight_type = sliced.schema["_weight"].dataType
-    return (
-        attach(sliced.withColumn("_within", within_slice), offsets, [*group, "_slice"])
-        .withColumn("weight_before", F.col("_offset").cast(weight_type) + F.col("_within").cast(weight_type))
-        .drop("_weight", "_slice", "_all", "_offset", "_within")
-    )
+    is_money = isinstance(sliced.schema["_weight"].dataType, DoubleType)
+
+    def weight_in(window: WindowSpec) -> Column:
+        return exact_sum("_weight", over=window) if is_money else F.coalesce(F.sum("_weight").over(window), F.lit(0))
+
+    whole_group, one_slice = Window.partitionBy(*group), Window.partitionBy(*group, "_slice")
+    subtotals = sliced.groupBy(*group, "_slice").agg((exact_sum if is_money else F.sum)("_weight").alias("_weight"))
+    offset = weight_in(_earlier(whole_group.orderBy("_slice"))).alias("_offset")
+    offsets = subtotals.select(*group, "_slice", offset, weight_in(whole_group).alias("weight_total"))
+    within = sliced.withColumn("_within", weight_in(_earlier(one_slice.orderBy(*order))))
+    before = exact_plus("_offset", "_within") if is_money else F.col("_offset") + F.col("_within")
+    placed = attach(within, offsets, [*group, "_slice"]).withColumn("weight_before", before)
+    return placed.drop("_weight", "_slice", "_all", "_offset", "_within")
 
 
 def number_rows(table: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -120,4 +118,8 @@ def exact_quantiles(table: DataFrame, group: Sequence[str], column: str, quantil
 
 
 def _sum_before(column: str, ordered: WindowSpec) -> Column:
-    return F.coalesce(F.sum(column).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return F.coalesce(F.sum(column).over(_earlier(ordered)), F.lit(0))
+
+
+def _earlier(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)

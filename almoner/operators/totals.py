@@ -1,8 +1,7 @@
-"""Funding totals, kept as exact decimals until a result is returned."""
+"""Funding totals, and the shares and leaders among them."""
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from almoner.functions import ColumnOrName, as_column
 from almoner.functions.money import exact_sum
@@ -21,7 +20,7 @@ def funding_totals(grants: DataFrame, *keys: ColumnOrName, **measures: Column) -
 def add_up(totals: GroupedData, **measures: Column) -> DataFrame:
     """Combine grouped `funding_totals` into coarser ones."""
     return totals.agg(
-        F.sum("funding").alias("funding"),
+        exact_sum("funding").alias("funding"),
         F.sum("grant_count").alias("grant_count"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
@@ -38,10 +37,4 @@ def share_within(*keys: str) -> Column:
 
     This is a window: use it on totals with few rows per key, never on grants.
     """
-    return ratio("funding", F.sum("funding").over(Window.partitionBy(*keys)))
-
-
-def as_doubles(table: DataFrame) -> DataFrame:
-    """Convert every decimal column to a double."""
-    decimals = [field.name for field in table.schema if isinstance(field.dataType, T.DecimalType)]
-    return table.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return ratio("funding", exact_sum("funding", over=Window.partitionBy(*keys)))

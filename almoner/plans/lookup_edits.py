@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators.cleaning import coerce_numeric
 from almoner.operators.tagging import all_goals
-from almoner.operators.totals import as_doubles, funding_totals
+from almoner.operators.totals import funding_totals
 from almoner.plans.full_run import published_table, rerun_stages
 from almoner.plans.stages import ADEQUACY, GOAL_LONG, INDEX_ORDER, TAGGED
 from almoner.reports.goal_maps import retagging_moves
@@ -32,6 +32,6 @@ def adopt_subsector_goals(workspace: Workspace, lookups: Lookups, subsector_goal
     earlier, lookups = published_table(workspace, TAGGED), replace(lookups, subsector_goals=subsector_goals)
     rerun_stages(workspace, lookups, (1, 2, 3))
     long_table = published_table(workspace, GOAL_LONG)
-    totals = as_doubles(funding_totals(long_table, GOAL)).select(GOAL, "grant_count", "funding")
+    totals = funding_totals(long_table, GOAL).select(GOAL, "grant_count", "funding")
     moves = retagging_moves(coerce_numeric(earlier, [AMOUNT]), lookups.goal_maps)
     return all_goals(workspace.spark).join(totals, GOAL, "left").join(moves, GOAL, "left").fillna(0)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions import as_column
-from almoner.functions.money import exact_sum
-from almoner.operators.adequacy import cell_funding, eligible_rows, indexed_country, score_cells
+from almoner.functions.money import exact_part, huge_part
+from almoner.operators.adequacy import eligible_rows, indexed_country, score_cells
 from almoner.operators.cleaning import clean_grants
 from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.profiles import category_list
@@ -20,7 +20,6 @@ from almoner.operators.revisions import (
     untouched_rows,
     winning_revisions,
 )
-from almoner.operators.totals import add_up
 from almoner.schema import AMOUNT, COUNTRY, ISO3, POOLED, SECTOR, YEAR
 from almoner.session import run_together
 from almoner.sources.scratch import Scratch, materialized
@@ -94,8 +93,9 @@ def merge_revisions(workspace: Workspace, revisions: DataFrame) -> DataFrame:
 def store_index_by_year(workspace: Workspace, raw: DataFrame, country_codes: DataFrame) -> None:
     """Store the index of the raw grants, and the exact cells behind it, so that single years can be replaced."""
     cells = workspace.table(_UNREVISED_CELLS)
-    cells.replace_parts(cell_funding(map_country_iso3(clean_grants(raw), country_codes)), YEAR)
-    workspace.table(INDEX_BY_YEAR).replace_parts(score_cells(cells.read()).withColumn("refreshed", F.lit(False)), YEAR)
+    grants = map_country_iso3(clean_grants(raw), country_codes).withColumn("sign", F.lit(1))
+    cells.replace_parts(_signed_cells(grants), YEAR)
+    workspace.table(INDEX_BY_YEAR).replace_parts(_scored(cells.read(), refreshed=False), YEAR)
 
 
 def refresh_revised_years(
@@ -114,13 +114,21 @@ def refresh_revised_years(
         prepared = map_country_iso3(clean_grants(both), country_codes)
         with materialized(prepared.select(POOLED, YEAR, COUNTRY, ISO3, SECTOR, AMOUNT, "sign")) as changes:
             years = category_list(changes, YEAR)
-            cells = _with_changes(workspace.table(_UNREVISED_CELLS).read(years), changes)
+            cells = workspace.table(_UNREVISED_CELLS).read(years).unionByName(_signed_cells(changes))
             table = workspace.table(INDEX_BY_YEAR)
-            table.replace_parts(score_cells(cells).withColumn("refreshed", F.lit(True)), YEAR, years)
+            table.replace_parts(_scored(cells, refreshed=True), YEAR, years)
     return table.read()
 
 
-def _with_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
-    by_cell = eligible_rows(changes).groupBy(YEAR, indexed_country(), ISO3, SECTOR)
-    moved = by_cell.agg(exact_sum(F.col(AMOUNT) * F.col("sign")).alias("funding"), F.sum("sign").alias("grant_count"))
-    return add_up(cells.unionByName(moved).groupBy(YEAR, COUNTRY, ISO3, SECTOR)).where(F.col("grant_count") > 0)
+def _signed_cells(grants: DataFrame) -> DataFrame:
+    """Cells from which a grant can be taken again without a trace: decimals, with each huge amount kept apart."""
+    cells = eligible_rows(grants).groupBy(YEAR, indexed_country(), ISO3, SECTOR, huge_part(AMOUNT).alias("huge"))
+    return cells.agg(F.sum(exact_part(F.col(AMOUNT) * F.col("sign"))).alias("exact"), F.sum("sign").alias("count"))
+
+
+def _scored(signed: DataFrame, refreshed: bool) -> DataFrame:
+    cell, count = (YEAR, COUNTRY, ISO3, SECTOR), F.col("count")
+    net = signed.groupBy(*cell, "huge").agg(F.sum("exact").alias("exact"), F.sum(count).alias("count"))
+    funding = F.sum("exact").cast("double") + F.sum(F.col("huge") * count)
+    cells = net.where(count > 0).groupBy(*cell).agg(funding.alias("funding"), F.sum(count).alias("grant_count"))
+    return score_cells(cells).withColumn("refreshed", F.lit(refreshed))

@@ -6,7 +6,7 @@ Windows here run over the cells of one year, of which there are at most coded co
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.money import ONE_DOLLAR, exact
+from almoner.functions.money import ONE_DOLLAR, exact_plus
 from almoner.functions.numbers import ratio
 from almoner.operators.adequacy import (
     OVER_SERVED_ABOVE,
@@ -20,7 +20,7 @@ from almoner.operators.adequacy import (
 from almoner.operators.cleaning import complete_rows
 from almoner.operators.ordering import top_per_group
 from almoner.operators.tagging import explode_goals
-from almoner.operators.totals import add_up, as_doubles, funding_totals, leading
+from almoner.operators.totals import add_up, funding_totals, leading
 from almoner.schema import COUNTRY, DONOR, GOAL, ISO3, SECTOR, YEAR
 
 
@@ -66,7 +66,7 @@ def adequacy_totals(grants: DataFrame) -> DataFrame:
     cells = funding_totals(eligible_rows(grants), YEAR, COUNTRY, SECTOR)
     level = F.when(F.grouping(COUNTRY) == 0, "country").when(F.grouping(SECTOR) == 0, "sector").otherwise("year")
     margins = cells.groupingSets([(YEAR, COUNTRY), (YEAR, SECTOR), (YEAR,)], YEAR, COUNTRY, SECTOR)
-    return as_doubles(add_up(margins, level=level).select("level", YEAR, COUNTRY, SECTOR, "funding", "grant_count"))
+    return add_up(margins, level=level).select("level", YEAR, COUNTRY, SECTOR, "funding", "grant_count")
 
 
 def highest_burden(index: DataFrame, count: int = 10) -> DataFrame:
@@ -80,7 +80,7 @@ def highest_burden(index: DataFrame, count: int = 10) -> DataFrame:
 def goal_adequacy_index(grants: DataFrame) -> DataFrame:
     """The unrounded index with goals in place of sectors; a grant counts in full under each of its goals."""
     cells = window_margins(classified_cells(explode_goals(grants), GOAL), COUNTRY, GOAL)
-    report = complete_rows(cells, [ISO3]).select(
+    return complete_rows(cells, [ISO3]).select(
         YEAR,
         COUNTRY,
         ISO3,
@@ -92,7 +92,6 @@ def goal_adequacy_index(grants: DataFrame) -> DataFrame:
         location_quotient().alias("adequacy"),
         "grant_count",
     )
-    return as_doubles(report)
 
 
 def expected_funding(grants: DataFrame) -> DataFrame:
@@ -111,8 +110,8 @@ def expected_funding(grants: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct(SECTOR, "funding"))).alias("received"),
         )
     )
-    received = F.try_element_at("received", F.col(SECTOR)).cast("double")
-    return as_doubles(countries.select("*", F.inline("sectors"))).select(
+    received = F.try_element_at("received", F.col(SECTOR))
+    return countries.select("*", F.inline("sectors")).select(
         YEAR,
         COUNTRY,
         ISO3,
@@ -222,8 +221,8 @@ def donor_exit_impact(grants: DataFrame) -> DataFrame:
         window_margins(cells, COUNTRY, SECTOR)
         .withColumns({"cs_funding": F.col("funding"), "adequacy": location_quotient()})
         .where(F.col(ISO3).isNotNull() & score.isNotNull() & (F.col("donor_funding") > 0))
-        .withColumns({total: exact(total) - exact("donor_funding") for total in totals})
+        .withColumns({total: exact_plus(total, -F.col("donor_funding")) for total in totals})
         .withColumn("adequacy_without", location_quotient())
         .withColumn("at_risk", (score > UNDER_SERVED_UP_TO) & ~(without > UNDER_SERVED_UP_TO).eqNullSafe(True))
     )
-    return as_doubles(report.select(*cell, "top_donor", "donor_funding", "cs_funding", score, without, "at_risk"))
+    return report.select(*cell, "top_donor", "donor_funding", "cs_funding", score, without, "at_risk")

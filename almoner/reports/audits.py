@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.money import exact, exact_sum
+from almoner.functions.money import exact_sum
 from almoner.functions.numbers import finite, ratio
 from almoner.functions.rows import fingerprint
 from almoner.functions.text import comparison_form
@@ -15,7 +15,7 @@ from almoner.operators.joins import attach, unique_entries
 from almoner.operators.ordering import exact_quantiles, top_per_group
 from almoner.operators.sampling import stratified_sample
 from almoner.operators.spelling import close_matches, one_edit_links
-from almoner.operators.totals import as_doubles, funding_totals, leading
+from almoner.operators.totals import funding_totals, leading
 from almoner.reports.quality import unmatched_labels
 from almoner.schema import AMOUNT, COUNTRY, DONOR, ISO3, LABELS, MACRO_REGION, SECTOR, TARGETS, YEAR, present_columns
 from almoner.sources.scratch import materialize
@@ -35,10 +35,10 @@ def repeated_grant_audit(raw: DataFrame) -> DataFrame:
     report = variants.groupBy("row_id").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
-        F.sum("paid").alias("funding"),
-        exact_sum(exact("paid") - exact(AMOUNT)).alias("surplus_funding"),
+        exact_sum("paid").alias("funding"),
+        exact_sum("paid", -F.col(AMOUNT)).alias("surplus_funding"),
     )
-    return as_doubles(report.where(F.col("row_count") > 1))
+    return report.where(F.col("row_count") > 1)
 
 
 def amount_outliers(grants: DataFrame, spread: float = 1.5) -> DataFrame:
@@ -108,7 +108,7 @@ def region_conflicts(grants: DataFrame) -> DataFrame:
     totals = funding_totals(complete_rows(grants, [ISO3, MACRO_REGION]), ISO3, MACRO_REGION)
     usual = F.first(MACRO_REGION).over(Window.partitionBy(ISO3).orderBy(F.desc("grant_count"), MACRO_REGION))
     placed = totals.select(ISO3, MACRO_REGION, usual.alias("usual_region"), "grant_count", "funding")
-    return as_doubles(placed.where(F.col(MACRO_REGION) != F.col("usual_region")))
+    return placed.where(F.col(MACRO_REGION) != F.col("usual_region"))
 
 
 def reporting_lag(grants: DataFrame, mature_months: int = 48) -> DataFrame:
@@ -137,7 +137,7 @@ def reporting_lag(grants: DataFrame, mature_months: int = 48) -> DataFrame:
         return ratio(grants_in(early), grants_in(F.col("history")))
 
     completeness, so_far = F.col("completeness"), F.sum(count).over(year)
-    return as_doubles(
+    return (
         totals.withColumn("age", F.max(began + F.col("months_in")).over(everything) - began)
         .withColumn("history", history)
         .withColumn("usual_share", usual_share(F.col("months_in")))

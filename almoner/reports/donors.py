@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.goals import declared_goals
-from almoner.functions.money import exact, exact_sum, unbounded_sum
+from almoner.functions.money import exact_plus, exact_sum
 from almoner.functions.numbers import parse_number, ratio
 from almoner.operators.adequacy import joined_margins, location_quotient
 from almoner.operators.cleaning import complete_rows, paid_rows
 from almoner.operators.joins import attach
 from almoner.operators.neighbours import nearest_neighbours
 from almoner.operators.ordering import median_of_counts, running_total
-from almoner.operators.totals import add_up, as_doubles, funding_totals, leading, share_within
+from almoner.operators.totals import add_up, funding_totals, leading, share_within
 from almoner.schema import AMOUNT, CHANNEL, COMMITMENT, COUNTRY, DONOR, ISO3, MARKERS, SECTOR, SUBSECTOR, YEAR
 from almoner.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def top_donors(grants: DataFrame, count: int = 10) -> DataFrame:
         "donor.funding",
         "donor.grant_count",
         ratio(F.col("donor.funding"), F.col("rows")[0]["funding"]).alias("funding_share"),
-    ).transform(as_doubles)
+    )
 
 
 def donor_profile(grants: DataFrame) -> DataFrame:
@@ -44,10 +44,10 @@ def donor_profile(grants: DataFrame) -> DataFrame:
     The grants are read once, into counts per donor and value of each of four columns.
     """
     facets = (SECTOR, ISO3, "donor_country", AMOUNT)
-    named = complete_rows(grants, [DONOR]).select(DONOR, YEAR, *facets, exact().alias("money"))
+    named = complete_rows(grants, [DONOR]).select(DONOR, YEAR, *facets, F.col(AMOUNT).alias("paid"))
     counts = materialize(
         named.groupingSets([(DONOR, facet) for facet in facets], DONOR, *facets).agg(
-            F.coalesce(F.sum("money"), F.lit(0)).alias("funding"),
+            exact_sum("paid").alias("funding"),
             F.count("*").alias("grant_count"),
             F.min(YEAR).alias("first_year"),
             F.max(YEAR).alias("last_year"),
@@ -56,7 +56,8 @@ def donor_profile(grants: DataFrame) -> DataFrame:
     )
     # Each facet covers all of a donor's grants, and is null in the rows of the other three.
     giving = counts.groupBy(DONOR).agg(
-        *(F.sum(F.when(F.col("by_sector"), F.col(name))).alias(name) for name in ("funding", "grant_count")),
+        exact_sum(F.when(F.col("by_sector"), F.col("funding"))).alias("funding"),
+        F.sum(F.when(F.col("by_sector"), F.col("grant_count"))).alias("grant_count"),
         F.count(ISO3).alias("country_count"),
         F.count(SECTOR).alias("sector_count"),
         F.min("first_year").alias("first_year"),
@@ -66,7 +67,7 @@ def donor_profile(grants: DataFrame) -> DataFrame:
     )
     median = median_of_counts(counts, [DONOR], AMOUNT, "grant_count").withColumnRenamed(AMOUNT, "median_grant")
     profile = giving.join(median, DONOR, "left")
-    return as_doubles(profile).select(
+    return profile.select(
         DONOR,
         "funding",
         "grant_count",
@@ -86,13 +87,13 @@ def donor_search(grants: DataFrame, text: str) -> DataFrame:
     levels = running_total(totals.groupBy("funding").count(), [F.desc("funding")], "count")
     ranks = levels.select("funding", (F.col("weight_before") + 1).alias("overall_rank"))
     found = totals.where(F.lower(DONOR).contains(text.lower()))
-    return as_doubles(attach(found, ranks, ["funding"]))
+    return attach(found, ranks, ["funding"])
 
 
 def donor_sector_mix(grants: DataFrame) -> DataFrame:
     """Each donor's funding by sector, with the sector's share of its giving."""
     totals = funding_totals(complete_rows(grants, [DONOR]), DONOR, SECTOR)
-    return as_doubles(totals.withColumn("donor_share", share_within(DONOR)))
+    return totals.withColumn("donor_share", share_within(DONOR))
 
 
 def donor_trend(grants: DataFrame) -> DataFrame:
@@ -100,10 +101,10 @@ def donor_trend(grants: DataFrame) -> DataFrame:
     by_year = Window.partitionBy(DONOR).orderBy(YEAR)
     follows_on = F.lag(YEAR).over(by_year) + 1 == F.col(YEAR)
     trend = {
-        "funding_change": F.when(follows_on, exact("funding") - exact(F.lag("funding").over(by_year))),
-        "cumulative_funding": F.sum("funding").over(by_year),
+        "funding_change": F.when(follows_on, exact_plus("funding", -F.lag("funding").over(by_year))),
+        "cumulative_funding": exact_sum("funding", over=by_year),
     }
-    return as_doubles(funding_totals(complete_rows(grants, [DONOR, YEAR]), DONOR, YEAR).withColumns(trend))
+    return funding_totals(complete_rows(grants, [DONOR, YEAR]), DONOR, YEAR).withColumns(trend)
 
 
 def donor_retention(grants: DataFrame) -> DataFrame:
@@ -125,19 +126,19 @@ def donor_retention(grants: DataFrame) -> DataFrame:
         F.count_if(since == 1).alias("staying_donors"),
         F.count_if(since > 1).alias("returning_donors"),
         F.count_if(leaves).alias("leaving_donors"),
-        F.sum("funding").alias("funding"),
+        exact_sum("funding").alias("funding"),
         exact_sum(F.when(leaves, F.col("funding"))).alias("leaving_funding"),
     )
     # These windows span the report, which has a row per listed code and year at most.
     in_order = Window.orderBy(year)
     has_past, has_future = F.rank().over(in_order) > 1, F.count("*").over(in_order.rangeBetween(1, 1)) > 0
     knowable = {"new_donors": has_past, "leaving_donors": has_future, "leaving_funding": has_future}
-    return as_doubles(report.withColumns({name: F.when(known, F.col(name)) for name, known in knowable.items()}))
+    return report.withColumns({name: F.when(known, F.col(name)) for name, known in knowable.items()})
 
 
 def donor_flows(grants: DataFrame) -> DataFrame:
     """Funding and grants from each donor to each recipient label."""
-    return as_doubles(funding_totals(complete_rows(grants, [DONOR, COUNTRY]), DONOR, COUNTRY))
+    return funding_totals(complete_rows(grants, [DONOR, COUNTRY]), DONOR, COUNTRY)
 
 
 def donor_delivery(grants: DataFrame) -> DataFrame:
@@ -149,13 +150,13 @@ def donor_delivery(grants: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("grant_count"),
             F.count_if(short).alias("under_delivered"),
-            unbounded_sum(COMMITMENT).alias("committed"),
-            unbounded_sum(AMOUNT).alias("disbursed"),
-            unbounded_sum(F.when(short, F.col(COMMITMENT)), F.when(short, -F.col(AMOUNT))).alias("outstanding"),
+            exact_sum(COMMITMENT).alias("committed"),
+            exact_sum(AMOUNT).alias("disbursed"),
+            exact_sum(F.when(short, F.col(COMMITMENT)), F.when(short, -F.col(AMOUNT))).alias("outstanding"),
         )
     )
     delivery_rate = F.when(F.col("committed") > 0, ratio("disbursed", "committed"))
-    return as_doubles(totals.withColumn("delivery_rate", delivery_rate))
+    return totals.withColumn("delivery_rate", delivery_rate)
 
 
 def donor_concentration(grants: DataFrame) -> DataFrame:
@@ -166,24 +167,23 @@ def donor_concentration(grants: DataFrame) -> DataFrame:
     """
     place = (YEAR, ISO3)
     givers = funding_totals(complete_rows(grants, [*place, DONOR]), *place, DONOR).where(F.col("funding") > 0)
-    ranked = running_total(givers.drop("grant_count"), [F.desc("funding"), DONOR], exact("funding"), place)
-    share, ahead = ratio("funding", "weight_total"), exact("weight_before")
-    report = ranked.groupBy(*place).agg(
+    ranked = running_total(givers.drop("grant_count"), [F.desc("funding"), DONOR], "funding", place)
+    share, ahead = ratio("funding", "weight_total"), F.col("weight_before")
+    return ranked.groupBy(*place).agg(
         F.count("*").alias("donor_count"),
-        F.sum("funding").alias("funding"),
+        exact_sum("funding").alias("funding"),
         F.sum(share * share).alias("concentration"),
         F.max(F.when(ahead == 0, F.col(DONOR))).alias("top_donor"),
         F.max(share).alias("top_share"),
         F.count_if(ahead + ahead < F.col("weight_total")).alias("donors_for_half"),
     )
-    return as_doubles(report)
 
 
 def donor_specialization(grants: DataFrame) -> DataFrame:
     """A donor's share of a subsector over its share of all funding, per year; above 1 marks a speciality."""
     keys = (YEAR, DONOR, SUBSECTOR)
     cells = funding_totals(complete_rows(grants, [*keys, AMOUNT]), *keys)
-    report = joined_margins(cells, DONOR, SUBSECTOR).select(
+    return joined_margins(cells, DONOR, SUBSECTOR).select(
         *keys,
         F.col("funding").alias("cell_funding"),
         F.col("entity_total").alias("donor_funding"),
@@ -191,7 +191,6 @@ def donor_specialization(grants: DataFrame) -> DataFrame:
         F.col("period_total").alias("year_funding"),
         location_quotient().alias("specialization"),
     )
-    return as_doubles(report)
 
 
 def donor_reporting_quality(grants: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def retagging_moves(tagged: DataFrame, goal_maps: GoalMaps) -> DataFrame:
     gained = F.array_contains("new_goals", F.col(GOAL))
     figures = []
     for name, side in (("gained", gained), ("lost", ~gained)):
-        funding = exact_sum(F.when(side, F.col(AMOUNT))).cast("double")
+        funding = exact_sum(F.when(side, F.col(AMOUNT)))
         figures += [F.count_if(side).alias(f"{name}_count"), funding.alias(f"{name}_funding")]
     return explode_goals(both.withColumn(GOALS, moved)).groupBy(GOAL).agg(*figures)
 

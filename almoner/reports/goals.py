@@ -8,32 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.goals import goal_text, no_goals
+from almoner.functions.money import exact_sum
 from almoner.functions.numbers import ratio
 from almoner.operators.cleaning import complete_rows
 from almoner.operators.tagging import all_goals, explode_goals, name_goals
-from almoner.operators.totals import as_doubles, funding_totals, share_within
+from almoner.operators.totals import funding_totals, share_within
 from almoner.schema import AMOUNT, DONOR, GOAL, GOAL_NUMBERS, GOALS, MACRO_REGION, SECTOR, YEAR
 
 
 def goal_funding(long_table: DataFrame, goal_names: DataFrame) -> DataFrame:
     """Funding, grants and donors for each of the 17 goals, used or not."""
-    totals = as_doubles(funding_totals(long_table, GOAL, donor_count=F.count_distinct(DONOR)))
+    totals = funding_totals(long_table, GOAL, donor_count=F.count_distinct(DONOR))
     return name_goals(all_goals(long_table.sparkSession).join(totals, GOAL, "left").fillna(0), goal_names)
 
 
 def goal_sector_matrix(long_table: DataFrame) -> DataFrame:
     """Funding and grants by goal and sector."""
-    return as_doubles(funding_totals(long_table, GOAL, SECTOR))
+    return funding_totals(long_table, GOAL, SECTOR)
 
 
 def goal_region_matrix(long_table: DataFrame) -> DataFrame:
     """Funding and grants by goal and macro-region, with the region's share of the goal."""
-    return as_doubles(funding_totals(long_table, GOAL, MACRO_REGION).withColumn("goal_share", share_within(GOAL)))
+    return funding_totals(long_table, GOAL, MACRO_REGION).withColumn("goal_share", share_within(GOAL))
 
 
 def yearly_goal_funding(long_table: DataFrame) -> DataFrame:
     """Funding and grants by year and goal. Works on a stream too."""
-    return as_doubles(funding_totals(complete_rows(long_table, [YEAR]), YEAR, GOAL))
+    return funding_totals(complete_rows(long_table, [YEAR]), YEAR, GOAL)
 
 
 def goal_resourcing(grants: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def goal_resourcing(grants: DataFrame) -> DataFrame:
     share = ratio("funding", "sharers")
     allocations = (F.sum(F.when(F.col(GOAL) == goal, share).otherwise(0)) for goal in GOAL_NUMBERS)
     years = totals.groupBy(YEAR).agg(
-        F.sum(F.when(F.col("leads"), F.col("funding"))).alias("total"),  # Each grant once, under its first goal.
+        exact_sum(F.when(F.col("leads"), F.col("funding"))).alias("total"),  # Each grant once, under its first goal.
         F.map_from_arrays(F.lit(list(GOAL_NUMBERS)), F.array(*allocations)).alias("allocations"),
     )
     year_share = F.when(F.col("total") > 0, ratio("allocated_funding", "total"))

@@ -10,7 +10,7 @@ from almoner.operators.cleaning import complete_rows, paid_rows
 from almoner.operators.communities import bipartite_communities
 from almoner.operators.graph import connected_components, page_rank
 from almoner.operators.joins import attach
-from almoner.operators.totals import add_up, as_doubles, funding_totals, leading
+from almoner.operators.totals import add_up, funding_totals, leading
 from almoner.schema import AMOUNT, CHANNEL, DONOR
 from almoner.sources.scratch import materialize
 
@@ -60,4 +60,4 @@ def cofunding_communities(grants: DataFrame) -> DataFrame:
         leading(DONOR, "grant_count").alias("community"), F.count("*").alias("community_size")
     )
     measures = ("funding", "grant_count", "channel_count", "shared_channels", "meeting_point")
-    return as_doubles(attach(donors, communities, group).select(DONOR, "community", "community_size", *measures))
+    return attach(donors, communities, group).select(DONOR, "community", "community_size", *measures)

@@ -9,7 +9,7 @@ from almoner.operators.cleaning import coerce_numeric, complete_rows
 from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.joins import look_up
 from almoner.operators.profiles import category_list
-from almoner.operators.totals import add_up, as_doubles, funding_totals, share_within
+from almoner.operators.totals import add_up, funding_totals, share_within
 from almoner.schema import AMOUNT, COUNTRY, DONOR, GOALS, ISO3, MACRO_REGION, MARKERS, SECTOR, YEAR
 
 # The dashboard's filters, by the letter that stands for each in `grouped_by`.
@@ -19,7 +19,7 @@ CUBE_DIMENSIONS = {"y": YEAR, "r": MACRO_REGION, "s": SECTOR, "d": DONOR}
 def funding_kpis(grants: DataFrame) -> DataFrame:
     """Total funding and grants; the numbers of donors, recipient labels, country codes and goals; the years."""
     goal_bits = F.aggregate(GOALS, F.lit(0), lambda bits, goal: bits + F.call_function("shiftleft", F.lit(1), goal))
-    figures = funding_totals(
+    return funding_totals(
         grants.withColumn("goal_bits", goal_bits),
         donor_count=F.count_distinct(DONOR),
         country_label_count=F.count_distinct(COUNTRY),
@@ -28,12 +28,11 @@ def funding_kpis(grants: DataFrame) -> DataFrame:
         first_year=F.min(YEAR),
         last_year=F.max(YEAR),
     )
-    return as_doubles(figures)
 
 
 def funding_by_geography(grants: DataFrame, level: str = ISO3) -> DataFrame:
     """Funding, grants and donors for each value of a geographic column; grants without one are left off."""
-    return as_doubles(funding_totals(complete_rows(grants, [level]), level, donor_count=F.count_distinct(DONOR)))
+    return funding_totals(complete_rows(grants, [level]), level, donor_count=F.count_distinct(DONOR))
 
 
 def geography_drilldown(grants: DataFrame) -> DataFrame:
@@ -42,18 +41,18 @@ def geography_drilldown(grants: DataFrame) -> DataFrame:
     level = F.get(F.lit(["country", "region", "macro", "world"]), F.bit_count(F.grouping_id()))
     subtotals = add_up(_with_zero_row(funding_totals(grants, *places)).rollup(*places), level=level)
     occurring = subtotals.where((F.col("grant_count") > 0) | (F.col("level") == "world"))
-    return as_doubles(occurring.select("level", *places, "funding", "grant_count"))
+    return occurring.select("level", *places, "funding", "grant_count")
 
 
 def sector_trend(grants: DataFrame) -> DataFrame:
     """Funding by year and sector, with the sector's share of the year."""
     totals = funding_totals(complete_rows(grants, [YEAR]), YEAR, SECTOR)
-    return as_doubles(totals.withColumn("year_share", share_within(YEAR)))
+    return totals.withColumn("year_share", share_within(YEAR))
 
 
 def yearly_funding(grants: DataFrame) -> DataFrame:
     """Funding and grants per year; pooled rows and unreadable years are left out."""
-    return as_doubles(funding_totals(complete_rows(grants, [YEAR]), YEAR))
+    return funding_totals(complete_rows(grants, [YEAR]), YEAR)
 
 
 def annotate_timeline(series: DataFrame, events: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def explorer_cube(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
     reached = sum((F.coalesce(F.bit_count(F.bit_or(word)), zero) for word in words), zero)
     cube = add_up(cells.cube(*dimensions), grouped_by=F.concat(*letters), country_count=reached)
     occurring = cube.where((F.col("grant_count") > 0) | (F.col("grouped_by") == "----"))
-    return as_doubles(occurring.select("grouped_by", *dimensions, "funding", "grant_count", "country_count"))
+    return occurring.select("grouped_by", *dimensions, "funding", "grant_count", "country_count")
 
 
 def multi_country_allocation(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
@@ -129,7 +128,7 @@ def thematic_funding(grants: DataFrame) -> DataFrame:
     by_combination = funding_totals(dated, YEAR, *(aim(F.col(marker)).alias(marker) for marker in MARKERS))
     by_marker = by_combination.unpivot([YEAR, "funding", "grant_count"], list(MARKERS), "marker", "aim")
     totals = add_up(by_marker.groupBy(YEAR, "marker", "aim"))
-    return as_doubles(totals.select(YEAR, "marker", "aim", "grant_count", "funding"))
+    return totals.select(YEAR, "marker", "aim", "grant_count", "funding")
 
 
 def _with_zero_row(totals: DataFrame) -> DataFrame:

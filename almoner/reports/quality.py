@@ -11,7 +11,7 @@ from almoner.functions.text import label
 from almoner.operators.cleaning import coerce_numeric
 from almoner.operators.ordering import number_rows
 from almoner.operators.tagging import all_goals, name_goals
-from almoner.operators.totals import add_up, as_doubles
+from almoner.operators.totals import add_up
 from almoner.reports import figures
 from almoner.schema import (
     AMOUNT,
@@ -119,4 +119,4 @@ def gap_summary(grants: DataFrame) -> DataFrame:
 
 def index_eligibility(cells: DataFrame) -> DataFrame:
     """From `classified_cells`, the grants and funding that enter the index or are left out, by outcome."""
-    return as_doubles(add_up(cells.groupBy("outcome"))).select("outcome", "grant_count", "funding")
+    return add_up(cells.groupBy("outcome")).select("outcome", "grant_count", "funding")

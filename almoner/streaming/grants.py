@@ -16,7 +16,7 @@ from almoner.operators.cleaning import clean_grants, drop_columns
 from almoner.operators.enrichment import enrich_grants, map_country_iso3
 from almoner.operators.profiles import category_list
 from almoner.operators.tagging import GoalMaps, assign_goals, explode_goals, goal_long, tag_grants
-from almoner.operators.totals import add_up, as_doubles, funding_totals
+from almoner.operators.totals import add_up, funding_totals
 from almoner.reports.goals import yearly_goal_funding
 from almoner.schema import AMOUNT, COUNTRY, ISO3, MACRO_REGION, POOLED, SECTOR, YEAR
 from almoner.sources.scratch import materialized
@@ -77,7 +77,7 @@ def track_monthly_intake(
     )
     keys = ("month_start", MACRO_REGION)
     totals = funding_totals(_first_sendings(sendings, "fingerprint"), *keys)
-    totals = as_doubles(totals).select(*keys, "grant_count", "funding")
+    totals = totals.select(*keys, "grant_count", "funding")
     partitions = state_partitions or workspace.spark.sparkContext.defaultParallelism
     undated = grants.where(reported.isNull()).withColumn("reason", F.lit("no_reported_at"))
     settings = _LARGE_STATE | {"spark.sql.shuffle.partitions": str(partitions)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from almoner.operators.totals import as_doubles, funding_totals
+from almoner.operators.totals import funding_totals
 from almoner.session import run_together
 from almoner.sources.deliveries import load_contents
 from almoner.sources.files import write_parquet
@@ -60,7 +60,7 @@ def load_workbook_stream(
                 lambda: write_parquet(accepted_rows(scan, layout), workspace.path(INBOX_ROWS, f"batch={number}")),
                 lambda: workspace.quarantine(f"streamed_workbooks/batch={number}", refused_workbooks(scan)),
             )
-            outcomes = verdicts(scan).join(as_doubles(funding_totals(rows, "file_id")), "file_id", "left").fillna(0)
+            outcomes = verdicts(scan).join(funding_totals(rows, "file_id"), "file_id", "left").fillna(0)
             outcomes = outcomes.select("digest", "status", F.col("grant_count").alias("rows_loaded"), "funding")
             _add_receipts(receipts, arrivals.drop("file_name", "uri").join(outcomes, "digest", "left"), number)
 

@@ -6,6 +6,7 @@ import pytest
 
 from almoner.queries import catalog
 from almoner.schema import AMOUNT, COMMITMENT, COUNTRY, DONOR, MACRO_REGION, SECTOR, TARGETS
+from almoner.session import temporary_settings
 from almoner.sources.lookups import read_lookup
 from tests.builders import write_tables
 
@@ -84,6 +85,16 @@ def test_donor_delivery_with_amounts_of_any_size(report):
     ]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_totals_of_totals_keep_a_huge_amount_in_any_mode(spark, report, ansi):
+    columns = ["year", DONOR, COUNTRY, SECTOR, AMOUNT]
+    rows = [("2021", "a", "Ardia", "Water", 1e30), ("2021", "b", "Borea", "Water", 0.1)]
+    rows += [("2021", "b", "Borea", "Care", 0.2)]
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert [row[4] for row in report("adequacy_totals", columns, rows)] == [1e30, 0.3, 0.2, 1e30, 1e30]
+        assert report("donor_concentration", columns, rows)[0] == (2021, "ARD", 1, 1e30, 1, "a", 1, 1)
+
+
 def test_donor_retention_invents_no_gain_or_loss_at_the_ends(report):
     years = {"stays": (2021, 2022, 2023), "returns": (2021, 2023), "visits": (2022,)}
     rows = [(donor, str(year), "Ardia", 1.0) for donor in years for year in years[donor]]

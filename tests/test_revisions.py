@@ -80,6 +80,16 @@ def test_refresh_and_impact_agree_with_the_index_of_the_merged_grants(request, s
     assert {row[:3]: (row.band_before, row.band_after) for row in revision_impact(spark, folder).collect()} == changed
 
 
+def test_withdrawing_a_huge_amount_leaves_its_cell_exact(spark, tmp_path):
+    grant = {"year": "2021", COUNTRY: "Ardia", SECTOR: "Water"}
+    grants = [grant | {"row_id": row_id, AMOUNT: amount} for row_id, amount in enumerate([0.1, 1e30, 1e13])]
+    withdrawal = {"change_type": "delete", "revised_at": datetime(2024, 1, 1)}
+    log = [withdrawal | {"revision_id": row_id, "row_id": row_id} for row_id in (1, 2)]
+    folder = write_tables(tmp_path, grants_raw=grants, grant_revisions=log)
+    (cell,) = stages.refresh_revised_years(spark, folder).collect()
+    assert (cell.cs_funding, cell.grant_count) == (0.1, 1)
+
+
 def test_only_touched_years_are_rewritten(spark, workspace):
     def grant(row_id, year, country="Ardia"):
         return {"row_id": row_id, "year": year, COUNTRY: country, SECTOR: "Water", AMOUNT: 1.0}
