@@ -1,4 +1,4 @@
-"""A task's memory of results per word, since most words of a block have been seen in an earlier one."""
+"""A memory of results per word, since most words of a block have been seen in an earlier one."""
 
 from collections.abc import Callable
 

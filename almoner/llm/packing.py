@@ -7,6 +7,7 @@ with one open sequence per class.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate, count
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.blocks import Blocks, id_and_text, map_blocks
-from almoner.llm.tokens import TOKEN_BLOCK_BYTES, Encoder, share_tokenizer
+from almoner.llm.tokens import TOKEN_BLOCK_BYTES, Encoder, once_per_worker
 
 _PIECES = (
     "doc_id long, start long, doc_tokens long, token_ids binary, "
@@ -41,10 +42,10 @@ def pack_documents(
     """
     if capacity < 1 or not 0 <= max_padding <= 1:
         raise ValueError("capacity must be positive, and max_padding between 0 and 1")
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    shared_encoder = once_per_worker(docs.sparkSession, tokenizer_path, partial(Encoder, end_id=end_id))
 
     def pack(blocks: Blocks) -> Iterator[zip]:
-        encoder, packer, sequence_ids = Encoder(definition.value, end_id), HarmonicPacker(capacity, max_padding), None
+        encoder, packer, sequence_ids = shared_encoder(), HarmonicPacker(capacity, max_padding), None
         for block in blocks:
             sequence_ids = sequence_ids or count(block["task"][0].as_py() << 32)
             documents = zip(block["doc_id"].to_pylist(), encoder.encode(block["text"]), strict=True)

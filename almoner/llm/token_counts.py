@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from almoner.llm.arrays import offsets_of
 from almoner.llm.blocks import Blocks, id_and_text, map_blocks, strings_of, utf8_of
 from almoner.llm.memo import Memo
-from almoner.llm.tokens import TOKEN_BLOCK_BYTES, load_tokenizer, share_tokenizer, split_chunks, splits_at_words
+from almoner.llm.tokens import TOKEN_BLOCK_BYTES, load_tokenizer, once_per_worker, split_chunks, splits_at_words
 
 # Settings of a tokenizer file that change which tokens a text gets, and that the counter does not follow.
 _OTHER_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -28,14 +29,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokens. A word of n bytes takes n log n steps, so a very long text without spaces is no obstacle.
     Repeated rows are counted each time, and other columns are ignored.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
-    _check_supported(json.loads(definition.value))
+    _check_supported(json.loads(Path(tokenizer_path).read_bytes()))
+    counter = once_per_worker(docs.sparkSession, tokenizer_path, _TokenCounter)
 
     def count(blocks: Blocks) -> Iterator[list]:
-        counter = _TokenCounter(definition.value)
         for block in blocks:
             texts = utf8_of(block["text"])
-            yield [block["doc_id"], [len(text) for text in texts], counter.count(texts)]
+            yield [block["doc_id"], [len(text) for text in texts], counter().count(texts)]
 
     return map_blocks(id_and_text(docs), count, "doc_id long, n_bytes long, n_tokens long", TOKEN_BLOCK_BYTES)
 

@@ -1,20 +1,20 @@
 """A corpus as token ids: a folder of seekable Zstandard files in order of `doc_id`, and a manifest of them."""
 
-import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import run_offsets
 from almoner.llm.blocks import Blocks, arrow_schema, as_batch, id_and_text, map_blocks
 from almoner.llm.seekable import FrameReader, FrameWriter
-from almoner.llm.tokens import TOKEN_BLOCK_BYTES, Encoder, share_tokenizer
+from almoner.llm.tokens import TOKEN_BLOCK_BYTES, Encoder, once_per_worker
 from almoner.operators.ordering import running_total
+from almoner.sources.deliveries import arrow_file_system
 from almoner.sources.files import exists, fill_parquet, full_uri, make_folder
 from almoner.sources.scratch import Scratch
 
@@ -45,12 +45,12 @@ def write_token_files(
     if exists(spark, f"{folder}/tokens"):
         raise FileExistsError(f"{folder} already holds token files")
     uri = make_folder(spark, f"{folder}/tokens")
-    definition = share_tokenizer(spark, tokenizer_path)
+    shared_encoder = once_per_worker(spark, tokenizer_path, partial(Encoder, end_id=end_id))
 
     def write(blocks: Blocks) -> Iterator[list]:
-        file_system, path = _file_system(uri)
-        encoder = Encoder(definition.value, end_id)
-        width = 2 if encoder.largest_id() < 1 << 16 else 4
+        file_system, path = arrow_file_system(uri)
+        encoder = shared_encoder()
+        width = 2 if encoder.largest_id < 1 << 16 else 4
         encoded = chain.from_iterable(
             zip(block["part"].to_pylist(), block["doc_id"].to_pylist(), encoder.encode(block["text"]), strict=True)
             for block in blocks
@@ -94,7 +94,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     uri, schema = full_uri(spark, f"{folder}/tokens"), arrow_schema(_DOCUMENTS)
 
     def read(batches: Blocks) -> Blocks:
-        file_system, path = _file_system(uri)
+        file_system, path = arrow_file_system(uri)
         for request in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
             with file_system.open_input_file(f"{path}/{request['file']}") as stream:
                 for columns in _read_documents(FrameReader(stream), request["doc_ids"], request["start"]):
@@ -142,7 +142,3 @@ def _route(wanted: DataFrame, manifest: DataFrame) -> DataFrame:
         .agg(F.collect_list("doc_id").alias("doc_ids"))
         .select("file", "start", "doc_ids")
     )
-
-
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

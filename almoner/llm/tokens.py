@@ -1,12 +1,12 @@
-"""Token ids from the `tokenizers` library, which is asked about each different word of a task only once."""
+"""Token ids from the `tokenizers` library, which is asked about each different word only once per worker."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -21,8 +21,19 @@ BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+_ID_LISTS = pa.large_list(pa.uint32())
+_CHUNKS_PER_CALL = 512
+_IS_PUNCTUATION = bytes(value in b"!#$%&)*,.:;?" for value in range(256))
+_PLAIN_WORD = r"^[ \n]\p{L}+$"
+
+# How byte-level vocabularies write a space and a line break.
+_WORD_STARTS = ("Ġ", "Ċ")
+
 # Made up to hold each kind of cut that `split_chunks` makes, beside the characters that could mind it.
-_TRIAL_TEXT = "It's one, Two.\n\nThree  \n four...  five,six 1,200.5 é. ́x 'll (a.b) ΟΔΟΣ. 日本 語\r\n end. "
+_TRIAL_TEXT = (
+    "It's one, Two.\n\nThree  \n four...\u00a0 five,six 1,200.5 "
+    "e\u0301. \u0301x 'll (a.b)! c%d ΟΔΟΣ. 日本 語\r\n end. "
+)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -32,9 +43,20 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors. Its size is fixed by the vocabulary, not by the data."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def once_per_worker[T](spark: SparkSession, path: str, build: Callable[[str], T]) -> Callable[[], T]:
+    """Broadcast a tokenizer's JSON file, whose size the vocabulary fixes, and let tasks get what `build` makes of it.
+
+    A Python worker keeps a broadcast value from one task of a job to the next. The result is kept in
+    that value, so the words that it has met need not be tokenized again.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def built():
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["definition"])
+        return shared.value["built"]
+
+    return built
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -49,18 +71,21 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def split_chunks(texts: Sequence[bytes], at_words: bool = True) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut UTF-8 texts into chunks without losing a byte. Gives the chunks, and the offsets of each text's.
 
-    A cut lies before a space or line break that follows a visible character, and before a full stop or
-    comma that follows an ASCII letter. Without `at_words`, each text is one chunk.
+    A cut lies before a space or line break that follows a visible character, and before common
+    punctuation that follows a Latin-1 letter. Without `at_words`, each text is one chunk.
     """
-    data = np.frombuffer(b"".join([b"   ", *texts, b" "]), np.uint8)
+    joined = b"".join([b"   ", *texts, b" "])
+    data = np.frombuffer(joined, np.uint8)
     here, last, second, third = data[3:], data[2:-1], data[1:-2], data[:-3]
     cuts = np.zeros(len(here), bool)
     if at_words:
         # All white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
         after_visible = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
-        after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+        # All characters that begin with C3 are letters, except the signs for times and divide, C3 97 and C3 B7.
+        accented = (second == 0xC3) & (last >= 0x80) & ((last | 0x20) != 0xB7)
+        after_letter = ((last | 0x20) - np.uint8(ord("a")) < 26) | accented
         cuts |= ((here == ord(" ")) | (here == ord("\n"))) & after_visible
-        cuts |= ((here == ord(".")) | (here == ord(","))) & after_letter
+        cuts |= np.frombuffer(joined.translate(_IS_PUNCTUATION), bool)[3:] & after_letter
     text_starts = offsets_of([len(text) for text in texts])
     cuts[text_starts] = True
     starts = np.flatnonzero(cuts)
@@ -83,12 +108,15 @@ class Encoder:
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = load_tokenizer(definition)
         self._at_words = splits_at_words(self._tokenizer)
-        self._memo = Memo(pa.large_binary(), pa.large_list(pa.uint32()))
+        self._memo = Memo(pa.large_binary(), _ID_LISTS)
         self._end_id = end_id
-
-    def largest_id(self) -> int:
-        """The largest id that can occur."""
-        return max(self._end_id, max(self._tokenizer.get_vocab().values()))
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(end_id, max(vocabulary.values()))
+        self._begins_word, self._ends_word = np.zeros((2, self.largest_id + 1), bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[number for piece, number in vocabulary.items() if piece.endswith(suffix)]] = True
+        else:
+            self._begins_word[[number for piece, number in vocabulary.items() if piece.startswith(_WORD_STARTS)]] = True
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -99,11 +127,25 @@ class Encoder:
         ended = np.insert(ids.values.to_numpy(), ends, self._end_id)
         return np.split(ended, ends + np.arange(1, len(ends) + 1))[:-1]
 
-    def _ids(self, chunks: pa.Array) -> list[list[int]]:
-        # The library's results are large objects, so only a few are alive at a time.
-        strings, step = strings_of(chunks), 512
-        return [
-            encoding.ids
-            for first in range(0, len(strings), step)
-            for encoding in self._tokenizer.encode_batch_fast(strings[first : first + step], add_special_tokens=False)
-        ]
+    def _ids(self, chunks: pa.Array) -> pa.Array:
+        plain = np.asarray(pc.match_substring_regex(chunks.view(pa.large_string()), _PLAIN_WORD))
+        words, others, places, parts = np.flatnonzero(plain), np.flatnonzero(~plain), [], []
+        for chosen, encode in ((words, self._encode_joined), (others, self._encode_each)):
+            # The library's results are large objects, so only a few are alive at a time.
+            for first in range(0, len(chosen), _CHUNKS_PER_CALL):
+                places.append(chosen[first : first + _CHUNKS_PER_CALL])
+                parts.append(encode(chunks.take(places[-1])))
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
+
+    def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(strings_of(chunks), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """One text of many words costs half as much. Its ids are told apart by the marks on first or last pieces."""
+        (encoding,) = self._tokenizer.encode_batch_fast([b"".join(utf8_of(words)).decode()], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        offsets = np.flatnonzero(np.append(self._begins_word[ids], True) | np.append(True, self._ends_word[ids]))
+        if len(offsets) != len(words) + 1:
+            return self._encode_each(words)
+        return pa.LargeListArray.from_arrays(offsets, ids)

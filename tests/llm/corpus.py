@@ -48,8 +48,8 @@ ODD_TEXTS = [
     "12345",
     "one",
     "It's <|endoftext|> here,  <|endoftext|>\n\n<|startoftext|>and   there . We'll see\r\n",
-    "tab\tnbsp\xa0 em  next\x85 　 ideographic \x1c \x00 zero",
-    "İstanbul ΟΔΟΣ straße é ́ 日本語のテキスト。 😀😀 ﻿",
+    "tab\tnbsp\xa0 em\u2003 next\x85 \u3000 ideographic \x1c \x00 zero",
+    "İstanbul ΟΔΟΣ straße e\u0301 \u0301 日本語のテキスト。 😀😀 \ufeff",
     "a" * 30_000,
     "the " * 5_000,
     " ".join(prose(1, 30_000)),

@@ -72,8 +72,8 @@ def test_empty_tables(spark):
 
 def test_the_entry_point_finds_every_quoted_item(spark, sample_folder):
     texts, items = (
-        {row[key]: " ".join(words_of(row["text"])) for row in read_rows(sample_folder, name)}
+        {row[key]: f" {' '.join(words_of(row['text']))} " for row in read_rows(sample_folder, name)}
         for name, key in (("documents", "doc_id"), ("benchmark", "item_id"))
     )
-    wanted = {(doc_id, item_id) for doc_id in texts for item_id in items if f" {items[item_id]} " in f" {texts[doc_id]} "}
+    wanted = {(doc_id, item_id) for doc_id in texts for item_id in items if items[item_id] in texts[doc_id]}
     assert wanted and {row[:2] for row in benchmark_leaks(spark, sample_folder).collect() if not row.distance} == wanted

@@ -15,7 +15,8 @@ from almoner.llm.tokens import BYTE_BPE, WORD_BPE, Encoder, vocabulary_path
 from tests.builders import read_rows
 from tests.llm.corpus import ODD_ROWS, counted, documents, library_ids
 
-FRAGMENTS = [*"aZs1'.,!é \n\t\r\x85\xa0   　́Σ水😀\x1c", "  ", "'ll", " the", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"aZs1'.,!é× \n\t\r\x85\xa0\u1680\u2003\u2028\u3000\u0301Σ水😀\x1c"]
+FRAGMENTS += ["  ", "'ll", " the", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module", params=[BYTE_BPE, WORD_BPE])

@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, words_of
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(texts=st.lists(st.text("abAB1 .é́İΣ水😀\n", max_size=14), max_size=5))
+@given(texts=st.lists(st.text("abAB1 .é\u0301İΣ水😀\n", max_size=14), max_size=5))
 def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
     words, wanted = split_words(texts), [word for text in texts for word in words_of(text)]
     found = [words_of(texts[text][start:end]) for text, start, end in zip(words.owners, words.starts, words.ends)]
@@ -63,7 +63,7 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     # The byte FF is deliberate damage.
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     texts = map_blocks(broken, lambda blocks: ([strings_of(block["text"])] for block in blocks), "text string")
-    assert texts.first().text == "a�b"
+    assert texts.first().text == "a\ufffdb"
 
 
 def test_shards_hold_every_different_row_once(spark):
