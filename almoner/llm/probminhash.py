@@ -12,7 +12,7 @@ from almoner.llm.words import split_words
 
 
 class Shingles(NamedTuple):
-    """The different shingles of each text, by ascending hash and laid end to end, and how often each occurs."""
+    """The different shingles of each text, by ascending hash and laid end to end, and their weights."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -25,7 +25,11 @@ class Shingles(NamedTuple):
 
 
 def weighted_shingles(texts: Sequence[str], length: int) -> Shingles:
-    """The runs of `length` words. A shorter text is one shingle: its words, or its characters if it has none."""
+    """The runs of `length` words. A shorter text is one shingle: its words, or its characters if it has none.
+
+    A shingle weighs 1, and 1 more each time that its count doubles. At its full count, one phrase said a
+    thousand times would make any two texts that hold it near duplicates.
+    """
     words = split_words(texts)
     hashes, places = words.ngrams(length)
     parts = []
@@ -37,7 +41,7 @@ def weighted_shingles(texts: Sequence[str], length: int) -> Shingles:
             parts.append(np.array([xxhash.xxh64_intdigest(content)], np.uint64))
     offsets, hashes = offsets_of([len(part) for part in parts]), np.concatenate(parts)
     runs = run_offsets(owners_of(offsets), hashes)
-    return Shingles(hashes[runs[:-1]], np.diff(runs), np.searchsorted(runs, offsets))
+    return Shingles(hashes[runs[:-1]], 1 + np.log2(np.diff(runs)).astype(int), np.searchsorted(runs, offsets))
 
 
 def probability_jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
