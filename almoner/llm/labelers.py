@@ -168,8 +168,8 @@ LABELERS = (
     announced_otherwise,
 )
 
-# How many values each trait of `describe` can take.
-TRAIT_SIZES = (len(KINDS), 3, 3, 2)
+# How many values each of the last three traits of `describe` can take.
+TRAIT_SIZES = (3, 3, 2)
 
 
 def describe(text: str, candidate: Candidate) -> tuple[int, ...]:

@@ -26,7 +26,6 @@ _TEXT_BLOCK_BYTES = 4 << 20
 # What is assumed of a labeler before any data, with the weight of so many votes, and the range it must stay in:
 # better than chance, and never certain.
 _ASSUMED_RELIABILITY, _ASSUMED_VOTES, _RELIABILITY_RANGE = 0.9, 20, (0.6, 0.99)
-_PULL_TO_LABEL_MODEL = 1.0
 
 
 class SpanModel(NamedTuple):
@@ -93,21 +92,22 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0
 
 
 def fit_span_model(profiles: list[tuple[int, ...]], counts: np.ndarray, prior: float) -> SpanModel:
-    """Estimate the reliabilities, and fit a logistic classifier to the soft labels that they give."""
+    """Estimate the reliabilities, and fit a logistic classifier to the soft labels that they give.
+
+    Every span is also shown with each of its votes hidden in turn. The classifier thus learns what
+    personal data looks like in this corpus, and can find it where the labelers are silent.
+    """
     features = _features(profiles)
     votes = features[:, : len(LABELERS)]
     reliabilities = estimate_reliabilities(votes, counts, prior)
-    label_model = np.concatenate([_logit(reliabilities), np.zeros(sum(TRAIT_SIZES)), [_logit(prior)]])
-    labels = _sigmoid(features @ label_model)
-
-    # Spans without a vote have no label to learn from. The traits of the others let the classifier judge them.
-    weights = label_model
-    counts = counts * votes.any(axis=1)
-    curvature = (features.T * counts) @ features / 4 + _PULL_TO_LABEL_MODEL * np.eye(len(weights))
-    step = np.linalg.inv(curvature)
-    for _ in range(200):
-        errors = counts * (labels - _sigmoid(features @ weights))
-        weights = weights + step @ (features.T @ errors - _PULL_TO_LABEL_MODEL * (weights - label_model))
+    label_model = np.zeros(features.shape[1])
+    label_model[: len(LABELERS)], label_model[-1] = _logit(reliabilities), _logit(prior)
+
+    spans, voters = np.nonzero(votes)
+    shown = np.concatenate([spans, np.arange(len(features))])
+    examples, labels = features[shown], _sigmoid(features @ label_model)[shown]
+    examples[np.arange(len(spans)), voters] = 0
+    weights = _fit_logistic(examples, labels, counts[shown], label_model)
     names = [labeler.__name__ for labeler in LABELERS]
     return SpanModel(dict(zip(names, reliabilities.tolist(), strict=True)), weights)
 
@@ -129,11 +129,30 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float)
     return reliabilities
 
 
+def _fit_logistic(examples: np.ndarray, labels: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Least cross-entropy plus squared distance from `start`, by Newton steps that are halved until they help."""
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = examples @ weights
+        return counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + np.sum((weights - start) ** 2) / 2
+
+    weights = start
+    for _ in range(30):
+        chances = _sigmoid(examples @ weights)
+        curvature = (examples.T * (counts * chances * (1 - chances))) @ examples + np.eye(len(weights))
+        step = np.linalg.solve(curvature, examples.T @ (counts * (labels - chances)) - (weights - start))
+        while loss(weights + step) > loss(weights):
+            step /= 2
+        weights = weights + step
+    return weights
+
+
 def _features(profiles: list[tuple[int, ...]]) -> np.ndarray:
-    """The votes, a column for each value of each trait, and a constant."""
-    table = np.array(profiles, int).reshape(-1, len(LABELERS) + len(TRAIT_SIZES))
-    traits = [np.eye(size)[values] for size, values in zip(TRAIT_SIZES, table.T[len(LABELERS) :], strict=True)]
-    return np.column_stack([table[:, : len(LABELERS)], *traits, np.ones(len(table))])
+    """The votes, a column for each kind and value of each trait, and a constant."""
+    table = np.array(profiles, int).reshape(-1, len(LABELERS) + 1 + len(TRAIT_SIZES))
+    kinds, *traits = table.T[len(LABELERS) :]
+    columns = [np.eye(size * len(KINDS))[size * kinds + trait] for size, trait in zip(TRAIT_SIZES, traits, strict=True)]
+    return np.column_stack([table[:, : len(LABELERS)], *columns, np.ones(len(table))])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -98,6 +98,14 @@ def test_reliabilities_are_recovered_without_labels():
     assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True), 0.3) == pytest.approx(true, abs=0.02)
 
 
+def test_the_classifier_learns_to_find_what_no_labeler_votes_for(spark):
+    keys = [hashlib.sha1(bytes([number])).hexdigest() for number in range(100)]
+    unannounced = documents(spark, [(1, f'other = "{keys[0]}"'), (2, "see file_number_2_of_the_set")])
+    models = (train_span_model(documents(spark, enumerate(f'token = "{key}"' for key in seen))) for seen in ([], keys))
+    found = [[len(row.spans) for row in sorted(find_personal_data(unannounced, model).collect())] for model in models]
+    assert found == [[0, 0], [1, 0]]
+
+
 def test_redaction_replaces_personal_data_and_nothing_else(spark, model):
     docs = documents(spark, ROWS)
     wanted = [(row.doc_id, CASES.get(row.text, row.text), *row[2:]) for row in docs.collect()]
