@@ -72,7 +72,10 @@ def map_blocks(
 
 def edit_blocks(docs: DataFrame, work: Callable[[Blocks], Blocks], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Filter or rewrite documents where they lie, without a shuffle or a working column."""
-    return docs.mapInArrow(lambda batches: work(_blocks(batches, block_bytes, ("text",))), docs.schema)
+    # Spark would take a dot in the name of a column for a path into a struct.
+    plain = docs.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)))
+    edited = plain.mapInArrow(lambda batches: work(_blocks(batches, block_bytes, ("text",))), plain.schema)
+    return edited.toDF(*docs.columns)
 
 
 def _blocks(batches: Blocks, block_bytes: int, measured: Sequence[str]) -> Blocks:

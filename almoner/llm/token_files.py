@@ -90,22 +90,25 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     little-endian unsigned 32-bit integers. Only the files and frames of wanted documents are touched.
     A frame that fails its checksum stops the job.
     """
-    manifest = read_manifest(spark, folder)
+    manifest, everything = read_manifest(spark, folder), wanted is None
     uri, schema = full_uri(spark, f"{folder}/tokens"), arrow_schema(_DOCUMENTS)
 
     def read(batches: Blocks) -> Blocks:
         file_system, path = arrow_file_system(uri)
-        for request in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-            with file_system.open_input_file(f"{path}/{request['file']}") as stream:
-                for columns in _read_documents(FrameReader(stream), request["doc_ids"], request["start"]):
-                    yield as_batch(columns, schema)
-
-    if wanted is None:
-        requests = manifest.select("file", "start", F.lit(None).cast("array<long>").alias("doc_ids"))
+        for batch in batches:
+            for first, end in pairwise(run_offsets(batch["start"].to_numpy())):
+                (file,), doc_ids = batch.slice(first, 1).to_pylist(), batch["doc_id"][first:end].to_pylist()
+                with file_system.open_input_file(f"{path}/{file['file']}") as stream:
+                    found = _read_documents(FrameReader(stream), None if everything else doc_ids, file["start"])
+                    yield from (as_batch(columns, schema) for columns in found)
+
+    # A request stands for up to a whole file, so there is a task per file, however few bytes Spark sees.
+    tasks = max(1, manifest.count())
+    if everything:
+        requests = manifest.withColumnRenamed("first_doc_id", "doc_id").repartition(tasks)
     else:
-        requests = _route(wanted, manifest)
-    # A row stands for a whole file, so each gets a task, however few bytes Spark sees in it.
-    return requests.repartition(max(1, manifest.count())).mapInArrow(read, _DOCUMENTS)
+        requests = _route(wanted, manifest).repartition(tasks, "file").sortWithinPartitions("file", "doc_id")
+    return requests.mapInArrow(read, _DOCUMENTS)
 
 
 def _read_documents(reader: FrameReader, doc_ids: list[int] | None, file_start: int) -> Iterator[list]:
@@ -122,7 +125,7 @@ def _read_documents(reader: FrameReader, doc_ids: list[int] | None, file_start:
 
 
 def _route(wanted: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The wanted `doc_ids` within each file's range, in lists of bounded length, found by a join on equality.
+    """Each wanted `doc_id` with the files in whose range it lies, found by a join on equality.
 
     A range that is no wider than 2 ** level touches at most three cells of that width, and an id lies
     in one cell at each of the at most 64 levels in use.
@@ -138,7 +141,5 @@ def _route(wanted: DataFrame, manifest: DataFrame) -> DataFrame:
         .withColumn("cell", F.expr("shiftright(doc_id, level)"))
         .join(files.withColumn("cell", F.explode(cells)), ["level", "cell"])
         .where(F.col("doc_id").between(F.col("first_doc_id"), F.col("last_doc_id")))
-        .groupBy("file", "start", F.shiftright(F.monotonically_increasing_id(), 18))
-        .agg(F.collect_list("doc_id").alias("doc_ids"))
-        .select("file", "start", "doc_ids")
+        .select("file", "start", "doc_id")
     )

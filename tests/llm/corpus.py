@@ -14,8 +14,8 @@ from almoner.llm.tokens import vocabulary_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
-# Names that the operators use for working and result columns.
-CLASHING = ("score", "start", "n_tokens", "row", "key", "digest", "node", "position", "part", "task", "block", "spans")
+# Names that the operators use for working and result columns, and one that looks like a path.
+CLASHING = ("score", "start", "n_tokens", "row", "key", "digest", "node", "position", "part", "task", "block", "a.b")
 
 SYLLABLES = {
     "en": "th he in er an ing wh ly ed sh".split(),
