@@ -2,12 +2,14 @@
 
 1. Every document gets a signature, and its exact copies become one node.
 2. Nodes that agree in a band share a bucket. Each is verified against one pivot per bucket, so the
-   pairs grow with the nodes and not with their square. The links are joined into components.
-3. A bucket that still spans components, such as that of a passage which many documents quote, is not
+   pairs grow with the nodes and not with their square. The links join them into groups.
+3. A bucket that still spans groups, such as that of a passage which many documents quote, is not
    cut short. Its nodes go through an exact filter on their rarest shingles, and what passes is verified.
+4. The groups that those further links connect are the classes.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +28,13 @@ from almoner.sources.scratch import Scratch
 _ROUNDING = 1e-9
 
 # The pivots per shingle in the first step, and in any step. Up to 1,000, Spark picks them before it shuffles.
-_FIRST_PIVOTS, _MOST_PIVOTS = 16, 1000
+_FIRST_PIVOTS, _MOST_PIVOTS = 64, 1000
 
 
 class Similarity(NamedTuple):
     """Two texts are linked if the probability Jaccard similarity of their shingles reaches `threshold`.
 
-    Shingles are weighted by how often they occur. A pair of similarity s shares no band with probability
+    Repeated shingles weigh more. A pair of similarity s shares no band with probability
     (1 - s ** rows) ** bands: by default 3 in a million at 0.8, and 4 in 10 ** 13 at 0.9.
     """
 
@@ -76,14 +78,14 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = scratch.store(_rows_of(docs, candidates).select("node", "row.text"))
 
         members = scratch.store(_with_pivots(members), replacing=members)
-        pairs = members.select("node", "pivot").distinct().withColumns({"a": F.col("node"), "b": F.col("pivot")})
-        labels = connected_components(_verified(pairs, texts, similarity))
-        unsettled = _unsettled_nodes(_labelled(members, labels))
-        texts = scratch.store(texts.join(unsettled, "node"), replacing=texts)
-        labels = _link_the_rest(texts, labels, similarity, scratch)
-
-        components = _labelled(nodes, labels).select("digest", "component")
-        placed = scratch.store(attach(rows.select("doc_id", "digest"), components, ["digest"]))
+        links = _verified(members.select("node", "pivot").distinct(), texts, similarity)
+        groups = scratch.store(connected_components(links.toDF("a", "b")).toDF("node", "group"))
+        texts = scratch.store(texts.join(_unsettled_nodes(_grouped(members, groups)), "node"), replacing=texts)
+
+        no_links = groups.limit(0).toDF("a", "b")
+        mergers = connected_components(reduce(DataFrame.union, _further_links(texts, similarity, scratch), no_links))
+        classes = _merged(_grouped(nodes, groups), mergers).select("digest", "group")
+        placed = scratch.store(attach(rows.drop("buckets"), classes, ["digest"]))
         return scratch.keep(scratch.store(_name_classes(placed)))
 
 
@@ -126,7 +128,8 @@ def _with_pivots(members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The link from `a` to `b` of each pair whose `node` and `pivot` have texts of sufficient exact similarity."""
+    """The rows whose `node` and `pivot` have texts of sufficient exact similarity."""
+    columns = pairs.columns
 
     def verify(blocks: Blocks) -> Iterator[list]:
         for block in blocks:
@@ -134,58 +137,63 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             shingles = weighted_shingles(strings_of(both.dictionary), similarity.shingle_words)
             sides = both.indices.to_numpy().reshape(2, -1).T
             scores = np.array([probability_jaccard(shingles.of_text(a), shingles.of_text(b)) for a, b in sides])
-            yield block.select(["a", "b"]).filter(scores >= similarity.threshold - _ROUNDING).columns
+            yield block.select(columns).filter(scores >= similarity.threshold - _ROUNDING).columns
 
     # The pivots come last: by then the rows weigh what they cost, so Spark splits those of a hot pivot.
     texts = texts.select("node", "text")
     paired = attach(attach(pairs, texts, ["node"]), texts.toDF("pivot", "pivot_text"), ["pivot"])
-    return map_blocks(paired, verify, "a long, b long", measured=["text", "pivot_text"])
+    return map_blocks(paired, verify, pairs.schema.simpleString(), measured=["text", "pivot_text"])
 
 
-def _labelled(table: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add each node's `component`; a node without links is its own."""
-    return attach(table, labels, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+def _grouped(table: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each node's `group`; a node without links is its own."""
+    return attach(table, groups, ["node"], "left").withColumn("group", F.coalesce("group", "node"))
 
 
-def _merged(table: DataFrame, merges: DataFrame) -> DataFrame:
-    """Rename each `component` that `merges` has as a node."""
-    renamed = attach(table, merges.toDF("component", "merged"), ["component"], "left")
-    return renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+def _merged(table: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Rename the groups by a table of old and new names."""
+    renamed = attach(table, mergers.toDF("group", "merged"), ["group"], "left")
+    return renamed.withColumn("group", F.coalesce("merged", "group")).drop("merged")
 
 
-def _spans_components() -> Column:
-    return (F.min("component") != F.max("component")).alias("mixed")
+def _spans_groups() -> Column:
+    return (F.min("group") != F.max("group")).alias("mixed")
 
 
 def _unsettled_nodes(members: DataFrame) -> DataFrame:
-    mixed = members.groupBy("bucket").agg(_spans_components()).where("mixed")
-    return attach(members, mixed, ["bucket"], "left_semi").select("node", "component").distinct()
+    mixed = members.groupBy("bucket").agg(_spans_groups()).where("mixed")
+    return attach(members, mixed, ["bucket"], "left_semi").select("node", "group").distinct()
 
 
-def _link_the_rest(texts: DataFrame, labels: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Merge the components of `labels` along every link between the given texts.
+def _further_links(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> Iterator[DataFrame]:
+    """Links between groups, enough to connect every two of the given texts that are similar.
 
-    Each step verifies the most promising holders of each shingle against the holders in other components,
-    and retires them. It goes on until no shingle has holders left that could be linked.
+    Of each shingle, only the holders outside its largest group need comparing. Each step verifies the most
+    promising of them against all holders in other groups, and retires them, until none is left.
     """
     limit = 1 + 1 / (similarity.threshold - 2 * _ROUNDING)
     entries = stored = scratch.store(_rare_shingles(texts, similarity))
-    entry, width = F.struct(*stored.columns), _FIRST_PIVOTS
-    partners = F.filter("pivots", lambda pivot: _may_link(entry, pivot, limit))
+    columns, width = entries.columns, _FIRST_PIVOTS
+    partners = F.filter("pivots", lambda pivot: _may_link(F.struct(*columns), pivot, limit)).alias("partners")
     while not (stored := scratch.store(_promising(entries, limit), replacing=stored)).isEmpty():
-        pivots = top_per_group(stored, ["shingle"], [F.col("weight") / F.col("open_weight"), "node"], width)
-        pivots = pivots.groupBy("shingle").agg(F.collect_list(entry).alias("pivots"))
-        met = attach(stored, pivots, ["shingle"])
-        pairs = met.withColumn("other", F.explode(partners)).select("node", "other.node", "component", "other.component")
-        merges = connected_components(_verified(pairs.toDF("node", "pivot", "a", "b").distinct(), texts, similarity))
-        labels = scratch.store(_merged(labels, merges).union(merges).distinct(), replacing=labels)
-        entries = _merged(met.where(~F.array_contains("pivots.node", F.col("node"))).drop("pivots"), merges)
-        width = min(8 * width, _MOST_PIVOTS)
-    return labels
+        outsiders = stored.where(F.col("group") != F.col("largest"))
+        pivots = top_per_group(outsiders, ["shingle"], [F.col("weight") / F.col("open_weight"), "node"], width)
+        pivots = scratch.store(pivots.groupBy("shingle").agg(F.collect_list(F.struct(*columns)).alias("pivots")))
+        stays = (F.size("pivots") == width) & ~F.array_contains("pivots.node", F.col("node"))
+        met = attach(stored, pivots, ["shingle"]).select(*columns, partners, stays.alias("stays"))
+        stored = scratch.store(met.where(F.col("stays") | (F.size("partners") > 0)), replacing=stored)
+        scratch.free(pivots)
+
+        pairs = stored.withColumn("other", F.explode("partners")).select("node", "other.node", "group", "other.group")
+        links = scratch.store(_verified(pairs.toDF("node", "pivot", "a", "b").distinct(), texts, similarity))
+        yield links.select("a", "b")
+
+        mergers = links.groupBy(F.greatest("a", "b")).agg(F.min(F.least("a", "b")))
+        entries, width = _merged(stored.where("stays").select(*columns), mergers), min(4 * width, _MOST_PIVOTS)
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles that can be the rarest one which a node shares with a similar node of another component.
+    """The shingles that can be the rarest one which a node shares with a similar node of another group.
 
     `weight` and `size` are the total weight and the number of the node's shingles. `open_weight` and
     `open_size` count only this shingle and the commoner ones: all that it could then share.
@@ -196,10 +204,10 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             hashes, weights, offsets = weighted_shingles(strings_of(block["text"]), similarity.shingle_words)
             owners = owners_of(offsets)
             totals = [np.add.reduceat(weights, offsets[:-1])[owners], np.diff(offsets)[owners]]
-            yield [hashes.view(np.int64), weights, block["node"].take(owners), block["component"].take(owners), *totals]
+            yield [hashes.view(np.int64), weights, block["node"].take(owners), block["group"].take(owners), *totals]
 
-    postings = map_blocks(texts, explode, "shingle long, times int, node long, component long, weight int, size int")
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_components()).where("mixed")
+    postings = map_blocks(texts, explode, "shingle long, times int, node long, group long, weight int, size int")
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_groups()).where("mixed")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     commoner = commonest_first.rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -217,26 +225,35 @@ def _may_link(left: Column, right: Column, limit: float) -> Column:
     def whole_over_shared(side: Column) -> Column:
         return side["weight"] / F.least(side["open_weight"], shared + side["weight"] - side["size"])
 
-    return (left["component"] != right["component"]) & (whole_over_shared(left) + whole_over_shared(right) <= limit)
+    return (left["group"] != right["group"]) & (whole_over_shared(left) + whole_over_shared(right) <= limit)
 
 
 def _promising(entries: DataFrame, limit: float) -> DataFrame:
-    """The entries that would pass `_may_link` with a partner that had the best of all the shingle's holders."""
+    """The entries that would pass `_may_link` with a partner that had the best of all the shingle's holders.
+
+    Adds the `largest` group among those holders.
+    """
     ratio = F.col("weight") / F.col("open_weight")
-    best = entries.groupBy("shingle").agg(
-        _spans_components(),
+    by_group = entries.groupBy("shingle", "group").agg(
+        F.count("*").alias("holders"),
         F.min(ratio).alias("least_ratio"),
         F.min("size").alias("least_size"),
         F.max(F.col("weight") - F.col("size")).alias("repeats"),
     )
+    best = by_group.groupBy("shingle").agg(
+        _spans_groups(),
+        F.max_by("group", "holders").alias("largest"),
+        *(F.min(name).alias(name) for name in ("least_ratio", "least_size")),
+        F.max("repeats").alias("repeats"),
+    )
     by_size = (F.col("least_size") + F.col("repeats")) / (F.col("open_size") + F.col("repeats"))
     within_reach = ratio + F.greatest("least_ratio", by_size) <= limit
-    return attach(entries, best.where("mixed"), ["shingle"]).where(within_reach).select(*entries.columns)
+    return attach(entries, best.where("mixed"), ["shingle"]).where(within_reach).select(*entries.columns, "largest")
 
 
 def _name_classes(rows: DataFrame) -> DataFrame:
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
-    classes = rows.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("class_size"))
-    named = attach(rows, classes, ["component"])
+    classes = rows.groupBy("group").agg(F.min(rank).alias("first"), F.count("*").alias("class_size"))
+    named = attach(rows, classes, ["group"])
     is_first = rank.eqNullSafe(F.col("first")).alias("is_first")
     return named.select("doc_id", "digest", F.col("first.doc_id").alias("class_id"), "class_size", is_first)
