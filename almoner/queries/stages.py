@@ -72,7 +72,7 @@ def run_all_stages(spark: SparkSession, folder: str, output: str | None = None,
     """Publish the tagged, main, long, adequacy and timeline tables, and measure the written files."""
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "run_all_stages", output)
     full_run.run_stages(workspace, data.raw(), data.lookups(), resume)
-    return full_run.published_shapes(workspace)
+    return workspace.store("published_shapes", full_run.published_shapes(workspace))
 
 
 def resume_stopped_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

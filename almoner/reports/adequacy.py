@@ -22,6 +22,7 @@ from almoner.operators.ordering import top_per_group
 from almoner.operators.tagging import explode_goals
 from almoner.operators.totals import add_up, funding_totals, leading
 from almoner.schema import COUNTRY, DONOR, GOAL, ISO3, SECTOR, YEAR
+from almoner.sources.scratch import materialize
 
 
 def score_band(score: str = "fai_score") -> Column:
@@ -99,19 +100,13 @@ def expected_funding(grants: DataFrame) -> DataFrame:
 
     Covers the years, countries and sectors whose totals are positive.
     """
-    sector_total = F.when(F.col("category_total") > 0, F.struct(SECTOR, "category_total"))
-    countries = (
-        window_margins(classified_cells(grants), COUNTRY, SECTOR)
-        .withColumn("sectors", F.collect_set(sector_total).over(Window.partitionBy(YEAR)))
-        .where(F.col(ISO3).isNotNull() & (F.least("entity_total", "period_total") > 0))
-        .groupBy(YEAR, COUNTRY, ISO3, "entity_total", "period_total")
-        .agg(
-            F.first("sectors").alias("sectors"),
-            F.map_from_entries(F.collect_list(F.struct(SECTOR, "funding"))).alias("received"),
-        )
-    )
-    received = F.try_element_at("received", F.col(SECTOR))
-    return countries.select("*", F.inline("sectors")).select(
+    cells = materialize(window_margins(classified_cells(grants), COUNTRY, SECTOR))
+    coded = cells.where(F.col(ISO3).isNotNull() & (F.least("entity_total", "period_total") > 0))
+    countries = coded.select(YEAR, COUNTRY, ISO3, "entity_total", "period_total").distinct()
+    sectors = cells.where(F.col("category_total") > 0).select(YEAR, SECTOR, "category_total").distinct()
+    key, received = [YEAR, COUNTRY, SECTOR], F.col("funding")
+    grid = countries.join(sectors, YEAR).join(cells.select(*key, "funding"), key, "left")
+    return grid.select(
         YEAR,
         COUNTRY,
         ISO3,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from almoner.operators.cleaning import filter_grants
 from almoner.operators.joins import attach
 from almoner.operators.ordering import top_per_group
+from almoner.plans import stages
 from almoner.plans.landing import land_csv_files
 from almoner.queries import catalog
 from almoner.reports.overview import sector_trend
@@ -66,7 +67,6 @@ def test_the_index_reads_four_columns_once_and_shuffles_only_cells(sample):
     [
         "column_completeness",
         "funding_kpis",
-        "funding_shortfalls",
         "goal_bundles",
         "donor_exit_impact",
         "donor_specialization",
@@ -82,13 +82,20 @@ def test_reports_scan_the_grants_once_without_python_or_cross_joins(spark, odd_f
     assert not re.search("EvalPython|MapIn|Cartesian|NestedLoop", plan)
 
 
-def test_donor_profiles_come_from_one_pass_over_the_grants(spark, odd_folder):
-    plans = plans_of(spark, lambda: QUERIES["donor_profile"](spark, odd_folder).collect())
+@pytest.mark.parametrize("name", ["donor_profile", "funding_shortfalls"])
+def test_reports_of_several_steps_scan_the_grants_once(spark, odd_folder, name):
+    plans = plans_of(spark, lambda: QUERIES[name](spark, odd_folder).collect())
     (plan,) = (plan for plan in plans if "grants_raw" in plan)
     scans = re.findall(r"(\(\d+\)) Scan parquet.*\n(?:.+\n)*?Location: .*grants_raw", plan)
     assert sum(scan in plan.split("== Initial Plan ==")[0] for scan in scans) == 1
 
 
+def test_ungrouped_stage_reports_take_no_pass_of_their_own(spark, odd, workspace):
+    plans = plans_of(spark, lambda: stages.tag(workspace, odd.raw(), odd.goal_maps()).publish())
+    sources = [set(re.findall("Location: .*(grants_raw|store/tagged)", plan)) for plan in plans]
+    assert sorted(name for names in sources for name in names) == ["grants_raw", "store/tagged"]
+
+
 def test_the_text_of_split_csv_files_is_never_shuffled(spark, odd, workspace):
     folder = odd.csv_folder()
     shuffled = shuffled_columns(plans_of(spark, lambda: land_csv_files(workspace, folder, block_bytes=5000)))
