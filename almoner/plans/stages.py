@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.adequacy import classified_cells, score_cells
@@ -70,31 +70,32 @@ class StoredStage:
 
 def tag(workspace: Workspace, raw: DataFrame, goal_maps: GoalMaps) -> StoredStage:
     """Stage 1: give each grant its goal indicators."""
-    observed = figures.ObservedReports(
-        tag_grants(raw, goal_maps),
-        assignment_summary=figures.assignment(F.greatest(*INDICATORS) == 1),
-        goal_distribution=figures.goal_counts([F.col(indicator) == 1 for indicator in INDICATORS]),
-    )
-    tagged = workspace.store(TAGGED, observed.table)
-    return StoredStage(tagged, [partial(workspace.export, TAGGED, tagged), *_reports(workspace, observed)])
+    tagged = workspace.store(TAGGED, tag_grants(raw, goal_maps))
+
+    def report() -> None:
+        has_goals = [F.col(indicator) == 1 for indicator in INDICATORS]
+        assignment = figures.assignment(F.greatest(*has_goals))
+        _summarize(workspace, tagged, assignment_summary=assignment, goal_distribution=figures.goal_counts(has_goals))
+
+    return StoredStage(tagged, [partial(workspace.export, TAGGED, tagged), report])
 
 
 def prepare_main(workspace: Workspace, export: bool = True) -> StoredStage:
     """Stage 2: clean the stored tagged table into the main table. Skip the export if stage 3 follows."""
     tagged = workspace.table(TAGGED).read()
-    observed = figures.ObservedReports(
-        drop_columns(clean_grants(tagged)),
-        usable_values=figures.completeness((AMOUNT, COMMITMENT, "duration_years")),
-        period_summary=figures.periods(),
-    )
-    main = workspace.store(MAIN, observed.table)
-    reports = _reports(
+    main = workspace.store(MAIN, drop_columns(clean_grants(tagged)))
+
+    def report() -> None:
+        usable_values = figures.completeness((AMOUNT, COMMITMENT, "duration_years"))
+        _summarize(workspace, main, usable_values=usable_values, period_summary=figures.periods())
+
+    grouped = _reports(
         workspace,
-        observed,
         duration_histogram=partial(quality.duration_histogram, main),
         label_cardinality=partial(quality.label_cardinality, tagged),
     )
-    return StoredStage(main, [partial(workspace.export, MAIN, main), *reports] if export else reports)
+    exports = [partial(workspace.export, MAIN, main)] if export else []
+    return StoredStage(main, [*exports, report, *grouped])
 
 
 def prepare_goal_long(workspace: Workspace, goal_names: DataFrame) -> StoredStage:
@@ -111,20 +112,20 @@ def prepare_goal_long(workspace: Workspace, goal_names: DataFrame) -> StoredStag
 
 def enrich(workspace: Workspace, country_codes: DataFrame, timeline_events: DataFrame) -> StoredStage:
     """Stage 3: replace the stored main table by its enriched form, stored by year, and publish the timeline."""
-    observed = figures.ObservedReports(
-        enrich_grants(workspace.table(MAIN).read(), country_codes),
-        enrichment_coverage=figures.completeness((ISO3, "thematic_score", "commitment_gap")),
-        thematic_summary=figures.thematic_scores(),
-        gap_summary=figures.commitment_gaps(),
-    )
-    main = workspace.store(MAIN, observed.table, partition_by=[YEAR])
+    main = workspace.store(MAIN, enrich_grants(workspace.table(MAIN).read(), country_codes), partition_by=[YEAR])
+
+    def report() -> None:
+        coverage = figures.completeness((ISO3, "thematic_score", "commitment_gap"))
+        scores, gaps = figures.thematic_scores(), figures.commitment_gaps()
+        _summarize(workspace, main, enrichment_coverage=coverage, thematic_summary=scores, gap_summary=gaps)
+
     exports = [
         partial(workspace.export, MAIN, main),
         partial(workspace.store, TIMELINE, timeline_events),
         partial(workspace.export, TIMELINE, timeline_events, timeline_events.columns),
         partial(_report_unlisted_countries, workspace, main, country_codes),
     ]
-    return StoredStage(main, [*exports, *_reports(workspace, observed)])
+    return StoredStage(main, [*exports, report])
 
 
 def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
@@ -139,12 +140,13 @@ def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
     return StoredStage(index, [partial(workspace.export, ADEQUACY, index, INDEX_ORDER), *reports])
 
 
-def _reports(
-    workspace: Workspace, observed: figures.ObservedReports | None = None, **reports: Callable[[], DataFrame]
-) -> list[Callable[[], None]]:
-    if observed:
-        reports |= {name: partial(observed.report, name) for name in observed.names}
+def _summarize(workspace: Workspace, table: DataFrame, **reports: Column) -> None:
+    """One pruned scan serves all the reports. Observing them during the write would cost far more per row."""
+    for name, rows in figures.reports_of(table, **reports).items():
+        workspace.report(name, rows)
+
 
+def _reports(workspace: Workspace, **reports: Callable[[], DataFrame]) -> list[Callable[[], None]]:
     def save(name: str) -> None:
         workspace.report(name, reports[name]())
 

@@ -1,11 +1,11 @@
 """Reports that need no grouping, each as one aggregate that holds its rows.
 
-In this form a report can be gathered while its table is being written, without a pass of its own.
+In this form any number of reports on a table share one pass over it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import percent
@@ -17,20 +17,11 @@ def report_of(table: DataFrame, figures: Column) -> DataFrame:
     return table.agg(figures.alias("rows")).select(F.inline("rows"))
 
 
-class ObservedReports:
-    """Reports that are gathered by the first action on `table`, and can be had after it."""
-
-    def __init__(self, table: DataFrame, **reports: Column):
-        named = [figures.alias(name) for name, figures in reports.items()]
-        self._observation = Observation()
-        self._schema = table.agg(*named).schema
-        self.names = list(reports)
-        self.table = table.observe(self._observation, F.to_json(F.struct(*named)).alias("reports"))
-
-    def report(self, name: str) -> DataFrame:
-        """The rows of one of them."""
-        reports = F.from_json(F.lit(self._observation.get["reports"]), self._schema)
-        return self.table.sparkSession.range(0, 1, 1, 1).select(F.inline(reports[name]))
+def reports_of(table: DataFrame, **figures: Column) -> dict[str, DataFrame]:
+    """The rows of several reports by name, from one pass over the table."""
+    gathered = table.agg(*(rows.alias(name) for name, rows in figures.items()))
+    reports = F.from_json(F.lit(gathered.select(F.to_json(F.struct("*"))).first()[0]), gathered.schema)
+    return {name: table.sparkSession.range(0, 1, 1, 1).select(F.inline(reports[name])) for name in figures}
 
 
 def completeness(columns: Sequence[str]) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.session import WIDE_ROWS, temporary_settings
 
+# A task keeps this many partitions' files open, and sorts its rows only if it meets more.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -106,7 +109,7 @@ def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
 
 def fill_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet files into a new or empty folder."""
-    with temporary_settings(table.sparkSession, WIDE_ROWS):
+    with temporary_settings(table.sparkSession, WIDE_ROWS | (_UNSORTED_WRITES if partition_by else {})):
         table.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 

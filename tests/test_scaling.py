@@ -90,10 +90,10 @@ def test_reports_of_several_steps_scan_the_grants_once(spark, odd_folder, name):
     assert sum(scan in plan.split("== Initial Plan ==")[0] for scan in scans) == 1
 
 
-def test_ungrouped_stage_reports_take_no_pass_of_their_own(spark, odd, workspace):
+def test_a_stored_stage_is_read_once_for_its_export_and_once_for_its_ungrouped_reports(spark, odd, workspace):
     plans = plans_of(spark, lambda: stages.tag(workspace, odd.raw(), odd.goal_maps()).publish())
     sources = [set(re.findall("Location: .*(grants_raw|store/tagged)", plan)) for plan in plans]
-    assert sorted(name for names in sources for name in names) == ["grants_raw", "store/tagged"]
+    assert sorted(name for names in sources for name in names) == ["grants_raw", "store/tagged", "store/tagged"]
 
 
 def test_the_text_of_split_csv_files_is_never_shuffled(spark, odd, workspace):
