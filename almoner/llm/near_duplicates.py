@@ -28,7 +28,7 @@ from almoner.sources.scratch import Scratch
 _ROUNDING = 1e-9
 
 # The pivots per shingle in the first step, and in any step. Up to 1,000, Spark picks them before it shuffles.
-_FIRST_PIVOTS, _MOST_PIVOTS = 64, 1000
+_FIRST_PIVOTS, _MOST_PIVOTS = 250, 1000
 
 
 class Similarity(NamedTuple):
@@ -52,7 +52,9 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity | None = None) ->
     copies; null and empty texts form one class. Repeated rows are copies, and are answered each time.
     Other columns are ignored.
     """
-    return _classified(docs, similarity or Similarity()).select("doc_id", "class_id", "class_size")
+    rows = _classified(docs, similarity or Similarity())
+    classes = rows.groupBy("group").agg(_first_row()["doc_id"].alias("class_id"), F.count("*").alias("class_size"))
+    return attach(rows, classes, ["group"]).select("doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
@@ -61,11 +63,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     Null ids come last, and a hash of the text decides between rows that share an id. Of rows that share
     both id and text, any one stays.
     """
-    firsts = _classified(docs, similarity or Similarity()).where("is_first")
-    return _rows_of(docs, firsts.select("doc_id", "digest").distinct()).select("row.*")
+    firsts = _classified(docs, similarity or Similarity()).groupBy("group").agg(_first_row().alias("first"))
+    return _rows_of(docs, firsts.select("first.doc_id", "first.digest")).select("row.*")
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's `doc_id`, the `digest` of its text, and the `group` that stands for its class."""
     if not 0 < similarity.threshold <= 1 or min(similarity) <= 0:
         raise ValueError("The threshold must be above 0 and at most 1, and all counts positive")
     docs = id_and_text(docs)
@@ -85,8 +88,11 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         no_links = groups.limit(0).toDF("a", "b")
         mergers = connected_components(reduce(DataFrame.union, _further_links(texts, similarity, scratch), no_links))
         classes = _merged(_grouped(nodes, groups), mergers).select("digest", "group")
-        placed = scratch.store(attach(rows.drop("buckets"), classes, ["digest"]))
-        return scratch.keep(scratch.store(_name_classes(placed)))
+        return scratch.keep(scratch.store(attach(rows.drop("buckets"), classes, ["digest"])))
+
+
+def _first_row() -> Column:
+    return F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
 
 
 def _digest(text: str) -> Column:
@@ -115,16 +121,16 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """`node`, `bucket` and the bucket's `count`, for the buckets of two nodes or more."""
+    """`node` and `bucket`, for the buckets of two nodes or more. A node's `reach` is the total size of its buckets."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    return attach(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    shared = attach(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    return shared.select("node", "bucket", F.sum("count").over(Window.partitionBy("node")).alias("reach"))
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
-    """The members besides each bucket's `pivot`: the one that meets the most nodes, as the original of copies does."""
-    reach = attach(members, members.groupBy("node").agg(F.sum("count").alias("reach")), ["node"])
-    pivots = reach.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("pivot"))
-    return attach(members.drop("count"), pivots, ["bucket"]).where(F.col("node") != F.col("pivot"))
+    """The members besides each bucket's `pivot`: the one of the greatest reach, as the original of copies is."""
+    pivots = members.groupBy("bucket").agg(F.max_by("node", F.struct("reach", "node")).alias("pivot"))
+    return attach(members.drop("reach"), pivots, ["bucket"]).where(F.col("node") != F.col("pivot"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -249,11 +255,3 @@ def _promising(entries: DataFrame, limit: float) -> DataFrame:
     by_size = (F.col("least_size") + F.col("repeats")) / (F.col("open_size") + F.col("repeats"))
     within_reach = ratio + F.greatest("least_ratio", by_size) <= limit
     return attach(entries, best.where("mixed"), ["shingle"]).where(within_reach).select(*entries.columns, "largest")
-
-
-def _name_classes(rows: DataFrame) -> DataFrame:
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
-    classes = rows.groupBy("group").agg(F.min(rank).alias("first"), F.count("*").alias("class_size"))
-    named = attach(rows, classes, ["group"])
-    is_first = rank.eqNullSafe(F.col("first")).alias("is_first")
-    return named.select("doc_id", "digest", F.col("first.doc_id").alias("class_id"), "class_size", is_first)
