@@ -1,6 +1,6 @@
 """Stupid-backoff language-model scores (Brants et al., 2007), as a join partitioned by n-gram hash.
 
-    blocks     the documents as word codes, about two million words to a row
+    blocks     the documents as word codes, over a million words to a row
     slices     each block's different n-grams and their counts, exploded by hash partition
     answers    per partition, the slices summed into a count table and joined back to each slice
     scores     per block, the answers spread over its words and summed per document
@@ -39,7 +39,7 @@ def backoff_scores(
     reference: DataFrame | None = None,
     order: int = 3,
     alpha: float = 0.4,
-    block_words: int = 2_000_000,
+    block_words: int = 1_400_000,
 ) -> DataFrame:
     """Score each document by the n-gram counts of all documents of `reference`, or of all other rows of `docs`.
 
@@ -108,7 +108,7 @@ def _total_words(blocks: DataFrame) -> int:
 def _decode(block: dict) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word of a block, and the number of its document."""
     vocabulary, codes, lengths = (_unpack(block[name]) for name in ("vocabulary", "codes", "lengths"))
-    return vocabulary.view(np.uint64)[codes], owners_of(offsets_of(lengths))
+    return vocabulary.view(np.uint64)[codes], owners_of(offsets_of(lengths)).astype(np.int32)
 
 
 def _slices(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
@@ -149,33 +149,40 @@ def _score_block(block: dict, answers: pa.Table, order: int, alpha: float, count
     hashes, owners = _decode(block)
     lengths = _unpack(block["lengths"])
 
-    def counts_ending_at_each_word(n: int) -> np.ndarray:
-        """-1 where the document has fewer than n words so far."""
-        result = np.full(len(hashes), -1)
-        keys, first = ngram_hashes(hashes, owners, n)
-        if len(keys):
-            parts = answers.filter(pc.field("n") == n).sort_by("partition")["counts"]
-            totals = np.concatenate([_unpack(part.as_py()) for part in parts])
-            by_key = np.argsort(keys, kind="stable")
-            keys, last = keys[by_key], first[by_key] + (n - 1)
-            counts = np.repeat(totals, np.diff(run_offsets(keys)))
-            if leave_out:
-                own = np.diff(run_offsets(keys, owners[last]))
-                counts -= np.repeat(own, own)
-            result[last] = counts
-        return result
-
-    counts = counts_ending_at_each_word(1)
-    unknown, backoffs = counts == 0, np.zeros(len(hashes), np.int32)
+    def counts_at(n: int) -> np.ndarray:
+        return _counts_at_last_words(hashes, owners, n, answers.filter(pc.field("n") == n), leave_out)
+
+    def per_document(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, values, len(lengths)).astype(float)
+
+    counts = counts_at(1)
+    unknown, backoffs = per_document(counts == 0), np.zeros(len(lengths))
     frequency = (counts + 1) / (counted_words + 1 - lengths * leave_out)[owners]
     for n in range(2, order + 1):
-        contexts, counts = counts, counts_ending_at_each_word(n)
-        seen = np.flatnonzero(counts > 0)
-        frequency[seen] = counts[seen] / contexts[seen - 1]
-        backoffs += counts == 0
-    scores = np.log10(frequency) + backoffs * log10(alpha)
-    sums = [np.bincount(owners, values, len(lengths)).astype(float) for values in (backoffs, unknown, scores)]
-    return [block["doc_ids"], lengths, *sums]
+        contexts = counts[:-1]
+        counts = counts_at(n)
+        np.divide(counts[1:], contexts, out=frequency[1:], where=counts[1:] > 0)
+        backoffs += per_document(counts == 0)
+    return [block["doc_ids"], lengths, backoffs, unknown, per_document(np.log10(frequency)) + backoffs * log10(alpha)]
+
+
+def _counts_at_last_words(
+    hashes: np.ndarray, owners: np.ndarray, n: int, answers: pa.Table, leave_out: bool
+) -> np.ndarray:
+    """The count of the n-gram that ends at each word, or -1 where its document has fewer than n words so far."""
+    if not len(answers):
+        return np.full(len(hashes), -1)
+    keys, first = ngram_hashes(hashes, owners, n)
+    last = first[np.argsort(keys, kind="stable")] + (n - 1)
+    keys.sort()
+    packed = answers.sort_by("partition")["counts"].to_pylist()
+    counts = np.repeat(np.concatenate(list(map(_unpack, packed))), np.diff(run_offsets(keys)))
+    if leave_out:
+        own = np.diff(run_offsets(keys, owners[last]))
+        counts -= np.repeat(own, own)
+    result = np.full(len(hashes), -1)
+    result[last] = counts
+    return result
 
 
 def _pack(values: np.ndarray) -> bytes:
