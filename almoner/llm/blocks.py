@@ -83,6 +83,8 @@ def _blocks(batches: Blocks, block_bytes: int, measured: Sequence[str]) -> Block
         sizes = _ROW_BYTES + sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in measured)
         for first, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // block_bytes)):
             yield batch.slice(first, end - first)
+            # Arrow's allocator would otherwise keep what a block has freed, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def bounded_shards(references: DataFrame, shard_bytes: int = SHARD_BYTES) -> Iterator[list[Row]]:

@@ -24,8 +24,7 @@ from almoner.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 
-_TEXT_BLOCK_BYTES = 2 << 20
-_LATTICE_CELLS = 1 << 19
+_LATTICE_CELLS = 1 << 18
 
 
 class LanguageModel(NamedTuple):
@@ -60,7 +59,7 @@ def train_language_model(
         labelled = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < documents_per_language)
 
     with Scratch() as scratch:
-        counts = map_blocks(labelled, _count_words, "lang string, word binary, n long", _TEXT_BLOCK_BYTES)
+        counts = map_blocks(labelled, _count_words, "lang string, word binary, n long")
         words = scratch.store(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")))
         languages = sorted(row.lang for row in words.select("lang").distinct().collect())
         documents = np.array([sizes[language] for language in languages], float)
@@ -86,7 +85,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for block, languages, scores in _predictions(blocks, model):
             yield [block["doc_id"], languages, scores]
 
-    return map_blocks(id_and_text(docs), identify, "doc_id long, lang_pred string, score double", _TEXT_BLOCK_BYTES)
+    return map_blocks(id_and_text(docs), identify, "doc_id long, lang_pred string, score double")
 
 
 def keep_identified(
@@ -102,7 +101,7 @@ def keep_identified(
         for block, predicted, scores in _predictions(blocks, model):
             yield block.filter(np.isin(predicted, accepted) & (scores >= min_score))
 
-    return edit_blocks(docs, keep, _TEXT_BLOCK_BYTES)
+    return edit_blocks(docs, keep)
 
 
 class _DifferentWords:
