@@ -45,6 +45,11 @@ class Dataset:
         """The grants as they were landed."""
         return self.table("grants_raw")
 
+    def spread_raw(self) -> DataFrame:
+        """The landed grants for jobs that write them out again. Too few splits would leave cores idle in each stage."""
+        raw, cores = self.raw(), self.spark.sparkContext.defaultParallelism
+        return raw.repartition(cores) if 2 * raw.rdd.getNumPartitions() <= cores else raw
+
     def with_goals(self) -> DataFrame:
         """The raw grants with `sdg_goals`."""
         return assign_goals(self.raw(), self.goal_maps())

@@ -24,14 +24,14 @@ USUAL_ALIASES = {"Sector": "sector", "Donor_country": "donor_country", "checked_
 
 def _publish(spark: SparkSession, folder: str, job: str, output: str | None) -> tuple[Workspace, Lookups]:
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, job, output)
-    full_run.run_stages(workspace, data.raw(), lookups := data.lookups())
+    full_run.run_stages(workspace, data.spread_raw(), lookups := data.lookups())
     return workspace, lookups
 
 
 def tag_grants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 1: add 17 goal indicators to the raw grants, from their targets or else their sector codes."""
     data = Dataset(spark, folder)
-    return stages.tag(Workspace.for_job(spark, "tag_grants", output), data.raw(), data.goal_maps()).publish()
+    return stages.tag(Workspace.for_job(spark, "tag_grants", output), data.spread_raw(), data.goal_maps()).publish()
 
 
 def tag_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -44,21 +44,21 @@ def tag_workbooks(spark: SparkSession, folder: str, output: str | None = None) -
 def prepare_main_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 2: store the tagged grants, then type and tidy them into the main table."""
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "prepare_main_table", output)
-    workspace.store(stages.TAGGED, tagging.tag_grants(data.raw(), data.goal_maps()))
+    workspace.store(stages.TAGGED, tagging.tag_grants(data.spread_raw(), data.goal_maps()))
     return stages.prepare_main(workspace).publish()
 
 
 def build_goal_long(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 2: store the tagged grants, then reshape them into one row per grant and goal."""
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "build_goal_long", output)
-    workspace.store(stages.TAGGED, tagging.tag_grants(data.raw(), data.goal_maps()))
+    workspace.store(stages.TAGGED, tagging.tag_grants(data.spread_raw(), data.goal_maps()))
     return stages.prepare_goal_long(workspace, data.lookup("goal_names")).publish()
 
 
 def enrich_main_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 3: store the main table, then update it with country codes, thematic scores and commitment gaps."""
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "enrich_main_table", output)
-    workspace.store(stages.MAIN, drop_columns(clean_grants(tagging.tag_grants(data.raw(), data.goal_maps()))))
+    workspace.store(stages.MAIN, drop_columns(clean_grants(tagging.tag_grants(data.spread_raw(), data.goal_maps()))))
     return stages.enrich(workspace, data.lookup("country_codes"), data.lookup("timeline_events")).publish()
 
 
@@ -71,7 +71,7 @@ def build_adequacy_index(spark: SparkSession, folder: str, output: str | None =
 def run_all_stages(spark: SparkSession, folder: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Publish the tagged, main, long, adequacy and timeline tables, and measure the written files."""
     data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "run_all_stages", output)
-    full_run.run_stages(workspace, data.raw(), data.lookups(), resume)
+    full_run.run_stages(workspace, data.spread_raw(), data.lookups(), resume)
     return workspace.store("published_shapes", full_run.published_shapes(workspace))
 
 

@@ -57,7 +57,7 @@ def unabridged_plans(spark):
 def test_the_index_reads_four_columns_once_and_shuffles_only_cells(sample):
     plan = final_plan(sample.index())
     assert grant_scans(plan) == [["year", "country", "sector_description", "usd_disbursements_defl"]]
-    on_cells, on_grants = plan[: plan.index("grants_raw")].split("partial_sum")
+    on_cells, on_grants = plan[: plan.index("grants_raw")].split("functions=[partial_sum")
     assert (on_cells.count("Exchange"), on_grants.count("Exchange")) == (2, 0)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
