@@ -98,12 +98,12 @@ def fit_span_model(profiles: list[tuple[int, ...]], counts: np.ndarray, prior: f
     personal data looks like in this corpus, and can find it where the labelers are silent.
     """
     features = _features(profiles)
-    votes = features[:, : len(LABELERS)]
-    reliabilities = estimate_reliabilities(votes, counts, prior)
-    label_model = np.zeros(features.shape[1])
-    label_model[: len(LABELERS)], label_model[-1] = _logit(reliabilities), _logit(prior)
+    ballots = features[:, : 2 * len(LABELERS)]
+    reliabilities = estimate_reliabilities(np.subtract(*np.hsplit(ballots, 2)), counts, prior)
+    silent = np.zeros(len(KINDS) * sum(TRAIT_SIZES))
+    label_model = np.concatenate([_logit(reliabilities), -_logit(reliabilities), silent, [_logit(prior)]])
 
-    spans, voters = np.nonzero(votes)
+    spans, voters = np.nonzero(ballots)
     shown = np.concatenate([spans, np.arange(len(features))])
     examples, labels = features[shown], _sigmoid(features @ label_model)[shown]
     examples[np.arange(len(spans)), voters] = 0
@@ -148,11 +148,14 @@ def _fit_logistic(examples: np.ndarray, labels: np.ndarray, counts: np.ndarray,
 
 
 def _features(profiles: list[tuple[int, ...]]) -> np.ndarray:
-    """The votes, a column for each kind and value of each trait, and a constant."""
+    """The votes for, the votes against, a column for each kind and value of each trait, and a constant.
+
+    Votes against have weights of their own, so they keep their force where the traits make votes for needless.
+    """
     table = np.array(profiles, int).reshape(-1, len(LABELERS) + 1 + len(TRAIT_SIZES))
-    kinds, *traits = table.T[len(LABELERS) :]
+    votes, (kinds, *traits) = table[:, : len(LABELERS)], table.T[len(LABELERS) :]
     columns = [np.eye(size * len(KINDS))[size * kinds + trait] for size, trait in zip(TRAIT_SIZES, traits, strict=True)]
-    return np.column_stack([table[:, : len(LABELERS)], *columns, np.ones(len(table))])
+    return np.column_stack([votes > 0, votes < 0, *columns, np.ones(len(table))])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

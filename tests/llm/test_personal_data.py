@@ -106,6 +106,11 @@ def test_the_classifier_learns_to_find_what_no_labeler_votes_for(spark):
     assert found == [[0, 0], [1, 0]]
 
 
+def test_a_failed_check_digit_counts_even_if_every_number_seen_was_a_card(spark):
+    model = train_span_model(documents(spark, [(1, "paid 4111111111111111")] * 1000))
+    assert find_personal_data(documents(spark, [(1, "paid 4111111111111112")]), model).first().spans == []
+
+
 def test_redaction_replaces_personal_data_and_nothing_else(spark, model):
     docs = documents(spark, ROWS)
     wanted = [(row.doc_id, CASES.get(row.text, row.text), *row[2:]) for row in docs.collect()]
