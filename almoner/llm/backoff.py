@@ -12,6 +12,7 @@ N-grams are told apart by 64-bit hashes.
 
 from collections.abc import Iterator
 from functools import partial
+from importlib.resources import files
 from itertools import pairwise
 from math import ceil, log10
 
@@ -20,11 +21,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import offsets_of, owners_of, run_offsets
-from almoner.llm.blocks import Blocks, arrow_schema, as_batch, id_and_text, map_blocks, strings_of
+from almoner.llm.blocks import Blocks, arrow_schema, as_batch, map_blocks, strings_of
 from almoner.llm.words import ngram_hashes, split_words
 from almoner.sources.scratch import Scratch
 
@@ -33,6 +34,15 @@ _SLICES = "block long, n int, partition int, keys binary, counts binary"
 _ANSWERS = "block long, n int, partition int, counts binary"
 _SCORES = "doc_id long, n_words long, n_backoffs long, n_unknown long, log10_score double"
 
+# The result of `language_model_scores`, stated a second time in DuckDB SQL so that it can be checked.
+LANGUAGE_MODEL_SCORES_SQL = (files(__package__) / "sql" / "language_model_scores.sql").read_text(encoding="utf-8")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the word trigrams of all other documents predict each document. Junk stands out at both ends."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return backoff_scores(docs)
+
 
 def backoff_scores(
     docs: DataFrame,
@@ -98,7 +108,8 @@ def _word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
         if parts:
             yield encode(parts)
 
-    return map_blocks(id_and_text(docs), gather, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_blocks(docs, gather, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
 
 
 def _total_words(blocks: DataFrame) -> int:

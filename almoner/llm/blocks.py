@@ -22,11 +22,6 @@ _ROW_BYTES = 256
 Blocks = Iterator[pa.RecordBatch]
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that make a document."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-
-
 def utf8_of(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; none for a null."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -11,11 +11,11 @@ from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import InvertedIndex, offsets_of, owners_of, places_of, run_offsets
-from almoner.llm.blocks import SHARD_BYTES, Blocks, bounded_shards, edit_blocks, id_and_text, map_blocks, strings_of
+from almoner.llm.blocks import SHARD_BYTES, Blocks, bounded_shards, edit_blocks, map_blocks, strings_of
 from almoner.llm.words import Words, split_words
 
 ERROR_RATE = 0.2
@@ -23,6 +23,13 @@ ERROR_RATE = 0.2
 _MATCHES = "doc_id long, item_id long, item_words int, distance int, start long, end long"
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that occur in documents, with up to a fifth of their words changed."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return find_contamination(docs, benchmark)
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -45,7 +52,8 @@ def find_contamination(
             yield zip(*((doc_ids[text], *match) for text, *match in matches), strict=True)
 
     indexes = _indexes(benchmark, error_rate, shard_bytes)
-    found = [map_blocks(id_and_text(docs), partial(find, index), _MATCHES) for index in indexes]
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    found = [map_blocks(docs, partial(find, index), _MATCHES) for index in indexes]
     return reduce(lambda left, right: left.union(right), found)
 
 

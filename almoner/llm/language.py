@@ -5,21 +5,22 @@ likelihood is the sum over all its segmentations. Pieces stay within words, so t
 over the words, and the forward algorithm runs once for each different word of a task.
 """
 
-from collections.abc import Iterator
+import base64
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import offsets_of, run_offsets
-from almoner.llm.blocks import Blocks, edit_blocks, id_and_text, map_blocks, strings_of
-from almoner.llm.lattice import Lattice, PieceTrie
-from almoner.llm.memo import Memo
-from almoner.llm.words import split_words
+from almoner.llm.arrays import offsets_of, owners_of, run_offsets
+from almoner.llm.blocks import Blocks, edit_blocks, map_blocks, strings_of
+from almoner.llm.tokens import MULTILINGUAL_RANKS, vocabulary_path
+from almoner.llm.words import Memo, split_words
 from almoner.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -27,10 +28,18 @@ UNDETERMINED = "und"
 _LATTICE_CELLS = 1 << 18
 
 
+def language_predictions(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's predicted language. A quarter of them is `held_out` of the training, to measure accuracy on."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out), vocabulary_path(MULTILINGUAL_RANKS, tokenizers))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 class LanguageModel(NamedTuple):
     """The log-probability of each language, and of each piece (row) in each language (column)."""
 
-    vocabulary: PieceTrie
+    vocabulary: "PieceTrie"
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
@@ -85,7 +94,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for block, languages, scores in _predictions(blocks, model):
             yield [block["doc_id"], languages, scores]
 
-    return map_blocks(id_and_text(docs), identify, "doc_id long, lang_pred string, score double")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_blocks(docs, identify, "doc_id long, lang_pred string, score double")
 
 
 def keep_identified(
@@ -181,3 +191,79 @@ def _text_likelihoods(texts: list[str], model: LanguageModel, memo: Memo) -> np.
     per_word = memo.values(pa.array(different.hashes), word_likelihoods).flatten().to_numpy().reshape(-1, width)
     sums = [np.bincount(different.words.owners, column[different.codes], len(texts)) for column in per_word.T]
     return np.column_stack(sums)
+
+
+class PieceTrie:
+    """A vocabulary of byte strings. It always holds the 256 single bytes, so it can spell anything."""
+
+    def __init__(self, pieces: Sequence[bytes]):
+        self.pieces = list(dict.fromkeys([*filter(None, pieces), *(bytes([value]) for value in range(256))]))
+        nodes: dict[int, int] = {}
+        ends = []
+        for piece in self.pieces:
+            node = -1
+            for value in piece:
+                node = nodes.setdefault(node * 256 + value, len(nodes))
+            ends.append(node)
+        self._steps = pd.Index(list(nodes))
+        self._piece_at = np.full(len(nodes), -1, np.int32)
+        self._piece_at[ends] = np.arange(len(ends))
+
+    @classmethod
+    def from_ranks(cls, path: str) -> "PieceTrie":
+        """The pieces of a tiktoken rank file."""
+        return cls([base64.b64decode(line.split()[0]) for line in Path(path).read_bytes().splitlines() if line])
+
+    def occurrences(self, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
+        """Start, end and number of each piece in the bytes. One that starts at i must end by `limits[i]`."""
+        starts = np.arange(len(data))
+        ends, nodes, found = starts, np.full(len(data), -1), []
+        while len(starts):
+            nodes, ends = self._steps.get_indexer(nodes * 256 + data[ends]), ends + 1
+            pieces = np.where(nodes >= 0, self._piece_at[nodes], -1)
+            whole, growing = np.flatnonzero(pieces >= 0), np.flatnonzero((nodes >= 0) & (ends < limits[starts]))
+            found.append((starts[whole], ends[whole], pieces[whole]))
+            starts, ends, nodes = starts[growing], ends[growing], nodes[growing]
+        return [np.concatenate(column) for column in zip(*found, strict=True)]
+
+
+class Lattice:
+    """A graph with a node before and after each byte of each word, and an edge for each piece that fits between two."""
+
+    def __init__(self, words: Sequence[bytes], vocabulary: PieceTrie):
+        offsets = offsets_of([len(word) for word in words])
+        owners = owners_of(offsets)
+        data = np.frombuffer(b"".join(words), np.uint8)
+        starts, ends, self._pieces = vocabulary.occurrences(data, offsets[owners + 1])
+        self._words = owners[starts]
+        self._sources, self._targets = starts + self._words, ends + self._words
+        self._first, self._last = offsets[:-1] + np.arange(len(words)), offsets[1:] + np.arange(len(words))
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """Per word, the log of the summed probability of all its segmentations. Each column is a model of its own."""
+        return self._forward(log_probabilities)[self._last]
+
+    def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """How often each piece is used under one model, if each segmentation counts by its probability."""
+        forward = self._forward(log_probabilities)
+        from_end = self._last[self._words] - self._sources
+        backward = self._sum_paths(self._targets, self._sources, from_end, log_probabilities)
+        through = forward[self._sources] + log_probabilities[self._pieces] + backward[self._targets]
+        shares = np.exp(through - forward[self._last][self._words])
+        return np.bincount(self._pieces, shares * word_counts[self._words], len(log_probabilities))
+
+    def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
+        from_start = self._targets - self._first[self._words]
+        return self._sum_paths(self._sources, self._targets, from_start, log_probabilities)
+
+    def _sum_paths(self, tails: np.ndarray, heads: np.ndarray, depths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The log-sum over the paths into each node. All words advance together, one byte at a time."""
+        nodes = self._last[-1] + 1
+        order = np.argsort(depths * nodes + heads)
+        tails, heads, pieces = tails[order], heads[order], self._pieces[order]
+        sums = np.zeros((nodes, *weights.shape[1:]))
+        for first, end in pairwise(run_offsets(depths[order]).tolist()):
+            groups = run_offsets(heads[first:end])[:-1]
+            arriving = sums.take(tails[first:end], axis=0) + weights.take(pieces[first:end], axis=0)
+            sums[heads[first + groups]] = np.logaddexp.reduceat(arriving, groups)
+        return sums

@@ -12,10 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.llm.arrays import InvertedIndex, run_offsets
-from almoner.llm.blocks import Blocks, id_and_text, map_blocks, strings_of
+from almoner.llm.blocks import Blocks, map_blocks, strings_of
 from almoner.llm.license_templates import TEMPLATES
 from almoner.llm.words import Words, split_words
 
@@ -29,6 +30,12 @@ _MATCH_SCORE = 2
 _CELLS_AT_ONCE = 1 << 22
 
 
+def license_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The texts and notices of common licences in the documents, with their coverage and spans."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return scan_licenses(docs)
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -57,7 +64,8 @@ def scan_licenses(
             passages = index.passages(words, min_coverage, band)
             yield zip(*(_row(passage, words, doc_ids) for passage in _without_overlaps(passages, words)), strict=True)
 
-    return map_blocks(id_and_text(docs), scan, _MATCHES)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_blocks(docs, scan, _MATCHES)
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:

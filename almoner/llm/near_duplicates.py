@@ -1,4 +1,4 @@
-"""Classes of near-duplicate documents, by ProbMinHash, banding and verification.
+"""Classes of near-duplicate documents, by ProbMinHash (Ertl, 2020), banding and verification.
 
 1. Every document gets a signature, and its exact copies become one node.
 2. Nodes that agree in a band share a bucket. Each is verified against one pivot per bucket, so the
@@ -6,22 +6,26 @@
 3. A bucket that still spans groups, such as that of a passage which many documents quote, is not
    cut short. Its nodes go through an exact filter on their rarest shingles, and what passes is verified.
 4. The groups that those further links connect are the classes.
+
+Figures per bucket, shingle or class are joined back with `equal_null`. That gives the join shuffles of its
+own instead of the aggregation's, and only then can adaptive execution split a hot key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import owners_of
-from almoner.llm.blocks import Blocks, id_and_text, map_blocks, strings_of
-from almoner.llm.probminhash import band_keys, probability_jaccard, weighted_shingles
+from almoner.llm.arrays import GOLDEN, mix, offsets_of, owners_of, run_offsets
+from almoner.llm.blocks import Blocks, map_blocks, strings_of
+from almoner.llm.words import split_words
 from almoner.operators.graph import connected_components
-from almoner.operators.joins import attach
 from almoner.operators.ordering import top_per_group
 from almoner.sources.scratch import Scratch
 
@@ -31,6 +35,12 @@ _ROUNDING = 1e-9
 _FIRST_PIVOTS, _MOST_PIVOTS = 250, 1000
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return duplicate_classes(docs)
+
+
 class Similarity(NamedTuple):
     """Two texts are linked if the probability Jaccard similarity of their shingles reaches `threshold`.
 
@@ -53,8 +63,10 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity | None = None) ->
     Other columns are ignored.
     """
     rows = _classified(docs, similarity or Similarity())
-    classes = rows.groupBy("group").agg(_first_row()["doc_id"].alias("class_id"), F.count("*").alias("class_size"))
-    return attach(rows, classes, ["group"]).select("doc_id", "class_id", "class_size")
+    classes = rows.groupBy(F.col("group").alias("class")).agg(
+        _first_row()["doc_id"].alias("class_id"), F.count("*").alias("class_size")
+    )
+    return rows.join(classes, F.equal_null("group", "class")).select("doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
@@ -71,7 +83,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `doc_id`, the `digest` of its text, and the `group` that stands for its class."""
     if not 0 < similarity.threshold <= 1 or min(similarity) <= 0:
         raise ValueError("The threshold must be above 0 and at most 1, and all counts positive")
-    docs = id_and_text(docs)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with Scratch() as scratch:
         rows = scratch.store(_sketch(docs, similarity))
         firsts = top_per_group(rows, ["digest"], [F.col("doc_id").asc_nulls_last()], 1)
@@ -88,7 +100,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         no_links = groups.limit(0).toDF("a", "b")
         mergers = connected_components(reduce(DataFrame.union, _further_links(texts, similarity, scratch), no_links))
         classes = _merged(_grouped(nodes, groups), mergers).select("digest", "group")
-        return scratch.keep(scratch.store(attach(rows.drop("buckets"), classes, ["digest"])))
+        return scratch.keep(scratch.store(rows.drop("buckets").join(classes, "digest")))
 
 
 def _first_row() -> Column:
@@ -123,14 +135,17 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """`node` and `bucket`, for the buckets of two nodes or more. A node's `reach` is the total size of its buckets."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = attach(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    sizes = members.groupBy(F.col("bucket").alias("shared_bucket")).count().where(F.col("count") > 1)
+    shared = members.join(sizes, F.equal_null("bucket", "shared_bucket"))
     return shared.select("node", "bucket", F.sum("count").over(Window.partitionBy("node")).alias("reach"))
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
     """The members besides each bucket's `pivot`: the one of the greatest reach, as the original of copies is."""
-    pivots = members.groupBy("bucket").agg(F.max_by("node", F.struct("reach", "node")).alias("pivot"))
-    return attach(members.drop("reach"), pivots, ["bucket"]).where(F.col("node") != F.col("pivot"))
+    pivot = F.max_by("node", F.struct("reach", "node")).alias("pivot")
+    pivots = members.groupBy(F.col("bucket").alias("pivot_bucket")).agg(pivot)
+    paired = members.join(pivots, F.equal_null("bucket", "pivot_bucket"))
+    return paired.where(F.col("node") != F.col("pivot")).select("node", "bucket", "pivot")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -147,19 +162,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     # The pivots come last: by then the rows weigh what they cost, so Spark splits those of a hot pivot.
     texts = texts.select("node", "text")
-    paired = attach(attach(pairs, texts, ["node"]), texts.toDF("pivot", "pivot_text"), ["pivot"])
+    paired = pairs.join(texts, "node").join(texts.toDF("pivot", "pivot_text"), "pivot")
     return map_blocks(paired, verify, pairs.schema.simpleString(), measured=["text", "pivot_text"])
 
 
 def _grouped(table: DataFrame, groups: DataFrame) -> DataFrame:
     """Add each node's `group`; a node without links is its own."""
-    return attach(table, groups, ["node"], "left").withColumn("group", F.coalesce("group", "node"))
+    return table.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
 
 
 def _merged(table: DataFrame, mergers: DataFrame) -> DataFrame:
     """Rename the groups by a table of old and new names."""
-    renamed = attach(table, mergers.toDF("group", "merged"), ["group"], "left")
-    return renamed.withColumn("group", F.coalesce("merged", "group")).drop("merged")
+    renamed = table.join(mergers.toDF("old", "new"), F.equal_null("group", "old"), "left")
+    return renamed.withColumn("group", F.coalesce("new", "group")).drop("old", "new")
 
 
 def _spans_groups() -> Column:
@@ -167,8 +182,9 @@ def _spans_groups() -> Column:
 
 
 def _unsettled_nodes(members: DataFrame) -> DataFrame:
-    mixed = members.groupBy("bucket").agg(_spans_groups()).where("mixed")
-    return attach(members, mixed, ["bucket"], "left_semi").select("node", "group").distinct()
+    mixed = members.groupBy(F.col("bucket").alias("mixed_bucket")).agg(_spans_groups()).where(F.col("mixed"))
+    unsettled = members.join(mixed, F.equal_null("bucket", "mixed_bucket"), "left_semi")
+    return unsettled.select("node", "group").distinct()
 
 
 def _further_links(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> Iterator[DataFrame]:
@@ -186,7 +202,7 @@ def _further_links(texts: DataFrame, similarity: Similarity, scratch: Scratch) -
         pivots = top_per_group(outsiders, ["shingle"], [F.col("weight") / F.col("open_weight"), "node"], width)
         pivots = scratch.store(pivots.groupBy("shingle").agg(F.collect_list(F.struct(*columns)).alias("pivots")))
         stays = (F.size("pivots") == width) & ~F.array_contains("pivots.node", F.col("node"))
-        met = attach(stored, pivots, ["shingle"]).select(*columns, partners, stays.alias("stays"))
+        met = stored.join(pivots, "shingle").select(*columns, partners, stays.alias("stays"))
         stored = scratch.store(met.where(F.col("stays") | (F.size("partners") > 0)), replacing=stored)
         scratch.free(pivots)
 
@@ -195,7 +211,8 @@ def _further_links(texts: DataFrame, similarity: Similarity, scratch: Scratch) -
         yield links.select("a", "b")
 
         mergers = links.groupBy(F.greatest("a", "b")).agg(F.min(F.least("a", "b")))
-        entries, width = _merged(stored.where("stays").select(*columns), mergers), min(4 * width, _MOST_PIVOTS)
+        entries = _merged(stored.where(F.col("stays")).select(*columns), mergers)
+        width = min(4 * width, _MOST_PIVOTS)
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -213,14 +230,15 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield [hashes.view(np.int64), weights, block["node"].take(owners), block["group"].take(owners), *totals]
 
     postings = map_blocks(texts, explode, "shingle long, times int, node long, group long, weight int, size int")
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_groups()).where("mixed")
+    counts = postings.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_groups())
+    shared = counts.where(F.col("mixed")).select(F.col("shingle").alias("shared_shingle"), "holders")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     commoner = commonest_first.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        attach(postings, shared.drop("mixed"), ["shingle"])
+        postings.join(shared, F.equal_null("shingle", "shared_shingle"))
         .withColumns({"open_weight": F.sum("times").over(commoner), "open_size": F.row_number().over(commoner)})
         .where(F.col("open_weight") >= (similarity.threshold - 2 * _ROUNDING) * F.col("weight"))
-        .drop("times", "holders")
+        .drop("times", "shared_shingle", "holders")
     )
 
 
@@ -246,7 +264,7 @@ def _promising(entries: DataFrame, limit: float) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max(F.col("weight") - F.col("size")).alias("repeats"),
     )
-    best = by_group.groupBy("shingle").agg(
+    best = by_group.groupBy(F.col("shingle").alias("shared_shingle")).agg(
         _spans_groups(),
         F.max_by("group", "holders").alias("largest"),
         *(F.min(name).alias(name) for name in ("least_ratio", "least_size")),
@@ -254,4 +272,88 @@ def _promising(entries: DataFrame, limit: float) -> DataFrame:
     )
     by_size = (F.col("least_size") + F.col("repeats")) / (F.col("open_size") + F.col("repeats"))
     within_reach = ratio + F.greatest("least_ratio", by_size) <= limit
-    return attach(entries, best.where("mixed"), ["shingle"]).where(within_reach).select(*entries.columns, "largest")
+    compared = entries.join(best.where(F.col("mixed")), F.equal_null("shingle", "shared_shingle"))
+    return compared.where(within_reach).select(*entries.columns, "largest")
+
+
+class Shingles(NamedTuple):
+    """The different shingles of each text, by ascending hash and laid end to end, and their weights."""
+
+    hashes: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    def of_text(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and weights of one text."""
+        own = slice(self.offsets[text], self.offsets[text + 1])
+        return self.hashes[own], self.weights[own]
+
+
+def weighted_shingles(texts: Sequence[str], length: int) -> Shingles:
+    """The runs of `length` words. A shorter text is one shingle: its words, or its characters if it has none.
+
+    A shingle weighs 1, and 1 more each time that its count doubles. At its full count, one phrase said a
+    thousand times would make any two texts that hold it near duplicates.
+    """
+    words = split_words(texts)
+    hashes, places = words.ngrams(length)
+    parts = []
+    for text, (first, end) in enumerate(pairwise(np.searchsorted(places, words.offsets).tolist())):
+        if first < end:
+            parts.append(np.sort(hashes[first:end]))
+        else:
+            content = words.of_text(text).tobytes() or texts[text].encode()
+            parts.append(np.array([xxhash.xxh64_intdigest(content)], np.uint64))
+    offsets, hashes = offsets_of([len(part) for part in parts]), np.concatenate(parts)
+    runs = run_offsets(owners_of(offsets), hashes)
+    return Shingles(hashes[runs[:-1]], 1 + np.log2(np.diff(runs)).astype(int), np.searchsorted(runs, offsets))
+
+
+def probability_jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
+    """The sum, over shared shingles i, of 1 / (the sum over all j of max(x[j] / x[i], y[j] / y[i])).
+
+    It is the plain Jaccard similarity if no shingle repeats (Moulton and Jiang, 2018). In the order of
+    x / y, the maximum is the second term up to i and the first one after it, so running sums give it.
+    """
+    (left_hashes, left_weights), (right_hashes, right_weights) = left, right
+    places = np.searchsorted(right_hashes, left_hashes)
+    shared = right_hashes.take(places, mode="clip") == left_hashes
+    x, y = left_weights[shared], right_weights[places[shared]]
+    order = np.argsort(x / y)
+    x, y = x[order], y[order]
+    return float(np.sum(1 / ((left_weights.sum() - x.cumsum()) / x + (right_weights.sum() - y.sum() + y.cumsum()) / y)))
+
+
+def signatures(shingles: Shingles, registers: int) -> np.ndarray:
+    """Per text and register, the shingle that arrives there first. Two texts agree as often as they are similar.
+
+    Each shingle seeds a Poisson process whose rate is its weight, and each arrival goes to a random
+    register. A shingle stops as soon as its clock passes the latest of its text's registers, since it
+    can win no more. That makes the work shingles + registers * log(registers), not their product.
+    """
+    hashes, weights, owners = shingles.hashes, shingles.weights, owners_of(shingles.offsets)
+    texts = len(shingles.offsets) - 1
+    earliest, winners = np.full(texts * registers, np.inf), np.zeros(texts * registers, np.uint64)
+    clocks, drawn = np.zeros(len(hashes)), 0
+    while len(hashes):
+        # The few shingles of short texts need many arrivals, and draw ever more of them at once.
+        numbers = np.arange(drawn, drawn + max(1, drawn // 3), dtype=np.uint64)
+        bits = mix(hashes + GOLDEN * numbers[:, None])
+        gaps = -np.log(((bits >> 24).view(np.int64) + 0.5) * 2.0**-40)
+        times = clocks + (gaps.cumsum(axis=0) if len(numbers) > 1 else gaps) / weights
+        targets = owners * registers + ((bits.view(np.int64) & 0xFFFFFF) * registers >> 24)
+        np.minimum.at(earliest, targets.ravel(), times.ravel())
+        won = np.flatnonzero(times == earliest[targets])
+        winners[targets.ravel()[won]] = hashes[won % len(hashes)]
+        running = np.flatnonzero(times[-1] < earliest.reshape(texts, registers).max(axis=1)[owners])
+        hashes, weights, owners, clocks = hashes[running], weights[running], owners[running], times[-1, running]
+        drawn += len(numbers)
+    return winners.reshape(texts, registers)
+
+
+def band_keys(shingles: Shingles, bands: int, rows: int) -> np.ndarray:
+    """Per text and band, a signed 64-bit hash of the band's number and its `rows` registers."""
+    keys = np.arange(bands, dtype=np.uint64)
+    for register in np.split(signatures(shingles, bands * rows), rows, axis=1):
+        keys = mix(keys * GOLDEN + register)
+    return keys.view(np.int64)

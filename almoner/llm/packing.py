@@ -11,11 +11,11 @@ from functools import partial
 from itertools import accumulate, count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.blocks import Blocks, id_and_text, map_blocks
-from almoner.llm.tokens import TOKEN_BLOCK_BYTES, Encoder, once_per_worker
+from almoner.llm.blocks import Blocks, map_blocks
+from almoner.llm.tokens import TOKEN_BLOCK_BYTES, WORD_BPE, Encoder, once_per_worker, vocabulary_path
 
 _PIECES = (
     "doc_id long, start long, doc_tokens long, token_ids binary, "
@@ -24,6 +24,13 @@ _PIECES = (
 _ID_BYTES = 4
 
 
+def packed_piece_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    pieces = pack_documents(docs, vocabulary_path(WORD_BPE, tokenizers), end_id=1)
+    return with_checksums(pieces).drop("token_ids")
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048, max_padding: float = 0.02
 ) -> DataFrame:
@@ -53,7 +60,8 @@ def pack_documents(
             yield _columns((sequence for document in whole for sequence in packer.add(document)), sequence_ids)
         yield _columns(packer.close(), sequence_ids)
 
-    return map_blocks(id_and_text(docs).withColumn("task", F.spark_partition_id()), pack, _PIECES, TOKEN_BLOCK_BYTES)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_blocks(docs.withColumn("task", F.spark_partition_id()), pack, _PIECES, TOKEN_BLOCK_BYTES)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -6,19 +6,19 @@ expectation-maximisation estimates how reliable each labeler is, and the resulti
 classifier that has the last word. No labelled data is needed.
 """
 
+import ipaddress
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.blocks import Blocks, edit_blocks, id_and_text, map_blocks, strings_of
-from almoner.llm.labelers import LABELERS, TRAIT_SIZES, describe
-from almoner.llm.span_candidates import KINDS, find_candidates
+from almoner.llm.blocks import Blocks, edit_blocks, map_blocks, strings_of
 
 _SPANS = "doc_id long, spans array<struct<kind: string, start: long, end: long, base: boolean, probability: double>>"
 _TEXT_BLOCK_BYTES = 4 << 20
@@ -27,6 +27,82 @@ _TEXT_BLOCK_BYTES = 4 << 20
 # better than chance, and never certain.
 _ASSUMED_RELIABILITY, _ASSUMED_VOTES, _RELIABILITY_RANGE = 0.9, 20, (0.6, 0.99)
 
+BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*BASE_KINDS, "iban", "national_id", "secret", "birth_date", "address", "name")
+
+_CONTEXT_CHARACTERS, _CONTEXT_WORDS = 48, 3
+
+# Gazetteers: common names in English, German, French and Spanish, and words that name no person.
+_GIVEN_NAMES = frozenset(
+    """alice ana andreas anna antonio barbara carlos carmen catherine charles claire daniel david elizabeth emily emma
+    francisco françois hans helen isabel jacques james jane javier jean jennifer jessica john jorge josé joseph juan
+    julia jürgen karen klaus laura linda lucía luis manuel margaret maria maría marie mary matthew michael michel
+    miguel monika nathalie nicolas olivia patricia paul pedro peter petra philippe pierre richard robert sabine sarah
+    sophie stefan susan sylvie thomas ursula william wolfgang""".split()
+)
+_FAMILY_NAMES = frozenset(
+    """anderson becker bernard brown davis dubois dupont durand fernández fischer garcia garcía gómez gonzález
+    hoffmann jackson johnson jones laurent lefebvre leroy lópez martin martínez meyer miller moore moreau müller
+    pérez petit rodríguez sánchez schmidt schneider schulz smith taylor thompson wagner weber williams wilson""".split()
+)
+_TITLES = frozenset("dr frau herr madame mme monsieur mr mrs ms prof señor señora sr sra".split())
+_NOT_NAMES = _TITLES | frozenset(
+    """agency and apache avenue bank city college commons company contact corporation council dear der die el foundation
+    fund general gmbh group inc institute international la le les license limited ltd ministry national new north of
+    public republic road saint san school software south street the trust united university version""".split()
+)
+
+# Gazetteers: common top-level domains, mailboxes of a role, and how well-known kinds of keys begin.
+_DOMAINS = frozenset("at be ca ch co com de edu es eu fr gov info io it net nl org uk us".split())
+_ROLE_MAILBOXES = frozenset("admin contact help info noreply office postmaster sales support webmaster".split())
+_KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-", "xoxp-")
+
+# Words that announce each kind, and words that announce a number or code of no person.
+_CUES = {
+    "email": "contact correo courriel email mail write",
+    "ip": "address client host ip login",
+    "card": "amex card carte credit karte kreditkarte mastercard tarjeta visa",
+    "phone": "call cell fax handy mobile móvil phone tel telefon teléfono téléphone",
+    "iban": "account bank compte cuenta iban konto",
+    "national_id": "security social ssn taxpayer",
+    "secret": "apikey bearer contraseña key passe passwd password passwort secret token",
+    "birth_date": "birth birthday born dob geboren geburtsdatum nacida nacido nacimiento naissance né née",
+    "address": "address adresse dirección home lives resides ship",
+    "name": " ".join(_TITLES) + " dear name named patient regards signed sincerely",
+}
+_COUNTER_CUES = frozenset(
+    "build checksum commit digest doi hash invoice isbn md order part release revision serial sha sku version".split()
+)
+
+# How each kind is written when it is meant as such.
+_USUAL_FORMS = {
+    "email": r"[\w.+-]+ ?(@|[\[(](?i:at)[\])]).*[A-Za-z]{2}",
+    "ip": r"(0|[1-9][0-9]{0,2})(\.(0|[1-9][0-9]{0,2})){3}|[0-9a-f:]{12,}",
+    "card": r"[0-9]{4}([ -])([0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})",
+    "phone": r"(\+[0-9]{1,3} )?(\([0-9]{2,4}\) ?[0-9]{3,4}[ .-][0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4})|\+[0-9 ]{9,18}",
+    "iban": r"[A-Z]{2}[0-9]{2}( [A-Z0-9]{4}){3,7}( [0-9]{1,3})?",
+    "address": r"[1-9][0-9]{0,3} .+",
+}
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number of base spans of each kind, their digest, and all spans as `kind:start:end`."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    base = F.filter("spans", lambda span: span.base)
+    return find_personal_data(docs, train_span_model(docs)).select(
+        "doc_id",
+        *map(number, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
 
 class SpanModel(NamedTuple):
     """How often each labeler, by name, is right when it votes, and the weights of the span classifier."""
@@ -53,7 +129,8 @@ def train_span_model(docs: DataFrame, prior: float = 0.3) -> SpanModel:
                 counts.update(describe(text, candidate) for candidate in candidates)
         yield [list(counts), list(counts.values())]
 
-    per_task = map_blocks(id_and_text(docs), count_profiles, "profile array<tinyint>, n long", _TEXT_BLOCK_BYTES)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    per_task = map_blocks(docs, count_profiles, "profile array<tinyint>, n long", _TEXT_BLOCK_BYTES)
     rows = sorted(per_task.groupBy("profile").agg(F.sum("n").alias("n")).collect())
     return fit_span_model([row.profile for row in rows], np.array([row.n for row in rows], float), prior)
 
@@ -72,7 +149,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.5
         for block in blocks:
             yield [block["doc_id"], _spans(strings_of(block["text"]), model, threshold)]
 
-    return map_blocks(id_and_text(docs), find, _SPANS, _TEXT_BLOCK_BYTES)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_blocks(docs, find, _SPANS, _TEXT_BLOCK_BYTES)
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> DataFrame:
@@ -184,3 +262,215 @@ def _redacted(text: str, spans: list[tuple]) -> str:
             parts += [text[done:start], f"[{kind.upper()}]"]
         done = max(done, end)
     return "".join([*parts, text[done:]])
+
+
+class Candidate(NamedTuple):
+    """A stretch in code points. If it is `base`, it is personal data whatever the labelers say."""
+
+    kind: str
+    start: int
+    end: int
+    base: bool
+
+
+def digits_of(value: str) -> str:
+    """The ASCII digits in a value."""
+    return re.sub(r"[^0-9]+", "", value)
+
+
+def is_ip(value: str) -> bool:
+    """Whether no part between the dots exceeds 255. Leading zeros are allowed, in any number."""
+    return all(len(part := padded.lstrip("0")) <= 3 and int(part or 0) <= 255 for padded in value.split("."))
+
+
+def is_card(value: str) -> bool:
+    """Whether there are 14 to 19 digits that pass the Luhn check."""
+    digits = digits_of(value)
+    if not 14 <= len(digits) <= 19:
+        return False
+    return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
+
+
+def is_phone(value: str) -> bool:
+    """Whether there are 10 to 15 digits."""
+    return 10 <= len(digits_of(value)) <= 15
+
+
+class _Finder(NamedTuple):
+    """Group 1 of `pattern` is a candidate. Only texts with the `clue`, which RE2 finds quickly, are searched."""
+
+    kind: str
+    clue: str
+    pattern: str
+    is_base: Callable[[str], bool] | None = None
+
+
+_CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}"
+_STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Square|Way)"
+_AT, _DOT = r" ?[\[(](?i:at)[\])] ?", r"(?: ?[\[(](?i:dot)[\])] ?|\.)"
+_DATE = r"[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_NATIONAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}"
+_PASSWORD = r"(?i:password|passwd|passwort|mot de passe|contraseña) ?[:=] ?"
+
+# In the first two patterns, the second branch steps over a run in which no match can begin. The matches
+# are the same without it, but a long run would be tried from each of its characters.
+_FINDERS = (
+    _Finder("email", "@", r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|[A-Za-z0-9._%+-]+", bool),
+    _Finder("ip", r"[0-9]\.[0-9]+\.[0-9]", r"([0-9]++(?:\.[0-9]++){3})|[0-9]+", is_ip),
+    _Finder("card", r"[0-9](?:[ -]?[0-9]){12}", r"([0-9](?:[ -]?[0-9]){12,}+)", is_card),
+    _Finder("phone", r"\+[0-9]", r"(\+[0-9][ ().0-9-]+[0-9])", is_phone),
+    _Finder("email", _AT, rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++)+)"),
+    _Finder("ip", r":[0-9A-Fa-f]{0,4}:[0-9A-Fa-f]", r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])"),
+    _Finder("phone", r"[0-9]{3}[ .-][0-9]{4}", rf"(?<![\w+])({_NATIONAL_PHONE})\b"),
+    _Finder("iban", r"[A-Z]{2}[0-9]{2}", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
+    _Finder("national_id", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", r"\b([0-9]{3}-[0-9]{2}-[0-9]{4})\b"),
+    _Finder("secret", r"[0-9][A-Za-z]|[A-Za-z][0-9]", r"(?a)(?<![\w-])(?=[A-Za-z_-]*+[0-9])([\w-]{20,})"),
+    _Finder("secret", _PASSWORD, rf"""{_PASSWORD}["']?([^\s"']{{6,}})"""),
+    _Finder("birth_date", _DATE, rf"\b({_DATE})\b"),
+    _Finder("address", rf"[0-9] {_CAPITALISED} ", rf"\b([0-9]{{1,5}}(?: {_CAPITALISED}){{1,3}} {_STREET})\b"),
+    _Finder("name", f"{_CAPITALISED} {_CAPITALISED}", rf"\b(?=({_CAPITALISED} {_CAPITALISED})\b)"),
+)
+
+
+def find_candidates(texts: list[str]) -> list[list[Candidate]]:
+    """The candidates of each text. One that overlaps a base span would add nothing, and is left out."""
+    found: list[list[Candidate]] = [[] for _ in texts]
+    column = pa.array(texts, pa.large_string())
+    rows = np.flatnonzero(pc.match_substring_regex(column, "|".join(finder.clue for finder in _FINDERS)))
+    column = column.take(rows)
+    for kind, clue, pattern, is_base in _FINDERS:
+        for row in rows[np.flatnonzero(pc.match_substring_regex(column, clue))].tolist():
+            matches = (match for match in re.finditer(pattern, texts[row]) if match.lastindex)
+            found[row] += [Candidate(kind, *match.span(1), bool(is_base and is_base(match[1]))) for match in matches]
+    for row in rows.tolist():
+        settled = bytearray(len(texts[row]))
+        for _, start, end, base in found[row]:
+            if base:
+                settled[start:end] = b"\1" * (end - start)
+        different = dict.fromkeys(found[row])
+        found[row] = [span for span in different if span.base or 1 not in settled[span.start : span.end]]
+    return found
+
+
+class Span(NamedTuple):
+    """What labelers see of a candidate: its `value`, and a little of the text on either side."""
+
+    kind: str
+    value: str
+    before: str
+    after: str
+
+
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W\d_]+", text.lower())
+
+
+def _either(condition: object) -> int:
+    return 1 if condition else -1
+
+
+# The labelers. Each votes 1 for personal data, -1 against it, or 0 to abstain.
+
+
+def usual_form(span: Span) -> int:
+    """For values that are grouped and punctuated as their kind usually is."""
+    return int(span.kind in _USUAL_FORMS and bool(re.fullmatch(_USUAL_FORMS[span.kind], span.value)))
+
+
+def valid_number(span: Span) -> int:
+    """For numbers whose check digits, length or ranges are right, and against the others."""
+    match span.kind:
+        case "card":
+            return _either(is_card(span.value))
+        case "phone":
+            return 0 if is_phone(span.value) else -1
+        case "ip" if ":" not in span.value:
+            return _either(is_ip(span.value))
+        case "iban":
+            compact = span.value.replace(" ", "")
+            return _either(int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97 == 1)
+        case "national_id":
+            return _either(re.fullmatch(r"(?!000|666|9)...-(?!00)..-(?!0000)....", span.value))
+    return 0
+
+
+def part_of_a_code(span: Span) -> int:
+    """Against values that run on into letters or digits, such as a piece of a hash or the decimals of a number."""
+    return -bool(re.search(r"(\w|[0-9][.,/-])\Z", span.before) or re.match(r"\w|[.,/-][0-9]", span.after))
+
+
+def filler(span: Span) -> int:
+    """Against one word said twice, and values made of hardly any different characters."""
+    if span.kind == "name":
+        return -(len(set(_words(span.value))) == 1)
+    return -(len(set(filter(str.isalnum, span.value))) <= 2)
+
+
+def listed_beginning(span: Span) -> int:
+    """For known given names and key prefixes, and against card numbers that no bank issues."""
+    match span.kind:
+        case "name":
+            return int(_words(span.value)[0] in _GIVEN_NAMES)
+        case "secret":
+            return int(span.value.startswith(_KEY_PREFIXES))
+        case "card":
+            return -(digits_of(span.value)[0] not in "23456")
+    return 0
+
+
+def listed_ending(span: Span) -> int:
+    """For known family names and top-level domains."""
+    listed = {"name": _FAMILY_NAMES, "email": _DOMAINS}.get(span.kind, frozenset())
+    return int(not listed.isdisjoint(_words(span.value)[-1:]))
+
+
+def listed_as_impersonal(span: Span) -> int:
+    """Against organisations and places, mailboxes of a role, and addresses that are not on the internet."""
+    match span.kind:
+        case "name":
+            return -(not _NOT_NAMES.isdisjoint(_words(span.value)))
+        case "email":
+            return -(not _ROLE_MAILBOXES.isdisjoint(_words(span.value)[:1]))
+        case "ip":
+            try:
+                return -(not ipaddress.ip_address(span.value).is_global)
+            except ValueError:
+                return -1
+    return 0
+
+
+def announced(span: Span) -> int:
+    """For values that follow a word which announces their kind. A name must follow it directly."""
+    reach = 1 if span.kind == "name" else _CONTEXT_WORDS
+    return int(not set(_CUES[span.kind].split()).isdisjoint(_words(span.before)[-reach:]))
+
+
+def announced_otherwise(span: Span) -> int:
+    """Against values that follow a word such as "version" or "invoice"."""
+    return -(span.kind != "name" and not _COUNTER_CUES.isdisjoint(_words(span.before)[-2:]))
+
+
+LABELERS = (
+    usual_form,
+    valid_number,
+    part_of_a_code,
+    filler,
+    listed_beginning,
+    listed_ending,
+    listed_as_impersonal,
+    announced,
+    announced_otherwise,
+)
+
+# How many values each of the last three traits of `describe` can take.
+TRAIT_SIZES = (3, 3, 2)
+
+
+def describe(text: str, candidate: Candidate) -> tuple[int, ...]:
+    """A candidate's profile: the votes, then its kind, length, share of digits, and whether it is assigned."""
+    kind, start, end, _ = candidate
+    span = Span(kind, text[start:end], text[max(0, start - _CONTEXT_CHARACTERS) : start], text[end : end + 2])
+    digits = len(digits_of(span.value)) / len(span.value)
+    length, assigned = min(2, len(span.value) // 16), span.before.rstrip("\"' ").endswith((":", "="))
+    votes = [labeler(span) for labeler in LABELERS]
+    return *votes, KINDS.index(kind), length, (digits > 0) + (digits > 0.6), int(assigned)

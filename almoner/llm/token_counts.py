@@ -9,18 +9,34 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.llm.arrays import offsets_of
-from almoner.llm.blocks import Blocks, id_and_text, map_blocks, strings_of, utf8_of
-from almoner.llm.memo import Memo
-from almoner.llm.tokens import TOKEN_BLOCK_BYTES, load_tokenizer, once_per_worker, split_chunks, splits_at_words
+from almoner.llm.blocks import Blocks, map_blocks, strings_of, utf8_of
+from almoner.llm.tokens import (
+    BYTE_BPE,
+    TOKEN_BLOCK_BYTES,
+    load_tokenizer,
+    once_per_worker,
+    split_chunks,
+    splits_at_words,
+    vocabulary_path,
+)
+from almoner.llm.words import Memo
 
 # Settings of a tokenizer file that change which tokens a text gets, and that the counter does not follow.
 _OTHER_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _OTHER_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
+def token_counts(spark: SparkSession, folder: str, limit: int = 1024, tokenizers: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of `limit` tokens."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    counts = count_tokens(docs, vocabulary_path(BYTE_BPE, tokenizers))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` of each document, in one pass without a shuffle.
 
@@ -37,7 +53,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             texts = utf8_of(block["text"])
             yield [block["doc_id"], [len(text) for text in texts], counter().count(texts)]
 
-    return map_blocks(id_and_text(docs), count, "doc_id long, n_bytes long, n_tokens long", TOKEN_BLOCK_BYTES)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_blocks(docs, count, "doc_id long, n_bytes long, n_tokens long", TOKEN_BLOCK_BYTES)
 
 
 def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:

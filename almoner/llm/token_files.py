@@ -1,27 +1,62 @@
-"""A corpus as token ids: a folder of seekable Zstandard files in order of `doc_id`, and a manifest of them."""
+"""A corpus as token ids: a folder of seekable Zstandard files in order of `doc_id`, and a manifest of them.
 
+A file holds:
+
+    a frame per document    its ids, as little-endian unsigned integers of 2 or 4 bytes
+    a skippable frame       that width, how many leading documents have no id, and the ids of the others
+    the seek table          per frame: compressed size, plain size and the low 32 bits of its XXH64
+
+Any Zstandard decoder skips the last two, and so turns the file into a flat array of ids.
+"""
+
+import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
+from typing import BinaryIO
 
 import numpy as np
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import run_offsets
-from almoner.llm.blocks import Blocks, arrow_schema, as_batch, id_and_text, map_blocks
-from almoner.llm.seekable import FrameReader, FrameWriter
-from almoner.llm.tokens import TOKEN_BLOCK_BYTES, Encoder, once_per_worker
+from almoner.llm.arrays import offsets_of, run_offsets
+from almoner.llm.blocks import Blocks, arrow_schema, as_batch, map_blocks
+from almoner.llm.tokens import BYTE_BPE, TOKEN_BLOCK_BYTES, Encoder, once_per_worker, vocabulary_path
 from almoner.operators.ordering import running_total
 from almoner.sources.deliveries import arrow_file_system
-from almoner.sources.files import exists, fill_parquet, full_uri, make_folder
-from almoner.sources.scratch import Scratch
+from almoner.sources.files import exists, full_uri, make_folder
+from almoner.sources.scratch import Scratch, scratch_folder
 
 _FILES = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 _TOKENS_PER_READ = 1 << 20
 
+# Magic numbers and the checksum flag of the seekable format; the first is a skippable frame of our own.
+_CATALOG_MAGIC = 0x184D2A50
+_SEEK_TABLE_MAGIC = 0x184D2A5E
+_FOOTER_MAGIC = 0x8F92EAB1
+_HAS_CHECKSUMS = 0x80
+
+_SKIPPABLE, _CATALOG, _ENTRY, _FOOTER = "<II", "<II", "<III", "<IBI"
+
+
+def token_file_digests(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, and give the place, length and checksum of each as read back from them.
+
+    Without an `output` folder, the files last until the application ends.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    output = output or scratch_folder(spark, "tokens")
+    write_token_files(docs, output, vocabulary_path(BYTE_BPE, tokenizers), end_id=0)
+    written = read_token_files(spark, output)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
 
 def write_token_files(
     docs: DataFrame,
@@ -70,11 +105,13 @@ def write_token_files(
 
     # A digest stands in for the text in the range bounds, which Spark samples onto one machine.
     order = ["doc_id", F.xxhash64("text")]
-    ranges = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ranges = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     files = map_blocks(ranges.withColumn("part", F.spark_partition_id()), write, _FILES, TOKEN_BLOCK_BYTES)
     with Scratch() as scratch:
         counted = running_total(scratch.store(files), ["file"], "n_tokens")
-        fill_parquet(counted.withColumnRenamed("weight_before", "start").drop("weight_total"), f"{folder}/manifest")
+        manifest = counted.withColumnRenamed("weight_before", "start").drop("weight_total")
+        manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
@@ -111,7 +148,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     return requests.mapInArrow(read, _DOCUMENTS)
 
 
-def _read_documents(reader: FrameReader, doc_ids: list[int] | None, file_start: int) -> Iterator[list]:
+def _read_documents(reader: "FrameReader", doc_ids: list[int] | None, file_start: int) -> Iterator[list]:
     frames = reader.frames_of(doc_ids)
     for batch in np.split(frames, run_offsets(reader.token_offsets[frames] // _TOKENS_PER_READ)[1:-1]):
         runs = pairwise(run_offsets(batch - np.arange(len(batch))))
@@ -133,13 +170,112 @@ def _route(wanted: DataFrame, manifest: DataFrame) -> DataFrame:
     width = F.col("last_doc_id").cast("decimal(20)") - F.col("first_doc_id") + 1
     files = manifest.dropna().withColumn("level", F.least(F.ceil(F.log2(width)), F.lit(63)).cast("int"))
     levels = F.lit([row.level for row in files.select("level").distinct().collect()]).cast("array<int>")
-    cells = F.expr("sequence(shiftright(first_doc_id, level), shiftright(last_doc_id, level))")
+    cell, first_cell, last_cell = (
+        F.call_function("shiftright", name, "level") for name in ("doc_id", "first_doc_id", "last_doc_id")
+    )
     return (
         wanted.select(F.col("doc_id").cast("long").alias("doc_id"))
         .distinct()
         .withColumn("level", F.explode(levels))
-        .withColumn("cell", F.expr("shiftright(doc_id, level)"))
-        .join(files.withColumn("cell", F.explode(cells)), ["level", "cell"])
+        .withColumn("cell", cell)
+        .join(files.withColumn("cell", F.explode(F.sequence(first_cell, last_cell))), ["level", "cell"])
         .where(F.col("doc_id").between(F.col("first_doc_id"), F.col("last_doc_id")))
         .select("file", "start", "doc_id")
     )
+
+
+class DamagedFileError(ValueError):
+    """A token file is cut off, altered, or not a token file."""
+
+
+def _checksum(plain: bytes) -> int:
+    return xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF
+
+
+def _skippable(magic: int, content: bytes) -> bytes:
+    return struct.pack(_SKIPPABLE, magic, len(content)) + content
+
+
+class FrameWriter:
+    """Appends documents to a stream. They must come in ascending order of id, those without one first."""
+
+    def __init__(self, stream: BinaryIO, width: int, level: int = 3):
+        self._stream = stream
+        self._width = width
+        self._compressor = zstandard.ZstdCompressor(level=level)
+        self._entries = bytearray()
+        self.doc_ids = array("q")
+        self.n_docs = self.n_tokens = 0
+
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        """Write one document's frame."""
+        plain = ids.astype(f"<u{self._width}").tobytes()
+        self._write_frame(self._compressor.compress(plain), plain)
+        if doc_id is not None:
+            self.doc_ids.append(doc_id)
+        self.n_docs += 1
+        self.n_tokens += len(ids)
+
+    def finish(self) -> None:
+        """Write the list of documents and the seek table."""
+        catalog = struct.pack(_CATALOG, self._width, self.n_docs - len(self.doc_ids))
+        self._write_frame(_skippable(_CATALOG_MAGIC, catalog + np.asarray(self.doc_ids, "<i8").tobytes()), b"")
+        footer = struct.pack(_FOOTER, self.n_docs + 1, _HAS_CHECKSUMS, _FOOTER_MAGIC)
+        self._stream.write(_skippable(_SEEK_TABLE_MAGIC, bytes(self._entries) + footer))
+
+    def _write_frame(self, frame: bytes, plain: bytes) -> None:
+        self._stream.write(frame)
+        self._entries += struct.pack(_ENTRY, len(frame), len(plain), _checksum(plain))
+
+
+class FrameReader:
+    """Reads the tail of a file at once, and after that only the frames that are asked for."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+        self._decompressor = zstandard.ZstdDecompressor()
+        size = stream.seek(0, 2)
+        footer_at = size - struct.calcsize(_FOOTER)
+        n_frames, flags, magic = struct.unpack(_FOOTER, self._bytes(footer_at, size))
+        if (flags, magic) != (_HAS_CHECKSUMS, _FOOTER_MAGIC) or not n_frames:
+            raise DamagedFileError("The file does not end in a seek table")
+        table_at = footer_at - n_frames * struct.calcsize(_ENTRY)
+        packed, plain, self._checksums = np.frombuffer(self._bytes(table_at, footer_at), "<u4").reshape(-1, 3).T
+        self._byte_offsets = offsets_of(packed)
+        if self._byte_offsets[-1] + struct.calcsize(_SKIPPABLE) != table_at:
+            raise DamagedFileError("The seek table does not add up to the size of the file")
+        catalog = self._bytes(self._byte_offsets[-2] + struct.calcsize(_SKIPPABLE), self._byte_offsets[-1])
+        self._width, self._without_id = struct.unpack_from(_CATALOG, catalog)
+        self._doc_ids = np.frombuffer(catalog, "<i8", offset=struct.calcsize(_CATALOG))
+        self.token_offsets = offsets_of(plain[:-1] // self._width)
+
+    def frames_of(self, doc_ids: list[int] | None) -> np.ndarray:
+        """The numbers of the frames that hold these documents, or of all frames."""
+        if doc_ids is None:
+            return np.arange(self._without_id + len(self._doc_ids))
+        return self._without_id + np.flatnonzero(np.isin(self._doc_ids, doc_ids))
+
+    def doc_id(self, frame: int) -> int | None:
+        """The id of a frame's document."""
+        return int(self._doc_ids[frame - self._without_id]) if frame >= self._without_id else None
+
+    def read(self, first: int, end: int) -> list[np.ndarray]:
+        """The ids in each of a run of frames, which are fetched in one request."""
+        bounds = self._byte_offsets[first : end + 1]
+        data = np.frombuffer(self._bytes(bounds[0], bounds[-1]), np.uint8)
+        return [self._decode(*frame) for frame in enumerate(np.split(data, bounds[1:-1] - bounds[0]), first)]
+
+    def _decode(self, frame: int, packed: np.ndarray) -> np.ndarray:
+        try:
+            plain = self._decompressor.decompress(packed)
+        except zstandard.ZstdError as error:
+            raise DamagedFileError(f"Frame {frame} cannot be decompressed") from error
+        if _checksum(plain) != self._checksums[frame]:
+            raise DamagedFileError(f"Frame {frame} fails its checksum")
+        return np.frombuffer(plain, f"<u{self._width}")
+
+    def _bytes(self, start: int, end: int) -> bytes:
+        if start < 0:
+            raise DamagedFileError("The file is too short")
+        self._stream.seek(int(start))
+        return self._stream.read(int(end - start))

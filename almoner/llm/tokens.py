@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from almoner.llm.arrays import offsets_of
 from almoner.llm.blocks import strings_of, utf8_of
-from almoner.llm.memo import Memo
+from almoner.llm.words import Memo
 
 TOKEN_BLOCK_BYTES = 4 << 20
 

@@ -1,10 +1,12 @@
 """The words of many texts at once. A word is a run of letters, marks and digits, and case does not count."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from almoner.llm.arrays import GOLDEN, mix, offsets_of, owners_of
 
@@ -71,3 +73,30 @@ def _powers(base: int, count: int) -> np.ndarray:
     """`count` consecutive powers modulo 2 ** 64, as products of two short tables."""
     low = np.cumprod(np.full(1024, base, np.uint64))
     return np.outer(np.cumprod(np.full(count // 1024 + 1, low[-1])), low).ravel()[:count]
+
+
+class Memo:
+    """Results per word, since most words of a block have been seen in an earlier one.
+
+    Keys and values are kept in two Arrow arrays. Beyond `capacity_bytes` it forgets the later, rarer half.
+    """
+
+    def __init__(self, key_type: pa.DataType, value_type: pa.DataType, capacity_bytes: int = 48 << 20):
+        self._keys = pa.array([], key_type)
+        self._values = pa.array([], value_type)
+        self._capacity_bytes = capacity_bytes
+
+    def values(self, keys: pa.Array, compute: Callable[[np.ndarray], object]) -> pa.Array:
+        """The value of each of some different keys. `compute` gets the places of the unknown ones, and gives theirs."""
+        if self._keys.nbytes + self._values.nbytes > self._capacity_bytes:
+            half = len(self._keys) // 2
+            self._keys, self._values = self._keys[:half], self._values[:half]
+        asked_at = pc.index_in(self._keys, value_set=keys).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_at >= 0)
+        places = np.full(len(keys), -1)
+        places[asked_at[known]] = known
+        if len(unknown := np.flatnonzero(places < 0)):
+            places[unknown] = len(self._keys) + np.arange(len(unknown))
+            self._values = pa.concat_arrays([self._values, pa.array(compute(unknown), self._values.type)])
+            self._keys = pa.concat_arrays([self._keys, keys.take(unknown)])
+        return self._values.take(places)

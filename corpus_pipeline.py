@@ -7,7 +7,6 @@ hand on every column of their input, whatever it is called, and all turn no docu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.dataset import Dataset
 from almoner.llm.contamination import drop_contaminated
 from almoner.llm.language import keep_identified, train_language_model
 from almoner.llm.near_duplicates import drop_near_duplicates
@@ -34,7 +33,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows in which no benchmark item occurs. Null and empty texts hold none."""
-    return drop_contaminated(docs, Dataset(spark, sf_dir).table("benchmark"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return drop_contaminated(docs, benchmark)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder, and read from there."""
-    docs = Dataset(spark, sf_dir).table("documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with Scratch() as scratch:
         for _, stage in STAGES:
             docs = scratch.store(stage(spark, docs, sf_dir), replacing=docs)

@@ -5,8 +5,7 @@ from math import log10
 
 import pytest
 
-from almoner.llm.backoff import backoff_scores
-from almoner.llm.queries import LANGUAGE_MODEL_SCORES_SQL, language_model_scores
+from almoner.llm.backoff import LANGUAGE_MODEL_SCORES_SQL, backoff_scores, language_model_scores
 from tests.comparing import assert_same_rows, connect
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 

@@ -6,8 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from almoner.llm.contamination import best_match, drop_contaminated, find_contamination
-from almoner.llm.queries import benchmark_leaks
+from almoner.llm.contamination import benchmark_leaks, best_match, drop_contaminated, find_contamination
 from tests.builders import read_rows
 from tests.llm.corpus import ODD_ROWS, counted, documents, edited, prose, words_of
 

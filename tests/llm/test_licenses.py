@@ -6,8 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from almoner.llm.license_templates import MIT, TEMPLATES
-from almoner.llm.licenses import banded_scores, scan_licenses, winnow
-from almoner.llm.queries import license_passages
+from almoner.llm.licenses import banded_scores, license_passages, scan_licenses, winnow
 from tests.builders import read_rows
 from tests.llm.corpus import ODD_ROWS, counted, documents, edited, prose, words_of
 

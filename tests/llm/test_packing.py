@@ -7,8 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from almoner.llm.packing import HarmonicPacker, Piece, assemble_sequences, pack_documents
-from almoner.llm.queries import packed_piece_digests
+from almoner.llm.packing import HarmonicPacker, Piece, assemble_sequences, pack_documents, packed_piece_digests
 from almoner.llm.tokens import WORD_BPE, vocabulary_path
 from tests.builders import read_rows
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose

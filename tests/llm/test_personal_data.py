@@ -8,9 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from almoner.llm.personal_data import estimate_reliabilities, find_personal_data, redact_personal_data, train_span_model
-from almoner.llm.queries import personal_data_spans
-from almoner.llm.span_candidates import BASE_KINDS, find_candidates
+from almoner.llm.personal_data import (
+    BASE_KINDS,
+    estimate_reliabilities,
+    find_candidates,
+    find_personal_data,
+    personal_data_spans,
+    redact_personal_data,
+    train_span_model,
+)
 from tests.builders import read_rows
 from tests.llm.corpus import ODD_ROWS, counted, documents
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from almoner.llm.tokens import WORD_BPE
@@ -39,4 +40,5 @@ def test_each_stage_decides_and_the_last_packs_what_is_left(spark, tmp_path):
 
 @pytest.mark.parametrize(("rows", "kept"), [(ODD_ROWS, 11), ([], 0)], ids=["odd and unlabelled", "empty"])
 def test_odd_and_empty_tables(spark, tmp_path, rows, kept):
-    assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, rows)).where("start = 0").count() == kept
+    pieces = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, rows))
+    assert pieces.where(F.col("start") == 0).count() == kept

@@ -9,8 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from almoner.llm.queries import token_counts
-from almoner.llm.token_counts import count_merges, count_tokens
+from almoner.llm.token_counts import count_merges, count_tokens, token_counts
 from almoner.llm.tokens import BYTE_BPE, WORD_BPE, Encoder, vocabulary_path
 from tests.builders import read_rows
 from tests.llm.corpus import ODD_ROWS, counted, documents, library_ids

@@ -11,9 +11,15 @@ import pytest
 import xxhash
 import zstandard
 
-from almoner.llm.queries import token_file_digests
-from almoner.llm.seekable import DamagedFileError, FrameReader, FrameWriter
-from almoner.llm.token_files import read_manifest, read_token_files, write_token_files
+from almoner.llm.token_files import (
+    DamagedFileError,
+    FrameReader,
+    FrameWriter,
+    read_manifest,
+    read_token_files,
+    token_file_digests,
+    write_token_files,
+)
 from almoner.llm.tokens import BYTE_BPE, vocabulary_path
 from almoner.session import temporary_settings
 from tests.builders import read_rows

@@ -7,9 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import InvertedIndex, mix
-from almoner.llm.blocks import bounded_shards, id_and_text, map_blocks, strings_of
-from almoner.llm.memo import Memo
-from almoner.llm.words import split_words
+from almoner.llm.blocks import bounded_shards, map_blocks, strings_of
+from almoner.llm.words import Memo, split_words
 from tests.llm.corpus import documents, words_of
 
 
@@ -53,7 +52,7 @@ def test_blocks_are_bounded_and_cut_no_text(spark):
         yield [[[len(text) for text in strings_of(block["text"])] for block in blocks]]
 
     lengths = [900] * 20 + [50_000] + [0] * 30
-    docs = id_and_text(documents(spark, enumerate("x" * length for length in lengths), partitions=1))
+    docs = documents(spark, enumerate("x" * length for length in lengths), partitions=1).select("doc_id", "text")
     found = [row.sizes for row in map_blocks(docs, sizes, "sizes array<int>", block_bytes=4000).collect()]
     assert [size for block in found for size in block] == lengths
     assert all(sum(block[:-1]) < 4000 and len(block) <= 16 for block in found)
