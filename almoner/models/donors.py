@@ -10,7 +10,6 @@ from almoner.functions.numbers import ratio
 from almoner.models import TEST_YEAR
 from almoner.models.clustering import cluster
 from almoner.operators.cleaning import paid_rows
-from almoner.operators.joins import attach
 from almoner.operators.ordering import number_rows
 from almoner.operators.profiles import category_list, profile_overlaps, share_profiles
 from almoner.schema import AMOUNT, DONOR, ISO3, SECTOR, YEAR
@@ -34,7 +33,7 @@ def donor_segments(
     cells = cells.join(assigned, DONOR)
 
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("donor_count"))
-    means = attach(cells.groupBy("segment", SECTOR).agg(F.sum("share").alias("shares")), sizes, ["segment"])
+    means = cells.groupBy("segment", SECTOR).agg(F.sum("share").alias("shares")).join(sizes, "segment")
     mean_share = ratio("shares", "donor_count").alias("mean_share")
     means = workspace.store("segment_profiles", means.select("segment", "donor_count", SECTOR, mean_share))
 
@@ -42,11 +41,11 @@ def donor_segments(
         return [F.sum(F.pow("mean_share", 2)).alias(f"{prefix}_squares"), F.count("*").alias(f"{prefix}_sectors")]
 
     gaps = F.sum(F.pow(F.col("share") - F.col("mean_share"), 2)).alias("gaps")
-    donors = attach(cells, means, ["segment", SECTOR]).groupBy(DONOR, "funding", "segment").agg(gaps, *extent("own"))
+    donors = cells.join(means, ["segment", SECTOR]).groupBy(DONOR, "funding", "segment").agg(gaps, *extent("own"))
     lacking = F.when(F.col("own_sectors") < F.col("all_sectors"), F.col("all_squares") - F.col("own_squares"))
     distance = F.sqrt(F.col("gaps") + F.greatest(lacking, F.lit(0.0))).alias("distance")
     whole = means.groupBy("segment").agg(*extent("all"))
-    return attach(donors, whole, ["segment"]).select(DONOR, "funding", "segment", distance)
+    return donors.join(whole, "segment").select(DONOR, "funding", "segment", distance)
 
 
 def _assign_segments(cells: DataFrame, segments: int, starts: int, dimensions: int) -> DataFrame:
@@ -54,7 +53,7 @@ def _assign_segments(cells: DataFrame, segments: int, starts: int, dimensions: i
     axes = list(range(min(sectors.count(), dimensions)))
     if not axes:
         return cells.select(DONOR, F.lit(0).alias("segment"))
-    placed = attach(cells, sectors.select(SECTOR, ((F.col("position") - 1) % dimensions).alias("axis")), [SECTOR])
+    placed = cells.join(sectors.select(SECTOR, ((F.col("position") - 1) % dimensions).alias("axis")), SECTOR)
     on_axes = placed.groupBy(DONOR, "axis").agg(F.sum("share").alias("share"))
     points = materialize(share_profiles(on_axes, DONOR, "axis", "share", axes).sortWithinPartitions(DONOR))
     points = points.withColumn("features", array_to_vector(F.col("profile")))
@@ -72,7 +71,7 @@ def recommend_countries(
     """
     is_history = (F.col(YEAR) < test_year).alias("is_history")
     links = materialize(paid_rows(grants, [DONOR, ISO3, YEAR]).groupBy(DONOR, ISO3, is_history).count())
-    history = links.where("is_history")
+    history = links.where(F.col("is_history"))
     countries = category_list(history, ISO3)
     profiles = materialize(share_profiles(history, DONOR, ISO3, "count", countries))
     overlaps = profile_overlaps(profiles, len(countries))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from almoner.functions.numbers import ratio, whole_part
 from almoner.functions.text import words
 from almoner.models.clustering import cluster
-from almoner.operators.joins import attach
 from almoner.operators.ordering import top_per_group
 from almoner.operators.tagging import explode_goals
 from almoner.operators.totals import add_up, funding_totals, leading
@@ -41,7 +40,8 @@ def untagged_grant_themes(
             grants.sparkSession, lambda: materialize(_telling_words(texts)), lambda: scratch.store(numbered)
         )
         uses = untagged.select("text", F.explode("words").alias("word"))
-        uses = attach(uses, pointers.select("word").distinct(), ["word"], "left_semi")
+        vocabulary = pointers.select(F.col("word").alias("telling_word")).distinct()
+        uses = uses.join(vocabulary, F.equal_null("word", "telling_word"), "left_semi")
         telling = scratch.store(uses.groupBy("text").agg(F.collect_list("word").alias("words")))
         themed = materialize(untagged.drop("words").join(_main_themes(telling, themes, features), "text", "left"))
 
@@ -64,7 +64,8 @@ def _sizes(themed: DataFrame) -> DataFrame:
     cells = funding_totals(themed, "theme", "code")
     count, total = F.col("grant_count"), themed.groupBy().count().scalar()
     for key in ("theme", "code"):
-        cells = attach(cells, themed.groupBy(key).agg(F.count("*").alias(f"{key}_count")), [key])
+        sizes = themed.groupBy(F.col(key).alias("counted")).agg(F.count("*").alias(f"{key}_count"))
+        cells = cells.join(sizes, F.equal_null(key, "counted")).drop("counted")
     lift = ratio(count, "theme_count") / ratio("code_count", total)
     weighed = cells.withColumn("evidence", count * F.log(lift))
     return add_up(weighed.groupBy("theme"), top_subsector=leading("code", "evidence"))
@@ -80,10 +81,10 @@ def _telling_words(texts: DataFrame) -> DataFrame:
     share = F.col("share")
     divergence = F.sum(share * F.log(share / F.col("usual"))).over(by_word)
     return (
-        attach(votes, usual, [GOAL])
+        votes.join(usual, GOAL)
         .withColumn("share", F.col("count") / uses)
         .withColumn("is_telling", divergence - len(GOAL_NUMBERS) / uses >= MIN_DIVERGENCE)
-        .where("is_telling")
+        .where(F.col("is_telling"))
         .select("word", GOAL, (share - F.col("usual")).alias("excess"))
     )
 

@@ -16,7 +16,6 @@ from almoner.functions.numbers import ratio, round_half_even
 from almoner.functions.text import contains_any
 from almoner.operators.cleaning import clean_grants, complete_rows, exclude_labels, filter_grants, single_year_rows
 from almoner.operators.enrichment import SCORE_DECIMALS, map_country_iso3
-from almoner.operators.joins import attach
 from almoner.operators.totals import funding_totals
 from almoner.schema import AMOUNT, COUNTRY, ISO3, POOLED, SECTOR, YEAR, require_columns
 
@@ -96,7 +95,9 @@ def joined_margins(cells: DataFrame, entity: str, category: str, period: str = Y
         .withColumn("period_total", exact_sum("category_total", over=Window.partitionBy(period)))
     )
     cells = cells.withColumn("entity_total", exact_sum("funding", over=Window.partitionBy(period, entity)))
-    return attach(cells, by_category, [period, category])
+    same_margin = [F.equal_null(f"cell.{key}", f"margin.{key}") for key in (period, category)]
+    joined = cells.alias("cell").join(by_category.alias("margin"), same_margin)
+    return joined.select("cell.*", "category_total", "period_total")
 
 
 def location_quotient() -> Column:

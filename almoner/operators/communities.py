@@ -8,7 +8,6 @@ the links alone; members are never paired up.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.joins import attach
 from almoner.sources.scratch import Scratch, materialized
 
 
@@ -27,7 +26,7 @@ def bipartite_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame
         reached, best, venues, merged = 0.0, None, None, None
         while True:
             venues = scratch.store(_best_labels(labelled, "venue", total), replacing=venues)
-            by_venue = attach(stored, venues.drop("gain"), ["venue"])
+            by_venue = stored.join(venues.drop("gain"), "venue")
             members = scratch.store(_best_labels(by_venue, "member", total))
             modularity = members.agg(F.sum("gain")).first()[0] / total
             if best is None or modularity >= reached:
@@ -36,21 +35,22 @@ def bipartite_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame
             if modularity - reached < min_gain:
                 return scratch.keep(best).drop("gain")
             reached, members = modularity, members.drop("gain")
-            crossing = attach(by_venue.withColumnRenamed("label", "other"), members, ["member"])
+            crossing = by_venue.withColumnRenamed("label", "other").join(members, "member")
             with materialized(crossing.groupBy("label", "other").agg(F.sum("weight").alias("weight"))) as flows:
-                renamed = attach(members, _mergers(flows, total), ["label"], "left")
+                mergers = _mergers(flows, total).withColumnRenamed("label", "joining")
+                renamed = members.join(mergers, F.equal_null("label", "joining"), "left")
                 merged = scratch.store(renamed.select("member", F.coalesce("other", "label").alias("label")), merged)
-            labelled = attach(stored, merged, ["member"])
+            labelled = stored.join(merged, "member")
 
 
 def _best_labels(labelled: DataFrame, side: str, total: int) -> DataFrame:
     """Give each node of one side the label whose weight at that node most exceeds what chance would give."""
     votes = labelled.groupBy(side, "label").agg(F.sum("weight").alias("weight"))
-    volumes = votes.groupBy("label").agg(F.sum("weight").alias("volume"))
-    degrees = votes.groupBy(side).agg(F.sum("weight").alias("degree"))
+    volumes = votes.groupBy(F.col("label").alias("community")).agg(F.sum("weight").alias("volume"))
+    degrees = votes.groupBy(F.col(side).alias("node")).agg(F.sum("weight").alias("degree"))
     gain = F.col("weight") - F.col("degree") * (F.col("volume") / total)
     best = F.max(F.struct(gain.alias("gain"), "label"))
-    scored = attach(attach(votes, volumes, ["label"]), degrees, [side])
+    scored = votes.join(volumes, F.equal_null("label", "community")).join(degrees, F.equal_null(side, "node"))
     return scored.groupBy(side).agg(best["label"].alias("label"), best["gain"].alias("gain"))
 
 
@@ -64,7 +64,8 @@ def _mergers(flows: DataFrame, total: int) -> DataFrame:
     ends = flows.select(both_ways.alias("label", "other", "sent", "received"))
     sizes = ends.groupBy("label").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
     pairs = ends.groupBy("label", "other").agg(F.sum(F.col("sent") + F.col("received")).alias("weight"))
-    pairs = attach(attach(pairs, sizes, ["label"]), sizes.toDF("other", "other_sent", "other_received"), ["other"])
+    pairs = pairs.join(sizes.toDF("community", "sent", "received"), F.equal_null("label", "community"))
+    pairs = pairs.join(sizes.toDF("partner", "other_sent", "other_received"), F.equal_null("other", "partner"))
 
     sent, received, other_sent, other_received = map(F.col, ("sent", "received", "other_sent", "other_received"))
     gain = F.col("weight") - sent * (other_received / total) - other_sent * (received / total)
@@ -76,4 +77,4 @@ def _mergers(flows: DataFrame, total: int) -> DataFrame:
         .where(F.col("best.is_larger"))
         .select("label", "best.other")
     )
-    return attach(wishes, wishes.select(F.col("label").alias("other")), ["other"], "left_anti")
+    return wishes.join(wishes.select(F.col("label").alias("moving")), F.equal_null("other", "moving"), "left_anti")

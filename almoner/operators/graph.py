@@ -12,7 +12,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.joins import attach
 from almoner.sources.scratch import Scratch, materialize
 
 _ARROW_BATCHES_JOINED_AT_ONCE = 50
@@ -33,13 +32,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             levels.append(materialize(_choose_leaders(edges, salt=len(levels))))
             redrawn = edges
             for end in ("a", "b"):
-                redrawn = attach(redrawn, levels[-1].toDF(end, "leader"), [end])
+                redrawn = redrawn.join(levels[-1].toDF(end, "leader"), end)
                 redrawn = redrawn.withColumn(end, F.col("leader")).drop("leader")
             edges = scratch.store(_simple_edges(redrawn), replacing=edges)
 
     labels = (levels.pop() if levels else links.select("a", "b").limit(0)).toDF("node", "component")
     for leaders in reversed(levels):
-        resolved = attach(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+        resolved = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = resolved.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -88,14 +87,15 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     links = materialize(links)
-    sources = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    sources = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
     passed_on = damping * F.col("weight").cast("double") / F.col("outgoing").cast("double")
-    links = attach(links, sources, ["source"]).select("source", "target", passed_on.alias("share"))
-    core = materialize(attach(links, sources.select(F.col("source").alias("target")), ["target"], "left_semi"))
+    links = links.join(sources, F.equal_null("source", "node")).select("source", "target", passed_on.alias("share"))
+    core = materialize(links.join(sources.select("node"), F.equal_null("target", "node"), "left_semi"))
 
     def flows(edges: DataFrame, visits: DataFrame) -> DataFrame:
         """Per link, the visits passed on, and how much of that arrived in the latest step."""
-        sent = attach(edges, visits.toDF("source", "inflow", "change"), ["source"], "left").fillna(0.0)
+        senders = visits.toDF("sender", "inflow", "change")
+        sent = edges.join(senders, F.equal_null("source", "sender"), "left").fillna(0.0)
         share = F.col("share")
         return sent.withColumns({"inflow": share * (1 + F.col("inflow")), "change": share * F.col("change")})
 

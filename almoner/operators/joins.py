@@ -1,12 +1,9 @@
-"""The two many-to-one joins that the library is built on.
+"""Consulting hand-kept lookups, which may repeat or contradict themselves.
 
-Neither forces a broadcast. Spark broadcasts a side only after checking its size against
-`spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles, and adaptive execution splits the
-partitions of hot keys.
+No broadcast is forced. Spark broadcasts a lookup only after checking its size against
+`spark.sql.autoBroadcastJoinThreshold`, and shuffles it beyond that.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +24,3 @@ def unique_entries(entries: DataFrame) -> DataFrame:
     conflict = F.raise_error(F.format_string(f"The lookup key {key}[%s] has two different values", key))
     only = F.when(F.size("_found") > 1, conflict).otherwise(F.col("_found")[0])
     return found.select(key, *(only[name].alias(name) for name in values))
-
-
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join figures worked out per key back onto the rows, treating null as a key like any other.
-
-    The null-safe comparison also keeps the join from reusing the partitioning of an aggregation
-    before or after it. Adaptive execution splits a hot key only in a join with shuffles of its own.
-    """
-    renamed = {key: f"_key_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -8,7 +8,6 @@ from pyspark.sql.types import DoubleType
 
 from almoner.functions import ColumnOrName, as_column
 from almoner.functions.money import exact_plus, exact_sum
-from almoner.operators.joins import attach
 from almoner.sources.scratch import materialize
 
 QUANTILE_BANDS_PER_DOUBLING = 128
@@ -50,8 +49,13 @@ def running_total(
     offsets = subtotals.select(*group, "_slice", offset, weight_in(whole_group).alias("weight_total"))
     within = sliced.withColumn("_within", weight_in(_earlier(one_slice.orderBy(*order))))
     before = exact_plus("_offset", "_within") if is_money else F.col("_offset") + F.col("_within")
-    placed = attach(within, offsets, [*group, "_slice"]).withColumn("weight_before", before)
-    return placed.drop("_weight", "_slice", "_all", "_offset", "_within")
+    same_slice = [F.equal_null(f"entry.{key}", f"subtotal.{key}") for key in (*group, "_slice")]
+    return (
+        within.alias("entry")
+        .join(offsets.alias("subtotal"), same_slice)
+        .select("entry.*", "weight_total", before.alias("weight_before"))
+        .drop("_weight", "_slice", "_all", "_within")
+    )
 
 
 def number_rows(table: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -102,8 +106,11 @@ def exact_quantiles(table: DataFrame, group: Sequence[str], column: str, quantil
         .drop("count")
     )
     within_band = Window.partitionBy(*group, "band").orderBy("value")
+    same_band = [F.equal_null(f"entry.{key}", f"wanted.{key}") for key in (*group, "band")]
     candidates = (
-        attach(values, materialize(wanted_bands), [*group, "band"])
+        values.alias("entry")
+        .join(materialize(wanted_bands).alias("wanted"), same_band)
+        .select("entry.*", "group_size", "before")
         .groupBy(*group, "group_size", "band", "before", "value")
         .count()
         .withColumn("before", F.col("before") + _sum_before("count", within_band))

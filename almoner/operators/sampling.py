@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions import ColumnOrName
-from almoner.operators.joins import attach
 from almoner.operators.ordering import top_per_group
 
 
@@ -36,4 +35,6 @@ def stratified_sample(table: DataFrame, strata: Sequence[str], size: int, seed:
     drawn = top_per_group(timed, strata, ["_time", *table.columns], size).select(*table.columns)
     sizes = table.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return attach(drawn, sizes, strata).withColumn("weight", weight)
+    same_stratum = [F.equal_null(f"drawn.{key}", f"stratum.{key}") for key in strata]
+    sized = drawn.alias("drawn").join(sizes.alias("stratum"), same_stratum)
+    return sized.select("drawn.*", "stratum_rows").withColumn("weight", weight)

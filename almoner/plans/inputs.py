@@ -11,7 +11,8 @@ def content_digest(*tables: DataFrame) -> str:
     """A digest of the tables' rows, in any order. All rows are read, so this is for lookups and listings."""
     # A hash of the columns themselves would skip nulls, and miss a value that moves to another column.
     hashes = (table.select(F.xxhash64(F.lit(at), F.to_json(F.struct("*")))) for at, table in enumerate(tables))
-    rows, total = reduce(DataFrame.union, hashes).toDF("hash").selectExpr("count(*)", "sum(hash::decimal(20))").first()
+    together = reduce(DataFrame.union, hashes).toDF("hash")
+    rows, total = together.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(20)"))).first()
     return f"{rows}:{total}"
 
 

@@ -76,7 +76,8 @@ class GrantStore:
 
     def _part(self, width: int, cycle: int) -> Column:
         """Ranges far from the first ids start over at part 0, so no ids can make more than `cycle` parts."""
-        return F.coalesce(F.pmod(F.expr(f"row_id div {width}"), cycle), F.lit(self._NULL_IDS))
+        id_range = F.call_function("div", F.col("row_id"), F.lit(width))
+        return F.coalesce(F.pmod(id_range, cycle), F.lit(self._NULL_IDS))
 
 
 def merge_revisions(workspace: Workspace, revisions: DataFrame) -> DataFrame:

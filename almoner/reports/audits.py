@@ -11,7 +11,7 @@ from almoner.functions.rows import fingerprint
 from almoner.functions.text import comparison_form
 from almoner.operators.cleaning import complete_rows, paid_rows
 from almoner.operators.graph import connected_components
-from almoner.operators.joins import attach, unique_entries
+from almoner.operators.joins import unique_entries
 from almoner.operators.ordering import exact_quantiles, top_per_group
 from almoner.operators.sampling import stratified_sample
 from almoner.operators.spelling import close_matches, one_edit_links
@@ -48,8 +48,8 @@ def amount_outliers(grants: DataFrame, spread: float = 1.5) -> DataFrame:
     factor = F.pow(F.col("q3") / F.col("q1"), spread)
     fences = quartiles.withColumns({"lowest": F.col("q1") / factor, "highest": F.col("q3") * factor})
     side = F.when(F.col(AMOUNT) > F.col("highest"), "high").when(F.col(AMOUNT) < F.col("lowest"), "low")
-    flagged = attach(paid, fences, [SECTOR]).withColumn("side", side)
-    return complete_rows(flagged, ["side"]).drop("lowest", "highest")
+    compared = paid.join(fences, SECTOR).select(*paid.columns, "q1", "q3", side.alias("side"))
+    return compared.where(F.col("side").isNotNull())
 
 
 def audit_sample(grants: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
@@ -81,12 +81,12 @@ def donor_name_clusters(grants: DataFrame) -> DataFrame:
     names = materialize(counts.withColumn("form", comparison_form(DONOR)).withColumn("node", F.md5("form")))
     components = connected_components(one_edit_links(names.select("form", "node").distinct(), "form", "node"))
     clustered = materialize(
-        attach(names, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+        names.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
-    clusters = clustered.groupBy("component").agg(
+    clusters = clustered.groupBy(F.col("component").alias("cluster")).agg(
         leading(DONOR, "grant_count").alias("canonical_name"), F.count("*").alias("cluster_size")
     )
-    return attach(clustered, clusters, ["component"]).drop("form", "node", "component")
+    return clustered.join(clusters, F.equal_null("component", "cluster")).drop("form", "node", "component", "cluster")
 
 
 def label_variants(grants: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
@@ -99,7 +99,7 @@ def label_variants(grants: DataFrame, columns: Sequence[str] = LABELS) -> DataFr
         .withColumn("form", comparison_form("label"))
     )
     usual = spellings.groupBy("column_name", "form").agg(leading("label", "grant_count").alias("usual_label"))
-    variants = attach(spellings, usual, ["column_name", "form"]).where(F.col("label") != F.col("usual_label"))
+    variants = spellings.join(usual, ["column_name", "form"]).where(F.col("label") != F.col("usual_label"))
     return variants.select("column_name", "label", "usual_label", "grant_count")
 
 

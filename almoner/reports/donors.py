@@ -12,7 +12,6 @@ from almoner.functions.money import exact_plus, exact_sum
 from almoner.functions.numbers import parse_number, ratio
 from almoner.operators.adequacy import joined_margins, location_quotient
 from almoner.operators.cleaning import complete_rows, paid_rows
-from almoner.operators.joins import attach
 from almoner.operators.neighbours import nearest_neighbours
 from almoner.operators.ordering import median_of_counts, running_total
 from almoner.operators.totals import add_up, funding_totals, leading, share_within
@@ -87,7 +86,7 @@ def donor_search(grants: DataFrame, text: str) -> DataFrame:
     levels = running_total(totals.groupBy("funding").count(), [F.desc("funding")], "count")
     ranks = levels.select("funding", (F.col("weight_before") + 1).alias("overall_rank"))
     found = totals.where(F.lower(DONOR).contains(text.lower()))
-    return attach(found, ranks, ["funding"])
+    return found.join(ranks, "funding").select(DONOR, "funding", "grant_count", "overall_rank")
 
 
 def donor_sector_mix(grants: DataFrame) -> DataFrame:

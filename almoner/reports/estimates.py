@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from almoner.functions.numbers import ratio
 from almoner.operators.adequacy import eligible_rows, indexed_country, score_cells
 from almoner.operators.cleaning import complete_rows
-from almoner.operators.joins import attach
 from almoner.operators.ordering import size_band
 from almoner.operators.totals import add_up, funding_totals
 from almoner.schema import AMOUNT, CHANNEL, COUNTRY, DONOR, ISO3, SECTOR, YEAR
@@ -95,13 +94,14 @@ def adequacy_uncertainty(grants: DataFrame, coverage: float = 0.9, resamples: in
     sectors = cells.groupBy(YEAR, SECTOR).agg(_added_in_order("cs", COUNTRY).alias("s"))
     years = countries.groupBy(YEAR).agg(_added_in_order("c", COUNTRY).alias("g"))
     total_shares = F.zip_with("c", "g", lambda c, g: F.when(c > 0, F.try_divide(c, g)))
-    countries = attach(countries, years, [YEAR]).select(YEAR, COUNTRY, total_shares.alias("total_shares"))
+    countries = countries.join(years, YEAR).select(YEAR, COUNTRY, total_shares.alias("total_shares"))
 
     sector_shares = F.zip_with("cs", "s", lambda cs, s: F.when(s > 0, cs / s))
     scores = F.sort_array(F.array_compact(F.zip_with(sector_shares, "total_shares", F.try_divide)))
     tail = F.floor(F.size("scores") * round((1 - coverage) / 2, 12)).cast("int")
     intervals = (
-        attach(attach(cells, countries, [YEAR, COUNTRY]), sectors, [YEAR, SECTOR])
+        cells.join(countries, [YEAR, COUNTRY])
+        .join(sectors, [YEAR, SECTOR])
         .withColumn("scores", scores)
         .select(*cell, F.get("scores", tail).alias("low"), F.get(F.reverse("scores"), tail).alias("high"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from almoner.operators.cleaning import complete_rows, paid_rows
 from almoner.operators.communities import bipartite_communities
 from almoner.operators.graph import connected_components, page_rank
-from almoner.operators.joins import attach
 from almoner.operators.totals import add_up, funding_totals, leading
 from almoner.schema import AMOUNT, CHANNEL, DONOR
 from almoner.sources.scratch import materialize
@@ -28,8 +27,10 @@ def cofunding_components(grants: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labelled = nodes.join(connected_components(links), "node", "left")
     members = materialize(labelled.select("node", F.coalesce("component", "node")).toDF("organization", "id"))
-    groups = members.groupBy("id").agg(F.min("organization").alias("component"), F.count("*").alias("component_size"))
-    return attach(members, groups, ["id"]).drop("id")
+    groups = members.groupBy(F.col("id").alias("group_id")).agg(
+        F.min("organization").alias("component"), F.count("*").alias("component_size")
+    )
+    return members.join(groups, F.equal_null("id", "group_id")).select("organization", "component", "component_size")
 
 
 def cofunding_communities(grants: DataFrame) -> DataFrame:
@@ -40,17 +41,20 @@ def cofunding_communities(grants: DataFrame) -> DataFrame:
     the one of them that most members back. A donor that shares no channel is a community of its own.
     """
     links = materialize(funding_totals(complete_rows(grants, [DONOR, CHANNEL]), DONOR, CHANNEL))
-    shared = attach(links, links.groupBy(CHANNEL).count().where(F.col("count") > 1), [CHANNEL], "left_semi")
+    cofunded = links.groupBy(F.col(CHANNEL).alias("cofunded")).count().where(F.col("count") > 1)
+    shared = links.join(cofunded, F.equal_null(CHANNEL, "cofunded"), "left_semi")
     labels = bipartite_communities(shared.select(DONOR, CHANNEL, "grant_count").toDF("member", "venue", "weight"))
-    placed = attach(links, labels.toDF(DONOR, "label"), [DONOR], "left")
+    placed = links.join(labels.toDF(DONOR, "label"), DONOR, "left")
     placed = placed.withColumn("loner", F.when(F.col("label").isNull(), F.col(DONOR)))
 
     group = ["label", "loner"]
     backers = placed.groupBy(*group, CHANNEL).agg(F.count("*").alias("backers"))
+    same_channel = [F.equal_null(f"link.{key}", f"backed.{key}") for key in (*group, CHANNEL)]
+    placed = placed.alias("link").join(backers.alias("backed"), same_channel).select("link.*", "backers")
     is_shared = F.col("backers") > 1
     donors = materialize(
         add_up(
-            attach(placed, backers, [*group, CHANNEL]).groupBy(*group, DONOR),
+            placed.groupBy(*group, DONOR),
             channel_count=F.count("*"),
             shared_channels=F.count_if(is_shared),
             meeting_point=leading(F.when(is_shared, F.col(CHANNEL)), "backers"),
@@ -60,4 +64,6 @@ def cofunding_communities(grants: DataFrame) -> DataFrame:
         leading(DONOR, "grant_count").alias("community"), F.count("*").alias("community_size")
     )
     measures = ("funding", "grant_count", "channel_count", "shared_channels", "meeting_point")
-    return attach(donors, communities, group).select(DONOR, "community", "community_size", *measures)
+    same_group = [F.equal_null(f"member.{key}", f"whole.{key}") for key in group]
+    named = donors.alias("member").join(communities.alias("whole"), same_group)
+    return named.select(DONOR, "community", "community_size", *measures)

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from almoner.functions.fields import typed_field
-from almoner.operators.joins import attach
 from almoner.schema import GRANT_SCHEMA, REQUIRED_COLUMNS
 from almoner.sources import xlsx
 from almoner.sources.deliveries import read_deliveries
@@ -93,8 +92,9 @@ def read_workbooks(spark: SparkSession, folder: str, layout: SheetLayout = GRANT
 
 def mark_copies(checked: DataFrame) -> DataFrame:
     """Add to verdicts `copy_of`, the least `file_id` with the same bytes; null for that file itself."""
-    originals = checked.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
-    return attach(checked, originals, ["digest"]).withColumn("copy_of", F.nullif("copy_of", "file_id"))
+    originals = checked.groupBy(F.col("digest").alias("original")).agg(F.min("file_id").alias("copy_of"))
+    matched = checked.join(originals, F.equal_null("digest", "original")).drop("original")
+    return matched.withColumn("copy_of", F.nullif("copy_of", "file_id"))
 
 
 def _scan_files(layout: SheetLayout, with_rows: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

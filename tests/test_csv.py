@@ -155,7 +155,8 @@ def test_aliases_extras_and_the_warning_of_lacking_columns(workspace, tmp_path,
 
 
 def test_nested_columns_are_exported_as_json(spark, tmp_path):
-    write_csv(spark.sql("SELECT array(1, 2) AS list, named_struct('a', 'b') AS pair"), str(tmp_path / "out"))
+    nested = spark.range(1).select(F.lit([1, 2]).alias("list"), F.struct(F.lit("b").alias("a")).alias("pair"))
+    write_csv(nested, str(tmp_path / "out"))
     assert written_records(tmp_path / "out") == [[["list", "pair"], ["[1,2]", '{"a":"b"}']]]
 
 

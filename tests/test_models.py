@@ -177,7 +177,7 @@ def test_forecasts_beat_repeating_the_year_before(spark, sample_folder, workspac
 def test_a_forecast_does_not_see_its_own_year(odd):
     grants = odd.cleaned(codes=True)
     forecasts = (forecast.forecast_funding(table) for table in (grants, grants.where(F.col(YEAR) < 2023)))
-    assert_same_rows(*(table.where("target_year = 2023").drop("actual_funding") for table in forecasts))
+    assert_same_rows(*(table.where(F.col("target_year") == 2023).drop("actual_funding") for table in forecasts))
 
 
 def test_themes_of_goalless_grants_point_to_the_right_goals(spark, odd):

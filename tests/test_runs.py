@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.dataset import Dataset
 from almoner.plans import full_run, stages
@@ -86,11 +87,13 @@ def test_completeness_is_reported_by_the_stage_that_fills_a_column(spark, finish
 
 
 def test_tagging_keeps_unknown_columns_of_any_name_and_type(spark, odd, workspace):
-    raw = frame(spark, "grants_raw", [{"sector": "110"}]).selectExpr("*", "'mine' AS sdg_goals", "array(7) AS list")
+    raw = frame(spark, "grants_raw", [{"sector": "110"}])
+    raw = raw.withColumns({"sdg_goals": F.lit("mine"), "list": F.lit([7])})
     (row,) = stages.tag(workspace, raw, odd.goal_maps()).publish().collect()
     assert (row.sdg_goals, row.list, row.sdg_goal_4) == ("mine", [7], 1)
     assert workspace.exported("tagged").select("sdg_goals", "list").first() == ("mine", "[7]")
-    assert workspace.exported("reports/goal_distribution").where("grant_count > 0").collect() == [("4", "1", "100.0")]
+    distribution = workspace.exported("reports/goal_distribution")
+    assert distribution.where(F.col("grant_count") > 0).collect() == [("4", "1", "100.0")]
 
 
 def test_the_long_table_report_lists_every_goal(spark, finished, odd_folder):

@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.operators.cleaning import filter_grants
-from almoner.operators.joins import attach
 from almoner.operators.ordering import top_per_group
+from almoner.operators.revisions import superseded_rows
 from almoner.plans import stages
 from almoner.plans.landing import land_csv_files
 from almoner.queries import catalog
 from almoner.reports.overview import sector_trend
 from almoner.session import temporary_settings
 from almoner.sources.deliveries import watch_deliveries
+from almoner.sources.workbooks import mark_copies
 from almoner.streaming.control import drain
 from almoner.streaming.inbox import load_workbook_stream
 from tests.comparing import assert_same_rows, expected, final_plan
@@ -125,11 +126,13 @@ def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark):
     }
     number = F.col("id")
     rows = spark.range(0, 60_000, 1, 8).select(
-        F.when(number % 3 > 0, number).alias("key"), F.xxhash64(number).alias("x")
+        F.when(number % 3 > 0, number).alias("row_id"), F.xxhash64(number).alias("x")
     )
     with temporary_settings(spark, small_thresholds):
-        joined = attach(rows, rows.groupBy("key").count(), ["key"])
-        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("count"), F.max("x")))
+        joined = superseded_rows(rows, rows.groupBy("row_id").count().where(F.col("count") > 0))
+        assert "skew=true" in final_plan(joined.groupBy("row_id").agg(F.max("x")))
+        copies = mark_copies(rows.toDF("digest", "file_id"))
+        assert "skew=true" in final_plan(copies.groupBy("digest").agg(F.max("copy_of"), F.max("file_id")))
 
 
 def test_top_rows_are_cut_down_before_the_shuffle(spark):

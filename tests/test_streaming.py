@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.operators.revisions import invalid_revisions
 from almoner.plans.revisions import GrantStore
@@ -79,7 +80,8 @@ def test_monthly_intake(odd, workspace, feed):
 
     feed("grants_raw", grants.track_monthly_intake, midway=check)
     check(odd.folder)
-    assert_same_rows(read_appended(workspace, grants.UNDATED).drop("reason"), odd.raw().where("reported_at IS NULL"))
+    undated = odd.raw().where(F.col("reported_at").isNull())
+    assert_same_rows(read_appended(workspace, grants.UNDATED).drop("reason"), undated)
 
 
 def test_revisions(spark, odd, workspace, feed):
