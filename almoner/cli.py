@@ -12,17 +12,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from almoner.dataset import Dataset
 from almoner.operators.cleaning import filter_grants
 from almoner.plans import dashboard, full_run
 from almoner.plans.landing import CsvLayout
 from almoner.plans.revisions import GrantStore
 from almoner.queries import catalog
-from almoner.schema import GRANT_SCHEMA, REVISION_SCHEMA, InputError
+from almoner.schema import CODE_LEVELS, GRANT_SCHEMA, REVISION_SCHEMA, InputError
 from almoner.session import build_session
 from almoner.sources.csv_tables import write_csv
 from almoner.sources.deliveries import watch_deliveries
-from almoner.sources.lookups import Lookups
+from almoner.sources.lookups import Lookups, read_lookup
 from almoner.sources.workbooks import GRANT_SHEET, SheetLayout
 from almoner.sources.workspace import Workspace
 from almoner.streaming import grants
@@ -51,9 +50,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"almoner: {error}", file=sys.stderr)
         return 2
     except PySparkException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
+        if error.getCondition() == "USER_RAISED_EXCEPTION":
+            print(f"almoner: {error.getMessageParameters()['errorMessage']}", file=sys.stderr)
+        elif error.getCondition() == "PATH_NOT_FOUND":
+            print(f"almoner: {error.getMessageParameters()['path']} does not exist", file=sys.stderr)
+        else:
             raise
-        print(f"almoner: {error.getMessageParameters()['errorMessage']}", file=sys.stderr)
         return 2
     return 0
 
@@ -210,10 +212,11 @@ def _start_stream(spark: SparkSession, options: argparse.Namespace) -> list[Stre
         return grants.track_monthly_intake(rows, workspace)
     if not options.lookups:
         raise InputError(f"The job {options.job} needs --lookups")
-    data = Dataset(spark, options.lookups)
-    if options.job == "goal-funding":
-        return grants.track_goal_funding(rows, workspace, data.goal_maps())
-    country_codes = data.lookup("country_codes")
     if options.job == "adequacy":
-        return grants.track_adequacy_index(rows, workspace, country_codes)
-    return grants.append_enriched_grants(rows, workspace, data.goal_maps(), data.lookup("goal_names"), country_codes)
+        return grants.track_adequacy_index(rows, workspace, read_lookup(spark, options.lookups, "country_codes"))
+    goal_maps = {level: read_lookup(spark, options.lookups, f"{level}_goals") for level in CODE_LEVELS}
+    if options.job == "goal-funding":
+        return grants.track_goal_funding(rows, workspace, goal_maps)
+    goal_names = read_lookup(spark, options.lookups, "goal_names")
+    country_codes = read_lookup(spark, options.lookups, "country_codes")
+    return grants.append_enriched_grants(rows, workspace, goal_maps, goal_names, country_codes)

@@ -1,20 +1,36 @@
 """Forecasting each country's funding per sector."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.money import exact_sum
 from almoner.functions.numbers import ratio
 from almoner.models import TEST_YEAR
-from almoner.operators.cleaning import complete_rows
+from almoner.operators.cleaning import clean_grants, complete_rows
+from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.totals import funding_totals
 from almoner.schema import ISO3, SECTOR, YEAR
+from almoner.sources.lookups import read_lookup
+from almoner.sources.workspace import Workspace
 
 # A pair's own mean grant gets as much weight as its sector's once it rests on this many grants.
 CREDIBLE_GRANTS = 30
 
 
-def forecast_funding(grants: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
+def forecast_funding(
+    spark: SparkSession, folder: str, output: str | None = None, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """Forecast each country's funding per sector for the test year and the year after."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = map_country_iso3(clean_grants(raw), country_codes)
+    workspace = Workspace.for_job(spark, "forecast_funding", output)
+    forecasts = workspace.store("forecasts", funding_forecasts(grants, test_year))
+    workspace.report("forecast_errors", forecast_errors(forecasts))
+    return forecasts
+
+
+def funding_forecasts(grants: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
     """Forecast `test_year` and the year after for each country and sector, each from the years before it.
 
     Yearly sums are dominated by a few large grants, but the number of grants is steady. So a forecast is

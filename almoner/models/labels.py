@@ -1,7 +1,7 @@
 """Predicting what donors left out of their reports, and which promises they will not keep."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.goals import goal_text
@@ -18,11 +18,12 @@ from almoner.models.classifier import (
     value_tokens,
 )
 from almoner.models.naive_bayes import classify, train_naive_bayes
-from almoner.operators.cleaning import coerce_numeric, complete_rows
+from almoner.operators.cleaning import clean_grants, coerce_numeric, complete_rows
 from almoner.operators.ordering import size_band
-from almoner.operators.tagging import GoalMaps, explode_goals, infer_goals, parse_goals
+from almoner.operators.tagging import GoalMaps, assign_goals, explode_goals, infer_goals, parse_goals
 from almoner.schema import (
     AMOUNT,
+    CODE_LEVELS,
     COMMITMENT,
     DONOR,
     GOAL,
@@ -34,11 +35,21 @@ from almoner.schema import (
     SUBSECTOR,
     YEAR,
 )
+from almoner.sources.lookups import read_lookup
 from almoner.sources.scratch import materialize
 from almoner.sources.workspace import Workspace
 
 
-def predict_goals(
+def predict_goals(spark: SparkSession, folder: str, output: str | None = None, test_year: int = TEST_YEAR) -> DataFrame:
+    """Learn goals from the grants that declare them, and tag the others."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    grants = clean_grants(raw)
+    workspace = Workspace.for_job(spark, "predict_goals", output)
+    return goal_predictions(grants, goal_maps, workspace, test_year)
+
+
+def goal_predictions(
     grants: DataFrame, goal_maps: GoalMaps, workspace: Workspace, test_year: int = TEST_YEAR, features: int = 2**13
 ) -> DataFrame:
     """Predict at least one goal for the test grants and for those that declare none.
@@ -80,6 +91,16 @@ def predict_goals(
 
 
 def predict_sector(
+    spark: SparkSession, folder: str, output: str | None = None, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """Suggest a sector from the title and description, for grants that lack one."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = clean_grants(raw)
+    workspace = Workspace.for_job(spark, "predict_sector", output)
+    return sector_predictions(grants, workspace, test_year)
+
+
+def sector_predictions(
     grants: DataFrame, workspace: Workspace, test_year: int = TEST_YEAR, features: int = 2**14
 ) -> DataFrame:
     """Predict the sector of the test grants and of those that lack one, by naive Bayes on their words alone."""
@@ -95,6 +116,17 @@ def predict_sector(
 
 
 def predict_markers(
+    spark: SparkSession, folder: str, output: str | None = None, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """Estimate how likely unscreened grants are to aim at each of the seven themes."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    grants = assign_goals(clean_grants(raw), goal_maps)
+    workspace = Workspace.for_job(spark, "predict_markers", output)
+    return marker_predictions(grants, workspace, test_year)
+
+
+def marker_predictions(
     grants: DataFrame, workspace: Workspace, test_year: int = TEST_YEAR, features: int = 2**15
 ) -> DataFrame:
     """For each grant and marker that is in the test or was not screened, the chance that the theme is an aim.
@@ -116,6 +148,16 @@ def predict_markers(
 
 
 def under_delivery_risk(
+    spark: SparkSession, folder: str, output: str | None = None, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """Predict which grants will be paid less than was promised."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = clean_grants(raw)
+    workspace = Workspace.for_job(spark, "under_delivery_risk", output)
+    return delivery_risks(grants, workspace, test_year)
+
+
+def delivery_risks(
     grants: DataFrame, workspace: Workspace, test_year: int = TEST_YEAR, features: int = 2**15
 ) -> DataFrame:
     """For each test grant with both amounts, the chance that it is paid less than was promised."""

@@ -3,21 +3,31 @@
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import ratio
 from almoner.models import TEST_YEAR
 from almoner.models.clustering import cluster
-from almoner.operators.cleaning import paid_rows
+from almoner.operators.cleaning import clean_grants, paid_rows
+from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.ordering import number_rows
 from almoner.operators.profiles import category_list, profile_overlaps, share_profiles
 from almoner.schema import AMOUNT, DONOR, ISO3, SECTOR, YEAR
+from almoner.sources.lookups import read_lookup
 from almoner.sources.scratch import materialize
 from almoner.sources.workspace import Workspace
 
 
-def donor_segments(
+def donor_segments(spark: SparkSession, folder: str, output: str | None = None, segments: int = 8) -> DataFrame:
+    """Group donors by how they spread their money over sectors."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = clean_grants(raw)
+    workspace = Workspace.for_job(spark, "donor_segments", output)
+    return segment_donors(grants, workspace, segments)
+
+
+def segment_donors(
     grants: DataFrame, workspace: Workspace, segments: int = 8, starts: int = 3, dimensions: int = 512
 ) -> DataFrame:
     """Group donors by the share of their money that each sector gets, by the best of several runs of k-means.
@@ -61,7 +71,7 @@ def _assign_segments(cells: DataFrame, segments: int, starts: int, dimensions: i
 
 
 def recommend_countries(
-    grants: DataFrame, workspace: Workspace, count: int = 5, test_year: int = TEST_YEAR
+    spark: SparkSession, folder: str, output: str | None = None, count: int = 5, test_year: int = TEST_YEAR
 ) -> DataFrame:
     """Suggest countries that each donor did not fund before `test_year`, best first.
 
@@ -69,6 +79,11 @@ def recommend_countries(
     to another donor of that country, and on to one of theirs. The last two hops form one small matrix of
     countries, so donors are never paired up. The report sets the hits beside those of random picks.
     """
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = map_country_iso3(clean_grants(raw), country_codes)
+    workspace = Workspace.for_job(spark, "recommend_countries", output)
+
     is_history = (F.col(YEAR) < test_year).alias("is_history")
     links = materialize(paid_rows(grants, [DONOR, ISO3, YEAR]).groupBy(DONOR, ISO3, is_history).count())
     history = links.where(F.col("is_history"))

@@ -1,17 +1,19 @@
 """Finding what the grants without a goal are about, to guide additions to the code-to-goal maps."""
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import ratio, whole_part
 from almoner.functions.text import words
 from almoner.models.clustering import cluster
+from almoner.operators.cleaning import clean_grants
 from almoner.operators.ordering import top_per_group
-from almoner.operators.tagging import explode_goals
+from almoner.operators.tagging import assign_goals, explode_goals
 from almoner.operators.totals import add_up, funding_totals, leading
-from almoner.schema import AMOUNT, GOAL, GOAL_NUMBERS, GOALS
+from almoner.schema import AMOUNT, CODE_LEVELS, GOAL, GOAL_NUMBERS, GOALS
 from almoner.session import run_together
+from almoner.sources.lookups import read_lookup
 from almoner.sources.scratch import Scratch, materialize
 
 STEPS = 20
@@ -21,9 +23,15 @@ STEPS = 20
 MIN_DIVERGENCE = 0.05
 
 
-def untagged_grant_themes(
-    grants: DataFrame, themes: int = 12, words_shown: int = 8, features: int = 2**16
-) -> DataFrame:
+def untagged_grant_themes(spark: SparkSession, folder: str, count: int = 12) -> DataFrame:
+    """The recurring themes of the grants that get no goal, each with the goal that its words point to."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    grants = assign_goals(clean_grants(raw), goal_maps)
+    return find_themes(grants, count)
+
+
+def find_themes(grants: DataFrame, themes: int = 12, words_shown: int = 8, features: int = 2**16) -> DataFrame:
     """One row per theme in the descriptions of the grants that have no goal, by k-means on cosines.
 
     Only words that say something about goals among the tagged grants are used, which removes filler and

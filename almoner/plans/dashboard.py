@@ -11,7 +11,7 @@ from almoner.operators.cleaning import filter_grants
 from almoner.operators.tagging import gather_goals
 from almoner.plans.full_run import published_table
 from almoner.plans.stages import ADEQUACY, GOAL_LONG, GOAL_NAMES, MAIN, TIMELINE
-from almoner.reports import adequacy, donors, goals, overview
+from almoner.queries import adequacy, donors, goals, overview
 from almoner.schema import COUNTRY, DONOR, GOAL, GOAL_NAME, ISO3, MACRO_REGION, SECTOR, YEAR, InputError
 from almoner.session import run_together
 from almoner.sources.workspace import Workspace
@@ -27,27 +27,27 @@ class View(NamedTuple):
 
 
 def _funding_kpis(main: DataFrame) -> DataFrame:
-    return overview.funding_kpis(gather_goals(main))
+    return overview.headline_figures(gather_goals(main))
 
 
 def _annotated_years(main: DataFrame, events: DataFrame) -> DataFrame:
-    return overview.annotate_timeline(overview.yearly_funding(main), events)
+    return overview.with_yearly_events(overview.yearly_funding(main), events)
 
 
 VIEWS = {
     "funding_kpis": View(_funding_kpis, (MAIN,), ()),
     "funding_map": View(overview.funding_by_geography, (MAIN,), (ISO3,)),
-    "sector_trend": View(overview.sector_trend, (MAIN,), (YEAR, SECTOR)),
-    "top_donors": View(donors.top_donors, (MAIN,), ("position",), DONOR),
+    "sector_trend": View(overview.funding_by_year_and_sector, (MAIN,), (YEAR, SECTOR)),
+    "top_donors": View(donors.rank_donors, (MAIN,), ("position",), DONOR),
     "annotate_timeline": View(_annotated_years, (MAIN, TIMELINE), (YEAR,), "event_labels"),
-    "goal_funding": View(goals.goal_funding, (GOAL_LONG, GOAL_NAMES), (GOAL,), GOAL_NAME),
-    "goal_sector_matrix": View(goals.goal_sector_matrix, (GOAL_LONG,), (GOAL, SECTOR)),
-    "goal_region_matrix": View(goals.goal_region_matrix, (GOAL_LONG,), (GOAL, MACRO_REGION)),
-    "donor_profile": View(donors.donor_profile, (MAIN,), (DONOR,), "top_sector"),
-    "donor_sector_mix": View(donors.donor_sector_mix, (MAIN,), (DONOR, SECTOR)),
-    "donor_trend": View(donors.donor_trend, (MAIN,), (DONOR, YEAR)),
-    "donor_flows": View(donors.donor_flows, (MAIN,), (DONOR, COUNTRY)),
-    "adequacy_view": View(adequacy.adequacy_view, (ADEQUACY,), (YEAR, COUNTRY, SECTOR), "band"),
+    "goal_funding": View(goals.funding_by_goal, (GOAL_LONG, GOAL_NAMES), (GOAL,), GOAL_NAME),
+    "goal_sector_matrix": View(goals.funding_by_goal_and_sector, (GOAL_LONG,), (GOAL, SECTOR)),
+    "goal_region_matrix": View(goals.funding_by_goal_and_region, (GOAL_LONG,), (GOAL, MACRO_REGION)),
+    "donor_profile": View(donors.profile_donors, (MAIN,), (DONOR,), "top_sector"),
+    "donor_sector_mix": View(donors.funding_by_donor_and_sector, (MAIN,), (DONOR, SECTOR)),
+    "donor_trend": View(donors.funding_by_donor_and_year, (MAIN,), (DONOR, YEAR)),
+    "donor_flows": View(donors.funding_by_donor_and_recipient, (MAIN,), (DONOR, COUNTRY)),
+    "adequacy_view": View(adequacy.scored_cells, (ADEQUACY,), (YEAR, COUNTRY, SECTOR), "band"),
 }
 
 

@@ -10,7 +10,7 @@ from almoner.operators.tagging import all_goals
 from almoner.operators.totals import funding_totals
 from almoner.plans.full_run import published_table, rerun_stages
 from almoner.plans.stages import ADEQUACY, GOAL_LONG, INDEX_ORDER, TAGGED
-from almoner.reports.goal_maps import retagging_moves
+from almoner.queries.goal_maps import retagging_moves
 from almoner.schema import AMOUNT, GOAL
 from almoner.sources.lookups import Lookups
 from almoner.sources.workspace import Workspace

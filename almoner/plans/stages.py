@@ -16,12 +16,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.operators import figures
 from almoner.operators.adequacy import classified_cells, score_cells
 from almoner.operators.cleaning import clean_grants, drop_columns
 from almoner.operators.enrichment import enrich_grants
 from almoner.operators.tagging import GoalMaps, gather_goals, goal_long, tag_grants
-from almoner.reports import figures, quality
-from almoner.reports.adequacy import adequacy_summary
+from almoner.queries import quality
+from almoner.queries.adequacy import summarize_index
 from almoner.schema import (
     AMOUNT,
     COMMITMENT,
@@ -91,8 +92,8 @@ def prepare_main(workspace: Workspace, export: bool = True) -> StoredStage:
 
     grouped = _reports(
         workspace,
-        duration_histogram=partial(quality.duration_histogram, main),
-        label_cardinality=partial(quality.label_cardinality, tagged),
+        duration_histogram=partial(quality.count_durations, main),
+        label_cardinality=partial(quality.count_labels, tagged),
     )
     exports = [partial(workspace.export, MAIN, main)] if export else []
     return StoredStage(main, [*exports, report, *grouped])
@@ -134,8 +135,8 @@ def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
     index = workspace.store(ADEQUACY, score_cells(cells))
     reports = _reports(
         workspace,
-        index_eligibility=partial(quality.index_eligibility, cells),
-        adequacy_summary=partial(adequacy_summary, index),
+        index_eligibility=partial(quality.totals_by_outcome, cells),
+        adequacy_summary=partial(summarize_index, index),
     )
     return StoredStage(index, [partial(workspace.export, ADEQUACY, index, INDEX_ORDER), *reports])
 

@@ -1,7 +1,11 @@
-"""Ready-made entry points. Each takes a session and a folder of input tables, and returns a DataFrame.
+"""The jobs behind the dashboard and the checks on its data.
 
-Those that write take an `output` folder; without one they use a new folder under `spark.checkpoint.dir`.
-Dashboard views take the filters `years`, `regions`, `sectors` and `donors`.
+A job takes a session and a folder of input tables, and returns a DataFrame. Those that write take an
+`output` folder; without one they use a new folder under `spark.checkpoint.dir`. Dashboard views take the
+filters `years`, `regions`, `sectors` and `donors`. Where the stages or the published dashboard need the same
+figures, a job is followed by the step that they share, which takes prepared grants.
+
+Funding always means the amount paid, negatives included, added exactly. Repeated rows count each time.
 """
 
 import importlib
@@ -10,26 +14,34 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-TOPICS = (
-    "stages",
-    "files",
-    "preparation",
-    "quality",
-    "overview",
-    "goals",
-    "donors",
-    "adequacy",
-    "models",
-    "streams",
+JOB_MODULES = (
+    "queries.stages",
+    "queries.files",
+    "queries.preparation",
+    "queries.quality",
+    "queries.audits",
+    "queries.goal_maps",
+    "queries.overview",
+    "queries.goals",
+    "queries.donors",
+    "queries.network",
+    "queries.adequacy",
+    "queries.estimates",
+    "queries.streams",
+    "models.labels",
+    "models.portfolios",
+    "models.forecast",
+    "models.themes",
 )
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
-    """All entry points by name."""
-    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
-    return {
-        name: member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    }
+    """All jobs by name: the public functions whose first parameters are `spark` and `folder`."""
+    jobs = {}
+    for module in JOB_MODULES:
+        for name, member in vars(importlib.import_module(f"almoner.{module}")).items():
+            if name.startswith("_") or not inspect.isfunction(member) or member.__module__ != f"almoner.{module}":
+                continue
+            if list(inspect.signature(member).parameters)[:2] == ["spark", "folder"]:
+                jobs[name] = member
+    return jobs

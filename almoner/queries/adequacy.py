@@ -1,72 +1,289 @@
-"""The dashboard's fourth tab: which countries are under-served, and where the next dollar should go."""
+"""Reading the adequacy index, and turning it into shortfalls and spending advice.
 
-from pyspark.sql import DataFrame, SparkSession
+Windows here run over the cells of one year, of which there are at most coded countries times sectors.
+"""
 
-from almoner.dataset import Dataset
-from almoner.operators.adequacy import index_of_raw_grants
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from almoner.functions.money import ONE_DOLLAR, exact_plus
+from almoner.functions.numbers import ratio
+from almoner.operators.adequacy import (
+    OVER_SERVED_ABOVE,
+    UNDER_SERVED_UP_TO,
+    adequacy_index,
+    classified_cells,
+    eligible_rows,
+    index_of_raw_grants,
+    indexed_country,
+    location_quotient,
+    window_margins,
+)
+from almoner.operators.cleaning import clean_grants, complete_rows
+from almoner.operators.enrichment import map_country_iso3
+from almoner.operators.ordering import top_per_group
 from almoner.operators.revisions import apply_revisions
-from almoner.reports import adequacy, estimates
+from almoner.operators.tagging import assign_goals, explode_goals
+from almoner.operators.totals import add_up, funding_totals, leading
+from almoner.schema import CODE_LEVELS, COUNTRY, DONOR, GOAL, ISO3, SECTOR, YEAR
+from almoner.sources.lookups import read_lookup
+from almoner.sources.scratch import materialize
+
+
+def score_band(score: str = "fai_score") -> Column:
+    """'under_served', 'between' or 'over_served'; null for a null score."""
+    value = F.col(score)
+    return (
+        F.when(value <= UNDER_SERVED_UP_TO, "under_served")
+        .when(value > OVER_SERVED_ABOVE, "over_served")
+        .when(value.isNotNull(), "between")
+    )
 
 
 def adequacy_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The index in one row: cells per band, the median score and the highest burden."""
-    return adequacy.adequacy_summary(Dataset(spark, folder).index())
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    index = adequacy_index(map_country_iso3(clean_grants(raw), country_codes))
+    return summarize_index(index)
+
+
+def summarize_index(index: DataFrame) -> DataFrame:
+    """The index in one row: cells per band, the median score, and the cell with the highest burden."""
+    burden = F.col("burden_score")
+    heaviest = F.min(F.when(burden.isNotNull(), F.struct(-burden, YEAR, COUNTRY, SECTOR)))
+    return index.agg(
+        F.count("*").alias("cell_count"),
+        F.count_if(F.col("fai_score").isNull()).alias("null_cells"),
+        F.count_if(score_band() == "under_served").alias("under_served"),
+        F.count_if(score_band() == "over_served").alias("over_served"),
+        F.median("fai_score").alias("median_fai"),
+        F.max(burden).alias("max_burden"),
+        heaviest[YEAR].alias("max_year"),
+        heaviest[COUNTRY].alias("max_country"),
+        heaviest[SECTOR].alias("max_sector"),
+    )
 
 
 def adequacy_view(
     spark: SparkSession, folder: str, year: int | None = 2023, sector: str | None = "Clinics and Care"
 ) -> DataFrame:
     """The scored cells of one year and sector, for the map and the dot plot. Pass None for all."""
-    return adequacy.adequacy_view(Dataset(spark, folder).index(), year, sector)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    index = adequacy_index(map_country_iso3(clean_grants(raw), country_codes))
+    return scored_cells(index, year, sector)
+
+
+def scored_cells(index: DataFrame, year: int | None = None, sector: str | None = None) -> DataFrame:
+    """The scored cells with their band. Choosing a year or sector never alters the totals behind a score."""
+    cells = complete_rows(index, ["fai_score"])
+    for name, wanted in ((YEAR, year), (SECTOR, sector)):
+        if wanted is not None:
+            cells = cells.where(F.col(name) == wanted)
+    measures = ("fai_score", "burden_score", "cs_funding", "grant_count")
+    return cells.select(YEAR, COUNTRY, ISO3, SECTOR, *measures, score_band().alias("band"))
 
 
 def adequacy_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The country, sector and world totals behind the index."""
-    return adequacy.adequacy_totals(Dataset(spark, folder).cleaned())
+    """The 'country', 'sector' and 'year' totals of the eligible grants, countries without a code included."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = clean_grants(raw)
+
+    cells = funding_totals(eligible_rows(grants), YEAR, COUNTRY, SECTOR)
+    level = F.when(F.grouping(COUNTRY) == 0, "country").when(F.grouping(SECTOR) == 0, "sector").otherwise("year")
+    margins = cells.groupingSets([(YEAR, COUNTRY), (YEAR, SECTOR), (YEAR,)], YEAR, COUNTRY, SECTOR)
+    return add_up(margins, level=level).select("level", YEAR, COUNTRY, SECTOR, "funding", "grant_count")
 
 
 def highest_burden(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
-    """The most under-served country and sector cells of each year."""
-    return adequacy.highest_burden(Dataset(spark, folder).index(), count)
+    """The most under-served cells of each year; ties go by country, then sector."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    index = adequacy_index(map_country_iso3(clean_grants(raw), country_codes))
+
+    order = [F.desc("burden_score"), COUNTRY, SECTOR]
+    ranked = top_per_group(complete_rows(index, ["burden_score"]), [YEAR], order, count)
+    measures = ("burden_score", "fai_score", "cs_funding", "grant_count")
+    return ranked.select(YEAR, "position", COUNTRY, ISO3, SECTOR, *measures)
 
 
 def goal_adequacy_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index by development goal instead of sector."""
-    return adequacy.goal_adequacy_index(Dataset(spark, folder).cleaned(codes=True, goals=True))
+    """The unrounded index with goals in place of sectors; a grant counts in full under each of its goals."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    grants = map_country_iso3(clean_grants(raw), country_codes)
+    grants = assign_goals(grants, goal_maps)
+
+    cells = window_margins(classified_cells(explode_goals(grants), GOAL), COUNTRY, GOAL)
+    return complete_rows(cells, [ISO3]).select(
+        YEAR,
+        COUNTRY,
+        ISO3,
+        GOAL,
+        F.col("funding").alias("cell_funding"),
+        F.col("entity_total").alias("country_funding"),
+        F.col("category_total").alias("goal_funding"),
+        F.col("period_total").alias("year_funding"),
+        location_quotient().alias("adequacy"),
+        "grant_count",
+    )
+
+
+def expected_funding(grants: DataFrame) -> DataFrame:
+    """What each coded country would get in each sector at a score of 1, also where it got nothing.
+
+    Covers the years, countries and sectors whose totals are positive.
+    """
+    cells = materialize(window_margins(classified_cells(grants), COUNTRY, SECTOR))
+    coded = cells.where(F.col(ISO3).isNotNull() & (F.least("entity_total", "period_total") > 0))
+    countries = coded.select(YEAR, COUNTRY, ISO3, "entity_total", "period_total").distinct()
+    sectors = cells.where(F.col("category_total") > 0).select(YEAR, SECTOR, "category_total").distinct()
+    key, received = [YEAR, COUNTRY, SECTOR], F.col("funding")
+    grid = countries.join(sectors, YEAR).join(cells.select(*key, "funding"), key, "left")
+    return grid.select(
+        YEAR,
+        COUNTRY,
+        ISO3,
+        SECTOR,
+        ratio(F.col("entity_total") * F.col("category_total"), "period_total").alias("expected_funding"),
+        F.coalesce(received, F.lit(0.0)).alias("cs_funding"),
+        received.isNull().alias("unfunded"),
+        F.col("period_total").alias("g_funding"),
+    )
 
 
 def funding_shortfalls(spark: SparkSession, folder: str) -> DataFrame:
-    """Under-funding in dollars, also for sectors in which a country got nothing."""
-    return adequacy.funding_shortfalls(Dataset(spark, folder).cleaned(codes=True))
+    """The cells that get less than expected, and by how much. `unfunded` ones have no row in the index."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = map_country_iso3(clean_grants(raw), country_codes)
+
+    cells = expected_funding(grants).withColumn("shortfall", F.col("expected_funding") - F.col("cs_funding"))
+    measures = ("expected_funding", "cs_funding", "shortfall", "unfunded")
+    return cells.where(F.col("shortfall") > ONE_DOLLAR).select(YEAR, COUNTRY, ISO3, SECTOR, *measures)
 
 
 def next_dollar_allocation(spark: SparkSession, folder: str, budget_share: float = 0.1) -> DataFrame:
     """How to spread extra money so that the worst-served cells are lifted first."""
-    return adequacy.next_dollar_allocation(Dataset(spark, folder).cleaned(codes=True), budget_share)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = map_country_iso3(clean_grants(raw), country_codes)
+    return allocate_budget(grants, budget_share)
+
+
+def allocate_budget(grants: DataFrame, budget_share: float) -> DataFrame:
+    """Spread a budget, given as a share of each year's funding, so that the worst-served cells rise together.
+
+    Spent on the k worst cells alone, the budget lifts them to (budget + their funding) / their expected
+    funding. The floor that it really reaches is the least of these levels over all k.
+    """
+    funding, expected = F.col("cs_funding"), F.col("expected_funding")
+    year = Window.partitionBy(YEAR)
+    worst_first = year.orderBy(ratio(funding, expected), COUNTRY, SECTOR)
+    budget = budget_share * F.col("g_funding")
+    level = ratio(budget + F.sum(funding).over(worst_first), F.sum(expected).over(worst_first))
+    return (
+        expected_funding(grants)
+        .withColumn("level", level)
+        .withColumn("floor_level", F.min("level").over(year))
+        .withColumn("top_up", F.col("floor_level") * expected - funding)
+        .where(F.col("top_up") > ONE_DOLLAR)
+        .select(YEAR, COUNTRY, SECTOR, "cs_funding", "expected_funding", "floor_level", "top_up")
+    )
 
 
 def underserved_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """For how many years in a row a country stays under-served in a sector, and whether it recovers."""
-    return adequacy.underserved_spells(Dataset(spark, folder).index())
+    """Each unbroken run of years in which a country is under-served in a sector, and the score that follows."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    index = adequacy_index(map_country_iso3(clean_grants(raw), country_codes))
+
+    by_year = Window.partitionBy(COUNTRY, SECTOR).orderBy(YEAR)
+    year = F.col(YEAR).cast("bigint")
+    next_score = F.when(F.lead(YEAR).over(by_year) == year + 1, F.lead("fai_score").over(by_year))
+    return (
+        index.withColumn("next_fai", next_score)
+        .where(F.col("fai_score") <= UNDER_SERVED_UP_TO)
+        .withColumn("spell", year - F.row_number().over(by_year))
+        .groupBy(COUNTRY, SECTOR, "spell")
+        .agg(
+            F.min(YEAR).alias("first_year"),
+            F.max(YEAR).alias("last_year"),
+            F.count("*").cast("int").alias("year_count"),
+            F.min("fai_score").alias("lowest_fai"),
+            F.max_by("next_fai", YEAR).alias("next_fai"),
+        )
+        .drop("spell")
+    )
 
 
 def balanced_adequacy(spark: SparkSession, folder: str, sweeps: int = 20) -> DataFrame:
-    """The index rescored over only the sectors that each country is active in."""
-    return adequacy.balanced_adequacy(Dataset(spark, folder).index(), sweeps)
+    """Rescore the funded cells against a fair spread over only the sectors that each country is active in.
 
+    The spread comes from iterative proportional fitting: cells start equal, and each sweep scales them
+    to the country totals and then to the sector totals. All sweeps share one partitioning by year.
+    """
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    index = adequacy_index(map_country_iso3(clean_grants(raw), country_codes))
 
-def adequacy_uncertainty(spark: SparkSession, folder: str, coverage: float = 0.9, resamples: int = 200) -> DataFrame:
-    """An interval around each score, to show which findings rest on only a few grants."""
-    return estimates.adequacy_uncertainty(Dataset(spark, folder).cleaned(codes=True), coverage, resamples)
+    margins = {"country_target": Window.partitionBy(YEAR, COUNTRY), "sector_target": Window.partitionBy(YEAR, SECTOR)}
+    cells = (
+        index.where(F.col("cs_funding") > 0)
+        .select(YEAR, COUNTRY, SECTOR, "cs_funding", F.lit(1.0).alias("expected_funding"))
+        .repartition(YEAR)
+        .withColumns({target: F.sum("cs_funding").over(margin) for target, margin in margins.items()})
+    )
+    expected = F.col("expected_funding")
+    scalings = [expected * F.try_divide(target, F.sum(expected).over(margin)) for target, margin in margins.items()]
+    for scaled in scalings * sweeps:
+        cells = cells.withColumn("expected_funding", scaled)
+    return cells.drop(*margins).withColumn("balanced_score", ratio("cs_funding", expected))
+
+
+def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Preview the cells whose band the revisions would change, also by gaining or losing a score."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    revisions = spark.read.parquet(f"{folder}/grant_revisions.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    before = index_of_raw_grants(raw, country_codes)
+    after = index_of_raw_grants(apply_revisions(raw, revisions), country_codes)
+
+    cell = [YEAR, COUNTRY, SECTOR]
+    old, new = (
+        index.select(*cell, F.col("fai_score").alias(f"fai_{when}"), score_band().alias(f"band_{when}"))
+        for index, when in ((before, "before"), (after, "after"))
+    )
+    return old.join(new, cell, "full").where(~F.equal_null("band_before", "band_after"))
 
 
 def donor_exit_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Which cells would become under-served if their largest donor left."""
-    return adequacy.donor_exit_impact(Dataset(spark, folder).cleaned(codes=True))
+    """Each cell's unrounded score, and what it would be had the cell's largest donor given nothing to it.
 
+    `at_risk` marks the cells that only this donor keeps from being under-served. Cells without a score,
+    or without a named donor whose funding is positive, have no row.
+    """
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = map_country_iso3(clean_grants(raw), country_codes)
 
-def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Before the revisions are applied: the cells whose band they would change."""
-    data = Dataset(spark, folder)
-    revised = apply_revisions(data.raw(), data.table("grant_revisions"))
-    return adequacy.band_changes(data.index(), index_of_raw_grants(revised, data.lookup("country_codes")))
+    cell = [YEAR, COUNTRY, ISO3, SECTOR]
+    gifts = funding_totals(eligible_rows(grants), YEAR, indexed_country(), ISO3, SECTOR, DONOR)
+    cells = add_up(
+        gifts.groupBy(*cell),
+        top_donor=leading(DONOR, "funding"),
+        donor_funding=F.max(F.when(F.col(DONOR).isNotNull(), F.col("funding"))),
+    )
+    totals = ("funding", "entity_total", "category_total", "period_total")
+    score, without = F.col("adequacy"), F.col("adequacy_without")
+    report = (
+        window_margins(cells, COUNTRY, SECTOR)
+        .withColumns({"cs_funding": F.col("funding"), "adequacy": location_quotient()})
+        .where(F.col(ISO3).isNotNull() & score.isNotNull() & (F.col("donor_funding") > 0))
+        .withColumns({total: exact_plus(total, -F.col("donor_funding")) for total in totals})
+        .withColumn("adequacy_without", location_quotient())
+        .withColumn("at_risk", (score > UNDER_SERVED_UP_TO) & ~(without > UNDER_SERVED_UP_TO).eqNullSafe(True))
+    )
+    return report.select(*cell, "top_donor", "donor_funding", "cs_funding", score, without, "at_risk")

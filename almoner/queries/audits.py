@@ -2,30 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.money import exact_sum
 from almoner.functions.numbers import finite, ratio
 from almoner.functions.rows import fingerprint
 from almoner.functions.text import comparison_form
-from almoner.operators.cleaning import complete_rows, paid_rows
+from almoner.operators.cleaning import clean_grants, complete_rows, paid_rows
+from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.graph import connected_components
 from almoner.operators.joins import unique_entries
 from almoner.operators.ordering import exact_quantiles, top_per_group
 from almoner.operators.sampling import stratified_sample
 from almoner.operators.spelling import close_matches, one_edit_links
 from almoner.operators.totals import funding_totals, leading
-from almoner.reports.quality import unmatched_labels
+from almoner.queries.quality import unmatched_labels
 from almoner.schema import AMOUNT, COUNTRY, DONOR, ISO3, LABELS, MACRO_REGION, SECTOR, TARGETS, YEAR, present_columns
+from almoner.sources.lookups import read_lookup
 from almoner.sources.scratch import materialize
 
 
-def repeated_grant_audit(raw: DataFrame) -> DataFrame:
+def repeated_grant_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The ids with several raw rows: how many differ, their funding, and the part that exact copies add.
 
     Rows are compared by fingerprint, so their texts are never shuffled.
     """
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+
     variants = (
         complete_rows(raw, ["row_id"])
         .select("row_id", fingerprint(raw.schema).alias("variant"), finite(AMOUNT).alias(AMOUNT))
@@ -41,8 +45,11 @@ def repeated_grant_audit(raw: DataFrame) -> DataFrame:
     return report.where(F.col("row_count") > 1)
 
 
-def amount_outliers(grants: DataFrame, spread: float = 1.5) -> DataFrame:
+def amount_outliers(spark: SparkSession, folder: str, spread: float = 1.5) -> DataFrame:
     """Positive amounts that are 'high' or 'low' for their sector, by quartile fences on a logarithmic scale."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = clean_grants(raw)
+
     paid = paid_rows(grants, [SECTOR]).select("row_id", DONOR, SECTOR, AMOUNT)
     quartiles = materialize(exact_quantiles(paid, [SECTOR], AMOUNT, {"q1": 0.25, "q3": 0.75}))
     factor = F.pow(F.col("q3") / F.col("q1"), spread)
@@ -52,13 +59,26 @@ def amount_outliers(grants: DataFrame, spread: float = 1.5) -> DataFrame:
     return compared.where(F.col("side").isNotNull())
 
 
-def audit_sample(grants: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
+def audit_sample(spark: SparkSession, folder: str, size: int = 25, seed: int = 0) -> DataFrame:
+    """A repeatable random sample from every year and macro-region."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    return draw_audit_sample(clean_grants(raw), size, seed)
+
+
+def draw_audit_sample(grants: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable random sample of grants from every year and macro-region, for checking by hand."""
     strata = [YEAR, MACRO_REGION]
     return stratified_sample(grants.select(*strata, "row_id", DONOR, TARGETS, AMOUNT), strata, size, seed)
 
 
-def suggest_country_aliases(grants: DataFrame, country_codes: DataFrame, max_distance: int = 2) -> DataFrame:
+def suggest_country_aliases(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
+    """The closest listed label for each misspelt or garbled recipient."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    return closest_listed_labels(clean_grants(raw), country_codes, max_distance)
+
+
+def closest_listed_labels(grants: DataFrame, country_codes: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each unlisted recipient, the closest listed label within a few edits, ignoring case, or nulls."""
     unmatched = materialize(unmatched_labels(grants, country_codes))
     names = unmatched.select(COUNTRY, F.lower(COUNTRY).alias("written"))
@@ -70,13 +90,16 @@ def suggest_country_aliases(grants: DataFrame, country_codes: DataFrame, max_dis
 
 
 def with_suggested_aliases(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """The country lookup, plus an entry for each unlisted recipient that `suggest_country_aliases` can place."""
-    suggested = complete_rows(suggest_country_aliases(grants, country_codes), ["suggestion"])
+    """The country lookup, plus an entry for each unlisted recipient that `closest_listed_labels` can place."""
+    suggested = complete_rows(closest_listed_labels(grants, country_codes), ["suggestion"])
     return country_codes.select(COUNTRY, ISO3).union(suggested.select(COUNTRY, ISO3))
 
 
-def donor_name_clusters(grants: DataFrame) -> DataFrame:
+def donor_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group donor names that differ by case, spacing or chains of single typos, under the most used one."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = clean_grants(raw)
+
     counts = complete_rows(grants, [DONOR]).groupBy(DONOR).agg(F.count("*").alias("grant_count"))
     names = materialize(counts.withColumn("form", comparison_form(DONOR)).withColumn("node", F.md5("form")))
     components = connected_components(one_edit_links(names.select("form", "node").distinct(), "form", "node"))
@@ -89,8 +112,11 @@ def donor_name_clusters(grants: DataFrame) -> DataFrame:
     return clustered.join(clusters, F.equal_null("component", "cluster")).drop("form", "node", "component", "cluster")
 
 
-def label_variants(grants: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
+def label_variants(spark: SparkSession, folder: str, columns: Sequence[str] = LABELS) -> DataFrame:
     """Cleaned labels that differ from a more used one only in case or spacing, and so split its totals."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = clean_grants(raw)
+
     spellings = (
         grants.unpivot([], present_columns(grants, columns), "column_name", "label")
         .where(F.col("label").isNotNull())
@@ -103,15 +129,19 @@ def label_variants(grants: DataFrame, columns: Sequence[str] = LABELS) -> DataFr
     return variants.select("column_name", "label", "usual_label", "grant_count")
 
 
-def region_conflicts(grants: DataFrame) -> DataFrame:
+def region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The grants and funding that are filed under another macro-region than most of their country's grants."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = map_country_iso3(clean_grants(raw), country_codes)
+
     totals = funding_totals(complete_rows(grants, [ISO3, MACRO_REGION]), ISO3, MACRO_REGION)
     usual = F.first(MACRO_REGION).over(Window.partitionBy(ISO3).orderBy(F.desc("grant_count"), MACRO_REGION))
     placed = totals.select(ISO3, MACRO_REGION, usual.alias("usual_region"), "grant_count", "funding")
     return placed.where(F.col(MACRO_REGION) != F.col("usual_region"))
 
 
-def reporting_lag(grants: DataFrame, mature_months: int = 48) -> DataFrame:
+def reporting_lag(spark: SparkSession, folder: str, mature_months: int = 48) -> DataFrame:
     """How each year's grants came in, by months since that year began, and how many are still to come.
 
     A year is mature once it began `mature_months` before the latest report of all. `usual_share` is the part
@@ -119,6 +149,9 @@ def reporting_lag(grants: DataFrame, mature_months: int = 48) -> DataFrame:
     they were at its present age, which gives its `completeness`, its `missing_grants`, and the `share_known`
     by each month. Those are null if no mature year had a grant at that age.
     """
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = clean_grants(raw)
+
     reported, count = F.col("reported_at"), F.col("grant_count")
     began = F.col(YEAR).cast("bigint") * 12
     months = (F.year(reported) * 12 + F.month(reported) - 1 - began).alias("months_in")

@@ -1,90 +1,287 @@
-"""The dashboard's third tab: donors, their peers and their network."""
+"""Who gives what, where and how reliably.
+
+Donors grow with the data and one of them may hold a large part of all grants, so every report reduces
+the grants to totals before it looks within a donor. Spellings of a name are not merged.
+"""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from almoner.dataset import Dataset
-from almoner.operators.cleaning import filter_grants
-from almoner.reports import audits, donors, network
+from almoner.functions.goals import declared_goals
+from almoner.functions.money import exact_plus, exact_sum
+from almoner.functions.numbers import parse_number, ratio
+from almoner.operators.adequacy import joined_margins, location_quotient
+from almoner.operators.cleaning import clean_grants, complete_rows, filter_grants, paid_rows
+from almoner.operators.enrichment import map_country_iso3
+from almoner.operators.neighbours import nearest_neighbours
+from almoner.operators.ordering import median_of_counts, running_total
+from almoner.operators.totals import add_up, funding_totals, leading, share_within
+from almoner.schema import AMOUNT, CHANNEL, COMMITMENT, COUNTRY, DONOR, ISO3, MARKERS, SECTOR, SUBSECTOR, YEAR
+from almoner.sources.lookups import read_lookup
+from almoner.sources.scratch import materialize
 
 
 def top_donors(spark: SparkSession, folder: str, count: int = 10, **filters: Collection) -> DataFrame:
     """The donors that paid most, with their share of all funding."""
-    return donors.top_donors(Dataset(spark, folder).cleaned(**filters), count)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+    return rank_donors(grants, count)
+
+
+def rank_donors(grants: DataFrame, count: int = 10) -> DataFrame:
+    """The donors that paid most, ties by name, with their share of all funding, that of unnamed donors included."""
+    # The grand total sorts first and travels with the leaders, so one scan gives both.
+    is_total = F.col("is_total")
+    totals = add_up(funding_totals(grants, DONOR).rollup(DONOR), is_total=F.grouping(DONOR) == 1)
+    leaders = totals.where(is_total | F.col(DONOR).isNotNull()).orderBy(~is_total, F.desc("funding"), DONOR)
+    in_order = F.sort_array(F.collect_list(F.struct(~is_total, -F.col("funding"), DONOR, "funding", "grant_count")))
+    gathered = leaders.limit(count + 1).agg(in_order.alias("rows"))
+    numbered = gathered.select("rows", F.posexplode("rows").alias("position", "donor")).where(F.col("position") > 0)
+    return numbered.select(
+        "position",
+        f"donor.{DONOR}",
+        "donor.funding",
+        "donor.grant_count",
+        ratio(F.col("donor.funding"), F.col("rows")[0]["funding"]).alias("funding_share"),
+    )
 
 
 def donor_profile(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """Each donor's funding, reach, active years, home country and main sector."""
-    return donors.donor_profile(Dataset(spark, folder).cleaned(codes=True, **filters))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = filter_grants(clean_grants(raw), **filters)
+    grants = map_country_iso3(grants, country_codes)
+    return profile_donors(grants)
+
+
+def profile_donors(grants: DataFrame) -> DataFrame:
+    """Per donor: funding, reach, active years, median grant, usual home country and best-funded sector.
+
+    The grants are read once, into counts per donor and value of each of four columns.
+    """
+    facets = (SECTOR, ISO3, "donor_country", AMOUNT)
+    named = complete_rows(grants, [DONOR]).select(DONOR, YEAR, *facets, F.col(AMOUNT).alias("paid"))
+    counts = materialize(
+        named.groupingSets([(DONOR, facet) for facet in facets], DONOR, *facets).agg(
+            exact_sum("paid").alias("funding"),
+            F.count("*").alias("grant_count"),
+            F.min(YEAR).alias("first_year"),
+            F.max(YEAR).alias("last_year"),
+            (F.grouping(SECTOR) == 0).alias("by_sector"),
+        )
+    )
+    # Each facet covers all of a donor's grants, and is null in the rows of the other three.
+    giving = counts.groupBy(DONOR).agg(
+        exact_sum(F.when(F.col("by_sector"), F.col("funding"))).alias("funding"),
+        F.sum(F.when(F.col("by_sector"), F.col("grant_count"))).alias("grant_count"),
+        F.count(ISO3).alias("country_count"),
+        F.count(SECTOR).alias("sector_count"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        leading("donor_country", "grant_count").alias("donor_country"),
+        leading(SECTOR, "funding").alias("top_sector"),
+    )
+    median = median_of_counts(counts, [DONOR], AMOUNT, "grant_count").withColumnRenamed(AMOUNT, "median_grant")
+    profile = giving.join(median, DONOR, "left")
+    return profile.select(
+        DONOR,
+        "funding",
+        "grant_count",
+        "country_count",
+        "sector_count",
+        "first_year",
+        "last_year",
+        "median_grant",
+        "donor_country",
+        "top_sector",
+    )
 
 
 def donor_search(spark: SparkSession, folder: str, text: str = "FUNDACIÓN", **filters: Collection) -> DataFrame:
-    """The donors whose name holds the text, with their totals and their rank among all donors."""
-    return donors.donor_search(Dataset(spark, folder).cleaned(**filters), text)
+    """The donors whose name holds the text in any case, with their rank among all donors; ties share a rank."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+
+    totals = materialize(funding_totals(complete_rows(grants, [DONOR]), DONOR))
+    levels = running_total(totals.groupBy("funding").count(), [F.desc("funding")], "count")
+    ranks = levels.select("funding", (F.col("weight_before") + 1).alias("overall_rank"))
+    found = totals.where(F.lower(DONOR).contains(text.lower()))
+    return found.join(ranks, "funding").select(DONOR, "funding", "grant_count", "overall_rank")
 
 
 def donor_sector_mix(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """Each donor's funding by sector."""
-    return donors.donor_sector_mix(Dataset(spark, folder).cleaned(**filters))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+    return funding_by_donor_and_sector(grants)
+
+
+def funding_by_donor_and_sector(grants: DataFrame) -> DataFrame:
+    """Each donor's funding by sector, with the sector's share of its giving."""
+    totals = funding_totals(complete_rows(grants, [DONOR]), DONOR, SECTOR)
+    return totals.withColumn("donor_share", share_within(DONOR))
 
 
 def donor_trend(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """Each donor's funding by year, with its change and a running total."""
-    return donors.donor_trend(Dataset(spark, folder).cleaned(**filters))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+    return funding_by_donor_and_year(grants)
+
+
+def funding_by_donor_and_year(grants: DataFrame) -> DataFrame:
+    """Each donor's yearly funding, its change on the calendar year before, and a running total."""
+    by_year = Window.partitionBy(DONOR).orderBy(YEAR)
+    follows_on = F.lag(YEAR).over(by_year) + 1 == F.col(YEAR)
+    trend = {
+        "funding_change": F.when(follows_on, exact_plus("funding", -F.lag("funding").over(by_year))),
+        "cumulative_funding": exact_sum("funding", over=by_year),
+    }
+    return funding_totals(complete_rows(grants, [DONOR, YEAR]), DONOR, YEAR).withColumns(trend)
 
 
 def donor_retention(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """The donors that each country gains, keeps, wins back and is about to lose, per year."""
+    """Per country code and year, its donors that are new, that stayed on, and that came back after a break.
+
+    `leaving_donors` have no grant there in the next year. Where the grants cannot tell, a figure is null:
+    who is new in the first year of all, and who leaves after a year that no year with grants follows.
+    So the filter on `years` is applied to the result, not to the grants.
+    """
     years = filters.pop("years", None)
-    return filter_grants(donors.donor_retention(Dataset(spark, folder).cleaned(codes=True, **filters)), years)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = filter_grants(clean_grants(raw), **filters)
+    grants = map_country_iso3(grants, country_codes)
+
+    keys = (ISO3, DONOR, YEAR)
+    by_year = Window.partitionBy(ISO3, DONOR).orderBy(YEAR)
+    year, since, until = F.col(YEAR).cast("bigint"), F.col("since"), F.col("until")
+    ties = funding_totals(complete_rows(grants, keys), *keys).withColumns(
+        {"since": year - F.lag(YEAR).over(by_year), "until": F.lead(YEAR).over(by_year) - year}
+    )
+    leaves = ~until.eqNullSafe(1)
+    report = ties.groupBy(ISO3, YEAR).agg(
+        F.count_if(since.isNull()).alias("new_donors"),
+        F.count_if(since == 1).alias("staying_donors"),
+        F.count_if(since > 1).alias("returning_donors"),
+        F.count_if(leaves).alias("leaving_donors"),
+        exact_sum("funding").alias("funding"),
+        exact_sum(F.when(leaves, F.col("funding"))).alias("leaving_funding"),
+    )
+    # These windows span the report, which has a row per listed code and year at most.
+    in_order = Window.orderBy(year)
+    has_past, has_future = F.rank().over(in_order) > 1, F.count("*").over(in_order.rangeBetween(1, 1)) > 0
+    knowable = {"new_donors": has_past, "leaving_donors": has_future, "leaving_funding": has_future}
+    report = report.withColumns({name: F.when(known, F.col(name)) for name, known in knowable.items()})
+    return filter_grants(report, years)
 
 
 def donor_flows(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """Funding from each donor to each recipient, for the flow diagram."""
-    return donors.donor_flows(Dataset(spark, folder).cleaned(**filters))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+    return funding_by_donor_and_recipient(grants)
+
+
+def funding_by_donor_and_recipient(grants: DataFrame) -> DataFrame:
+    """Funding and grants from each donor to each recipient label."""
+    return funding_totals(complete_rows(grants, [DONOR, COUNTRY]), DONOR, COUNTRY)
 
 
 def donor_delivery(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """What each donor promised against what it paid."""
-    return donors.donor_delivery(Dataset(spark, folder).cleaned(**filters))
+    """What each donor promised and paid where both are known. Overpayments do not offset `outstanding`."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+
+    short = F.col(COMMITMENT) > F.col(AMOUNT)
+    totals = (
+        complete_rows(grants, [DONOR, COMMITMENT, AMOUNT])
+        .groupBy(DONOR)
+        .agg(
+            F.count("*").alias("grant_count"),
+            F.count_if(short).alias("under_delivered"),
+            exact_sum(COMMITMENT).alias("committed"),
+            exact_sum(AMOUNT).alias("disbursed"),
+            exact_sum(F.when(short, F.col(COMMITMENT)), F.when(short, -F.col(AMOUNT))).alias("outstanding"),
+        )
+    )
+    delivery_rate = F.when(F.col("committed") > 0, ratio("disbursed", "committed"))
+    return totals.withColumn("delivery_rate", delivery_rate)
 
 
 def donor_concentration(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """How far each country's yearly funding rests on a few donors."""
-    return donors.donor_concentration(Dataset(spark, folder).cleaned(codes=True, **filters))
+    """How far each country's yearly funding rests on a few donors, among those whose funding is positive.
+
+    `concentration` is the sum of the squared donor shares, and `donors_for_half` the fewest donors
+    that together give half.
+    """
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = filter_grants(clean_grants(raw), **filters)
+    grants = map_country_iso3(grants, country_codes)
+
+    place = (YEAR, ISO3)
+    givers = funding_totals(complete_rows(grants, [*place, DONOR]), *place, DONOR).where(F.col("funding") > 0)
+    ranked = running_total(givers.drop("grant_count"), [F.desc("funding"), DONOR], "funding", place)
+    share, ahead = ratio("funding", "weight_total"), F.col("weight_before")
+    return ranked.groupBy(*place).agg(
+        F.count("*").alias("donor_count"),
+        exact_sum("funding").alias("funding"),
+        F.sum(share * share).alias("concentration"),
+        F.max(F.when(ahead == 0, F.col(DONOR))).alias("top_donor"),
+        F.max(share).alias("top_share"),
+        F.count_if(ahead + ahead < F.col("weight_total")).alias("donors_for_half"),
+    )
 
 
 def donor_specialization(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """The subsectors in which each donor gives more than its overall weight predicts."""
-    return donors.donor_specialization(Dataset(spark, folder).cleaned(**filters))
+    """A donor's share of a subsector over its share of all funding, per year; above 1 marks a speciality."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+
+    keys = (YEAR, DONOR, SUBSECTOR)
+    cells = funding_totals(complete_rows(grants, [*keys, AMOUNT]), *keys)
+    return joined_margins(cells, DONOR, SUBSECTOR).select(
+        *keys,
+        F.col("funding").alias("cell_funding"),
+        F.col("entity_total").alias("donor_funding"),
+        F.col("category_total").alias("subsector_funding"),
+        F.col("period_total").alias("year_funding"),
+        location_quotient().alias("specialization"),
+    )
 
 
 def donor_reporting_quality(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """How completely each donor reported its grants, per year."""
-    return donors.donor_reporting_quality(Dataset(spark, folder).cleaned(**filters))
+    """Per donor and year, how many grants came with goals, a commitment, a duration, a channel and markers."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+
+    screened = F.exists(F.array(*MARKERS).cast("array<string>"), lambda marker: parse_number(marker).isNotNull())
+    return (
+        complete_rows(grants, [DONOR])
+        .groupBy(DONOR, YEAR)
+        .agg(
+            F.count("*").alias("grant_count"),
+            F.count_if(F.size(declared_goals()) > 0).alias("with_goals"),
+            F.count(COMMITMENT).alias("with_commitment"),
+            F.count("duration_years").alias("with_duration"),
+            F.count(CHANNEL).alias("with_channel"),
+            F.count_if(screened).alias("screened"),
+            F.max("reported_at").alias("last_reported"),
+        )
+    )
 
 
 def similar_donors(spark: SparkSession, folder: str, count: int = 5, **filters: Collection) -> DataFrame:
-    """Each donor's closest peers by country and sector."""
-    return donors.similar_donors(Dataset(spark, folder).cleaned(codes=True, **filters), count)
-
-
-def donor_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The misspelt and differently cased names of each donor, grouped under its most used one."""
-    return audits.donor_name_clusters(Dataset(spark, folder).cleaned())
-
-
-def funding_network_rank(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """Donors and delivery organizations, scored by how much of the funding network leads to them."""
-    return network.funding_network_rank(Dataset(spark, folder).cleaned(**filters))
-
-
-def cofunding_components(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """The groups of organizations that grants connect, which shows circles cut off from the rest."""
-    return network.cofunding_components(Dataset(spark, folder).cleaned(**filters))
-
-
-def cofunding_communities(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """Communities of donors that back the same delivery organizations, as candidates for working together."""
-    return network.cofunding_communities(Dataset(spark, folder).cleaned(**filters))
+    """Each donor's closest peers, by the cosine between their giving per country and sector."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = filter_grants(clean_grants(raw), **filters)
+    grants = map_country_iso3(grants, country_codes)
+
+    portfolios = paid_rows(grants, [DONOR, ISO3, SECTOR]).groupBy(DONOR, F.xxhash64(ISO3, SECTOR)).agg(F.sum(AMOUNT))
+    entries = portfolios.toDF("item", "feature", "weight")
+    return nearest_neighbours(entries, count).select(F.col("item").alias(DONOR), "peer", "position", "similarity")

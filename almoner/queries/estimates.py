@@ -1,17 +1,22 @@
 """Estimates from summaries of bounded size, and the sampling error of the adequacy scores."""
 
+from collections.abc import Collection
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import ratio
 from almoner.operators.adequacy import eligible_rows, indexed_country, score_cells
-from almoner.operators.cleaning import complete_rows
+from almoner.operators.cleaning import clean_grants, complete_rows, filter_grants
+from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.ordering import size_band
 from almoner.operators.totals import add_up, funding_totals
 from almoner.schema import AMOUNT, CHANNEL, COUNTRY, DONOR, ISO3, SECTOR, YEAR
+from almoner.sources.lookups import read_lookup
 from almoner.sources.scratch import materialize
+from almoner.sources.workspace import Workspace
 
 # A sketch keeps the 2**13 least hashes: 64 kB at most, exact below that, and about 1.1% off above.
 SKETCH_SIZE_LOG2 = 13
@@ -20,6 +25,16 @@ SKETCH_SIZE_LOG2 = 13
 RESAMPLING_BANDS_PER_DOUBLING = 8
 
 
+def approx_reach(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store sketches per country and year, and estimate from them how many donors and channels reach each."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = map_country_iso3(clean_grants(raw), country_codes)
+    workspace = Workspace.for_job(spark, "approx_reach", output)
+    sketches = workspace.store("reach_sketches", reach_sketches(grants))
+    return reach_estimates(sketches)
+
+
 def reach_sketches(grants: DataFrame) -> DataFrame:
     """Per country code and year, the grant count and theta sketches of the `donors` and `channels`.
 
@@ -46,8 +61,13 @@ def reach_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def grant_size_quantiles(grants: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_grant_size_quantiles(
+    spark: SparkSession, folder: str, accuracy: int = 10_000, **filters: Collection
+) -> DataFrame:
     """The median, 90th and 99th percentile amount per year and sector, to 1 / `accuracy` in rank."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx(AMOUNT, list(quantiles.values()), accuracy)
     return (
@@ -57,6 +77,13 @@ def grant_size_quantiles(grants: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
+def approx_busiest_channels(spark: SparkSession, folder: str, one_in: int = 200, **filters: Collection) -> DataFrame:
+    """The delivery organizations that handle a notable share of all grants."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+    return busiest_channels(grants, one_in)
+
+
 def busiest_channels(grants: DataFrame, one_in: int = 200) -> DataFrame:
     """The channels that handle at least one in `one_in` of the grants that name a channel.
 
@@ -75,7 +102,15 @@ def busiest_channels(grants: DataFrame, one_in: int = 200) -> DataFrame:
     )
 
 
-def adequacy_uncertainty(grants: DataFrame, coverage: float = 0.9, resamples: int = 200, seed: int = 0) -> DataFrame:
+def adequacy_uncertainty(spark: SparkSession, folder: str, coverage: float = 0.9, resamples: int = 200) -> DataFrame:
+    """An interval around each score, to show which findings rest on only a few grants."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = map_country_iso3(clean_grants(raw), country_codes)
+    return bootstrap_intervals(grants, coverage, resamples)
+
+
+def bootstrap_intervals(grants: DataFrame, coverage: float = 0.9, resamples: int = 200, seed: int = 0) -> DataFrame:
     """An interval, `fai_low` to `fai_high`, around each adequacy score, by the Poisson bootstrap.
 
     In a resample every eligible grant counts a Poisson(1) number of times, so n grants of about one size

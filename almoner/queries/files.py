@@ -2,25 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.dataset import Dataset
 from almoner.plans.landing import land_csv_files, land_workbooks
 from almoner.sources.csv_deliveries import column_types, records_of_files
 from almoner.sources.csv_tables import read_csv
-from almoner.sources.deliveries import read_deliveries
+from almoner.sources.deliveries import read_deliveries, unpack_deliveries
+from almoner.sources.lookups import Lookups
+from almoner.sources.scratch import scratch_folder
 from almoner.sources.workbooks import mark_copies, refused_workbooks, scan_workbooks, verdicts
 from almoner.sources.workspace import Workspace
 
 
 def read_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the grant sheets of all acceptable workbooks into one typed table."""
-    deliveries = read_deliveries(spark, Dataset(spark, folder).workbook_folder(), "xlsx")
-    return land_workbooks(Workspace.for_job(spark, "read_workbooks", output), deliveries)
+    delivered = spark.read.parquet(f"{folder}/grant_workbooks.parquet")
+    inbox = scratch_folder(spark, "grant_workbooks")
+    unpack_deliveries(delivered, inbox, "xlsx")
+    workspace = Workspace.for_job(spark, "read_workbooks", output)
+    return land_workbooks(workspace, read_deliveries(spark, inbox, "xlsx"))
 
 
 def validate_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Check each workbook: that it opens, has the grant sheet and its columns, and whether it is a resend."""
     workspace = Workspace.for_job(spark, "validate_workbooks", output)
-    scan = scan_workbooks(Dataset(spark, folder).table("grant_workbooks"), with_rows=False)
+    delivered = spark.read.parquet(f"{folder}/grant_workbooks.parquet")
+    scan = scan_workbooks(delivered, with_rows=False)
     checked = workspace.store("workbook_verdicts", verdicts(scan))
     workspace.quarantine("workbooks", refused_workbooks(checked))
     return mark_copies(checked).select("file_id", "status", "missing_columns", "data_rows", "copy_of")
@@ -28,23 +33,29 @@ def validate_workbooks(spark: SparkSession, folder: str, output: str | None = No
 
 def read_grant_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the delivered CSV files, whatever their headers, into one typed table."""
-    return land_csv_files(Workspace.for_job(spark, "read_grant_csv", output), Dataset(spark, folder).csv_folder())
+    delivered = spark.read.parquet(f"{folder}/grant_csv_files.parquet")
+    inbox = scratch_folder(spark, "grant_csv_files")
+    unpack_deliveries(delivered, inbox, "csv")
+    workspace = Workspace.for_job(spark, "read_grant_csv", output)
+    return land_csv_files(workspace, inbox)
 
 
 def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each delivered CSV file's column types, to show where the files disagree."""
-    return column_types(records_of_files(Dataset(spark, folder).table("grant_csv_files")))
+    delivered = spark.read.parquet(f"{folder}/grant_csv_files.parquet")
+    return column_types(records_of_files(delivered))
 
 
 def csv_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the raw grants as CSV, and return what reading those files back gives."""
-    raw, workspace = Dataset(spark, folder).raw(), Workspace.for_job(spark, "csv_round_trip", output)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    workspace = Workspace.for_job(spark, "csv_round_trip", output)
     workspace.export("grants", raw)
     return read_csv(spark, workspace.path("grants"), raw.schema)
 
 
 def load_lookups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Check the five lookups, store them without repeats, and count their entries."""
-    lookups = Dataset(spark, folder).lookups()
+    lookups = Lookups.read(spark, folder)
     lookups.publish(Workspace.for_job(spark, "load_lookups", output).path("lookups"))
     return lookups.summary()

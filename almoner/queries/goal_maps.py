@@ -1,6 +1,6 @@
 """Upkeep of goal tagging: what parsing drops, what the code-to-goal maps lack, and where they are wrong."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.goals import declared_goals, goal_set, goal_text, is_goal
@@ -17,11 +17,17 @@ from almoner.operators.tagging import (
     infer_goals,
     parse_goals,
 )
-from almoner.schema import AMOUNT, GOAL, GOALS, TARGETS, present_columns
+from almoner.schema import AMOUNT, CODE_LEVELS, GOAL, GOALS, TARGETS, present_columns
+from almoner.sources.files import write_parquet
+from almoner.sources.lookups import read_lookup
+from almoner.sources.workspace import Workspace
 
 
-def goal_map_agreement(grants: DataFrame, goal_maps: GoalMaps) -> DataFrame:
+def goal_map_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of the maps for each goal, judged on the grants that declare goals."""
+    grants = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+
     both_ways = infer_goals(parse_goals(grants), goal_maps)
     either = F.when(F.size("declared_goals") > 0, F.array_union("declared_goals", "inferred_goals"))
     declared = F.array_contains("declared_goals", F.col(GOAL))
@@ -40,11 +46,13 @@ def goal_map_agreement(grants: DataFrame, goal_maps: GoalMaps) -> DataFrame:
         "map_precision": ratio(both, both + F.col("inferred_only")),
         "map_recall": ratio(both, both + F.col("declared_only")),
     }
-    return all_goals(grants.sparkSession).join(counts, GOAL, "left").fillna(0).withColumns(scores)
+    return all_goals(spark).join(counts, GOAL, "left").fillna(0).withColumns(scores)
 
 
-def dropped_target_tokens(grants: DataFrame) -> DataFrame:
+def dropped_target_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each declared target that gives no goal, the grants that hold it, and those left with no goal at all."""
+    grants = spark.read.parquet(f"{folder}/grants_raw.parquet")
+
     goalless = (F.size(declared_goals()) == 0).alias("goalless")
     dropped = F.filter(pieces(TARGETS), lambda token: ~is_goal(parse_number(token)).eqNullSafe(True))
     reason = F.when(parse_number("token").isNull(), "not_a_number").otherwise("out_of_range")
@@ -55,8 +63,11 @@ def dropped_target_tokens(grants: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_codes(grants: DataFrame, goal_maps: GoalMaps) -> DataFrame:
+def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes in use that their map lacks: their grants, those that declare nothing, and those left goalless."""
+    grants = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+
     levels = present_columns(grants, goal_maps)
     combinations = grants.groupBy(*levels, is_blank(TARGETS).alias("undeclared")).count()
     combinations = infer_goals(combinations, goal_maps)
@@ -78,7 +89,21 @@ def unmapped_codes(grants: DataFrame, goal_maps: GoalMaps) -> DataFrame:
     )
 
 
-def learn_goal_map(grants: DataFrame, level: str = "subsector") -> DataFrame:
+def learn_goal_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Learn the subsector map from declarations, store it as a lookup, and set it beside the hand-made one."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    hand_made = read_lookup(spark, folder, "subsector_goals")
+
+    workspace = Workspace.for_job(spark, "learn_goal_map", output)
+    learned = workspace.store("learned_goal_map", map_from_declarations(raw))
+    write_parquet(learned.select("code", "goals"), workspace.path("learned_lookups", "subsector_goals.parquet"))
+
+    mapped = hand_made.select("code", goal_text(goal_set("goals")).alias("mapped_goals"))
+    entries = learned.select("code", "grant_count", goal_text("goals").alias("learned_goals"))
+    return look_up(entries, F.col("code"), mapped).withColumn("agrees", F.equal_null("learned_goals", "mapped_goals"))
+
+
+def map_from_declarations(grants: DataFrame, level: str = "subsector") -> DataFrame:
     """A map of `code` and `goals` learned from declarations, with the `grant_count` behind each entry.
 
     A code gets its most declared goal, and the next two if at least half of its grants declare them.
@@ -111,10 +136,3 @@ def retagging_moves(tagged: DataFrame, goal_maps: GoalMaps) -> DataFrame:
         funding = exact_sum(F.when(side, F.col(AMOUNT)))
         figures += [F.count_if(side).alias(f"{name}_count"), funding.alias(f"{name}_funding")]
     return explode_goals(both.withColumn(GOALS, moved)).groupBy(GOAL).agg(*figures)
-
-
-def compare_goal_maps(learned: DataFrame, hand_made: DataFrame) -> DataFrame:
-    """Each learned entry beside the hand-made one, which is null for an unlisted code."""
-    mapped = hand_made.select("code", goal_text(goal_set("goals")).alias("mapped_goals"))
-    entries = learned.select("code", "grant_count", goal_text("goals").alias("learned_goals"))
-    return look_up(entries, F.col("code"), mapped).withColumn("agrees", F.equal_null("learned_goals", "mapped_goals"))

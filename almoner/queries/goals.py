@@ -1,35 +1,132 @@
-"""The dashboard's second tab: how funding lines up with the development goals."""
+"""Funding by development goal.
+
+Unless a report says otherwise, a grant's full amount counts under each of its goals, so goal totals
+add up to more than total funding.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from almoner.dataset import Dataset
-from almoner.operators.tagging import explode_goals
-from almoner.reports import goals
+from almoner.functions.goals import goal_text, no_goals
+from almoner.functions.money import exact_sum
+from almoner.functions.numbers import ratio
+from almoner.operators.cleaning import clean_grants, complete_rows, filter_grants
+from almoner.operators.tagging import all_goals, assign_goals, explode_goals, name_goals
+from almoner.operators.totals import funding_totals, share_within
+from almoner.schema import AMOUNT, CODE_LEVELS, DONOR, GOAL, GOAL_NUMBERS, GOALS, MACRO_REGION, SECTOR, YEAR
+from almoner.sources.lookups import read_lookup
 
 
 def goal_funding(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """Funding, grants and donors for each of the 17 goals."""
-    data = Dataset(spark, folder)
-    return goals.goal_funding(explode_goals(data.cleaned(goals=True, **filters)), data.lookup("goal_names"))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    goal_names = read_lookup(spark, folder, "goal_names")
+    grants = filter_grants(clean_grants(raw), **filters)
+    grants = assign_goals(grants, goal_maps)
+    return funding_by_goal(explode_goals(grants), goal_names)
+
+
+def funding_by_goal(long_table: DataFrame, goal_names: DataFrame) -> DataFrame:
+    """Funding, grants and donors for each of the 17 goals, used or not."""
+    totals = funding_totals(long_table, GOAL, donor_count=F.count_distinct(DONOR))
+    return name_goals(all_goals(long_table.sparkSession).join(totals, GOAL, "left").fillna(0), goal_names)
 
 
 def goal_sector_matrix(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """Funding by goal and sector."""
-    return goals.goal_sector_matrix(explode_goals(Dataset(spark, folder).cleaned(goals=True, **filters)))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    grants = filter_grants(clean_grants(raw), **filters)
+    grants = assign_goals(grants, goal_maps)
+    return funding_by_goal_and_sector(explode_goals(grants))
+
+
+def funding_by_goal_and_sector(long_table: DataFrame) -> DataFrame:
+    """Funding and grants by goal and sector."""
+    return funding_totals(long_table, GOAL, SECTOR)
 
 
 def goal_region_matrix(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """Funding by goal and macro-region, with each region's share of the goal."""
-    return goals.goal_region_matrix(explode_goals(Dataset(spark, folder).cleaned(goals=True, **filters)))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    grants = filter_grants(clean_grants(raw), **filters)
+    grants = assign_goals(grants, goal_maps)
+    return funding_by_goal_and_region(explode_goals(grants))
+
+
+def funding_by_goal_and_region(long_table: DataFrame) -> DataFrame:
+    """Funding and grants by goal and macro-region, with the region's share of the goal."""
+    return funding_totals(long_table, GOAL, MACRO_REGION).withColumn("goal_share", share_within(GOAL))
+
+
+def yearly_goal_funding(long_table: DataFrame) -> DataFrame:
+    """Funding and grants by year and goal. Works on a stream too."""
+    return funding_totals(complete_rows(long_table, [YEAR]), YEAR, GOAL)
 
 
 def goal_resourcing(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """Which goals are over- or under-resourced each year, counting every dollar once."""
-    return goals.goal_resourcing(Dataset(spark, folder).cleaned(goals=True, **filters))
+    """Each goal's part of a year's money when every grant is shared equally among its goals.
+
+    `parity_ratio` is 1 for a goal that gets exactly a seventeenth. Amounts are first added exactly by
+    the number of goals that share them, and divided only then.
+    """
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    grants = filter_grants(clean_grants(raw), **filters)
+    grants = assign_goals(grants, goal_maps)
+
+    entries = explode_goals(complete_rows(grants, [YEAR, AMOUNT]).withColumn("sharers", F.size(GOALS)))
+    leads = (F.col(GOAL) == F.get(GOALS, 0)).alias("leads")
+    totals = funding_totals(entries, YEAR, GOAL, "sharers", leads)
+    share = ratio("funding", "sharers")
+    allocations = (F.sum(F.when(F.col(GOAL) == goal, share).otherwise(0)) for goal in GOAL_NUMBERS)
+    years = totals.groupBy(YEAR).agg(
+        exact_sum(F.when(F.col("leads"), F.col("funding"))).alias("total"),  # Each grant once, under its first goal.
+        F.map_from_arrays(F.lit(list(GOAL_NUMBERS)), F.array(*allocations)).alias("allocations"),
+    )
+    year_share = F.when(F.col("total") > 0, ratio("allocated_funding", "total"))
+    return (
+        years.select(YEAR, "total", F.explode("allocations").alias(GOAL, "allocated_funding"))
+        .withColumns({"year_share": year_share, "parity_ratio": year_share * len(GOAL_NUMBERS)})
+        .drop("total")
+    )
 
 
 def goal_bundles(spark: SparkSession, folder: str, one_in: int = 200, **filters: Collection) -> DataFrame:
-    """The pairs and triples of goals that grants often pursue together."""
-    return goals.goal_bundles(Dataset(spark, folder).cleaned(goals=True, **filters), one_in)
+    """The pairs and triples of goals that at least one in `one_in` of the grants with goals pursue together.
+
+    `lift` above 1 means more often than chance would have it. Subsets are listed per different goal
+    set, of which there are at most 2**17, and not per grant.
+    """
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    grants = filter_grants(clean_grants(raw), **filters)
+    grants = assign_goals(grants, goal_maps)
+
+    subsets = grants.groupBy(GOALS).count().withColumn("bundle", no_goals())
+    for size in range(3):
+        later_goals = F.filter(GOALS, lambda goal: goal > F.coalesce(F.array_max("bundle"), F.lit(0)))
+        grown = F.transform(later_goals, lambda goal: F.array_append("bundle", goal))
+        choices = F.when(F.size("bundle") == size, F.array_append(grown, F.col("bundle"))).otherwise(F.array("bundle"))
+        subsets = subsets.withColumn("bundle", F.explode(choices))
+    counts = subsets.groupBy("bundle").agg(F.sum(F.when(F.size(GOALS) > 0, F.col("count"))).alias("grant_count"))
+
+    # There are at most 834 bundles. The empty one counts all grants with goals, and is filed under 0.
+    key = F.coalesce(F.get("bundle", 0), F.lit(0))
+    singles = F.map_from_entries(F.collect_list(F.when(F.size("bundle") <= 1, F.struct(key, "grant_count"))))
+    gathered = counts.agg(singles.alias("singles"), F.collect_list(F.struct("bundle", "grant_count")).alias("all"))
+    counts = gathered.select("singles", F.inline("all"))
+    single, total = F.col("singles"), F.col("singles")[0]
+    by_chance = F.aggregate("bundle", F.lit(1.0), lambda chance, goal: chance * ratio(single[goal], total))
+    support = ratio("grant_count", total)
+    return counts.where((F.size("bundle") >= 2) & (F.col("grant_count") * one_in >= total)).select(
+        goal_text("bundle").alias("goals"),
+        F.size("bundle").alias("goal_count"),
+        "grant_count",
+        support.alias("support"),
+        ratio(support, by_chance).alias("lift"),
+    )

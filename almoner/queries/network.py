@@ -3,10 +3,12 @@
 A name is one organization whether it gives or delivers, so money can be followed through several hands.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.operators.cleaning import complete_rows, paid_rows
+from almoner.operators.cleaning import clean_grants, complete_rows, filter_grants, paid_rows
 from almoner.operators.communities import bipartite_communities
 from almoner.operators.graph import connected_components, page_rank
 from almoner.operators.totals import add_up, funding_totals, leading
@@ -14,14 +16,24 @@ from almoner.schema import AMOUNT, CHANNEL, DONOR
 from almoner.sources.scratch import materialize
 
 
-def funding_network_rank(grants: DataFrame) -> DataFrame:
+def funding_network_rank(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """PageRank along the money paid from donors to channels, with each organization's funders and fundees."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+
     payments = paid_rows(grants, [DONOR, CHANNEL]).where(F.col(DONOR) != F.col(CHANNEL))
     links = payments.groupBy(DONOR, CHANNEL).agg(F.sum(AMOUNT)).toDF("source", "target", "weight")
     return page_rank(links).toDF("organization", "score", "funder_count", "fundee_count")
 
 
-def cofunding_components(grants: DataFrame) -> DataFrame:
+def cofunding_components(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
+    """The groups of organizations that grants connect, which shows circles cut off from the rest."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+    return connected_organizations(grants)
+
+
+def connected_organizations(grants: DataFrame) -> DataFrame:
     """The groups of organizations that chains of grants connect, each named after its least member."""
     links = materialize(complete_rows(grants, [DONOR, CHANNEL]).select(DONOR, CHANNEL).distinct().toDF("a", "b"))
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -33,7 +45,14 @@ def cofunding_components(grants: DataFrame) -> DataFrame:
     return members.join(groups, F.equal_null("id", "group_id")).select("organization", "component", "component_size")
 
 
-def cofunding_communities(grants: DataFrame) -> DataFrame:
+def cofunding_communities(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
+    """Communities of donors that back the same delivery organizations, as candidates for working together."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = filter_grants(clean_grants(raw), **filters)
+    return donor_communities(grants)
+
+
+def donor_communities(grants: DataFrame) -> DataFrame:
     """Communities of donors that back the same channels more often than chance would have it.
 
     One row per donor with a channel. `community` is the name of its member with the most grants.

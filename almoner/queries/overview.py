@@ -1,14 +1,26 @@
-"""The dashboard's first tab: where the money goes."""
+"""Where the money goes: headline figures, the map, trends and the totals behind the filters."""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
-
-from almoner.dataset import Dataset
-from almoner.reports import estimates, overview
-from almoner.schema import AMOUNT, COUNTRY, DONOR, ISO3, MACRO_REGION, SECTOR, YEAR
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almoner.functions.numbers import ratio
+from almoner.functions.text import pieces
+from almoner.operators import cleaning
+from almoner.operators.cleaning import clean_grants, coerce_numeric, complete_rows
+from almoner.operators.enrichment import map_country_iso3
+from almoner.operators.joins import look_up
+from almoner.operators.profiles import category_list
+from almoner.operators.tagging import assign_goals
+from almoner.operators.totals import add_up, funding_totals, share_within
+from almoner.schema import AMOUNT, CODE_LEVELS, COUNTRY, DONOR, GOALS, ISO3, MACRO_REGION, MARKERS, SECTOR, YEAR
+from almoner.sources.lookups import read_lookup
 from almoner.sources.workspace import Workspace
 
+# The dashboard's filters, by the letter that stands for each in `grouped_by`.
+CUBE_DIMENSIONS = {"y": YEAR, "r": MACRO_REGION, "s": SECTOR, "d": DONOR}
+
 # The selection that the dashboard opens with.
 USUAL_YEARS = (2021, 2022, 2023)
 USUAL_REGIONS = ("Kessamar", "Thalune", "Veldara")
@@ -24,65 +36,176 @@ def filter_grants(
     donors: Collection[str] | None = None,
 ) -> DataFrame:
     """The grants behind a dashboard view. Pass None to unset a filter."""
-    grants = Dataset(spark, folder).cleaned(years=years, regions=regions, sectors=sectors, donors=donors)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = cleaning.filter_grants(clean_grants(raw), years=years, regions=regions, sectors=sectors, donors=donors)
     return grants.select("row_id", YEAR, MACRO_REGION, COUNTRY, SECTOR, DONOR, AMOUNT)
 
 
 def funding_kpis(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """The headline figures: funding, grants, donors, countries, goals and years."""
-    return overview.funding_kpis(Dataset(spark, folder).cleaned(codes=True, goals=True, **filters))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    grants = cleaning.filter_grants(clean_grants(raw), **filters)
+    grants = map_country_iso3(grants, country_codes)
+    grants = assign_goals(grants, goal_maps)
+    return headline_figures(grants)
+
+
+def headline_figures(grants: DataFrame) -> DataFrame:
+    """Total funding and grants; the numbers of donors, recipient labels, country codes and goals; the years."""
+    goal_bits = F.aggregate(GOALS, F.lit(0), lambda bits, goal: bits + F.call_function("shiftleft", F.lit(1), goal))
+    return funding_totals(
+        grants.withColumn("goal_bits", goal_bits),
+        donor_count=F.count_distinct(DONOR),
+        country_label_count=F.count_distinct(COUNTRY),
+        country_code_count=F.count_distinct(ISO3),
+        goal_count=F.coalesce(F.bit_count(F.bit_or("goal_bits")), F.lit(0)).cast("bigint"),
+        first_year=F.min(YEAR),
+        last_year=F.max(YEAR),
+    )
 
 
 def funding_map(spark: SparkSession, folder: str, level: str = ISO3, **filters: Collection) -> DataFrame:
     """Funding, grants and donors per country code, or per value of another geographic column."""
-    return overview.funding_by_geography(Dataset(spark, folder).cleaned(codes=True, **filters), level)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = cleaning.filter_grants(clean_grants(raw), **filters)
+    grants = map_country_iso3(grants, country_codes)
+    return funding_by_geography(grants, level)
+
+
+def funding_by_geography(grants: DataFrame, level: str = ISO3) -> DataFrame:
+    """Funding, grants and donors for each value of a geographic column; grants without one are left off."""
+    return funding_totals(complete_rows(grants, [level]), level, donor_count=F.count_distinct(DONOR))
 
 
 def geography_drilldown(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """Funding with subtotals from the world down to the recipient label."""
-    return overview.geography_drilldown(Dataset(spark, folder).cleaned(**filters))
+    """Subtotals at the levels 'world', 'macro', 'region' and 'country'. Each level covers every grant."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = cleaning.filter_grants(clean_grants(raw), **filters)
+
+    places = (MACRO_REGION, "region", COUNTRY)
+    level = F.get(F.lit(["country", "region", "macro", "world"]), F.bit_count(F.grouping_id()))
+    subtotals = add_up(_with_zero_row(funding_totals(grants, *places)).rollup(*places), level=level)
+    occurring = subtotals.where((F.col("grant_count") > 0) | (F.col("level") == "world"))
+    return occurring.select("level", *places, "funding", "grant_count")
 
 
 def sector_trend(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
     """Funding by sector and year, with each sector's share of the year."""
-    return overview.sector_trend(Dataset(spark, folder).cleaned(**filters))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = cleaning.filter_grants(clean_grants(raw), **filters)
+    return funding_by_year_and_sector(grants)
 
 
-def annotate_timeline(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """Yearly funding, labelled with each year's world events."""
-    data = Dataset(spark, folder)
-    return overview.annotate_timeline(overview.yearly_funding(data.cleaned(**filters)), data.lookup("timeline_events"))
+def funding_by_year_and_sector(grants: DataFrame) -> DataFrame:
+    """Funding by year and sector, with the sector's share of the year."""
+    totals = funding_totals(complete_rows(grants, [YEAR]), YEAR, SECTOR)
+    return totals.withColumn("year_share", share_within(YEAR))
 
 
-def explorer_cube(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the totals for every combination of the year, region, sector and donor filters."""
-    data = Dataset(spark, folder)
-    cube = overview.explorer_cube(data.cleaned(), data.lookup("country_codes"))
-    return Workspace.for_job(spark, "explorer_cube", output).store("explorer_cube", cube)
+def yearly_funding(grants: DataFrame) -> DataFrame:
+    """Funding and grants per year; pooled rows and unreadable years are left out."""
+    return funding_totals(complete_rows(grants, [YEAR]), YEAR)
 
 
-def multi_country_allocation(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """Funding per country code, with multi-country grants shared equally among their countries."""
-    data = Dataset(spark, folder)
-    return overview.multi_country_allocation(data.cleaned(**filters), data.lookup("country_codes"))
+def annotate_timeline(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
+    """Yearly funding, labelled with each year's world events."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    timeline_events = read_lookup(spark, folder, "timeline_events")
+    grants = cleaning.filter_grants(clean_grants(raw), **filters)
+    return with_yearly_events(yearly_funding(grants), timeline_events)
 
 
-def thematic_funding(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """Yearly funding aimed at gender, climate, environment and nutrition themes."""
-    return overview.thematic_funding(Dataset(spark, folder).cleaned(**filters))
+def with_yearly_events(series: DataFrame, events: DataFrame) -> DataFrame:
+    """Add each year's events to any yearly series, as two lists, so that its rows are never multiplied."""
+    in_order = F.sort_array(F.collect_list(F.struct("event_label", "event_category")))
+    yearly_events = events.groupBy(F.col("year").alias(YEAR)).agg(
+        F.array_join(in_order["event_label"], " | ").alias("event_labels"),
+        F.array_join(in_order["event_category"], " | ").alias("event_categories"),
+    )
+    return series.join(yearly_events, YEAR, "left")
 
 
-def approx_reach(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store sketches per country and year, and estimate from them how many donors and channels reach each."""
-    sketches = estimates.reach_sketches(Dataset(spark, folder).cleaned(codes=True))
-    return estimates.reach_estimates(Workspace.for_job(spark, "approx_reach", output).store("reach_sketches", sketches))
+def explorer_cube(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store funding, grants and countries reached for all 16 combinations of the dashboard's filters.
+
+    `grouped_by` has a letter for each filter that is set and '-' for each that is not. The countries of a
+    cell are one bit per listed code, so they roll up exactly, like a sum. The grants are reduced to the
+    finest cells first, and only those are multiplied by the cube.
+    """
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = clean_grants(raw)
+
+    codes = category_list(country_codes, ISO3)
+    words = {}
+    for start in range(0, len(codes), 64):
+        place = F.array_position(F.lit(codes[start : start + 64]), F.col(ISO3)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
+        words[f"countries_{start}"] = F.when(place > 0, bit)
+    with_bits = look_up(grants, F.col(COUNTRY), country_codes.withColumns(words).select(COUNTRY, *words))
+
+    dimensions = CUBE_DIMENSIONS.values()
+    cells = _with_zero_row(funding_totals(with_bits, *dimensions, **{word: F.bit_or(word) for word in words}))
+    letters = (F.when(F.grouping(name) == 0, letter).otherwise("-") for letter, name in CUBE_DIMENSIONS.items())
+    zero = F.lit(0).cast("bigint")
+    reached = sum((F.coalesce(F.bit_count(F.bit_or(word)), zero) for word in words), zero)
+    cube = add_up(cells.cube(*dimensions), grouped_by=F.concat(*letters), country_count=reached)
+    occurring = cube.where((F.col("grant_count") > 0) | (F.col("grouped_by") == "----"))
+    totals = occurring.select("grouped_by", *dimensions, "funding", "grant_count", "country_count")
+    return Workspace.for_job(spark, "explorer_cube", output).store("explorer_cube", totals)
 
 
-def approx_grant_size_quantiles(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
-    """The typical, large and very large grant of each year and sector."""
-    return estimates.grant_size_quantiles(Dataset(spark, folder).cleaned(**filters))
+def multi_country_allocation(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
+    """Funding per country code once each grant is shared equally among the countries that it lists.
+
+    Unknown recipients are gathered under a null code, so the rows add up to the total paid. Each
+    different list is split once, however many grants carry it.
+    """
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = cleaning.filter_grants(clean_grants(raw), **filters)
+
+    per_list = funding_totals(complete_rows(grants, [AMOUNT]), COUNTRY).withColumn("listed", pieces(COUNTRY))
+    recipients = per_list.select(
+        "funding",
+        "grant_count",
+        F.greatest(F.size("listed"), F.lit(1)).alias("recipients"),
+        F.explode_outer("listed").alias(COUNTRY),
+    )
+    by_list_length = add_up(map_country_iso3(recipients, country_codes).groupBy(ISO3, "recipients"))
+    shared, share = F.col("recipients") > 1, ratio("funding", "recipients")
+    return by_list_length.groupBy(ISO3).agg(
+        F.sum(F.when(shared, 0).otherwise(share)).alias("direct_funding"),
+        F.sum(F.when(shared, share).otherwise(0)).alias("shared_funding"),
+        F.sum(F.when(shared, F.col("grant_count")).otherwise(0)).alias("shared_count"),
+    )
 
 
-def approx_busiest_channels(spark: SparkSession, folder: str, one_in: int = 200, **filters: Collection) -> DataFrame:
-    """The delivery organizations that handle a notable share of all grants."""
-    return estimates.busiest_channels(Dataset(spark, folder).cleaned(**filters), one_in)
+def thematic_funding(spark: SparkSession, folder: str, **filters: Collection) -> DataFrame:
+    """Yearly grants and funding by marker and aim. 'not_screened' is kept apart from 'none'."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = cleaning.filter_grants(clean_grants(raw), **filters)
+
+    def aim(marker: Column) -> Column:
+        return (
+            F.when(marker.isNull(), "not_screened")
+            .when(marker == 0, "none")
+            .when(marker == 1, "significant")
+            .when(marker == 2, "principal")
+            .otherwise("out_of_range")
+        )
+
+    dated = coerce_numeric(complete_rows(grants, [YEAR]), MARKERS)
+    by_combination = funding_totals(dated, YEAR, *(aim(F.col(marker)).alias(marker) for marker in MARKERS))
+    by_marker = by_combination.unpivot([YEAR, "funding", "grant_count"], list(MARKERS), "marker", "aim")
+    totals = add_up(by_marker.groupBy(YEAR, "marker", "aim"))
+    return totals.select(YEAR, "marker", "aim", "grant_count", "funding")
+
+
+def _with_zero_row(totals: DataFrame) -> DataFrame:
+    """Spark's rollup and cube of no rows have no grand total; a row of zeros makes sure of one."""
+    zero = totals.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("funding"), F.lit(0).alias("grant_count"))
+    return totals.unionByName(zero, allowMissingColumns=True)

@@ -2,37 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.dataset import Dataset
 from almoner.functions.goals import goal_text
 from almoner.operators import adequacy, cleaning, enrichment, tagging
-from almoner.schema import AMOUNT, COMMITMENT, COUNTRY, GOALS, ISO3, LABELS, MARKERS, POOLED, SECTOR, TARGETS, YEAR
+from almoner.schema import (
+    AMOUNT,
+    CODE_LEVELS,
+    COMMITMENT,
+    COUNTRY,
+    GOALS,
+    ISO3,
+    LABELS,
+    MARKERS,
+    POOLED,
+    SECTOR,
+    TARGETS,
+    YEAR,
+)
+from almoner.sources.lookups import read_lookup
 
 
 def coerce_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Both amounts and the seven markers as numbers, with null for anything that is not plainly one."""
     columns = (AMOUNT, COMMITMENT, *MARKERS)
-    return cleaning.coerce_numeric(Dataset(spark, folder).raw().select("row_id", *columns), columns)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    return cleaning.coerce_numeric(raw.select("row_id", *columns), columns)
 
 
 def parse_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Each free-text duration beside its whole years."""
-    return cleaning.duration_years(Dataset(spark, folder).raw().select("row_id", "expected_duration"))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    return cleaning.duration_years(raw.select("row_id", "expected_duration"))
 
 
 def flag_pooled_period(spark: SparkSession, folder: str) -> DataFrame:
     """Each reported year beside its pooled flag and its number."""
-    return cleaning.flag_pooled_period(Dataset(spark, folder).raw()).select("row_id", "year", POOLED, YEAR)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    return cleaning.flag_pooled_period(raw).select("row_id", "year", POOLED, YEAR)
 
 
 def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The eight labels of each grant as they are after trimming."""
-    return cleaning.clean_labels(Dataset(spark, folder).raw().select("row_id", *LABELS))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    return cleaning.clean_labels(raw.select("row_id", *LABELS))
 
 
 def assign_goals(spark: SparkSession, folder: str) -> DataFrame:
     """Each grant's targets and codes beside the goals that either route gives, and those that it ends with."""
-    data = Dataset(spark, folder)
-    both_ways = tagging.infer_goals(tagging.parse_goals(data.raw()), data.goal_maps())
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    both_ways = tagging.infer_goals(tagging.parse_goals(raw), goal_maps)
     grants = both_ways.withColumn(GOALS, tagging.chosen_goals("inferred_goals"))
     goal_lists = (goal_text(name).alias(name) for name in ("declared_goals", "inferred_goals", GOALS))
     return grants.select("row_id", TARGETS, "subsector", "sector", *goal_lists)
@@ -40,20 +58,27 @@ def assign_goals(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_country_iso3(spark: SparkSession, folder: str) -> DataFrame:
     """Each grant's cleaned recipient beside its three-letter code."""
-    return Dataset(spark, folder).cleaned(codes=True).select("row_id", COUNTRY, ISO3)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = enrichment.map_country_iso3(cleaning.clean_grants(raw), country_codes)
+    return grants.select("row_id", COUNTRY, ISO3)
 
 
 def thematic_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each grant's markers beside the score that they earn."""
-    return enrichment.thematic_score(Dataset(spark, folder).raw().select("row_id", *MARKERS))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    return enrichment.thematic_score(raw.select("row_id", *MARKERS))
 
 
 def commitment_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Each grant's promised and paid amounts beside their difference."""
-    return enrichment.commitment_gap(Dataset(spark, folder).raw().select("row_id", COMMITMENT, AMOUNT))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    return enrichment.commitment_gap(raw.select("row_id", COMMITMENT, AMOUNT))
 
 
 def eligible_grants(spark: SparkSession, folder: str) -> DataFrame:
     """The grants behind the adequacy index: one year, one country, a sector and an amount."""
-    grants = Dataset(spark, folder).cleaned(codes=True)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = enrichment.map_country_iso3(cleaning.clean_grants(raw), country_codes)
     return adequacy.eligible_rows(grants).select("row_id", YEAR, COUNTRY, ISO3, SECTOR, AMOUNT)

@@ -1,124 +1,167 @@
-"""Reports on the quality of the grants and of the lookups that tag them."""
+"""What each preparation stage found in the grants."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from almoner.dataset import Dataset
-from almoner.operators import cleaning, enrichment
+from almoner.functions.money import exact_sum
+from almoner.functions.text import label
+from almoner.operators import figures
 from almoner.operators.adequacy import classified_cells
-from almoner.reports import audits, goal_maps, quality
-from almoner.sources.files import write_parquet
-from almoner.sources.workspace import Workspace
-
-
-def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
+from almoner.operators.cleaning import clean_grants, coerce_numeric, duration_years, flag_pooled_period
+from almoner.operators.enrichment import commitment_gap, enrich_grants, map_country_iso3, thematic_score
+from almoner.operators.ordering import number_rows
+from almoner.operators.tagging import all_goals, assign_goals, name_goals
+from almoner.operators.totals import add_up
+from almoner.schema import (
+    AMOUNT,
+    CODE_LEVELS,
+    COMMITMENT,
+    COUNTRY,
+    GOAL,
+    GOAL_NUMBERS,
+    GOALS,
+    ISO3,
+    LABELS,
+    TARGETS,
+    present_columns,
+)
+from almoner.sources.lookups import read_lookup
+
+TRACKED_COLUMNS = (TARGETS, AMOUNT, COMMITMENT, "duration_years", ISO3, "thematic_score", "commitment_gap")
+
+
+def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, columns and funding of each named table; funding is null for a table without money."""
+
+    def shape(name: str, table: DataFrame) -> DataFrame:
+        money = present_columns(table, (AMOUNT, "cs_funding"))
+        funding = exact_sum(money[0]) if money else F.lit(None)
+        return coerce_numeric(table, money).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(table.columns)).alias("column_count"),
+            funding.cast("double").alias("funding"),
+        )
+
+    return reduce(DataFrame.union, (shape(name, table) for name, table in tables.items()))
+
+
+def column_completeness(spark: SparkSession, folder: str, columns: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """How many grants have usable targets, amounts, duration, country code, thematic score and gap."""
-    data = Dataset(spark, folder)
-    return quality.completeness(enrichment.enrich_grants(data.cleaned(), data.lookup("country_codes")))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = enrich_grants(clean_grants(raw), country_codes)
+    return figures.report_of(grants, figures.completeness(columns))
 
 
 def assignment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many grants declare goals, get them by inference, or end with none."""
-    return quality.assignment_summary(Dataset(spark, folder).with_goals())
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    grants = assign_goals(raw, goal_maps)
+    return figures.report_of(grants, figures.assignment(F.size(GOALS) > 0))
 
 
 def goal_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """The grants under each of the 17 named goals."""
-    data = Dataset(spark, folder)
-    return quality.goal_distribution(data.with_goals(), data.lookup("goal_names"))
+    """The grants under each of the 17 named goals, and their percentage of all grants."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    goal_names = read_lookup(spark, folder, "goal_names")
+    grants = assign_goals(raw, goal_maps)
+
+    has_goals = [F.array_contains(GOALS, goal) for goal in GOAL_NUMBERS]
+    return name_goals(figures.report_of(grants, figures.goal_counts(has_goals)), goal_names)
+
+
+def long_goal_counts(long_table: DataFrame, goal_names: DataFrame) -> DataFrame:
+    """The long table's rows under each of the 17 named goals, zeros included."""
+    counts = long_table.groupBy(GOAL).agg(F.count("*").alias("row_count"))
+    return name_goals(all_goals(long_table.sparkSession).join(counts, GOAL, "left").fillna(0), goal_names)
 
 
 def duration_histogram(spark: SparkSession, folder: str, count: int = 15) -> DataFrame:
     """The grants for each of the shortest durations."""
-    return quality.duration_histogram(cleaning.duration_years(Dataset(spark, folder).raw()), count)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    return count_durations(duration_years(raw), count)
+
+
+def count_durations(grants: DataFrame, count: int = 15) -> DataFrame:
+    """The number of grants for each of the shortest durations that occur."""
+    known = grants.where(F.col("duration_years").isNotNull())
+    return known.groupBy("duration_years").agg(F.count("*").alias("grant_count")).orderBy("duration_years").limit(count)
 
 
 def period_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Pooled and regular rows, and the span of years."""
-    return quality.period_summary(cleaning.flag_pooled_period(Dataset(spark, folder).raw()))
+    """Pooled rows, regular rows, regular rows without a readable year, and the span of years."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = flag_pooled_period(raw)
+    return figures.report_of(grants, figures.periods())
 
 
 def label_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """The different values of each label before and after cleaning."""
-    return quality.label_cardinality(Dataset(spark, folder).raw())
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    return count_labels(raw)
 
 
-def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """The recipient names that the country lookup lacks."""
-    data = Dataset(spark, folder)
-    return quality.unmatched_countries(data.cleaned(), data.lookup("country_codes"))
+def count_labels(raw: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
+    """The exact number of different values of each label before and after cleaning.
+
+    Only the different raw values are cleaned, not every row.
+    """
+    columns = present_columns(raw, columns)
+    counts = (
+        raw.unpivot([], columns, "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count("*").alias("distinct_before"), F.count_distinct(label("value")).alias("distinct_after"))
+    )
+    names = raw.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(columns)).alias("column_name"))
+    return names.join(counts, "column_name", "left").fillna(0)
+
+
+def unmatched_labels(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """The single recipients that the lookup lacks, with their grants. A label listed without a code is known."""
+    singles = grants.where(~F.col(COUNTRY).contains(";")).groupBy(COUNTRY).agg(F.count("*").alias("grant_count"))
+    return singles.join(country_codes, COUNTRY, "left_anti")
 
 
-def suggest_country_aliases(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
-    """The closest listed label for each misspelt or garbled recipient."""
-    data = Dataset(spark, folder)
-    return audits.suggest_country_aliases(data.cleaned(), data.lookup("country_codes"), max_distance)
+def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The recipient names that the country lookup lacks, numbered in code point order as a work list."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = clean_grants(raw)
+
+    numbered = number_rows(unmatched_labels(grants, country_codes), [COUNTRY])
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def thematic_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """How many grants were screened for themes, and how they score."""
-    return quality.thematic_summary(enrichment.thematic_score(Dataset(spark, folder).raw()))
+    """How many grants were screened, how many score exactly 0 or 1, and the mean score."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = thematic_score(raw)
+    return figures.report_of(grants, figures.thematic_scores())
 
 
 def gap_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many grants were paid less than, more than and exactly what was promised."""
-    return quality.gap_summary(enrichment.commitment_gap(Dataset(spark, folder).raw()))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    grants = commitment_gap(raw)
+    return figures.report_of(grants, figures.commitment_gaps())
 
 
 def index_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """Every grant and dollar, by whether it enters the adequacy index or why it does not."""
-    return quality.index_eligibility(classified_cells(Dataset(spark, folder).cleaned(codes=True)))
-
-
-def repeated_grant_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The grant ids that occur more than once, and the money that exact copies add."""
-    return audits.repeated_grant_audit(Dataset(spark, folder).raw())
-
-
-def amount_outliers(spark: SparkSession, folder: str, spread: float = 1.5) -> DataFrame:
-    """The grants that are unusually large or small for their sector."""
-    return audits.amount_outliers(Dataset(spark, folder).cleaned(), spread)
-
-
-def audit_sample(spark: SparkSession, folder: str, size: int = 25, seed: int = 0) -> DataFrame:
-    """A repeatable random sample from every year and macro-region."""
-    return audits.audit_sample(Dataset(spark, folder).cleaned(), size, seed)
-
-
-def label_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """The labels that differ from a more used one only in case or spacing."""
-    return audits.label_variants(Dataset(spark, folder).cleaned())
-
-
-def region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The funding that is filed under another macro-region than its country usually is."""
-    return audits.region_conflicts(Dataset(spark, folder).cleaned(codes=True))
-
-
-def reporting_lag(spark: SparkSession, folder: str, mature_months: int = 48) -> DataFrame:
-    """How long each year's grants took to be reported, and how many of the latest years' are still missing."""
-    return audits.reporting_lag(Dataset(spark, folder).cleaned(), mature_months)
-
-
-def goal_map_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the code-to-goal maps agree with the goals that donors declare."""
-    data = Dataset(spark, folder)
-    return goal_maps.goal_map_agreement(data.raw(), data.goal_maps())
-
-
-def dropped_target_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared targets that goal parsing skips."""
-    return goal_maps.dropped_target_tokens(Dataset(spark, folder).raw())
-
-
-def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The sector and subsector codes in use that the goal maps lack."""
-    data = Dataset(spark, folder)
-    return goal_maps.unmapped_codes(data.raw(), data.goal_maps())
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = map_country_iso3(clean_grants(raw), country_codes)
+    return totals_by_outcome(classified_cells(grants))
 
 
-def learn_goal_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Learn the subsector map from declarations, store it as a lookup, and set it beside the hand-made one."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "learn_goal_map", output)
-    learned = workspace.store("learned_goal_map", goal_maps.learn_goal_map(data.raw()))
-    write_parquet(learned.select("code", "goals"), workspace.path("learned_lookups", "subsector_goals.parquet"))
-    return goal_maps.compare_goal_maps(learned, data.lookup("subsector_goals"))
+def totals_by_outcome(cells: DataFrame) -> DataFrame:
+    """From `classified_cells`, the grants and funding that enter the index or are left out, by outcome."""
+    return add_up(cells.groupBy("outcome")).select("outcome", "grant_count", "funding")

@@ -4,95 +4,131 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.dataset import Dataset
 from almoner.functions.rows import listed_values
 from almoner.operators import tagging
 from almoner.operators.cleaning import clean_grants, drop_columns
+from almoner.operators.enrichment import map_country_iso3
 from almoner.plans import dashboard, full_run, lookup_edits, revisions, stages
 from almoner.plans.landing import CsvLayout, land_workbooks
+from almoner.queries.audits import with_suggested_aliases
+from almoner.queries.goal_maps import map_from_declarations, revise_goal_map
 from almoner.queries.overview import USUAL_REGIONS, USUAL_SECTORS, USUAL_YEARS
-from almoner.reports.audits import with_suggested_aliases
-from almoner.reports.goal_maps import learn_goal_map, revise_goal_map
-from almoner.schema import ADDED_COLUMNS, GRANT_COLUMNS
-from almoner.sources.deliveries import read_deliveries
-from almoner.sources.lookups import Lookups
+from almoner.schema import ADDED_COLUMNS, CODE_LEVELS, GRANT_COLUMNS
+from almoner.sources.deliveries import read_deliveries, unpack_deliveries
+from almoner.sources.lookups import Lookups, read_lookup
+from almoner.sources.scratch import scratch_folder
 from almoner.sources.workspace import Workspace
 
 # Other header spellings that senders are known to use.
 USUAL_ALIASES = {"Sector": "sector", "Donor_country": "donor_country", "checked_by": "reviewer"}
 
 
+def _spread(raw: DataFrame) -> DataFrame:
+    """Spread a small table over the cores. Every stage keeps its splits, so too few would leave cores idle in each."""
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(cores) if 2 * raw.rdd.getNumPartitions() <= cores else raw
+
+
 def _publish(spark: SparkSession, folder: str, job: str, output: str | None) -> tuple[Workspace, Lookups]:
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, job, output)
-    full_run.run_stages(workspace, data.spread_raw(), lookups := data.lookups())
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    lookups = Lookups.read(spark, folder)
+    workspace = Workspace.for_job(spark, job, output)
+    full_run.run_stages(workspace, _spread(raw), lookups)
     return workspace, lookups
 
 
 def tag_grants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 1: add 17 goal indicators to the raw grants, from their targets or else their sector codes."""
-    data = Dataset(spark, folder)
-    return stages.tag(Workspace.for_job(spark, "tag_grants", output), data.spread_raw(), data.goal_maps()).publish()
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    return stages.tag(Workspace.for_job(spark, "tag_grants", output), _spread(raw), goal_maps).publish()
 
 
 def tag_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 1 on the grants of the delivered workbooks."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "tag_workbooks", output)
-    landed = land_workbooks(workspace, read_deliveries(spark, data.workbook_folder(), "xlsx"))
-    return stages.tag(workspace, landed, data.goal_maps()).publish()
+    delivered = spark.read.parquet(f"{folder}/grant_workbooks.parquet")
+    inbox = scratch_folder(spark, "grant_workbooks")
+    unpack_deliveries(delivered, inbox, "xlsx")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    workspace = Workspace.for_job(spark, "tag_workbooks", output)
+    landed = land_workbooks(workspace, read_deliveries(spark, inbox, "xlsx"))
+    return stages.tag(workspace, landed, goal_maps).publish()
 
 
 def prepare_main_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 2: store the tagged grants, then type and tidy them into the main table."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "prepare_main_table", output)
-    workspace.store(stages.TAGGED, tagging.tag_grants(data.spread_raw(), data.goal_maps()))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    workspace = Workspace.for_job(spark, "prepare_main_table", output)
+    workspace.store(stages.TAGGED, tagging.tag_grants(_spread(raw), goal_maps))
     return stages.prepare_main(workspace).publish()
 
 
 def build_goal_long(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 2: store the tagged grants, then reshape them into one row per grant and goal."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "build_goal_long", output)
-    workspace.store(stages.TAGGED, tagging.tag_grants(data.spread_raw(), data.goal_maps()))
-    return stages.prepare_goal_long(workspace, data.lookup("goal_names")).publish()
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    goal_names = read_lookup(spark, folder, "goal_names")
+    workspace = Workspace.for_job(spark, "build_goal_long", output)
+    workspace.store(stages.TAGGED, tagging.tag_grants(_spread(raw), goal_maps))
+    return stages.prepare_goal_long(workspace, goal_names).publish()
 
 
 def enrich_main_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 3: store the main table, then update it with country codes, thematic scores and commitment gaps."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "enrich_main_table", output)
-    workspace.store(stages.MAIN, drop_columns(clean_grants(tagging.tag_grants(data.spread_raw(), data.goal_maps()))))
-    return stages.enrich(workspace, data.lookup("country_codes"), data.lookup("timeline_events")).publish()
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    country_codes = read_lookup(spark, folder, "country_codes")
+    timeline_events = read_lookup(spark, folder, "timeline_events")
+    workspace = Workspace.for_job(spark, "enrich_main_table", output)
+    workspace.store(stages.MAIN, drop_columns(clean_grants(tagging.tag_grants(_spread(raw), goal_maps))))
+    return stages.enrich(workspace, country_codes, timeline_events).publish()
 
 
 def build_adequacy_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage 4: score each country's share of a sector against its share of all funding, per year."""
-    grants = Dataset(spark, folder).cleaned(codes=True)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    grants = map_country_iso3(clean_grants(raw), country_codes)
     return stages.build_index(Workspace.for_job(spark, "build_adequacy_index", output), grants).publish()
 
 
 def run_all_stages(spark: SparkSession, folder: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Publish the tagged, main, long, adequacy and timeline tables, and measure the written files."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "run_all_stages", output)
-    full_run.run_stages(workspace, data.spread_raw(), data.lookups(), resume)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    lookups = Lookups.read(spark, folder)
+    workspace = Workspace.for_job(spark, "run_all_stages", output)
+    full_run.run_stages(workspace, _spread(raw), lookups, resume)
     return workspace.store("published_shapes", full_run.published_shapes(workspace))
 
 
 def resume_stopped_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rehearse recovery: stop a run in stage 3, resume it, and show which outputs were kept."""
-    data = Dataset(spark, folder)
-    return full_run.rehearse_restart(Workspace.for_job(spark, "resume_stopped_run", output), data.raw(), data.lookups())
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    lookups = Lookups.read(spark, folder)
+    return full_run.rehearse_restart(Workspace.for_job(spark, "resume_stopped_run", output), raw, lookups)
 
 
 def workbooks_to_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Take the delivered workbooks through all four stages, and return their adequacy index."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "workbooks_to_index", output)
-    return full_run.run_from_workbooks(workspace, data.workbook_folder(), data.lookups())
+    delivered = spark.read.parquet(f"{folder}/grant_workbooks.parquet")
+    inbox = scratch_folder(spark, "grant_workbooks")
+    unpack_deliveries(delivered, inbox, "xlsx")
+    lookups = Lookups.read(spark, folder)
+    workspace = Workspace.for_job(spark, "workbooks_to_index", output)
+    return full_run.run_from_workbooks(workspace, inbox, lookups)
 
 
 def csv_files_to_main(
     spark: SparkSession, folder: str, output: str | None = None, aliases: Mapping[str, str] = USUAL_ALIASES
 ) -> DataFrame:
     """Take the delivered CSV files through all four stages, and return their main table with its extra values."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "csv_files_to_main", output)
-    full_run.run_from_csv_files(workspace, data.csv_folder(), data.lookups(), CsvLayout(aliases, keep_extras=True))
+    delivered = spark.read.parquet(f"{folder}/grant_csv_files.parquet")
+    inbox = scratch_folder(spark, "grant_csv_files")
+    unpack_deliveries(delivered, inbox, "csv")
+    lookups = Lookups.read(spark, folder)
+    workspace = Workspace.for_job(spark, "csv_files_to_main", output)
+    full_run.run_from_csv_files(workspace, inbox, lookups, CsvLayout(aliases, keep_extras=True))
     main = full_run.published_table(workspace, stages.MAIN)
     usual = ["file_id", *(name for name in main.columns if name in (*GRANT_COLUMNS, *ADDED_COLUMNS))]
     return main.select(*usual, listed_values(sorted(set(main.columns) - set(usual))).alias("extra_values"))
@@ -123,22 +159,26 @@ def rerun_after_map_edit(spark: SparkSession, folder: str, output: str | None =
 def retag_with_learned_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the tables, adopt the subsector map learned from them, and show what each goal gains and loses."""
     workspace, lookups = _publish(spark, folder, "retag_with_learned_map", output)
-    learned = learn_goal_map(full_run.published_table(workspace, stages.TAGGED))
+    learned = map_from_declarations(full_run.published_table(workspace, stages.TAGGED))
     revised = workspace.store("revised_subsector_goals", revise_goal_map(lookups.subsector_goals, learned))
     return lookup_edits.adopt_subsector_goals(workspace, lookups, revised)
 
 
 def merge_revisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the raw grants, then update that table with the log of corrections, withdrawals and additions."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "merge_revisions", output)
-    revisions.GrantStore(workspace).load(data.raw())
-    return revisions.merge_revisions(workspace, data.table("grant_revisions"))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    revision_log = spark.read.parquet(f"{folder}/grant_revisions.parquet")
+    workspace = Workspace.for_job(spark, "merge_revisions", output)
+    revisions.GrantStore(workspace).load(raw)
+    return revisions.merge_revisions(workspace, revision_log)
 
 
 def refresh_revised_years(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rescore only the years that the revisions touch, in an index that is first stored if it is not there."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "refresh_revised_years", output)
-    raw, country_codes = data.raw(), data.lookup("country_codes")
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    revision_log = spark.read.parquet(f"{folder}/grant_revisions.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    workspace = Workspace.for_job(spark, "refresh_revised_years", output)
     if not workspace.table(revisions.INDEX_BY_YEAR).version():
         revisions.store_index_by_year(workspace, raw, country_codes)
-    return revisions.refresh_revised_years(workspace, raw, data.table("grant_revisions"), country_codes)
+    return revisions.refresh_revised_years(workspace, raw, revision_log, country_codes)

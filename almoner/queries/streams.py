@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.dataset import Dataset
 from almoner.plans.revisions import GrantStore
+from almoner.schema import CODE_LEVELS
+from almoner.sources.lookups import read_lookup
 from almoner.sources.workspace import Workspace
 from almoner.streaming import grants
 from almoner.streaming.control import read_appended, replay_files, replay_table
@@ -13,45 +14,56 @@ from almoner.streaming.revisions import apply_revision_stream
 
 def stream_enrich_grants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Tag, clean and enrich grants as they arrive, appending them to the main and long tables."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "stream_enrich_grants", output)
-    lookups = (data.goal_maps(), data.lookup("goal_names"), data.lookup("country_codes"))
-    replay_table(data.raw(), grants.append_enriched_grants, workspace, *lookups)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    goal_names = read_lookup(spark, folder, "goal_names")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    workspace = Workspace.for_job(spark, "stream_enrich_grants", output)
+    replay_table(raw, grants.append_enriched_grants, workspace, goal_maps, goal_names, country_codes)
     return read_appended(workspace, grants.LIVE_MAIN)
 
 
 def stream_goal_funding(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the yearly funding of each goal current as grants arrive."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "stream_goal_funding", output)
-    replay_table(data.raw(), grants.track_goal_funding, workspace, data.goal_maps())
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
+    workspace = Workspace.for_job(spark, "stream_goal_funding", output)
+    replay_table(raw, grants.track_goal_funding, workspace, goal_maps)
     return workspace.table(grants.GOAL_FUNDING).read()
 
 
 def stream_adequacy_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the adequacy index current as grants arrive, rescoring the years that each batch touches."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "stream_adequacy_index", output)
-    replay_table(data.raw(), grants.track_adequacy_index, workspace, data.lookup("country_codes"))
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    country_codes = read_lookup(spark, folder, "country_codes")
+    workspace = Workspace.for_job(spark, "stream_adequacy_index", output)
+    replay_table(raw, grants.track_adequacy_index, workspace, country_codes)
     return workspace.table(grants.LIVE_INDEX).read()
 
 
 def stream_monthly_intake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count the grants and money reported each month per macro-region, ignoring rows that are sent again."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
     workspace = Workspace.for_job(spark, "stream_monthly_intake", output)
-    replay_table(Dataset(spark, folder).raw(), grants.track_monthly_intake, workspace)
+    replay_table(raw, grants.track_monthly_intake, workspace)
     return workspace.table(grants.MONTHLY_INTAKE).read()
 
 
 def stream_apply_revisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the stored grants current from revisions that arrive out of order."""
-    data, workspace = Dataset(spark, folder), Workspace.for_job(spark, "stream_apply_revisions", output)
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    revision_log = spark.read.parquet(f"{folder}/grant_revisions.parquet")
+    workspace = Workspace.for_job(spark, "stream_apply_revisions", output)
     store = GrantStore(workspace)
     if not store.exists():
-        store.load(data.raw())
-    replay_table(data.table("grant_revisions"), apply_revision_stream, workspace)
+        store.load(raw)
+    replay_table(revision_log, apply_revision_stream, workspace)
     return store.read()
 
 
 def stream_workbook_inbox(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load each delivered workbook once, and return the ledger of what was loaded or refused."""
+    delivered = spark.read.parquet(f"{folder}/grant_workbooks.parquet")
     workspace = Workspace.for_job(spark, "stream_workbook_inbox", output)
-    replay_files(Dataset(spark, folder).table("grant_workbooks"), "xlsx", load_workbook_stream, workspace)
+    replay_files(delivered, "xlsx", load_workbook_stream, workspace)
     return workbook_ledger(workspace)

@@ -25,6 +25,9 @@ GOAL_NUMBERS = range(1, 18)
 INDICATOR_PREFIX = "sdg_goal_"
 INDICATORS = tuple(f"{INDICATOR_PREFIX}{goal}" for goal in GOAL_NUMBERS)
 
+# The code columns from which goals are inferred, in the order in which their maps are consulted.
+CODE_LEVELS = ("subsector", "sector")
+
 # Free-text names that are trimmed before anything is grouped by them.
 LABELS = (DONOR, "donor_country", MACRO_REGION, "region", COUNTRY, SECTOR, SUBSECTOR, CHANNEL)
 

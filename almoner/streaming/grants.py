@@ -17,7 +17,7 @@ from almoner.operators.enrichment import enrich_grants, map_country_iso3
 from almoner.operators.profiles import category_list
 from almoner.operators.tagging import GoalMaps, assign_goals, explode_goals, goal_long, tag_grants
 from almoner.operators.totals import add_up, funding_totals
-from almoner.reports.goals import yearly_goal_funding
+from almoner.queries.goals import yearly_goal_funding
 from almoner.schema import AMOUNT, COUNTRY, ISO3, MACRO_REGION, POOLED, SECTOR, YEAR
 from almoner.sources.scratch import materialized
 from almoner.sources.workspace import Workspace

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from almoner.dataset import Dataset
 from almoner.session import build_session, temporary_settings
 from almoner.sources.workspace import Workspace
 from tests import builders
+from tests.dataset import Dataset
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""A folder of input tables, and the grants in it at each level of preparation."""
+"""A folder of test tables, and the grants in it at each level of preparation."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -9,9 +9,7 @@ from almoner.operators.adequacy import index_of_raw_grants
 from almoner.operators.cleaning import clean_grants, filter_grants
 from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.tagging import GoalMaps, assign_goals
-from almoner.schema import InputError
 from almoner.sources.deliveries import unpack_deliveries
-from almoner.sources.files import exists
 from almoner.sources.lookups import Lookups, read_lookup
 from almoner.sources.scratch import scratch_folder
 
@@ -25,9 +23,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A table with whatever columns it has."""
-        if not exists(self.spark, path := f"{self.folder}/{name}.parquet"):
-            raise InputError(f"{self.folder} holds no {name}.parquet")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def lookup(self, name: str) -> DataFrame:
         """One of the lookups."""
@@ -45,11 +41,6 @@ class Dataset:
         """The grants as they were landed."""
         return self.table("grants_raw")
 
-    def spread_raw(self) -> DataFrame:
-        """The landed grants for jobs that write them out again. Too few splits would leave cores idle in each stage."""
-        raw, cores = self.raw(), self.spark.sparkContext.defaultParallelism
-        return raw.repartition(cores) if 2 * raw.rdd.getNumPartitions() <= cores else raw
-
     def with_goals(self) -> DataFrame:
         """The raw grants with `sdg_goals`."""
         return assign_goals(self.raw(), self.goal_maps())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.operators.adequacy import adequacy_index
-from almoner.reports import adequacy, estimates
+from almoner.queries import adequacy, estimates
 from almoner.schema import AMOUNT, COUNTRY, SECTOR, YEAR
 from tests.builders import prepared
 from tests.comparing import assert_same_rows, expected
@@ -60,7 +60,7 @@ def test_index_equals_the_hand_calculation(grants):
 
 
 def test_summary_equals_the_hand_calculation(grants):
-    summary = adequacy.adequacy_summary(adequacy_index(grants)).first()
+    summary = adequacy.summarize_index(adequacy_index(grants)).first()
     assert tuple(summary) == (10, 2, 3, 4, 0.9375, 2.4, 2021, "Ardia", "Health")
 
 
@@ -79,7 +79,7 @@ def test_scores_depend_on_neither_currency_unit_nor_partitioning(sample):
 
 
 def test_allocation_spends_the_budget_and_leaves_no_cell_below_the_floor(grants):
-    top_ups = adequacy.next_dollar_allocation(grants, budget_share=0.25).toPandas()
+    top_ups = adequacy.allocate_budget(grants, budget_share=0.25).toPandas()
     assert top_ups.groupby(YEAR).top_up.sum().to_dict() == pytest.approx({2021: 25, 2022: 11.25})
     cells = adequacy.expected_funding(grants).toPandas().merge(top_ups[[*CELL, "top_up"]], how="left").fillna(0)
     floor = cells[YEAR].map(top_ups.groupby(YEAR).floor_level.max())
@@ -93,13 +93,14 @@ def test_balanced_adequacy_equals_a_direct_fit(request, tables):
     for margin in [COUNTRY, SECTOR] * 20:
         sums = cells.groupby([YEAR, margin])[["cs_funding", "fit"]].transform("sum")
         cells["fit"] *= sums.cs_funding / sums.fit
-    found = adequacy.balanced_adequacy(data.index()).toPandas().merge(cells[[*CELL, "fit"]], how="outer", on=CELL)
+    balanced = adequacy.balanced_adequacy(data.spark, data.folder).toPandas()
+    found = balanced.merge(cells[[*CELL, "fit"]], how="outer", on=CELL)
     np.testing.assert_allclose(found.expected_funding, found.fit, rtol=1e-9, equal_nan=False)
     np.testing.assert_allclose(found.balanced_score, found.cs_funding / found.fit, rtol=1e-9)
 
 
 def test_intervals_agree_with_resampling_every_grant(sample):
-    intervals = estimates.adequacy_uncertainty(sample.cleaned(codes=True))
+    intervals = estimates.adequacy_uncertainty(sample.spark, sample.folder)
     scored = sample.index().where(F.col("fai_score").isNotNull())
     assert_same_rows(*(table.select(*CELL, "fai_score", "grant_count") for table in (intervals, scored)))
 
@@ -118,6 +119,6 @@ def test_intervals_agree_with_resampling_every_grant(sample):
 def test_intervals_are_repeatable_to_the_last_bit(odd):
     grants = odd.cleaned(codes=True)
     first, second = (
-        sorted(estimates.adequacy_uncertainty(table).collect()) for table in (grants, grants.repartition(5))
+        sorted(estimates.bootstrap_intervals(table).collect()) for table in (grants, grants.repartition(5))
     )
     assert first == second

@@ -5,8 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.queries import overview
-from almoner.reports import estimates
+from almoner.queries import estimates
 from almoner.schema import AMOUNT, CHANNEL, DONOR, ISO3, SECTOR, YEAR
 from tests.comparing import assert_same_rows, expected
 
@@ -18,7 +17,7 @@ def test_reach_is_exact_for_small_groups(request, spark, tables):
     rows = rows.dropna(subset=[ISO3, "period"])
     groups = pd.concat([rows, rows.assign(period="all")]).groupby([ISO3, "period"])
     wanted = [(*key, len(group), group[DONOR].nunique(), group[CHANNEL].nunique()) for key, group in groups]
-    assert sorted(map(tuple, overview.approx_reach(spark, folder).collect())) == wanted
+    assert sorted(map(tuple, estimates.approx_reach(spark, folder).collect())) == wanted
 
 
 def test_reach_of_large_groups_is_close_bounded_and_blind_to_repeats(spark):
@@ -41,7 +40,7 @@ def test_grant_size_quantiles_are_amounts_of_nearly_the_right_rank(request, spar
     folder = request.getfixturevalue(tables)
     rows = expected(folder, "cleaned_grants", f"{YEAR}, {SECTOR}, {AMOUNT}").to_pandas()
     groups = rows.dropna().groupby([YEAR, SECTOR])
-    found = overview.approx_grant_size_quantiles(spark, folder).collect()
+    found = estimates.approx_grant_size_quantiles(spark, folder).collect()
     assert len(found) == groups.ngroups
     for year, sector, count, *quantiles in found:
         amounts = np.sort(groups.get_group((year, sector))[AMOUNT])

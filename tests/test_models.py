@@ -6,9 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.models import donors, forecast, labels, themes
+from almoner.models import forecast, labels, portfolios, themes
 from almoner.operators.tagging import assign_goals
-from almoner.queries import models
 from almoner.schema import AMOUNT, DONOR, ISO3, MARKERS, SECTOR, YEAR
 from almoner.sources.csv_tables import read_csv
 from tests.builders import prepared
@@ -29,7 +28,7 @@ def test_goal_model_beats_the_hand_made_maps(spark, sample_folder, workspace):
     def f1_score(pairs):
         return 2 * sum(len(set(a) & set(b)) for a, b in pairs) / sum(len(a) + len(b) for a, b in pairs)
 
-    found = models.predict_goals(spark, sample_folder, workspace.folder).toPandas()
+    found = labels.predict_goals(spark, sample_folder, workspace.folder).toPandas()
     grants = expected(sample_folder, "grants_with_goals", f"parsed.declared, inferred, {YEAR}").to_pylist()
     by_map = [(row["declared"], row["inferred"]) for row in grants if row["declared"] and (row[YEAR] or 0) >= 2023]
     tested = found[found.split == "test"]
@@ -46,7 +45,7 @@ def test_goal_model_beats_the_hand_made_maps(spark, sample_folder, workspace):
 
 
 def test_sector_model_halves_the_errors_of_the_commonest_sector(spark, sample_folder, workspace):
-    found = models.predict_sector(spark, sample_folder, workspace.folder).toPandas()
+    found = labels.predict_sector(spark, sample_folder, workspace.folder).toPandas()
     grants = expected(sample_folder, "cleaned_grants", f"{SECTOR}, {YEAR}").to_pandas()
     training = grants[~(grants[YEAR] >= 2023)][SECTOR].dropna()
     tested = found[found.split == "test"]
@@ -59,7 +58,7 @@ def test_sector_model_halves_the_errors_of_the_commonest_sector(spark, sample_fo
 
 
 def test_marker_model_ranks_targeted_grants_first(spark, sample_folder, workspace):
-    found = models.predict_markers(spark, sample_folder, workspace.folder).toPandas()
+    found = labels.predict_markers(spark, sample_folder, workspace.folder).toPandas()
     grants = expected(sample_folder, "enrich_main_table").to_pandas()
     training_pairs = grants[~(grants[YEAR] >= 2023)][list(MARKERS)].isin([0, 1, 2]).to_numpy().sum()
     tested = found[found.split == "test"]
@@ -72,7 +71,7 @@ def test_marker_model_ranks_targeted_grants_first(spark, sample_folder, workspac
 
 
 def test_delivery_model_ranks_short_payments_first(spark, sample_folder, workspace):
-    found = models.under_delivery_risk(spark, sample_folder, workspace.folder).toPandas()
+    found = labels.under_delivery_risk(spark, sample_folder, workspace.folder).toPandas()
     area = area_under_roc(found.under_delivered, found.risk)
     assert found.risk.between(0, 1).all()
     assert area >= 0.62
@@ -85,11 +84,11 @@ def test_models_answer_with_little_or_nothing_to_learn_from(spark, odd, workspac
     grants = prepared(
         spark, columns, [(first_year, "1.1", "Water", "0", 1.0, "2"), ("2023", "5.1", "Care", "1", 1.0, "1")]
     )
-    sectors = {row.predicted_sector for row in labels.predict_sector(grants, workspace).collect()}
+    sectors = {row.predicted_sector for row in labels.sector_predictions(grants, workspace).collect()}
     assert sectors == ({"Water"} if first_year == "2022" else {None})
-    assert all(row.predicted_goals for row in labels.predict_goals(grants, odd.goal_maps(), workspace).collect())
-    assert all(0 <= row.risk <= 1 for row in labels.under_delivery_risk(grants, workspace).collect())
-    markers = labels.predict_markers(assign_goals(grants, odd.goal_maps()), workspace)
+    assert all(row.predicted_goals for row in labels.goal_predictions(grants, odd.goal_maps(), workspace).collect())
+    assert all(0 <= row.risk <= 1 for row in labels.delivery_risks(grants, workspace).collect())
+    markers = labels.marker_predictions(assign_goals(grants, odd.goal_maps()), workspace)
     assert all(0 <= row.probability <= 1 for row in markers.collect())
 
 
@@ -97,7 +96,7 @@ def test_segments_are_tight_and_their_means_are_stored(spark, sample_folder, wor
     grants = expected(sample_folder, "cleaned_grants", f"{DONOR}, {SECTOR}, {AMOUNT}").to_pandas()
     paid = grants.query(f"{AMOUNT} > 0").pivot_table(AMOUNT, DONOR, SECTOR, "sum", fill_value=0)
     profiles = paid.div(paid.sum(axis=1), axis=0)
-    found = models.donor_segments(spark, sample_folder, workspace.folder).toPandas().set_index(DONOR).sort_index()
+    found = portfolios.donor_segments(spark, sample_folder, workspace.folder).toPandas().set_index(DONOR).sort_index()
     means = profiles.groupby(found.segment).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
 
@@ -118,11 +117,11 @@ def test_three_thousand_sectors(spark, workspace):
         for year in ("2022", "2023")
     ]
     grants = prepared(spark, [DONOR, SECTOR, "project_title", "year", AMOUNT], rows)
-    predictions = labels.predict_sector(grants, workspace).collect()
+    predictions = labels.sector_predictions(grants, workspace).collect()
     assert len(predictions) == 3000 and all(row.predicted_sector == row[SECTOR] for row in predictions)
 
     # Each donor has 75 sectors of its own, so its distance follows from the size of its segment.
-    found = donors.donor_segments(grants, workspace).toPandas()
+    found = portfolios.segment_donors(grants, workspace).toPandas()
     sizes = found.groupby("segment")[DONOR].transform("count")
     assert len(found) == 40
     np.testing.assert_allclose(found.distance, np.sqrt((1 - 1 / sizes) / 75), atol=1e-9)
@@ -130,7 +129,7 @@ def test_three_thousand_sectors(spark, workspace):
 
 def test_fewer_profiles_than_segments(spark, workspace):
     grants = prepared(spark, [DONOR, SECTOR, AMOUNT], [("a", "Care", 1.0), ("b", "Care", 7.0), ("c", "Water", 1e-12)])
-    found = {row[DONOR]: row for row in donors.donor_segments(grants, workspace).collect()}
+    found = {row[DONOR]: row for row in portfolios.segment_donors(grants, workspace).collect()}
     assert found["a"].segment == found["b"].segment != found["c"].segment
     assert [row.distance for row in found.values()] == [0, 0, 0]
 
@@ -139,7 +138,7 @@ def test_recommendations_are_new_countries_and_beat_chance(spark, sample_folder,
     grants = expected(sample_folder, "coded_grants", f"{DONOR}, {ISO3}, {YEAR}, {AMOUNT}").to_pandas()
     grants = grants.dropna().query(f"{AMOUNT} > 0")
     history, later = (grants.query(f"{YEAR} {side} 2023").groupby(DONOR)[ISO3].agg(set) for side in ("<", ">="))
-    found = models.recommend_countries(spark, sample_folder, workspace.folder).toPandas().sort_values("position")
+    found = portfolios.recommend_countries(spark, sample_folder, workspace.folder).toPandas().sort_values("position")
     hits = at_random = 0
     for donor, known in history.items():
         picks, candidates = found[found[DONOR] == donor], set().union(*history) - known
@@ -155,7 +154,7 @@ def test_recommendations_are_new_countries_and_beat_chance(spark, sample_folder,
 def test_forecasts_beat_repeating_the_year_before(spark, sample_folder, workspace):
     grants = expected(sample_folder, "coded_grants", f"{ISO3}, {SECTOR}, {YEAR}, {AMOUNT}").to_pandas()
     yearly = grants.groupby([ISO3, SECTOR, YEAR])[AMOUNT].sum().unstack()
-    found = models.forecast_funding(spark, sample_folder, workspace.folder).toPandas()
+    found = forecast.forecast_funding(spark, sample_folder, workspace.folder).toPandas()
     found = found.set_index([ISO3, SECTOR]).sort_index()
     for target in (2023, 2024):
         known = yearly[yearly.loc[:, yearly.columns < target].notna().any(axis=1)].fillna(0)
@@ -176,7 +175,7 @@ def test_forecasts_beat_repeating_the_year_before(spark, sample_folder, workspac
 
 def test_a_forecast_does_not_see_its_own_year(odd):
     grants = odd.cleaned(codes=True)
-    forecasts = (forecast.forecast_funding(table) for table in (grants, grants.where(F.col(YEAR) < 2023)))
+    forecasts = (forecast.funding_forecasts(table) for table in (grants, grants.where(F.col(YEAR) < 2023)))
     assert_same_rows(*(table.where(F.col("target_year") == 2023).drop("actual_funding") for table in forecasts))
 
 
@@ -189,7 +188,7 @@ def test_themes_of_goalless_grants_point_to_the_right_goals(spark, odd):
             rows.append((targets, f"7000{goal}", "support for the " + " ".join(chance.choice(topic.split(), 4)), 1.0))
         rows += [(f"{goal}.1", None, "withheld on request", 1.0)] * 20
     grants = prepared(spark, ["sdg_focus", "subsector", "project_description", AMOUNT], rows)
-    found = themes.untagged_grant_themes(assign_goals(grants, odd.goal_maps()), themes=3, words_shown=4).collect()
+    found = themes.find_themes(assign_goals(grants, odd.goal_maps()), themes=3, words_shown=4).collect()
 
     assert {row.suggested_goal: row.grant_count for row in found} == {3: 60, 4: 60, 6: 60, None: 7}
     for row in found:
@@ -202,6 +201,6 @@ def test_a_theme_of_rare_words_is_found_among_many_commoner_ones(spark, odd):
     common = " ".join(f"w{number}" for number in range(20_500))
     rows = [("3.1", common)] * 30 + [("6.1", "well pump")] * 30 + [(None, common)] * 6 + [(None, "well pump")] * 5
     grants = assign_goals(prepared(spark, ["sdg_focus", "project_description"], rows), odd.goal_maps())
-    found = themes.untagged_grant_themes(grants, themes=4).collect()
+    found = themes.find_themes(grants, themes=4).collect()
     assert sorted((row.suggested_goal, row.grant_count) for row in found) == [(3, 6), (6, 5)]
     assert "well, pump" in [row.top_words for row in found]

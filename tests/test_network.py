@@ -9,7 +9,7 @@ import pytest
 
 from almoner.operators.graph import connected_components, page_rank
 from almoner.operators.neighbours import nearest_neighbours
-from almoner.reports import donors, network
+from almoner.queries import donors, network
 from almoner.schema import AMOUNT, CHANNEL, DONOR, ISO3, SECTOR
 from tests.builders import prepared
 from tests.comparing import expected
@@ -53,7 +53,7 @@ def test_funding_network_rank(request, tables):
     data = request.getfixturevalue(tables)
     links = grants_of(data)[[DONOR, CHANNEL, AMOUNT]].dropna().set_axis(["source", "target", "weight"], axis=1)
     links = links.query("weight > 0 and source != target")
-    found = network.funding_network_rank(data.cleaned()).toPandas().set_index("organization").sort_index()
+    found = network.funding_network_rank(data.spark, data.folder).toPandas().set_index("organization").sort_index()
     pd.testing.assert_series_equal(found.score, solved_ranks(links), check_names=False, rtol=1e-8, atol=0)
     assert found.funder_count[found.funder_count > 0].to_dict() == links.groupby("target").source.nunique().to_dict()
     assert found.fundee_count[found.fundee_count > 0].to_dict() == links.groupby("source").target.nunique().to_dict()
@@ -64,12 +64,12 @@ def test_cofunding_components(request, tables):
     data = request.getfixturevalue(tables)
     groups = groups_of(grants_of(data)[[DONOR, CHANNEL]].dropna().drop_duplicates().to_numpy())
     wanted = sorted((name, min(group), len(group)) for group in groups for name in group)
-    assert sorted(map(tuple, network.cofunding_components(data.cleaned()).collect())) == wanted
+    assert sorted(map(tuple, network.cofunding_components(data.spark, data.folder).collect())) == wanted
 
 
 def test_an_organization_linked_only_to_itself_is_a_component(spark):
     grants = prepared(spark, [DONOR, CHANNEL], [("Solo", " Solo "), ("Lone", None)])
-    assert [tuple(row) for row in network.cofunding_components(grants).collect()] == [("Solo", "Solo", 1)]
+    assert [tuple(row) for row in network.connected_organizations(grants).collect()] == [("Solo", "Solo", 1)]
 
 
 def test_planted_communities_are_found_despite_a_hub_and_stray_grants(spark):
@@ -80,7 +80,7 @@ def test_planted_communities_are_found_despite_a_hub_and_stray_grants(spark):
             circles = [circle] * 14 + chance.choices("ABCD", k=2)
             rows += [(f"{circle}{member}", f"{owner} channel {chance.randrange(10)}") for owner in circles]
             rows += [(f"{circle}{member}", "hub")] * 2
-    found = network.cofunding_communities(prepared(spark, [DONOR, CHANNEL], rows)).collect()
+    found = network.donor_communities(prepared(spark, [DONOR, CHANNEL], rows)).collect()
     assert sorted(Counter(row.community for row in found).values()) == [1, 12, 12, 12, 12]
     for row in found:
         assert row.community[0] == row[DONOR][0]
@@ -106,7 +106,7 @@ def assert_near_best(found, weights, count, quality):
 def test_similar_donors(request, tables):
     data = request.getfixturevalue(tables)
     portfolios = grants_of(data).query(f"{AMOUNT} > 0").pivot_table(AMOUNT, DONOR, [ISO3, SECTOR], "sum", fill_value=0)
-    assert_near_best(donors.similar_donors(data.cleaned(codes=True)).toPandas(), portfolios, 5, 0.95)
+    assert_near_best(donors.similar_donors(data.spark, data.folder).toPandas(), portfolios, 5, 0.95)
 
 
 def test_the_search_widens_until_it_is_good_enough(spark):

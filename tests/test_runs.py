@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.dataset import Dataset
 from almoner.plans import full_run, stages
 from almoner.schema import AMOUNT, COMMITMENT, GRANT_COLUMNS, ISO3, InputError
 from almoner.sources.csv_tables import read_csv
@@ -15,6 +14,7 @@ from almoner.sources.workbooks import GRANT_SHEET
 from almoner.sources.workspace import Workspace
 from tests.builders import arrow_table, frame, workbook, write_tables
 from tests.comparing import assert_same_rows, expected
+from tests.dataset import Dataset
 from tests.direct import written_records
 
 

@@ -11,7 +11,7 @@ from almoner.operators.revisions import superseded_rows
 from almoner.plans import stages
 from almoner.plans.landing import land_csv_files
 from almoner.queries import catalog
-from almoner.reports.overview import sector_trend
+from almoner.queries.overview import funding_by_year_and_sector
 from almoner.session import temporary_settings
 from almoner.sources.deliveries import watch_deliveries
 from almoner.sources.workbooks import mark_copies
@@ -112,7 +112,7 @@ def test_the_workbook_inbox_shuffles_no_file_content(spark, odd, workspace):
 
 def test_dashboard_filters_reach_the_scan_of_a_stored_table(odd, workspace):
     main = workspace.store("main", odd.cleaned())
-    plan = final_plan(sector_trend(filter_grants(main, years=[2021], regions=["Thalune", "Veldara"])))
+    plan = final_plan(funding_by_year_and_sector(filter_grants(main, years=[2021], regions=["Thalune", "Veldara"])))
     assert "EqualTo(year_clean,2021)" in plan and "In(region_macro" in plan
 
 

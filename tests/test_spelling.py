@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from almoner.operators.spelling import close_matches, one_edit_links
-from almoner.reports import audits
+from almoner.queries import audits
 from almoner.schema import DONOR
 from tests.builders import read_rows
 from tests.comparing import expected
@@ -56,7 +56,7 @@ def test_country_aliases(request, tables):
         edits, closest = min((distance(row["country"].lower(), label.lower()), label) for label in codes)
         suggestion = (closest, codes[closest], edits) if edits <= 2 else (None, None, None)
         wanted.append((row["country"], row["grant_count"], *suggestion))
-    found = audits.suggest_country_aliases(data.cleaned(), data.lookup("country_codes")).collect()
+    found = audits.suggest_country_aliases(data.spark, data.folder).collect()
     assert sorted(map(tuple, found)) == sorted(wanted)
 
 
@@ -72,4 +72,4 @@ def test_donor_name_clusters(request, tables):
         for cluster in clusters
         for name in cluster
     ]
-    assert sorted(map(tuple, audits.donor_name_clusters(data.cleaned()).collect())) == sorted(wanted)
+    assert sorted(map(tuple, audits.donor_name_clusters(data.spark, data.folder).collect())) == sorted(wanted)
