@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--csv-files", help="a folder of .csv files")
     run.add_argument("--lookups", required=True, help="folder with the five lookups")
     run.add_argument("--resume", action="store_true", help="keep the stages that the last attempt finished")
-    run.add_argument("--keep-extras", action="store_true", help="keep the CSV files' other columns, and their file_id")
+    run.add_argument("--keep-extras", action="store_true", help="keep the files' other columns, and their file_id")
 
     rerun = commands.add_parser("rerun", help="run some stages again on a published folder, after editing a lookup")
     rerun.set_defaults(action=_rerun)
@@ -137,10 +137,6 @@ def _parameter(text: str) -> Any:
         return text
 
 
-def _layout(options: argparse.Namespace) -> SheetLayout:
-    return SheetLayout(options.sheet, aliases=dict(options.alias))
-
-
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = {name: _parameter(value) for name, value in options.set}
     query = catalog()[options.name]
@@ -160,10 +156,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace, lookups = Workspace(spark, options.output), Lookups.read(spark, options.lookups)
     if options.parquet and options.alias:
         raise InputError("--alias applies to --workbooks and --csv-files")
-    if options.workbooks and options.keep_extras:
-        raise InputError("--keep-extras applies to --csv-files; Parquet input keeps all its columns anyway")
     if options.workbooks:
-        full_run.run_from_workbooks(workspace, options.workbooks, lookups, _layout(options), options.resume)
+        layout = SheetLayout(options.sheet, aliases=dict(options.alias), keep_extras=options.keep_extras)
+        full_run.run_from_workbooks(workspace, options.workbooks, lookups, layout, options.resume)
     elif options.csv_files:
         layout = CsvLayout(dict(options.alias), options.keep_extras)
         full_run.run_from_csv_files(workspace, options.csv_files, lookups, layout, options.resume)
@@ -200,7 +195,7 @@ def _start_stream(spark: SparkSession, options: argparse.Namespace) -> list[Stre
     workspace = Workspace(spark, options.output)
     if options.job == "workbooks":
         deliveries = watch_deliveries(spark, options.inbox, "xlsx", options.files_per_batch)
-        return load_workbook_stream(deliveries, workspace, _layout(options))
+        return load_workbook_stream(deliveries, workspace, SheetLayout(options.sheet, aliases=dict(options.alias)))
     if options.job == "revisions":
         if options.parquet and not (store := GrantStore(workspace)).exists():
             store.load(spark.read.parquet(options.parquet))

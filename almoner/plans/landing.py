@@ -38,9 +38,12 @@ def land_workbooks(workspace: Workspace, deliveries: DataFrame, layout: SheetLay
     `deliveries` comes from `read_deliveries`, or is a table of files if there are too many to list.
     """
     with materialized(scan_workbooks(deliveries, layout)) as scan:
+        headers = scan.where(F.col("status").isNotNull()).select(F.explode(F.map_keys("extras")))
+        names = headers.distinct().collect() if layout.keep_extras else []
+        extras = _extra_columns((name for (name,) in names), reserved=["sheet_row", *layout.schema.names])
         landed, _ = run_together(
             workspace.spark,
-            lambda: workspace.store(LANDED, accepted_rows(scan, layout)),
+            lambda: workspace.store(LANDED, accepted_rows(scan, layout, extras)),
             lambda: workspace.quarantine("workbooks", refused_workbooks(scan)),
         )
     return landed
@@ -73,9 +76,9 @@ def landed_grants(workspace: Workspace) -> DataFrame:
     return accepted_records(landed) if "overlong_record" in landed.columns else landed
 
 
-def _extra_columns(header_names: Iterable[str]) -> dict[str, str]:
+def _extra_columns(header_names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
     """The column for each extra header name: the name itself, with 'extra_' before it for as long as that is taken."""
-    taken = {name.lower() for name in ("", *RECORD_COLUMNS, *GRANT_COLUMNS, *ADDED_COLUMNS)}
+    taken = {name.lower() for name in ("", *reserved, *RECORD_COLUMNS, *GRANT_COLUMNS, *ADDED_COLUMNS)}
     columns = {}
     for name in sorted(set(header_names) - set(GRANT_COLUMNS)):
         columns[name] = name

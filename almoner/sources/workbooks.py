@@ -40,18 +40,23 @@ _SCAN_SCHEMA = pa.schema(
         "content": pa.binary(),
         "sheet_row": pa.int32(),
         "cells": pa.list_(pa.string()),
+        "extras": pa.map_(pa.string(), pa.string()),
     }
 )
 
 
 @dataclass(frozen=True)
 class SheetLayout:
-    """Where a workbook keeps its grants. `aliases` maps other header names to declared ones."""
+    """Where a workbook keeps its grants. `aliases` maps other header names to declared ones.
+
+    With `keep_extras`, a landing keeps the columns that are then not declared, as text.
+    """
 
     sheet: str = "complete_p4d3_df"
     schema: T.StructType = field(default_factory=lambda: GRANT_SCHEMA)
     required: Sequence[str] = REQUIRED_COLUMNS
     aliases: Mapping[str, str] = field(default_factory=dict)
+    keep_extras: bool = False
 
 
 GRANT_SHEET = SheetLayout()
@@ -70,7 +75,7 @@ def scan_workbooks(deliveries: DataFrame, layout: SheetLayout = GRANT_SHEET, wit
 
 def verdicts(scan: DataFrame) -> DataFrame:
     """One row per workbook. `status` is 'unreadable', 'no_sheet', 'missing_columns' or 'ok'."""
-    return scan.where(F.col("status").isNotNull()).drop("sheet_row", "cells")
+    return scan.where(F.col("status").isNotNull()).drop("sheet_row", "cells", "extras")
 
 
 def refused_workbooks(scan: DataFrame) -> DataFrame:
@@ -78,10 +83,17 @@ def refused_workbooks(scan: DataFrame) -> DataFrame:
     return verdicts(scan).where(F.col("status") != OK)
 
 
-def accepted_rows(scan: DataFrame, layout: SheetLayout = GRANT_SHEET) -> DataFrame:
-    """`file_id`, `sheet_row` and the declared columns, for each data row of the accepted workbooks."""
+def accepted_rows(
+    scan: DataFrame, layout: SheetLayout = GRANT_SHEET, extras: Mapping[str, str] | None = None
+) -> DataFrame:
+    """`file_id`, `sheet_row` and the declared columns, for each data row of the accepted workbooks.
+
+    `extras` maps further header names to the text columns that they become, null where a sheet lacks them.
+    """
     cells = F.col("cells")
-    columns = (typed_field(cells[at], column.dataType).alias(column.name) for at, column in enumerate(layout.schema))
+    columns = [typed_field(cells[at], column.dataType).alias(column.name) for at, column in enumerate(layout.schema)]
+    for header, name in (extras or {}).items():
+        columns.append(typed_field(F.try_element_at("extras", F.lit(header)), T.StringType()).alias(name))
     return scan.where(F.col("sheet_row").isNotNull()).select("file_id", "sheet_row", *columns)
 
 
@@ -107,24 +119,32 @@ def _scan_files(layout: SheetLayout, with_rows: bool, batches: Iterator[pa.Recor
 def _scan_file(
     layout: SheetLayout, with_rows: bool, file_id: int, file_name: str, digest: str, content: bytes
 ) -> list[dict]:
-    """A verdict, then the rows. They are held back until the sheet is known to be intact to its end."""
+    """A verdict, then the rows. They are held back until the sheet is known to be intact to its end.
+
+    The `extras` of a verdict name the sheet's undeclared columns, and those of a row hold their cells.
+    """
     verdict = {"file_id": file_id, "file_name": file_name, "digest": digest}
     refusal = verdict | {"content": content}
     missing, places, rows, data_rows = layout.required, [None] * len(layout.schema), [], 0
+    extra_places = {}
     try:
         for number, cells in xlsx.sheet_rows(content, layout.sheet):
             if number == 1:
                 header = {layout.aliases.get(name, name): column for column, name in reversed(cells.items())}
                 missing = [name for name in layout.required if name not in header]
                 places = [header.get(name) for name in layout.schema.names]
+                if layout.keep_extras:
+                    extra_places = {name: header[name] for name in header if name not in layout.schema.names}
                 continue
             data_rows += 1
             if with_rows and not missing:
-                rows.append({"file_id": file_id, "sheet_row": number, "cells": list(map(cells.get, places))})
+                declared = [cells.get(column) for column in places]
+                extras = {name: cells.get(column) for name, column in extra_places.items()}
+                rows.append({"file_id": file_id, "sheet_row": number, "cells": declared, "extras": extras})
     except xlsx.NoSuchSheet:
         return [refusal | {"status": "no_sheet"}]
     except xlsx.DAMAGE:
         return [refusal | {"status": "unreadable"}]
     if missing:
         return [refusal | {"status": "missing_columns", "missing_columns": ",".join(missing), "data_rows": data_rows}]
-    return [verdict | {"status": OK, "data_rows": data_rows}, *rows]
+    return [verdict | {"status": OK, "data_rows": data_rows, "extras": dict.fromkeys(extra_places)}, *rows]

@@ -5,10 +5,12 @@ import io
 import random
 import re
 import zipfile
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
+from almoner.cli import main
 from almoner.functions.fields import NULL_WORDS
 from almoner.plans.landing import land_workbooks
 from almoner.queries import files, stages
@@ -151,3 +153,26 @@ def test_any_file_names_sheet_and_headers(spark, workspace, inbox):
     for rows in (read_workbooks(spark, inbox, layout), landed):
         assert [(row.sector, row.country, row.row_id) for row in rows.collect()] == [("120", "Ardia", None)]
     assert spark.read.parquet(workspace.path("quarantine", "workbooks")).isEmpty()
+
+
+def test_extra_columns_reach_the_main_table_under_free_names(odd_folder, workspace, tmp_path):
+    sheets = {
+        "first": [["note", "by", "sheet_row", "Year", "a.b", *REQUIRED_COLUMNS], ["late", "desk 4", 9, "FY", "dot"]],
+        "second": [["sdg_goal_3", "note", "note", *REQUIRED_COLUMNS], ["own", "NA", "repeat"], [None, 7]],
+        "header only": [["unused", *REQUIRED_COLUMNS]],
+        "refused": [["stray"], ["lacks the required columns"]],
+    }
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, rows in sheets.items():
+        (inbox / f"{name}.xlsx").write_bytes(workbook({GRANT_SHEET.sheet: rows}))
+    folders = ["--workbooks", str(inbox), "--lookups", odd_folder, "--output", workspace.folder]
+    assert main(["run", *folders, "--alias", "by=checker", "--keep-extras"]) == 0
+
+    table = workspace.table("main").read()
+    columns = ["sheet_row", "note", "checker", "extra_sheet_row", "extra_Year", "a.b", "extra_sdg_goal_3", "unused"]
+    assert Counter(tuple(row[name] for name in columns) for row in table.collect()) == {
+        (2, "late", "desk 4", "9", "FY", "dot", None, None): 1,
+        (2, None, None, None, None, None, "own", None): 1,
+        (3, "7", None, None, None, None, None, None): 1,
+    }
+    assert "stray" not in table.columns
