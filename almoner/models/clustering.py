@@ -10,6 +10,7 @@ from almoner.session import run_together
 
 def cluster(points: DataFrame, count: int, output: str, starts: int = 3, **options: object) -> DataFrame:
     """Add `output`, the number of each row's cluster of `features` in the tightest of the runs. All rows are fitted."""
-    options = {"k": count, "predictionCol": output, "maxIter": 50} | options
+    # The block solver, which Spark may pick by itself, can fail if there are fewer different points than clusters.
+    options = {"k": count, "predictionCol": output, "maxIter": 50, "solver": "row"} | options
     fits = (partial(KMeans(seed=seed, **options).fit, points) for seed in range(starts))
     return min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost).transform(points)
