@@ -155,7 +155,7 @@ def test_aliases_extras_and_the_warning_of_lacking_columns(workspace, tmp_path,
 
 
 def test_nested_columns_are_exported_as_json(spark, tmp_path):
-    nested = spark.range(1).select(F.lit([1, 2]).alias("list"), F.struct(F.lit("b").alias("a")).alias("pair"))
+    nested = spark.range(0, 1, 1, 1).select(F.lit([1, 2]).alias("list"), F.struct(F.lit("b").alias("a")).alias("pair"))
     write_csv(nested, str(tmp_path / "out"))
     assert written_records(tmp_path / "out") == [[["list", "pair"], ["[1,2]", '{"a":"b"}']]]
 
