@@ -64,7 +64,8 @@ def _main_themes(texts: DataFrame, themes: int, features: int) -> DataFrame:
     if texts.isEmpty():
         return texts.withColumn("theme", F.lit(None).cast("int"))
     counted = HashingTF(numFeatures=features, inputCol="words", outputCol="features").transform(texts)
-    return cluster(counted, themes, "theme", distanceMeasure="cosine", maxIter=STEPS).drop("features")
+    # The block solver, which Spark may pick by itself, can fail if there are fewer different texts than themes.
+    return cluster(counted, themes, "theme", distanceMeasure="cosine", solver="row", maxIter=STEPS).drop("features")
 
 
 def _sizes(themed: DataFrame) -> DataFrame:
