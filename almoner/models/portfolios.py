@@ -2,9 +2,10 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from almoner.functions.numbers import ratio
 from almoner.models import TEST_YEAR
@@ -27,19 +28,17 @@ def donor_segments(spark: SparkSession, folder: str, output: str | None = None,
     return segment_donors(grants, workspace, segments)
 
 
-def segment_donors(
-    grants: DataFrame, workspace: Workspace, segments: int = 8, starts: int = 3, dimensions: int = 512
-) -> DataFrame:
+def segment_donors(grants: DataFrame, workspace: Workspace, segments: int = 8, starts: int = 3) -> DataFrame:
     """Group donors by the share of their money that each sector gets, by the best of several runs of k-means.
 
     `distance` is that from a donor's shares to its segment's mean. The stored table `segment_profiles`
-    has each segment's size and mean share per sector. Both are exact for any number of sectors. For k-means
-    itself, the sectors are dealt out over `dimensions` axes, the most used first.
+    has each segment's size and mean share per sector. Every sector has an axis of its own, and a donor's
+    vector is sparse, so it costs only the sectors that the donor funds.
     """
     cells = paid_rows(grants, [DONOR, SECTOR]).groupBy(DONOR, SECTOR).agg(F.sum(AMOUNT).alias("paid"))
     cells = cells.withColumn("funding", F.sum("paid").over(Window.partitionBy(DONOR)))
     cells = materialize(cells.select(DONOR, SECTOR, "funding", ratio("paid", "funding").alias("share")))
-    assigned = materialize(_assign_segments(cells, segments, starts, dimensions))
+    assigned = materialize(_assign_segments(cells, segments, starts))
     cells = cells.join(assigned, DONOR)
 
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("donor_count"))
@@ -58,18 +57,24 @@ def segment_donors(
     return donors.join(whole, "segment").select(DONOR, "funding", "segment", distance)
 
 
-def _assign_segments(cells: DataFrame, segments: int, starts: int, dimensions: int) -> DataFrame:
-    sectors = number_rows(cells.groupBy(SECTOR).count(), [F.desc("count"), SECTOR])
-    axes = list(range(min(sectors.count(), dimensions)))
-    if not axes:
+def _assign_segments(cells: DataFrame, segments: int, starts: int) -> DataFrame:
+    sectors = number_rows(cells.select(SECTOR).distinct(), [SECTOR])
+    if not (size := sectors.count()):
         return cells.select(DONOR, F.lit(0).alias("segment"))
-    placed = cells.join(sectors.select(SECTOR, ((F.col("position") - 1) % dimensions).alias("axis")), SECTOR)
-    on_axes = placed.groupBy(DONOR, "axis").agg(F.sum("share").alias("share"))
-    points = materialize(share_profiles(on_axes, DONOR, "axis", "share", axes).sortWithinPartitions(DONOR))
-    points = points.withColumn("features", array_to_vector(F.col("profile")))
+    placed = cells.join(sectors.select(SECTOR, (F.col("position") - 1).alias("axis")), SECTOR)
+    profiles = placed.groupBy(DONOR).agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("entries"))
+    features = _sparse_vector(size, F.col("entries.axis"), F.col("entries.share")).alias("features")
+    points = materialize(profiles.select(DONOR, features).sortWithinPartitions(DONOR))
     return cluster(points, segments, "segment", starts).select(DONOR, "segment")
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def recommend_countries(
     spark: SparkSession, folder: str, output: str | None = None, count: int = 5, test_year: int = TEST_YEAR
 ) -> DataFrame:

@@ -127,6 +127,24 @@ def test_three_thousand_sectors(spark, workspace):
     np.testing.assert_allclose(found.distance, np.sqrt((1 - 1 / sizes) / 75), atol=1e-9)
 
 
+def test_sectors_far_apart_in_rank_keep_groups_of_donors_apart(spark, workspace):
+    # Eight groups have a sector each. 508 sectors with tiny amounts rank between the first four and the others.
+    groups = np.repeat(np.arange(8), [60, 60, 60, 60, 20, 20, 20, 20])
+    shares = np.zeros((len(groups), 516))
+    shares[np.arange(len(groups)), groups] = 1
+    for sector in range(8, 516):
+        shares[np.random.default_rng(sector).choice(len(groups), 30, replace=False), sector] = 1e-4
+    rows = [(f"{donor:03}", f"sector {sector}", shares[donor, sector]) for donor, sector in np.argwhere(shares)]
+    grants = prepared(spark, [DONOR, SECTOR, AMOUNT], rows)
+    found = portfolios.segment_donors(grants, workspace).toPandas().sort_values(DONOR)
+
+    shares /= shares.sum(axis=1, keepdims=True)
+    assert set(found.segment) == set(range(8))
+    means = np.stack([shares[found.segment == segment].mean(axis=0) for segment in range(8)])
+    assert (np.linalg.norm(shares[:, None] - means, axis=2).argmin(axis=1) == found.segment).all()
+    assert (found.distance**2).sum() <= 0.01 * ((shares - shares.mean(axis=0)) ** 2).sum()
+
+
 def test_fewer_profiles_than_segments(spark, workspace):
     grants = prepared(spark, [DONOR, SECTOR, AMOUNT], [("a", "Care", 1.0), ("b", "Care", 7.0), ("c", "Water", 1e-12)])
     found = {row[DONOR]: row for row in portfolios.segment_donors(grants, workspace).collect()}
