@@ -7,12 +7,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.schema import ADDED_COLUMNS, GRANT_COLUMNS
+from almoner.schema import ADDED_COLUMNS, GRANT_COLUMNS, InputError
 from almoner.session import run_together
-from almoner.sources.csv_blocks import BLOCK_BYTES, cut_headers, cut_records
-from almoner.sources.csv_deliveries import RECORD_COLUMNS, accepted_records, overlong_records, parse_records, with_names
-from almoner.sources.deliveries import read_deliveries
-from almoner.sources.scratch import materialized
+from almoner.sources.csv_deliveries import RECORD_COLUMNS, accepted_records, cut_files, parse_records, refused_records
+from almoner.sources.scratch import Scratch, materialized
 from almoner.sources.workbooks import GRANT_SHEET, SheetLayout, accepted_rows, refused_workbooks, scan_workbooks
 from almoner.sources.workspace import Workspace
 
@@ -20,6 +18,9 @@ log = logging.getLogger(__name__)
 
 LANDED = "landed"
 
+# More different header names than this mean that some files have no header, and no table should have them all.
+MOST_HEADER_NAMES = 5000
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -39,8 +40,7 @@ def land_workbooks(workspace: Workspace, deliveries: DataFrame, layout: SheetLay
     """
     with materialized(scan_workbooks(deliveries, layout)) as scan:
         headers = scan.where(F.col("status").isNotNull()).select(F.explode(F.map_keys("extras")))
-        names = headers.distinct().collect() if layout.keep_extras else []
-        extras = _extra_columns((name for (name,) in names), reserved=["sheet_row", *layout.schema.names])
+        extras = _extra_columns(headers, ["sheet_row", *layout.schema.names]) if layout.keep_extras else {}
         landed, _ = run_together(
             workspace.spark,
             lambda: workspace.store(LANDED, accepted_rows(scan, layout, extras)),
@@ -49,38 +49,38 @@ def land_workbooks(workspace: Workspace, deliveries: DataFrame, layout: SheetLay
     return landed
 
 
-def land_csv_files(
-    workspace: Workspace, folder: str, layout: CsvLayout = GRANT_CSV, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """Store the grants of all CSV files in a folder, and set aside the records longer than their header.
+def land_csv_files(workspace: Workspace, folder: str, layout: CsvLayout = GRANT_CSV) -> DataFrame:
+    """Store the grants of all CSV files in a folder, and set aside the records that do not fit their header.
 
-    Files are read in blocks of `block_bytes`, which changes no result. Grant columns that some files lack
-    are null there, with a warning.
+    Grant columns that some files lack are null there, with a warning.
     """
-    files = read_deliveries(workspace.spark, folder, "csv")
-    headers = with_names(cut_headers(files), layout.aliases)
+    with Scratch() as scratch:
+        files = cut_files(workspace.spark, folder, scratch)
+        layouts = files.layouts(layout.aliases)
 
-    def land() -> None:
-        names = headers.select(F.explode("header")).distinct().collect() if layout.keep_extras else []
-        records = with_names(cut_records(files, block_bytes), layout.aliases)
-        parsed = workspace.store(LANDED, parse_records(records, extras=_extra_columns(name for (name,) in names)))
-        workspace.quarantine("csv_records", overlong_records(parsed))
+        def land() -> None:
+            extras = _extra_columns(layouts.select(F.explode("names"))) if layout.keep_extras else {}
+            parsed = workspace.store(LANDED, parse_records(files, scratch.store(layouts), extras=extras))
+            workspace.quarantine("csv_records", refused_records(parsed))
 
-    run_together(workspace.spark, land, lambda: _warn_of_lacking_columns(headers))
+        run_together(workspace.spark, land, lambda: _warn_of_lacking_columns(layouts))
     return landed_grants(workspace)
 
 
 def landed_grants(workspace: Workspace) -> DataFrame:
     """The grants of the last landing, of either kind."""
     landed = workspace.table(LANDED).read()
-    return accepted_records(landed) if "overlong_record" in landed.columns else landed
+    return accepted_records(landed) if "refused_record" in landed.columns else landed
 
 
-def _extra_columns(header_names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
+def _extra_columns(header_names: DataFrame, reserved: Iterable[str] = ()) -> dict[str, str]:
     """The column for each extra header name: the name itself, with 'extra_' before it for as long as that is taken."""
+    names = {name for (name,) in header_names.distinct().take(MOST_HEADER_NAMES + 1)}
+    if len(names) > MOST_HEADER_NAMES:
+        raise InputError(f"The headers hold over {MOST_HEADER_NAMES} different names, too many to keep as columns")
     taken = {name.lower() for name in ("", *reserved, *RECORD_COLUMNS, *GRANT_COLUMNS, *ADDED_COLUMNS)}
     columns = {}
-    for name in sorted(set(header_names) - set(GRANT_COLUMNS)):
+    for name in sorted(names - set(GRANT_COLUMNS)):
         columns[name] = name
         while columns[name].lower() in taken:
             columns[name] = f"extra_{columns[name]}"
@@ -88,8 +88,8 @@ def _extra_columns(header_names: Iterable[str], reserved: Iterable[str] = ()) ->
     return columns
 
 
-def _warn_of_lacking_columns(headers: DataFrame) -> None:
-    lacking = headers.select(F.explode(F.array_except(F.lit(list(GRANT_COLUMNS)), "header")).alias("name"))
-    if files := dict(lacking.groupBy("name").count().collect()):
+def _warn_of_lacking_columns(layouts: DataFrame) -> None:
+    lacking = layouts.withColumn("name", F.explode(F.array_except(F.lit(list(GRANT_COLUMNS)), "names")))
+    if files := dict(lacking.groupBy("name").sum("file_count").collect()):
         counts = ", ".join(f"{name} ({files[name]})" for name in GRANT_COLUMNS if name in files)
         log.warning("These columns are null for so many CSV files, whose headers lack them: %s", counts)

@@ -1,20 +1,24 @@
 """CSV files as donors deliver them, where every file has a header of its own.
 
-Spark's CSV source applies one header to a whole folder and cannot tell a short record from a long one.
-So deliveries are first cut into records: rows of `file_id`, `header`, `record_number`, which is 0 for the
-header itself, and the text `record`. A pattern then cuts those into fields, in the JVM.
+Spark's CSV source applies one header to a whole folder, and cannot tell a missing last field from an empty
+one. So it is only asked for the records, which it streams from a file of any size. Each different header is
+then resolved once, and joined to its files' records. Everything runs in the JVM, by one rule at every size.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almoner.functions.fields import field_value, narrowest_type, typed_field
 from almoner.schema import GRANT_SCHEMA
+from almoner.sources.csv_tables import DIALECT
+from almoner.sources.deliveries import delivery_id, listing_options
+from almoner.sources.scratch import Scratch
 
-RECORD_COLUMNS = ("file_id", "record_number", "overlong_record")
+RECORD_COLUMNS = ("file_id", "record_number", "refusal_reason", "refused_record")
 
 # The quantifiers are possessive, so matching takes linear time and no stack on values of any length.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -22,68 +26,126 @@ _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def _fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+class CutFiles(NamedTuple):
+    """`records` has each record's `file`, `file_id`, text `record` and `place`, which counts up within a file.
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
+    `headers` has a row for each file that is not empty: `file`, `header_place`, `header` and its hash `layout`.
+    """
 
+    records: DataFrame
+    headers: DataFrame
+
+    def layouts(self, aliases: Mapping[str, str] | None = None) -> DataFrame:
+        """A row per different header: `layout`, `file_count`, and its `names`, renamed if they have an alias."""
+        pairs = (F.lit(name) for pair in (aliases or {}).items() for name in pair)
+        targets = F.create_map(*pairs).cast("map<string, string>")
+        names = F.transform(_fields(F.col("header")), lambda name: F.coalesce(F.try_element_at(targets, name), name))
+        different = self.headers.groupBy("layout", "header").agg(F.count("*").alias("file_count"))
+        return different.select("layout", "file_count", names.alias("names"))
 
-def records_of_files(deliveries: DataFrame) -> DataFrame:
-    """The records of a table that holds whole files as `content`. For a folder of files, see `csv_blocks`."""
-    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
-    return (
-        deliveries.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
-        .select("file_id", "header", F.posexplode_outer("records").alias("record_number", "record"))
-    )
 
+def cut_files(spark: SparkSession, folder: str, scratch: Scratch) -> CutFiles:
+    """Cut the CSV files of a folder and its subfolders into records, which are stored in `scratch`.
 
-def with_names(rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Turn the text `header` into its list of names, and rename those that have an alias."""
-    targets = F.create_map(*(F.lit(name) for pair in aliases.items() for name in pair)).cast("map<string, string>")
-    names = F.transform(_fields(F.col("header")), lambda name: F.coalesce(F.try_element_at(targets, name), name))
-    return rows.withColumn("header", names)
+    One task streams a file, since a line break may lie inside quotes. Storing the records spreads those of a
+    large file over many tasks again. Byte-order marks and empty lines are skipped.
+    """
+    width = 127
+    records = scratch.store(_records_as_text(spark, folder, width))
+    while records.where(F.col("record").isNull()).count():
+        width = 2 * width + 1
+        records = scratch.store(_records_as_text(spark, folder, width), replacing=records)
+
+    # Both tables are stored, so that Spark knows their size before it decides whether to shuffle the records.
+    firsts = scratch.store(records.groupBy("file").agg(F.min("place").alias("place")).select("place"))
+    headers = records.join(firsts, "place", "left_semi").select("file", "place", "record", F.xxhash64("record"))
+    return CutFiles(records, scratch.store(headers.toDF("file", "header_place", "header", "layout")))
+
+
+def _records_as_text(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """The source gives a record's text only if it does not fit the schema. So `record` is null at `width` fields."""
+    names = [*(f"field_{place}" for place in range(width)), "record"]
+    options = DIALECT | listing_options("csv") | {"header": False, "columnNameOfCorruptRecord": "record"}
+    # With this separator both line endings are read, and the line breaks inside values stay as they are.
+    reader = spark.read.options(**options, multiLine=True, lineSep="\n")
+    rows = reader.csv(folder, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    path = F.col("_metadata.file_path")
+    return rows.where(~F.col("record").eqNullSafe("")).select(
+        F.xxhash64(path).alias("file"),
+        delivery_id(path).alias("file_id"),
+        F.monotonically_increasing_id().alias("place"),
+        "record",
+        # Spark refuses a scan that reads no field at all.
+        F.isnull("field_0").alias("starts_empty"),
+    )
 
 
 def parse_records(
-    records: DataFrame, schema: T.StructType = GRANT_SCHEMA, extras: Mapping[str, str] | None = None
+    files: CutFiles, layouts: DataFrame, schema: T.StructType = GRANT_SCHEMA, extras: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per data record: `file_id`, `record_number`, `overlong_record` and the declared columns.
+    """One row per data record: the `RECORD_COLUMNS` and the declared columns.
 
-    Columns are matched by exact name; absent ones, and those that a short record lacks, are null.
-    `overlong_record` is the text of a record with more fields than its header, and null for the others.
-    `extras` maps further header names to the text columns that keep them.
+    Columns are matched to the names of `layouts` exactly; absent ones, and those that a short record lacks, are
+    null. `extras` maps further names to the text columns that keep them. A record is refused, and its text
+    kept, if it has an 'unclosed_quote' that took in later lines, or 'too_many_fields' for its header.
     """
     sources = [*schema.names, *(extras or {})]
     schema = T.StructType([*schema, *(T.StructField(name, T.StringType()) for name in (extras or {}).values())])
-    header, fields, aligned = F.col("header"), F.col("fields"), F.col("aligned")
-
-    def field_named(name: Column) -> Column:
-        return F.get(fields, F.array_position(header, name).cast("int") - 1)
+    places = F.transform(F.lit(sources), lambda name: F.array_position("names", name).cast("int") - 1)
+    resolved = layouts.select("layout", F.size("names").alias("width"), places.alias("places"))
 
+    fields, record, reason = F.col("fields"), F.col("record"), F.col("refusal_reason")
+    fault = F.when(F.array_join(fields, ",") != record, "unclosed_quote").when(
+        F.size(fields) > F.col("width"), "too_many_fields"
+    )
+    texts = {f"text_{index}": _unquoted(F.get(fields, F.col("places")[index])) for index in range(len(sources))}
     return (
-        records.where(F.col("record_number") > 0)
-        .withColumn("fields", _fields(F.col("record")))
-        .withColumn("aligned", F.transform(F.lit(sources), field_named))
+        files.records.join(files.headers.drop("header"), "file")
+        .where(F.col("place") > F.col("header_place"))
+        .join(resolved, "layout")
+        .withColumn("fields", _quoted_fields(record))
+        .withColumns({"refusal_reason": fault, **texts})
         .select(
             "file_id",
-            F.col("record_number").cast("bigint"),
-            F.when(F.size(fields) > F.size(header), F.col("record")).alias("overlong_record"),
-            *(typed_field(aligned[index], field.dataType).alias(field.name) for index, field in enumerate(schema)),
+            (F.col("place") - F.col("header_place")).alias("record_number"),
+            reason,
+            F.when(reason.isNotNull(), record).alias("refused_record"),
+            *(typed_field(F.col(text), field.dataType).alias(field.name) for text, field in zip(texts, schema)),
         )
     )
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
-    """Of `parse_records`, the rows that fit their header: `file_id` and the declared columns."""
-    return records.where(F.col("overlong_record").isNull()).drop("record_number", "overlong_record")
+    """Of `parse_records`, the rows that were not refused: `file_id` and the declared columns."""
+    return records.where(F.col("refusal_reason").isNull()).drop(*RECORD_COLUMNS[1:])
+
 
+def refused_records(records: DataFrame) -> DataFrame:
+    """Of `parse_records`, the file, number, reason and text of the records that were refused."""
+    return records.select(*RECORD_COLUMNS).where(F.col("refusal_reason").isNotNull())
 
-def overlong_records(records: DataFrame) -> DataFrame:
-    """Of `parse_records`, the place and text of the records that do not fit their header."""
-    return records.select("file_id", "record_number", "overlong_record").where(F.col("overlong_record").isNotNull())
+
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+
+def _fields(record: Column) -> Column:
+    return F.transform(_quoted_fields(record), _unquoted)
+
+
+def records_of_files(deliveries: DataFrame) -> DataFrame:
+    """The records of a table that holds whole files as `content`. The header is record number 0."""
+    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
+    return (
+        deliveries.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
+        .withColumn("header", _fields(F.get("records", 0)))
+        .select("file_id", "header", F.posexplode_outer("records").alias("record_number", "record"))
+    )
 
 
 def column_types(records: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
-def _listing(extension: str) -> dict[str, object]:
+def listing_options(extension: str) -> dict[str, object]:
+    """The options with which a file source finds the deliveries in a folder and its subfolders."""
     return {"pathGlobFilter": f"*.{{{extension},{extension.upper()}}}", "recursiveFileLookup": True}
 
 
@@ -81,7 +82,8 @@ def _name_part(path: Column, group: int) -> Column:
     return F.nullif(F.regexp_extract(F.substring_index(path, "/", -1), _NAME_PATTERN, group), F.lit(""))
 
 
-def _file_id(path: Column) -> Column:
+def delivery_id(path: Column) -> Column:
+    """The id in a file's name, or else a hash of its path."""
     return F.coalesce(_name_part(path, 1).try_cast("bigint"), F.xxhash64(path))
 
 
@@ -90,11 +92,11 @@ def _content(path: Column) -> Column:
 
 
 def _load(reader: DataFrameReader | DataStreamReader, folder: str, extension: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**_listing(extension)).load(folder)
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**listing_options(extension)).load(folder)
     path = F.col("path")
     received = F.to_timestamp_ntz(_name_part(path, 2), F.lit(_TIME_FORMAT))
     return files.select(
-        _file_id(path).alias("file_id"),
+        delivery_id(path).alias("file_id"),
         F.substring_index(path, "/", -1).alias("file_name"),
         F.coalesce(received, F.col("modificationTime").cast("timestamp_ntz")).alias("received_at"),
         _content(path).alias("content"),

@@ -17,20 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almoner.functions.fields import NULL_WORDS
-from almoner.plans.landing import CsvLayout, land_csv_files
+from almoner.plans.landing import MOST_HEADER_NAMES, CsvLayout, land_csv_files
 from almoner.queries import files
-from almoner.schema import GRANT_COLUMNS
-from almoner.sources.csv_blocks import cut_records
-from almoner.sources.csv_deliveries import accepted_records, parse_records, records_of_files
+from almoner.schema import GRANT_COLUMNS, InputError
+from almoner.session import temporary_settings
+from almoner.sources.csv_deliveries import accepted_records, cut_files, parse_records
 from almoner.sources.csv_tables import read_csv, write_csv
-from almoner.sources.deliveries import read_deliveries
-from tests.builders import csv_text, deliveries, frame, read_rows
+from almoner.sources.scratch import Scratch
+from tests.builders import csv_text, read_rows
 from tests.comparing import assert_same_rows
 from tests.direct import NUMBER, typed, written_records
 
 AWKWARD_CHARACTERS = 'a"\\,\n\r \x00#\ufeff'
 
 
+def deliver(folder, texts):
+    """Write the texts as files with the ids 1, 2 and so on."""
+    for number, text in enumerate(texts, 1):
+        (folder / f"{number}@20240101T000000.000000.csv").write_bytes(text.encode())
+    return str(folder)
+
+
 def records_of(content):
     """The header and the fitting records of a file, as mappings without their null fields."""
     rows = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
@@ -86,61 +93,93 @@ def test_inferred_types_equal_a_direct_count(request, spark, tables):
         max_size=20,
     )
 )
-def test_any_well_formed_file_is_read_faithfully(spark, tables):
+def test_any_well_formed_file_is_read_faithfully(spark, tmp_path_factory, tables):
     texts = [
         csv_text([header, *rows], lineterminator=ending, quoting=quoting) for rows, header, ending, quoting in tables
     ]
     schema = T.StructType.fromDDL("x string, y string, absent string")
-    records = records_of_files(frame(spark, "grant_csv_files", deliveries(texts)))
-    actual = accepted_records(parse_records(records, schema)).toArrow()
+    with Scratch() as scratch:
+        cut = cut_files(spark, deliver(tmp_path_factory.mktemp("inbox"), texts), scratch)
+        actual = accepted_records(parse_records(cut, cut.layouts(), schema)).toArrow()
     rows = [record | {"file_id": number} for number, text in enumerate(texts, 1) for record in records_of(text)[1]]
     assert_same_rows(actual, pa.Table.from_pylist(rows, actual.schema))
 
 
-def test_a_huge_field_full_of_quotes_is_read_whole(spark):
-    text = 'a "b",\n' * 200_000
-    delivered = frame(spark, "grant_csv_files", deliveries([csv_text([["project_title"], [text]])]))
-    assert accepted_records(parse_records(records_of_files(delivered))).first().project_title == text
-
-
 def land(workspace, folder, **options):
     landed = land_csv_files(workspace, str(folder), **options)
     return landed.toArrow(), workspace.spark.read.parquet(workspace.path("quarantine", "csv_records")).toArrow()
 
 
-def test_files_split_over_many_tasks_give_the_same_rows(odd, workspace, many_tasks):
+def test_a_field_of_seventeen_megabytes_full_of_quotes_and_lines_is_one_record(workspace, tmp_path):
+    titles = ['a "b",\n' * (17 * 2**20 // 7), "short"]
+    landed, refused = land(workspace, deliver(tmp_path, [csv_text([["row_id", "project_title"], *enumerate(titles)])]))
+    assert landed.sort_by("row_id")["project_title"].to_pylist() == titles and not len(refused)
+
+
+def test_many_tasks_and_shuffled_joins_give_the_same_rows(spark, odd, workspace, many_tasks):
     folder = odd.csv_folder()
-    for tables in zip(land(workspace, folder, block_bytes=3000), land(workspace, folder), strict=True):
+    settings = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings):
+        split = land(workspace, folder)
+    for tables in zip(split, land(workspace, folder), strict=True):
         assert_same_rows(*tables)
 
 
-@pytest.mark.parametrize("block_bytes", [1, 7, 10**6])
-def test_blocks_cut_even_malformed_files_as_python_does(spark, tmp_path, block_bytes):
-    # The files are made-up noise, in which quotes open, close and stray at random.
+def test_records_are_cut_as_python_does_also_with_mixed_line_endings(spark, tmp_path):
+    # The files are made-up noise. The first is long enough for records to straddle the reader's buffers.
     chance = random.Random(0)
-    noise = ("".join(chance.choices(['"', '"', ",", "\n", "\r\n", "a", "é"], k=40)) for _ in range(40))
-    texts = {number: f'\ufeff\n"x\ny",z\n{text}a"\n' for number, text in enumerate(noise)}
-    for number, text in texts.items():
-        (tmp_path / f"{number}@20240101T000000.000000.csv").write_bytes(text.encode())
-    records = sorted(cut_records(read_deliveries(spark, str(tmp_path), "csv"), block_bytes).collect())
-    assert {row.header for row in records} == {'"x\ny",z'}
-    assert [(row.file_id, row.record_number, *csv.reader([row.record])) for row in records] == [
-        (number, *record)
-        for number, text in texts.items()
-        for record in enumerate(filter(None, csv.reader(io.StringIO(text[1:], newline=""))))
+
+    def line():
+        row = ["".join(chance.choices(AWKWARD_CHARACTERS, k=chance.randrange(99))) for _ in range(chance.randrange(4))]
+        return csv_text([row], lineterminator=chance.choice(["\n", "\r\n"]))
+
+    texts = [f'\ufeff\r\n\n"x\ny",z\n{"".join(line() for _ in range(lines))}' for lines in (30_000, *range(40))]
+    with Scratch() as scratch:
+        cut = cut_files(spark, deliver(tmp_path, texts), scratch)
+        assert [row[1:] for row in cut.layouts().collect()] == [(len(texts), ["x\ny", "z"])]
+        records = cut.records.orderBy("file_id", "place").collect()
+    assert [(row.file_id, *csv.reader([row.record])) for row in records] == [
+        (number, record)
+        for number, text in enumerate(texts, 1)
+        for record in filter(None, csv.reader(io.StringIO(text[1:], newline="")))
     ]
 
 
-@pytest.mark.parametrize("title", ['a 5" pipe', '"never closed'])
-@pytest.mark.parametrize("block_bytes", [50, 10**6])
-def test_a_stray_quote_costs_no_row_at_any_block_size(workspace, tmp_path, title, block_bytes):
-    titles = ["plain", title, *["plain"] * 98]
+def test_records_of_every_width_are_kept(workspace, tmp_path):
+    rows = [["row_id", *range(299)], *([width] * width for width in range(1, 303))]
+    landed, refused = land(workspace, deliver(tmp_path, [csv_text(rows)]))
+    assert sorted(landed["row_id"].to_pylist()) == list(range(1, 301))
+    assert sorted(refused["record_number"].to_pylist()) == [301, 302]
+
+
+def test_a_stray_quote_costs_no_row(workspace, tmp_path):
+    titles = ["plain", 'a 5" pipe', *["plain"] * 98]
     lines = [f"{number},{text}" for number, text in enumerate(titles)]
-    (tmp_path / "one.csv").write_text("\n".join(["row_id,project_title", *lines]))
-    landed, refused = land(workspace, tmp_path, block_bytes=block_bytes)
+    landed, refused = land(workspace, deliver(tmp_path, ["\n".join(["row_id,project_title", *lines])]))
     assert landed.sort_by("row_id")["project_title"].to_pylist() == titles and not len(refused)
 
 
+def test_the_lines_after_an_unclosed_quote_are_set_aside_with_it(workspace, tmp_path):
+    rest = '2,"never closed\n3,plain'
+    landed, refused = land(workspace, deliver(tmp_path, [f"row_id,project_title\n1,plain\n{rest}", "row_id\n4"]))
+    assert sorted(landed["row_id"].to_pylist()) == [1, 4]
+    assert [tuple(row.values()) for row in refused.to_pylist()] == [(1, 2, "unclosed_quote", rest)]
+
+
+def test_files_that_share_an_id_keep_their_own_headers(workspace, tmp_path):
+    for name, text in (("first", "year,country\n2021,Ardia\nyear,country\n"), ("second", "country,year\nBorea,2022\n")):
+        (tmp_path / name).mkdir()
+        deliver(tmp_path / name, [text])
+    landed = land_csv_files(workspace, str(tmp_path)).select("year", "country")
+    assert sorted(landed.collect()) == [("2021", "Ardia"), ("2022", "Borea"), ("year", "country")]
+
+
+def test_too_many_extra_columns_are_refused(workspace, tmp_path):
+    folder = deliver(tmp_path, [csv_text([range(MOST_HEADER_NAMES + 1)])])
+    with pytest.raises(InputError, match="different names"):
+        land_csv_files(workspace, folder, CsvLayout(keep_extras=True))
+
+
 def test_aliases_extras_and_the_warning_of_lacking_columns(workspace, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("row_id,Sector,note.1,Year\n1,110, kept ,x\n2,120,NA\n")
     (tmp_path / "b 100%.csv").write_text("row_id,sector,by\n3,130,me\n")
@@ -168,9 +207,7 @@ def test_overlong_records_are_set_aside(spark, workspace, tmp_path):
     landed = land_csv_files(workspace, str(inbox)).collect()
     refused = spark.read.parquet(workspace.path("quarantine", "csv_records")).collect()
     assert sorted((row.year, row.country) for row in landed) == [("2021", "Ardia"), ("2023", '5" pipe')]
-    assert [(row.file_id, row.record_number, row.overlong_record) for row in refused] == [
-        (landed[0].file_id, 2, "2022,Borea,")
-    ]
+    assert refused == [(landed[0].file_id, 2, "too_many_fields", "2022,Borea,")]
 
 
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])

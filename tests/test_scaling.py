@@ -97,10 +97,12 @@ def test_a_stored_stage_is_read_once_for_its_export_and_once_for_its_ungrouped_r
     assert sorted(name for names in sources for name in names) == ["grants_raw", "store/tagged", "store/tagged"]
 
 
-def test_the_text_of_split_csv_files_is_never_shuffled(spark, odd, workspace):
+def test_csv_files_are_read_once_without_python_and_their_records_are_not_shuffled(spark, odd, workspace):
     folder = odd.csv_folder()
-    shuffled = shuffled_columns(plans_of(spark, lambda: land_csv_files(workspace, folder, block_bytes=5000)))
-    assert "uri" in shuffled and not shuffled & {"content", "record", "header", "project_title"}
+    plans = plans_of(spark, lambda: land_csv_files(workspace, folder))
+    assert sum("Scan csv" in plan for plan in plans) == 1 and not re.search("Arrow|Pandas|Python", "".join(plans))
+    shuffled = shuffled_columns(plans)
+    assert "file" in shuffled and not shuffled & {"record", "fields", "project_title"}
 
 
 def test_the_workbook_inbox_shuffles_no_file_content(spark, odd, workspace):
