@@ -64,6 +64,21 @@ def number_rows(table: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return counted.withColumn("position", F.col("weight_before") + 1).drop("weight_before", "weight_total")
 
 
+def with_following(table: DataFrame, group: str, step: str) -> DataFrame:
+    """Add `following`: the next higher value of the column `step` in the row's group, or null after the last.
+
+    The steps of a group must differ. As in `running_total`, a large group is cut into sorted slices, and only
+    the first step of each slice is passed to the one before it.
+    """
+    sliced = materialize(table.repartitionByRange(group, step).withColumn("_slice", F.spark_partition_id()))
+    firsts = sliced.groupBy(group, "_slice").agg(F.min(step).alias("_first"))
+    beyond = F.lead("_first").over(Window.partitionBy(group).orderBy("_slice")).alias("_beyond")
+    handed_on = firsts.select(group, "_slice", beyond).where(F.col("_beyond").isNotNull())
+    within = sliced.withColumn("following", F.lead(step).over(Window.partitionBy(group, "_slice").orderBy(step)))
+    joined = within.join(handed_on, [group, "_slice"], "left")
+    return joined.select(*map(as_column, table.columns), F.coalesce("following", "_beyond").alias("following"))
+
+
 def median_of_counts(table: DataFrame, group: Sequence[str], column: str, count: str) -> DataFrame:
     """Per group, the exact median of the non-null values of a column, each of which occurs `count` times."""
     values = table.where(F.col(column).isNotNull()).select(*group, column, count)

@@ -1,5 +1,6 @@
 """Keeping the stored grants, and the stored index, up to date with a log of revisions."""
 
+from datetime import datetime
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from almoner.operators.enrichment import map_country_iso3
 from almoner.operators.profiles import category_list
 from almoner.operators.revisions import (
     DELETE,
+    grant_versions,
+    grants_as_of,
     invalid_revisions,
     later_revisions,
     replacement_rows,
@@ -25,6 +28,7 @@ from almoner.session import run_together
 from almoner.sources.scratch import Scratch, materialized
 from almoner.sources.workspace import Workspace
 
+HISTORY = "grant_history"
 INDEX_BY_YEAR = "adequacy_by_year"
 _UNREVISED_CELLS = "unrevised_cells"
 
@@ -91,6 +95,21 @@ def merge_revisions(workspace: Workspace, revisions: DataFrame) -> DataFrame:
     return store.read()
 
 
+def store_history(workspace: Workspace, raw: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Store every version of every grant, set the log's invalid entries aside, and return the stored history."""
+    history, _ = run_together(
+        workspace.spark,
+        lambda: workspace.store(HISTORY, grant_versions(raw, revisions)),
+        lambda: workspace.quarantine("revisions", invalid_revisions(revisions)),
+    )
+    return history
+
+
+def stored_grants_as_of(workspace: Workspace, time: datetime | str) -> DataFrame:
+    """The grants as revised up to and including a time: a filter on the stored history, which reaches its scan."""
+    return grants_as_of(workspace.table(HISTORY).read(), time)
+
+
 def store_index_by_year(workspace: Workspace, raw: DataFrame, country_codes: DataFrame) -> None:
     """Store the index of the raw grants, and the exact cells behind it, so that single years can be replaced."""
     cells = workspace.table(_UNREVISED_CELLS)
