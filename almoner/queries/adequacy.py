@@ -88,8 +88,11 @@ def scored_cells(index: DataFrame, year: int | None = None, sector: str | None =
 def adequacy_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The 'country', 'sector' and 'year' totals of the eligible grants, countries without a code included."""
     raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
-    grants = clean_grants(raw)
+    return margin_totals(clean_grants(raw))
 
+
+def margin_totals(grants: DataFrame) -> DataFrame:
+    """Each year's funding and grants per country, per sector and in all, from the eligible ones of cleaned grants."""
     cells = funding_totals(eligible_rows(grants), YEAR, COUNTRY, SECTOR)
     level = F.when(F.grouping(COUNTRY) == 0, "country").when(F.grouping(SECTOR) == 0, "sector").otherwise("year")
     margins = cells.groupingSets([(YEAR, COUNTRY), (YEAR, SECTOR), (YEAR,)], YEAR, COUNTRY, SECTOR)
@@ -101,7 +104,11 @@ def highest_burden(spark: SparkSession, folder: str, count: int = 10) -> DataFra
     raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
     country_codes = read_lookup(spark, folder, "country_codes")
     index = adequacy_index(map_country_iso3(clean_grants(raw), country_codes))
+    return heaviest_cells(index, count)
+
 
+def heaviest_cells(index: DataFrame, count: int = 10) -> DataFrame:
+    """The cells of highest burden in each year of an index, with their `position`."""
     order = [F.desc("burden_score"), COUNTRY, SECTOR]
     ranked = top_per_group(complete_rows(index, ["burden_score"]), [YEAR], order, count)
     measures = ("burden_score", "fai_score", "cs_funding", "grant_count")

@@ -70,8 +70,11 @@ def goal_distribution(spark: SparkSession, folder: str) -> DataFrame:
     raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
     goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
     goal_names = read_lookup(spark, folder, "goal_names")
-    grants = assign_goals(raw, goal_maps)
+    return count_goals(assign_goals(raw, goal_maps), goal_names)
+
 
+def count_goals(grants: DataFrame, goal_names: DataFrame) -> DataFrame:
+    """Of grants with `sdg_goals`, the number and percentage under each of the 17 named goals."""
     has_goals = [F.array_contains(GOALS, goal) for goal in GOAL_NUMBERS]
     return name_goals(figures.report_of(grants, figures.goal_counts(has_goals)), goal_names)
 
@@ -134,8 +137,11 @@ def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The recipient names that the country lookup lacks, numbered in code point order as a work list."""
     raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
     country_codes = read_lookup(spark, folder, "country_codes")
-    grants = clean_grants(raw)
+    return number_unmatched(clean_grants(raw), country_codes)
+
 
+def number_unmatched(grants: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """The `unmatched_labels`, with their `position` in code point order."""
     numbered = number_rows(unmatched_labels(grants, country_codes), [COUNTRY])
     return numbered.withColumn("position", F.col("position").cast("int"))
 

@@ -31,6 +31,12 @@ def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return texts.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
 
 
+def read_present_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Those of the lookups that the folder holds, by name."""
+    held = (name for name in LOOKUP_SCHEMAS for kind in ("parquet", "csv") if exists(spark, f"{folder}/{name}.{kind}"))
+    return {name: read_lookup(spark, folder, name) for name in held}
+
+
 @dataclass(frozen=True)
 class Lookups:
     """The lookups of one run. Swap in a table of your own with `dataclasses.replace`."""
