@@ -1,7 +1,8 @@
 """Running Python over documents in blocks of bounded size, and handing it reference texts of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from importlib.resources import files
+from itertools import batched, chain, pairwise
 from math import ceil
 
 import pyarrow as pa
@@ -22,6 +23,11 @@ _ROW_BYTES = 256
 Blocks = Iterator[pa.RecordBatch]
 
 
+def packaged_text(*path: str) -> str:
+    """A text file that comes with this package."""
+    return files(__package__).joinpath(*path).read_text(encoding="utf-8")
+
+
 def utf8_of(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; none for a null."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -43,6 +49,11 @@ def as_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, schema.types, strict=True)], schema)
 
 
+def batches_of_rows(rows: Iterable[Sequence], schema: pa.Schema) -> Blocks:
+    """A stream of tuples as batches of the given schema."""
+    return (as_batch(zip(*chunk, strict=True), schema) for chunk in batched(rows, 10_000))
+
+
 def map_blocks(
     table: DataFrame,
     work: Callable[[Blocks], Iterable[Iterable]],
@@ -58,7 +69,7 @@ def map_blocks(
     result = arrow_schema(schema)
 
     def run(batches: Blocks) -> Blocks:
-        blocks = _blocks(batches, block_bytes, measured)
+        blocks = in_blocks(batches, block_bytes, measured)
         if (first := next(blocks, None)) is not None:
             yield from (as_batch(columns, result) for columns in work(chain([first], blocks)))
 
@@ -69,11 +80,14 @@ def edit_blocks(docs: DataFrame, work: Callable[[Blocks], Blocks], block_bytes:
     """Filter or rewrite documents where they lie, without a shuffle or a working column."""
     # Spark would take a dot in the name of a column for a path into a struct.
     plain = docs.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)))
-    edited = plain.mapInArrow(lambda batches: work(_blocks(batches, block_bytes, ("text",))), plain.schema)
+    edited = plain.mapInArrow(lambda batches: work(in_blocks(batches, block_bytes, ("text",))), plain.schema)
     return edited.toDF(*docs.columns)
 
 
-def _blocks(batches: Blocks, block_bytes: int, measured: Sequence[str]) -> Blocks:
+def in_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, measured: Sequence[str] = ("text",)
+) -> Blocks:
+    """The same rows in slices of up to `block_bytes` in the `measured` columns, plus one row."""
     for batch in batches:
         sizes = _ROW_BYTES + sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in measured)
         for first, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // block_bytes)):
