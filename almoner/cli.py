@@ -1,4 +1,4 @@
-"""The command line: run or rerun the four stages, read views, or start a streaming job or any single entry point."""
+"""The command line: publish and update the tables, read views and reports, or start any stream or single job."""
 
 import argparse
 import inspect
@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.operators.cleaning import filter_grants
-from almoner.plans import dashboard, full_run
+from almoner.operators.revisions import apply_revisions
+from almoner.plans import dashboard, edition_reports, full_run, held_reports
 from almoner.plans.landing import CsvLayout
 from almoner.plans.revisions import GrantStore
 from almoner.queries import catalog
@@ -21,7 +22,9 @@ from almoner.schema import CODE_LEVELS, GRANT_SCHEMA, REVISION_SCHEMA, InputErro
 from almoner.session import build_session
 from almoner.sources.csv_tables import write_csv
 from almoner.sources.deliveries import watch_deliveries
-from almoner.sources.lookups import Lookups, read_lookup
+from almoner.sources.editions import PublishedFolder
+from almoner.sources.lookups import Lookups, read_lookup, read_present_lookups
+from almoner.sources.scratch import scratch_folder
 from almoner.sources.workbooks import GRANT_SHEET, SheetLayout
 from almoner.sources.workspace import Workspace
 from almoner.streaming import grants
@@ -81,7 +84,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--workbooks", help="a folder of .xlsx files")
     source.add_argument("--csv-files", help="a folder of .csv files")
     run.add_argument("--lookups", required=True, help="folder with the five lookups")
-    run.add_argument("--resume", action="store_true", help="keep the stages that the last attempt finished")
+    run.add_argument("--resume", action="store_true", help="keep the tables that the last attempt finished")
+    run.add_argument("--revisions", help="a log of revisions as Parquet, to apply to the grants of --parquet")
     run.add_argument("--keep-extras", action="store_true", help="keep the files' other columns, and their file_id")
 
     rerun = commands.add_parser("rerun", help="run some stages again on a published folder, after editing a lookup")
@@ -90,10 +94,39 @@ def _parser() -> argparse.ArgumentParser:
     rerun.add_argument("--lookups", required=True, help="folder with the five lookups")
     rerun.add_argument("--stages", type=int, nargs="+", default=[3, 4], metavar="NUMBER", help="by default 3 and 4")
 
+    update = commands.add_parser("update", help="find the published tables that are out of date, and rebuild them")
+    update.set_defaults(action=_update)
+    update.add_argument("--output", required=True, help="the folder of a finished run")
+    update.add_argument("--lookups", required=True, help="folder with the five lookups")
+    update.add_argument("--parquet", help="the raw grants, if they may have changed too")
+    update.add_argument("--dry-run", action="store_true", help="only list the stale tables")
+
+    editions = commands.add_parser("editions", help="list the editions of a published folder")
+    editions.set_defaults(action=_editions)
+    editions.add_argument("--published", required=True, help="the folder of a finished run")
+    task = editions.add_mutually_exclusive_group()
+    task.add_argument("--prune", type=int, metavar="KEEP", help="first withdraw all but so many replaced editions")
+    task.add_argument("--changes-since", type=int, metavar="EDITION", help="compare the current edition with this one")
+
+    locate = commands.add_parser("locate", help="print the CSV folder of each published table and report")
+    locate.set_defaults(action=_locate)
+    locate.add_argument("--published", required=True, help="the folder of a finished run")
+    locate.add_argument("--edition", type=int, help="by default the current one")
+
+    report = commands.add_parser("report", help="show or store reports on grants without publishing them")
+    report.set_defaults(action=_report)
+    report.add_argument("names", nargs="*", metavar="REPORT", help=f"by default {', '.join(held_reports.REPORTS)}")
+    report.add_argument("--parquet", required=True, help="raw grants as Parquet")
+    report.add_argument("--revisions", help="a log of revisions as Parquet, to apply first")
+    report.add_argument("--lookups", help="folder with the lookups that the reports need")
+    report.add_argument("--output", help="store and export the whole reports in this folder instead of showing them")
+    report.add_argument("--rows", type=int, default=20, help="rows to show")
+
     view = commands.add_parser("view", help="show or store dashboard views of a published folder")
     view.set_defaults(action=_view)
     view.add_argument("names", nargs="*", metavar="VIEW", help=f"by default all of {', '.join(dashboard.VIEWS)}")
     view.add_argument("--published", required=True, help="the folder of a finished run")
+    view.add_argument("--edition", type=int, help="by default the current one")
     view.add_argument("--output", help="store and export the whole views in this folder instead of showing them")
     view.add_argument("--rows", type=int, default=20, help="rows to show")
     for name, kind in _FILTERS.items():
@@ -153,34 +186,86 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    workspace, lookups = Workspace(spark, options.output), Lookups.read(spark, options.lookups)
+    published, lookups = PublishedFolder(spark, options.output), Lookups.read(spark, options.lookups)
     if options.parquet and options.alias:
         raise InputError("--alias applies to --workbooks and --csv-files")
+    if options.revisions and not options.parquet:
+        raise InputError("--revisions applies to --parquet")
     if options.workbooks:
         layout = SheetLayout(options.sheet, aliases=dict(options.alias), keep_extras=options.keep_extras)
-        full_run.run_from_workbooks(workspace, options.workbooks, lookups, layout, options.resume)
+        full_run.run_from_workbooks(published, options.workbooks, lookups, layout, options.resume)
     elif options.csv_files:
         layout = CsvLayout(dict(options.alias), options.keep_extras)
-        full_run.run_from_csv_files(workspace, options.csv_files, lookups, layout, options.resume)
+        full_run.run_from_csv_files(published, options.csv_files, lookups, layout, options.resume)
+    elif options.revisions:
+        raw, revisions = spark.read.parquet(options.parquet), spark.read.parquet(options.revisions)
+        full_run.publish_revised(published, raw, revisions, lookups, options.resume)
     else:
-        full_run.run_stages(workspace, spark.read.parquet(options.parquet), lookups, options.resume)
+        full_run.run_stages(published, spark.read.parquet(options.parquet), lookups, options.resume)
 
 
 def _rerun(spark: SparkSession, options: argparse.Namespace) -> None:
-    full_run.rerun_stages(Workspace(spark, options.output), Lookups.read(spark, options.lookups), options.stages)
+    full_run.rerun_stages(PublishedFolder(spark, options.output), Lookups.read(spark, options.lookups), options.stages)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    published, lookups = PublishedFolder(spark, options.output), Lookups.read(spark, options.lookups)
+    raw = spark.read.parquet(options.parquet) if options.parquet else None
+    if options.dry_run:
+        stale = full_run.stale_tables(published, raw, lookups)
+        lines = [f"{table} is older than {', '.join(sources)}" for table, sources in stale.items()]
+    else:
+        made = full_run.update_tables(published, raw, lookups)
+        lines = [f"rebuilt {table}" for table in made if table in full_run.PUBLISHED_TABLES]
+    print("\n".join(lines) or "all tables are up to date")
+
+
+def _editions(spark: SparkSession, options: argparse.Namespace) -> None:
+    published = PublishedFolder(spark, options.published)
+    if options.changes_since is not None:
+        rows = edition_reports.edition_changes(published.edition(options.changes_since), published.edition())
+    elif options.prune is not None:
+        rows = edition_reports.prune_and_list(published, options.prune)
+    else:
+        rows = edition_reports.list_editions(published)
+    rows.orderBy(*rows.columns).show(len(published.editions()) * len(full_run.PUBLISHED_TABLES))
+
+
+def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
+    edition = PublishedFolder(spark, options.published).edition(options.edition)
+    tables = {name: edition.files(name).path(name) for name in full_run.PUBLISHED_TABLES}
+    for name, path in (tables | edition.report_paths()).items():
+        print(f"{name}\t{path}")
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    grants = spark.read.parquet(options.parquet)
+    if options.revisions:
+        grants = apply_revisions(grants, spark.read.parquet(options.revisions))
+    lookups = read_present_lookups(spark, options.lookups) if options.lookups else {}
+    output = Workspace(spark, options.output or scratch_folder(spark, "reports"))
+    for name, rows in held_reports.store_reports(output, grants, lookups, options.names).items():
+        if options.output:
+            output.export(name, rows, held_reports.REPORTS[name].key)
+        else:
+            _show(name, rows, held_reports.REPORTS[name].key, options.rows)
 
 
 def _view(spark: SparkSession, options: argparse.Namespace) -> None:
-    published, filters = Workspace(spark, options.published), {name: getattr(options, name) for name in _FILTERS}
+    edition = PublishedFolder(spark, options.published).edition(options.edition)
+    filters = {name: getattr(options, name) for name in _FILTERS}
     if options.output:
         output = Workspace(spark, options.output)
-        for name, rows in dashboard.store_views(published, output, options.names, **filters).items():
+        for name, rows in dashboard.store_views(edition, output, options.names, **filters).items():
             output.export(name, rows, dashboard.VIEWS[name].key)
         return
     for name in options.names or dashboard.VIEWS:
-        rows = dashboard.read_view(published, name, **filters)
-        print(name)
-        rows.orderBy(*dashboard.VIEWS[name].key or rows.columns).show(options.rows, truncate=60)
+        _show(name, dashboard.read_view(edition, name, **filters), dashboard.VIEWS[name].key, options.rows)
+
+
+def _show(name: str, rows: DataFrame, key: Sequence[str], count: int) -> None:
+    print(name)
+    rows.orderBy(*key or rows.columns).show(count, truncate=60)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from almoner.operators.cleaning import filter_grants
 from almoner.operators.tagging import gather_goals
-from almoner.plans.full_run import published_table
 from almoner.plans.stages import ADEQUACY, GOAL_LONG, GOAL_NAMES, MAIN, TIMELINE
 from almoner.queries import adequacy, donors, goals, overview
 from almoner.schema import COUNTRY, DONOR, GOAL, GOAL_NAME, ISO3, MACRO_REGION, SECTOR, YEAR, InputError
 from almoner.session import run_together
+from almoner.sources.editions import Edition
 from almoner.sources.workspace import Workspace
 
 
@@ -51,20 +51,20 @@ VIEWS = {
 }
 
 
-def read_view(published: Workspace, name: str, **filters: Collection | None) -> DataFrame:
-    """One view under the filters of `filter_grants`. A filter on years skips the main table's other files.
+def read_view(edition: Edition, name: str, **filters: Collection | None) -> DataFrame:
+    """One view under the filters of `filter_grants`. Files and row groups that no filter passes are skipped.
 
     Rows of the index are chosen by year and sector alone, and keep their scores.
     """
-    tables = _selected_tables(published, name, filters)
+    tables = _selected_tables(edition, name, filters)
     return VIEWS[name].report(*tables)
 
 
 def store_views(
-    published: Workspace, output: Workspace, names: Iterable[str] | None = None, **filters: Collection | None
+    edition: Edition, output: Workspace, names: Iterable[str] | None = None, **filters: Collection | None
 ) -> dict[str, DataFrame]:
     """Store some views, by default all, as tables of `output`. Nothing is written if one of them cannot be had."""
-    tables = {name: _selected_tables(published, name, filters) for name in names or VIEWS}
+    tables = {name: _selected_tables(edition, name, filters) for name in names or VIEWS}
 
     def store(name: str) -> DataFrame:
         return output.store(name, VIEWS[name].report(*tables[name]))
@@ -91,9 +91,10 @@ def stack_views(views: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (stacked(name, rows) for name, rows in views.items()))
 
 
-def _selected_tables(published: Workspace, view: str, filters: Mapping[str, Collection | None]) -> list[DataFrame]:
+def _selected_tables(edition: Edition, view: str, filters: Mapping[str, Collection | None]) -> list[DataFrame]:
     if view not in VIEWS:
         raise InputError(f"There is no view {view}; there are {', '.join(VIEWS)}")
     of_index = {name: filters.get(name) for name in ("years", "sectors")}
     applying = {MAIN: filters, GOAL_LONG: filters, ADEQUACY: of_index}
-    return [filter_grants(published_table(published, name), **applying.get(name, {})) for name in VIEWS[view].tables]
+    files = {name: edition.files(GOAL_LONG if name == GOAL_NAMES else name) for name in VIEWS[view].tables}
+    return [filter_grants(files[name].table(name).read(), **applying.get(name, {})) for name in files]

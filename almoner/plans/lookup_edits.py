@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 from almoner.operators.cleaning import coerce_numeric
 from almoner.operators.tagging import all_goals
 from almoner.operators.totals import funding_totals
-from almoner.plans.full_run import published_table, rerun_stages
+from almoner.plans.full_run import rerun_stages, retag
 from almoner.plans.stages import ADEQUACY, GOAL_LONG, INDEX_ORDER, TAGGED
 from almoner.queries.goal_maps import retagging_moves
 from almoner.schema import AMOUNT, GOAL
+from almoner.sources.editions import PublishedFolder
 from almoner.sources.lookups import Lookups
-from almoner.sources.workspace import Workspace
 
 
-def adopt_country_codes(workspace: Workspace, lookups: Lookups, country_codes: DataFrame) -> DataFrame:
+def adopt_country_codes(published: PublishedFolder, lookups: Lookups, country_codes: DataFrame) -> DataFrame:
     """Run stages 3 and 4 again, and return the stored index. `newly_coded` marks the rows that it lacked before."""
-    earlier = published_table(workspace, ADEQUACY).select(*INDEX_ORDER, F.lit(False).alias("newly_coded"))
-    rerun_stages(workspace, replace(lookups, country_codes=country_codes), (3, 4))
-    index = published_table(workspace, ADEQUACY)
+    earlier = published.edition().table(ADEQUACY).select(*INDEX_ORDER, F.lit(False).alias("newly_coded"))
+    rerun_stages(published, replace(lookups, country_codes=country_codes), (3, 4))
+    index = published.edition().table(ADEQUACY)
     return index.join(earlier, list(INDEX_ORDER), "left").select(*index.columns, "newly_coded").fillna(True)
 
 
-def adopt_subsector_goals(workspace: Workspace, lookups: Lookups, subsector_goals: DataFrame) -> DataFrame:
+def adopt_subsector_goals(published: PublishedFolder, lookups: Lookups, subsector_goals: DataFrame) -> DataFrame:
     """Tag the stored grants anew, and return each goal's grants and funding with what it gained and lost.
 
     The index does not depend on goals, and is left alone.
     """
-    earlier, lookups = published_table(workspace, TAGGED), replace(lookups, subsector_goals=subsector_goals)
-    rerun_stages(workspace, lookups, (1, 2, 3))
-    long_table = published_table(workspace, GOAL_LONG)
+    earlier, lookups = published.edition().table(TAGGED), replace(lookups, subsector_goals=subsector_goals)
+    retag(published, lookups)
+    long_table = published.edition().table(GOAL_LONG)
     totals = funding_totals(long_table, GOAL).select(GOAL, "grant_count", "funding")
     moves = retagging_moves(coerce_numeric(earlier, [AMOUNT]), lookups.goal_maps)
-    return all_goals(workspace.spark).join(totals, GOAL, "left").join(moves, GOAL, "left").fillna(0)
+    return all_goals(published.spark).join(totals, GOAL, "left").join(moves, GOAL, "left").fillna(0)

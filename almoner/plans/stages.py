@@ -27,15 +27,18 @@ from almoner.schema import (
     AMOUNT,
     COMMITMENT,
     COUNTRY,
+    DONOR,
     GOAL,
     INDICATORS,
     ISO3,
     MACRO_REGION,
     SECTOR,
     YEAR,
+    present_columns,
     require_columns,
 )
 from almoner.session import run_together
+from almoner.sources.files import Clustering
 from almoner.sources.scratch import materialize
 from almoner.sources.workspace import Workspace
 
@@ -47,12 +50,18 @@ GOAL_LONG = "goal_long"
 ADEQUACY = "adequacy"
 TIMELINE = "timeline"
 
+# The main table as stage 2 leaves it. An edition has its reports, but its rows only on request.
+CLEANED = "cleaned"
+
 # Stored beside the long table, so that views can name the goals that no grant has.
 GOAL_NAMES = "goal_names"
 
 LONG_TABLE_ORDER = (GOAL, MACRO_REGION)
 INDEX_ORDER = (YEAR, COUNTRY, SECTOR)
 
+# The main and long tables are laid out for the dashboard's four filters.
+BY_FILTERS = Clustering(folders=[YEAR], order=[SECTOR, MACRO_REGION, DONOR], bloom=[DONOR])
+
 _NAMES_IN_WARNING = 20
 
 
@@ -81,29 +90,27 @@ def tag(workspace: Workspace, raw: DataFrame, goal_maps: GoalMaps) -> StoredStag
     return StoredStage(tagged, [partial(workspace.export, TAGGED, tagged), report])
 
 
-def prepare_main(workspace: Workspace, export: bool = True) -> StoredStage:
-    """Stage 2: clean the stored tagged table into the main table. Skip the export if stage 3 follows."""
-    tagged = workspace.table(TAGGED).read()
-    main = workspace.store(MAIN, drop_columns(clean_grants(tagged)))
+def main_rows(tagged: DataFrame) -> DataFrame:
+    """The tagged grants, typed and tidied, without the columns that the dashboard does not show."""
+    return drop_columns(clean_grants(tagged))
 
-    def report() -> None:
-        usable_values = figures.completeness((AMOUNT, COMMITMENT, "duration_years"))
-        _summarize(workspace, main, usable_values=usable_values, period_summary=figures.periods())
 
-    grouped = _reports(
-        workspace,
-        duration_histogram=partial(quality.count_durations, main),
-        label_cardinality=partial(quality.count_labels, tagged),
-    )
-    exports = [partial(workspace.export, MAIN, main)] if export else []
-    return StoredStage(main, [*exports, report, *grouped])
+def prepare_main(workspace: Workspace, tagged: DataFrame) -> StoredStage:
+    """Stage 2 on its own: clean the tagged table into the main table."""
+    main = workspace.store(MAIN, main_rows(tagged))
+    return StoredStage(main, [partial(workspace.export, MAIN, main), *_cleaning_reports(workspace, tagged, main)])
+
 
+def clean(workspace: Workspace, tagged: DataFrame, store: bool) -> StoredStage:
+    """Stage 2 when stage 3 follows: the cleaned rows are not exported, and need not even be stored."""
+    cleaned = workspace.store(CLEANED, main_rows(tagged)) if store else main_rows(tagged)
+    return StoredStage(cleaned, _cleaning_reports(workspace, tagged, cleaned))
 
-def prepare_goal_long(workspace: Workspace, goal_names: DataFrame) -> StoredStage:
-    """Stage 2, second output: reshape the stored tagged table into one row per grant and goal."""
-    tagged = workspace.table(TAGGED).read()
+
+def prepare_goal_long(workspace: Workspace, tagged: DataFrame, goal_names: DataFrame) -> StoredStage:
+    """Stage 2, second output: reshape the tagged table into one row per grant and goal."""
     require_columns(tagged, [MACRO_REGION], "The long table")
-    long_table = workspace.store(GOAL_LONG, goal_long(clean_grants(gather_goals(tagged)), goal_names))
+    long_table = _store_by_filters(workspace, GOAL_LONG, goal_long(clean_grants(gather_goals(tagged)), goal_names))
     reports = _reports(workspace, long_goal_counts=partial(quality.long_goal_counts, long_table, goal_names))
     # Rows that tie on the sort keys go to one task; their place in the stored files lets Spark cut between them.
     order = (*LONG_TABLE_ORDER, long_table.metadataColumn("_metadata")["row_index"])
@@ -111,22 +118,23 @@ def prepare_goal_long(workspace: Workspace, goal_names: DataFrame) -> StoredStag
     return StoredStage(long_table, [export, partial(workspace.store, GOAL_NAMES, goal_names), *reports])
 
 
-def enrich(workspace: Workspace, country_codes: DataFrame, timeline_events: DataFrame) -> StoredStage:
-    """Stage 3: replace the stored main table by its enriched form, stored by year, and publish the timeline."""
-    main = workspace.store(MAIN, enrich_grants(workspace.table(MAIN).read(), country_codes), partition_by=[YEAR])
+def enrich(workspace: Workspace, main: DataFrame, country_codes: DataFrame) -> StoredStage:
+    """Stage 3: store the enriched form of a main table, which may be the very table that it replaces."""
+    main = _store_by_filters(workspace, MAIN, enrich_grants(main, country_codes))
 
     def report() -> None:
         coverage = figures.completeness((ISO3, "thematic_score", "commitment_gap"))
         scores, gaps = figures.thematic_scores(), figures.commitment_gaps()
         _summarize(workspace, main, enrichment_coverage=coverage, thematic_summary=scores, gap_summary=gaps)
 
-    exports = [
-        partial(workspace.export, MAIN, main),
-        partial(workspace.store, TIMELINE, timeline_events),
-        partial(workspace.export, TIMELINE, timeline_events, timeline_events.columns),
-        partial(_report_unlisted_countries, workspace, main, country_codes),
-    ]
-    return StoredStage(main, [*exports, report])
+    unlisted = partial(_report_unlisted_countries, workspace, main, country_codes)
+    return StoredStage(main, [partial(workspace.export, MAIN, main), unlisted, report])
+
+
+def timeline(workspace: Workspace, timeline_events: DataFrame) -> StoredStage:
+    """Stage 3, second output: the events with which yearly charts are labelled."""
+    events = workspace.store(TIMELINE, timeline_events)
+    return StoredStage(events, [partial(workspace.export, TIMELINE, events, events.columns)])
 
 
 def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
@@ -141,6 +149,24 @@ def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
     return StoredStage(index, [partial(workspace.export, ADEQUACY, index, INDEX_ORDER), *reports])
 
 
+def _store_by_filters(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
+    order, bloom = (present_columns(rows, columns) for columns in (BY_FILTERS.order, BY_FILTERS.bloom))
+    return workspace.store(name, rows, BY_FILTERS._replace(order=order, bloom=bloom))
+
+
+def _cleaning_reports(workspace: Workspace, tagged: DataFrame, main: DataFrame) -> list[Callable[[], None]]:
+    def report() -> None:
+        usable_values = figures.completeness((AMOUNT, COMMITMENT, "duration_years"))
+        _summarize(workspace, main, usable_values=usable_values, period_summary=figures.periods())
+
+    grouped = _reports(
+        workspace,
+        duration_histogram=partial(quality.count_durations, main),
+        label_cardinality=partial(quality.count_labels, tagged),
+    )
+    return [report, *grouped]
+
+
 def _summarize(workspace: Workspace, table: DataFrame, **reports: Column) -> None:
     """One pruned scan serves all the reports. Observing them during the write would cost far more per row."""
     for name, rows in figures.reports_of(table, **reports).items():

@@ -1,21 +1,27 @@
 """The four stages, alone and as one run, and the jobs that read or update what they publish."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.functions.rows import listed_values
 from almoner.operators import tagging
-from almoner.operators.cleaning import clean_grants, drop_columns
+from almoner.operators.cleaning import clean_grants
 from almoner.operators.enrichment import map_country_iso3
-from almoner.plans import dashboard, full_run, lookup_edits, revisions, stages
+from almoner.operators.revisions import apply_revisions, moment
+from almoner.plans import dashboard, full_run, lookup_edits, rehearsals, revisions, stages
+from almoner.plans.edition_reports import csv_shapes, prune_and_list
+from almoner.plans.held_reports import stack_reports, store_reports
 from almoner.plans.landing import CsvLayout, land_workbooks
 from almoner.queries.audits import with_suggested_aliases
 from almoner.queries.goal_maps import map_from_declarations, revise_goal_map
 from almoner.queries.overview import USUAL_REGIONS, USUAL_SECTORS, USUAL_YEARS
 from almoner.schema import ADDED_COLUMNS, CODE_LEVELS, GRANT_COLUMNS
+from almoner.session import run_together
 from almoner.sources.deliveries import read_deliveries, unpack_deliveries
-from almoner.sources.lookups import Lookups, read_lookup
+from almoner.sources.editions import PublishedFolder
+from almoner.sources.lookups import Lookups, read_lookup, read_present_lookups
 from almoner.sources.scratch import scratch_folder
 from almoner.sources.workspace import Workspace
 
@@ -29,12 +35,12 @@ def _spread(raw: DataFrame) -> DataFrame:
     return raw.repartition(cores) if 2 * raw.rdd.getNumPartitions() <= cores else raw
 
 
-def _publish(spark: SparkSession, folder: str, job: str, output: str | None) -> tuple[Workspace, Lookups]:
+def _publish(spark: SparkSession, folder: str, job: str, output: str | None) -> tuple[PublishedFolder, Lookups]:
     raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
     lookups = Lookups.read(spark, folder)
-    workspace = Workspace.for_job(spark, job, output)
-    full_run.run_stages(workspace, _spread(raw), lookups)
-    return workspace, lookups
+    published = PublishedFolder.for_job(spark, job, output)
+    full_run.run_stages(published, _spread(raw), lookups)
+    return published, lookups
 
 
 def tag_grants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -60,8 +66,8 @@ def prepare_main_table(spark: SparkSession, folder: str, output: str | None = No
     raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
     goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
     workspace = Workspace.for_job(spark, "prepare_main_table", output)
-    workspace.store(stages.TAGGED, tagging.tag_grants(_spread(raw), goal_maps))
-    return stages.prepare_main(workspace).publish()
+    tagged = workspace.store(stages.TAGGED, tagging.tag_grants(_spread(raw), goal_maps))
+    return stages.prepare_main(workspace, tagged).publish()
 
 
 def build_goal_long(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -70,8 +76,8 @@ def build_goal_long(spark: SparkSession, folder: str, output: str | None = None)
     goal_maps = {level: read_lookup(spark, folder, f"{level}_goals") for level in CODE_LEVELS}
     goal_names = read_lookup(spark, folder, "goal_names")
     workspace = Workspace.for_job(spark, "build_goal_long", output)
-    workspace.store(stages.TAGGED, tagging.tag_grants(_spread(raw), goal_maps))
-    return stages.prepare_goal_long(workspace, goal_names).publish()
+    tagged = workspace.store(stages.TAGGED, tagging.tag_grants(_spread(raw), goal_maps))
+    return stages.prepare_goal_long(workspace, tagged, goal_names).publish()
 
 
 def enrich_main_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -81,8 +87,9 @@ def enrich_main_table(spark: SparkSession, folder: str, output: str | None = Non
     country_codes = read_lookup(spark, folder, "country_codes")
     timeline_events = read_lookup(spark, folder, "timeline_events")
     workspace = Workspace.for_job(spark, "enrich_main_table", output)
-    workspace.store(stages.MAIN, drop_columns(clean_grants(tagging.tag_grants(_spread(raw), goal_maps))))
-    return stages.enrich(workspace, country_codes, timeline_events).publish()
+    main = workspace.store(stages.MAIN, stages.main_rows(tagging.tag_grants(_spread(raw), goal_maps)))
+    enriched = stages.enrich(workspace, main, country_codes)
+    return run_together(spark, enriched.publish, lambda: stages.timeline(workspace, timeline_events).publish())[0]
 
 
 def build_adequacy_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -97,16 +104,16 @@ def run_all_stages(spark: SparkSession, folder: str, output: str | None = None,
     """Publish the tagged, main, long, adequacy and timeline tables, and measure the written files."""
     raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
     lookups = Lookups.read(spark, folder)
-    workspace = Workspace.for_job(spark, "run_all_stages", output)
-    full_run.run_stages(workspace, _spread(raw), lookups, resume)
-    return workspace.store("published_shapes", full_run.published_shapes(workspace))
+    published = PublishedFolder.for_job(spark, "run_all_stages", output)
+    full_run.run_stages(published, _spread(raw), lookups, resume)
+    return published.store("published_shapes", csv_shapes(published.edition()))
 
 
 def resume_stopped_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rehearse recovery: stop a run in stage 3, resume it, and show which outputs were kept."""
     raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
     lookups = Lookups.read(spark, folder)
-    return full_run.rehearse_restart(Workspace.for_job(spark, "resume_stopped_run", output), raw, lookups)
+    return rehearsals.rehearse_restart(PublishedFolder.for_job(spark, "resume_stopped_run", output), raw, lookups)
 
 
 def workbooks_to_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -115,8 +122,7 @@ def workbooks_to_index(spark: SparkSession, folder: str, output: str | None = No
     inbox = scratch_folder(spark, "grant_workbooks")
     unpack_deliveries(delivered, inbox, "xlsx")
     lookups = Lookups.read(spark, folder)
-    workspace = Workspace.for_job(spark, "workbooks_to_index", output)
-    return full_run.run_from_workbooks(workspace, inbox, lookups)
+    return full_run.run_from_workbooks(PublishedFolder.for_job(spark, "workbooks_to_index", output), inbox, lookups)
 
 
 def csv_files_to_main(
@@ -127,9 +133,9 @@ def csv_files_to_main(
     inbox = scratch_folder(spark, "grant_csv_files")
     unpack_deliveries(delivered, inbox, "csv")
     lookups = Lookups.read(spark, folder)
-    workspace = Workspace.for_job(spark, "csv_files_to_main", output)
-    full_run.run_from_csv_files(workspace, inbox, lookups, CsvLayout(aliases, keep_extras=True))
-    main = full_run.published_table(workspace, stages.MAIN)
+    published = PublishedFolder.for_job(spark, "csv_files_to_main", output)
+    full_run.run_from_csv_files(published, inbox, lookups, CsvLayout(aliases, keep_extras=True))
+    main = published.edition().table(stages.MAIN)
     usual = ["file_id", *(name for name in main.columns if name in (*GRANT_COLUMNS, *ADDED_COLUMNS))]
     return main.select(*usual, listed_values(sorted(set(main.columns) - set(usual))).alias("extra_values"))
 
@@ -144,24 +150,76 @@ def dashboard_from_published(
     donors: Collection[str] | None = None,
 ) -> DataFrame:
     """Publish the tables once, then feed all thirteen dashboard views from them under one set of filters."""
-    workspace, _ = _publish(spark, folder, "dashboard_from_published", output)
+    published, _ = _publish(spark, folder, "dashboard_from_published", output)
     filters = {"years": years, "regions": regions, "sectors": sectors, "donors": donors}
-    return dashboard.stack_views(dashboard.store_views(workspace, Workspace(spark, workspace.path("views")), **filters))
+    views = dashboard.store_views(published.edition(), Workspace(spark, published.path("views")), **filters)
+    return dashboard.stack_views(views)
 
 
 def rerun_after_map_edit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the tables, add the suggested spellings to the country lookup, and rerun only stages 3 and 4."""
-    workspace, lookups = _publish(spark, folder, "rerun_after_map_edit", output)
-    edited = with_suggested_aliases(full_run.published_table(workspace, stages.MAIN), lookups.country_codes)
-    return lookup_edits.adopt_country_codes(workspace, lookups, workspace.store("edited_country_codes", edited))
+    published, lookups = _publish(spark, folder, "rerun_after_map_edit", output)
+    edited = with_suggested_aliases(published.edition().table(stages.MAIN), lookups.country_codes)
+    return lookup_edits.adopt_country_codes(published, lookups, published.store("edited_country_codes", edited))
 
 
 def retag_with_learned_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the tables, adopt the subsector map learned from them, and show what each goal gains and loses."""
-    workspace, lookups = _publish(spark, folder, "retag_with_learned_map", output)
-    learned = map_from_declarations(full_run.published_table(workspace, stages.TAGGED))
-    revised = workspace.store("revised_subsector_goals", revise_goal_map(lookups.subsector_goals, learned))
-    return lookup_edits.adopt_subsector_goals(workspace, lookups, revised)
+    published, lookups = _publish(spark, folder, "retag_with_learned_map", output)
+    learned = map_from_declarations(published.edition().table(stages.TAGGED))
+    revised = published.store("revised_subsector_goals", revise_goal_map(lookups.subsector_goals, learned))
+    return lookup_edits.adopt_subsector_goals(published, lookups, revised)
+
+
+def publish_revised_edition(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rehearse a new edition: publish the revised grants with a stop in stage 4, and show what readers get."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    revision_log = spark.read.parquet(f"{folder}/grant_revisions.parquet")
+    published, lookups = _publish(spark, folder, "publish_revised_edition", output)
+    return rehearsals.rehearse_revised_edition(published, _spread(raw), revision_log, lookups)
+
+
+def prune_old_editions(
+    spark: SparkSession, folder: str, output: str | None = None, keep: int = 1, cutoffs: Sequence[str] = ("2023-01-01",)
+) -> DataFrame:
+    """Publish the raw grants, those as revised before each cutoff and the latest; prune, and list every edition."""
+    raw = _spread(spark.read.parquet(f"{folder}/grants_raw.parquet"))
+    revision_log = spark.read.parquet(f"{folder}/grant_revisions.parquet")
+    published, lookups = _publish(spark, folder, "prune_old_editions", output)
+    for log in (*(revision_log.where(F.col("revised_at") < moment(cutoff)) for cutoff in cutoffs), revision_log):
+        full_run.publish_revised(published, raw, log, lookups)
+    return prune_and_list(published, keep)
+
+
+def report_on_held_grants(
+    spark: SparkSession, folder: str, output: str | None = None, reports: Sequence[str] | None = None
+) -> DataFrame:
+    """The quality and adequacy reports on the landed workbooks and on the revised grants, without publishing either."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    revision_log = spark.read.parquet(f"{folder}/grant_revisions.parquet")
+    delivered = spark.read.parquet(f"{folder}/grant_workbooks.parquet")
+    inbox = scratch_folder(spark, "grant_workbooks")
+    unpack_deliveries(delivered, inbox, "xlsx")
+    lookups = read_present_lookups(spark, folder)
+    workspace = Workspace.for_job(spark, "report_on_held_grants", output)
+
+    def figures(source: str, grants: DataFrame) -> DataFrame:
+        stored = store_reports(Workspace(spark, workspace.path(source)), grants, lookups, reports)
+        return stack_reports(stored).select(F.lit(source).alias("source"), "*")
+
+    landed, revised = run_together(
+        spark,
+        lambda: figures("landed", land_workbooks(workspace, read_deliveries(spark, inbox, "xlsx"))),
+        lambda: figures("revised", apply_revisions(_spread(raw), revision_log)),
+    )
+    return landed.union(revised)
+
+
+def grant_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store every version of every grant with the period in which it held, so that earlier figures can be redone."""
+    raw = spark.read.parquet(f"{folder}/grants_raw.parquet")
+    revision_log = spark.read.parquet(f"{folder}/grant_revisions.parquet")
+    return revisions.store_history(Workspace.for_job(spark, "grant_history", output), raw, revision_log)
 
 
 def merge_revisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -5,15 +5,27 @@ import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.session import WIDE_ROWS, temporary_settings
 
-# A task keeps this many partitions' files open, and sorts its rows only if it meets more.
-_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
+
+class Clustering(NamedTuple):
+    """How a table's rows lie in its files, so that filters can skip most of them.
+
+    There is a folder for each value of `folders`. The rows of one value of the first `order` column are brought
+    together, and sorted by the others. A row group of `group_rows` then spans a narrow range, which its
+    statistics show. For `bloom` columns, which have too many values for that, it also has a Bloom filter,
+    unless Parquet keeps a dictionary of them anyway.
+    """
+
+    folders: Sequence[str]
+    order: Sequence[str]
+    bloom: Sequence[str] = ()
+    group_rows: int = 50_000
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -45,6 +57,13 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside a folder; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder; never onto something that exists."""
     file_system, destination = _locate(spark, target)
@@ -64,11 +83,6 @@ class OwnFolder:
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
-    def subfolders(self) -> list[str]:
-        """The names of the folders directly inside it."""
-        entries = self._file_system.listStatus(self._location)
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
-
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
@@ -107,10 +121,17 @@ def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     return file_system.makeQualified(location).getParent().toString(), location.getName().replace("=", "-")
 
 
-def fill_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def fill_parquet(table: DataFrame, path: str, clustering: Clustering | None = None) -> None:
     """Write Parquet files into a new or empty folder."""
-    with temporary_settings(table.sparkSession, WIDE_ROWS | (_UNSORTED_WRITES if partition_by else {})):
-        table.write.mode("append").partitionBy(*partition_by).parquet(path)
+    writer = table.write
+    if clustering:
+        folders, order, bloom, group_rows = clustering
+        # Unlike a split into ranges, rebalancing needs no pass for a sample, and it divides a hot value by size.
+        rows = table.hint("rebalance", *folders, *order[:1]).sortWithinPartitions(*folders, *order)
+        filters = {f"parquet.bloom.filter.expected.ndv#{name}": group_rows for name in bloom}
+        writer = rows.write.partitionBy(*folders).options(**filters, **{"parquet.block.row.count.limit": group_rows})
+    with temporary_settings(table.sparkSession, WIDE_ROWS):
+        writer.mode("append").parquet(path)
 
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:

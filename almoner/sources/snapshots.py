@@ -1,14 +1,14 @@
 """Parquet tables that can be updated while they are being read."""
 
 from collections import deque
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from almoner.functions import ColumnOrName, as_column
-from almoner.sources.files import Journal, OwnFolder, fill_parquet
+from almoner.sources.files import Clustering, Journal, OwnFolder, fill_parquet, subfolders
 
 WHOLE_TABLE = "all"
 READABLE_VERSIONS = 10
@@ -53,10 +53,10 @@ class SnapshotTable:
         # Spark moves the columns that name subfolders to the end.
         return rows if rows.columns == schema.names else rows.select(*map(as_column, schema.names))
 
-    def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def draft(self, rows: DataFrame, clustering: Clustering | None = None) -> str:
         """Write rows that stay invisible until `commit` names the returned folder."""
         folder = self._new_folder()
-        fill_parquet(rows, folder.path, partition_by)
+        fill_parquet(rows, folder.path, clustering)
         return folder.name
 
     def commit(self, schema: T.StructType, parts: Mapping[str, str], **notes: Any) -> None:
@@ -90,7 +90,7 @@ class SnapshotTable:
         parts = {} if values is None else self.parts()
         for value in values or ():
             parts.pop(str(value), None)
-        for subfolder in folder.subfolders():
+        for subfolder in subfolders(self.spark, folder.path):
             parts[subfolder.removeprefix("part=")] = f"{folder.name}/{subfolder}"
         self.commit(rows.schema, parts, **notes)
 

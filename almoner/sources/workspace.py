@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.functions import ColumnOrName
 from almoner.sources.csv_tables import read_csv_text, write_csv
-from almoner.sources.files import exists, finish_replacing, write_parquet
+from almoner.sources.files import Clustering, exists, finish_replacing, write_parquet
 from almoner.sources.scratch import output_folder
 from almoner.sources.snapshots import WHOLE_TABLE, SnapshotTable
 
@@ -31,7 +32,7 @@ class Workspace:
         self._on_step = on_step
 
     @classmethod
-    def for_job(cls, spark: SparkSession, job: str, folder: str | None = None) -> "Workspace":
+    def for_job(cls, spark: SparkSession, job: str, folder: str | None = None) -> Self:
         """The given folder, or else a new one for the job in the cluster's shared folder."""
         folder = folder or output_folder(spark, job)
         log.info("Writing %s to %s", job, folder)
@@ -45,10 +46,10 @@ class Workspace:
         """A typed table of the store."""
         return SnapshotTable(self.spark, self.path("store", name))
 
-    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a typed table, and return it as stored. Filters on the `partition_by` columns skip whole files."""
+    def store(self, name: str, rows: DataFrame, clustering: Clustering | None = None) -> DataFrame:
+        """Replace a typed table, and return it as stored."""
         table = self.table(name)
-        draft = table.draft(rows, partition_by)
+        draft = table.draft(rows, clustering)
         self._on_step(f"wrote {name}")
         table.commit(rows.schema, {WHOLE_TABLE: draft})
         self._on_step(f"stored {name}")

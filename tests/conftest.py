@@ -1,9 +1,12 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
+from almoner.plans.full_run import run_stages
 from almoner.session import build_session, temporary_settings
+from almoner.sources.editions import PublishedFolder
 from almoner.sources.workspace import Workspace
 from tests import builders
 from tests.dataset import Dataset
@@ -63,6 +66,24 @@ def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture(scope="session")
+def first_edition(spark, odd, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("published"))
+    run_stages(PublishedFolder(spark, folder), odd.raw(), odd.lookups())
+    return folder
+
+
+@pytest.fixture
+def published(spark, first_edition, tmp_path) -> PublishedFolder:
+    """The test's own copy of a folder in which the odd tables were published once."""
+    return PublishedFolder(spark, str(shutil.copytree(first_edition, tmp_path / "published")))
+
+
+@pytest.fixture
+def unpublished(spark, tmp_path) -> PublishedFolder:
+    return PublishedFolder(spark, str(tmp_path / "unpublished"))
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep Spark from merging the partitions of a small table into one."""

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from almoner.cli import main
-from almoner.plans.full_run import is_complete
 from almoner.plans.revisions import GrantStore
 from almoner.queries import catalog
 from almoner.sources.csv_tables import read_csv
@@ -34,17 +33,16 @@ def test_query_names_an_unknown_parameter_or_a_missing_table(odd_folder, tmp_pat
     assert "grants_raw.parquet" in capsys.readouterr().err
 
 
-def test_run_on_csv_files_and_resume_it(odd, workspace):
+def test_run_on_csv_files_and_resume_it(odd, unpublished):
     inbox = odd.csv_folder()
-    command = ["run", "--csv-files", inbox, "--lookups", odd.folder, "--output", workspace.folder]
+    command = ["run", "--csv-files", inbox, "--lookups", odd.folder, "--output", unpublished.folder]
     assert main(command) == main([*command, "--resume"]) == 0
-    assert is_complete(workspace)
-    assert workspace.table("tagged").version() == 1
-    assert workspace.exported("main").count() == 122
+    assert unpublished.editions() == {1: "current"}
+    assert unpublished.edition().csv("main").count() == 122
 
     Path(inbox.removeprefix("file:"), "late.csv").write_text("year\n2021\n")
     assert main([*command, "--resume"]) == 0
-    assert workspace.exported("main").count() == 123
+    assert unpublished.edition().csv("main").count() == 123
 
 
 def test_stream_until_drained(odd_folder, workspace, tmp_path):

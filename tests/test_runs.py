@@ -8,46 +8,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.plans import full_run, stages
-from almoner.schema import AMOUNT, COMMITMENT, GRANT_COLUMNS, ISO3, InputError
+from almoner.plans.edition_reports import csv_shapes
+from almoner.plans.rehearsals import RunStopped, stopping_at
+from almoner.schema import AMOUNT, COMMITMENT, GRANT_COLUMNS, ISO3, REQUIRED_COLUMNS, InputError
 from almoner.sources.csv_tables import read_csv
+from almoner.sources.editions import PublishedFolder
 from almoner.sources.workbooks import GRANT_SHEET
-from almoner.sources.workspace import Workspace
 from tests.builders import arrow_table, frame, workbook, write_tables
 from tests.comparing import assert_same_rows, expected
 from tests.dataset import Dataset
 from tests.direct import written_records
+from tests.publishing import assert_equals_a_fresh_run
 
 
-@pytest.fixture(scope="module")
-def finished(spark, odd, tmp_path_factory):
-    workspace = Workspace(spark, str(tmp_path_factory.mktemp("run")))
-    full_run.run_stages(workspace, odd.raw(), odd.lookups())
-    return workspace
+def test_stored_tables_equal_those_of_the_single_stages(published, odd_folder):
+    assert published.is_complete()
+    assert_equals_a_fresh_run(published, odd_folder)
 
 
-def stopping_at(workspace, wanted):
-    def stop(step):
-        if step == wanted:
-            raise full_run.RunStopped(step)
-
-    return Workspace(workspace.spark, workspace.folder, stop)
-
-
-def test_stored_tables_equal_those_of_the_single_stages(finished, odd_folder):
-    tables = {
-        "tagged": "tag_grants",
-        "main": "enrich_main_table",
-        "goal_long": "build_goal_long",
-        "adequacy": "build_adequacy_index",
-    }
-    assert full_run.is_complete(finished)
-    for table, query in tables.items():
-        assert_same_rows(finished.table(table).read(), expected(odd_folder, query))
-
-
-def test_exports_are_in_their_stated_order(finished):
+def test_exports_are_in_their_stated_order(published):
     def records(name):
-        return [record for part in written_records(Path(finished.path(name))) for record in part[1:]]
+        parts = written_records(Path(published.edition().files(name).path(name)))
+        return [record for part in parts for record in part[1:]]
 
     goals = [(int(record[0]), record[5] == "", record[5]) for record in records(stages.GOAL_LONG)]
     cells = [(int(record[0]), record[1], record[3]) for record in records(stages.ADEQUACY)]
@@ -68,9 +50,9 @@ def test_exports_are_in_their_stated_order(finished):
         "adequacy_summary",
     ],
 )
-def test_reports_are_saved_beside_the_tables(spark, finished, odd_folder, name):
+def test_reports_are_saved_beside_the_tables(spark, published, odd_folder, name):
     wanted = spark.createDataFrame(expected(odd_folder, name))
-    assert_same_rows(read_csv(spark, finished.path("reports", name), wanted.schema), wanted)
+    assert_same_rows(read_csv(spark, published.edition().report_paths()[name], wanted.schema), wanted)
 
 
 @pytest.mark.parametrize(
@@ -80,9 +62,9 @@ def test_reports_are_saved_beside_the_tables(spark, finished, odd_folder, name):
         ("enrichment_coverage", [ISO3, "thematic_score", "commitment_gap"]),
     ],
 )
-def test_completeness_is_reported_by_the_stage_that_fills_a_column(spark, finished, odd_folder, name, columns):
+def test_completeness_is_reported_by_the_stage_that_fills_a_column(spark, published, odd_folder, name, columns):
     wanted = spark.createDataFrame(expected(odd_folder, "column_completeness"))
-    saved = read_csv(spark, finished.path("reports", name), wanted.schema)
+    saved = read_csv(spark, published.edition().report_paths()[name], wanted.schema)
     assert_same_rows(saved, wanted.where(wanted.column_name.isin(columns)))
 
 
@@ -96,64 +78,71 @@ def test_tagging_keeps_unknown_columns_of_any_name_and_type(spark, odd, workspac
     assert distribution.where(F.col("grant_count") > 0).collect() == [("4", "1", "100.0")]
 
 
-def test_the_long_table_report_lists_every_goal(spark, finished, odd_folder):
+def test_the_long_table_report_lists_every_goal(spark, published, odd_folder):
     wanted = expected(
         odd_folder, "goal_distribution", "sdg_goal::BIGINT AS sdg_goal, sdg_goal_name, grant_count AS row_count"
     )
-    assert_same_rows(read_csv(spark, finished.path("reports", "long_goal_counts")), wanted)
+    assert_same_rows(read_csv(spark, published.edition().report_paths()["long_goal_counts"]), wanted)
 
 
-def test_enriching_again_changes_nothing_and_warns_of_unlisted_countries(finished, odd, caplog):
-    again = stages.enrich(finished, odd.lookup("country_codes"), odd.lookup("timeline_events")).publish()
+def test_enriching_again_changes_nothing_and_warns_of_unlisted_countries(published, workspace, odd, caplog):
+    main = workspace.store("main", published.edition().table("main"))
+    again = stages.enrich(workspace, main, odd.lookup("country_codes")).publish()
     assert_same_rows(again, expected(odd.folder, "enrich_main_table"))
     assert "Atlantis" in caplog.text
 
 
-def test_a_second_run_is_incomplete_until_it_has_replaced_the_first(finished, odd):
-    with pytest.raises(full_run.RunStopped):
-        full_run.run_stages(stopping_at(finished, "exported timeline"), odd.raw(), odd.lookups())
-    assert not full_run.is_complete(finished)
+def test_a_second_run_replaces_the_first_only_once_it_has_been_resumed(published, odd):
+    with pytest.raises(RunStopped):
+        full_run.run_stages(stopping_at(published, "wrote main"), odd.raw(), odd.lookups())
+    assert published.editions() == {1: "current"}
 
     steps = []
-    assert full_run.run_stages(Workspace(odd.spark, finished.folder, steps.append), odd.raw(), odd.lookups(), True) == 2
+    watched = PublishedFolder(odd.spark, published.folder, steps.append)
+    assert full_run.run_stages(watched, odd.raw(), odd.lookups(), resume=True) == ["main", "timeline", "adequacy"]
     assert not [step for step in steps if "tagged" in step or "goal_long" in step]
-    assert full_run.is_complete(finished)
-    assert_same_rows(full_run.published_shapes(finished), expected(odd.folder, "run_all_stages"))
-
-
-def test_a_run_is_not_resumed_on_other_input(finished, odd, sample):
-    with pytest.raises(InputError, match="other input"):
-        full_run.run_stages(finished, sample.raw(), odd.lookups(), resume=True)
+    assert published.editions() == {1: "kept", 2: "current"}
+    assert_same_rows(csv_shapes(published.edition()), expected(odd.folder, "run_all_stages"))
 
 
 @pytest.mark.parametrize(
-    "edit", [{"grants_raw": [{"year": "2022"}]}, {"country_codes": [("Ardia", "ARX")]}], ids=["grants", "lookup"]
+    ("name", "rows", "remade"),
+    [
+        ("grants_raw", [{"year": "2022"}], ["tagged", "cleaned", "goal_long", "main", "adequacy"]),
+        ("country_codes", [("Ardia", "ARX")], ["main", "adequacy"]),
+    ],
+    ids=["grants", "lookup"],
 )
-def test_a_run_is_not_resumed_on_input_that_was_edited_in_place(spark, workspace, tmp_path, edit):
-    data = Dataset(spark, write_tables(tmp_path / "tables", grants_raw=[{"year": "2021"}]))
-    with pytest.raises(full_run.RunStopped):
-        full_run.run_stages(stopping_at(workspace, "wrote tagged"), data.raw(), data.lookups())
-    for name, rows in edit.items():
-        pq.write_table(arrow_table(name, rows), f"{data.folder}/{name}.parquet")
-    with pytest.raises(InputError, match="other input"):
-        full_run.run_stages(workspace, data.raw(), data.lookups(), resume=True)
+def test_a_resumed_run_keeps_nothing_of_input_edited_in_place(spark, unpublished, tmp_path, name, rows, remade):
+    data = Dataset(spark, write_tables(tmp_path / "tables", grants_raw=[{"year": "2021", "country": "Ardia"}]))
+    with pytest.raises(RunStopped):
+        full_run.run_stages(stopping_at(unpublished, "wrote adequacy"), data.raw(), data.lookups())
+    pq.write_table(arrow_table(name, rows), f"{data.folder}/{name}.parquet")
+    assert full_run.run_stages(unpublished, data.raw(), data.lookups(), resume=True) == remade
+    assert_equals_a_fresh_run(unpublished, data.folder)
+
+
+def test_a_run_needs_only_the_required_columns(odd, unpublished):
+    full_run.run_stages(unpublished, odd.raw().select(*REQUIRED_COLUMNS), odd.lookups())
+    assert_same_rows(unpublished.edition().table("adequacy"), expected(odd.folder, "build_adequacy_index"))
 
 
-def test_a_workbook_that_was_edited_in_place_is_landed_again(odd, workspace, tmp_path):
+def test_a_workbook_that_was_edited_in_place_is_landed_again(odd, unpublished, tmp_path):
     for year in ("2021", "2022"):
         (tmp_path / "one.xlsx").write_bytes(workbook({GRANT_SHEET.sheet: [GRANT_COLUMNS, [1, year]]}))
-        with pytest.raises(full_run.RunStopped):
-            stopping = stopping_at(workspace, "stored tagged")
+        with pytest.raises(RunStopped):
+            stopping = stopping_at(unpublished, "wrote main")
             full_run.run_from_workbooks(stopping, str(tmp_path), odd.lookups(), resume=True)
-        assert workspace.table("tagged").read().first().year == year
+        tagged = unpublished.build_files(unpublished.finished_builds()["tagged"].folder).table("tagged")
+        assert tagged.read().first().year == year
 
 
-def test_bad_input_is_refused_before_anything_is_written(spark, odd, workspace):
+def test_bad_input_is_refused_before_anything_is_written(spark, odd, unpublished):
     conflicting = dataclasses.replace(
         odd.lookups(), sector_goals=frame(spark, "sector_goals", [(110, [4]), (110, [5])])
     )
     with pytest.raises(InputError, match="sector_description"):
-        full_run.run_stages(workspace, odd.raw().drop("sector_description"), odd.lookups())
+        full_run.run_stages(unpublished, odd.raw().drop("sector_description"), odd.lookups())
     with pytest.raises(InputError, match=r"sector_goals\[110\]"):
-        full_run.run_stages(workspace, odd.raw(), conflicting)
-    assert not Path(workspace.folder).exists()
+        full_run.run_stages(unpublished, odd.raw(), conflicting)
+    assert not Path(unpublished.folder).exists()
