@@ -1,21 +1,18 @@
-"""Running Python over documents in blocks of bounded size, and handing it reference texts of bounded size."""
+"""Running Python over documents in blocks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib.resources import files
 from itertools import batched, chain, pairwise
-from math import ceil
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from almoner.llm.arrays import offsets_of, run_offsets
 
 BLOCK_BYTES = 1 << 20
-SHARD_BYTES = 4 << 20
 
 # What a row is charged besides its text, so that a block of empty texts is bounded as well.
 _ROW_BYTES = 256
@@ -94,16 +91,3 @@ def in_blocks(
             yield batch.slice(first, end - first)
             # Arrow's allocator would otherwise keep what a block has freed, for as long as the worker lives.
             pa.default_memory_pool().release_unused()
-
-
-def bounded_shards(references: DataFrame, shard_bytes: int = SHARD_BYTES) -> Iterator[list[Row]]:
-    """The different rows of a table with a `text`, in sorted shards that are small enough to broadcast.
-
-    The table is measured first, and dealt by hash into as many shards of about `shard_bytes` as it
-    needs. There is always at least one.
-    """
-    references = references.where(F.col("text").isNotNull()).distinct()
-    size = references.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    count = ceil(size / shard_bytes)
-    for shard in range(count):
-        yield sorted(references.where(F.pmod(F.xxhash64(*references.columns), count) == shard).collect(), key=str)

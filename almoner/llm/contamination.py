@@ -2,25 +2,36 @@
 
 An item that may have k errors is split into k + 1 pieces, of which any occurrence leaves one intact.
 Exact hits of the pieces mark the only stretches where it can occur, and Myers' bit-parallel algorithm
-(1999) measures the distance there. The items go to the documents, which are never shuffled.
+(1999) measures the distance there.
+
+Any split is exact, so each item is split where its pieces are rarest. A phrase that many items share then
+becomes no piece by itself. The pieces stay in a table, and the corpus is scanned once against a Bloom filter
+of them. Only the documents that it passes are joined to the pieces, and only their texts are shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import InvertedIndex, offsets_of, owners_of, places_of, run_offsets
-from almoner.llm.blocks import SHARD_BYTES, Blocks, bounded_shards, edit_blocks, map_blocks, strings_of
-from almoner.llm.words import Words, split_words
+from almoner.llm.arrays import GOLDEN, offsets_of, owners_of, places_of, run_offsets
+from almoner.llm.blocks import Blocks, map_blocks, strings_of
+from almoner.llm.bloom import FILTER_BYTES, BloomFilter
+from almoner.llm.words import split_words
+from almoner.sources.scratch import Scratch
 
 ERROR_RATE = 0.2
 
-_MATCHES = "doc_id long, item_id long, item_words int, distance int, start long, end long"
+# A longer piece is looked for by its rarest run of so many words, which an intact piece holds too.
+_LONGEST_PIECE = 8
+_PIECES_CHOSEN_TOGETHER = 32
+
+_SUSPECTS = "doc_id long, text string, hits array<struct<piece: long, places: array<long>>>"
+_MATCHES = "digest string, doc_id long, item_id long, item_words int, distance int, start long, end long"
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +42,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, filter_bytes: int = FILTER_BYTES
 ) -> DataFrame:
     """A row for each document and each item (`item_id`, `text`) of `benchmark` that occurs in it.
 
@@ -40,37 +51,45 @@ def find_contamination(
     `item_words`, the least `distance`, and the `start` and `end`, in code points, of the passage that
     reaches it: the one that ends first, and of those the shortest.
 
-    Texts and items that are null or have no words match nothing. A repeated document is reported each
-    time, a repeated item once, and null ids stay null. Other columns are ignored. A benchmark of over
-    `shard_bytes` is broadcast in shards of that size.
+    Texts and items of any length are read whole; those that are null or have no words match nothing. A repeated
+    document is reported each time, a repeated item once, and null ids stay null. Other columns are ignored.
+    Tasks are sent at most `filter_bytes`, however large the benchmark is, and that changes no result.
     """
-
-    def find(index: _PieceIndex, blocks: Blocks) -> Iterator[zip]:
-        for block in blocks:
-            doc_ids = block["doc_id"].to_pylist()
-            matches = index.matches(split_words(strings_of(block["text"])))
-            yield zip(*((doc_ids[text], *match) for text, *match in matches), strict=True)
-
-    indexes = _indexes(benchmark, error_rate, shard_bytes)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = [map_blocks(docs, partial(find, index), _MATCHES) for index in indexes]
-    return reduce(lambda left, right: left.union(right), found)
+    return _matches(docs, benchmark, error_rate, filter_bytes).drop("digest")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, filter_bytes: int = FILTER_BYTES
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
+    leaks = _matches(docs, benchmark, error_rate, filter_bytes).select("digest").distinct()
+    return docs.alias("doc").join(leaks.alias("leak"), _digest("doc.text") == F.col("leak.digest"), "left_anti")
+
+
+def candidate_pairs(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> int:
+    """How many pairs of a document and an item share a piece, and so have to be verified."""
+    with Scratch() as scratch:
+        return _candidates(docs, benchmark, error_rate, FILTER_BYTES, scratch)[1].count()
 
-    def keep_clean(index: _PieceIndex, blocks: Blocks) -> Blocks:
-        for block in blocks:
-            clean = np.ones(len(block), bool)
-            clean[[text for text, *_ in index.matches(split_words(strings_of(block["text"])))]] = False
-            yield block.filter(clean)
 
-    for index in _indexes(benchmark, error_rate, shard_bytes):
-        docs = edit_blocks(docs, partial(keep_clean, index))
-    return docs
+def rarest_pieces(frequencies: np.ndarray, count: int) -> list[tuple[int, int]]:
+    """The start and end of `count` pieces that do not overlap, such that their frequencies have the least sum.
+
+    `frequencies[length - 1, start]` is that of a run of words. Entries that reach past the end are not read.
+    """
+    lengths = np.arange(1, len(frequencies) + 1)[:, None]
+    starts = np.arange(frequencies.shape[1] + 1) - lengths
+    costs = np.where(starts >= 0, frequencies[lengths - 1, starts.clip(min=0)], np.inf)
+    best, trials = np.zeros(starts.shape[1]), []
+    for _ in range(count):
+        trials.append(best[starts.clip(min=0)] + costs)
+        best = np.minimum.accumulate(trials[-1].min(axis=0))
+    pieces, limit = [], frequencies.shape[1]
+    for trial in reversed(trials):
+        row, end = divmod(int(trial[:, : limit + 1].argmin()), limit + 1)
+        limit = end - row - 1
+        pieces.append((limit, end))
+    return pieces[::-1]
 
 
 def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -96,59 +115,158 @@ def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best
 
 
-def _indexes(benchmark: DataFrame, error_rate: float, shard_bytes: int) -> "list[_PieceIndex]":
+def _digest(text: str) -> Column:
+    return F.sha2(F.col(text).cast("string"), 256)
+
+
+def _budget(words: int, error_rate: float) -> int:
+    return min(int(words * error_rate + 1e-9), words - 1)
+
+
+def _run_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length that a piece can have, the hash of the run that starts at each word."""
+    hashes = words
+    for length in range(1, _LONGEST_PIECE + 1):
+        yield hashes
+        hashes = hashes[:-1] * GOLDEN + words[length:]
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, filter_bytes: int) -> DataFrame:
+    with Scratch() as scratch:
+        suspects, candidates = _candidates(docs, benchmark, error_rate, filter_bytes, scratch)
+        # A text is sent once, and its candidates stream in behind it, however many they are.
+        texts = suspects.select("row", "doc_id", "text", _digest("text").alias("digest"))
+        together = texts.unionByName(candidates, allowMissingColumns=True).repartition("row")
+        in_turn, verify = together.sortWithinPartitions("row", "item"), partial(_verify, error_rate)
+        return scratch.keep(scratch.store(map_blocks(in_turn, verify, _MATCHES, measured=["text", "words"])))
+
+
+def _candidates(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float, filter_bytes: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that may hold a piece, each as a `row`; and per row and item, its possible `origins`."""
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    return [_PieceIndex(shard, error_rate) for shard in bounded_shards(items, shard_bytes)]
-
-
-class _PieceIndex:
-    """The pieces of some items, by their length in words and their hash."""
-
-    def __init__(self, items: list[Row], error_rate: float):
-        words = split_words([item.text for item in items])
-        self._item_ids = [item.item_id for item in items]
-        self._hashes, self._offsets, self._lengths = words.hashes, words.offsets, np.diff(words.offsets)
-        self._budgets = np.minimum((self._lengths * error_rate + 1e-9).astype(int), self._lengths - 1)
-
-        pieces = offsets_of(self._budgets + 1)
-        item, number = owners_of(pieces), places_of(pieces)
-        first, end = (self._lengths[item] * cut // (self._budgets[item] + 1) for cut in (number, number + 1))
-        self._by_length = {}
-        for length in np.unique(end - first).tolist():
-            chosen = end - first == length
-            hashes, places = words.ngrams(length)
-            at = np.searchsorted(places, words.offsets[item[chosen]] + first[chosen])
-            self._by_length[length] = InvertedIndex(hashes[at]), item[chosen], first[chosen]
-
-    def matches(self, words: Words) -> Iterator[tuple]:
-        """The number of the text, followed by the other columns of `find_contamination`, for each match."""
-        for text, item, windows in self._windows(words):
-            pattern = self._hashes[self._offsets[item] : self._offsets[item + 1]].tolist()
-            trials = ((first, best_match(pattern, words.hashes[first:end].tolist())) for first, end in windows)
-            first, (distance, length) = min(trials, key=lambda trial: trial[1][0])
-            if distance <= self._budgets[item]:
-                end = first + length
-                start = end - best_match(pattern[::-1], words.hashes[first:end][::-1].tolist())[1]
-                yield text, self._item_ids[item], len(pattern), distance, words.starts[start], words.ends[end - 1]
-
-    def _windows(self, words: Words) -> Iterator[tuple[int, int, list[list[int]]]]:
-        """Per text and item with a piece in common, the disjoint stretches of words around the hits."""
-        hits = [np.empty((3, 0), int)]
-        for length, (index, piece_items, piece_places) in self._by_length.items():
-            hashes, places = words.ngrams(length)
-            probe, piece = index.find(hashes)
-            hits.append([words.owners[places[probe]], piece_items[piece], places[probe] - piece_places[piece]])
-        hits = np.concatenate(hits, axis=1)
-        texts, items, origins = hits[:, np.lexsort(hits[::-1])]
-        starts = np.maximum(origins - self._budgets[items], words.offsets[texts]).tolist()
-        ends = np.minimum(origins + self._lengths[items] + self._budgets[items], words.offsets[texts + 1]).tolist()
-        for first, after in pairwise(run_offsets(texts, items).tolist()):
-            windows = []
-            for hit in range(first, after):
-                if windows and starts[hit] <= windows[-1][1]:
-                    windows[-1][1] = ends[hit]
-                else:
-                    windows.append([starts[hit], ends[hit]])
-            yield texts[first], items[first], windows
+    items = scratch.store(_items(benchmark))
+    pieces = scratch.store(_pieces(items, error_rate))
+    # A text asks thousands of times, and one wrong answer makes it a suspect. So the filter is kept very sparse.
+    known = BloomFilter(pieces.select("piece"), words_per_key=16, max_bytes=filter_bytes)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    suspects = map_blocks(docs, partial(_scan, known), _SUSPECTS)
+    suspects = scratch.store(suspects.withColumn("row", F.monotonically_increasing_id()))
+
+    hits = suspects.select("row", F.inline("hits")).join(pieces, "piece")
+    origins = F.flatten(F.collect_list(F.transform("places", lambda place: place - F.col("offset"))))
+    pairs = hits.groupBy("row", "item").agg(F.sort_array(F.array_distinct(origins)).alias("origins"))
+    return suspects, pairs.join(items, "item")
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The different items that have words: a number as `item`, the `item_id`, and the hashes of the `words`."""
+
+    def split(blocks: Blocks) -> Iterator[list]:
+        for block in blocks:
+            words = split_words(strings_of(block["text"]))
+            yield [block["item_id"], [words.of_text(item).tobytes() for item in range(len(block))]]
+
+    different = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    items = map_blocks(different, split, "item_id long, words binary").where(F.length("words") > 0)
+    return items.withColumn("item", F.monotonically_increasing_id())
+
+
+def _pieces(items: DataFrame, error_rate: float) -> DataFrame:
+    """The hash `piece`, the `item` and the `offset` in it of each piece. The benchmark itself tells what is rare."""
+    total = (items.agg(F.sum(F.length("words"))).first()[0] or 0) // 8
+
+    def explode(blocks: Blocks) -> Iterator[list]:
+        for block in blocks:
+            runs = [np.concatenate(list(_run_hashes(_hashes(words)))) for words in block["words"].to_pylist()]
+            offsets = offsets_of([len(part) for part in runs])
+            yield [block["item"].take(owners_of(offsets)), places_of(offsets), np.concatenate(runs).view(np.int64)]
+
+    def choose(blocks: Blocks) -> Iterator[zip]:
+        for block in blocks:
+            yield zip(*(piece for item in block.to_pylist() for piece in _split(item, total, error_rate)), strict=True)
+
+    runs = map_blocks(items, explode, "item long, slot long, run long", measured=["words"])
+    repeated = runs.groupBy(F.col("run").alias("repeated")).count().where(F.col("count") > 1)
+    common = runs.join(repeated, F.equal_null("run", "repeated")).groupBy("item")
+    common = common.agg(F.flatten(F.collect_list(F.array("slot", "count"))).alias("common"))
+    items = items.join(common, "item", "left")
+    return map_blocks(items, choose, "piece long, item long, offset long", measured=["words"])
+
+
+def _hashes(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, np.uint64)
+
+
+def _split(item: dict, total_words: int, error_rate: float) -> Iterator[tuple[int, int, int]]:
+    """A run is as frequent as its other occurrences show, or as its two shorter runs and their next words suggest."""
+    runs = list(_run_hashes(_hashes(item["words"])))
+    offsets, size = offsets_of([len(part) for part in runs]), len(runs[0])
+    slots, occurrences = np.array(item["common"] or [], int).reshape(-1, 2).T
+    others = np.bincount(slots, occurrences - 1, offsets[-1]) / total_words
+    frequencies = np.zeros((_LONGEST_PIECE, size))
+    frequencies[0] = single = shorter = others[:size] + 1 / total_words
+    for row in range(1, min(size, _LONGEST_PIECE)):
+        suggested = np.maximum(shorter[:-1] * single[row:], single[:-row] * shorter[1:])
+        frequencies[row, :-row] = shorter = np.maximum(others[offsets[row] : offsets[row + 1]], suggested)
+
+    count = _budget(size, error_rate) + 1
+    for done in range(0, count, _PIECES_CHOSEN_TOGETHER):
+        wanted = min(_PIECES_CHOSEN_TOGETHER, count - done)
+        first, last = size * done // count, size * (done + wanted) // count
+        for start, end in rarest_pieces(frequencies[:, first:last], wanted):
+            yield int(runs[end - start - 1].view(np.int64)[first + start]), item["item"], first + start
+
+
+def _scan(known: BloomFilter, blocks: Blocks) -> Iterator[list]:
+    """The texts with a run that the filter passes, and the places of each such run."""
+    for block in blocks:
+        words, found = split_words(strings_of(block["text"])), []
+        for length, hashes in enumerate(_run_hashes(words.hashes), 1):
+            places = known.passing(hashes)
+            places = places[words.owners[places] == words.owners[places + length - 1]]
+            found.append([words.owners[places], hashes[places].view(np.int64), places])
+        found = np.concatenate(found, axis=1)
+        texts, pieces, places = found[:, np.lexsort(found[::-1])]
+        by_piece = run_offsets(texts, pieces)
+        places = pa.ListArray.from_arrays(by_piece.astype(np.int32), places - words.offsets[texts])
+        texts, hits = texts[by_piece[:-1]], pa.record_batch({"piece": pieces[by_piece[:-1]], "places": places})
+        by_text = run_offsets(texts)
+        hits = pa.ListArray.from_arrays(by_text.astype(np.int32), hits.to_struct_array())
+        yield [*block.take(texts[by_text[:-1]]).columns, hits]
+
+
+def _verify(error_rate: float, blocks: Blocks) -> Iterator[zip]:
+    for block in blocks:
+        split, found = split_words(strings_of(block["text"])), []
+        for number, row in enumerate(block.drop_columns("text").to_pylist()):
+            if row["item"] is None:
+                doc, own = row, slice(split.offsets[number], split.offsets[number + 1])
+                text, starts, ends = split.hashes[own], split.starts[own], split.ends[own]
+                continue
+            pattern = _hashes(row["words"]).tolist()
+            if match := _best_passage(pattern, text, row["origins"], _budget(len(pattern), error_rate)):
+                distance, first, end = match
+                passage = distance, starts[first], ends[end - 1]
+                found.append((doc["digest"], doc["doc_id"], row["item_id"], len(pattern), *passage))
+        yield zip(*found, strict=True)
+
+
+def _best_passage(pattern: list[int], text: np.ndarray, origins: list[int], budget: int) -> tuple[int, int, int] | None:
+    """The distance, first word and end of the best passage around the ascending origins, if it is within budget."""
+    windows, symbols, trials = [], set(pattern), []
+    for origin in origins:
+        if not windows or origin - budget > windows[-1][1]:
+            windows.append([max(0, origin - budget), 0])
+        windows[-1][1] = origin + len(pattern) + budget
+    for first, end in windows:
+        stretch = text[first:end].tolist()
+        if sum(map(symbols.__contains__, stretch)) >= len(pattern) - budget:
+            distance, length = best_match(pattern, stretch)
+            trials.append((distance, first, first + length))
+    distance, first, end = min(trials, default=(budget + 1, 0, 0))
+    if distance > budget:
+        return None
+    return distance, end - best_match(pattern[::-1], text[first:end][::-1].tolist())[1], end

@@ -1,14 +1,24 @@
 """Benchmark decontamination, against the full table of edit distances."""
 
 import random
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from almoner.llm.contamination import benchmark_leaks, best_match, drop_contaminated, find_contamination
+from almoner.llm.contamination import (
+    benchmark_leaks,
+    best_match,
+    candidate_pairs,
+    drop_contaminated,
+    find_contamination,
+    rarest_pieces,
+)
 from tests.builders import read_rows
 from tests.llm.corpus import ODD_ROWS, counted, documents, edited, prose, words_of
+from tests.test_scaling import plans_of
 
 
 def distances_by_end(pattern, text, anchored=False):
@@ -31,8 +41,8 @@ def test_bit_parallel_distance_equals_the_table(pattern, text):
     assert best_match(pattern, text) == (min(distances), distances.index(min(distances)))
 
 
-@pytest.mark.parametrize(("error_rate", "shard_bytes"), [(0, 10**6), (0.2, 200), (0.5, 10**6)])
-def test_every_occurrence_within_the_budget_is_found_and_no_other(spark, error_rate, shard_bytes):
+@pytest.mark.parametrize(("error_rate", "filter_bytes"), [(0, 10**6), (0.2, 16), (0.5, 10**6)])
+def test_every_occurrence_within_the_budget_is_found_and_no_other(spark, error_rate, filter_bytes):
     chance = random.Random(1)
     items = [chance.choices("abcd", k=length) for length in (1, 2, 4, 5, 7, 9, 10, 11, 14, 20, 70)]
     texts = [chance.choices("abcd", k=chance.randrange(30)) for _ in range(60)]
@@ -45,21 +55,55 @@ def test_every_occurrence_within_the_budget_is_found_and_no_other(spark, error_r
     }
     docs = documents(spark, enumerate(map(" ".join, texts)))
     tests = benchmark(spark, enumerate(map(" ".join, items)))
-    found = find_contamination(docs, tests, error_rate, shard_bytes).collect()
+    found = find_contamination(docs, tests, error_rate, filter_bytes).collect()
     assert len(found) == len(wanted) and {row[:2]: row.distance for row in found} == wanted
     for row in found:
         passage = " ".join(texts[row.doc_id])[row.start : row.end].split()
         assert distances_by_end(items[row.item_id], passage, anchored=True)[-1] == row.distance
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 7])
+def test_no_other_split_has_rarer_pieces(count):
+    frequencies = np.random.default_rng(count).random((3, 7))
+
+    def cost(pieces):
+        overlap = any(left[1] > right[0] for left, right in pairwise(pieces))
+        return np.inf if overlap else sum(frequencies[end - start - 1, start] for start, end in pieces)
+
+    runs = [(start, end) for start in range(7) for end in range(start + 1, min(start + 3, 7) + 1)]
+    found = rarest_pieces(frequencies, count)
+    assert len(found) == count and cost(found) == pytest.approx(min(map(cost, combinations(runs, count))))
+
+
+def test_an_opening_that_all_items_share_makes_no_candidates_and_the_corpus_is_scanned_once(spark, tmp_path):
+    opening = "which of the following is"
+    items = [f"{opening} {' '.join(prose(seed, 24, 'de'))}" for seed in range(5000)]
+    texts = [*(f"{opening} {' '.join(prose(seed, 200))}" for seed in range(30)), f"so, {items[4321]}"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "corpus"))
+    docs, tests, found = spark.read.parquet(str(tmp_path / "corpus")), benchmark(spark, enumerate(items)), []
+    assert candidate_pairs(docs.where(docs.doc_id < 30), tests) == 0
+    plans = plans_of(spark, lambda: found.extend(find_contamination(docs, tests).collect()))
+    assert [row[:2] for row in found] == [(30, 4321)]
+    assert sum("struct<doc_id:bigint,text:string>" in plan for plan in plans) == 1
+
+
+def test_of_equally_near_passages_the_first_and_shortest_is_reported_also_for_a_long_item(spark):
+    long = prose(8, 900, "es")
+    docs = documents(spark, [(1, "z X b c d e z a b c d Y"), (2, " ".join(edited(long, 150, 0)))])
+    tests = benchmark(spark, [(7, "a b c d e"), (8, " ".join(long))])
+    first, second = sorted(find_contamination(docs, tests).collect())
+    assert first == (1, 7, 5, 1, 4, 11)
+    assert second[:4] == (2, 8, 900, min(distances_by_end(long, edited(long, 150, 0))))
+
+
 def test_odd_rows_and_odd_items(spark):
     item = prose(77, 20, "de")
-    leak = f"{' '.join(prose(5, 20_000))} 😀 {'!\n'.join(item).title()}"
+    leak = f"{' '.join(prose(5, 200_000))} 😀 {'!\n'.join(item).title()}"
     docs = documents(spark, [*ODD_ROWS, (50, leak), (50, leak), (None, leak)])
     tests = benchmark(spark, [(1, None), (2, ""), (3, "?!"), *[(None, " ".join(item).title())] * 2])
     match = (None, 20, 0, leak.index("😀") + 2, len(leak))
     assert counted(find_contamination(docs, tests)) == {(50, *match): 2, (None, *match): 1}
-    assert counted(drop_contaminated(docs, tests, shard_bytes=100)) == counted(documents(spark, ODD_ROWS))
+    assert counted(drop_contaminated(docs, tests, filter_bytes=100)) == counted(documents(spark, ODD_ROWS))
 
 
 def test_empty_tables(spark):
