@@ -1,41 +1,58 @@
 """Stupid-backoff language-model scores (Brants et al., 2007), as a join partitioned by n-gram hash.
 
-    blocks     the documents as word codes, over a million words to a row
-    slices     each block's different n-grams and their counts, exploded by hash partition
-    answers    per partition, the slices summed into a count table and joined back to each slice
-    scores     per block, the answers spread over its words and summed per document
-
-A block sends each n-gram once, so a phrase that fills a third of the corpus loads no partition more
-than any other. Slices are packed columns of about six bytes to an n-gram, a fraction of what rows take.
-N-grams are told apart by 64-bit hashes.
+    blocks    the documents as word codes, over a million words to a row
+    counts    the table of `n`, `hash` and `count`: the model, which can be stored, queried and used again
+    answers   per hash partition, the counts joined to the n-grams that the blocks explode into
+    scores    per block, the answers spread over its words and summed per document
+
+A block sends each n-gram once, so a phrase that fills a third of the corpus loads no partition more than any
+other. Exploded n-grams travel packed, in a third of the room that rows take, and in levels of bounded fan-out;
+see `routing`. The orders are joined one after another. N-grams are told apart by 64-bit hashes.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from importlib.resources import files
-from itertools import pairwise
+from functools import partial, reduce
 from math import ceil, log10
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import offsets_of, owners_of, run_offsets
-from almoner.llm.blocks import Blocks, arrow_schema, as_batch, map_blocks, strings_of
+from almoner.llm.blocks import Blocks, arrow_schema, as_batch, map_blocks, packaged_text, strings_of
+from almoner.llm.routing import PARCELS, Route, opened, pack, unpack
 from almoner.llm.words import ngram_hashes, split_words
 from almoner.sources.scratch import Scratch
 
-_BLOCKS = "doc_ids array<long>, n_words long, lengths binary, vocabulary binary, codes binary"
-_SLICES = "block long, n int, partition int, keys binary, counts binary"
-_ANSWERS = "block long, n int, partition int, counts binary"
+_BLOCKS = "number long, doc_ids array<long>, n_words long, lengths binary, vocabulary binary, codes binary"
 _SCORES = "doc_id long, n_words long, n_backoffs long, n_unknown long, log10_score double"
 
 # The result of `language_model_scores`, stated a second time in DuckDB SQL so that it can be checked.
-LANGUAGE_MODEL_SCORES_SQL = (files(__package__) / "sql" / "language_model_scores.sql").read_text(encoding="utf-8")
+LANGUAGE_MODEL_SCORES_SQL = packaged_text("sql", "language_model_scores.sql")
+
+
+class Sizes(NamedTuple):
+    """A task holds about `block_words` words or n-grams, plus one document, and sends to at most `fan_out` others."""
+
+    block_words: int = 1_400_000
+    fan_out: int = 256
+
+
+USUAL_SIZES = Sizes()
+
+
+class _Corpus(NamedTuple):
+    """The `stored` blocks, the same numbered as `node`, and the routes to the hash partitions and back."""
+
+    stored: DataFrame
+    blocks: DataFrame
+    words: int
+    by_hash: Route
+    by_block: Route
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,57 +61,79 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return backoff_scores(docs)
 
 
+def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, sizes: Sizes = USUAL_SIZES) -> DataFrame:
+    """The `n`, `hash` and `count` of each n-gram of up to `order` words that occurs at least `min_count` times.
+
+    The row with n = 0 counts all words. `phrase_hash` gives the hash to look a phrase up by. With a `min_count`
+    of 1, the tables of two corpora add up to that of both. Rows are read as in `backoff_scores`.
+    """
+    with Scratch() as scratch:
+        corpus = _encoded(docs, sizes, scratch)
+        tables = [scratch.keep(scratch.store(_counted(corpus, n, min_count))) for n in range(1, order + 1)]
+    words = docs.sparkSession.range(0, 1, 1, 1).select(F.lit(0), "id", F.lit(corpus.words).cast("long"))
+    return reduce(DataFrame.union, tables, words.toDF("n", "hash", "count"))
+
+
+def phrase_hash(phrase: str) -> int:
+    """The `hash` under which a count table has the words of a phrase."""
+    words = split_words([phrase])
+    return int(words.ngrams(len(words.hashes))[0].view(np.int64)[0]) if len(words.hashes) else 0
+
+
 def backoff_scores(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    counts: DataFrame | None = None,
     order: int = 3,
     alpha: float = 0.4,
-    block_words: int = 1_400_000,
+    leave_out: bool = False,
+    sizes: Sizes = USUAL_SIZES,
 ) -> DataFrame:
-    """Score each document by the n-gram counts of all documents of `reference`, or of all other rows of `docs`.
+    """Score each document by a table of `count_ngrams`, or without one by the counts of all other rows of `docs`.
 
     A word scores count(context, word) / count(context) for the longest context, of up to `order` - 1
     words of its document, after which it was seen, times `alpha` for each context word that had to go.
-    Without context it scores (count + 1) / (counted words + 1). A document never counts towards its own
-    score, but its copies and repeated rows do.
+    Without context it scores (count + 1) / (counted words + 1). If `counts` includes the documents, `leave_out`
+    takes each one's own n-grams off again. Its copies and repeated rows still count.
 
     Gives `doc_id`, `n_words`, `n_backoffs`, `n_unknown` (words never seen), `log10_score` (the sum over
     the words) and `perplexity`. A null text, or one without words, has a score of 0 and a null
-    perplexity. A null `doc_id` stays null, and other columns are ignored. A task holds about
-    `block_words` words or n-grams at a time, plus one document.
+    perplexity. Texts of any length are scored whole, a null `doc_id` stays null, and other columns are ignored.
     """
     if order < 1 or not 0 < alpha <= 1:
         raise ValueError("order must be positive, and alpha above 0 and at most 1")
+    answers = []
     with Scratch() as scratch:
-        blocks = scratch.keep(scratch.store(_word_blocks(docs, block_words)))
-        counted = blocks if reference is None else scratch.store(_word_blocks(reference, block_words))
-        counted_words = _total_words(counted)
-        all_words = counted_words + (0 if reference is None else _total_words(blocks))
-        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(tasks, ceil(all_words * order / (2 * block_words)))
-
-        slices = _slices(blocks, order, partitions)
-        if reference is not None:
-            only_counted = _slices(counted, order, partitions).drop("block")
-            slices = slices.drop("counts").unionByName(only_counted, allowMissingColumns=True)
-        by_hash = slices.repartitionById(partitions, "partition").groupBy("partition")
-        answers = scratch.keep(scratch.store(by_hash.applyInArrow(_join_counts, _ANSWERS)))
-
-    schema = arrow_schema(_SCORES)
-    model = partial(_score_block, order=order, alpha=alpha, counted_words=counted_words, leave_out=reference is None)
+        corpus = _encoded(docs, sizes, scratch)
+        scratch.keep(corpus.stored)
+        counted_words, table_rows = (corpus.words, 0) if counts is None else _extent(counts)
+        route = Route.of_hashes(max(corpus.by_hash.partitions, ceil(table_rows / sizes.block_words)), sizes.fan_out)
+        for n in range(1, order + 1):
+            # An n-gram that occurs once is of no use to any other document.
+            table = scratch.store(_counted(corpus, n, 2)) if counts is None else counts.where(F.col("n") == n)
+            answers.append(scratch.keep(scratch.store(_joined(corpus, n, table, route))))
+            scratch.free(table)
+
+    schema, leave_out = arrow_schema(_SCORES), leave_out or counts is None
+    model = partial(_score_block, order=order, alpha=alpha, counted_words=counted_words, leave_out=leave_out)
 
     def score(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return pa.table(as_batch(model(block.to_pylist()[0], its_answers), schema))
 
-    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
-    return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), F.col("n_words"))))
+    back = corpus.by_block
+    answers = (back.relayed(parcels).withColumn("n", F.lit(n)) for n, parcels in enumerate(answers, 1))
+    scores = back.grouped(corpus.blocks).cogroup(back.grouped(reduce(DataFrame.union, answers)))
+    perplexity = F.pow(10.0, F.try_divide(-F.col("log10_score"), F.col("n_words")))
+    return scores.applyInArrow(score, _SCORES).withColumn("perplexity", perplexity)
+
 
+def _encoded(docs: DataFrame, sizes: Sizes, scratch: Scratch) -> _Corpus:
+    if sizes.block_words < 1 or sizes.fan_out < 2:
+        raise ValueError("block_words must be positive, and fan_out at least 2")
 
-def _word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
     def encode(parts: list[tuple[list, np.ndarray, np.ndarray]]) -> list:
         doc_ids, lengths, hashes = zip(*parts, strict=True)
         codes, vocabulary = pd.factorize(np.concatenate(hashes))
-        packed = [[_pack(values)] for values in (np.concatenate(lengths), vocabulary, codes)]
+        packed = [[pack(values)] for values in (np.concatenate(lengths), vocabulary, codes)]
         return [[[doc_id for part in doc_ids for doc_id in part]], [len(codes)], *packed]
 
     def gather(blocks: Blocks) -> Iterator[list]:
@@ -102,63 +141,86 @@ def _word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
         for block in blocks:
             words = split_words(strings_of(block["text"]))
             parts.append((block["doc_id"].to_pylist(), np.diff(words.offsets), words.hashes))
-            if (size := size + len(words.hashes) + len(block)) >= block_words:
+            if (size := size + len(words.hashes) + len(block)) >= sizes.block_words:
                 yield encode(parts)
                 parts, size = [], 0
         if parts:
             yield encode(parts)
 
+    def numbered(blocks: Blocks) -> Iterator[list]:
+        return ([[number], *columns] for number, columns in enumerate(gather(blocks)))
+
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_blocks(docs, gather, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    blocks = scratch.store(map_blocks(docs, numbered, _BLOCKS).withColumn("task", F.spark_partition_id()))
+    words, tasks, depth = blocks.agg(F.sum("n_words"), F.max("task") + 1, F.max("number") + 1).first()
+    words, tasks, depth = words or 0, tasks or 1, depth or 1
+    return _Corpus(
+        blocks,
+        blocks.withColumn("node", (F.col("number") * tasks + F.col("task")).cast("int")),
+        words,
+        Route.of_hashes(max(tasks, ceil(words / sizes.block_words)), sizes.fan_out),
+        Route(tasks * depth, 1, sizes.fan_out),
+    )
 
 
-def _total_words(blocks: DataFrame) -> int:
-    return blocks.agg(F.sum("n_words")).first()[0] or 0
+def _extent(counts: DataFrame) -> tuple[int, int]:
+    """The words that a table has counted, and its rows."""
+    words, rows = counts.agg(F.sum(F.when(F.col("n") == 0, F.col("count"))), F.count("*")).first()
+    return words or 0, rows
 
 
 def _decode(block: dict) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word of a block, and the number of its document."""
-    vocabulary, codes, lengths = (_unpack(block[name]) for name in ("vocabulary", "codes", "lengths"))
+    vocabulary, codes, lengths = (unpack(block[name]) for name in ("vocabulary", "codes", "lengths"))
     return vocabulary.view(np.uint64)[codes], owners_of(offsets_of(lengths)).astype(np.int32)
 
 
-def _slices(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
-    """Each partition is a range of hashes, so a block's sorted n-grams fall into slices with small gaps."""
-    schema = arrow_schema(_SLICES)
+def _exploded(blocks: DataFrame, n: int, route: Route, addressed: bool) -> DataFrame:
+    """Each block's different n-grams, with their counts or else their address: the block, and their rank in it."""
+    schema = arrow_schema(PARCELS)
 
     def explode(batches: Blocks) -> Blocks:
         for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-            hashes, owners = _decode(block)
-            for n in range(1, order + 1):
-                keys, counts = np.unique(ngram_hashes(hashes, owners, n)[0], return_counts=True)
-                partition = ((keys >> 32) * np.uint64(partitions) >> 32).astype(np.int32)
-                rows = [
-                    (block["block"], n, partition[first], _pack_sorted(keys[first:end]), _pack(counts[first:end]))
-                    for first, end in pairwise(run_offsets(partition))
-                ]
-                yield as_batch(zip(*rows, strict=True), schema)
-
-    return blocks.drop("doc_ids").mapInArrow(explode, _SLICES)
-
-
-def _join_counts(slices: pa.Table) -> pa.Table:
-    """Sum the slices that have counts into the partition's count table, and look up those that have a block."""
-    keys = [np.cumsum(_unpack(packed.as_py())) for packed in slices["keys"]]
-    offsets = offsets_of([len(part) for part in keys])
-    entry, table_keys = pd.factorize(np.concatenate(keys))
-    entries = np.split(entry, offsets[1:-1])
-    table = np.zeros(len(table_keys), np.int64)
-    for places, counts in zip(entries, slices["counts"].to_pylist(), strict=True):
-        if counts is not None:
-            table[places] += _unpack(counts)
-    asking = np.flatnonzero(slices["block"].is_valid())
-    answers = pa.array([_pack(table[entries[row]]) for row in asking], slices["counts"].type)
-    return slices.select(["block", "n", "partition"]).take(asking).append_column("counts", answers)
+            keys, counts = np.unique(ngram_hashes(*_decode(block), n)[0], return_counts=True)
+            values = np.arange(len(keys)) + (block["node"] << 32) if addressed else counts
+            yield as_batch(zip(*route.parcels(block["node"], keys, values), strict=True), schema)
+
+    return blocks.drop("doc_ids").mapInArrow(explode, PARCELS)
+
+
+def _counted(corpus: _Corpus, n: int, min_count: int) -> DataFrame:
+    def add_up(parcels: pa.Table) -> pa.Table:
+        keys, counts = opened(parcels, add_up=True)
+        return pa.table({"hash": keys.view(np.int64), "count": counts}).filter(counts >= min_count)
+
+    route = corpus.by_hash
+    parcels = route.relayed(_exploded(corpus.blocks, n, route, addressed=False), add_up=True)
+    return route.grouped(parcels).applyInArrow(add_up, "hash long, count long").select(F.lit(n).alias("n"), "*")
+
+
+def _joined(corpus: _Corpus, n: int, table: DataFrame, route: Route) -> DataFrame:
+    """The count of each exploded n-gram that the table has, in parcels for the way back to its address."""
+    schema, back = arrow_schema(PARCELS), corpus.by_block
+
+    def join(parcels: pa.Table, rows: pa.Table) -> pa.Table:
+        if not len(rows):
+            return schema.empty_table()
+        (keys, addresses), known = opened(parcels), rows["hash"].to_numpy().view(np.uint64)
+        by_key = np.argsort(known)
+        entries = by_key.take(np.searchsorted(known[by_key], keys), mode="clip")
+        found = np.flatnonzero(known[entries] == keys)
+        found = found[np.argsort(addresses[found])]
+        answers = addresses[found].view(np.uint64), rows["count"].to_numpy()[entries[found]]
+        return pa.table(as_batch(zip(*back.parcels(rows["node"][0].as_py(), *answers), strict=True), schema))
+
+    asked = route.relayed(_exploded(corpus.blocks, n, route, addressed=True))
+    table = table.select(route.partition_of(F.col("hash")).alias("node"), "hash", "count")
+    return route.grouped(asked).cogroup(route.grouped(table)).applyInArrow(join, PARCELS)
 
 
 def _score_block(block: dict, answers: pa.Table, order: int, alpha: float, counted_words: int, leave_out: bool) -> list:
     hashes, owners = _decode(block)
-    lengths = _unpack(block["lengths"])
+    lengths = unpack(block["lengths"])
 
     def counts_at(n: int) -> np.ndarray:
         return _counts_at_last_words(hashes, owners, n, answers.filter(pc.field("n") == n), leave_out)
@@ -181,33 +243,16 @@ def _counts_at_last_words(
     hashes: np.ndarray, owners: np.ndarray, n: int, answers: pa.Table, leave_out: bool
 ) -> np.ndarray:
     """The count of the n-gram that ends at each word, or -1 where its document has fewer than n words so far."""
-    if not len(answers):
-        return np.full(len(hashes), -1)
     keys, first = ngram_hashes(hashes, owners, n)
     last = first[np.argsort(keys, kind="stable")] + (n - 1)
     keys.sort()
-    packed = answers.sort_by("partition")["counts"].to_pylist()
-    counts = np.repeat(np.concatenate(list(map(_unpack, packed))), np.diff(run_offsets(keys)))
+    repeats, (addresses, answered) = np.diff(run_offsets(keys)), opened(answers)
+    counts = np.zeros(len(repeats), np.int64)
+    counts[addresses & 0xFFFFFFFF] = answered
+    counts = np.repeat(counts, repeats)
     if leave_out:
         own = np.diff(run_offsets(keys, owners[last]))
         counts -= np.repeat(own, own)
     result = np.full(len(hashes), -1)
-    result[last] = counts
+    result[last] = counts.clip(min=0)
     return result
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte position by byte position, so that small ones take little room."""
-    packer = zstandard.ZstdCompressor(level=1).compressobj(size=8 * len(values))
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    parts = [packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*parts, packer.flush()])
-
-
-def _pack_sorted(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<i8").ravel()

@@ -1,11 +1,21 @@
 """Stupid-backoff scores, against hand-worked values, a direct calculation and SQL."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from almoner.llm.backoff import LANGUAGE_MODEL_SCORES_SQL, backoff_scores, language_model_scores
+from almoner.llm.backoff import (
+    LANGUAGE_MODEL_SCORES_SQL,
+    Sizes,
+    backoff_scores,
+    count_ngrams,
+    language_model_scores,
+    phrase_hash,
+)
+from almoner.llm.routing import Route, opened
 from tests.comparing import assert_same_rows, connect
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
@@ -32,15 +42,15 @@ def direct_score(text, counts, own, order):
 
 def test_hand_worked_scores_against_a_reference_corpus(spark):
     reference = documents(spark, [(1, "a b c"), (2, "a b d"), (3, "x b c")])
-    (row,) = backoff_scores(documents(spark, [(9, "A, b c? b z")]), reference).collect()
+    (row,) = backoff_scores(documents(spark, [(9, "A, b c? b z")]), count_ngrams(reference)).collect()
     wanted = [3 / 10, 2 / 2, 1 / 2, 0.4 * 0.4 * 4 / 10, 0.4 * 0.4 * 1 / 10]
     assert row[:4] == (9, 5, 4, 1)
     assert row.log10_score == pytest.approx(sum(map(log10, wanted)))
     assert row.perplexity == pytest.approx(10 ** (-row.log10_score / 5))
 
 
-@pytest.mark.parametrize(("order", "block_words"), [(1, 10**6), (3, 4000), (5, 10**6)])
-def test_each_document_is_scored_by_all_the_others(spark, many_tasks, order, block_words):
+@pytest.mark.parametrize(("order", "sizes"), [(1, Sizes()), (3, Sizes(4000, fan_out=3)), (5, Sizes())])
+def test_each_document_is_scored_by_all_the_others(spark, many_tasks, order, sizes):
     hot = " ".join(prose(0, 12))
     rows = [*ODD_ROWS, *((100 + seed, f"{' '.join(prose(seed % 25, 40))} {hot}") for seed in range(40))]
     counts = ngram_counts((text for _, text in rows), order)
@@ -48,16 +58,53 @@ def test_each_document_is_scored_by_all_the_others(spark, many_tasks, order, blo
         (doc_id, len(words_of(text)), direct_score(text, counts, ngram_counts([text], order), order))
         for doc_id, text in rows
     ]
-    found = backoff_scores(documents(spark, rows, 8), order=order, block_words=block_words).collect()
+    found = backoff_scores(documents(spark, rows, 8), order=order, sizes=sizes).collect()
     assert all((row.perplexity is None) == (row.n_words == 0) for row in found)
     found = [(row.doc_id, row.n_words, row.log10_score) for row in found]
     assert sorted(found, key=str) == [(*key, pytest.approx(score)) for *key, score in sorted(wanted, key=str)]
 
 
+def test_a_stored_count_table_can_be_queried_and_used_again(spark, tmp_path):
+    rows = [(0, " ".join(prose(0, 9) * 30_000)), *((seed, " ".join(prose(seed % 9, 50))) for seed in range(1, 13))]
+    counts, docs = ngram_counts((text for _, text in rows), 2), documents(spark, rows)
+    count_ngrams(docs, order=2).write.partitionBy("n").parquet(str(tmp_path / "counts"))
+    table = spark.read.parquet(str(tmp_path / "counts"))
+    wanted = [(len(gram), phrase_hash(" ".join(gram)), count) for gram, count in counts.items()]
+    assert sorted(table.select("n", "hash", "count").collect()) == sorted(wanted)
+
+    found = backoff_scores(docs.where(docs.doc_id < 5), table, order=2, leave_out=True).collect()
+    wanted = [direct_score(text, counts, ngram_counts([text], 2), 2) for _, text in rows[:5]]
+    assert [row.log10_score for row in sorted(found)] == pytest.approx(wanted)
+
+
+def shuffled_rows(blocks, fan_out):
+    """The rows of each exchange that takes 2,000 keys from each block to as many partitions as there are blocks."""
+    route, chance, rows = Route.of_hashes(blocks, fan_out), np.random.default_rng(0), []
+    held = {node: (np.sort(chance.integers(0, 2**64, 2000, np.uint64)), np.ones(2000, int)) for node in range(blocks)}
+    for level in range(len(route.spans())):
+        arrived = defaultdict(list)
+        for sender, pairs in held.items():
+            for node, keys, values in route.parcels(sender, *pairs, level):
+                arrived[node].append({"keys": keys, "values": values})
+        held = {node: opened(pa.Table.from_pylist(parcels)) for node, parcels in arrived.items()}
+        rows.append(sum(map(len, arrived.values())))
+    assert all(((keys >> 32) // route.width == node).all() for node, (keys, _) in held.items())
+    assert sum(len(keys) for keys, _ in held.values()) == 2000 * blocks
+    return rows
+
+
+def test_four_times_the_blocks_shuffle_about_four_times_the_rows_and_not_sixteen():
+    assert shuffled_rows(64, fan_out=64) == [16 * shuffled_rows(16, fan_out=64)[0]]
+    small, large = shuffled_rows(256, fan_out=4), shuffled_rows(1024, fan_out=4)
+    assert max(small) == 4 * 256 and max(large) == 4 * 1024
+    assert sum(large) <= 5.2 * sum(small)
+
+
 def test_tables_without_rows_or_words(spark):
     assert backoff_scores(documents(spark, [])).collect() == []
     assert backoff_scores(documents(spark, [(1, None)])).first() == (1, 0, 0, 0, 0.0, None)
-    assert backoff_scores(documents(spark, [(1, "a")]), documents(spark, [])).first() == (1, 1, 0, 1, 0.0, 1.0)
+    nothing = count_ngrams(documents(spark, []))
+    assert backoff_scores(documents(spark, [(1, "a")]), nothing).first() == (1, 1, 0, 1, 0.0, 1.0)
 
 
 def test_the_entry_point_equals_its_sql(spark, sample_folder):
