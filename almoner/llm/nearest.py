@@ -1,7 +1,8 @@
 """Nearest neighbours by inner product, from a vantage-point tree per shard of the vectors.
 
-Vectors are dealt into shards and queries into blocks by their ids, so equal vectors crowd neither. A task
-searches one tree for one block, and only its best results per query are shuffled.
+The shards are themselves the leaves of a small tree, the router. A query first searches its home shard. The
+worst result there bounds where better ones can lie, and it is then sent only to the shards within that bound.
+Queries stream past a shard's tree, so the index is not copied for more of them. Equal queries are asked once.
 
 The inner product is no metric. So the vectors are scaled into the unit ball and lifted onto the sphere
 by one more coordinate, where a unit query is the nearer to a point the larger their inner product is
@@ -11,24 +12,30 @@ A tree (Yianilos, 1993) is an order of the points. A node is a range of them, sp
 inside and those outside a radius around its vantage point. Both are noted at the place of that split.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.blocks import arrow_schema, as_batch
+from almoner.llm.arrays import offsets_of, run_offsets
+from almoner.llm.blocks import Blocks, arrow_schema, as_batch
 from almoner.operators.ordering import top_per_group
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import Scratch, materialize
 
 FACTORS = (1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 8.0, 12.0)
 
 _TREES = "shard int, place int, vec_id long, embedding array<double>, vantage int, radius double"
-_FOUND = "query_id long, factor double, vec_id long, score double"
+_FOUND = "query long, vec_id long, score double, compared long"
+
+# A shard with over so many times the mean number of queries shares them between tasks. All the copies of trees
+# that this takes come to less than a quarter of the index.
+_CROWDED = 4
 
 # Covers the rounding of distances, which the square root magnifies near zero.
 _SLACK = 1e-6
@@ -42,41 +49,53 @@ def nearest_embeddings(spark: SparkSession, folder: str, count: int = 20, every:
 
 
 class VectorIndex(NamedTuple):
-    """The stored rows of all trees, one per vector, and the number of trees."""
+    """The stored `trees`, one row per vector. Leaf i of the `router` has the shards from `shard_offsets[i]` on."""
 
     trees: DataFrame
-    shards: int
+    router: "Tree"
+    shard_offsets: np.ndarray
+    most_per_id: int
+
+    @property
+    def shards(self) -> int:
+        """The number of trees."""
+        return int(self.shard_offsets[-1])
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 16_384, leaf_size: int = 128) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, shard_rows: int = 16_384, leaf_size: int = 128, sample_size: int = 65_536
+) -> VectorIndex:
     """Index every usable row of `vec_id` and `embedding`, in trees of about `shard_rows` vectors or fewer.
 
+    The router is fitted on at most `sample_size` rows, drawn by hash, and has a leaf for 16 of them at most.
+    A leaf that gets too many vectors, as that of a very common one does, is dealt into several shards.
+
     A row takes no part if its id or vector is null, or the vector is zero or holds a null or non-finite
     component. Shorter vectors are padded with zeros. Repeated rows count once, and other columns are ignored.
     """
-    vectors = _usable(vectors)
-    count = vectors.count()
-    # Small tables are spread over the cores too, as long as that leaves each tree some leaves to skip.
-    spread = min(vectors.sparkSession.sparkContext.defaultParallelism, count // (8 * leaf_size))
-    shards, schema = max(1, spread, ceil(count / shard_rows)), arrow_schema(_TREES)
+    vectors, schema = _usable(vectors), arrow_schema(_TREES)
+    router = _fit_router(vectors, shard_rows, leaf_size, sample_size)
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        order, vantages, radii = build_tree(_matrix(rows, _dimensions(rows)), leaf_size)
+        order, vantages, radii = build_tree(_matrix(rows), leaf_size)
         shard, ids, embeddings = (rows[name].take(order).combine_chunks() for name in ("shard", "vec_id", "embedding"))
         return pa.table(as_batch([shard, np.arange(len(order)), ids, embeddings, vantages, radii], schema))
 
-    trees = vectors.distinct().withColumn("shard", _deal(shards)).repartitionById(shards, "shard").groupBy("shard")
-    return VectorIndex(materialize(trees.applyInArrow(build, _TREES)), shards)
+    with Scratch() as scratch:
+        placed = scratch.store(_with_column(vectors, "leaf int", lambda rows: router.leaf_of(_matrix(rows))))
+        leaves, sizes = placed.groupBy("leaf").agg(F.count_distinct(_hash())).toArrow().columns
+        sizes = np.bincount(leaves.to_numpy(), sizes.to_numpy(), router.leaf_numbers()[-1] + 1)
+        offsets = offsets_of(np.ceil(sizes / shard_rows).astype(int))
+        first, end = (F.get(F.lit(offsets), F.col("leaf") + step) for step in (0, 1))
+        dealt = placed.select("vec_id", "embedding", (first + F.pmod(_hash(), end - first)).cast("int").alias("shard"))
+        shards = dealt.repartitionById(max(1, int(offsets[-1])), "shard").distinct().groupBy("shard")
+        trees = materialize(shards.applyInArrow(build, _TREES))
+    return VectorIndex(trees, router, offsets, trees.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 0)
 
 
 def nearest_neighbours(
-    index: VectorIndex,
-    queries: DataFrame,
-    count: int = 20,
-    factor: float = 1.0,
-    exclude_own: bool = True,
-    block_rows: int = 4096,
+    index: VectorIndex, queries: DataFrame, count: int = 20, factor: float = 1.0, exclude_own: bool = True
 ) -> DataFrame:
     """For each usable query (`vec_id`, `embedding`), the `count` indexed vectors of largest inner product.
 
@@ -84,13 +103,13 @@ def nearest_neighbours(
     the smaller id, and with `exclude_own` a query never gets the vector of its own id. Repeated queries count
     once, and different ones that share an id share one list.
 
-    A `factor` of 1 is exact. A larger one prunes more of each tree, and may miss a neighbour that is less
-    than so many times nearer than the last one found; `tune_factor` chooses it for a given recall.
+    A `factor` of 1 is exact. A larger one skips more shards and leaves, and may miss a neighbour that is
+    less than so many times nearer than the last one found; `tune_factor` chooses it for a given recall.
     """
     if count < 1 or factor < 1:
         raise ValueError("count and factor must be at least 1")
     queries = _usable(queries).distinct().withColumn("factor", F.lit(float(factor)))
-    found = _search(index, queries, max(1, ceil(queries.count() / block_rows)), count, exclude_own)
+    found = _search(index, queries, count, exclude_own)
     return found.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
@@ -105,7 +124,7 @@ def measure_recall(
     """Per factor, the share of the exact neighbours that it finds, for `sample_size` queries drawn by hash."""
     factors = sorted({1.0, *map(float, factors)})
     sample = _usable(queries).distinct().orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_size)
-    found = _search(index, sample.withColumn("factor", F.explode(F.lit(factors))), 1, count, exclude_own)
+    found = _search(index, sample.withColumn("factor", F.explode(F.lit(factors))), count, exclude_own)
     finders = found.groupBy("query_id", "vec_id").agg(F.collect_set("factor").alias("factors"))
     shares = [F.avg(F.array_contains("factors", factor).cast("int")) for factor in factors]
     recalls = finders.where(F.array_contains("factors", 1.0)).agg(*shares).first()
@@ -117,54 +136,136 @@ def tune_factor(index: VectorIndex, queries: DataFrame, count: int = 20, recall:
     return max(factor for factor, measured in measure_recall(index, queries, count).items() if measured >= recall)
 
 
+def measure_pruning(
+    index: VectorIndex, queries: DataFrame, count: int = 20, factor: float = 1.0
+) -> tuple[float, float]:
+    """The shares of all shards that a query is sent to, and of all vectors that it is compared with."""
+    asked, found = _explore(index, _usable(queries).withColumn("factor", F.lit(float(factor))), count)
+    visits, compared = found.agg(F.count("compared"), F.sum("compared")).first()
+    searches = asked.count()
+    return (visits / searches / index.shards, compared / searches / index.trees.count()) if visits else (0.0, 0.0)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     return typed.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _deal(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), parts).cast("int")
-
-
-def _search(index: VectorIndex, queries: DataFrame, blocks: int, count: int, exclude_own: bool) -> DataFrame:
-    schema, shards = arrow_schema(_FOUND), index.shards
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(tree) or not len(block):
-            return schema.empty_table()
-        tree, dimensions = tree.sort_by("place"), max(_dimensions(tree), _dimensions(block))
-        ids, vantages, radii = (tree[name].to_numpy() for name in ("vec_id", "vantage", "radius"))
-        query_ids, factors = block["vec_id"].to_numpy(), block["factor"].to_numpy()
-        searcher = TreeSearch(ids, _matrix(tree, dimensions), vantages, radii)
-        rows, *found = searcher.run(_matrix(block, dimensions), factors, count, query_ids if exclude_own else None)
-        return pa.table(as_batch([query_ids[rows], factors[rows], *found], schema))
-
-    def by_tile(rows: DataFrame, missing: str, parts: int) -> GroupedData:
-        copies = rows.withColumn(missing, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        tiles = copies.withColumn("tile", F.col("block") * shards + F.col("shard"))
-        return tiles.repartitionById(min(shards * blocks, max(shards, blocks, tasks)), "tile").groupBy("tile")
-
-    queries = queries.withColumn("block", _deal(blocks))
-    tiles = by_tile(index.trees, "block", blocks).cogroup(by_tile(queries, "shard", shards))
-    return top_per_group(tiles.applyInArrow(search, _FOUND), ["query_id", "factor"], [F.desc("score"), "vec_id"], count)
-
+def _hash() -> Column:
+    return F.xxhash64("vec_id", "embedding")
+
+
+def _with_column(table: DataFrame, column: str, compute: Callable[[pa.RecordBatch], object]) -> DataFrame:
+    """Add a column, given as name and type, that is computed a batch at a time."""
+    (field,), schema = arrow_schema(column), f"{table.schema.toDDL()}, {column}"
+
+    def add(batches: Blocks) -> Blocks:
+        return (rows.append_column(field, pa.array(compute(rows), field.type)) for rows in batches)
+
+    return table.mapInArrow(add, schema)
+
+
+def _fit_router(vectors: DataFrame, shard_rows: int, leaf_size: int, sample_size: int) -> "Tree":
+    length = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+    count, dimensions, scale = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max(length)).first()
+    # Leaves are half full on average. A small table gets up to 16, as long as each tree keeps something to skip.
+    leaves = max(1, min(max(ceil(2 * count / shard_rows), min(16, count // (8 * leaf_size))), sample_size // 16))
+    wanted, sample = min(sample_size, 128 * leaves), np.ones((1, dimensions or 1))
+    if leaves > 1:
+        drawn = vectors.where(F.pmod(_hash(), count) < 2 * wanted).distinct().orderBy(_hash()).limit(wanted).toArrow()
+        sample = _resized(_matrix(drawn), dimensions) if len(drawn) else sample
+    order, vantages, radii = build_tree(sample, ceil(len(sample) / leaves), scale)
+    points, scale = _lift(sample[order], scale)
+    is_split = vantages >= 0
+    return Tree(points[vantages[is_split]], np.where(is_split, np.cumsum(is_split) - 1, -1), radii, scale)
+
+
+def _search(index: VectorIndex, queries: DataFrame, count: int, exclude_own: bool) -> DataFrame:
+    wanted, best_first = count + exclude_own * index.most_per_id, [F.desc("score"), "vec_id"]
+    asked, found = _explore(index, queries, wanted)
+    found = top_per_group(found.dropna(subset="vec_id"), ["query"], best_first, wanted)
+    askers = queries.withColumnRenamed("vec_id", "query_id").join(asked, ["embedding", "factor"])
+    found = askers.select("query", "query_id", "factor").join(found.select("query", "vec_id", "score"), "query")
+    others = found.where(F.col("vec_id") != F.col("query_id")) if exclude_own else found
+    return top_per_group(others, ["query_id", "factor"], best_first, count)
+
+
+def _explore(index: VectorIndex, queries: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The different queries, numbered as `query`, and the rows of `_visit` from all shards that they reach."""
+    router, offsets, numbers = index.router, index.shard_offsets, index.router.leaf_numbers()
+
+    def home(rows: pa.RecordBatch) -> np.ndarray:
+        return offsets[router.first_leaves(router.units(_matrix(rows))[0])]
+
+    def further(rows: pa.RecordBatch) -> list[list[int]]:
+        (units, norms), shards = router.units(_matrix(rows)), [[] for _ in range(len(rows))]
+        reach = router.reach(rows["floor"].to_numpy() / norms, rows["factor"].to_numpy())
+        for leaf, asking in router.leaves(units, reach):
+            of_leaf = range(*offsets[numbers[leaf.start] :][:2])
+            for query in asking.tolist():
+                shards[query] += of_leaf
+        return shards
+
+    asked = _with_column(queries.select("embedding", "factor").distinct(), "shard int", home)
+    asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()))
+    at_home = materialize(_visit(index, asked.withColumn("floor", F.lit(-np.inf)), count))
+    floors = at_home.groupBy("query").agg(F.when(F.count("score") == count, F.min("score")).alias("floor"))
+    bounded = asked.join(floors, "query", "left").fillna({"floor": -np.inf})
+    routed = materialize(_with_column(bounded, "shards array<int>", further))
+    visits = routed.withColumn("shard", F.explode(F.array_remove("shards", F.col("shard")))).drop("shards")
+    return asked, at_home.union(_visit(index, visits, count))
+
+
+def _visit(index: VectorIndex, visits: DataFrame, count: int) -> DataFrame:
+    """Per visit of a query to a `shard`: its best results from its `floor` up, and a row of the number `compared`."""
+    schema, shards = arrow_schema(_FOUND), max(1, index.shards)
+
+    def runs(batches: Blocks) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for rows in batches:
+            keys = [np.asarray(column) for column in (rows["query"].is_null(), rows["shard"], rows["copy"])]
+            for first, end in pairwise(run_offsets(*keys).tolist()):
+                yield tuple(key[first] for key in keys), rows.slice(first, end - first)
+
+    def search(batches: Blocks) -> Blocks:
+        held = None
+        for (is_tree, *place), parts in groupby(runs(batches), key=lambda run: run[0]):
+            if is_tree:
+                held, tree = place, pa.Table.from_batches(rows for _, rows in parts)
+                ids, vantages, radii = (tree[name].to_numpy() for name in ("vec_id", "vantage", "radius"))
+                searcher = TreeSearch(ids, _matrix(tree), vantages, radii)
+            for _, rows in parts if place == held else ():
+                numbers, factors, floors = (rows[name].to_numpy() for name in ("query", "factor", "floor"))
+                compared = np.zeros(len(rows), np.int64)
+                found, *results = searcher.run(_matrix(rows), factors, count, floors, compared)
+                yield as_batch([numbers[found], *results, [None] * len(found)], schema)
+                yield as_batch([numbers, [None] * len(rows), [None] * len(rows), compared], schema)
+
+    copies = F.ceil(F.col("count") * shards / (_CROWDED * visits.agg(F.count("*")).scalar())).alias("copies")
+    visited = materialize(visits.groupBy("shard").count().select("shard", copies))
+    trees = index.trees.join(visited, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    visits = visits.join(visited, "shard").withColumn("copy", F.pmod(F.xxhash64("query"), "copies"))
+    task = F.when(F.col("copy") == 0, F.col("shard")).otherwise(F.hash("shard", "copy"))
+    together = trees.unionByName(visits, allowMissingColumns=True).repartitionById(shards, task)
+    return together.sortWithinPartitions("shard", "copy", "query", "place").mapInArrow(search, _FOUND)
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
+    matrix = np.zeros((len(rows), lengths.max()))
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(rows["embedding"]).to_numpy()
+    return matrix
 
-def _dimensions(rows: pa.Table) -> int:
-    return pc.max(pc.list_value_length(rows["embedding"])).as_py()
 
+def _resized(matrix: np.ndarray, dimensions: int) -> np.ndarray:
+    return np.pad(matrix[:, :dimensions], ((0, 0), (0, max(0, dimensions - matrix.shape[1]))))
 
-def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(rows), dimensions))
-    filled = np.arange(dimensions) < pc.list_value_length(rows["embedding"]).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(rows["embedding"]).to_numpy()
-    return matrix
 
-
-def build_tree(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def build_tree(
+    vectors: np.ndarray, leaf_size: int, scale: float | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of the vectors and, at each place in it, the place of a vantage point (or -1) and its radius."""
-    points, _ = _lift(vectors)
+    points, _ = _lift(vectors, scale)
     order, vantages, radii = np.arange(len(points)), np.full(len(points), -1), np.zeros(len(points))
     nodes = [(0, len(points))]
     while nodes:
@@ -181,6 +282,55 @@ def build_tree(vectors: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndar
     return order, np.where(vantages >= 0, np.argsort(order)[vantages], -1), radii
 
 
+class Tree(NamedTuple):
+    """The splits of `build_tree`, the lifted `points` that its `vantages` name, and the `scale` of the lifting."""
+
+    points: np.ndarray
+    vantages: np.ndarray
+    radii: np.ndarray
+    scale: float
+
+    def units(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries as points on the sphere, and their lengths. Components that no vector has are left out."""
+        norms, dimensions = _norms(queries), self.points.shape[1]
+        return _resized(queries[:, : dimensions - 1] / norms[:, None], dimensions), norms
+
+    def reach(self, worst: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """How far to look from unit queries whose worst results have these inner products."""
+        return _distances(worst / self.scale) / factors + _SLACK
+
+    def leaves(self, units: np.ndarray, reach: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each leaf and the queries that may have a point within `reach` there. The reach may shrink meanwhile."""
+        nodes = [(0, len(self.vantages), np.arange(len(units)), np.zeros(len(units)))]
+        while nodes:
+            first, end, asking, bounds = nodes.pop()
+            near = bounds <= reach[asking]
+            asking, bounds, middle = asking[near], bounds[near], (first + end) // 2
+            if not len(asking):
+                continue
+            if middle == first or self.vantages[middle] < 0:
+                yield slice(first, end), asking
+            else:
+                beyond = _distances(units[asking] @ self.points[self.vantages[middle]]) - self.radii[middle]
+                nodes.append((middle, end, asking, np.maximum(bounds, -beyond)))
+                nodes.append((first, middle, asking, np.maximum(bounds, beyond)))
+
+    def leaf_numbers(self) -> np.ndarray:
+        """For each place, the number of its leaf."""
+        return np.cumsum(self.vantages >= 0)
+
+    def first_leaves(self, units: np.ndarray) -> np.ndarray:
+        """The number of the leaf that each point reaches without a detour."""
+        starts = np.full(len(units), len(self.vantages))
+        for leaf, asking in self.leaves(units, np.zeros(len(units))):
+            starts[asking] = np.minimum(starts[asking], leaf.start)
+        return self.leaf_numbers()[starts]
+
+    def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of the leaf in which each vector belongs. None may be longer than `scale`."""
+        return self.first_leaves(_lift(_resized(vectors, self.points.shape[1] - 1), self.scale)[0])
+
+
 class TreeSearch:
     """The `count` best points for each query, given the vectors in tree order and their ids.
 
@@ -189,61 +339,48 @@ class TreeSearch:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, vantages: np.ndarray, radii: np.ndarray):
-        self._ids, self._vectors, self._vantages, self._radii = ids, vectors, vantages, radii
-        self._points, self._scale = _lift(vectors)
+        points, scale = _lift(vectors)
+        self._ids, self._vectors, self._tree = ids, vectors, Tree(points, vantages, radii, scale)
 
     def run(
-        self, queries: np.ndarray, factors: np.ndarray, count: int, own_ids: np.ndarray | None = None
+        self,
+        queries: np.ndarray,
+        factors: np.ndarray,
+        count: int,
+        floors: np.ndarray | float = -np.inf,
+        compared: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of the query, the id and the inner product of each result. No query gets its `own_ids`."""
-        norms = _norms(queries)
-        units = np.column_stack([queries / norms[:, None], np.zeros(len(queries))])
+        """The number of the query, the id and the inner product of each result.
+
+        Results below a query's `floors` are not looked for. `compared` is raised by the vectors that each query meets.
+        """
+        tree, (units, norms) = self._tree, self._tree.units(queries)
+        queries, worst = _resized(queries, self._vectors.shape[1]), floors / norms
         scores, ids = np.full((len(queries), count), -np.inf), np.zeros((len(queries), count), np.int64)
-        worst = np.full(len(queries), -np.inf)
-        reach = np.zeros(len(queries))
 
         def scan(leaf: slice, asking: np.ndarray) -> None:
-            cosines = units[asking] @ self._points[leaf].T
-            if own_ids is not None:
-                cosines[own_ids[asking, None] == self._ids[leaf]] = -np.inf
-            floor = worst[asking]
-            if cosines.shape[1] > count and len(empty := np.flatnonzero(np.isinf(floor))):
+            cosines, floor = units[asking] @ tree.points[leaf].T, worst[asking] / tree.scale
+            if compared is not None:
+                compared[asking] += cosines.shape[1]
+            if cosines.shape[1] > count and len(empty := np.flatnonzero(np.isneginf(floor))):
                 floor[empty] = np.partition(cosines[empty], -count, axis=1)[:, -count]
             rows, places = np.nonzero(cosines > floor[:, None] - _SLACK**2)
             if len(rows):
                 products = _inner_products(queries, asking[rows], self._vectors, leaf.start + places)
                 changed = _merge(scores, ids, asking[rows], products, self._ids[leaf][places])
-                worst[changed] = scores[changed, -1] / norms[changed] / self._scale
+                worst[changed] = np.maximum(worst[changed], scores[changed, -1] / norms[changed])
 
         # A first descent without detours gives each query a tight bound for the second, full one.
-        home = np.full(len(queries), -1)
-        for leaf, asking in self._leaves(units, reach):
-            asking = asking[home[asking] < 0]
-            home[asking] = leaf.start
-            scan(leaf, asking)
-        reach[:] = _distances(worst) / factors + _SLACK
-        for leaf, asking in self._leaves(units, reach):
-            scan(leaf, asking[home[asking] != leaf.start])
-            reach[asking] = _distances(worst[asking]) / factors[asking] + _SLACK
+        home, numbers = tree.first_leaves(units), tree.leaf_numbers()
+        for number in np.unique(home):
+            scan(slice(*np.searchsorted(numbers, [number, number + 1])), np.flatnonzero(home == number))
+        reach = tree.reach(worst, factors)
+        for leaf, asking in tree.leaves(units, reach):
+            scan(leaf, asking[home[asking] != numbers[leaf.start]])
+            reach[asking] = tree.reach(worst[asking], factors[asking])
         found = np.nonzero(scores > -np.inf)
         return found[0], ids[found], scores[found]
 
-    def _leaves(self, units: np.ndarray, reach: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Each leaf and the queries that may have a point within `reach` there. The reach may shrink meanwhile."""
-        nodes = [(0, len(self._ids), np.arange(len(units)), np.zeros(len(units)))]
-        while nodes:
-            first, end, asking, bounds = nodes.pop()
-            near = bounds <= reach[asking]
-            asking, bounds, middle = asking[near], bounds[near], (first + end) // 2
-            if not len(asking):
-                continue
-            if middle == first or self._vantages[middle] < 0:
-                yield slice(first, end), asking
-            else:
-                beyond = _distances(units[asking] @ self._points[self._vantages[middle]]) - self._radii[middle]
-                nodes.append((middle, end, asking, np.maximum(bounds, -beyond)))
-                nodes.append((first, middle, asking, np.maximum(bounds, beyond)))
-
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths of vectors that are not zero, without squaring very small or very large numbers."""
@@ -251,10 +388,10 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
 
 
-def _lift(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+def _lift(vectors: np.ndarray, scale: float | None = None) -> tuple[np.ndarray, float]:
     norms = _norms(vectors)
-    scale = norms.max()
-    return np.column_stack([vectors / scale, np.sqrt(1 - (norms / scale) ** 2)]), scale
+    scale = scale or norms.max()
+    return np.column_stack([vectors / scale, np.sqrt(1 - np.minimum(norms / scale, 1) ** 2)]), scale
 
 
 def _distances(cosines: np.ndarray) -> np.ndarray:
