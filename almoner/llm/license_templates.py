@@ -1,8 +1,28 @@
 """The public texts and customary notices of common licences, by SPDX identifier.
 
-Words in braces tell a licence from its relatives, and must all be found.
+Words in braces tell a licence from its relatives, and must be found just as they stand.
 """
 
+from almoner.llm.blocks import packaged_text
+
+# The licences whose whole texts, as their stewards publish them, are in `license_texts`.
+_FULL_TEXTS = (
+    "Apache-2.0",
+    "Artistic-1.0-Perl",
+    "CC0-1.0",
+    "GFDL-1.2",
+    "GFDL-1.3",
+    "GPL-1.0",
+    "GPL-2.0",
+    "GPL-3.0",
+    "LGPL-2.0",
+    "LGPL-2.1",
+    "LGPL-3.0",
+    "MPL-1.1",
+    "MPL-2.0",
+)
+FULL_TEXTS = {name: packaged_text("license_texts", f"{name}.txt").strip() for name in _FULL_TEXTS}
+
 # The disclaimer and the first two conditions that the BSD licences share.
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
@@ -60,6 +80,7 @@ _GNU_NOTICES = (
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General", "2"),
     "GPL-3.0": ("GNU General", "3"),
+    "LGPL-2.0": ("GNU Library General", "2"),
     "LGPL-2.1": ("GNU Lesser General", "2.1"),
     "LGPL-3.0": ("GNU Lesser General", "3"),
     "AGPL-3.0": ("GNU Affero General", "3"),
@@ -77,6 +98,7 @@ _COMMONS_LICENSES = {
 _COMMONS_VERSIONS = ("3.0", "4.0")
 
 TEMPLATES = (
+    *FULL_TEXTS.items(),
     ("MIT", MIT),
     ("MIT", "Released under the {MIT License}."),
     ("ISC", _ISC),

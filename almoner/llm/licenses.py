@@ -1,8 +1,10 @@
 """Licence texts and notices in documents.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks fingerprints of each template for an inverted
-index. A hit says which template to try and on which diagonal, and a local alignment in a band around
-that diagonal finds the matched words. The templates go to the documents, which are never shuffled.
+index. A hit says which segment of which template to try and on which diagonal, and a local alignment in a band
+around that diagonal finds the matched words. The aligned runs are then chained across diagonals, so that a
+licence is found whole although paragraphs were added or left out. The templates go to the documents, which
+are never shuffled.
 """
 
 import re
@@ -15,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import InvertedIndex, run_offsets
+from almoner.llm.arrays import InvertedIndex, offsets_of, run_offsets
 from almoner.llm.blocks import Blocks, map_blocks, strings_of
 from almoner.llm.license_templates import TEMPLATES
 from almoner.llm.words import Words, split_words
@@ -27,6 +29,9 @@ _MATCHES = (
 
 # An alignment earns this for a matched word, and loses 1 for a word that is changed, added or left out.
 _MATCH_SCORE = 2
+
+# Long templates are aligned in segments of so many words, each overlapping the next by half.
+_SEGMENT_WORDS = 64
 _CELLS_AT_ONCE = 1 << 22
 
 
@@ -43,16 +48,20 @@ def scan_licenses(
     gram: int = 3,
     window: int = 4,
     band: int = 16,
+    max_gap: int = 500,
 ) -> DataFrame:
     """A row for each passage that has at least `min_coverage` of the words of a template, in their order.
 
-    `templates` are pairs of a licence's name and a text, whose words in braces must be found; by default
-    those of common licences. Gives `doc_id`, `license`, `coverage`, `matched_words`, the passage's `start` and
-    `end` in code points, and `spans`, its unbroken runs of matched words.
+    `templates` are pairs of a licence's name and a text, whose words in braces must be found unbroken;
+    by default those of common licences. Gives `doc_id`, `license`, `coverage`, `matched_words`, the
+    passage's `start` and `end` in code points, and `spans`, its unbroken runs of matched words.
+
+    Every `gram` + `window` - 1 consecutive words of a template, fewer of a short notice, hold a fingerprint. It is
+    tried on a text that has half as many of them as random changes down to `min_coverage` would leave. A gap
+    of any length costs no more than one of `band` words, but may hold no more than `max_gap` words of the text.
+    Of overlapping passages the best aligned stays; ties go to the higher coverage, the first name and the
+    earlier place.
 
-    A template is tried wherever a text shares `gram` + `window` - 1 consecutive words with it, fewer for
-    a short notice, and added or missing words may shift the passage by `band`. Of overlapping passages
-    the best aligned stays; ties go to the higher coverage, the first name and the earlier place.
     Documents without a passage, such as null or empty ones, have no row, and repeated ones are reported
     each time. A null `doc_id` stays null, and other columns are ignored.
     """
@@ -61,7 +70,7 @@ def scan_licenses(
     def scan(blocks: Blocks) -> Iterator[zip]:
         for block in blocks:
             doc_ids, words = block["doc_id"].to_pylist(), split_words(strings_of(block["text"]))
-            passages = index.passages(words, min_coverage, band)
+            passages = index.passages(words, min_coverage, band, max_gap)
             yield zip(*(_row(passage, words, doc_ids) for passage in _without_overlaps(passages, words)), strict=True)
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -74,37 +83,68 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(np.arange(len(runs)) + window - 1 - runs[:, ::-1].argmin(axis=1))
 
 
-def banded_scores(template: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    """Smith-Waterman scores of one template against many stretches of text at once.
+def banded_scores(segments: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """Smith-Waterman scores of many segments of templates at once, each against its stretch of text.
 
-    Cell [i + 1, s, d] is for alignments that end at word i of the template and word i + d of stretch s.
+    Cell [i + 1, s, d] is for alignments that end at word i of segment s and word i + d of its stretch.
     The first row and the last column are zeros.
     """
-    width = stretches.shape[1] - len(template) + 1
+    width = stretches.shape[1] - segments.shape[1] + 1
     steps = np.arange(width, dtype=np.int32)
-    scores = np.zeros((len(template) + 1, len(stretches), width + 1), np.int32)
-    for row, word in enumerate(template):
-        paired = scores[row, :, :-1] + np.where(stretches[:, row : row + width] == word, _MATCH_SCORE, -1)
+    scores = np.zeros((segments.shape[1] + 1, len(stretches), width + 1), np.int32)
+    for row, words in enumerate(segments.T):
+        paired = scores[row, :, :-1] + np.where(stretches[:, row : row + width] == words[:, None], _MATCH_SCORE, -1)
         best = np.maximum(paired, scores[row, :, 1:] - 1).clip(min=0)
         scores[row + 1, :, :-1] = np.maximum.accumulate(best + steps, axis=1) - steps
     return scores
 
 
-def matched_pairs(scores: np.ndarray, template: np.ndarray, stretch: np.ndarray) -> np.ndarray:
-    """Trace one stretch's best alignment back: the places of its matched words in the template and in the stretch."""
-    row, shift = divmod(int(scores.argmax()), scores.shape[1])
-    pairs = []
-    while score := scores[row, shift]:
-        equal = template[row - 1] == stretch[row - 1 + shift]
-        if score == scores[row - 1, shift] + (_MATCH_SCORE if equal else -1):
-            row -= 1
-            if equal:
-                pairs.append((row, row + shift))
-        elif score == scores[row - 1, shift + 1] - 1:
-            row, shift = row - 1, shift + 1
-        else:
-            shift -= 1
-    return np.array(pairs[::-1]).T
+def matched_pairs(scores: np.ndarray, segments: np.ndarray, stretches: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Trace back each best alignment that scores at `least` so much: its number, and both places of each match."""
+    rows, shifts = np.divmod(scores.swapaxes(0, 1).reshape(len(segments), -1).argmax(axis=1), scores.shape[2])
+    numbers, pairs = np.arange(len(segments)), [np.empty((3, 0), int)]
+    going = scores[rows, numbers, shifts] >= least
+    while going.any():
+        rows, numbers, shifts = rows[going] - 1, numbers[going], shifts[going]
+        score, equal = scores[rows + 1, numbers, shifts], segments[numbers, rows] == stretches[numbers, rows + shifts]
+        paired = score == scores[rows, numbers, shifts] + np.where(equal, _MATCH_SCORE, -1)
+        left_out = ~paired & (score == scores[rows, numbers, shifts + 1] - 1)
+        added = ~paired & ~left_out
+        pairs.append(np.array([numbers, rows, rows + shifts])[:, paired & equal])
+        rows, shifts = rows + added, shifts + left_out - added
+        going = scores[rows, numbers, shifts] > 0
+    return np.concatenate(pairs, axis=1)
+
+
+def chains(in_template: np.ndarray, in_text: np.ndarray, jump: int, max_gap: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The best chains through matched pairs of places, each with its score and its pairs. No two share a run.
+
+    Pairs that follow each other on a diagonal are one run. Going on to another run costs the longer of the
+    two gaps but at most `jump`, and where the runs overlap, the later one is cut.
+    """
+    diagonals, places = np.unique([in_text - in_template, in_text], axis=1)
+    runs = run_offsets(diagonals, places - np.arange(len(places)))
+    order = np.argsort(places[runs[1:] - 1], kind="stable")
+    starts, ends, diagonals = places[runs[:-1]][order], places[runs[1:] - 1][order] + 1, diagonals[runs[:-1]][order]
+    scores, before = _MATCH_SCORE * (ends - starts), np.full(len(ends), -1)
+    for run, first in enumerate(np.searchsorted(ends, starts - max_gap).tolist()):
+        if first < run:
+            shifts = diagonals[run] - diagonals[first:run]
+            entries = np.maximum(starts[run], ends[first:run] + shifts.clip(min=0))
+            gaps = np.minimum(entries - ends[first:run] - shifts.clip(max=0), jump)
+            gains = np.where(entries < ends[run], scores[first:run] - gaps + _MATCH_SCORE * (ends[run] - entries), 0)
+            if gains[best := gains.argmax()] > scores[run]:
+                scores[run], before[run], starts[run] = gains[best], first + best, entries[best]
+
+    taken = {-1}
+    for last in np.argsort(-scores, kind="stable").tolist():
+        run, parts = last, []
+        while run not in taken:
+            taken.add(run)
+            parts.append(np.arange(starts[run], ends[run]) - [[diagonals[run]], [0]])
+            run = before[run]
+        if parts:
+            yield scores[last] - (scores[run] if run >= 0 else 0), np.concatenate(parts[::-1], axis=1)
 
 
 class _Passage(NamedTuple):
@@ -118,62 +158,88 @@ class _TemplateIndex:
     """Some templates and their fingerprints. Texts are not winnowed, since looking up every n-gram is cheaper."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], gram: int, window: int):
-        self._templates = []
+        self._names, self._phrases, hashes_by_template, counts = [], [], [np.empty(0, np.uint64)], []
         fingerprints: dict[int, list] = {}
         for name, text in templates:
             words = split_words([text])
             if length := min(gram, len(words.hashes)):
-                required = np.zeros(len(words.hashes), bool)
-                for braces in re.finditer(r"\{[^{}]*\}", text):
-                    required |= (braces.start() < words.starts) & (words.starts < braces.end())
                 hashes, _ = words.ngrams(length)
                 # A short notice gets a narrower window, or one changed word could cost it its only fingerprint.
                 places = winnow(hashes, max(1, min(window, len(hashes) // 4)))
-                numbers = np.full(len(places), len(self._templates))
+                numbers = np.full(len(places), len(self._names))
                 fingerprints.setdefault(length, []).append((hashes[places], numbers, places))
-                self._templates.append((name, words.hashes, required))
+                braces = [match.span() for match in re.finditer(r"\{[^{}]*\}", text)]
+                self._phrases.append(np.searchsorted(words.starts, braces).reshape(-1, 2))
+                self._names.append(name)
+                hashes_by_template.append(words.hashes)
+                counts.append(len(places))
+        self._words, self._fingerprint_counts = np.concatenate(hashes_by_template), np.array(counts, int)
+        self._lengths = np.array([len(hashes) for hashes in hashes_by_template[1:]], int)
         self._by_length = {}
         for length, parts in fingerprints.items():
             hashes, numbers, places = map(np.concatenate, zip(*parts, strict=True))
             self._by_length[length] = InvertedIndex(hashes), numbers, places
 
-    def passages(self, words: Words, min_coverage: float, band: int) -> Iterator[_Passage]:
-        numbers, texts, origins = self._candidates(words, band)
-        for first, end in pairwise(run_offsets(numbers)):
-            name, template, required = self._templates[numbers[first]]
-            step = max(1, _CELLS_AT_ONCE // (3 * band * len(template)))
-            for chosen in np.split(np.arange(first, end), range(step, end - first, step)):
-                places = origins[chosen, None] + np.arange(-band, len(template) + 2 * band)
-                low, high = words.offsets[texts[chosen], None], words.offsets[texts[chosen] + 1, None]
-                stretches = np.where((low <= places) & (places < high), words.hashes.take(places, mode="clip"), 0)
-                enough = np.isin(stretches, template).sum(axis=1) / len(template) >= min_coverage
-                places, stretches = places[enough], stretches[enough]
-                if not len(stretches):
-                    continue
-                scores = banded_scores(template, stretches)
-                for row, stretch in enumerate(stretches):
-                    in_template, in_stretch = matched_pairs(scores[:, row], template, stretch)
-                    coverage = len(in_template) / len(template)
-                    if coverage >= min_coverage and required[in_template].sum() == required.sum():
-                        yield _Passage(scores[:, row].max(), coverage, name, places[row, in_stretch])
-
-    def _candidates(self, words: Words, band: int) -> np.ndarray:
-        """Template, text and the word at which the template would begin, rounded down to a multiple of `band`."""
-        hits = [np.empty((3, 0), int)]
-        for length, (index, numbers, template_places) in self._by_length.items():
+    def passages(self, words: Words, min_coverage: float, band: int, max_gap: int) -> Iterator[_Passage]:
+        aligned = self._aligned(words, self._candidates(words, min_coverage, band), band)
+        matches = np.concatenate([np.empty((3, 0), int), *aligned], axis=1)
+        numbers, in_text, in_template = matches[:, np.lexsort(matches[1::-1])]
+        for first, end in pairwise(run_offsets(numbers, words.owners[in_text]).tolist()):
+            number, length = numbers[first], self._lengths[numbers[first]]
+            if len(np.unique(in_template[first:end])) / length < min_coverage:
+                continue
+            for score, (matched, places) in chains(in_template[first:end], in_text[first:end], band, max_gap):
+                if len(matched) / length >= min_coverage and _unbroken(self._phrases[number], matched, places):
+                    yield _Passage(score, len(matched) / length, self._names[number], places)
+
+    def _candidates(self, words: Words, min_coverage: float, band: int) -> np.ndarray:
+        """Template, first word of a segment, text, and where the template would begin, rounded down to a `band`."""
+        found, stride = [np.empty((4, 0), int)], _SEGMENT_WORDS // 2
+        for length, (index, templates, template_places) in self._by_length.items():
             hashes, places = words.ngrams(length)
             probe, entry = index.find(hashes)
-            texts, origins = words.owners[places[probe]], places[probe] - template_places[entry]
-            hits.append([numbers[entry], texts, origins - (origins - words.offsets[texts]) % band])
-        return np.unique(np.concatenate(hits, axis=1), axis=1)
+            texts, numbers = words.owners[places[probe]], templates[entry]
+            pairs = np.unique(texts << 32 | numbers, return_inverse=True)[1]
+            different = np.bincount(pairs[np.unique(texts << 32 | entry, return_index=True)[1]])
+            likely = 2 * different[pairs] >= min_coverage**length * self._fingerprint_counts[numbers]
+            origins = places[probe] - template_places[entry]
+            origins -= (origins - words.offsets[texts]) % band
+            for earlier in (0, 1):
+                firsts = (template_places[entry] // stride - earlier) * stride
+                firsts = np.minimum(firsts, self._lengths[numbers] - _SEGMENT_WORDS).clip(min=0)
+                found.append(np.array([numbers, firsts, texts, origins])[:, likely])
+        return np.unique(np.concatenate(found, axis=1), axis=1)
+
+    def _aligned(self, words: Words, candidates: np.ndarray, band: int) -> Iterator[list[np.ndarray]]:
+        """The template, the place in the block and the place in the template of the words that the segments match."""
+        sizes, template_starts = np.minimum(self._lengths[candidates[0]], _SEGMENT_WORDS), offsets_of(self._lengths)
+        for size in np.unique(sizes).tolist():
+            of_size, step = candidates[:, sizes == size], max(1, _CELLS_AT_ONCE // (3 * band * size))
+            for numbers, firsts, texts, origins in np.split(of_size, range(step, of_size.shape[1], step), axis=1):
+                segments = self._words[(template_starts[numbers] + firsts)[:, None] + np.arange(size)]
+                places = (origins + firsts)[:, None] + np.arange(-band, size + 2 * band)
+                inside = (words.offsets[texts, None] <= places) & (places < words.offsets[texts + 1, None])
+                stretches = np.where(inside, words.hashes.take(places, mode="clip"), 0)
+                # A stock phrase of a long template turns up on many diagonals, but is worth no jump to them.
+                least = np.where(self._lengths[numbers] > size, min(band, size // 2), 1)
+                which, row, column = matched_pairs(banded_scores(segments, stretches), segments, stretches, least)
+                yield [numbers[which], places[which, column], firsts[which] + row]
+
+
+def _unbroken(phrases: np.ndarray, matched: np.ndarray, places: np.ndarray) -> bool:
+    """Whether all words of each range of the template are matched, with nothing between them in the text."""
+    found = (places[slice(*np.searchsorted(matched, phrase))] for phrase in phrases)
+    return all(len(own) == end - first and (np.diff(own) == 1).all() for own, (first, end) in zip(found, phrases))
 
 
 def _without_overlaps(passages: Iterator[_Passage], words: Words) -> Iterator[_Passage]:
+    """A passage does not take up its long gaps, since an added paragraph may be a notice of its own."""
     taken = np.zeros(len(words.hashes), bool)
     for passage in sorted(passages, key=lambda found: (-found.score, -found.coverage, found.license, found.places[0])):
-        extent = taken[passage.places[0] : passage.places[-1] + 1]
-        if not extent.any():
-            extent[:] = True
+        parts = np.split(passage.places, np.flatnonzero(np.diff(passage.places) > _SEGMENT_WORDS // 2) + 1)
+        extent = np.concatenate([np.arange(part[0], part[-1] + 1) for part in parts])
+        if not taken[extent].any():
+            taken[extent] = True
             yield passage
 
 

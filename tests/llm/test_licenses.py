@@ -25,7 +25,7 @@ def local_alignment_score(template, text):
 @given(template=st.lists(st.integers(1, 4), min_size=1, max_size=9), text=st.lists(st.integers(1, 4), max_size=12))
 def test_a_band_that_covers_the_table_gives_the_best_local_alignment(template, text):
     stretch = np.pad(np.array(text, int), len(template))
-    assert banded_scores(np.array(template), stretch[None]).max() == local_alignment_score(template, text)
+    assert banded_scores(np.array([template]), stretch[None]).max() == local_alignment_score(template, text)
 
 
 def test_winnowing_picks_the_last_least_hash_of_every_window():
@@ -48,6 +48,54 @@ def test_coverage_and_spans_of_an_altered_notice(spark):
     assert [text[start:end] for start, end in row.spans] == ["one two three", "four five six seven", "nine ten"]
 
 
+def unbanded_alignment(template, text, jump=16):
+    """Score, matched words and last word of the best local alignment in the whole table, if gaps cost at most `jump`.
+
+    A cell holds score * unit + matched words.
+    """
+    unit, text = 2**20, np.array(text)
+    steps, above, reached, best = unit * np.arange(len(text) + 1), *np.zeros((2, len(text) + 1), int), (0, 0)
+    for word in template:
+        equal = text == word
+        paired = np.where(equal, np.maximum(above, reached - jump * unit)[:-1] + 2 * unit + 1, above[:-1] - unit)
+        above = np.maximum.accumulate(np.maximum(np.append(0, paired), above - unit).clip(min=0) + steps) - steps
+        reached = np.maximum(reached, np.maximum.accumulate(above))
+        best = max(best, (above.max(), -above.argmax()))
+    return *divmod(best[0], unit), -best[1]
+
+
+def test_the_scan_agrees_with_aligning_every_template_without_a_band(spark):
+    texts = {}
+    for seed, name in enumerate(["MIT", "CC0-1.0", "LGPL-2.0", "LGPL-3.0", "GPL-1.0", "BSD-3-Clause"]):
+        words = words_of(next(text for other, text in TEMPLATES if other == name))
+        cut = len(words) * 2 // 3
+        rest = edited(words[cut + len(words) // 20 :], len(words) // 30, seed)
+        texts[name] = [*prose(seed, 50), *words[:cut], *prose(seed, 60, "de"), *rest, *prose(seed, 50)]
+    found = sorted(scan_licenses(documents(spark, enumerate(map(" ".join, texts.values())))).collect())
+    assert [row.license for row in found] == list(texts)
+    for row, text in zip(found, texts.values(), strict=True):
+        coded = list(map(hash, text))
+        trials = [(unbanded_alignment(map(hash, words_of(template)), coded), name) for name, template in TEMPLATES]
+        (_, matched, end), name = max(trials)
+        assert (row.license, row.start, row.end) == (name, len(" ".join(text[:50])) + 1, len(" ".join(text[:end])))
+        assert row.matched_words == pytest.approx(matched, abs=2)
+
+
+def test_a_notice_inside_an_interrupted_licence_is_found_too_but_halves_too_far_apart_are_not_joined(spark):
+    first, second = MIT.split("The above")
+    notice, docs = "All rights reserved.", [(2, f"{first} {FILLER * 3} {second}")]
+    docs += [(1, f"{FILLER * 1000} {first} {FILLER} {notice} {FILLER} The above {second}")]
+    found = sorted(scan_licenses(documents(spark, docs)).collect())
+    assert [row[:3] for row in found] == [(1, "LicenseRef-All-Rights-Reserved", 1.0), (1, "MIT", 1.0)]
+    assert len(found[1].spans) == 2
+
+
+def test_no_word_may_come_between_those_in_braces_and_ties_go_to_the_first_name(spark):
+    templates = [("later", "use under {plain terms} of this kind"), ("first", "use under {plain terms} of this sort")]
+    docs = documents(spark, [(1, "use under plain terms of this"), (2, "use under plain other terms of this kind")])
+    assert [row[:2] for row in scan_licenses(docs, templates).collect()] == [(1, "first")]
+
+
 def test_edited_and_partial_texts(spark):
     words = MIT.split()
     texts = [edited(words, 25, 1), words[: len(words) * 3 // 4], words[: len(words) // 3], [*words, FILLER, *words]]
