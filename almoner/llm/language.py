@@ -3,6 +3,9 @@
 Each language has its own probability for each piece, learned by expectation-maximisation. A text's
 likelihood is the sum over all its segmentations. Pieces stay within words, so that sum is a product
 over the words, and the forward algorithm runs once for each different word of a task.
+
+Some language is always the likeliest, even for junk. So each word is also scored by a background model in which
+all pieces are equally likely, and is familiar if a learned language explains it better than that.
 """
 
 import base64
@@ -33,7 +36,8 @@ def language_predictions(spark: SparkSession, folder: str, tokenizers: str | Non
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = train_language_model(docs.where(~held_out), vocabulary_path(MULTILINGUAL_RANKS, tokenizers))
-    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    predictions = identify_languages(docs, model)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "posterior")
 
 
 class LanguageModel(NamedTuple):
@@ -83,19 +87,23 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """`doc_id`, the likeliest language `lang_pred`, and its posterior probability `score`, without a shuffle.
+    """`doc_id`, the likeliest language `lang_pred`, a `score`, and that language's `posterior`, without a shuffle.
+
+    The score is the posterior probability times the share of the letters that lie in familiar words. It is low
+    for junk and for unknown languages, but not for a mix of known ones.
 
     Only the text is consulted. One that is null or has no letter is `und` with a score of 0, and so
     is every text if the model knows no language. A tie goes to the first language by name. Repeated rows
-    are answered each time, and a null `doc_id` stays null.
+    are answered each time, and a null `doc_id` stays null. Texts are read whole; a single run of letters is
+    walked byte by byte, so one of a million takes about half a minute.
     """
 
     def identify(blocks: Blocks) -> Iterator[list]:
-        for block, languages, scores in _predictions(blocks, model):
-            yield [block["doc_id"], languages, scores]
+        for block, *columns in _predictions(blocks, model):
+            yield [block["doc_id"], *columns]
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_blocks(docs, identify, "doc_id long, lang_pred string, score double")
+    return map_blocks(docs, identify, "doc_id long, lang_pred string, score double, posterior double")
 
 
 def keep_identified(
@@ -108,7 +116,7 @@ def keep_identified(
     accepted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
 
     def keep(blocks: Blocks) -> Blocks:
-        for block, predicted, scores in _predictions(blocks, model):
+        for block, predicted, scores, _ in _predictions(blocks, model):
             yield block.filter(np.isin(predicted, accepted) & (scores >= min_score))
 
     return edit_blocks(docs, keep)
@@ -164,33 +172,40 @@ def _expected_uses(words: DataFrame, model: LanguageModel) -> np.ndarray:
     return uses
 
 
-def _predictions(blocks: Blocks, model: LanguageModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each block, with the language and the score of its texts."""
-    memo = Memo(pa.uint64(), pa.list_(pa.float64()))
+def _predictions(blocks: Blocks, model: LanguageModel) -> Iterator[tuple]:
+    """Each block, with the language, the score and the posterior of its texts."""
+    memo, even = Memo(pa.uint64(), pa.list_(pa.float64())), -np.log(len(model.vocabulary.pieces))
+    with_background = np.pad(model.log_probabilities, ((0, 0), (0, 1)), constant_values=even)
     for block in blocks:
         texts = strings_of(block["text"])
-        languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        languages, (familiar, posteriors) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         lettered = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
         if lettered and model.languages:
-            joint = model.log_priors + _text_likelihoods([texts[row] for row in lettered], model, memo)
+            different = _DifferentWords([texts[row] for row in lettered])
+            *per_word, background = _word_likelihoods(different, model.vocabulary, with_background, memo).T
+            owners, letters = different.words.owners, different.words.ends - different.words.starts
+            joint = model.log_priors + np.column_stack([np.bincount(owners, own[different.codes]) for own in per_word])
+            is_familiar = (np.max(per_word, axis=0) > background)[different.codes]
             languages[lettered] = np.array(model.languages, object)[joint.argmax(axis=1)]
-            scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        yield block, languages, scores
+            posteriors[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            familiar[lettered] = np.bincount(owners, letters * is_familiar) / np.bincount(owners, letters)
+        yield block, languages, posteriors * familiar, posteriors
 
 
-def _text_likelihoods(texts: list[str], model: LanguageModel, memo: Memo) -> np.ndarray:
-    different, width = _DifferentWords(texts), len(model.languages)
+def _word_likelihoods(
+    different: _DifferentWords, vocabulary: "PieceTrie", log_probabilities: np.ndarray, memo: Memo
+) -> np.ndarray:
+    """The log-likelihood of each different word (row) under each model (column)."""
+    width = log_probabilities.shape[1]
 
-    def word_likelihoods(codes: np.ndarray) -> pa.Array:
+    def compute(codes: np.ndarray) -> pa.Array:
         spellings = different.spell(codes)
         cells = offsets_of([len(word) for word in spellings])[:-1] * width
         parts = [spellings[first:end] for first, end in pairwise(run_offsets(cells // _LATTICE_CELLS))]
-        rows = [Lattice(part, model.vocabulary).log_likelihoods(model.log_probabilities) for part in parts]
+        rows = [Lattice(part, vocabulary).log_likelihoods(log_probabilities) for part in parts]
         return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * width, np.concatenate(rows).ravel())
 
-    per_word = memo.values(pa.array(different.hashes), word_likelihoods).flatten().to_numpy().reshape(-1, width)
-    sums = [np.bincount(different.words.owners, column[different.codes], len(texts)) for column in per_word.T]
-    return np.column_stack(sums)
+    return memo.values(pa.array(different.hashes), compute).flatten().to_numpy().reshape(-1, width)
 
 
 class PieceTrie:

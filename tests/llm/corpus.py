@@ -40,6 +40,13 @@ def edited(words: Sequence[str], edits: int, seed: int) -> list[str]:
     return words
 
 
+def junk() -> list[str]:
+    """Random letters, hexadecimal noise, and two invented languages that are not among `SYLLABLES`."""
+    chance = random.Random(0)
+    alphabets = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef", "ka kku ja lai vi pu".split(), "τα κο λι νε".split()
+    return [" ".join("".join(chance.choices(units, k=chance.randint(2, 9))) for _ in range(99)) for units in alphabets]
+
+
 ODD_TEXTS = [
     None,
     "",

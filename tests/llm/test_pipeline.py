@@ -1,5 +1,7 @@
 """The five stages in a row. The e-mail address is made up."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from almoner.llm.tokens import WORD_BPE
 from almoner.sources.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, counted, documents, edited, library_ids, prose
+from tests.llm.corpus import ODD_ROWS, counted, documents, edited, junk, library_ids, prose
 
 ITEM = " ".join(prose(9, 30))
 
@@ -23,6 +25,7 @@ def test_each_stage_decides_and_the_last_packs_what_is_left(spark, tmp_path):
     rows = [(1, clean[1], "en"), (2, clean[2], "de"), (3, f"{clean[3]} ann@example.org", None)]
     rows += [(4, None, "en"), (5, "12 34", "en"), (6, clean[1], "en"), (1, clean[1], "en")]
     rows += [(7, " ".join(edited(clean[2].split(), 2, 0)), "de"), (8, f"{' '.join(prose(8, 99))} {ITEM}", "en")]
+    rows += [(doc_id, text, None) for doc_id, text in enumerate(junk(), 20)]
     folder = corpus_folder(spark, tmp_path, rows)
     docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -38,6 +41,27 @@ def test_each_stage_decides_and_the_last_packs_what_is_left(spark, tmp_path):
     assert np.frombuffer(packed, "<u4").tolist() == wanted
 
 
+LONG = " ".join(prose(2, 250_000))
+EDGE_ROWS = [*ODD_ROWS[:6], *ODD_ROWS[12:], *[(20, f"{LONG} {ITEM} ann@example.org")] * 2]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [row for row in EDGE_ROWS[5:] if row[1]]),
+        ("near_dedup", [EDGE_ROWS[0], *EDGE_ROWS[2:6], *EDGE_ROWS[7:9], *EDGE_ROWS[10:13]]),
+        ("decontamination", EDGE_ROWS[:-2]),
+        ("pii", [*EDGE_ROWS[:-2], *[(20, f"{LONG} {ITEM} [EMAIL]")] * 2]),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_each_stage_alone_on_nulls_repeats_shared_ids_and_a_very_long_text(spark, tmp_path, name, kept):
+    folder = corpus_folder(spark, tmp_path, EDGE_ROWS)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert result.dtypes == docs.dtypes and counted(result.select("doc_id", "text")) == Counter(kept)
+
+
 @pytest.mark.parametrize(("rows", "kept"), [(ODD_ROWS, 11), ([], 0)], ids=["odd and unlabelled", "empty"])
 def test_odd_and_empty_tables(spark, tmp_path, rows, kept):
     pieces = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, rows))
