@@ -30,6 +30,9 @@ _ASSUMED_RELIABILITY, _ASSUMED_VOTES, _RELIABILITY_RANGE = 0.9, 20, (0.6, 0.99)
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "secret", "birth_date", "address", "name")
 
+# A birth date looks like any other date, and a name like any two capitalised words.
+_SHAPELESS_KINDS = ("birth_date", "name")
+
 _CONTEXT_CHARACTERS, _CONTEXT_WORDS = 48, 3
 
 # Gazetteers: common names in English, German, French and Spanish, and words that name no person.
@@ -47,11 +50,23 @@ _FAMILY_NAMES = frozenset(
 )
 _TITLES = frozenset("dr frau herr madame mme monsieur mr mrs ms prof señor señora sr sra".split())
 _NOT_NAMES = _TITLES | frozenset(
-    """agency and apache avenue bank city college commons company contact corporation council dear der die el foundation
-    fund general gmbh group inc institute international la le les license limited ltd ministry national new north of
-    public republic road saint san school software south street the trust united university version""".split()
+    """agency airport and apache avenue bank city college commons company contact corporation council dear der die el
+    festival foundation fund general gmbh group hospital hotel inc institute international la le les library license
+    limited ltd ministry museum national new north of opera public republic road saint san school software south
+    station street the theatre trust united university version""".split()
 )
 
+
+class Gazetteers(NamedTuple):
+    """Sets of lower-case words: given names, family names, and words that name no person. Every task gets a copy."""
+
+    given_names: frozenset[str] = _GIVEN_NAMES
+    family_names: frozenset[str] = _FAMILY_NAMES
+    not_names: frozenset[str] = _NOT_NAMES
+
+
+COMMON_NAMES = Gazetteers()
+
 # Gazetteers: common top-level domains, mailboxes of a role, and how well-known kinds of keys begin.
 _DOMAINS = frozenset("at be ca ch co com de edu es eu fr gov info io it net nl org uk us".split())
 _ROLE_MAILBOXES = frozenset("admin contact help info noreply office postmaster sales support webmaster".split())
@@ -81,7 +96,7 @@ _USUAL_FORMS = {
     "card": r"[0-9]{4}([ -])([0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})",
     "phone": r"(\+[0-9]{1,3} )?(\([0-9]{2,4}\) ?[0-9]{3,4}[ .-][0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4})|\+[0-9 ]{9,18}",
     "iban": r"[A-Z]{2}[0-9]{2}( [A-Z0-9]{4}){3,7}( [0-9]{1,3})?",
-    "address": r"[1-9][0-9]{0,3} .+",
+    "address": r"[1-9][0-9]{0,3} .+|.+ [1-9][0-9]{0,2}[a-z]?",
 }
 
 
@@ -109,16 +124,18 @@ class SpanModel(NamedTuple):
 
     reliabilities: dict[str, float]
     weights: np.ndarray
+    gazetteers: Gazetteers = COMMON_NAMES
 
     def probabilities(self, profiles: list[tuple[int, ...]]) -> np.ndarray:
         """How likely spans of these profiles are to be personal data."""
         return _sigmoid(_features(profiles) @ self.weights)
 
 
-def train_span_model(docs: DataFrame, prior: float = 0.3) -> SpanModel:
+def train_span_model(docs: DataFrame, prior: float = 0.3, gazetteers: Gazetteers = COMMON_NAMES) -> SpanModel:
     """Learn from every candidate span of every text. `prior` is the chance of a span on which nobody votes.
 
-    Repeated rows count each time. Without any span, all labelers are trusted alike.
+    Repeated rows count each time. Without any span, all labelers are trusted alike. The model keeps the
+    `gazetteers`, since its weights hold only for them.
     """
 
     def count_profiles(blocks: Blocks) -> Iterator[list]:
@@ -126,13 +143,14 @@ def train_span_model(docs: DataFrame, prior: float = 0.3) -> SpanModel:
         for block in blocks:
             texts = strings_of(block["text"])
             for text, candidates in zip(texts, find_candidates(texts), strict=True):
-                counts.update(describe(text, candidate) for candidate in candidates)
+                counts.update(describe(text, candidate, gazetteers) for candidate in candidates)
         yield [list(counts), list(counts.values())]
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     per_task = map_blocks(docs, count_profiles, "profile array<tinyint>, n long", _TEXT_BLOCK_BYTES)
     rows = sorted(per_task.groupBy("profile").agg(F.sum("n").alias("n")).collect())
-    return fit_span_model([row.profile for row in rows], np.array([row.n for row in rows], float), prior)
+    model = fit_span_model([row.profile for row in rows], np.array([row.n for row in rows], float), prior)
+    return model._replace(gazetteers=gazetteers)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> DataFrame:
@@ -173,7 +191,8 @@ def fit_span_model(profiles: list[tuple[int, ...]], counts: np.ndarray, prior: f
     """Estimate the reliabilities, and fit a logistic classifier to the soft labels that they give.
 
     Every span is also shown with each of its votes hidden in turn. The classifier thus learns what
-    personal data looks like in this corpus, and can find it where the labelers are silent.
+    personal data looks like in this corpus, and can find it where the labelers are silent. Dates and
+    names are left out of this, since their looks tell nothing.
     """
     features = _features(profiles)
     ballots = features[:, : 2 * len(LABELERS)]
@@ -181,7 +200,8 @@ def fit_span_model(profiles: list[tuple[int, ...]], counts: np.ndarray, prior: f
     silent = np.zeros(len(KINDS) * sum(TRAIT_SIZES))
     label_model = np.concatenate([_logit(reliabilities), -_logit(reliabilities), silent, [_logit(prior)]])
 
-    spans, voters = np.nonzero(ballots)
+    has_shape = np.array([KINDS[profile[len(LABELERS)]] not in _SHAPELESS_KINDS for profile in profiles], bool)
+    spans, voters = np.nonzero(ballots * has_shape[:, None])
     shown = np.concatenate([spans, np.arange(len(features))])
     examples, labels = features[shown], _sigmoid(features @ label_model)[shown]
     examples[np.arange(len(spans)), voters] = 0
@@ -247,7 +267,7 @@ def _logit(probability: np.ndarray | float) -> np.ndarray:
 def _spans(texts: list[str], model: SpanModel, threshold: float) -> list[list[tuple]]:
     candidates = [(row, span) for row, spans in enumerate(find_candidates(texts)) for span in spans]
     candidates.sort(key=lambda entry: (entry[1].start, KINDS.index(entry[1].kind), entry[1].end))
-    probabilities = model.probabilities([describe(texts[row], span) for row, span in candidates])
+    probabilities = model.probabilities([describe(texts[row], span, model.gazetteers) for row, span in candidates])
     found: list[list[tuple]] = [[] for _ in texts]
     for (row, span), probability in zip(candidates, probabilities.tolist(), strict=True):
         if span.base or probability >= threshold:
@@ -308,13 +328,16 @@ class _Finder(NamedTuple):
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}"
 _STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Square|Way)"
 _AT, _DOT = r" ?[\[(](?i:at)[\])] ?", r"(?: ?[\[(](?i:dot)[\])] ?|\.)"
+_STREET_ENDING = r"(?:straße|strasse|str\.|gasse|weg|platz|allee)"
+_FULL_NAME = rf"{_CAPITALISED}(?: [A-Z]\.)? {_CAPITALISED}"
 _DATE = r"[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_WRITTEN_DATE = r"(?:[0-9]{1,2}\.? [^\W\d]{3,10}|[^\W\d]{3,10} [0-9]{1,2},) (?:19|20)[0-9]{2}"
 _NATIONAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}"
 _PASSWORD = r"(?i:password|passwd|passwort|mot de passe|contraseña) ?[:=] ?"
 
 # In the first two patterns, the second branch steps over a run in which no match can begin. The matches
 # are the same without it, but a long run would be tried from each of its characters.
-_FINDERS = (
+FINDERS = (
     _Finder("email", "@", r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|[A-Za-z0-9._%+-]+", bool),
     _Finder("ip", r"[0-9]\.[0-9]+\.[0-9]", r"([0-9]++(?:\.[0-9]++){3})|[0-9]+", is_ip),
     _Finder("card", r"[0-9](?:[ -]?[0-9]){12}", r"([0-9](?:[ -]?[0-9]){12,}+)", is_card),
@@ -327,8 +350,10 @@ _FINDERS = (
     _Finder("secret", r"[0-9][A-Za-z]|[A-Za-z][0-9]", r"(?a)(?<![\w-])(?=[A-Za-z_-]*+[0-9])([\w-]{20,})"),
     _Finder("secret", _PASSWORD, rf"""{_PASSWORD}["']?([^\s"']{{6,}})"""),
     _Finder("birth_date", _DATE, rf"\b({_DATE})\b"),
+    _Finder("birth_date", " (?:19|20)[0-9]{2}", rf"\b({_WRITTEN_DATE})\b"),
     _Finder("address", rf"[0-9] {_CAPITALISED} ", rf"\b([0-9]{{1,5}}(?: {_CAPITALISED}){{1,3}} {_STREET})\b"),
-    _Finder("name", f"{_CAPITALISED} {_CAPITALISED}", rf"\b(?=({_CAPITALISED} {_CAPITALISED})\b)"),
+    _Finder("address", f"{_STREET_ENDING} [0-9]", rf"\b({_CAPITALISED}{_STREET_ENDING} [0-9]{{1,4}}[a-z]?)\b"),
+    _Finder("name", _FULL_NAME, rf"\b(?=({_FULL_NAME})\b)"),
 )
 
 
@@ -336,9 +361,9 @@ def find_candidates(texts: list[str]) -> list[list[Candidate]]:
     """The candidates of each text. One that overlaps a base span would add nothing, and is left out."""
     found: list[list[Candidate]] = [[] for _ in texts]
     column = pa.array(texts, pa.large_string())
-    rows = np.flatnonzero(pc.match_substring_regex(column, "|".join(finder.clue for finder in _FINDERS)))
+    rows = np.flatnonzero(pc.match_substring_regex(column, "|".join(finder.clue for finder in FINDERS)))
     column = column.take(rows)
-    for kind, clue, pattern, is_base in _FINDERS:
+    for kind, clue, pattern, is_base in FINDERS:
         for row in rows[np.flatnonzero(pc.match_substring_regex(column, clue))].tolist():
             matches = (match for match in re.finditer(pattern, texts[row]) if match.lastindex)
             found[row] += [Candidate(kind, *match.span(1), bool(is_base and is_base(match[1]))) for match in matches]
@@ -353,12 +378,13 @@ def find_candidates(texts: list[str]) -> list[list[Candidate]]:
 
 
 class Span(NamedTuple):
-    """What labelers see of a candidate: its `value`, and a little of the text on either side."""
+    """What labelers see of a candidate: its `value`, a little of the text on either side, and the lists of names."""
 
     kind: str
     value: str
     before: str
     after: str
+    gazetteers: Gazetteers
 
 
 def _words(text: str) -> list[str]:
@@ -410,7 +436,7 @@ def listed_beginning(span: Span) -> int:
     """For known given names and key prefixes, and against card numbers that no bank issues."""
     match span.kind:
         case "name":
-            return int(_words(span.value)[0] in _GIVEN_NAMES)
+            return int(_words(span.value)[0] in span.gazetteers.given_names)
         case "secret":
             return int(span.value.startswith(_KEY_PREFIXES))
         case "card":
@@ -420,7 +446,7 @@ def listed_beginning(span: Span) -> int:
 
 def listed_ending(span: Span) -> int:
     """For known family names and top-level domains."""
-    listed = {"name": _FAMILY_NAMES, "email": _DOMAINS}.get(span.kind, frozenset())
+    listed = {"name": span.gazetteers.family_names, "email": _DOMAINS}.get(span.kind, frozenset())
     return int(not listed.isdisjoint(_words(span.value)[-1:]))
 
 
@@ -428,7 +454,7 @@ def listed_as_impersonal(span: Span) -> int:
     """Against organisations and places, mailboxes of a role, and addresses that are not on the internet."""
     match span.kind:
         case "name":
-            return -(not _NOT_NAMES.isdisjoint(_words(span.value)))
+            return -(not span.gazetteers.not_names.isdisjoint(_words(span.value)))
         case "email":
             return -(not _ROLE_MAILBOXES.isdisjoint(_words(span.value)[:1]))
         case "ip":
@@ -466,10 +492,11 @@ LABELERS = (
 TRAIT_SIZES = (3, 3, 2)
 
 
-def describe(text: str, candidate: Candidate) -> tuple[int, ...]:
+def describe(text: str, candidate: Candidate, gazetteers: Gazetteers = COMMON_NAMES) -> tuple[int, ...]:
     """A candidate's profile: the votes, then its kind, length, share of digits, and whether it is assigned."""
     kind, start, end, _ = candidate
-    span = Span(kind, text[start:end], text[max(0, start - _CONTEXT_CHARACTERS) : start], text[end : end + 2])
+    before, after = text[max(0, start - _CONTEXT_CHARACTERS) : start], text[end : end + 2]
+    span = Span(kind, text[start:end], before, after, gazetteers)
     digits = len(digits_of(span.value)) / len(span.value)
     length, assigned = min(2, len(span.value) // 16), span.before.rstrip("\"' ").endswith((":", "="))
     votes = [labeler(span) for labeler in LABELERS]

@@ -1,7 +1,9 @@
 """Personal data: the base rules, the label model and redaction. Every name, number and key here is made up."""
 
 import hashlib
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,15 +12,20 @@ from hypothesis import strategies as st
 
 from almoner.llm.personal_data import (
     BASE_KINDS,
+    FINDERS,
+    Candidate,
+    Gazetteers,
+    describe,
     estimate_reliabilities,
     find_candidates,
     find_personal_data,
+    fit_span_model,
     personal_data_spans,
     redact_personal_data,
     train_span_model,
 )
 from tests.builders import read_rows
-from tests.llm.corpus import ODD_ROWS, counted, documents
+from tests.llm.corpus import ODD_ROWS, counted, documents, prose
 
 # Each text, and what is left of it after redaction.
 CASES = {
@@ -36,6 +43,9 @@ CASES = {
     "was born 03.04.1980 in": "was born [BIRTH_DATE] in",
     "who lives at 12 Maple Street now": "who lives at [ADDRESS] now",
     "Yesterday Dr. Maria Garcia spoke": "Yesterday Dr. [NAME] spoke",
+    "ask John Q. Smith about it": "ask [NAME] about it",
+    "wohnt in der Hauptstraße 12 in": "wohnt in der [ADDRESS] in",
+    "was born on 3 April 1980 or was born April 4, 1980": "was born on [BIRTH_DATE] or was born [BIRTH_DATE]",
 }
 CLEAN = [
     "version 1.2.300.4 is out",
@@ -44,6 +54,7 @@ CLEAN = [
     "part 555-010-2233-7",
     "the GNU General Public License",
     "Martin Martin Martin",
+    "the Carmen Opera opened on 3 April 1980",
     "published 2020-01-02 in Upper Thalune",
 ]
 ROWS = [*enumerate([*CASES, *CLEAN], 100), *ODD_ROWS]
@@ -129,6 +140,42 @@ def test_every_row_is_answered_and_base_spans_survive_any_threshold(spark, model
     assert sorted(((row.doc_id, [span[:3] for span in row.spans]) for row in found), key=str) == sorted(wanted, key=str)
 
 
+def test_all_spans_equal_trying_every_pattern_on_every_text(spark):
+    def candidates(text):
+        found = {
+            Candidate(finder.kind, *match.span(1), bool(finder.is_base and finder.is_base(match[1])))
+            for finder in FINDERS
+            for match in re.finditer(finder.pattern, text)
+            if match[1]
+        }
+        return [a for a in found if a.base or not any(b.base and a.start < b.end and b.start < a.end for b in found)]
+
+    chance, parts = random.Random(0), [*CASES, *CLEAN, *prose(0, 20)]
+    texts = [chance.choice(["", " ", "\n"]).join(chance.choices(parts, k=4)) for _ in range(300)]
+    texts.append(f"{'plain words ' * 400_000}{texts[0]}")
+    spans = [(number, *span, describe(text, span)) for number, text in enumerate(texts) for span in candidates(text)]
+    counts = Counter(span[-1] for span in spans)
+    direct = fit_span_model(list(counts), np.array(list(counts.values()), float), 0.3)
+    wanted = [span[:5] for span in spans if span[4] or direct.probabilities([span[5]])[0] >= 0.5]
+
+    docs = documents(spark, enumerate(texts))
+    found = find_personal_data(docs, train_span_model(docs)).collect()
+    assert len(wanted) < len(spans)
+    assert sorted((row.doc_id, *span[:4]) for row in found for span in row.spans) == sorted(wanted)
+
+
+@pytest.mark.parametrize(("listed", "recall"), [(0, 0.25), (100, 0.625), (200, 1)])
+def test_names_outside_the_built_in_lists_are_found_by_a_cue_or_the_callers_gazetteer(spark, listed, recall):
+    words = [f"{word}o" for word in dict.fromkeys(prose(1, 9999, "es"))]
+    people, places = list(zip(words[:200], words[200:400])), list(zip(words[400:600], words[600:800]))
+    cues = ["signed", "with", "then", "for"] * 50 + ["near"] * 200
+    texts = [f"{cue} {first.title()} {second.title()} today" for cue, (first, second) in zip(cues, people + places)]
+    docs, known = documents(spark, enumerate(texts)), Gazetteers(given_names=frozenset(words[:listed]))
+    rows = find_personal_data(docs, train_span_model(docs, gazetteers=known)).collect()
+    found = [row.doc_id for row in rows if row.spans]
+    assert len(found) == recall * len(people) and max(found) < len(people)
+
+
 def test_an_empty_table(spark, model):
     empty = documents(spark, [])
     assert find_personal_data(empty, model).collect() == redact_personal_data(empty, model).collect() == []
