@@ -28,7 +28,7 @@ from almoner.llm.blocks import Blocks, arrow_schema, as_batch, map_blocks
 from almoner.llm.tokens import BYTE_BPE, TOKEN_BLOCK_BYTES, Encoder, once_per_worker, vocabulary_path
 from almoner.operators.ordering import running_total
 from almoner.sources.deliveries import arrow_file_system
-from almoner.sources.files import exists, full_uri, make_folder
+from almoner.sources.files import exists, full_uri, make_folder, unique_name, write_parquet
 from almoner.sources.scratch import Scratch, scratch_folder
 
 _FILES = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
@@ -73,13 +73,14 @@ def write_token_files(
     written: those without an id first, and those that share one in a fixed order.
 
     The texts are shuffled once, into ranges of ids. A file appears whole, under a name and with content
-    that a repeated task gives it again, and the manifest comes last. A folder that holds token files is
-    refused, and it must be on a file system that PyArrow can reach.
+    that a repeated task gives it again, and the manifest comes last. A folder that has one is refused. After a
+    stop the write can be repeated in place: the files of the stopped attempt stay, but no manifest names them.
+    The folder must be on a file system that PyArrow can reach.
     """
     spark = docs.sparkSession
-    if exists(spark, f"{folder}/tokens"):
+    if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    uri = make_folder(spark, f"{folder}/tokens")
+    uri, attempt = make_folder(spark, f"{folder}/tokens"), unique_name("part")
     shared_encoder = once_per_worker(spark, tokenizer_path, partial(Encoder, end_id=end_id))
 
     def write(blocks: Blocks) -> Iterator[list]:
@@ -91,7 +92,7 @@ def write_token_files(
             for block in blocks
         )
         for number, first in enumerate(encoded):
-            name, draft = f"{first[0]:07d}-{number:07d}.zst", f"{path}/.{uuid.uuid4().hex}"
+            name, draft = f"{attempt}-{first[0]:07d}-{number:07d}.zst", f"{path}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
                 writer = FrameWriter(stream, width)
                 for _, doc_id, ids in chain([first], encoded):
@@ -111,7 +112,7 @@ def write_token_files(
     with Scratch() as scratch:
         counted = running_total(scratch.store(files), ["file"], "n_tokens")
         manifest = counted.withColumnRenamed("weight_before", "start").drop("weight_total")
-        manifest.write.parquet(f"{folder}/manifest")
+        write_parquet(manifest, f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 

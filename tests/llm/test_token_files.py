@@ -118,3 +118,12 @@ def test_the_entry_point(spark, sample_folder):
     starts = accumulate(map(len, ids), initial=0)
     wanted = [(row["doc_id"], start, len(own), zlib.crc32(own)) for row, start, own in zip(rows, starts, ids)]
     assert sorted(token_file_digests(spark, sample_folder).collect()) == wanted
+
+
+def test_a_stopped_write_can_be_repeated_in_place(spark, tmp_path):
+    (tmp_path / "tokens").mkdir()
+    (tmp_path / "tokens" / "part-of-a-stopped-attempt.zst").write_bytes(b"made-up remains")
+    text = " ".join(prose(0, 900_000))
+    write_token_files(documents(spark, [(1, text)]), str(tmp_path), vocabulary_path(BYTE_BPE), end_id=0)
+    (row,) = read_token_files(spark, str(tmp_path)).collect()
+    assert np.frombuffer(row.token_ids, "<u4").tolist() == [*library_ids(BYTE_BPE, [text])[0], 0]
