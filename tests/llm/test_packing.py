@@ -2,7 +2,8 @@
 
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, batched
+from math import ceil
 
 import numpy as np
 import pytest
@@ -57,6 +58,30 @@ def test_odd_rows_are_packed_whole(spark, capacity, max_padding):
             assert [capacity // piece.length for piece in sequence] == [size_class] * size_class
 
 
+@pytest.mark.parametrize("max_padding", [0, 0.1, 0.5])
+def test_the_sequences_equal_those_of_a_plain_packer(spark, max_padding):
+    rows, capacity, classes = [(seed, " ".join(prose(seed, seed % 60))) for seed in range(200)], 60, defaultdict(list)
+    for (doc_id, _), ids in zip(rows, library_ids(WORD_BPE, (text for _, text in rows))):
+        rest = [(doc_id, place) for place in range(len(ids) + 1)]
+        while rest:
+            fitting = range(1, min(len(rest), capacity) + 1)
+            length = max(length for length in fitting if capacity % length <= max_padding * capacity)
+            classes[capacity // length].append(rest[:length])
+            rest = rest[length:]
+    bins = [(size, group) for size, pieces in classes.items() for group in batched(pieces, size)]
+    leftovers = sorted(token for size, group in bins if len(group) < size for piece in group for token in piece)
+
+    packed = pack_documents(documents(spark, rows, 1), vocabulary_path(WORD_BPE), 1, capacity, max_padding).collect()
+    found = [
+        (pieces[0].size_class, [(piece.doc_id, piece.start + at) for piece in pieces for at in range(piece.length)])
+        for pieces in grouped(packed, "sequence_id", "offset").values()
+    ]
+    full = sorted((size, sum(group, [])) for size, group in bins if len(group) == size)
+    assert sorted(sequence for sequence in found if sequence[0]) == full
+    assert sorted(token for size, tokens in found if not size for token in tokens) == leftovers
+    assert len(found) == len(full) + ceil(len(leftovers) / capacity)
+
+
 def test_sequences_are_assembled_and_padded(spark):
     pieces = pack_documents(documents(spark, [(1, "a b"), (2, "c d")], 1), vocabulary_path(WORD_BPE), 1, 8, 0.5)
     (row,) = assemble_sequences(pieces, pad_id=300, capacity=8).collect()
