@@ -1,7 +1,8 @@
 """From a folder with `documents` and `benchmark` to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder. All but the last
-hand on every column of their input, whatever it is called, and all turn no documents into no rows.
+hand on every column of their input, whatever it is called. All read texts of any length whole, and turn
+no documents into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,26 +20,37 @@ from almoner.sources.scratch import Scratch
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that have a `lang`, and keep those more likely in one than not.
 
-    Texts that are null or have no letter go. A null `lang` is no reason to: if no document has one, there
-    is nothing to judge by, and all texts with a letter stay. Repeated rows share their fate.
+    So junk and texts in other languages go, and those that are null or have no letter. A text that ties between
+    two languages stays only if all its words are familiar. A very long one is judged by all its words. A null
+    `lang` is no reason to go: if no document has one, there is nothing to judge by, and all texts with a letter
+    stay. Repeated rows share their fate.
     """
     model = train_language_model(docs, vocabulary_path(MULTILINGUAL_RANKS))
     return keep_identified(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of copies, near copies and repeated rows: that with the least id, nulls last."""
+    """Keep one row of each class of copies, near copies and repeated rows: that with the least id, nulls last.
+
+    A hash of the text breaks ties between ids. Null and empty texts are one class, and long ones are compared whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows in which no benchmark item occurs. Null and empty texts hold none."""
+    """Keep the rows in which no benchmark item occurs. Null and empty texts hold none.
+
+    One item anywhere in a very long text is enough for it to go. Repeated rows all stay or all go.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return drop_contaminated(docs, benchmark)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, replace personal data by marks, and set `n_chars` to the new length, null for a null text."""
+    """Keep every row, replace personal data by marks, and set `n_chars` to the new length, null for a null text.
+
+    Spans that overlap or tie become one mark. Repeated rows are redacted alike, and very long texts to their end.
+    """
     redacted = redact_personal_data(docs, train_span_model(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -46,7 +58,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows in sequences of 2,048 tokens, with their ids. A null text is the end id alone."""
+    """The pieces of all rows in sequences of 2,048 tokens, with their ids. A null text is the end id alone.
+
+    So is an empty one. A very long text is cut over as many sequences as it needs, repeated rows are packed each
+    time, and pieces of equal length go in the order in which they come.
+    """
     return with_checksums(pack_documents(docs, vocabulary_path(WORD_BPE), end_id=1))
 
 
