@@ -192,3 +192,52 @@ def test_donor_exit_impact(report):
         (2021, "Ardia", "ARD", "Care", "a", 2, 4, (4 / 3) / (8 / 11), (2 / 1) / (6 / 9), False),
         (2021, "Ardia", "ARD", "Water", "a", 3, 4, (4 / 8) / (8 / 11), (1 / 5) / (5 / 8), True),
     )
+
+
+def test_annotate_timeline(report):
+    rows = [("2021", 1.5), ("2021.0", 1.5), ("2022", 2.0), ("2022", -2.0), ("2023", None), ("2020-2023", 9.0)]
+    assert report("annotate_timeline", ["year", AMOUNT], [*rows, (None, 9.0)]) == [
+        (2021, 3, 2, 'Big "Drought", II | Flood', "Weather | Weather"),
+        (2022, 0, 2, None, None),
+        (2023, 0, 1, None, None),
+    ]
+
+
+def test_highest_burden(report):
+    # Care has 6 and Water 2 of 8. Ardia and Borea have half each, and Corva has no score, since it totals zero.
+    gifts = {"Ardia": (1.0, 3.0), "Borea": (3.0, 1.0), "Corva": (2.0, -2.0), None: (5.0, 5.0)}
+    rows = [("2021", country, *gift) for country in gifts for gift in zip(["Care", "Water"], gifts[country])]
+    assert report("highest_burden", ["year", COUNTRY, SECTOR, AMOUNT], rows) == [
+        (2021, 1, "Ardia", "ARD", "Care", 3, 0.3333, 1, 1),
+        (2021, 2, "Borea", "BOR", "Care", 1, 1, 3, 1),
+        (2021, 3, "Borea", "BOR", "Water", 1, 1, 1, 1),
+        (2021, 4, "Ardia", "ARD", "Water", 0.3333, 3, 3, 1),
+    ]
+
+
+def test_geography_drilldown(report):
+    rows = [("East", "Upper", "Ardia", 2.0), ("East", "Upper", "Borea", -2.0), (None, None, None, 2.0)]
+    assert report("geography_drilldown", [MACRO_REGION, "region", COUNTRY, AMOUNT], rows) == [
+        ("country", None, None, None, 2, 1),
+        ("country", "East", "Upper", "Ardia", 2, 1),
+        ("country", "East", "Upper", "Borea", -2, 1),
+        ("macro", None, None, None, 2, 1),
+        ("macro", "East", None, None, 0, 2),
+        ("region", None, None, None, 2, 1),
+        ("region", "East", "Upper", None, 0, 2),
+        ("world", None, None, None, 2, 3),
+    ]
+
+
+def test_goal_matrices(report):
+    rows = [("1.1;1.2;2.1", "x", 3.0), ("1.1", " nan", 3.0), ("2.1", "X", -3.0), ("2.1", "X", None), ("0", "x", 9.0)]
+    wanted = [(1, None, 3, 1, 0.5), (1, "x", 3, 1, 0.5), (2, "X", -3, 2, None), (2, "x", 3, 1, None)]
+    assert report("goal_region_matrix", [TARGETS, MACRO_REGION, AMOUNT], rows) == wanted
+    assert report("goal_sector_matrix", [TARGETS, SECTOR, AMOUNT], rows) == [row[:4] for row in wanted]
+
+
+def test_donor_sector_mix_and_flows(report):
+    rows = [("a", "x", 1.0), (" a", "x", 1.0), ("a", None, 2.0), ("b", "x", 4.0), ("b", "x;y", -4.0), (None, "x", 9.0)]
+    wanted = [("a", None, 2, 1, 0.5), ("a", "x", 2, 2, 0.5), ("b", "x", 4, 1, None), ("b", "x;y", -4, 1, None)]
+    assert report("donor_sector_mix", [DONOR, SECTOR, AMOUNT], rows) == wanted
+    assert report("donor_flows", [DONOR, COUNTRY, AMOUNT], rows) == [row[:4] for row in wanted[1:]]
