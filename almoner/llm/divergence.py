@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm.arrays import offsets_of, owners_of
 from almoner.llm.blocks import Blocks, map_blocks, packaged_text, utf8_of
+from almoner.llm.bloom import BloomFilter
 from almoner.operators.ordering import top_per_group
 from almoner.sources.scratch import Scratch
 
@@ -48,7 +49,7 @@ def audit_sources(
     smoothing: int = 5,
     top_terms: int = 50,
     digest_bits: int = 63,
-    tile: tuple[int, int] = (128, 4096),
+    tile: tuple[int, int] = (128, 1024),
 ) -> DataFrame:
     """Compare the term distributions of the sources within each `lang`, in exact integer arithmetic.
 
@@ -136,11 +137,14 @@ def _kept_terms(tallies: DataFrame, min_documents: int, scratch: Scratch) -> tup
     totals = F.sum("docs").alias("docs"), F.sum("count").alias("lang_count")
     is_frequent = F.col("docs") >= min_documents
     frequent = scratch.store(tallies.groupBy("digest").agg(*totals).where(is_frequent).select("digest"))
-    kept = tallies.join(frequent, "digest", "left_semi")
+    # Most terms are rare. They are turned away where they lie, so their strings are never shuffled.
+    bloom = BloomFilter(frequent.select(F.xxhash64("digest")))
+    likely = tallies.where(bloom.passes(tallies.sparkSession, F.xxhash64("digest")))
+    kept = likely.join(frequent, "digest", "left_semi")
 
     collides = ((F.min("lang") != F.max("lang")) | (F.min("term") != F.max("term"))).alias("collides")
-    spelled = kept.groupBy("digest").agg(F.min("lang").alias("lang"), F.min("term").alias("term"), *totals, collides)
-    spelled = scratch.keep(scratch.store(spelled))
+    spelled = likely.groupBy("digest").agg(F.min("lang").alias("lang"), F.min("term").alias("term"), *totals, collides)
+    spelled = scratch.keep(scratch.store(spelled.where(is_frequent)))
     vocabulary = spelled.where(~F.col("collides")).drop("collides")
     if not spelled.where(F.col("collides")).count():
         return vocabulary, kept
