@@ -10,6 +10,7 @@ by one more coordinate, where a unit query is the nearer to a point the larger t
 
 A tree (Yianilos, 1993) is an order of the points. A node is a range of them, split in the middle into those
 inside and those outside a radius around its vantage point. Both are noted at the place of that split.
+A vantage point is taken without its lifting, as the queries are.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -28,7 +29,7 @@ from almoner.llm.blocks import Blocks, arrow_schema, as_batch
 from almoner.operators.ordering import top_per_group
 from almoner.sources.scratch import Scratch, materialize
 
-FACTORS = (1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 8.0, 12.0)
+FACTORS = (1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 8.0, 12.0, 16.0, 24.0)
 
 _TREES = "shard int, place int, vec_id long, embedding array<double>, vantage int, radius double"
 _FOUND = "query long, vec_id long, score double, compared long"
@@ -274,7 +275,7 @@ def build_tree(
             middle, members = (first + end) // 2, points[order[first:end]]
             # Distances spread the most when they are taken from the rim.
             rim = (members @ members.mean(axis=0)).argmin()
-            distances = _distances(members @ members[rim])
+            distances = _distances(members @ _on_equator(members[rim]))
             by_distance = np.argsort(distances, kind="stable")
             vantages[middle], radii[middle] = order[first + rim], distances[by_distance[middle - first]]
             order[first:end] = order[first:end][by_distance]
@@ -311,7 +312,8 @@ class Tree(NamedTuple):
             if middle == first or self.vantages[middle] < 0:
                 yield slice(first, end), asking
             else:
-                beyond = _distances(units[asking] @ self.points[self.vantages[middle]]) - self.radii[middle]
+                vantage = _on_equator(self.points[self.vantages[middle]])
+                beyond = _distances(units[asking] @ vantage) - self.radii[middle]
                 nodes.append((middle, end, asking, np.maximum(bounds, -beyond)))
                 nodes.append((first, middle, asking, np.maximum(bounds, beyond)))
 
@@ -394,6 +396,12 @@ def _lift(vectors: np.ndarray, scale: float | None = None) -> tuple[np.ndarray,
     return np.column_stack([vectors / scale, np.sqrt(1 - np.minimum(norms / scale, 1) ** 2)]), scale
 
 
+def _on_equator(point: np.ndarray) -> np.ndarray:
+    """Queries are not lifted. Seen from a lifted vantage point, they would lie farther off than their neighbours."""
+    flat = np.append(point[:-1], 0)
+    return flat / _norms(flat[None]) if flat.any() else point
+
+
 def _distances(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
