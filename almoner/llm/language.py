@@ -28,6 +28,9 @@ from almoner.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 
+# The model has a column per language, and every task gets a copy. More labels than this are refused.
+MOST_LANGUAGES = 1000
+
 _LATTICE_CELLS = 1 << 18
 
 
@@ -66,7 +69,9 @@ def train_language_model(
     """
     vocabulary = PieceTrie.from_ranks(ranks_path)
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
-    sizes = dict(labelled.groupBy("lang").count().collect())
+    sizes = dict(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"There are over {MOST_LANGUAGES} different values of lang")
     if documents_per_language is not None and sizes:
         size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
         labelled = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < documents_per_language)
