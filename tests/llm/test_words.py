@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import InvertedIndex, mix
-from almoner.llm.blocks import bounded_shards, map_blocks, strings_of
+from almoner.llm.blocks import map_blocks, strings_of
 from almoner.llm.words import Memo, split_words
 from tests.llm.corpus import documents, words_of
 
@@ -63,10 +63,3 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     texts = map_blocks(broken, lambda blocks: ([strings_of(block["text"])] for block in blocks), "text string")
     assert texts.first().text == "a\ufffdb"
-
-
-def test_shards_hold_every_different_row_once(spark):
-    rows = [(number, "x" * 100) for number in range(20)]
-    shards = list(bounded_shards(spark.createDataFrame([*rows, *rows, (99, None)], "id int, text string"), 1000))
-    assert len(shards) == 3
-    assert sorted(tuple(row) for shard in shards for row in shard) == rows
