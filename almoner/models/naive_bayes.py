@@ -56,14 +56,16 @@ def _hashed(features: int) -> Column:
 def _improve(rows: DataFrame, block: pa.Table, features: int) -> DataFrame:
     labels = block["label"].combine_chunks()
     priors, per_token = block["prior"].to_numpy(), block["per_token"].to_numpy()
-    gains = np.zeros((features, len(block)), np.float32)
-    for column, label in enumerate(block.select(["known", "gains"]).to_batches(1)):
-        gains[label["known"].flatten().to_numpy(), column] = label["gains"].flatten()
+    gains = np.zeros((len(block), features), np.float32)
+    for number, label in enumerate(block.select(["known", "gains"]).to_batches(1)):
+        gains[number, label["known"].flatten().to_numpy()] = label["gains"].flatten()
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = np.split(batch["tokens"].flatten().to_numpy(), np.cumsum(batch["tokens"].value_lengths())[:-1])
-            scores = np.array([priors + len(text) * per_token + gains[text].sum(axis=0, dtype=float) for text in texts])
+            tokens, lengths = batch["tokens"].flatten().to_numpy(), batch["tokens"].value_lengths().to_numpy()
+            owners = np.repeat(np.arange(len(batch)), lengths)
+            gained = np.column_stack([np.bincount(owners, of_label[tokens], len(batch)) for of_label in gains])
+            scores = priors + lengths[:, None] * per_token + gained
             best, earlier = scores.max(axis=1), batch["score"].to_numpy()
             choices = pa.concat_arrays([labels, batch["label"]])
             chosen = np.where(best > earlier, scores.argmax(axis=1), len(labels) + np.arange(len(batch)))
