@@ -155,7 +155,7 @@ def test_any_file_names_sheet_and_headers(spark, workspace, inbox):
     assert spark.read.parquet(workspace.path("quarantine", "workbooks")).isEmpty()
 
 
-def test_extra_columns_reach_the_main_table_under_free_names(odd_folder, workspace, tmp_path):
+def test_extra_columns_reach_the_main_table_under_free_names(odd_folder, unpublished, tmp_path):
     sheets = {
         "first": [["note", "by", "sheet_row", "Year", "a.b", *REQUIRED_COLUMNS], ["late", "desk 4", 9, "FY", "dot"]],
         "second": [["sdg_goal_3", "note", "note", *REQUIRED_COLUMNS], ["own", "NA", "repeat"], [None, 7]],
@@ -165,10 +165,10 @@ def test_extra_columns_reach_the_main_table_under_free_names(odd_folder, workspa
     (inbox := tmp_path / "inbox").mkdir()
     for name, rows in sheets.items():
         (inbox / f"{name}.xlsx").write_bytes(workbook({GRANT_SHEET.sheet: rows}))
-    folders = ["--workbooks", str(inbox), "--lookups", odd_folder, "--output", workspace.folder]
+    folders = ["--workbooks", str(inbox), "--lookups", odd_folder, "--output", unpublished.folder]
     assert main(["run", *folders, "--alias", "by=checker", "--keep-extras"]) == 0
 
-    table = workspace.table("main").read()
+    table = unpublished.edition().table("main")
     columns = ["sheet_row", "note", "checker", "extra_sheet_row", "extra_Year", "a.b", "extra_sdg_goal_3", "unused"]
     assert Counter(tuple(row[name] for name in columns) for row in table.collect()) == {
         (2, "late", "desk 4", "9", "FY", "dot", None, None): 1,
