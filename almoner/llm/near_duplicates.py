@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from almoner.llm.arrays import GOLDEN, mix, offsets_of, owners_of, run_offsets
 from almoner.llm.blocks import Blocks, map_blocks, strings_of
+from almoner.llm.bloom import BloomFilter
 from almoner.llm.words import split_words
 from almoner.operators.graph import connected_components
 from almoner.operators.ordering import top_per_group
-from almoner.sources.scratch import Scratch
+from almoner.sources.scratch import Scratch, materialize
 
 _ROUNDING = 1e-9
 
@@ -73,10 +74,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     """Exactly one row of each class of `duplicate_classes`, with all its columns: that with the least `doc_id`.
 
     Null ids come last, and a hash of the text decides between rows that share an id. Of rows that share
-    both id and text, any one stays.
+    both id and text, any one stays. A row that is alone in its class stays where it lies, without a shuffle.
     """
-    firsts = _classified(docs, similarity or Similarity()).groupBy("group").agg(_first_row().alias("first"))
-    return _rows_of(docs, firsts.select("first.doc_id", "first.digest")).select("row.*")
+    rows, size = _classified(docs, similarity or Similarity()), F.count("*").alias("size")
+    classes = materialize(rows.groupBy(F.col("group").alias("class")).agg(_first_row().alias("first"), size))
+    rivals = rows.join(classes.where(F.col("size") > 1), F.equal_null("group", "class"), "left_semi")
+    contested = _may_be_among(rivals)
+    winners = _rows_of(docs.where(contested), classes.select("first.doc_id", "first.digest"))
+    return docs.where(~contested).union(winners.select("row.*"))
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -90,7 +95,8 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = scratch.store(firsts.withColumn("node", F.monotonically_increasing_id()))
         members = scratch.store(_shared_buckets(nodes))
         candidates = nodes.select("doc_id", "digest", "node").join(members.select("node").distinct(), "node")
-        texts = scratch.store(_rows_of(docs, candidates).select("node", "row.text"))
+        candidates = scratch.store(candidates)
+        texts = scratch.store(_rows_of(docs.where(_may_be_among(candidates)), candidates).select("node", "row.text"))
 
         members = scratch.store(_with_pivots(members), replacing=members)
         links = _verified(members.select("node", "pivot").distinct(), texts, similarity)
@@ -111,6 +117,15 @@ def _digest(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text).cast("string"), F.lit(""))))
 
 
+def _may_be_among(rows: DataFrame) -> Column:
+    """True for the documents with the `doc_id` of one of the rows, and for few others."""
+    return BloomFilter(rows.select(_id_hash())).passes(rows.sparkSession, _id_hash())
+
+
+def _id_hash() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"))
+
+
 def _rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the document, as the struct `row`, to each `doc_id` and `digest`. Repeated rows give one."""
 
