@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm.arrays import offsets_of, run_offsets
 from almoner.llm.blocks import Blocks, arrow_schema, as_batch, map_blocks
-from almoner.llm.tokens import BYTE_BPE, TOKEN_BLOCK_BYTES, Encoder, once_per_worker, vocabulary_path
+from almoner.llm.tokens import BYTE_BPE, Encoder, once_per_worker, vocabulary_path
 from almoner.operators.ordering import running_total
 from almoner.sources.deliveries import arrow_file_system
 from almoner.sources.files import exists, full_uri, make_folder, unique_name, write_parquet
@@ -33,6 +33,7 @@ from almoner.sources.scratch import Scratch, scratch_folder
 
 _FILES = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
+_TEXT_BLOCK_BYTES = 2 << 20
 _TOKENS_PER_READ = 1 << 20
 
 # Magic numbers and the checksum flag of the seekable format; the first is a skippable frame of our own.
@@ -108,7 +109,7 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ranges = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    files = map_blocks(ranges.withColumn("part", F.spark_partition_id()), write, _FILES, TOKEN_BLOCK_BYTES)
+    files = map_blocks(ranges.withColumn("part", F.spark_partition_id()), write, _FILES, _TEXT_BLOCK_BYTES)
     with Scratch() as scratch:
         counted = running_total(scratch.store(files), ["file"], "n_tokens")
         manifest = counted.withColumnRenamed("weight_before", "start").drop("weight_total")
