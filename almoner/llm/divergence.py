@@ -31,7 +31,7 @@ _DISTANCES = "lang string, source string, item string, value long"
 _GROUP = ["lang", "source"]
 
 # A task adds up this many rows of its blocks' counts before it hands them on.
-_TALLY_ROWS = 600_000
+_TALLY_ROWS = 300_000
 
 # Each byte as a term has it: A to Z lowered, and 0 for the other ASCII characters, which part terms.
 _FOLDED = bytes(byte if byte > 127 else byte | 32 if chr(byte).isalpha() else 0 for byte in range(256))
@@ -71,7 +71,7 @@ def audit_sources(
     docs = docs.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in (*_GROUP, "text")))
     digest = F.shiftrightunsigned(F.xxhash64("lang", "term"), 64 - digest_bits)
     with Scratch() as scratch:
-        tallies = scratch.store(map_blocks(docs, _tally, _TALLIES, 4 << 20).withColumn("digest", digest))
+        tallies = scratch.store(map_blocks(docs, _tally, _TALLIES, 2 << 20).withColumn("digest", digest))
         vocabulary, kept = _kept_terms(tallies, min_documents, scratch)
         by_source = kept.select("lang", "digest", F.inline(F.arrays_zip("sources", "counts")).alias("source", "count"))
         counts = scratch.keep(scratch.store(by_source.groupBy(*_GROUP, "digest").agg(F.sum("count").alias("count"))))
