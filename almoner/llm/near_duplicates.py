@@ -4,7 +4,8 @@
 2. Nodes that agree in a band share a bucket. Each is verified against one pivot per bucket, so the
    pairs grow with the nodes and not with their square. The links join them into groups.
 3. A bucket that still spans groups, such as that of a passage which many documents quote, is not
-   cut short. Its nodes go through an exact filter on their rarest shingles, and what passes is verified.
+   cut short. Its nodes go through two exact filters, on their rarest shingles and on parity bitmaps, and
+   what passes is verified. So the texts of near misses are not shuffled once for each other near miss.
 4. The groups that those further links connect are the classes.
 
 Figures per bucket, shingle or class are joined back with `equal_null`. That gives the join shuffles of its
@@ -13,11 +14,12 @@ own instead of the aggregation's, and only then can adaptive execution split a h
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from almoner.llm.arrays import GOLDEN, mix, offsets_of, owners_of, run_offsets
 from almoner.llm.blocks import Blocks, map_blocks, strings_of
 from almoner.llm.bloom import BloomFilter
+from almoner.llm.parities import least_differences, parity_bitmap
 from almoner.llm.words import split_words
 from almoner.operators.graph import connected_components
 from almoner.operators.ordering import top_per_group
@@ -32,8 +35,11 @@ from almoner.sources.scratch import Scratch, materialize
 
 _ROUNDING = 1e-9
 
-# The pivots per shingle in the first step, and in any step. Up to 1,000, Spark picks them before it shuffles.
-_FIRST_PIVOTS, _MOST_PIVOTS = 250, 1000
+# The pivots per shingle in the first step, and in one panel. Up to 1,000, Spark picks them before it shuffles.
+_FIRST_PIVOTS, _PANEL_PIVOTS = 250, 1000
+
+# About this many nodes are compared with a panel at once.
+_TILE_VISITORS = 500
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,29 +211,80 @@ def _unsettled_nodes(members: DataFrame) -> DataFrame:
 def _further_links(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> Iterator[DataFrame]:
     """Links between groups, enough to connect every two of the given texts that are similar.
 
-    Of each shingle, only the holders outside its largest group need comparing. Each step verifies the most
-    promising of them against all holders in other groups, and retires them, until none is left.
+    Of each shingle, only the holders outside its largest group need comparing. Each step compares some of them
+    with all holders in other groups, and retires them. The first steps take few, so that texts which are all
+    alike merge before many of their pairs are verified. Each later one takes four times as many.
     """
     limit = 1 + 1 / (similarity.threshold - 2 * _ROUNDING)
     entries = stored = scratch.store(_rare_shingles(texts, similarity))
-    columns, width = entries.columns, _FIRST_PIVOTS
-    partners = F.filter("pivots", lambda pivot: _may_link(F.struct(*columns), pivot, limit)).alias("partners")
-    while not (stored := scratch.store(_promising(entries, limit), replacing=stored)).isEmpty():
-        outsiders = stored.where(F.col("group") != F.col("largest"))
-        pivots = top_per_group(outsiders, ["shingle"], [F.col("weight") / F.col("open_weight"), "node"], width)
-        pivots = scratch.store(pivots.groupBy("shingle").agg(F.collect_list(F.struct(*columns)).alias("pivots")))
-        stays = (F.size("pivots") == width) & ~F.array_contains("pivots.node", F.col("node"))
-        met = stored.join(pivots, "shingle").select(*columns, partners, stays.alias("stays"))
-        stored = scratch.store(met.where(F.col("stays") | (F.size("partners") > 0)), replacing=stored)
-        scratch.free(pivots)
-
-        pairs = stored.withColumn("other", F.explode("partners")).select("node", "other.node", "group", "other.group")
-        links = scratch.store(_verified(pairs.toDF("node", "pivot", "a", "b").distinct(), texts, similarity))
+    columns, pivots = entries.columns, None
+    for step in count():
+        if (stored := scratch.store(_promising(entries, limit), replacing=stored)).isEmpty():
+            return
+        wanted = _FIRST_PIVOTS * 4**step
+        width = min(wanted, _PANEL_PIVOTS)
+        pivots = scratch.store(_panels(stored, limit, wanted // width, width), replacing=pivots)
+        holders = texts.drop("group").join(stored.select("node", "group").distinct(), "node")
+        bitmaps = scratch.store(_bitmaps(holders, similarity))
+        links = scratch.store(_verified(_close_pairs(stored, pivots, bitmaps, limit), texts, similarity), bitmaps)
         yield links.select("a", "b")
 
+        if (crowded := pivots.where(F.col("position") == width).select("shingle")).isEmpty():
+            return
+        waiting = stored.join(crowded, "shingle", "left_semi").join(pivots, ["shingle", "node"], "left_anti")
         mergers = links.groupBy(F.greatest("a", "b")).agg(F.min(F.least("a", "b")))
-        entries = _merged(stored.where(F.col("stays")).select(*columns), mergers)
-        width = min(4 * width, _MOST_PIVOTS)
+        entries = _merged(waiting.select(*columns), mergers)
+
+
+def _panels(entries: DataFrame, limit: float, parts: int, width: int) -> DataFrame:
+    """Deal each shingle's outsiders into `parts`, and take `width` of each: `shingle`, `node`, `position`, `panel`.
+
+    Of two similar texts, one has at most half the `limit` as its ratio of weight to open weight. Such holders
+    come first, since the others cannot link among themselves. All shingles draw the same lots, so they mostly
+    take the same nodes. A node sits in one panel only: that of its most held shingle.
+    """
+    lot = F.xxhash64("node")
+    outsiders = entries.where(F.col("group") != F.col("largest")).withColumn("part", F.pmod(lot, parts))
+    is_weak = F.col("weight") / F.col("open_weight") > limit / 2
+    chosen = top_per_group(outsiders, ["shingle", "part"], [is_weak, lot], width)
+    most_held = F.max(F.struct("holders", "shingle")).over(Window.partitionBy("node"))
+    return chosen.select("shingle", "node", "position", F.xxhash64(most_held["shingle"], "part").alias("panel"))
+
+
+def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` with its `group`, and the total `weight`, the number (`size`) and the `bitmap` of its shingles."""
+
+    def summarize(blocks: Blocks) -> Iterator[list]:
+        for block in blocks:
+            hashes, weights, offsets = weighted_shingles(strings_of(block["text"]), similarity.shingle_words)
+            bitmaps = [parity_bitmap(hashes[first:end]) for first, end in pairwise(offsets)]
+            yield [block["node"], block["group"], np.add.reduceat(weights, offsets[:-1]), np.diff(offsets), bitmaps]
+
+    return map_blocks(texts, summarize, "node long, group long, weight long, size long, bitmap binary")
+
+
+def _close_pairs(entries: DataFrame, pivots: DataFrame, bitmaps: DataFrame, limit: float) -> DataFrame:
+    """Each `node` and `pivot`, of the groups `a` and `b`, whose bitmaps leave room for a link.
+
+    A node visits each panel that has a pivot of one of its shingles once, however many shingles they share.
+    A panel's visitors are dealt into tiles, so no task has to hold all holders of a shingle.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        seated, visitors = tile.filter(pc.field("is_pivot")), tile.filter(~pc.field("is_pivot"))
+        own, other = np.nonzero(_may_link(seated, visitors, limit))
+        ends = [side[name].take(at) for name in ("node", "group") for side, at in ((visitors, other), (seated, own))]
+        return pa.table(ends, ["node", "pivot", "a", "b"])
+
+    offered = pivots.select(F.col("shingle").alias("offered"), "panel").distinct()
+    visits = entries.join(offered, F.equal_null("shingle", "offered")).select("node", "panel").distinct()
+    sizes = visits.groupBy(F.col("panel").alias("visited")).agg(F.ceil(F.count("*") / _TILE_VISITORS).alias("tiles"))
+    seats = pivots.select("node", "panel").distinct().withColumn("is_pivot", F.lit(True))
+    present = seats.union(visits.withColumn("is_pivot", F.lit(False))).join(sizes, F.equal_null("panel", "visited"))
+    own_tile, all_tiles = F.pmod(F.xxhash64("node", "panel"), "tiles"), F.sequence(F.lit(0), F.col("tiles") - 1)
+    tile = F.explode(F.when(F.col("is_pivot"), all_tiles).otherwise(F.array(own_tile)))
+    tiled = present.join(bitmaps, "node").select("panel", tile.alias("tile"), "is_pivot", *bitmaps.columns)
+    return tiled.groupBy("panel", "tile").applyInArrow(compare, "node long, pivot long, a long, b long")
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -257,20 +314,24 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _may_link(left: Column, right: Column, limit: float) -> Column:
-    """Texts that share the parts p and q of their weights have a similarity of at most 1 / (1 / p + 1 / q - 1)."""
-    shared = F.least(left["open_size"], right["open_size"])
-
-    def whole_over_shared(side: Column) -> Column:
-        return side["weight"] / F.least(side["open_weight"], shared + side["weight"] - side["size"])
+def _may_link(left: pa.Table, right: pa.Table, limit: float) -> np.ndarray:
+    """For each left and right row of `_bitmaps`, whether they are of different groups and can be similar.
 
-    return (left["group"] != right["group"]) & (whole_over_shared(left) + whole_over_shared(right) <= limit)
+    Texts that share the parts p and q of their weights have a similarity of at most 1 / (1 / p + 1 / q - 1).
+    """
+    groups, weights, sizes = (
+        (left[name].to_numpy()[:, None], right[name].to_numpy()) for name in ("group", "weight", "size")
+    )
+    apart = least_differences(left["bitmap"].to_pylist(), right["bitmap"].to_pylist())
+    shared = np.clip((sum(sizes) - apart) // 2, 1, np.minimum(*sizes))
+    ratios = (weight / (shared + (weight - size)) for weight, size in zip(weights, sizes, strict=True))
+    return np.not_equal(*groups) & (sum(ratios) <= limit)
 
 
 def _promising(entries: DataFrame, limit: float) -> DataFrame:
-    """The entries that would pass `_may_link` with a partner that had the best of all the shingle's holders.
+    """The entries that are open enough for the bound of `_may_link`, given the best of all the shingle's holders.
 
-    Adds the `largest` group among those holders.
+    Adds the number of those `holders`, and the `largest` group among them.
     """
     ratio = F.col("weight") / F.col("open_weight")
     by_group = entries.groupBy("shingle", "group").agg(
@@ -282,13 +343,14 @@ def _promising(entries: DataFrame, limit: float) -> DataFrame:
     best = by_group.groupBy(F.col("shingle").alias("shared_shingle")).agg(
         _spans_groups(),
         F.max_by("group", "holders").alias("largest"),
+        F.sum("holders").alias("holders"),
         *(F.min(name).alias(name) for name in ("least_ratio", "least_size")),
         F.max("repeats").alias("repeats"),
     )
     by_size = (F.col("least_size") + F.col("repeats")) / (F.col("open_size") + F.col("repeats"))
     within_reach = ratio + F.greatest("least_ratio", by_size) <= limit
     compared = entries.join(best.where(F.col("mixed")), F.equal_null("shingle", "shared_shingle"))
-    return compared.where(within_reach).select(*entries.columns, "largest")
+    return compared.where(within_reach).select(*entries.columns, "holders", "largest")
 
 
 class Shingles(NamedTuple):
