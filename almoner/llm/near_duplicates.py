@@ -226,7 +226,9 @@ def _further_links(texts: DataFrame, similarity: Similarity, scratch: Scratch) -
         pivots = scratch.store(_panels(stored, limit, wanted // width, width), replacing=pivots)
         holders = texts.drop("group").join(stored.select("node", "group").distinct(), "node")
         bitmaps = scratch.store(_bitmaps(holders, similarity))
-        links = scratch.store(_verified(_close_pairs(stored, pivots, bitmaps, limit), texts, similarity), bitmaps)
+        # Storing the pairs keeps their Python worker and that of the verification out of one task.
+        pairs = scratch.store(_close_pairs(stored, pivots, bitmaps, limit), replacing=bitmaps)
+        links = scratch.store(_verified(pairs, texts, similarity), replacing=pairs)
         yield links.select("a", "b")
 
         if (crowded := pivots.where(F.col("position") == width).select("shingle")).isEmpty():
@@ -271,7 +273,7 @@ def _close_pairs(entries: DataFrame, pivots: DataFrame, bitmaps: DataFrame, limi
     """
 
     def compare(tile: pa.Table) -> pa.Table:
-        seated, visitors = tile.filter(pc.field("is_pivot")), tile.filter(~pc.field("is_pivot"))
+        seated, visitors = tile.filter(tile["is_pivot"]), tile.filter(pc.invert(tile["is_pivot"]))
         own, other = np.nonzero(_may_link(seated, visitors, limit))
         ends = [side[name].take(at) for name in ("node", "group") for side, at in ((visitors, other), (seated, own))]
         return pa.table(ends, ["node", "pivot", "a", "b"])
