@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,12 +47,28 @@ def write_csv(table: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV files that share a header and a line ending, with every column as text.
 
-    Turn `multi_line` off if no value holds a line break, so that Spark can split large files.
+    A file with another header or line ending fails the scan, since its values would land in the wrong columns;
+    `csv_deliveries` reads such folders. Turn `multi_line` off if no value holds a line break, so that Spark can
+    split large files.
     """
+    reader = _reader(spark, path, multi_line)
+    texts = reader.csv(path)
+    return reader.csv(path, texts.schema, enforceSchema=False) if len(texts.inputFiles()) > 1 else texts
+
+
+def overlong_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The `record` text of the rows that have a value just past their `width` columns, as after an unquoted comma."""
+    names = [*(f"field_{place}" for place in range(width)), "surplus"]
+    reader = _reader(spark, path, multi_line=True)
+    rows = reader.csv(path, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    return rows.where(F.col("surplus").isNotNull()).select(F.concat_ws(",", *rows.columns).alias("record"))
+
+
+def _reader(spark: SparkSession, path: str, multi_line: bool) -> DataFrameReader:
     # Left to detect the line ending itself, Spark would also rewrite the line breaks inside values.
     first_line = spark.read.text(path, lineSep="\n").first()
     ending = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
-    return spark.read.options(**DIALECT).csv(path, multiLine=multi_line, lineSep=ending)
+    return spark.read.options(**DIALECT, multiLine=multi_line, lineSep=ending)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:

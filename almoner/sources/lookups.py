@@ -11,7 +11,7 @@ from almoner.functions.numbers import parse_integer
 from almoner.functions.text import pieces
 from almoner.schema import GOAL, ISO3, LOOKUP_SCHEMAS, InputError, require_columns
 from almoner.session import run_together
-from almoner.sources.csv_tables import read_csv_text
+from almoner.sources.csv_tables import overlong_records, read_csv_text
 from almoner.sources.files import exists, write_parquet
 
 _CONFLICTS_SHOWN = 10
@@ -26,6 +26,8 @@ def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise InputError(f"{folder} holds neither {name}.parquet nor {name}.csv")
     texts = read_csv_text(spark, f"{folder}/{name}.csv")
     require_columns(texts, schema.names, f"The lookup {name}")
+    if overlong := overlong_records(spark, f"{folder}/{name}.csv", len(texts.columns)).first():
+        raise InputError(f"The lookup {name} has too many fields in '{overlong.record}'; quote values with a comma")
     if "goals" in schema.names:
         texts = texts.withColumn("goals", F.transform(pieces(F.coalesce("goals", F.lit(""))), parse_integer))
     return texts.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))

@@ -23,6 +23,7 @@ from almoner.schema import GRANT_COLUMNS, InputError
 from almoner.session import temporary_settings
 from almoner.sources.csv_deliveries import accepted_records, cut_files, parse_records
 from almoner.sources.csv_tables import read_csv, write_csv
+from almoner.sources.lookups import read_lookup
 from almoner.sources.scratch import Scratch
 from tests.builders import csv_text, read_rows
 from tests.comparing import assert_same_rows
@@ -246,3 +247,22 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path, ending):
     table = read_csv(spark, str(tmp_path / "one.csv"))
     assert table.dtypes == [("count", "bigint"), ("amount", "double"), ("flag", "boolean"), ("note", "string")]
     assert [tuple(row) for row in table.collect()] == [(1, 2.0, True, "a\r\nb"), (None, 2.5, False, "3d")]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_file_with_another_header_is_not_read_into_the_wrong_columns(spark, tmp_path, multi_line):
+    texts = ["year,country\n2021,Ardia\n", "\ufeffyear,country\n2022,Borea\n", "year,country\n"]
+    alike = read_csv(spark, deliver(tmp_path, texts), multi_line=multi_line)
+    assert alike.count() == 2 and sorted(alike.select("country").collect()) == [("Ardia",), ("Borea",)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, deliver(tmp_path, [*texts, "country,year\nCoria,2023\n"]), multi_line=multi_line).collect()
+
+
+def test_a_lookup_with_an_unquoted_comma_is_refused(spark, tmp_path):
+    lookup = tmp_path / "country_codes.csv"
+    lookup.write_text('country,country_iso3\n"Ardia, North",ARN\nGlobal\nBorea,BOR,\n')
+    codes = dict(read_lookup(spark, str(tmp_path), "country_codes").collect())
+    assert codes == {"Ardia, North": "ARN", "Global": None, "Borea": "BOR"}
+    lookup.write_text("country,country_iso3\nBorea,BOR\nArdia, North,ARN\n")
+    with pytest.raises(InputError, match="Ardia, North,ARN"):
+        read_lookup(spark, str(tmp_path), "country_codes")
