@@ -170,9 +170,9 @@ class Journal:
         finally:
             stream.close()
 
-    def append(self, entry: dict[str, Any]) -> int:
-        """Add an entry and return its number."""
-        number = self.last_number() + 1
+    def append(self, entry: dict[str, Any], after: int | None = None) -> int:
+        """Add an entry and return its number. It raises `FileExistsError` if the entry `after` is not the newest."""
+        number = (self.last_number() if after is None else after) + 1
         draft = f"{self._folder}/_{unique_name('draft')}"
         file_system, location = _locate(self._spark, draft)
         stream = file_system.create(location, False)
