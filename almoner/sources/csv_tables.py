@@ -57,11 +57,17 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
 
 
 def overlong_records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The `record` text of the rows that have a value just past their `width` columns, as after an unquoted comma."""
-    names = [*(f"field_{place}" for place in range(width)), "surplus"]
-    reader = _reader(spark, path, multi_line=True)
-    rows = reader.csv(path, T.StructType([T.StructField(name, T.StringType()) for name in names]))
-    return rows.where(F.col("surplus").isNotNull()).select(F.concat_ws(",", *rows.columns).alias("record"))
+    """The `record` text of the rows that an unquoted comma has pushed past their `width` columns.
+
+    Empty fields past the last column are harmless on their own. But in `Africa, regional,` they are all that is left
+    of an empty value, which shows in the blank that opens a field.
+    """
+    names = [f"field_{place}" for place in range(width)]
+    reader = _reader(spark, path, multi_line=True).option("columnNameOfCorruptRecord", "record")
+    rows = reader.csv(path, T.StructType([T.StructField(name, T.StringType()) for name in (*names, "record")]))
+    fields = F.split(F.regexp_replace(F.replace("record", F.lit('""')), '"[^"]*+"', "quoted"), ",", width + 1)
+    surplus, opens_blank = F.get(fields, width), F.exists(F.array(*names), lambda field: field.startswith(" "))
+    return rows.where(surplus.rlike(r"[^,\r\n]") | (surplus.isNotNull() & opens_blank)).select("record")
 
 
 def _reader(spark: SparkSession, path: str, multi_line: bool) -> DataFrameReader:

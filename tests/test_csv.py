@@ -266,3 +266,15 @@ def test_a_lookup_with_an_unquoted_comma_is_refused(spark, tmp_path):
     lookup.write_text("country,country_iso3\nBorea,BOR\nArdia, North,ARN\n")
     with pytest.raises(InputError, match="Ardia, North,ARN"):
         read_lookup(spark, str(tmp_path), "country_codes")
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("line", ["Thalune, regional,", "Ardia,North,,ARN"])
+def test_an_unquoted_comma_is_also_noticed_before_an_empty_value(spark, tmp_path, line, ending):
+    lookup = tmp_path / "country_codes.csv"
+    sound = ["country,country_iso3", '"Ardia, North",ARN,,', '"Thalune, all","",""', "Borea, BOR", ""]
+    lookup.write_bytes(ending.join(sound).encode())
+    assert read_lookup(spark, str(tmp_path), "country_codes").count() == 3
+    lookup.write_bytes(ending.join([*sound, line, ""]).encode())
+    with pytest.raises(InputError, match=line):
+        read_lookup(spark, str(tmp_path), "country_codes")
