@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from almoner.schema import ADDED_COLUMNS, GRANT_COLUMNS, InputError
 from almoner.session import run_together
-from almoner.sources.csv_deliveries import RECORD_COLUMNS, accepted_records, cut_files, parse_records, refused_records
+from almoner.sources.csv_deliveries import (
+    RECORD_COLUMNS,
+    STANDARD,
+    Dialect,
+    accepted_records,
+    cut_files,
+    parse_records,
+    refused_records,
+)
 from almoner.sources.scratch import Scratch, materialized
 from almoner.sources.workbooks import GRANT_SHEET, SheetLayout, accepted_rows, refused_workbooks, scan_workbooks
 from almoner.sources.workspace import Workspace
@@ -24,10 +32,15 @@ MOST_HEADER_NAMES = 5000
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """`aliases` renames header names. With `keep_extras`, columns that are then no grant columns stay, as text."""
+    """`aliases` renames header names. With `keep_extras`, columns that are then no grant columns stay, as text.
+
+    With `strict`, records that would lose data are set aside too, as `parse_records` describes.
+    """
 
     aliases: Mapping[str, str] = field(default_factory=dict)
     keep_extras: bool = False
+    dialect: Dialect = STANDARD
+    strict: bool = False
 
 
 GRANT_CSV = CsvLayout()
@@ -55,12 +68,13 @@ def land_csv_files(workspace: Workspace, folder: str, layout: CsvLayout = GRANT_
     Grant columns that some files lack are null there, with a warning.
     """
     with Scratch() as scratch:
-        files = cut_files(workspace.spark, folder, scratch)
+        files = cut_files(workspace.spark, folder, scratch, layout.dialect)
         layouts = files.layouts(layout.aliases)
 
         def land() -> None:
             extras = _extra_columns(layouts.select(F.explode("names"))) if layout.keep_extras else {}
-            parsed = workspace.store(LANDED, parse_records(files, scratch.store(layouts), extras=extras))
+            records = parse_records(files, scratch.store(layouts), extras=extras, strict=layout.strict)
+            parsed = workspace.store(LANDED, records)
             workspace.quarantine("csv_records", refused_records(parsed))
 
         run_together(workspace.spark, land, lambda: _warn_of_lacking_columns(layouts))

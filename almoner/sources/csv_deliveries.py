@@ -6,6 +6,7 @@ then resolved once, and joined to its files' records. Everything runs in the JVM
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,18 +14,65 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almoner.functions.fields import field_value, narrowest_type, typed_field
-from almoner.schema import GRANT_SCHEMA
+from almoner.schema import AMOUNT, COMMITMENT, GRANT_SCHEMA, REQUIRED_COLUMNS, InputError
+from almoner.session import temporary_settings
 from almoner.sources.csv_tables import DIALECT
 from almoner.sources.deliveries import delivery_id, listing_options
 from almoner.sources.scratch import Scratch
 
 RECORD_COLUMNS = ("file_id", "record_number", "refusal_reason", "refused_record")
 
-# The quantifiers are possessive, so matching takes linear time and no stack on values of any length.
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
+SEPARATORS = (",", ";", "\t", "|")
+ENCODINGS = ("UTF-8", "UTF-16", "UTF-16LE", "UTF-16BE", "ISO-8859-1", "WINDOWS-1252")
+DECIMAL_MARKS = (".", ",")
+
 _BYTE_ORDER_MARK = "\ufeff"
 
+# Without this, Spark refuses Windows-1252, in which spreadsheet programs often save.
+_ALL_CHARSETS = {"spark.sql.legacy.javaCharsets": "true"}
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How the files of a folder were saved. The `decimal` mark is that of the two amounts.
+
+    Under a decimal comma, an amount with a point is unreadable, since that point may group thousands.
+    """
+
+    separator: str = ","
+    encoding: str = "UTF-8"
+    decimal: str = "."
+
+    def __post_init__(self) -> None:
+        choices = (self.separator, SEPARATORS), (self.encoding.upper(), ENCODINGS), (self.decimal, DECIMAL_MARKS)
+        for chosen, allowed in choices:
+            if chosen not in allowed:
+                raise InputError(f"CSV files cannot be read with {chosen!r}; choose one of {list(allowed)}")
+
+    @property
+    def field_pattern(self) -> str:
+        """The quantifiers are possessive, so matching takes linear time and no stack on values of any length."""
+        return rf'(?:"[^"]*+")*+(?:[^{self.separator}\r\n]++|\r(?!\n))*+'
+
+    def quoted_fields(self, record: Column) -> Column:
+        """The fields of a record as they are written, with their quotes."""
+        pattern = rf"\G({self.field_pattern})[{self.separator}]"
+        return F.regexp_extract_all(F.concat(record, F.lit(self.separator)), F.lit(pattern))
+
+    def fields(self, record: Column) -> Column:
+        """The texts of a record's fields."""
+        return F.transform(self.quoted_fields(record), _unquoted)
+
+    def text_of(self, field: Column, name: str) -> Column:
+        """The text of a quoted field in the column `name`. An amount gets a decimal point."""
+        has_comma = self.decimal == "," and name in (AMOUNT, COMMITMENT)
+        return F.translate(_unquoted(field), ",.", ".,") if has_comma else _unquoted(field)
+
+
+STANDARD = Dialect()
+
+_RECORD = rf"(?!\r?\n|\z)({STANDARD.field_pattern}(?:,{STANDARD.field_pattern})*+)"
+
 
 class CutFiles(NamedTuple):
     """`records` has each record's `file`, `file_id`, text `record` and `place`, which counts up within a file.
@@ -34,39 +82,43 @@ class CutFiles(NamedTuple):
 
     records: DataFrame
     headers: DataFrame
+    dialect: Dialect
 
     def layouts(self, aliases: Mapping[str, str] | None = None) -> DataFrame:
         """A row per different header: `layout`, `file_count`, and its `names`, renamed if they have an alias."""
         pairs = (F.lit(name) for pair in (aliases or {}).items() for name in pair)
         targets = F.create_map(*pairs).cast("map<string, string>")
-        names = F.transform(_fields(F.col("header")), lambda name: F.coalesce(F.try_element_at(targets, name), name))
+        written = self.dialect.fields(F.col("header"))
+        names = F.transform(written, lambda name: F.coalesce(F.try_element_at(targets, name), name))
         different = self.headers.groupBy("layout", "header").agg(F.count("*").alias("file_count"))
         return different.select("layout", "file_count", names.alias("names"))
 
 
-def cut_files(spark: SparkSession, folder: str, scratch: Scratch) -> CutFiles:
+def cut_files(spark: SparkSession, folder: str, scratch: Scratch, dialect: Dialect = STANDARD) -> CutFiles:
     """Cut the CSV files of a folder and its subfolders into records, which are stored in `scratch`.
 
     One task streams a file, since a line break may lie inside quotes. Storing the records spreads those of a
     large file over many tasks again. Byte-order marks and empty lines are skipped.
     """
     width = 127
-    records = scratch.store(_records_as_text(spark, folder, width))
-    while records.where(F.col("record").isNull()).count():
-        width = 2 * width + 1
-        records = scratch.store(_records_as_text(spark, folder, width), replacing=records)
+    with temporary_settings(spark, _ALL_CHARSETS):
+        records = scratch.store(_records_as_text(spark, folder, width, dialect))
+        while records.where(F.col("record").isNull()).count():
+            width = 2 * width + 1
+            records = scratch.store(_records_as_text(spark, folder, width, dialect), replacing=records)
 
     # Both tables are stored, so that Spark knows their size before it decides whether to shuffle the records.
     firsts = scratch.store(records.groupBy("file").agg(F.min("place").alias("place")).select("place"))
     headers = records.join(firsts, "place", "left_semi").select("file", "place", "record", F.xxhash64("record"))
-    return CutFiles(records, scratch.store(headers.toDF("file", "header_place", "header", "layout")))
+    return CutFiles(records, scratch.store(headers.toDF("file", "header_place", "header", "layout")), dialect)
 
 
-def _records_as_text(spark: SparkSession, folder: str, width: int) -> DataFrame:
+def _records_as_text(spark: SparkSession, folder: str, width: int, dialect: Dialect) -> DataFrame:
     """The source gives a record's text only if it does not fit the schema. So `record` is null at `width` fields."""
     names = [*(f"field_{place}" for place in range(width)), "record"]
     options = DIALECT | listing_options("csv") | {"header": False, "columnNameOfCorruptRecord": "record"}
-    # With this separator both line endings are read, and the line breaks inside values stay as they are.
+    options |= {"sep": dialect.separator, "encoding": dialect.encoding}
+    # With this line separator both endings are read, and the line breaks inside values stay as they are.
     reader = spark.read.options(**options, multiLine=True, lineSep="\n")
     rows = reader.csv(folder, T.StructType([T.StructField(name, T.StringType()) for name in names]))
     path = F.col("_metadata.file_path")
@@ -81,30 +133,45 @@ def _records_as_text(spark: SparkSession, folder: str, width: int) -> DataFrame:
 
 
 def parse_records(
-    files: CutFiles, layouts: DataFrame, schema: T.StructType = GRANT_SCHEMA, extras: Mapping[str, str] | None = None
+    files: CutFiles,
+    layouts: DataFrame,
+    schema: T.StructType = GRANT_SCHEMA,
+    extras: Mapping[str, str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """One row per data record: the `RECORD_COLUMNS` and the declared columns.
 
     Columns are matched to the names of `layouts` exactly; absent ones, and those that a short record lacks, are
     null. `extras` maps further names to the text columns that keep them. A record is refused, and its text
     kept, if it has an 'unclosed_quote' that took in later lines, or 'too_many_fields' for its header.
+
+    With `strict`, it is also refused where it would lose data unnoticed: for 'missing_columns' if its header lacks
+    a required one, as in a file of another dialect; for 'garbled_text' if it holds the character that stands for
+    undecodable bytes; and for an 'unreadable_value' in a column that is not text. The first of these reasons counts,
+    and 'missing_columns' goes before all others.
     """
     sources = [*schema.names, *(extras or {})]
     schema = T.StructType([*schema, *(T.StructField(name, T.StringType()) for name in (extras or {}).values())])
     places = F.transform(F.lit(sources), lambda name: F.array_position("names", name).cast("int") - 1)
     resolved = layouts.select("layout", F.size("names").alias("width"), places.alias("places"))
 
-    fields, record, reason = F.col("fields"), F.col("record"), F.col("refusal_reason")
-    fault = F.when(F.array_join(fields, ",") != record, "unclosed_quote").when(
+    fields, record, reason, dialect = F.col("fields"), F.col("record"), F.col("refusal_reason"), files.dialect
+    texts = {
+        f"text_{index}": dialect.text_of(F.get(fields, F.col("places")[index]), name)
+        for index, name in enumerate(sources)
+    }
+    fault = F.when(F.array_join(fields, dialect.separator) != record, "unclosed_quote").when(
         F.size(fields) > F.col("width"), "too_many_fields"
     )
-    texts = {f"text_{index}": _unquoted(F.get(fields, F.col("places")[index])) for index in range(len(sources))}
+    if strict:
+        fault = _strict_fault(fault, schema, list(map(F.col, texts)))
     return (
         files.records.join(files.headers.drop("header"), "file")
         .where(F.col("place") > F.col("header_place"))
         .join(resolved, "layout")
-        .withColumn("fields", _quoted_fields(record))
-        .withColumns({"refusal_reason": fault, **texts})
+        .withColumn("fields", dialect.quoted_fields(record))
+        .withColumns(texts)
+        .withColumn("refusal_reason", fault)
         .select(
             "file_id",
             (F.col("place") - F.col("header_place")).alias("record_number"),
@@ -125,8 +192,19 @@ def refused_records(records: DataFrame) -> DataFrame:
     return records.select(*RECORD_COLUMNS).where(F.col("refusal_reason").isNotNull())
 
 
-def _quoted_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+def _strict_fault(of_shape: Column, schema: T.StructType, texts: list[Column]) -> Column:
+    lacking = unreadable = F.lit(False)
+    for index, (field, text) in enumerate(zip(schema, texts, strict=True)):
+        if field.name in REQUIRED_COLUMNS:
+            lacking |= F.col("places")[index] < 0
+        if field.dataType != T.StringType():
+            unreadable |= (F.trim(field_value(text)) != "") & typed_field(text, field.dataType).isNull()
+    return F.coalesce(
+        F.when(lacking, "missing_columns"),
+        of_shape,
+        F.when(F.col("record").contains("\N{REPLACEMENT CHARACTER}"), "garbled_text"),
+        F.when(unreadable, "unreadable_value"),
+    )
 
 
 def _unquoted(field: Column) -> Column:
@@ -134,16 +212,12 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _fields(record: Column) -> Column:
-    return F.transform(_quoted_fields(record), _unquoted)
-
-
 def records_of_files(deliveries: DataFrame) -> DataFrame:
     """The records of a table that holds whole files as `content`. The header is record number 0."""
     text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
     return (
         deliveries.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
+        .withColumn("header", STANDARD.fields(F.get("records", 0)))
         .select("file_id", "header", F.posexplode_outer("records").alias("record_number", "record"))
     )
 
@@ -155,7 +229,7 @@ def column_types(records: DataFrame) -> DataFrame:
     """
     is_data = (F.col("record_number") > 0) & (F.size("fields") <= F.size("header"))
     values = (
-        records.withColumn("fields", _fields(F.col("record")))
+        records.withColumn("fields", STANDARD.fields(F.col("record")))
         .withColumn("fields", F.when(is_data, F.col("fields")))
         .select("file_id", "fields", F.posexplode_outer("header").alias("place", "column_name"))
         .where(F.col("place").isNotNull())
