@@ -64,6 +64,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
+def folder_size(spark: SparkSession, path: str) -> dict[str, int]:
+    """The `files` and `bytes` in a folder and its subfolders. The file system adds them up, and reads no file."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder; never onto something that exists."""
     file_system, destination = _locate(spark, target)
