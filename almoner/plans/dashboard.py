@@ -91,10 +91,15 @@ def stack_views(views: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (stacked(name, rows) for name, rows in views.items()))
 
 
+def filtered_table(edition: Edition, name: str, filters: Mapping[str, Collection | None]) -> DataFrame:
+    """A published table under those of the filters that apply to it: to the index, only years and sectors."""
+    of_index = {kind: filters.get(kind) for kind in ("years", "sectors")}
+    applying = {MAIN: filters, GOAL_LONG: filters, ADEQUACY: of_index}
+    files = edition.files(GOAL_LONG if name == GOAL_NAMES else name)
+    return filter_grants(files.table(name).read(), **applying.get(name, {}))
+
+
 def _selected_tables(edition: Edition, view: str, filters: Mapping[str, Collection | None]) -> list[DataFrame]:
     if view not in VIEWS:
         raise InputError(f"There is no view {view}; there are {', '.join(VIEWS)}")
-    of_index = {name: filters.get(name) for name in ("years", "sectors")}
-    applying = {MAIN: filters, GOAL_LONG: filters, ADEQUACY: of_index}
-    files = {name: edition.files(GOAL_LONG if name == GOAL_NAMES else name) for name in VIEWS[view].tables}
-    return [filter_grants(files[name].table(name).read(), **applying.get(name, {})) for name in files]
+    return [filtered_table(edition, name, filters) for name in VIEWS[view].tables]

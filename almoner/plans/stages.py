@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions import ColumnOrName
 from almoner.operators import figures
 from almoner.operators.adequacy import classified_cells, score_cells
 from almoner.operators.cleaning import clean_grants, drop_columns
@@ -112,9 +113,7 @@ def prepare_goal_long(workspace: Workspace, tagged: DataFrame, goal_names: DataF
     require_columns(tagged, [MACRO_REGION], "The long table")
     long_table = _store_by_filters(workspace, GOAL_LONG, goal_long(clean_grants(gather_goals(tagged)), goal_names))
     reports = _reports(workspace, long_goal_counts=partial(quality.long_goal_counts, long_table, goal_names))
-    # Rows that tie on the sort keys go to one task; their place in the stored files lets Spark cut between them.
-    order = (*LONG_TABLE_ORDER, long_table.metadataColumn("_metadata")["row_index"])
-    export = partial(workspace.export, GOAL_LONG, long_table, order)
+    export = partial(workspace.export, GOAL_LONG, long_table, export_order(GOAL_LONG, long_table))
     return StoredStage(long_table, [export, partial(workspace.store, GOAL_NAMES, goal_names), *reports])
 
 
@@ -134,7 +133,7 @@ def enrich(workspace: Workspace, main: DataFrame, country_codes: DataFrame) -> S
 def timeline(workspace: Workspace, timeline_events: DataFrame) -> StoredStage:
     """Stage 3, second output: the events with which yearly charts are labelled."""
     events = workspace.store(TIMELINE, timeline_events)
-    return StoredStage(events, [partial(workspace.export, TIMELINE, events, events.columns)])
+    return StoredStage(events, [partial(workspace.export, TIMELINE, events, export_order(TIMELINE, events))])
 
 
 def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
@@ -146,7 +145,15 @@ def build_index(workspace: Workspace, grants: DataFrame) -> StoredStage:
         index_eligibility=partial(quality.totals_by_outcome, cells),
         adequacy_summary=partial(summarize_index, index),
     )
-    return StoredStage(index, [partial(workspace.export, ADEQUACY, index, INDEX_ORDER), *reports])
+    return StoredStage(index, [partial(workspace.export, ADEQUACY, index, export_order(ADEQUACY, index)), *reports])
+
+
+def export_order(name: str, stored: DataFrame) -> Sequence[ColumnOrName]:
+    """The keys by which a stored table is sorted in its CSV files; none if any order will do."""
+    if name == GOAL_LONG:
+        # Rows that tie on the sort keys go to one task; their place in the stored files lets Spark cut between them.
+        return (*LONG_TABLE_ORDER, stored.metadataColumn("_metadata")["row_index"])
+    return {TIMELINE: stored.columns, ADEQUACY: INDEX_ORDER}.get(name, ())
 
 
 def _store_by_filters(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
