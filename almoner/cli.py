@@ -14,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almoner.operators.cleaning import filter_grants
 from almoner.operators.revisions import apply_revisions
-from almoner.plans import dashboard, edition_reports, full_run, held_reports
+from almoner.plans import dashboard, edition_reports, extracts, full_run, held_reports
 from almoner.plans.landing import CsvLayout
 from almoner.plans.revisions import GrantStore
 from almoner.queries import catalog
 from almoner.schema import CODE_LEVELS, GRANT_SCHEMA, REVISION_SCHEMA, InputError
 from almoner.session import build_session
+from almoner.sources.csv_deliveries import ENCODINGS, STANDARD, Dialect
 from almoner.sources.csv_tables import write_csv
 from almoner.sources.deliveries import watch_deliveries
 from almoner.sources.editions import PublishedFolder
@@ -87,6 +88,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="keep the tables that the last attempt finished")
     run.add_argument("--revisions", help="a log of revisions as Parquet, to apply to the grants of --parquet")
     run.add_argument("--keep-extras", action="store_true", help="keep the files' other columns, and their file_id")
+    of_csv = run.add_argument_group("for --csv-files")
+    of_csv.add_argument("--separator", default=STANDARD.separator, help="',' by default, or ';', '|' or 'tab'")
+    of_csv.add_argument("--encoding", default=STANDARD.encoding, type=str.upper, choices=ENCODINGS)
+    of_csv.add_argument("--decimal", default=STANDARD.decimal, help="the decimal mark of the amounts: '.' or ','")
+    of_csv.add_argument("--strict", action="store_true", help="set aside records that would lose a column or a value")
 
     rerun = commands.add_parser("rerun", help="run some stages again on a published folder, after editing a lookup")
     rerun.set_defaults(action=_rerun)
@@ -107,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     task = editions.add_mutually_exclusive_group()
     task.add_argument("--prune", type=int, metavar="KEEP", help="first withdraw all but so many replaced editions")
     task.add_argument("--changes-since", type=int, metavar="EDITION", help="compare the current edition with this one")
+    task.add_argument("--restore", type=int, metavar="EDITION", help="first publish this edition again, as the newest")
 
     locate = commands.add_parser("locate", help="print the CSV folder of each published table and report")
     locate.set_defaults(action=_locate)
@@ -129,8 +136,16 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--edition", type=int, help="by default the current one")
     view.add_argument("--output", help="store and export the whole views in this folder instead of showing them")
     view.add_argument("--rows", type=int, default=20, help="rows to show")
-    for name, kind in _FILTERS.items():
-        view.add_argument(f"--{name}", type=kind, nargs="+", help=f"only these {name}")
+
+    extract = commands.add_parser("extract", help="put the dashboard's four CSV tables side by side in a fixed folder")
+    extract.set_defaults(action=_extract)
+    extract.add_argument("--published", required=True, help="the folder of a finished run")
+    extract.add_argument("--edition", type=int, help="by default the current one")
+    extract.add_argument("--output", required=True, help="a new folder, or that of an earlier extract")
+
+    for command in (view, extract):
+        for name, kind in _FILTERS.items():
+            command.add_argument(f"--{name}", type=kind, nargs="+", help=f"only these {name}")
 
     stream = commands.add_parser("stream", help="keep a table current as files arrive")
     stream.set_defaults(action=_stream)
@@ -191,11 +206,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         raise InputError("--alias applies to --workbooks and --csv-files")
     if options.revisions and not options.parquet:
         raise InputError("--revisions applies to --parquet")
+    dialect = Dialect("\t" if options.separator == "tab" else options.separator, options.encoding, options.decimal)
+    if (dialect != STANDARD or options.strict) and not options.csv_files:
+        raise InputError("--separator, --encoding, --decimal and --strict apply to --csv-files")
     if options.workbooks:
         layout = SheetLayout(options.sheet, aliases=dict(options.alias), keep_extras=options.keep_extras)
         full_run.run_from_workbooks(published, options.workbooks, lookups, layout, options.resume)
     elif options.csv_files:
-        layout = CsvLayout(dict(options.alias), options.keep_extras)
+        layout = CsvLayout(dict(options.alias), options.keep_extras, dialect, options.strict)
         full_run.run_from_csv_files(published, options.csv_files, lookups, layout, options.resume)
     elif options.revisions:
         raw, revisions = spark.read.parquet(options.parquet), spark.read.parquet(options.revisions)
@@ -213,7 +231,10 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     raw = spark.read.parquet(options.parquet) if options.parquet else None
     if options.dry_run:
         stale = full_run.stale_tables(published, raw, lookups)
-        lines = [f"{table} is older than {', '.join(sources)}" for table, sources in stale.items()]
+        lines = [
+            f"{table} has lost files" if why == [full_run.LOST_FILES] else f"{table} is older than {', '.join(why)}"
+            for table, why in stale.items()
+        ]
     else:
         made = full_run.update_tables(published, raw, lookups)
         lines = [f"rebuilt {table}" for table in made if table in full_run.PUBLISHED_TABLES]
@@ -222,6 +243,8 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _editions(spark: SparkSession, options: argparse.Namespace) -> None:
     published = PublishedFolder(spark, options.published)
+    if options.restore is not None:
+        published.restore(options.restore)
     if options.changes_since is not None:
         rows = edition_reports.edition_changes(published.edition(options.changes_since), published.edition())
     elif options.prune is not None:
@@ -238,6 +261,12 @@ def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{name}\t{path}")
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    edition = PublishedFolder(spark, options.published).edition(options.edition)
+    written = extracts.write_extract(edition, options.output, **{name: getattr(options, name) for name in _FILTERS})
+    print(f"{options.output} {'now' if written else 'already'} holds edition {edition.number}")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     grants = spark.read.parquet(options.parquet)
     if options.revisions:
