@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.llm.arrays import offsets_of, run_offsets
@@ -107,11 +107,31 @@ def with_ending_digests(trie: Trie) -> DataFrame:
     return trie.nodes.join(hashed, ["conv_id", "depth"], "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Per conversation, the `path` of its turns' digests and the `sizes` of their texts."""
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Some or all nodes with the `role` and `text` of their last turn, from the `turns` that the trie was built of.
+
+    Both are null for the root, and otherwise empty where the turn has a null. They replace columns of these names.
+    A node's turn is taken from its smallest member alone, so a shared opening is not fetched once per member.
+    """
+    role, text, digest = _turn_content()
+    content = turns.select(F.col("conv_id").cast("long"), "turn", role.alias("role"), text.alias("text"))
+    wanted = content.join(nodes.select("conv_id").distinct(), "conv_id", "left_semi")
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", digest)).cast("long")
+    numbered = wanted.select("conv_id", depth.alias("depth"), "role", "text")
+    return nodes.drop("role", "text").join(numbered, ["conv_id", "depth"], "left")
+
+
+def _turn_content() -> tuple[Column, Column, Column]:
+    """A turn's role and text, and the digest of both."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     digest = F.substring(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256), 1, 2 * _DIGEST_BYTES)
-    step = F.struct("turn", F.unhex(digest).alias("digest"), F.octet_length(text).alias("size"))
+    return role, text, F.unhex(digest)
+
+
+def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
+    """Per conversation, the `path` of its turns' digests and the `sizes` of their texts."""
+    _, text, digest = _turn_content()
+    step = F.struct("turn", digest.alias("digest"), F.octet_length(text).alias("size"))
     steps = turns.select(F.col("conv_id").cast("long"), step.alias("step"))
     if conv_ids is not None:
         steps = steps.unionByName(conv_ids.select(F.col("conv_id").cast("long")), allowMissingColumns=True)

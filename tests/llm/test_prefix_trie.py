@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.llm.prefix_trie import build_trie, with_ending_digests
+from almoner.llm.prefix_trie import build_trie, with_ending_digests, with_last_turns
 from almoner.session import temporary_settings
 
 
@@ -79,3 +79,28 @@ def test_tables_without_conversations_or_turns(spark):
     assert with_ending_digests(build_trie(table(spark, []))).collect() == []
     turnless = build_trie(table(spark, []), spark.range(2).toDF("conv_id"))
     assert with_ending_digests(turnless).drop("n_bytes").collect() == direct_trie({0: [], 1: []})
+
+
+def test_every_conversation_can_be_read_back_from_the_nodes(spark):
+    chance = random.Random(1)
+    choices = [("user", "a"), ("bot", "a"), (None, None), ("bot", "水" * 9)]
+    conversations = {conv_id: chance.choices(choices, k=chance.randint(1, 5)) for conv_id in range(-30, 30)}
+    conversations[99] = [("user", "x" * 2_000_000)] * 2
+    rows = [(conv_id, place or None, *turn) for conv_id, own in conversations.items() for place, turn in enumerate(own)]
+    tied = [(conv_id, 0, "tied", text) for conv_id, texts in ((70, "pqrs"), (71, "srqp")) for text in texts]
+    turns = table(spark, [*rows[::-1], *tied, (None, 0, "user", "lost")])
+    trie = build_trie(turns, matrix_cells=20)
+    nodes = {(node.conv_id, node.depth): node for node in with_last_turns(trie.nodes, turns).collect()}
+
+    def read_back(conv_id, depth):
+        node = nodes[conv_id, depth]
+        return [*read_back(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    found = {member: read_back(conv_id, depth) for member, conv_id, depth in trie.endings.collect()}
+    assert found[70] == found.pop(71) and sorted(found.pop(70)) == [("tied", text) for text in "pqrs"]
+    assert found == {key: [(role or "", text or "") for role, text in own] for key, own in conversations.items()}
+    assert nodes[-30, 0][-2:] == (None, None)
+
+    shared = with_last_turns(trie.nodes.where(F.col("n_convs") > 1).withColumn("text", F.lit("extra")), turns)
+    assert sorted(shared.collect()) == sorted(node for node in nodes.values() if node.n_convs > 1)
+    assert with_last_turns(trie.nodes.limit(0), turns.limit(0)).collect() == []
