@@ -94,12 +94,13 @@ def likeness(left: ColumnOrName, right: ColumnOrName, shape: Syncmers = USUAL) -
 def shared_passages(left: ColumnOrName, right: ColumnOrName, shape: Syncmers = USUAL) -> Column:
     """From two fingerprints, where the texts agree: `left_start`, `right_start` and `length` in code points.
 
-    A passage is a run of overlapping anchors, matched as in `likeness`, that are shifted by the same amount.
+    A passage is a run of overlapping anchors that are shifted by the same amount. Anchors that occur once in each
+    text set the shifts, so a line that repeats elsewhere does not break the passage around it. Each anchor has at most
+    one partner. Passages come in the order of the left text, and a null or empty text shares none.
     """
 
     def locate(ours: Anchors, theirs: Anchors) -> pa.Array:
-        own, other = _matched(ours, theirs)
-        own, other = np.sort(own), other[np.argsort(own)]
+        own, other = _matched_by_position(ours, theirs)
         (texts, starts, ends), shifts = _extents(ours, own, shape), theirs.ends[other] - ours.ends[own]
         runs = run_offsets(texts, shifts, np.cumsum(starts > np.roll(ends, 1)))
         first, last = runs[:-1], runs[1:] - 1
@@ -170,7 +171,49 @@ def _decoded(work: Callable[..., pa.Array], shape: Syncmers, *sides: pa.Array) -
 
 def _matched(left: Anchors, right: Anchors) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the anchors that match, pair by pair. Each has at most one partner, however often it repeats."""
-    keys = [owners_of(side.offsets) << 32 | side.hashes for side in (left, right)]
+    return _paired_in_turn(_keys(left), _keys(right))
+
+
+def _matched_by_position(left: Anchors, right: Anchors) -> tuple[np.ndarray, np.ndarray]:
+    """As many pairs as `_matched` gives, in the order of `left`, with each repeat in step with a unique neighbour.
+
+    Anchors need no context, so within a shared passage both texts have the same ones in the same order. The partner
+    of a repeat is therefore tried as many anchors away from that of the unique anchor before it, and then after it.
+    """
+    ours, theirs = _keys(left), _keys(right)
+    (our_keys, our_places), (their_keys, their_places) = _occurring_once(ours), _occurring_once(theirs)
+    _, own, other = np.intersect1d(our_keys, their_keys, assume_unique=True, return_indices=True)
+    partners, is_free = np.full(len(ours), -1), np.ones(len(theirs), bool)
+    partners[our_places[own]], is_free[their_places[other]] = their_places[other], False
+
+    seeds = np.flatnonzero(partners >= 0)
+    for side in (-1, 0) if len(seeds) else ():
+        repeats = np.flatnonzero(partners < 0)
+        seed = seeds.take(np.searchsorted(seeds, repeats) + side, mode="clip")
+        tried = np.clip(partners[seed] + repeats - seed, 0, len(theirs) - 1)
+        in_step = right.ends[tried] - left.ends[repeats] == right.ends[partners[seed]] - left.ends[seed]
+        fits = in_step & (theirs[tried] == ours[repeats]) & is_free[tried] & (ours[seed] >> 32 == ours[repeats] >> 32)
+        taken, first = np.unique(tried[fits], return_index=True)
+        partners[repeats[fits][first]], is_free[taken] = taken, False
+
+    rest, free = np.flatnonzero(partners < 0), np.flatnonzero(is_free)
+    own, other = _paired_in_turn(ours[rest], theirs[free])
+    partners[rest[own]] = free[other]
+    return np.flatnonzero(partners >= 0), partners[partners >= 0]
+
+
+def _keys(anchors: Anchors) -> np.ndarray:
+    """Each anchor's hash, below the number of its text."""
+    return owners_of(anchors.offsets) << 32 | anchors.hashes
+
+
+def _occurring_once(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    different, places, counts = np.unique(keys, return_index=True, return_counts=True)
+    return different[counts == 1], places[counts == 1]
+
+
+def _paired_in_turn(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For two lists of keys, the places of the n-th occurrence of a key in each, for every n that both reach."""
     orders = [np.argsort(side, kind="stable") for side in keys]
     ours, theirs = keys[0][orders[0]], keys[1][orders[1]]
     partners = np.searchsorted(theirs, ours) + places_of(run_offsets(ours))

@@ -1,5 +1,6 @@
 """Syncmer fingerprints, against choosing and matching anchors one by one on the characters themselves."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -18,6 +19,7 @@ from almoner.llm.fingerprints import (
     likeness,
     shared_passages,
 )
+from almoner.session import temporary_settings
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, counted, documents, edited, prose
 
 
@@ -97,3 +99,28 @@ def test_fingerprints_of_another_shape_are_refused(spark):
         docs.select(likeness("fingerprint", "fingerprint")).collect()
     with pytest.raises(ValueError, match="below k"):
         fingerprint("text", Syncmers(8, 8))
+
+
+def test_a_line_that_repeats_does_not_break_the_passage_around_it(spark):
+    footer = " ".join(prose(5, 40, "de"))
+    pages = [f"{' '.join(prose(seed, 60))}\n{footer}\n" for seed in range(10, 15)]
+    book, start = "".join([*pages, "The end"]), len(pages[0]) + len(pages[1]) - len(footer)
+    excerpt = "".join(pages[:4])[start:]
+    periodic = "ab" * 200
+    pairs = [(book, excerpt), (excerpt, book), (periodic, periodic), (None, book), ("", "")]
+    (forwards,), (backwards,), *others = (row[3] for row in compare(spark, pairs))
+    assert forwards.left_start - forwards.right_start == start
+    assert forwards.length >= len(excerpt) - 2 * (USUAL.k - USUAL.s)
+    assert backwards == (forwards.right_start, forwards.left_start, forwards.length)
+    assert others == [[(0, 0, len(periodic))], [], []]
+
+
+def test_shuffled_repeats_give_true_passages_whatever_rows_are_beside_them(spark):
+    chance, lines = random.Random(0), [" ".join(prose(seed, 25)) for seed in range(6)] + ["=" * 70]
+    pairs = [tuple("\n".join(chance.choices(lines, k=chance.randrange(9))) for _ in "ab") for _ in range(150)]
+    together = compare(spark, pairs)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert compare(spark, pairs) == together
+    for left, right, score, passages in together:
+        assert bool(passages) == (score > 0 and left != "")
+        assert all(length and left[a : a + length] == right[b : b + length] for a, b, length in passages)
