@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from almoner.operators.graph import connected_components, page_rank
-from almoner.operators.neighbours import nearest_neighbours
+from almoner.operators.neighbours import _best_of_sample, _unit_vectors, nearest_neighbours
 from almoner.queries import donors, network
 from almoner.schema import AMOUNT, CHANNEL, DONOR, ISO3, SECTOR
 from tests.builders import prepared
@@ -126,3 +126,29 @@ def test_the_few_items_that_the_first_search_fails_are_searched_deeper(spark):
     found = nearest_neighbours(spark.createDataFrame(entries), 3, quality=0.999).toPandas()
     assert_near_best(found, weights, 3, 0.999)
     assert (found[found["item"] >= 400].peer >= 400).all()
+
+
+def many_items(spark):
+    """1,500 random vectors with about eight of forty features each: as a matrix, and as entries."""
+    random = np.random.default_rng(0)
+    weights = random.lognormal(0, 2, (1500, 40)) * (random.random((1500, 40)) < 0.2)
+    weights = pd.DataFrame(weights[weights.any(axis=1)])
+    entries = weights.stack().reset_index().set_axis(["item", "feature", "weight"], axis=1).query("weight > 0")
+    return weights, spark.createDataFrame(entries)
+
+
+def test_many_items_with_good_enough_peers_are_not_searched_deeper(spark, monkeypatch):
+    monkeypatch.setattr("almoner.operators.neighbours._deeper_pairs", lambda *_: pytest.fail("searched deeper"))
+    weights, entries = many_items(spark)
+    assert_near_best(nearest_neighbours(entries, 5).toPandas(), weights, 5, 0.9)
+
+
+def test_the_sample_gets_the_true_best_similarities(spark):
+    weights, entries = many_items(spark)
+    unit = weights.div(np.linalg.norm(weights, axis=1), axis=0).to_numpy()
+    best = np.sort(unit @ unit.T - np.eye(len(unit)), axis=1)[:, -5:].sum(axis=1)
+    vectors = _unit_vectors(entries).repartition(3)
+    names = vectors.selectExpr("item", "xxhash64(item) AS key")
+    sampled = _best_of_sample(vectors, len(unit), 5).join(names, "key").toPandas()
+    assert 900 < len(sampled) < 1100
+    np.testing.assert_allclose(sampled.best, best[sampled["item"]], rtol=1e-9)
