@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators.cleaning import filter_grants
 from almoner.operators.ordering import top_per_group
-from almoner.operators.revisions import superseded_rows
+from almoner.operators.revisions import apply_revisions, superseded_rows
 from almoner.plans import stages
 from almoner.plans.landing import land_csv_files
 from almoner.queries import catalog
@@ -137,6 +137,13 @@ def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark):
         assert "skew=true" in final_plan(copies.groupBy("digest").agg(F.max("copy_of"), F.max("file_id")))
 
 
+def test_grants_are_not_shuffled_to_meet_a_known_number_of_revised_ids(spark, odd):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        revised = apply_revisions(odd.raw(), odd.table("grant_revisions"), revised_ids=1000)
+        assert "SortMergeJoin" not in final_plan(revised)
+        assert_same_rows(revised, expected(odd.folder, "merge_revisions"))
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark):
     rows = spark.range(0, 100, 1, 4).withColumn("key", F.col("id") % 2)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", final_plan(top_per_group(rows, ["key"], ["id"], 3)))
