@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from almoner.functions import ColumnOrName, as_column
+from almoner.session import SPLIT_BYTES
 from almoner.sources.files import Clustering, Journal, OwnFolder, fill_parquet, subfolders
 
 WHOLE_TABLE = "all"
 READABLE_VERSIONS = 10
 
+# Compact files, whose row groups are small enough to be dealt out over tasks.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": SPLIT_BYTES}
+
 
 class SnapshotTable:
     """A table made of named parts, each a Parquet folder that is never changed once written.
@@ -56,7 +60,7 @@ class SnapshotTable:
     def draft(self, rows: DataFrame, clustering: Clustering | None = None) -> str:
         """Write rows that stay invisible until `commit` names the returned folder."""
         folder = self._new_folder()
-        fill_parquet(rows, folder.path, clustering)
+        fill_parquet(rows, folder.path, clustering, **_FILE_OPTIONS)
         return folder.name
 
     def commit(self, schema: T.StructType, parts: Mapping[str, str], **notes: Any) -> None:
