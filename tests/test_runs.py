@@ -11,6 +11,7 @@ from almoner.plans import full_run, stages
 from almoner.plans.edition_reports import csv_shapes
 from almoner.plans.rehearsals import RunStopped, stopping_at
 from almoner.schema import AMOUNT, COMMITMENT, GRANT_COLUMNS, ISO3, REQUIRED_COLUMNS, InputError
+from almoner.session import WIDE_ROWS, small_splits, temporary_settings
 from almoner.sources.csv_tables import read_csv
 from almoner.sources.editions import PublishedFolder
 from almoner.sources.workbooks import GRANT_SHEET
@@ -146,3 +147,18 @@ def test_bad_input_is_refused_before_anything_is_written(spark, odd, unpublished
     with pytest.raises(InputError, match=r"sector_goals\[110\]"):
         full_run.run_stages(unpublished, odd.raw(), conflicting)
     assert not Path(unpublished.folder).exists()
+
+
+def test_every_step_is_tuned_for_wide_rows_and_a_stop_restores_the_session(spark, odd, unpublished):
+    (key,), seen = WIDE_ROWS, set()
+
+    def watch(step):
+        seen.add((spark.conf.get(key), not small_splits(spark)))
+        if step == "wrote main":
+            raise RunStopped(step)
+
+    with temporary_settings(spark, {key: "65535"}):
+        with pytest.raises(RunStopped):
+            full_run.run_stages(PublishedFolder(spark, unpublished.folder, watch), odd.raw(), odd.lookups())
+        assert spark.conf.get(key) == "65535" and small_splits(spark)
+    assert seen == {(WIDE_ROWS[key], True)}
