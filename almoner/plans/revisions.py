@@ -1,5 +1,6 @@
 """Keeping the stored grants, and the stored index, up to date with a log of revisions."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from math import ceil
 
@@ -36,12 +37,16 @@ _UNREVISED_CELLS = "unrevised_cells"
 class GrantStore:
     """The stored raw grants, in parts by range of `row_id`. Every update is all or nothing.
 
-    A log is joined to the parts that it names, and only those are rewritten, so reading is always a
+    A log is joined to the parts that it names, and only those are rewritten, so reading stays a
     plain scan. A revised row keeps the time of its revision, and a withdrawal stays as a hidden row,
     so an older revision that arrives late changes nothing.
+
+    Frequent small logs would rewrite the same parts again and again. Their rows can gather in an overlay
+    instead: one more part, whose rows readers get at once in place of those with the same ids.
     """
 
     _NULL_IDS = -1
+    _OVERLAY = -2
 
     def __init__(self, workspace: Workspace):
         self._table = workspace.table("grants")
@@ -59,24 +64,40 @@ class GrantStore:
         ranges = {"width": width, "cycle": 64 * parts}
         stamps = {"revision_id": "bigint", "change_type": "string", "revised_at": "timestamp_ntz"}
         stamped = grants.withColumns({name: F.lit(None).cast(kind) for name, kind in stamps.items()})
-        self._table.replace_parts(stamped, self._part(**ranges), **ranges)
+        self._table.replace_parts(stamped, self._part(**ranges), **ranges, loaded=count)
 
     def read(self) -> DataFrame:
         """The current grants and their `revision_id`, which is null for those never revised."""
-        return self._table.read().where(~F.col("change_type").eqNullSafe(DELETE)).drop("change_type", "revised_at")
+        return self._rows().where(~F.col("change_type").eqNullSafe(DELETE)).drop("change_type", "revised_at")
+
+    def revise(self, revisions: DataFrame, overlay_share: float = 0.0) -> None:
+        """Apply the valid revisions of a log. Applying any of them again changes nothing, and writes nothing.
 
-    def revise(self, revisions: DataFrame) -> None:
-        """Apply the valid revisions of a log. Applying any of them again changes nothing, and writes nothing."""
-        ranges = self._table.notes()
-        part = self._part(**ranges).alias("part")
+        Revised rows stay in the overlay until there are more of them than `overlay_share` of the loaded grants.
+        """
+        notes = self._table.notes()
+        part = self._part(notes["width"], notes["cycle"]).alias("part")
         with Scratch() as scratch:
             winners = scratch.store(winning_revisions(revisions))
-            named = self._table.read(category_list(winners.select(part), "part"))
+            named = self._rows(category_list(winners.select(part), "part"))
             winners = scratch.store(later_revisions(winners, named))
-            if changed := category_list(winners.select(part), "part"):
-                kept = untouched_rows(self._table.read(changed), winners)
-                rows = kept.unionByName(winners, allowMissingColumns=True).select(*map(as_column, kept.columns))
-                self._table.replace_parts(rows, part, changed, **ranges)
+            if winners.isEmpty():
+                return
+            overlay = _with_replacements(self._table.read([self._OVERLAY]), winners)
+            if (size := overlay.count()) <= overlay_share * notes.get("loaded", 0):
+                self._table.replace_parts(overlay, F.lit(self._OVERLAY), [self._OVERLAY], **notes | {"overlaid": size})
+            else:
+                changed = category_list(overlay.select(part), "part")
+                rows = _with_replacements(self._table.read(changed), overlay, size)
+                self._table.replace_parts(rows, part, [*changed, self._OVERLAY], **notes | {"overlaid": 0})
+
+    def _rows(self, parts: Iterable[object] | None = None) -> DataFrame:
+        """All parts or some, with the rows of the overlay in place of those that they revise."""
+        version = self._table.version()
+        if not (size := self._table.notes(version).get("overlaid")):
+            return self._table.read(parts, version)
+        beneath = set(map(str, self._table.parts(version) if parts is None else parts)) - {str(self._OVERLAY)}
+        return _with_replacements(self._table.read(beneath, version), self._table.read([self._OVERLAY], version), size)
 
     def _part(self, width: int, cycle: int) -> Column:
         """Ranges far from the first ids start over at part 0, so no ids can make more than `cycle` parts."""
@@ -140,6 +161,12 @@ def refresh_revised_years(
     return table.read()
 
 
+def _with_replacements(stored: DataFrame, revised: DataFrame, size: int | None = None) -> DataFrame:
+    """The stored rows, with the `revised` ones, `size` in number if known, in place of those with their ids."""
+    kept = untouched_rows(stored, revised, size)
+    return kept.unionByName(revised, allowMissingColumns=True).select(*map(as_column, stored.columns))
+
+
 def _signed_cells(grants: DataFrame) -> DataFrame:
     """Cells from which a grant can be taken again without a trace: decimals, with each huge amount kept apart."""
     cells = eligible_rows(grants).groupBy(YEAR, indexed_country(), ISO3, SECTOR, huge_part(AMOUNT).alias("huge"))

@@ -41,9 +41,9 @@ class SnapshotTable:
         """The folder of each part."""
         return (self._journal.read(version) or {}).get("parts", {})
 
-    def notes(self) -> dict[str, Any]:
-        """What the last update recorded about itself."""
-        return (self._journal.read() or {}).get("notes", {})
+    def notes(self, version: int | None = None) -> dict[str, Any]:
+        """What an update, by default the last, recorded about itself."""
+        return (self._journal.read(version) or {}).get("notes", {})
 
     def read(self, parts: Iterable[object] | None = None, version: int | None = None) -> DataFrame:
         """All rows, or those of some parts, under the schema declared when they were written."""

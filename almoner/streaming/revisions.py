@@ -9,6 +9,9 @@ from almoner.schema import InputError
 from almoner.sources.workspace import Workspace
 from almoner.streaming.control import start
 
+# The grants are rewritten only once this share of them has been revised, not with every batch.
+_OVERLAY_SHARE = 0.1
+
 
 def apply_revision_stream(revisions: DataFrame, workspace: Workspace) -> list[StreamingQuery]:
     """Apply each batch to the workspace's `GrantStore`, and set its invalid entries aside.
@@ -21,6 +24,6 @@ def apply_revision_stream(revisions: DataFrame, workspace: Workspace) -> list[St
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         workspace.quarantine(f"streamed_revisions/batch={number}", invalid_revisions(batch))
-        store.revise(batch)
+        store.revise(batch, _OVERLAY_SHARE)
 
     return [start(revisions.writeStream.foreachBatch(apply_batch), workspace, "revisions")]

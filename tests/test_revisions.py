@@ -35,6 +35,17 @@ def test_any_split_order_and_repetition_of_the_log_gives_the_same_table(spark, o
     assert_same_rows(store.read(), expected(odd.folder, "merge_revisions"))
 
 
+def test_an_overlay_is_folded_into_the_parts_without_losing_a_revision(spark, odd, workspace):
+    log = read_rows(odd.folder, "grant_revisions")
+    random.Random(1).shuffle(log)
+    store = GrantStore(workspace)
+    store.load(odd.raw(), rows_per_part=40)
+    for piece, share in enumerate((10, 10, 0, 10)):
+        store.revise(frame(spark, "grant_revisions", log[piece::4]), share)
+        assert ("Join" in final_plan(store.read())) == (share > 0)
+    assert_same_rows(store.read(), expected(odd.folder, "merge_revisions"))
+
+
 def test_a_one_row_log_rewrites_one_part_and_reading_stays_a_plain_scan(spark, workspace):
     ids = [*range(1000), None, None, -(2**63), 2**63 - 1]
     store = GrantStore(workspace)

@@ -92,6 +92,17 @@ def test_revisions(spark, odd, workspace, feed):
     assert_same_rows(refused, invalid_revisions(odd.table("grant_revisions")))
 
 
+def test_small_batches_of_revisions_rewrite_no_grants(spark, odd, workspace, feed, tmp_path):
+    rows = [*read_rows(odd.folder, "grants_raw"), *({"row_id": 10**6 + number} for number in range(5000))]
+    folder = write_tables(tmp_path / "more", grants_raw=rows, grant_revisions=read_rows(odd.folder, "grant_revisions"))
+    store = GrantStore(workspace)
+    store.load(spark.read.parquet(f"{folder}/grants_raw.parquet"))
+    loaded = set(store.read().inputFiles())
+    feed("grant_revisions", apply_revision_stream)
+    assert loaded < set(store.read().inputFiles())
+    assert_same_rows(store.read(), expected(folder, "merge_revisions"))
+
+
 def wanted_ledger(spark, folder):
     statuses = {row.file_id: row.status for row in files.validate_workbooks(spark, folder).collect()}
     rows = files.read_workbooks(spark, folder).select("file_id", AMOUNT).collect()
