@@ -162,3 +162,13 @@ def test_every_step_is_tuned_for_wide_rows_and_a_stop_restores_the_session(spark
             full_run.run_stages(PublishedFolder(spark, unpublished.folder, watch), odd.raw(), odd.lookups())
         assert spark.conf.get(key) == "65535" and small_splits(spark)
     assert seen == {(WIDE_ROWS[key], True)}
+
+
+def test_a_rerun_does_not_fuse_whole_grant_rows_and_restores_the_session(spark, odd, published):
+    key, seen = "spark.sql.codegen.maxFields", set()
+    usual = spark.conf.get(key)
+    watched = PublishedFolder(spark, published.folder, lambda step: seen.add(int(spark.conf.get(key))))
+    full_run.rerun_stages(watched, odd.lookups(), [3, 4])
+    assert max(seen) < len(watched.edition().table("main").columns)
+    assert spark.conf.get(key) == usual
+    assert_same_rows(watched.edition().table("main"), expected(odd.folder, "enrich_main_table"))
